@@ -17,6 +17,7 @@ DEFAULT_AS_OF = date(2026, 9, 30)
 # The note types for demurrage (a debit) and despatch (a credit).
 DEBIT_NOTE, CREDIT_NOTE = "ZDS", "ZDP"
 
+DEFAULT_FAMILY = "demdesp"
 ALL_FAMILIES = "all"
 
 

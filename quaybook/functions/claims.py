@@ -40,7 +40,8 @@ def type_key(claim_type: str, note_types: Mapping[str, Sequence[str]]) -> str:
 def names_note_types(key: str, note_types: Mapping[str, Sequence[str]]) -> str:
     """Whether a ``type_key`` lists note types, as opposed to being a claim type that accepts any note."""
     known = sorted({note_type for types in note_types.values() for note_type in types})
-    return f"(concat_ws('/', array_intersect({literal(known)}, split({key}, '/'))) = {key} AND {key} <> '')"
+    named = all_matches({name: contains_any(f"concat('/', {key}, '/')", [f"/{name}/"]) for name in known})
+    return f"({key} <> '' AND {key} = concat_ws('/', {named}))" if known else "false"
 
 
 def incoterm(text: str) -> str:

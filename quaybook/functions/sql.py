@@ -64,6 +64,5 @@ def first_match(rules: Mapping[str, str], otherwise: str | None = None) -> str:
 
 
 def all_matches(rules: Mapping[str, str]) -> str:
-    """The labels of all rules whose condition holds, as an array in the rules' order."""
-    labels = (f"IF({condition}, {literal(label)}, NULL)" for label, condition in rules.items())
-    return f"array_compact({array(labels)})"
+    """An array with each rule's label where its condition holds, and null where it does not."""
+    return array(f"IF({condition}, {literal(label)}, NULL)" for label, condition in rules.items())

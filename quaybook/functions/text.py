@@ -11,8 +11,10 @@ WHITE_SPACE = (
 )
 SPACE = r"\p{IsWhite_Space}"
 
-# What spreadsheet exports leave in text: _xHHHH_ escapes, and control characters but tab and line feed.
-_EXPORT_DEBRIS = r"_x[0-9A-Fa-f]{4}_|[\x00-\x08\x0B-\x1F]"
+# What spreadsheet exports leave in text: control characters but tab and line feed, and _xHHHH_ escapes.
+# Starting with one set of listed characters lets Java skip clean text about twice as fast.
+_CONTROL_CHARACTERS = "".join(rf"\x{code:02X}" for code in range(32) if chr(code) not in "\t\n")
+_EXPORT_DEBRIS = f"[{_CONTROL_CHARACTERS}_](?:(?<!_)|(?<=_)x[0-9A-Fa-f]{{4}}_)"
 
 
 def whole_word(pattern: str) -> str:
@@ -88,12 +90,14 @@ def party_key(name: str) -> str:
 def vessel_key(name: str) -> str:
     """A ship's name, whatever its case, punctuation and "M/V" prefix; '' for null."""
     bare = substitute(f"upper({clean_text(name)})", whole_word("M/?V"), " ")
-    return f"coalesce({alphanumeric(bare)}, '')"
+    is_plain = matches(name, r"^[A-Z0-9 ]*\z") + f" AND NOT {contains_any(name, ['MV', '  '])}"
+    return f"IF({is_plain}, trim({name}), coalesce({alphanumeric(bare)}, ''))"
 
 
 def document_id(number: str) -> str:
     """A business number without padding, or the '.0' that a spreadsheet adds to it."""
-    return substitute(tidy(number), r"\.0\z", "")
+    is_plain, repaired = matches(number, r"^\d*\z"), substitute(tidy(number), r"\.0\z", "")
+    return f"IF({is_plain}, {number}, {repaired})"
 
 
 def link_id(number: str) -> str:

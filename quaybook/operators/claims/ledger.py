@@ -22,7 +22,7 @@ def prepare_documents(ledger: DataFrame, rules: ClaimRules) -> DataFrame:
     credit codes become the standard ones. Client, entity and region stay as written.
     """
     notes = project(
-        spread(ledger.where(f"bl_date >= {literal(rules.start)}"), "row_id"),
+        spread(ledger.where(f"bl_date >= {literal(rules.start)}"), "row_id", kilobytes_per_task=2000),
         *("row_id", "bl_date", "amount", "created", "due_date", "paid_date", "client", "entity", "sales_region"),
         doc_no=document_id("doc_no"),
         doc_type=f"upper({tidy('doc_type')})",

@@ -17,7 +17,8 @@ _STANDARD_STATUSES = ("PAID", "PENDING", "NOT YET STARTED", "CLOSED", "NAN")
 def vessels_to_review(claims: DataFrame) -> DataFrame:
     """Vessels by ``finding``: a claim of nothing, or a line that cites notes of another voyage."""
     findings = {"ZERO_AMOUNT": "claimed = 0", "MULTI_VOYAGE": "match_method IN ('CITED_ONLY', 'KEY_PLUS_CITED')"}
-    return project(claims, finding=f"explode({all_matches(findings)})", vessels="vessels").distinct()
+    listed = project(claims, finding=f"explode({all_matches(findings)})", vessels="vessels")
+    return listed.where("finding IS NOT NULL").distinct()
 
 
 def tracker_quality(lines: DataFrame, claims: DataFrame, to_review: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def tracker_quality(lines: DataFrame, claims: DataFrame, to_review: DataFrame) -
         zero_amount_vessels="count_if(finding = 'ZERO_AMOUNT')",
         multi_voyage_vessels="count_if(finding = 'MULTI_VOYAGE')",
     )
-    return side_by_side(typing, aggregate(claims, multi_line_claims="count_if(line_count > 1)"), findings)
+    return side_by_side(typing, aggregate(claims, multi_line_claims="count_if(line_count > 1)"), findings).fillna(0)
 
 
 def vessel_coverage(tracked_vessels: DataFrame, ledger_vessels: DataFrame) -> DataFrame:

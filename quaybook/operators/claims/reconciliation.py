@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from quaybook.operators.claims.rules import ClaimRules
 from quaybook.operators.claims.tracker import CLAIM_KEY
 from quaybook.relational.frames import aggregate, derive, join, lookup, project
 from quaybook.storage.folders import TableFolder
-from quaybook.storage.scratch import scratch
+from quaybook.storage.scratch import materialize, scratch
 
 # Columns of the claims that only serve to find their notes again.
 MATCHING_COLUMNS = ("is_typed", "cites_candidate", "date_tier", "match_from", "match_to")
@@ -24,24 +24,31 @@ MATCHING_COLUMNS = ("is_typed", "cites_candidate", "date_tier", "match_from", "m
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """The three tables that every report and the leakage analysis start from.
+    """The tables that every report and the leakage analysis start from.
 
-    ``lines`` are the merged tracker lines, ``documents`` the ledger's notes in scope, and ``claims``
-    has one row per claim with what was claimed, billed, collected and is still open.
+    ``tracker_lines`` are the coded lines of all trackers, and ``added_lines`` those that only secondary
+    ones have. ``documents`` are the ledger's notes in scope. ``claims`` has one row per claim, with what
+    was claimed, billed, collected and is still open.
     """
 
-    lines: DataFrame
+    tracker_lines: DataFrame
+    added_lines: DataFrame
     documents: DataFrame
     claims: DataFrame
 
     @classmethod
     def read(cls, folder: TableFolder) -> Reconciliation:
         """The reconciliation that was written to a folder."""
-        return cls(folder["tracker_lines"], folder["documents"], folder["claims"])
+        return cls(*(folder[table.name] for table in fields(cls)))
 
-    def saved(self, folder: TableFolder | None = None) -> Reconciliation:
-        """This reconciliation with its claims written too. Worth it when they are read more than once."""
-        return replace(self, claims=(folder or scratch(self.claims.sparkSession)).save("claims", self.claims))
+    def saved(self) -> Reconciliation:
+        """This reconciliation with its claims computed and stored. Worth it if they are read more than once."""
+        return replace(self, claims=materialize(self.claims))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The merged tracker lines."""
+        return tracker.merge_trackers(self.tracker_lines, self.added_lines)
 
     @cached_property
     def citations(self) -> DataFrame:
@@ -79,19 +86,18 @@ def reconcile(
 ) -> Reconciliation:
     """Reconcile a conformed ledger with combined trackers.
 
-    Lines and documents are parsed once and written to ``folder``, by default a scratch one. The claims
-    stay a lazy plan, so a report computes only the columns that it reads.
+    The tracker lines are costly to parse, so they are written to ``folder``, by default a scratch one.
+    Documents and claims stay lazy plans, so a report computes only the columns that it reads.
     """
     rules = rules or ClaimRules()
     folder = folder or scratch(ledger.sparkSession)
-    lines, documents = folder.save_all(
-        tracker_lines=lambda: tracker.merge_trackers(tracker.code_lines(trackers, rules)),
-        documents=lambda: prepare_documents(ledger, rules),
-    )
+    coded = folder.save("tracker_lines", tracker.code_lines(trackers, rules))
+    added = folder.save("added_lines", tracker.added_lines(coded))
+    lines, documents = tracker.merge_trackers(coded, added), prepare_documents(ledger, rules)
     spans = project(tracker.in_scope(lines), *CLAIM_KEY, "is_typed").distinct()
     tallies = matching.tally_notes(spans, tracker.citations(lines), documents, rules.tolerance_days)
     claims = matching.settle_claims(tracker.group_claims(lines), tallies)
-    return Reconciliation(lines, documents, claims.drop(*matching.TALLY_COLUMNS))
+    return Reconciliation(coded, added, documents, claims.drop(*matching.TALLY_COLUMNS))
 
 
 def claim_table(reconciliation: Reconciliation) -> DataFrame:

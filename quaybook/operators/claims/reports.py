@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.money import percentage, ratio, total
 from quaybook.functions.sql import literal
+from quaybook.operators.claims.tracker import mark_secondary
 from quaybook.relational.frames import aggregate, derive, project, side_by_side, stack
 from quaybook.relational.ranking import numbered
 from quaybook.relational.summaries import breakdown, breakdown_with_total, fixed_rows
@@ -57,7 +58,7 @@ def amount_controls(claims: DataFrame, checked_citations: DataFrame) -> DataFram
         cited_missing="count_if(NOT is_found)",
         found_pct=percentage("count_if(is_found)", "count(*)"),
     )
-    return side_by_side(checks, numbers)
+    return side_by_side(checks, numbers).fillna(0)
 
 
 def unbilled_by_status(claims: DataFrame) -> DataFrame:
@@ -112,13 +113,13 @@ def untracked_summary(untracked: DataFrame) -> DataFrame:
     )
 
 
-def source_census(lines: DataFrame, flagged_documents: DataFrame, ledger: DataFrame) -> DataFrame:
+def source_census(lines: DataFrame, merged: DataFrame, flagged_documents: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every tracker line and ledger note that went into the reconciliation, counted by where it ended up."""
     measures = {"row_count": "count(row_id)", "amount": total("amount")}
     of_lines = {"FILE_RANK": "file_rank", "IN_SECONDARY": "in_secondary", "LINE_SCOPE": "line_scope"}
     of_documents = {"DOC_TYPE": "doc_type", "BL_YEAR": "year(bl_date)", "IS_MATCHED": "is_matched"}
     return stack(
-        breakdown(lines, of_lines, **measures),
+        breakdown(mark_secondary(merged, lines), of_lines, **measures),
         breakdown(flagged_documents, of_documents, **measures),
         aggregate(ledger, dimension="'EXPORT'", group_value="''", **measures),
     )

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from quaybook.config import DEFAULT_START, Config, Family
+from quaybook.config import DEFAULT_FAMILY, DEFAULT_START, Config, Family
 
 
 @dataclass(frozen=True)
@@ -13,7 +13,7 @@ class ClaimRules:
 
     start: date = DEFAULT_START
     tolerance_days: int = 3
-    families: str | Sequence[str] = "demdesp"
+    families: str | Sequence[str] = DEFAULT_FAMILY
     config: Config = field(default_factory=Config)
 
     def __post_init__(self):

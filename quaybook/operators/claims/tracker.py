@@ -12,7 +12,7 @@ from quaybook.functions.sql import first_match, literal
 from quaybook.functions.text import clean_text, party_key, starts_with_any, tidy, trim, vessel_key
 from quaybook.operators.claims.rules import ClaimRules
 from quaybook.relational.frames import aggregate, derive, join, lookup, project, spread, stack
-from quaybook.relational.ranking import numbered
+from quaybook.relational.ranking import numbered, top
 
 # A claim is all in-scope lines that share these.
 CLAIM_KEY = ["vessel_key", "bl_start", "bl_end", "type_key"]
@@ -21,13 +21,14 @@ CLAIM_KEY = ["vessel_key", "bl_start", "bl_end", "type_key"]
 LINE_IDENTITY = ["vessel_key", "bl_start", "claim_type", "amount"]
 
 MASTER_RANK = 1
+_IS_MASTER = f"file_rank = {MASTER_RANK}"
 
 # A claim takes the first of these statuses that one of its lines has.
 _STATUS_PRECEDENCE = ("NOT_STARTED", "PAID", "PENDING")
 
 # The text lists of a claim, with the line column that each one gathers.
 _CLAIM_LISTS = {
-    "vessels": "vessel_name",
+    "vessels": "vessel",
     "claim_types": "claim_text",
     "client_names": "client",
     "regions": "sales_region",
@@ -52,7 +53,7 @@ def combine_trackers(trackers: Sequence[DataFrame]) -> DataFrame:
 def cleanse_lines(tracker: DataFrame) -> DataFrame:
     """Add each line's comparable values: ``vessel_key``, ``client_key``, its BL span and ``amount``."""
     cleaned = derive(
-        spread(tracker, "row_id"),
+        spread(tracker, "row_id", kilobytes_per_task=400),
         vessel_key=vessel_key("vessel"),
         client_key=party_key("client"),
         **{name: clean_text(name) for name in ("vessel", "bl_text", "amount_text", "status_text")},
@@ -72,11 +73,8 @@ def code_lines(tracker: DataFrame, rules: ClaimRules) -> DataFrame:
     lines = project(
         cleanse_lines(chosen),
         *("row_id", "file_rank", "sheet", "vessel", "bl_text", "amount_text", "status_text"),
-        *("vessel_key", "bl_start", "bl_end", "amount"),
+        *("client", "sales_region", "delivery_mode", "vessel_key", "bl_start", "bl_end", "amount"),
         claim_text=tidy("claim_type"),
-        client=tidy("client"),
-        sales_region=tidy("sales_region"),
-        delivery_mode=tidy("delivery_mode"),
         line_status=f"coalesce(upper({trim('status_text')}), '')",
         cited=codes.cited_numbers(clean_text("cited_text"), config.note_number_pattern),
     )
@@ -91,22 +89,21 @@ def code_lines(tracker: DataFrame, rules: ClaimRules) -> DataFrame:
     )
 
 
-def merge_trackers(lines: DataFrame) -> DataFrame:
-    """Every master line, and the first secondary copy of each line that the master lacks.
+def added_lines(lines: DataFrame) -> DataFrame:
+    """What the secondary trackers add to the master: the first copy of each line that it lacks."""
+    firsts = top(lines.where(f"NOT ({_IS_MASTER})"), 1, ["file_rank", "row_id"], LINE_IDENTITY).drop("place")
+    return lookup(firsts, project(lines.where(_IS_MASTER), *LINE_IDENTITY).distinct(), LINE_IDENTITY, "left_anti")
 
-    ``in_secondary`` tells whether a secondary file has the line.
-    """
-    is_master = f"file_rank = {MASTER_RANK}"
-    copies = aggregate(lines, [*LINE_IDENTITY, "file_rank"], row_id="min(row_id)")
-    identities = aggregate(
-        copies,
-        LINE_IDENTITY,
-        in_master=f"bool_or({is_master})",
-        first_secondary=f"min_by(row_id, file_rank) FILTER (WHERE NOT {is_master})",
-    )
-    marked = lookup(lines, identities.where("first_secondary IS NOT NULL"), LINE_IDENTITY)
-    kept = marked.where(f"{is_master} OR (NOT in_master AND row_id = first_secondary)")
-    return derive(kept, in_secondary="first_secondary IS NOT NULL").drop("in_master", "first_secondary")
+
+def merge_trackers(lines: DataFrame, added: DataFrame | None = None) -> DataFrame:
+    """Every master line, copies included, and the ``added_lines``; pass these in if they are stored."""
+    return stack(lines.where(_IS_MASTER), added_lines(lines) if added is None else added)
+
+
+def mark_secondary(merged: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``in_secondary``: whether one of the secondary trackers among ``lines`` has the merged line."""
+    secondary = project(lines.where(f"NOT ({_IS_MASTER})"), *LINE_IDENTITY, in_secondary="true").distinct()
+    return lookup(merged, secondary, LINE_IDENTITY).fillna(False, "in_secondary")
 
 
 def in_scope(lines: DataFrame) -> DataFrame:
@@ -126,13 +123,13 @@ def group_claims(lines: DataFrame) -> DataFrame:
     """
     wording = list(_CLAIM_LISTS.values())
     wordings = aggregate(
-        derive(in_scope(lines), vessel_name=trim("vessel")),
+        in_scope(lines),
         [*CLAIM_KEY, "is_typed", "line_status", *wording],
         row_id="min(row_id)",
         line_count="count(*)",
         amount="sum(amount)",
     )
-    non_blank = ", ".join(f"nullif({name}, '') AS {name}" for name in wording)
+    non_blank = ", ".join(f"nullif({tidy(name)}, '') AS {name}" for name in wording)
     statuses = {status: f"bool_or(line_status = '{status}')" for status in _STATUS_PRECEDENCE}
     claims = aggregate(
         wordings,

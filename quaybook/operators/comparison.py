@@ -62,7 +62,7 @@ def key_rows(table: DataFrame, keys: Mapping[str, str], amounts: Mapping[str, st
         **{name: _as_amount(quoted(column), types[column]) for name, column in amounts.items()},
         "rows": "1L",
     }
-    rows = spread(with_row_id(table), "row_id")
+    rows = spread(with_row_id(table), "row_id", kilobytes_per_task=2000)
     replaced = {name.lower() for name in values}
     return project(rows, *(quoted(name) for name in own_columns(rows) if name.lower() not in replaced), **values)
 

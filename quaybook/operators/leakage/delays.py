@@ -41,7 +41,7 @@ def delay_statistics(delays: DataFrame, chain: DataFrame) -> DataFrame:
     notes = project(delays.where("claim_id IS NOT NULL"), "bl_date", _EACH_DELAY)
     values = stack(
         derive(notes, bl_year="explode(array('ALL', string(year(bl_date))))"),
-        project(chain.where(UNSTARTED), measure_name="'unstarted_age'", bl_year="'ALL'", days="age_days"),
+        project(chain, measure_name="'unstarted_age'", bl_year="'ALL'", days=f"IF({UNSTARTED}, age_days, NULL)"),
     )
     overall = [{"measure_name": name, "bl_year": "ALL"} for name in (*NOTE_DELAYS, "unstarted_age")]
     # These percentiles of whole days are whole tenths; going through tenths removes floating-point noise.
@@ -70,16 +70,17 @@ def client_delay_percentiles(documents: DataFrame, accuracy: int = 1000) -> Data
 
 def note_aging(delays: DataFrame) -> DataFrame:
     """The open balance of retained notes in every overdue bucket, and the share that is over 90 days."""
+    share_over_90 = ratio(total("open_amount", f"{_IS_AGED} AND overdue_days > 90"), total("open_amount", _IS_AGED))
     rows = (
         {
             "overdue_bucket": literal(bucket),
-            "doc_count": f"count_if(overdue_bucket = '{bucket}')",
-            "open_amount": total("open_amount", f"overdue_bucket = '{bucket}'"),
-            "share_over_90": ratio(total("open_amount", "overdue_days > 90"), total("open_amount")),
+            "doc_count": f"count_if({_IS_AGED} AND overdue_bucket = '{bucket}')",
+            "open_amount": total("open_amount", f"{_IS_AGED} AND overdue_bucket = '{bucket}'"),
+            "share_over_90": share_over_90,
         }
         for bucket in OVERDUE_BUCKETS
     )
-    return fixed_rows(delays.where(_IS_AGED), rows)
+    return fixed_rows(delays, rows)
 
 
 def note_aging_by_client(delays: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def note_aging_by_client(delays: DataFrame) -> DataFrame:
 
 def unstarted_by_age(chain: DataFrame) -> DataFrame:
     """The claims that nobody has started, in every age bucket."""
-    aged = derive(chain.where(f"{UNSTARTED} AND age_days >= 0"), bucket=day_bucket("age_days", UNSTARTED_BUCKETS))
+    aged = derive(chain, bucket=f"IF({UNSTARTED} AND age_days >= 0, {day_bucket('age_days', UNSTARTED_BUCKETS)}, NULL)")
     rows = (
         {
             "age_bucket": literal(bucket),

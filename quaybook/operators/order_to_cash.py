@@ -47,7 +47,7 @@ def settle_invoices(invoices: DataFrame) -> DataFrame:
 
 def invoice_balances(invoices: DataFrame, payments: DataFrame | None) -> DataFrame:
     """Each invoice row with normalised numbers, what is paid and open on it, and its last payment date."""
-    linkable = derive(invoices, **{name: link_id(name) for name in ("invoice_no", "delivery_no", "order_no")})
+    linkable = _linkable(invoices)
     if payments is None:
         nothing = as_money("NULL")
         return settle_invoices(
@@ -68,7 +68,6 @@ def link_cargoes(orders: DataFrame, deliveries: DataFrame, balances: DataFrame)
         top(versions, 1, ["row_id"], ["order_no"]), "order_no", "ordered_qty", "unit_price", client=clean_text("client")
     )
     figures = {
-        "invoice_numbers": joined(in_order("invoice_no", "row_id")),
         "invoiced": total("amount"),
         "paid": total("paid"),
         "balance": total("balance"),
@@ -90,6 +89,17 @@ def link_cargoes(orders: DataFrame, deliveries: DataFrame, balances: DataFrame)
     )
 
 
+def with_invoice_numbers(cargoes: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Add the list of each linked cargo's ``invoice_numbers``. Only lists that some cargo shows are built."""
+    link = ["invoice_link", "linked_by"]
+    keyed = derive(cargoes, linked_by="IF(invoice_link = 'DELIVERY', delivery_no, order_no)")
+    either_way = f"stack(2, 'DELIVERY', delivery_no, 'ORDER', order_no) AS ({', '.join(link)})"
+    numbers = project(_linkable(invoices), "row_id", "invoice_no", either_way).where("linked_by IS NOT NULL")
+    shown = lookup(numbers, project(keyed, *link).distinct(), link, "left_semi")
+    lists = aggregate(shown, link, invoice_numbers=joined(in_order("invoice_no", "row_id")))
+    return lookup(keyed, lists, link).drop("linked_by")
+
+
 def track_cargoes(
     orders: DataFrame,
     deliveries: DataFrame,
@@ -103,7 +113,7 @@ def track_cargoes(
     An invoice is late after ``invoice_days`` from the BL date. Without a payments input nothing is
     assumed about collection: invoiced cargoes are PAYMENT_UNKNOWN, and paid and balance are null.
     """
-    linked = link_cargoes(orders, deliveries, invoice_balances(invoices, payments)).drop("invoice_numbers")
+    linked = link_cargoes(orders, deliveries, invoice_balances(invoices, payments))
     cargoes = derive(
         with_presence(linked, payments, "has_payments"),
         paid="IF(has_payments, paid, NULL)",
@@ -157,3 +167,7 @@ def cargo_summary(cargoes: DataFrame) -> DataFrame:
 def rank_by_balance(summary: DataFrame) -> DataFrame:
     """Add each group's ``place`` in its dimension of a ``cargo_summary``, largest open balance first."""
     return numbered(summary, [F.desc("balance"), "group_value"], ["dimension"])
+
+
+def _linkable(invoices: DataFrame) -> DataFrame:
+    return derive(invoices, **{name: link_id(name) for name in ("invoice_no", "delivery_no", "order_no")})

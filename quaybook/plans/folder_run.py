@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.config import DEFAULT_START, Config, ConfigSource
+from quaybook.config import DEFAULT_FAMILY, DEFAULT_START, Config, ConfigSource
 from quaybook.functions.lists import joined, sorted_set
 from quaybook.functions.money import as_money, total
 from quaybook.functions.sql import first_match, literal, value_for
@@ -64,7 +64,7 @@ def run_folders(
     *,
     as_of: date,
     start: date = DEFAULT_START,
-    families: str | Sequence[str] = "demdesp",
+    families: str | Sequence[str] = DEFAULT_FAMILY,
     config: ConfigSource = None,
     history_dir: str | None = None,
 ) -> TableFolder:

@@ -16,6 +16,7 @@ from quaybook.operators.leakage.controls import integrity_controls
 from quaybook.plans import SUMMARY
 from quaybook.relational.documents import summary_document
 from quaybook.relational.frames import aggregate, side_by_side
+from quaybook.relational.summaries import with_every_desk
 from quaybook.session import concurrently
 from quaybook.sources.tables import conform
 from quaybook.storage.folders import TableFolder
@@ -115,7 +116,7 @@ def _write_note_reports(analysis: LeakageAnalysis, delays: DataFrame, out: Table
     out.save_all(
         reissued_batches=lambda: reissues.describe_reissues(materialize(reissues.find_reissues(delays)), delays),
         note_aging_by_client=lambda: timing.note_aging_by_client(delays),
-        note_aging=lambda: timing.note_aging(delays),
+        note_aging=lambda: timing.note_aging(with_every_desk(delays, analysis.reconciliation.claims)),
         vessel_registry=lambda: vessels.vessel_registry(analysis.reconciliation.lines, ships),
         imo_conflicts=lambda: vessels.imo_conflicts(ships),
     )

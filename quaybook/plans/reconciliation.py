@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.config import DEFAULT_START, Config, ConfigSource
+from quaybook.config import DEFAULT_FAMILY, DEFAULT_START, Config, ConfigSource
 from quaybook.operators.claims import reconciliation as tables
 from quaybook.operators.claims import reports
 from quaybook.operators.claims.reconciliation import Reconciliation, reconcile
@@ -37,14 +37,14 @@ def run_reconciliation(
     *,
     start: date = DEFAULT_START,
     tolerance_days: int = 3,
-    families: str | Sequence[str] = "demdesp",
+    families: str | Sequence[str] = DEFAULT_FAMILY,
     config: ConfigSource = None,
     with_reports: bool = True,
 ) -> TableFolder:
     """Work out per claim what was claimed, billed, collected and is still open.
 
-    Writes ``tracker_lines``, ``documents``, ``claims`` and ``parameters.json``, which later jobs start
-    from. With reports it adds ``claim_reconciliation``, ``tracker_detail``, ``matched_documents``,
+    Writes the tables of a ``Reconciliation`` and ``parameters.json``, which later jobs start from.
+    With reports it adds ``claim_reconciliation``, ``tracker_detail``, ``matched_documents``,
     ``untracked_documents``, ``reconciliation_kpis`` and ``amount_controls``. Give each choice of
     families its own ``out_dir``, as a run replaces the one before it.
     """
@@ -52,9 +52,10 @@ def run_reconciliation(
     ledger, trackers = conform(ledger, "ledger_notes", rules.config), conform_trackers(trackers, rules.config)
     with publish(ledger.sparkSession, out_dir) as out:
         out.save_settings("parameters", rules.parameters)
-        reconciliation = reconcile(ledger, trackers, rules, out).saved(out)
+        reconciliation = reconcile(ledger, trackers, rules, out)
+        out.save_all(documents=reconciliation.documents, claims=reconciliation.claims)
         if with_reports:
-            _write_reports(reconciliation, out)
+            _write_reports(Reconciliation.read(out), out)
     return out
 
 

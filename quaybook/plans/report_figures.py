@@ -11,9 +11,9 @@ from quaybook.operators.claims import anomalies, quality, reports
 from quaybook.operators.claims.ledger import ledger_vessels, reporting_day
 from quaybook.operators.claims.reconciliation import Reconciliation, untracked_documents
 from quaybook.relational.documents import summary_document
-from quaybook.relational.frames import desk
+from quaybook.relational.frames import desk, side_by_side
 from quaybook.relational.ranking import top
-from quaybook.relational.summaries import total_row
+from quaybook.relational.summaries import total_row, with_every_desk
 from quaybook.session import concurrently
 from quaybook.sources.tables import conform
 from quaybook.storage.folders import TableFolder
@@ -108,18 +108,19 @@ def _write_document(
         coverage=lambda: quality.vessel_coverage(vessels, ledger_vessels(ledger)),
         typing=lambda: quality.tracker_quality(lines, claims, quality.vessels_to_review(claims)),
     )
+    untracked = total_row(reports.untracked_summary(untracked_documents(flagged, vessels)))
     objects = {
         "ledger": reporting_day(ledger, as_of),
         "total": total_row(kpis),
         "controls": controls,
         "vessels": coverage,
         "quality": typing,
-        "untracked": total_row(reports.untracked_summary(untracked_documents(flagged, vessels))),
+        "untracked": side_by_side(with_every_desk(untracked, lines)).fillna(0),
     }
     lists = {
         "breakdowns": top(kpis, QUOTED_GROUPS, [F.desc("claimed"), "group_value"], ["dimension"]).drop("place"),
         "unbilled_by_status": reports.unbilled_by_status(claims),
-        "source_census": reports.source_census(lines, flagged, ledger),
+        "source_census": reports.source_census(reconciliation.tracker_lines, lines, flagged, ledger),
     }
     concurrently(
         out.spark,

@@ -40,13 +40,14 @@ def tracker_coding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracker_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The master tracker with the lines that only secondary trackers have, none counted twice."""
-    lines = tracker.merge_trackers(_coded_lines(spark, data_dir))
+    coded = _coded_lines(spark, data_dir)
+    lines = tracker.mark_secondary(tracker.merge_trackers(coded), coded)
     return lines.select("row_id", "file_rank", *tracker.LINE_IDENTITY, "in_secondary")
 
 
 def claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One claim per vessel, BL span and type, with what its lines say."""
-    lines = materialize(tracker.merge_trackers(_coded_lines(spark, data_dir)))
+    lines = tracker.merge_trackers(materialize(_coded_lines(spark, data_dir)))
     return tracker.with_cited_numbers(tracker.group_claims(lines), tracker.citations(lines)).select(
         *("claim_id", *CLAIM_KEY, "line_count", "claimed", "claim_status", "vessels", "claim_types"),
         *("client_names", "regions", "delivery_modes", "cited_numbers", "incoterm"),
@@ -169,7 +170,7 @@ def source_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every tracker line and ledger note that went into the reconciliation."""
     notes, lines = claim_inputs(spark, data_dir)
     reconciled = reconcile(notes, lines).saved()
-    return reports.source_census(reconciled.lines, reconciled.flagged_documents, notes)
+    return reports.source_census(reconciled.tracker_lines, reconciled.lines, reconciled.flagged_documents, notes)
 
 
 def region_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

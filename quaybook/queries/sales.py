@@ -10,7 +10,7 @@ from quaybook.operators import receivables
 from quaybook.plans.forecasting import run_delay_forecast, run_late_payment_scoring
 from quaybook.plans.modules import run_aged_balance, run_order_to_cash
 from quaybook.sources.tables import input_table, optional_table
-from quaybook.storage.scratch import scratch
+from quaybook.storage.scratch import materialize, scratch
 
 # The models learn from earlier years and are applied to the reporting year.
 _YEAR_START = date(DEFAULT_AS_OF.year, 1, 1)
@@ -43,7 +43,11 @@ def invoice_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def cargo_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery with its order and its invoices, found by delivery number or else by order number."""
     orders, deliveries, invoices, payments = sales_cycle(spark, data_dir)
-    return cycle.link_cargoes(orders, deliveries, cycle.invoice_balances(invoices, payments)).drop("vessel")
+    cargoes = materialize(cycle.link_cargoes(orders, deliveries, cycle.invoice_balances(invoices, payments)))
+    return cycle.with_invoice_numbers(cargoes, invoices).select(
+        *("row_id", "delivery_no", "order_no", "bl_date", "delivered_qty", "client", "ordered_qty", "unit_price"),
+        *("invoice_link", "invoice_numbers", "invoiced", "paid", "balance", "invoice_date", "due_date", "last_paid"),
+    )
 
 
 def order_to_cash(spark: SparkSession, data_dir: str) -> DataFrame:

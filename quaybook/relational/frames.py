@@ -7,14 +7,19 @@ thousands of desks in a single Spark plan, and their rows never mix.
 
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.functions.sql import literal, quoted
+from quaybook.storage.files import Location
 
 DESK = "folder"
 
+# About the size of a Parquet row group, below which a scan cannot be divided.
+_KILOBYTES_PER_SPLIT = 16_000
+
 
 def desk(table: DataFrame) -> list[str]:
     """The columns that tell desks apart: none if the table is a single desk's."""
@@ -89,12 +94,19 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     return aggregate(rows, **{name: f"any_value({quoted(name)}, true)" for name in own_columns(rows)})
 
 
-def spread(table: DataFrame, unique_key: str) -> DataFrame:
-    """Give every core a share of an input that was read in too few splits, ahead of costly parsing."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.isStreaming or not 0 < len(table.inputFiles()) < cores or table.rdd.getNumPartitions() >= cores:
+def spread(table: DataFrame, unique_key: str, kilobytes_per_task: int) -> DataFrame:
+    """Share out an input that is costly to parse, yet too small for Spark to read in parallel.
+
+    Anything large is split by its scan already, and is left alone.
+    """
+    spark = table.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, [] if table.isStreaming else table.inputFiles()
+    if len(files) >= cores:
         return table
-    return table.repartition(cores, unique_key)
+    kilobytes = sum(Location(spark, unquote(file)).size() for file in files) // 1024
+    tasks = min(cores, kilobytes // kilobytes_per_task)
+    is_worth_it = tasks > len(files) and kilobytes < cores * _KILOBYTES_PER_SPLIT
+    return table.repartition(tasks, unique_key) if is_worth_it else table
 
 
 def _aliased(expressions: dict[str, str]) -> list[str]:

@@ -38,8 +38,16 @@ def with_groups(rows: DataFrame, groups: list[dict[str, object]]) -> DataFrame:
     return stack(rows, project(anchor, f"inline({literal(groups)})"))
 
 
+def with_every_desk(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Make sure that all desks of another table appear in an aggregation, by adding a null row to each."""
+    return stack(rows, project(table).distinct()) if desk(rows) else rows
+
+
 def fixed_rows(table: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
-    """A report whose rows are known in advance; each cell is a constant or an aggregate of the table."""
+    """A report whose rows are known in advance; each cell is a constant or an aggregate of the table.
+
+    Put conditions in the aggregates: a filter on the table could leave a desk without its report.
+    """
     return project(aggregate(table, report=array(record(**row) for row in rows)), "inline(report)")
 
 

@@ -10,15 +10,15 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import reduce
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
-# A sheet's non-empty rows by row number; an empty cell is None.
-Rows = dict[int, list[str | None]]
+# A sheet's non-empty rows with their numbers, readable more than once; an empty cell is None.
+Rows = Iterable[tuple[int, list[str | None]]]
 
 # CSV separators, in the order that settles a tie.
 SEPARATORS = ",;\t|"
@@ -70,18 +70,17 @@ def decode_batches(batches: Iterator[pa.RecordBatch], headers_only: bool) -> Ite
 def decode_file(name: str, payload: bytes, headers_only: bool = False) -> Iterator[tuple]:
     """A file's ``DECODED_FIELDS``. Every sheet with a cell has a row 1; a file without any has a problem."""
     try:
-        sheets = _sheets(name.lower(), payload)
-        if not any(rows for _, rows in sheets):
+        sheets = [(sheet, rows, *_outline(rows)) for sheet, rows in _sheets(name.lower(), payload)]
+        if not any(headers or size for _, _, headers, size in sheets):
             raise ValueError("the file has no cells")
     except _DAMAGE as error:
         yield None, None, None, None, None, f"{type(error).__name__}: {error}"
         return
-    for position, (sheet, rows) in enumerate(sheets, 1):
-        if rows:
-            headers = rows.pop(1, [])
-            yield position, sheet, len(rows), 1, headers, None
-            if not headers_only:
-                yield from ((position, sheet, len(rows), number, cells, None) for number, cells in rows.items())
+    for position, (sheet, rows, headers, size) in enumerate(sheets, 1):
+        if headers or size:
+            yield position, sheet, size, 1, headers, None
+        if not headers_only:
+            yield from ((position, sheet, size, number, cells, None) for number, cells in rows if number > 1)
 
 
 def detect_separator(first_line: str) -> str:
@@ -97,24 +96,45 @@ def _as_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     return batch
 
 
+def _outline(rows: Rows) -> tuple[list[str | None], int]:
+    """A sheet's headers, and its number of rows below them."""
+    headers, size = [], 0
+    for number, cells in rows:
+        if number == 1:
+            headers = cells
+        else:
+            size += 1
+    return headers, size
+
+
 def _sheets(name: str, payload: bytes) -> list[tuple[str, Rows]]:
     if name.endswith(".csv"):
-        return [("csv", _csv_rows(payload.decode("utf-8-sig")))]
+        return [("csv", _CsvRows(payload.decode("utf-8-sig")))]
     if name.endswith(".xls"):
         raise ValueError("binary .xls workbooks are not read; save the file as .xlsx")
     with zipfile.ZipFile(io.BytesIO(payload)) as archive:
         return _Workbook(archive).sheets()
 
 
-def _csv_rows(text: str) -> Rows:
+class _CsvRows:
+    """The records of a CSV text, parsed as they are read so that a large export is never held as cells."""
+
     # A carriage return without a line feed is data, but the csv module would end the record there.
     # It passes through as a lone surrogate, which no decoded UTF-8 text contains.
-    text, lone_returns = re.subn(r"\r(?!\n)", "\ud800", text)
-    csv.field_size_limit(max(csv.field_size_limit(), len(text)))
-    records = csv.reader(io.StringIO(text, newline=""), delimiter=detect_separator(text.partition("\n")[0]))
-    if lone_returns:
-        records = ([cell.replace("\ud800", "\r") for cell in cells] for cells in records)
-    return {number: [cell or None for cell in cells] for number, cells in enumerate(records, 1) if any(cells)}
+    _STAND_IN = "\ud800"
+
+    def __init__(self, text: str):
+        self._text, self._lone_returns = re.subn(r"\r(?!\n)", self._STAND_IN, text)
+        self._separator = detect_separator(re.match(".*", text)[0])
+        csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+
+    def __iter__(self) -> Iterator[tuple[int, list[str | None]]]:
+        lines = (line[0] for line in re.finditer(".*\n|.+", self._text))
+        for number, cells in enumerate(csv.reader(lines, delimiter=self._separator), 1):
+            if self._lone_returns:
+                cells = [cell.replace(self._STAND_IN, "\r") for cell in cells]
+            if any(cells):
+                yield number, [cell or None for cell in cells]
 
 
 class _Workbook:
@@ -166,7 +186,7 @@ class _Workbook:
                     if cells := self._cells(element):
                         rows[number] = cells
                     element.clear()
-        return rows
+        return rows.items()
 
     def _cells(self, row: ElementTree.Element) -> list[str | None]:
         cells, column = {}, 0

@@ -6,13 +6,15 @@ finds on a file system. The files themselves are only ever read.
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.functions.sql import any_of, literal
 from quaybook.functions.text import starts_with_any
-from quaybook.relational.frames import derive, join, project, spread
+from quaybook.relational.frames import derive, join, project, spread, stack
 from quaybook.relational.ranking import top
 from quaybook.sources import decoding
 from quaybook.storage.files import Location
@@ -37,8 +39,12 @@ def read_inbox(spark: SparkSession, path: str) -> DataFrame:
     """
     root = literal(Location(spark, path).qualified().rstrip("/") + "/")
     files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    # The scan gives no row for an empty file, which must still be reported; its listing has them all.
+    paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
+    listed = spark.createDataFrame(pa.table({"path": paths}))
+    empty_files = derive(listed.join(files.select("path"), "path", "left_anti"), content="X''")
     located = derive(
-        files,
+        stack(files, empty_files),
         file_name="substring_index(path, '/', -1)",
         directory=f"substring(path, length({root}) + 1, length(path) - length({root}) - length(file_name) - 1)",
         folder="IF(directory = '', '.', directory)",
@@ -67,7 +73,7 @@ def decode(inbox: DataFrame, extensions: Sequence[str] = DATA_FILES, headers_onl
     is_wanted = any_of(f"endswith(lower(file_name), {literal(extension)})" for extension in extensions)
     files = inbox.where(f"{is_wanted} AND NOT startswith(file_name, {literal(_LOCK_FILE_PREFIX)})")
     sized = files.selectExpr("file_id", "folder", "file_name", "arrived_at", "length(payload) AS file_bytes", "payload")
-    return spread(sized, "file_id").mapInArrow(
+    return spread(sized, "file_id", kilobytes_per_task=100).mapInArrow(
         partial(decoding.decode_batches, headers_only=headers_only), f"{_FILE_FIELDS}, {decoding.DECODED_FIELDS}"
     )
 

@@ -19,6 +19,10 @@ class Location:
         """The absolute path, with its scheme."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def size(self) -> int:
+        """A file's length in bytes."""
+        return self._file_system.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():

@@ -62,7 +62,7 @@ def follow_ledger(
 
 
 def _store_tracker(trackers: Trackers, rules: ClaimRules, state_dir: str) -> TableFolder:
-    lines = materialize(tracker.merge_trackers(tracker.code_lines(conform_trackers(trackers, rules.config), rules)))
+    lines = tracker.merge_trackers(materialize(tracker.code_lines(conform_trackers(trackers, rules.config), rules)))
     with publish(lines.sparkSession, f"{state_dir}/tracker") as release:
         claims = project(tracker.group_claims(lines), *CLAIM_KEY, "claim_id", "is_typed", "claimed")
         release.save_all(claims=claims, citations=tracker.citations(lines))

@@ -99,6 +99,13 @@ class Sheet:
     def missing(self) -> list[str]:
         return [field.name for field in self.fields if field.required and field.name not in self.mapped]
 
+    def module_value(self, row: int, field):
+        """A cell as a module reads it: of open items, either date column serves for both."""
+        column = self.mapped.get(field.name)
+        if self.layout == "open_items" and field.data_type == "date":
+            column = column or self.mapped.get("doc_date") or self.mapped.get("due_date")
+        return _typed(self.cells.get((row, column)), field.data_type)
+
 
 class NaiveInbox:
     """Has a method for each query on files, which returns that query's rows."""
@@ -284,7 +291,7 @@ class NaiveInbox:
                 {
                     "file_rank": trackers.index(sheet.file) + 1 if sheet.file in trackers else None,
                     "sheet": sheet.name,
-                    **{f.name: _typed(sheet.cells.get((row, sheet.mapped.get(f.name))), f.data_type) for f in layout.fields},
+                    **{field.name: sheet.module_value(row, field) for field in layout.fields},
                 }
                 for sheet in picks
                 if sheet.layout == name and not sheet.missing
