@@ -45,6 +45,14 @@ SETTINGS = {
     "warn_days": (int, "days ahead of expiry at which a letter of credit is flagged"),
 }
 
+# All other options are text, mostly paths; those not described here name an input table.
+_MEANINGS = {
+    "inputs": "a file, or a folder of files with a subfolder per desk",
+    "month": "month of the figures, as yyyy-MM",
+    "out": "folder to publish in",
+    "reconciliation": "a family's folder in the output of 'reconcile', such as claims/demdesp",
+}
+
 Handler = Callable[[SparkSession, Namespace, dict], TableFolder]
 
 
@@ -67,7 +75,7 @@ def _parser() -> ArgumentParser:
         job = commands.add_parser(name, help=purpose, description=purpose)
         job.set_defaults(handler=handler)
         for option in f"{required} out {optional}".split():
-            parse, meaning = SETTINGS.get(option, (str, None))
+            parse, meaning = SETTINGS.get(option, (str, _MEANINGS.get(option, "input table")))
             flag = "--" + option.replace("_", "-")
             job.add_argument(flag, type=parse, help=meaning, required=option not in optional.split())
         return job
@@ -85,7 +93,11 @@ def _parser() -> ArgumentParser:
     command("land", "load recognised sheets into typed tables", _on_files(intake.run_landing), "inputs", "config")
 
     reconcile = command(
-        "reconcile", "reconcile claim trackers with the ledger", _reconcile, "ledger", "start tolerance_days families config"
+        "reconcile",
+        "reconcile claim trackers with the ledger",
+        _reconcile,
+        "ledger",
+        "start tolerance_days families config",
     )
     reconcile.add_argument("--tracker", action="append", required=True, help="once per file, the master first")
     command("figures", "publish a reconciliation's figures as JSON", _figures, "reconciliation ledger", "as_of config")
@@ -109,7 +121,7 @@ def _parser() -> ArgumentParser:
     letters = _on_tables(modules.run_lc_monitoring, "register")
     command("lc", "watch letters of credit", letters, "register as_of", "warn_days config")
     complaints = _on_tables(modules.run_complaint_sla, "register")
-    command("complaints", "measure complaints against the service level", complaints, "register as_of", "sla_days config")
+    command("complaints", "check complaints against the service level", complaints, "register as_of", "sla_days config")
     laytime = _on_tables(modules.run_laytime_audit, "calls")
     command("laytime", "recompute demurrage and despatch", laytime, "calls", "despatch_ratio config")
 
@@ -158,7 +170,8 @@ def _compare(spark: SparkSession, args: Namespace, settings: dict) -> TableFolde
     def pairs(specs: list[str]) -> dict[str, tuple[str, str]]:
         return {left: (left, right or left) for left, _, right in (spec.partition("=") for spec in specs)}
 
-    how = Comparison(pairs(args.key), pairs(args.amount), collapse=not args.row_by_row, absolute=args.absolute, **settings)
+    flags = {"collapse": not args.row_by_row, "absolute": args.absolute}
+    how = Comparison(pairs(args.key), pairs(args.amount), **flags, **settings)
     return run_comparison(read_any(spark, args.left), read_any(spark, args.right), how, args.out)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 from datetime import date
 from os import PathLike
@@ -11,6 +11,7 @@ from pathlib import Path
 
 from quaybook.layouts import LAYOUTS, Layout
 
+# The first bill-of-lading date in scope, and the reporting day where neither caller nor ledger gives one.
 DEFAULT_START = date(2024, 1, 1)
 DEFAULT_AS_OF = date(2026, 9, 30)
 
@@ -105,14 +106,18 @@ class Config:
         }
         return replace(self, **{**changes, **merged})
 
-    def family(self, names: str | Sequence[str]) -> Family:
-        """The named families as one: 'all', a name, or several in a list or separated by commas."""
+    def family_names(self, names: str | Sequence[str]) -> list[str]:
+        """The families meant by 'all', by a name, or by several in a list or separated by commas."""
         if names == ALL_FAMILIES:
             names = list(self.families)
         elif isinstance(names, str):
             names = [name.strip() for name in names.split(",")]
         _check_known("claim family", names, self.families)
-        chosen = [self.families[name] for name in names]
+        return list(names)
+
+    def family(self, names: str | Sequence[str]) -> Family:
+        """The named families as one."""
+        chosen = [self.families[name] for name in self.family_names(names)]
         return Family(
             tuple(prefix for family in chosen for prefix in family.sheet_prefixes),
             {keyword: types for family in chosen for keyword, types in family.note_types.items()},
@@ -150,7 +155,7 @@ class Config:
 ConfigSource = Config | str | PathLike | None
 
 
-def _check_known(kind: str, names, known) -> None:
+def _check_known(kind: str, names: Iterable[str], known: Collection[str]) -> None:
     for name in names:
         if name not in known:
             raise ConfigError(f"Unknown {kind} {name!r}; known ones are {', '.join(known)}")

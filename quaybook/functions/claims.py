@@ -19,7 +19,7 @@ def cited_numbers(text: str, pattern: str) -> str:
 
 def payment_status(upper_text: str, keywords: Mapping[str, str]) -> str:
     """The status of the first keyword that the text contains, else the text itself."""
-    statuses = (f"IF(contains({upper_text}, {literal(word)}), {literal(code)}, NULL)" for word, code in keywords.items())
+    statuses = (f"IF({contains_any(upper_text, [word])}, {literal(code)}, NULL)" for word, code in keywords.items())
     return f"coalesce({', '.join([*statuses, upper_text])})"
 
 

@@ -9,6 +9,7 @@ from quaybook.operators.claims.reports import IS_UNBILLED
 from quaybook.operators.claims.tracker import CLAIM_KEY
 from quaybook.relational.frames import aggregate, derive, join, lookup, project, stack
 from quaybook.relational.ranking import numbered, top
+from quaybook.storage.scratch import materialize
 
 
 def undocumented_claims(claims: DataFrame, citations: DataFrame) -> DataFrame:
@@ -71,15 +72,15 @@ def probable_typos(claims: DataFrame, checked_citations: DataFrame, documents: D
     Only claims that cite a number unknown to the whole ledger are looked at. Two numbers differ in one
     position exactly if they are equal with that position cut out, so the search is an equi-join.
     """
-    doubtful = project(checked_citations.where("NOT is_found"), *CLAIM_KEY).distinct()
+    unmatched = materialize(project(checked_citations.where("NOT is_matched"), *CLAIM_KEY, "cited_no", "is_found"))
+    doubtful = project(unmatched.where("NOT is_found"), *CLAIM_KEY).distinct()
     identified = join(project(claims, *CLAIM_KEY, "claim_id"), doubtful, CLAIM_KEY)
-    suspects = lookup(checked_citations.where("NOT is_matched"), identified, CLAIM_KEY, "inner")
+    suspects = lookup(unmatched, identified, CLAIM_KEY, "inner")
     notes = lookup(documents, project(doubtful, "vessel_key").distinct(), ["vessel_key"], "left_semi")
-    neighbours = lookup(
+    neighbours = join(
         _with_each_position_cut(project(notes, "vessel_key", "doc_no").distinct(), "doc_no"),
         _with_each_position_cut(project(suspects, "vessel_key", "claim_id", "cited_no"), "cited_no"),
         ["vessel_key", "cut", "remainder"],
-        "inner",
     )
     typos = aggregate(neighbours, ["claim_id", "cited_no"], probable_no="min(doc_no)")
     amounts = aggregate(derive(documents, probable_no="doc_no"), ["probable_no"], probable_amount=total("abs(amount)"))

@@ -55,4 +55,6 @@ def ledger_vessels(ledger: DataFrame) -> DataFrame:
     Two rows of the result may therefore be alike.
     """
     written = aggregate(ledger, ["vessel", "imo"], doc_count="count(*)")
-    return project(written, "doc_count", vessel_key=vessel_key("vessel"), spelling=clean_text("vessel"), imo=link_id("imo"))
+    return project(
+        written, "doc_count", vessel_key=vessel_key("vessel"), spelling=clean_text("vessel"), imo=link_id("imo")
+    )

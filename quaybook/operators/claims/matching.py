@@ -84,26 +84,31 @@ def tally_notes(spans: DataFrame, cited: DataFrame, documents: DataFrame, tolera
     )
 
 
-def add_tallies(*tallies: DataFrame) -> DataFrame:
-    """The tallies of several sets of notes, as if they had been one set."""
-    return aggregate(
-        stack(*(project(tally, *CLAIM_KEY, *TALLY_COLUMNS) for tally in tallies)),
-        CLAIM_KEY,
-        **{name: f"sum({name})" for name in _COUNTS},
-        **{name: total(name) for name in _SUMS},
-        first_day="min(first_day)",
-        last_day="max(last_day)",
-    )
+def with_tallies(claims: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Each claim with its tally, which is null while its vessel has no note."""
+    return join(claims, tallies, CLAIM_KEY, "left")
+
+
+def add_tallies(tallied_claims: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Those claims that the tallies of further notes make a difference to, with both tallies combined."""
+    both = join(tallied_claims, project(tallies, *CLAIM_KEY, more=f"struct({', '.join(TALLY_COLUMNS)})"), CLAIM_KEY)
+    return derive(
+        both.where("near_docs IS NULL OR more.first_day IS NOT NULL OR more.cited_docs > 0"),
+        **{name: f"coalesce({name}, 0) + more.{name}" for name in _COUNTS},
+        **{name: as_money(f"coalesce({name}, 0) + more.{name}") for name in _SUMS},
+        first_day="least(first_day, more.first_day)",
+        last_day="greatest(last_day, more.last_day)",
+    ).drop("more")
 
 
-def settle_claims(claims: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Add to each claim its tally, the amounts of the notes that it retains, and what they say about it.
+def settle_claims(tallied_claims: DataFrame) -> DataFrame:
+    """Work out from each claim's tally the amounts of the notes that it retains, and what they say about it.
 
     ``date_tier`` tells how its candidates by date were found, and they all lie between ``match_from``
     and ``match_to``.
     """
     retained = derive(
-        join(claims, tallies, CLAIM_KEY, "left"),
+        tallied_claims,
         doc_count=_of_retained("docs"),
         **{amount: as_money(_of_retained(amount)) for amount in _AMOUNTS},
         cites_candidate="coalesce(cited_docs, 0) > 0",
@@ -232,4 +237,5 @@ def _pair_columns(documents: DataFrame) -> DataFrame:
 
 
 def _as_pairs(pairs: DataFrame, is_retained: str) -> DataFrame:
-    return project(pairs, "claim_id", "doc_row_id", "doc_no", "amount", "match_tier", "is_cited", is_retained=is_retained)
+    columns = ("claim_id", "doc_row_id", "doc_no", "amount", "match_tier", "is_cited")
+    return project(pairs, *columns, is_retained=is_retained)

@@ -16,7 +16,7 @@ from quaybook.operators.claims.rules import ClaimRules
 from quaybook.operators.claims.tracker import CLAIM_KEY
 from quaybook.relational.frames import aggregate, derive, join, lookup, project
 from quaybook.storage.folders import TableFolder
-from quaybook.storage.scratch import materialize, scratch
+from quaybook.storage.scratch import scratch
 
 # Columns of the claims that only serve to find their notes again.
 MATCHING_COLUMNS = ("is_typed", "cites_candidate", "date_tier", "match_from", "match_to")
@@ -41,9 +41,9 @@ class Reconciliation:
         """The reconciliation that was written to a folder."""
         return cls(*(folder[table.name] for table in fields(cls)))
 
-    def saved(self) -> Reconciliation:
+    def saved(self, folder: TableFolder | None = None) -> Reconciliation:
         """This reconciliation with its claims computed and stored. Worth it if they are read more than once."""
-        return replace(self, claims=materialize(self.claims))
+        return replace(self, claims=(folder or scratch(self.claims.sparkSession)).save("claims", self.claims))
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -86,18 +86,20 @@ def reconcile(
 ) -> Reconciliation:
     """Reconcile a conformed ledger with combined trackers.
 
-    The tracker lines are costly to parse, so they are written to ``folder``, by default a scratch one.
-    Documents and claims stay lazy plans, so a report computes only the columns that it reads.
+    Lines and documents are parsed once and written to ``folder``, by default a scratch one. The claims
+    stay a lazy plan, so a report computes only the columns that it reads.
     """
     rules = rules or ClaimRules()
     folder = folder or scratch(ledger.sparkSession)
-    coded = folder.save("tracker_lines", tracker.code_lines(trackers, rules))
-    added = folder.save("added_lines", tracker.added_lines(coded))
-    lines, documents = tracker.merge_trackers(coded, added), prepare_documents(ledger, rules)
+    added, documents = folder.save_all(
+        added_lines=lambda: tracker.added_lines(folder.save("tracker_lines", tracker.code_lines(trackers, rules))),
+        documents=lambda: prepare_documents(ledger, rules),
+    )
+    lines = tracker.merge_trackers(folder["tracker_lines"], added)
     spans = project(tracker.in_scope(lines), *CLAIM_KEY, "is_typed").distinct()
     tallies = matching.tally_notes(spans, tracker.citations(lines), documents, rules.tolerance_days)
-    claims = matching.settle_claims(tracker.group_claims(lines), tallies)
-    return Reconciliation(coded, added, documents, claims.drop(*matching.TALLY_COLUMNS))
+    claims = matching.settle_claims(matching.with_tallies(tracker.group_claims(lines), tallies))
+    return Reconciliation(folder["tracker_lines"], added, documents, claims.drop(*matching.TALLY_COLUMNS))
 
 
 def claim_table(reconciliation: Reconciliation) -> DataFrame:

@@ -84,7 +84,8 @@ def billing_funnel(claims: DataFrame) -> DataFrame:
 
 def fold_small_groups(claims: DataFrame, dimension: str = "regions", min_claims: int = 3) -> DataFrame:
     """Groups ranked by claimed amount; those under ``min_claims`` share one last row, ``is_other``."""
-    groups = aggregate(claims, [dimension], claims="count(*)", unbilled_claims=f"count_if({IS_UNBILLED})", **_CLAIM_SUMS)
+    counts = {"claims": "count(*)", "unbilled_claims": f"count_if({IS_UNBILLED})"}
+    groups = aggregate(claims, [dimension], **counts, **_CLAIM_SUMS)
     is_small = f"claims < {min_claims}"
     folded = aggregate(
         derive(groups, is_other=is_small, **{dimension: f"IF({is_small}, NULL, {dimension})"}),

@@ -19,7 +19,12 @@ class ClaimRules:
     def __post_init__(self):
         if self.tolerance_days < 0:
             raise ValueError(f"tolerance_days must not be negative, but is {self.tolerance_days}")
-        self.config.family(self.families)
+        self.config.family_names(self.families)
+
+    @property
+    def name(self) -> str:
+        """The chosen families' names, joined by '+'."""
+        return "+".join(self.config.family_names(self.families))
 
     @property
     def family(self) -> Family:
@@ -29,5 +34,4 @@ class ClaimRules:
     @property
     def parameters(self) -> dict[str, object]:
         """The settings that a run reports with its results."""
-        families = self.families if isinstance(self.families, str) else ",".join(self.families)
-        return {"start": self.start, "tolerance_days": self.tolerance_days, "families": families}
+        return {"start": self.start, "tolerance_days": self.tolerance_days, "families": self.name}

@@ -53,7 +53,7 @@ def combine_trackers(trackers: Sequence[DataFrame]) -> DataFrame:
 def cleanse_lines(tracker: DataFrame) -> DataFrame:
     """Add each line's comparable values: ``vessel_key``, ``client_key``, its BL span and ``amount``."""
     cleaned = derive(
-        spread(tracker, "row_id", kilobytes_per_task=400),
+        spread(tracker, "row_id", kilobytes_per_task=250),
         vessel_key=vessel_key("vessel"),
         client_key=party_key("client"),
         **{name: clean_text(name) for name in ("vessel", "bl_text", "amount_text", "status_text")},
@@ -69,7 +69,8 @@ def code_lines(tracker: DataFrame, rules: ClaimRules) -> DataFrame:
     claim type, and any note will do. Lines that come from no sheet count as the chosen families'.
     """
     family, config = rules.family, rules.config
-    chosen = tracker.where(f"vessel IS NOT NULL AND (sheet IS NULL OR {starts_with_any('sheet', family.sheet_prefixes)})")
+    in_family = f"sheet IS NULL OR {starts_with_any('sheet', family.sheet_prefixes)}"
+    chosen = tracker.where("vessel IS NOT NULL").where(in_family)
     lines = project(
         cleanse_lines(chosen),
         *("row_id", "file_rank", "sheet", "vessel", "bl_text", "amount_text", "status_text"),

@@ -34,6 +34,8 @@ class Action(NamedTuple):
     named_cases: int = 0
 
 
+_MISBILLED = "leakage_type = 'T3'"
+
 PICKS = (
     Pick("OPEN_BALANCE", 5, UNCOLLECTED, "open_amount", "The notes, reminders sent, and any remittance advice"),
     Pick(
@@ -43,9 +45,9 @@ PICKS = (
         "claimed",
         "The accounting entry behind the cited number, and the bank's proof of payment",
     ),
-    Pick("AMOUNT_GAP", 3, "leakage_type = 'T3'", "abs(gap)", "The laytime calculation, the note and the client's answer"),
+    Pick("AMOUNT_GAP", 3, _MISBILLED, "abs(gap)", "The laytime calculation, the note and the client's answer"),
     Pick("SURPLUS", 2, "has_surplus", "billed", "The cancellation entries, and how the earlier notes were cleared"),
-    Pick("NOT_STARTED", 3, "leakage_type = 'T1b'", "claimed", "The time-bar clause, the time sheet and the freight bill"),
+    Pick("NOT_STARTED", 3, "leakage_type = 'T1b'", "claimed", "The time-bar clause, time sheet and freight invoice"),
 )
 
 ACTIONS = (
@@ -53,9 +55,7 @@ ACTIONS = (
     Action("Get the shipowners' freight invoices, to set recoveries against what was paid out"),
     Action("Chase the open notes and clear the batches that were reissued", scenario_amount("certain"), UNCOLLECTED, 2),
     Action("Issue the overdue notes before their time bar", scenario_amount("time_bar_risk"), "leakage_type = 'T1b'"),
-    Action(
-        "Correct the gaps between claimed and billed", total("abs(gap)", "leakage_type = 'T3'"), "leakage_type = 'T3'", 3
-    ),
+    Action("Correct the gaps between claimed and billed", total("abs(gap)", _MISBILLED), _MISBILLED, 3),
     Action("Set a deadline from BL to note, and review recent claims monthly", scenario_amount("in_progress")),
     Action("Standardise the tracker: one voyage a line, one note a cell, vessels and statuses from a list"),
     Action("Settle or provide for what is owed to buyers", scenario_amount("payable_to_settle")),
@@ -71,7 +71,7 @@ def audit_sample(chain: DataFrame) -> DataFrame:
 
     amounts = array(f"IF({pick.condition}, {pick.amount}, NULL)" for pick in PICKS)
     facts = ("claim_id", "vessel_key", "bl_start", "leakage_type")
-    eligible = project(chain, *facts, f"posexplode({amounts}) AS (pick, ranking_amount)").where("ranking_amount IS NOT NULL")
+    eligible = project(chain, *facts, f"posexplode({amounts}) AS (pick, ranking_amount)").dropna()
     leaders = top(eligible, max(pick.size for pick in PICKS), [F.desc("ranking_amount"), "claim_id"], ["pick"])
     picked = leaders.where(f"place <= {of_pick('size')}")
     sample = derive(
@@ -98,7 +98,8 @@ def action_plan(chain: DataFrame) -> DataFrame:
         f"IF({action.concerns}, {number}, NULL)" for number, action in enumerate(ACTIONS, 1) if action.named_cases
     )
     cases = derive(chain, action_no=f"explode({concerned})").where("action_no IS NOT NULL")
-    leaders = top(cases, max(action.named_cases for action in ACTIONS), [F.desc("open_amount"), "claim_id"], ["action_no"])
+    most_named = max(action.named_cases for action in ACTIONS)
+    leaders = top(cases, most_named, [F.desc("open_amount"), "claim_id"], ["action_no"])
     names = aggregate(leaders.where(f"place <= {named_cases}"), ["action_no"], names=in_order("vessels", "place"))
     plan = join(fixed_rows(chain, rows), names, ["action_no"], "left")
     return derive(plan, first_vessels=f"IF({named_cases} > 0, {joined('names', ', ')}, NULL)").drop("names")

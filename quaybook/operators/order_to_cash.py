@@ -10,7 +10,7 @@ from quaybook.functions.lists import in_order, joined
 from quaybook.functions.money import MONEY_SUM, as_money, total, within_tolerance
 from quaybook.functions.sql import first_match, literal
 from quaybook.functions.text import clean_text, link_id
-from quaybook.relational.frames import aggregate, derive, lookup, project, with_presence
+from quaybook.relational.frames import aggregate, derive, join, lookup, project, with_presence
 from quaybook.relational.ranking import numbered, top
 from quaybook.relational.summaries import breakdown_with_total
 
@@ -75,13 +75,17 @@ def link_cargoes(orders: DataFrame, deliveries: DataFrame, balances: DataFrame)
         "due_date": "min(due_date)",
         "last_paid": "max(last_paid)",
     }
-    cargoes = derive(deliveries, delivery_no=link_id("delivery_no"), order_no=link_id("order_no"))
-    for number in ("delivery_no", "order_no"):
+
+    def invoices_by(number: str) -> DataFrame:
         measures = {f"{name}_by_{number}": figure for name, figure in figures.items()}
-        cargoes = lookup(cargoes, aggregate(balances.where(f"{number} IS NOT NULL"), [number], **measures), [number])
+        return aggregate(balances.where(f"{number} IS NOT NULL"), [number], **measures)
+
+    cargoes = derive(deliveries, delivery_no=link_id("delivery_no"), order_no=link_id("order_no"))
+    # Deliveries meet their order once: Spark would not split a hot order across two joins in a row.
+    invoiced_orders = join(first_versions, invoices_by("order_no"), ["order_no"], "full")
     links = {"DELIVERY": "invoiced_by_delivery_no IS NOT NULL", "ORDER": "invoiced_by_order_no IS NOT NULL"}
     return project(
-        lookup(cargoes, first_versions, ["order_no"]),
+        lookup(lookup(cargoes, invoices_by("delivery_no"), ["delivery_no"]), invoiced_orders, ["order_no"]),
         *("row_id", "delivery_no", "order_no", "vessel", "bl_date", "delivered_qty"),
         *("client", "ordered_qty", "unit_price"),
         invoice_link=first_match(links, otherwise="NONE"),

@@ -19,7 +19,7 @@ def client_exposure(items: DataFrame, documents: DataFrame, letters: DataFrame,
     """
     client_key = party_key("client")
     rows = stack(
-        project(items, "client_key", net_receivable="amount", over_90="IF(amount > 0 AND overdue_days > 90, amount, 0)"),
+        project(items, "client_key", net_receivable="amount", over_90="IF(overdue_days > 90, greatest(amount, 0), 0)"),
         project(
             documents,
             client_key=client_key,

@@ -4,7 +4,7 @@ Values are unpivoted and counted first. That one shuffle gives exact distinct co
 frequent value before it moves, and lets patterns run once per distinct value.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -15,7 +15,7 @@ from quaybook.functions.sql import array, first_match, literal, quoted
 from quaybook.functions.text import SPACE, is_padded, matches, trim
 from quaybook.relational.frames import aggregate, derive, over, project, stack
 from quaybook.relational.ranking import top
-from quaybook.relational.summaries import with_groups
+from quaybook.relational.summaries import fixed_rows, with_groups
 from quaybook.sources.inbox import cells
 from quaybook.sources.tables import with_row_id
 
@@ -46,9 +46,9 @@ _SKETCH_PRECISION = 14
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column of the named tables, exactly: fill, distinct values, range and typing faults."""
     columns = [(name, column) for name, table in tables.items() for column in table.schema]
-    counted = aggregate(_unpivot(tables, _as_text, "cell_text"), ["col_no", "cell_text"], frequency="count(*)")
+    counted = aggregate(_unpivot(tables), ["col_no", "cell_text"], frequency="count(*)")
     values = derive(
-        _with_every_column(counted, columns),
+        with_groups(counted, [{"col_no": number} for number in range(len(columns))]),
         column_kind=_of_column(_kind(column.dataType) for _, column in columns),
         number="IF(column_kind = 'NUMBER', double(cell_text), NULL)",
         exact=f"IF({_of_column(_is_exact(column.dataType) for _, column in columns)}, cell_text, NULL)",
@@ -64,15 +64,23 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def estimate_distinct_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every column's fill, and a HyperLogLog estimate of its distinct values; only sketches are shuffled."""
-    columns = [(name, column) for name, table in tables.items() for column in table.schema]
-    hashes = derive(_unpivot(tables, _as_hash, "digest"), is_row="true")
-    figures = {
-        "row_count": "count(is_row)",
-        "filled": "count(digest)",
-        "distinct_estimate": f"least(hll_sketch_estimate(hll_sketch_agg(digest, {_SKETCH_PRECISION})), count(digest))",
-    }
-    profile = aggregate(_with_every_column(hashes, columns), ["col_no"], **figures)
-    return derive(profile, **_names(columns)).select("table_name", "column_name", *figures)
+
+    def estimates(name: str, table: DataFrame) -> DataFrame:
+        digests = table.selectExpr(*(f"{_as_hash(column)} AS c{number}" for number, column in enumerate(table.schema)))
+        rows = (
+            {
+                "table_name": literal(name),
+                "column_name": literal(column),
+                "row_count": "count(*)",
+                "filled": f"count({digest})",
+                "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({digest}, {_SKETCH_PRECISION}))",
+            }
+            for column, digest in zip(table.columns, digests.columns)
+        )
+        return fixed_rows(digests, rows)
+
+    profile = stack(*(estimates(name, table) for name, table in tables.items()))
+    return derive(profile, distinct_estimate="least(distinct_estimate, filled)")
 
 
 def profile_values(tables: Mapping[str, DataFrame], max_distinct: int = 12, examples: int = 4) -> DataFrame:
@@ -84,7 +92,7 @@ def profile_values(tables: Mapping[str, DataFrame], max_distinct: int = 12, exam
     if not texts:
         raise ValueError("The tables have no text column")
     columns = [(name, column) for name, table in texts.items() for column in table.schema[:-1]]
-    values = _unpivot(texts, _as_text, "cell_text", "_position")
+    values = _unpivot(texts, "_position")
     shown = _first_values(values, ["col_no"], "_position", max_distinct, examples)
     return derive(shown, **_names(columns)).select("table_name", "column_name", *shown.columns[1:])
 
@@ -161,23 +169,17 @@ def _first_values(values: DataFrame, column: list[str], position: str, max_disti
     return shown.select(*column, "first_seen", "cell_text", "frequency", "is_complete")
 
 
-def _unpivot(
-    tables: Mapping[str, DataFrame], convert: Callable[[T.StructField], str], name: str, *kept: str
-) -> DataFrame:
-    """One row per converted value, under ``name``, with ``col_no`` counting through all tables' columns."""
+def _unpivot(tables: Mapping[str, DataFrame], *kept: str) -> DataFrame:
+    """One row per value, as ``cell_text``, with ``col_no`` counting through all tables' columns."""
     parts, offset = [], 0
     for table in tables.values():
-        values = [convert(column) for column in table.schema if column.name not in kept]
-        unpivoted = table.selectExpr(*kept, f"posexplode({array(values)}) AS (col_no, {name})")
+        values = [_as_text(column) for column in table.schema if column.name not in kept]
+        unpivoted = table.selectExpr(*kept, f"posexplode({array(values)}) AS (col_no, cell_text)")
         parts.append(derive(unpivoted, col_no=f"col_no + {offset}"))
         offset += len(values)
     return stack(*parts)
 
 
-def _with_every_column(values: DataFrame, columns: _Columns) -> DataFrame:
-    return with_groups(values, [{"col_no": number} for number in range(len(columns))])
-
-
 def _of_column(properties: Iterable[object]) -> str:
     return f"{literal(list(properties))}[col_no]"
 

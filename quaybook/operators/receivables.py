@@ -25,7 +25,7 @@ from quaybook.relational.ranking import numbered
 INVOICED, FALLBACK = "INVOICES", "OPEN_DEBITS"
 
 _BALANCES = {
-    **{column: total("amount", f"amount > 0 AND overdue_bucket = '{name}'") for name, column in OVERDUE_COLUMNS.items()},
+    **{name: total("amount", f"amount > 0 AND overdue_bucket = '{days}'") for days, name in OVERDUE_COLUMNS.items()},
     "undated": total("amount", "amount > 0 AND overdue_bucket IS NULL"),
     "debits": total("amount", "amount > 0"),
     "credits": total("amount", "amount < 0"),
@@ -88,7 +88,7 @@ def count_back(items: DataFrame, monthly_sales: DataFrame | None) -> DataFrame:
     so_far = over(months, ["basis"], "ORDER BY month DESC")
     walked = derive(
         with_totals(months, aggregate(items, net=total("amount"))),
-        left_after=f"net - sum(sales_amount) {so_far}",
+        remaining=f"net + sales_amount - sum(sales_amount) {so_far}",
         lowest_sales=f"min(sales_amount) {so_far}",
     )
     counted = project(
@@ -96,9 +96,9 @@ def count_back(items: DataFrame, monthly_sales: DataFrame | None) -> DataFrame:
         "basis",
         sales_month=month_of("month"),
         sales_amount="sales_amount",
-        is_used="left_after + sales_amount > 0 AND lowest_sales > 0",
-        days_counted=f"IF(is_used, day(last_day(month)) * least(1, {ratio('left_after + sales_amount', 'sales_amount')}), 0)",
-        uncovered=as_money("greatest(left_after, 0)"),
+        is_used="remaining > 0 AND lowest_sales > 0",
+        days_counted=f"IF(is_used, day(last_day(month)) * least(1, {ratio('remaining', 'sales_amount')}), 0)",
+        uncovered=as_money("greatest(remaining - sales_amount, 0)"),
     )
     return derive(counted, dso=f"round(round(sum(days_counted) {over(counted, ['basis'])}, 9), 1)")
 

@@ -21,9 +21,9 @@ from quaybook.operators.claims.rules import ClaimRules
 from quaybook.plans import SUMMARY, modules
 from quaybook.plans.dashboard import run_dashboard
 from quaybook.plans.leakage import run_leakage
-from quaybook.plans.reconciliation import run_reconciliation
+from quaybook.plans.reconciliation import run_reconciliation, write_reports
 from quaybook.plans.report_figures import run_report_figures
-from quaybook.relational.frames import aggregate, derive, join, lookup, project, stack
+from quaybook.relational.frames import DESK, aggregate, derive, join, lookup, project, stack
 from quaybook.session import concurrently
 from quaybook.sources import detection, headers, inbox, landing
 from quaybook.storage.folders import TableFolder
@@ -67,18 +67,23 @@ def run_folders(
     families: str | Sequence[str] = DEFAULT_FAMILY,
     config: ConfigSource = None,
     history_dir: str | None = None,
+    split_by_folder: bool = False,
 ) -> TableFolder:
     """Run all modules on a table of files, or on the folders under a path.
 
     The release has a subfolder per module, with ``report_figures``, ``leakage`` and ``dashboard``
     beside them. Its ``journal`` subfolder has ``detected_files`` and ``module_runs``, which says for
     each folder and module whether it ran and, if not, why.
+
+    ``split_by_folder`` gives each folder a directory of its own within every table and summary. That
+    suits a few large desks; with thousands of small ones it makes very many tiny files.
     """
     rules = ClaimRules(start=start, families=families, config=Config.load(config))
     layouts = rules.config.layouts
     received = inbox.as_inbox(spark, files)
     rows = materialize(inbox.decode(received))
-    with publish(spark, out_dir) as out:
+    with publish(spark, out_dir) as release:
+        out = release.partitioned([DESK] if split_by_folder else [])
         journal = out.subfolder("journal")
         catalog = journal.save("sheets", headers.map_headers(rows, layouts.values()))
         picks = journal.save("picked_sheets", detection.pick_sheets(catalog))
@@ -158,11 +163,11 @@ def _land(rows: DataFrame, sheets: DataFrame, layouts: dict[str, Layout]) -> Inp
 
 def _run_claims(inputs: Inputs, out: TableFolder, rules: ClaimRules, as_of: date) -> TableFolder:
     ledger, tracker, freight = (inputs[layout] for layout in MODULES["CLAIMS"].layouts)
-    reconciled = run_reconciliation(
-        ledger, tracker, out.subfolder("claims"), start=rules.start, families=rules.families, config=rules.config
-    )
+    scope = {"start": rules.start, "families": rules.families, "config": rules.config}
+    reconciled = run_reconciliation(ledger, tracker, out.subfolder("claims"), **scope, with_reports=False)
     concurrently(
         out.spark,
+        reports=lambda: write_reports(reconciled),
         figures=lambda: run_report_figures(reconciled, ledger, out.subfolder("report_figures"), as_of=as_of),
         leakage=lambda: run_leakage(
             reconciled, ledger, out.subfolder("leakage"), freight=freight, as_of=as_of, config=rules.config

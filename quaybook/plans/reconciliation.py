@@ -1,5 +1,6 @@
 """Reconcile claim trackers with the ledger, and keep a stored reconciliation up to date."""
 
+import posixpath
 from collections.abc import Sequence
 from datetime import date
 
@@ -45,20 +46,38 @@ def run_reconciliation(
 
     Writes the tables of a ``Reconciliation`` and ``parameters.json``, which later jobs start from.
     With reports it adds ``claim_reconciliation``, ``tracker_detail``, ``matched_documents``,
-    ``untracked_documents``, ``reconciliation_kpis`` and ``amount_controls``. Give each choice of
-    families its own ``out_dir``, as a run replaces the one before it.
+    ``untracked_documents``, ``reconciliation_kpis`` and ``amount_controls``.
+
+    Each choice of families is published apart, as in ``<out_dir>/demdesp``, so none replaces another.
     """
     rules = ClaimRules(start, tolerance_days, families, Config.load(config))
     ledger, trackers = conform(ledger, "ledger_notes", rules.config), conform_trackers(trackers, rules.config)
-    with publish(ledger.sparkSession, out_dir) as out:
+    destination = out_dir if isinstance(out_dir, TableFolder) else posixpath.join(out_dir, rules.name)
+    with publish(ledger.sparkSession, destination) as out:
         out.save_settings("parameters", rules.parameters)
-        reconciliation = reconcile(ledger, trackers, rules, out)
-        out.save_all(documents=reconciliation.documents, claims=reconciliation.claims)
+        reconcile(ledger, trackers, rules, out).saved(out)
         if with_reports:
-            _write_reports(Reconciliation.read(out), out)
+            write_reports(out)
     return out
 
 
+def write_reports(out: TableFolder) -> None:
+    """Add the reports to a reconciliation that has been written and is not yet published."""
+    reconciliation = Reconciliation.read(out)
+
+    def untracked_documents() -> DataFrame:
+        flagged = out.save("matched_documents", reconciliation.flagged_documents)
+        return tables.untracked_documents(flagged, reconciliation.tracked_vessels)
+
+    out.save_all(
+        untracked_documents=untracked_documents,
+        claim_reconciliation=lambda: tables.claim_table(reconciliation),
+        tracker_detail=lambda: tables.tracker_detail(reconciliation),
+        reconciliation_kpis=lambda: reports.reconciliation_kpis(reconciliation.claims),
+        amount_controls=lambda: reports.amount_controls(reconciliation.claims, reconciliation.checked_citations),
+    )
+
+
 def refresh_reconciliation(
     ledger: DataFrame, trackers: Trackers, table_dir: str, rules: ClaimRules | None = None
 ) -> DataFrame:
@@ -87,20 +106,6 @@ def stored_reconciliation(spark: SparkSession, table_dir: str) -> KeyedTable:
     return KeyedTable(spark, table_dir, ["claim_id"])
 
 
-def _write_reports(reconciliation: Reconciliation, out: TableFolder) -> None:
-    def untracked_documents() -> DataFrame:
-        flagged = out.save("matched_documents", reconciliation.flagged_documents)
-        return tables.untracked_documents(flagged, reconciliation.tracked_vessels)
-
-    out.save_all(
-        untracked_documents=untracked_documents,
-        claim_reconciliation=lambda: tables.claim_table(reconciliation),
-        tracker_detail=lambda: tables.tracker_detail(reconciliation),
-        reconciliation_kpis=lambda: reports.reconciliation_kpis(reconciliation.claims),
-        amount_controls=lambda: reports.amount_controls(reconciliation.claims, reconciliation.checked_citations),
-    )
-
-
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The claims that differ in any column, each with its whole ``old`` and ``new`` row; null where absent."""
     row = f"struct({', '.join(own_columns(new))})"

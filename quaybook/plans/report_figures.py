@@ -59,19 +59,19 @@ def run_report_figures(
     return out
 
 
-def write_open_balances(open_claims: DataFrame, out: TableFolder) -> str:
+def write_open_balances(open_claims: DataFrame, out: TableFolder) -> None:
     """List all open claims, largest balance first."""
-    return _write_sorted(out, "open_balances", open_claims, F.desc("open_amount"), "claim_id")
+    _write_sorted(out, "open_balances", open_claims, F.desc("open_amount"), "claim_id")
 
 
-def write_undocumented(undocumented_claims: DataFrame, out: TableFolder) -> str:
+def write_undocumented(undocumented_claims: DataFrame, out: TableFolder) -> None:
     """List all undocumented claims, oldest voyage first."""
-    return _write_sorted(out, "undocumented_claims", undocumented_claims, "bl_start", "claim_id")
+    _write_sorted(out, "undocumented_claims", undocumented_claims, "bl_start", "claim_id")
 
 
-def write_vessels_to_review(vessels: DataFrame, out: TableFolder) -> str:
+def write_vessels_to_review(vessels: DataFrame, out: TableFolder) -> None:
     """List the vessels of each tracker finding, by name."""
-    return _write_sorted(out, "vessels_to_review", vessels, "finding", "vessels")
+    _write_sorted(out, "vessels_to_review", vessels, "finding", "vessels")
 
 
 def headline_figures(report: TableFolder) -> DataFrame:
@@ -86,8 +86,8 @@ def headline_figures(report: TableFolder) -> DataFrame:
     )
 
 
-def _write_sorted(out: TableFolder, name: str, rows: DataFrame, *order: Column | str) -> str:
-    return out.export(name, rows.orderBy(*desk(rows), *order), "json")
+def _write_sorted(out: TableFolder, name: str, rows: DataFrame, *order: Column | str) -> None:
+    out.export(name, rows.orderBy(*desk(rows), *order), "json")
 
 
 def _write_gaps(reconciliation: Reconciliation, out: TableFolder) -> None:

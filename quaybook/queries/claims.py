@@ -199,7 +199,7 @@ def _reconciled(spark: SparkSession, data_dir: str) -> Reconciliation:
 
 
 def _family_reconciliation(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    out = run_reconciliation(*claim_inputs(spark, data_dir), scratch(spark).path_of(family), families=family)
+    out = run_reconciliation(*claim_inputs(spark, data_dir), scratch(spark).path, families=family)
     return out["claim_reconciliation"].select(*RECONCILIATION_COLUMNS)
 
 

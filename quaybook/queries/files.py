@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.config import DEFAULT_AS_OF
-from quaybook.operators import hints
+from quaybook.operators import hints, profiling
 from quaybook.plans import intake
 from quaybook.plans.folder_run import run_folders
-from quaybook.sources import headers, inbox
+from quaybook.sources import detection, headers, inbox
 from quaybook.sources.tables import stored_table
 from quaybook.storage.scratch import scratch
 
@@ -47,6 +47,18 @@ def input_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return out["input_detection"].drop("problem")
 
 
+def keyword_input_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``input_detection``, with sheets recognised by keywords, for desks whose headers are unfamiliar."""
+    out = intake.run_detection(spark, received_files(spark, data_dir), scratch(spark).path, by_keywords=True)
+    return out["input_detection"].drop("problem")
+
+
+def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each desk must hand in again: unreadable files, and sheets that lack a required column."""
+    rows = inbox.decode(received_files(spark, data_dir), headers_only=True)
+    return detection.rejected_inputs(headers.map_headers(rows))
+
+
 def typed_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column loaded from a sheet: its values, those that could not be read, and control totals."""
     return intake.run_landing(spark, received_files(spark, data_dir), scratch(spark).path)["typed_landing"]
@@ -57,6 +69,11 @@ def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.run_file_profile(spark, received_files(spark, data_dir), scratch(spark).path)["file_profile"]
 
 
+def sheet_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Example values of every column of every sheet, with full frequencies where a column has few."""
+    return profiling.sheet_values(inbox.decode(received_files(spark, data_dir)))
+
+
 def column_role_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each column probably holds, judging by its header."""
     return hints.column_roles(_header_rows(spark, data_dir))

@@ -1,4 +1,5 @@
-SELECT 'CLAIMS' AS domain_name, 'CONTROL_' || control_no AS alert, violations AS case_count, NULL::DECIMAL(28, 2) AS amount
+SELECT 'CLAIMS' AS domain_name, 'CONTROL_' || control_no AS alert, violations AS case_count,
+    NULL::DECIMAL(28, 2) AS amount
 FROM integrity_controls WHERE NOT passed
 UNION ALL SELECT 'ORDER_TO_CASH', alert, count(*), NULL FROM order_to_cash WHERE alert IS NOT NULL GROUP BY alert
 UNION ALL SELECT 'LC', alert, count(*), NULL FROM lc_monitoring WHERE is_active GROUP BY alert

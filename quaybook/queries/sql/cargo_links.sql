@@ -1,14 +1,17 @@
 WITH cargoes AS (
     SELECT row_id,
-        nullif(regexp_replace(regexp_replace(regexp_replace(COLUMNS('_no$'), '$DEBRIS', '', 'g'), '$PADDING', '', 'g'), '\.0$', ''), ''),
+        nullif(regexp_replace(regexp_replace(regexp_replace(COLUMNS('_no$'), '$DEBRIS', '', 'g'), '$PADDING', '', 'g'),
+            '\.0$', ''), ''),
         bl_date, delivered_qty
     FROM deliveries
 ), first_versions AS (
-    SELECT regexp_replace(order_no, '$DEBRIS', '', 'g').regexp_replace('$PADDING', '', 'g').regexp_replace('\.0$', '') AS number,
+    SELECT regexp_replace(order_no, '$DEBRIS', '', 'g').regexp_replace('$PADDING', '', 'g').regexp_replace('\.0$', '')
+        AS number,
         regexp_replace(client, '$DEBRIS', '', 'g') AS client, ordered_qty, unit_price
     FROM sales_orders QUALIFY row_number() OVER (PARTITION BY number ORDER BY row_id) = 1
 ), direct AS (
-    SELECT c.row_id, i.row_id AS invoice_row, 'DELIVERY' AS link FROM cargoes c JOIN numbered_invoices i USING (delivery_no)
+    SELECT c.row_id, i.row_id AS invoice_row,
+        'DELIVERY' AS link FROM cargoes c JOIN numbered_invoices i USING (delivery_no)
 ), links AS (
     FROM direct
     UNION ALL SELECT c.row_id, i.row_id, 'ORDER' FROM cargoes c JOIN numbered_invoices i USING (order_no)

@@ -4,5 +4,6 @@ WITH written AS (
     UNION SELECT client FROM credit_letters UNION SELECT client FROM complaints
 )
 SELECT client,
-    coalesce(regexp_replace(client, '$DEBRIS', '', 'g').upper().regexp_replace('$SPACE+', ' ', 'g').trim(), '') AS client_key
+    coalesce(regexp_replace(client, '$DEBRIS', '', 'g').upper().regexp_replace('$SPACE+', ' ', 'g').trim(), '')
+        AS client_key
 FROM written

@@ -9,7 +9,8 @@ WITH pairs AS (
     LEFT JOIN claim_citations n ON n.claim_id = c.claim_id AND n.cited_no = d.doc_no
     WHERE c.row_id = c.claim_id AND (is_near OR is_cited)
 ), tiers AS (
-    SELECT *, CASE WHEN is_exact THEN 'EXACT' WHEN is_near AND NOT bool_or(is_exact) OVER (PARTITION BY claim_id) THEN 'NEAR'
+    SELECT *, CASE WHEN is_exact THEN 'EXACT' WHEN is_near AND NOT bool_or(is_exact) OVER (PARTITION BY claim_id)
+        THEN 'NEAR'
         WHEN is_cited THEN 'CITED' END AS match_tier
     FROM pairs
 )

@@ -5,7 +5,8 @@ WITH claims AS (
     FROM claim_facts JOIN family_settings ON true
 )
 SELECT claim_id, incoterm,
-    CASE WHEN type_key = 'ZDP/ZDS' OR (contains(wording, '/') AND contains(wording, 'DEM') AND contains(wording, 'DESP')) THEN 'MIXED'
+    CASE WHEN type_key = 'ZDP/ZDS' OR (contains(wording, '/') AND contains(wording, 'DEM')
+        AND contains(wording, 'DESP')) THEN 'MIXED'
         WHEN contains(wording, 'DEMURRAGE') THEN if(incoterm = 'FOB', 'PAYABLE', 'RECEIVABLE')
         WHEN regexp_matches(wording, 'DESPATCH|DISPATCH') THEN if(incoterm = 'FOB', 'RECEIVABLE', 'PAYABLE')
         WHEN regexp_matches(wording, 'DISCOUNT|REMISE') THEN 'PAYABLE'

@@ -1,6 +1,7 @@
 -- Each invoice row with the number of its payment lines and what they leave open.
 WITH settlements AS (
-    SELECT regexp_replace(invoice_no, '$DEBRIS', '', 'g').regexp_replace('$PADDING', '', 'g').regexp_replace('\.0$', '') AS number, *
+    SELECT regexp_replace(invoice_no, '$DEBRIS', '', 'g').regexp_replace('$PADDING', '', 'g').regexp_replace('\.0$',
+        '') AS number, *
     FROM payments
 )
 SELECT i.row_id, i.invoice_no, count(p.row_id) AS payment_count,

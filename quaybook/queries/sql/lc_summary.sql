@@ -6,10 +6,12 @@ WITH letters AS (
 ), sums AS (
     SELECT
         CASE WHEN grouping(bank) = 0 THEN 'ISSUING_BANK' WHEN grouping(applicant) = 0 THEN 'CLIENT'
-            WHEN grouping(lc_stage) = 0 THEN 'LC_STAGE' WHEN grouping(alert) = 0 THEN 'ALERT' ELSE 'TOTAL' END AS dimension,
+            WHEN grouping(lc_stage) = 0 THEN 'LC_STAGE' WHEN grouping(alert) = 0 THEN 'ALERT' ELSE 'TOTAL' END
+                AS dimension,
         concat(bank, applicant, lc_stage, alert) AS group_value, count(*) AS letters,
         count(*) FILTER (discrepancy_count > 0) AS discrepant_letters, count(*) FILTER (is_active) AS active_alerts,
-        coalesce(sum(discrepancy_count), 0)::BIGINT AS discrepancy_count, coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount,
+        coalesce(sum(discrepancy_count), 0)::BIGINT AS discrepancy_count,
+        coalesce(sum(amount), 0)::DECIMAL(28, 2) AS amount,
         coalesce(sum(unpaid), 0)::DECIMAL(28, 2) AS unpaid, coalesce(sum(fees), 0)::DECIMAL(28, 2) AS fees,
         coalesce(sum(unpaid) FILTER (is_active), 0)::DECIMAL(28, 2) AS unpaid_at_risk,
         median(days_to_present::DOUBLE) AS median_days_to_present, median(days_to_pay::DOUBLE) AS median_days_to_pay,

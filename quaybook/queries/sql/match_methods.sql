@@ -1,7 +1,9 @@
 WITH found AS (
     SELECT claim_id, count(DISTINCT doc_no) FILTER (is_cited) AS matched,
-        CASE WHEN bool_and(match_tier = 'CITED') THEN 'CITED_ONLY' WHEN bool_or(match_tier = 'CITED') THEN 'KEY_PLUS_CITED'
-            WHEN bool_or(match_tier = 'EXACT' AND is_cited) THEN 'EXACT_CITED' WHEN bool_or(match_tier = 'EXACT') THEN 'EXACT'
+        CASE WHEN bool_and(match_tier = 'CITED') THEN 'CITED_ONLY' WHEN bool_or(match_tier = 'CITED')
+            THEN 'KEY_PLUS_CITED'
+            WHEN bool_or(match_tier = 'EXACT' AND is_cited) THEN 'EXACT_CITED' WHEN bool_or(match_tier = 'EXACT')
+                THEN 'EXACT'
             ELSE 'NEAR' END AS how
     FROM document_matching GROUP BY ALL
 ), numbers AS (

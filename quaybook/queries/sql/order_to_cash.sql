@@ -2,7 +2,8 @@ WITH cargoes AS (
     SELECT row_id, client, bl_date, round(delivered_qty::DECIMAL(38, 4) * unit_price, 2)::DECIMAL(28, 2) AS expected,
         invoiced, paid, balance, (invoiced - expected)::DECIMAL(28, 2) AS amount_gap,
         (delivered_qty - ordered_qty)::DECIMAL(28, 4) AS qty_gap, (invoice_date - bl_date)::INT AS days_to_invoice,
-        (last_paid - invoice_date)::INT AS days_to_pay, if(balance > 0.01, DATE '2026-09-30' - due_date, NULL)::INT AS overdue_days
+        (last_paid - invoice_date)::INT AS days_to_pay,
+        if(balance > 0.01, DATE '2026-09-30' - due_date, NULL)::INT AS overdue_days
     FROM cargo_links
 )
 SELECT cargoes.*, overdue_bucket,

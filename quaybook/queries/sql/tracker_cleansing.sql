@@ -2,7 +2,8 @@ WITH parsed AS (
     SELECT row_id,
         [try_strptime(d, '%d/%m/%Y')::DATE FOR d IN regexp_extract_all(bl_text, '\d{1,2}/\d{1,2}/\d{4}')
             IF NOT ends_with(d, '0000')] AS days,
-        try_strptime(if(starts_with(bl_text, '0000'), '', regexp_extract(bl_text, '^\d{4}-\d{2}-\d{2}')), '%Y-%m-%d')::DATE AS iso,
+        try_strptime(if(starts_with(bl_text, '0000'), '', regexp_extract(bl_text, '^\d{4}-\d{2}-\d{2}')),
+            '%Y-%m-%d')::DATE AS iso,
         regexp_replace(amount_text, '[ \x{202F}]', '', 'g').replace(',', '.') AS number
     FROM tidy_tracker
 )

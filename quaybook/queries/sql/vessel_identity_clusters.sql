@@ -2,7 +2,8 @@ WITH RECURSIVE sightings AS (SELECT DISTINCT vessel_key, imo FROM ledger_ships W
 reachable(vessel_key, other) AS (
     SELECT vessel_key, vessel_key FROM sightings
     UNION
-    SELECT r.vessel_key, b.vessel_key FROM reachable r JOIN sightings a ON a.vessel_key = r.other JOIN sightings b ON b.imo = a.imo
+    SELECT r.vessel_key, b.vessel_key FROM reachable r JOIN sightings a ON a.vessel_key = r.other
+        JOIN sightings b ON b.imo = a.imo
 ), members AS (SELECT vessel_key, min(other) AS ship_key FROM reachable GROUP BY ALL),
 ships AS (
     SELECT ship_key, count(DISTINCT vessel_key) AS name_count, count(DISTINCT imo) AS imo_count, count(*) AS doc_count

@@ -150,7 +150,8 @@ class _Workbook:
             self._parts[link.get("Id")] = self._parts[link.attrib["Type"].rpartition("/")[2]] = target
         self._strings = [self._rich_text(item) for item in self._optional_part("sharedStrings")]
         self._date_styles = self._read_date_styles()
-        self._from_1904 = any(option.get("date1904") in ("1", "true") for option in self._book.iterfind("{*}workbookPr"))
+        options = self._book.find("{*}workbookPr")
+        self._from_1904 = options is not None and options.get("date1904") in ("1", "true")
 
     def sheets(self) -> list[tuple[str, Rows]]:
         """Every sheet's name and rows, in tab order."""

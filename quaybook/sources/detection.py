@@ -65,6 +65,16 @@ def detect_inputs(catalog: DataFrame, picks: DataFrame) -> DataFrame:
     )
 
 
+def rejected_inputs(catalog: DataFrame) -> DataFrame:
+    """The files that cannot be read and the sheets that cannot be loaded, each with what is wrong."""
+    return project(
+        catalog.where("problem IS NOT NULL OR missing_columns <> ''"),
+        *("file_id", "file_name", "sheet_pos", "layout"),
+        reason="IF(problem IS NULL, 'MISSING_COLUMNS', 'UNREADABLE')",
+        detail="coalesce(problem, missing_columns)",
+    )
+
+
 def folder_readiness(catalog: DataFrame) -> DataFrame:
     """Per folder and layout: the files and sheets received, those refused, and the usable rows."""
     return aggregate(

@@ -16,6 +16,23 @@ _CATALOG_TYPE = (
     " fields: array<struct<name: string, required: boolean, headers: array<string>>>>>"
 )
 
+# Locates every layout's fields among ``header_keys``, then takes the layout with most fields found.
+_BEST_FIT = """array_max(filter(
+    transform(
+        transform({layouts}, layout -> struct(
+            layout.name AS name,
+            layout.min_named AS min_named,
+            transform(layout.fields, field -> struct(
+                field.name AS name,
+                field.required AS required,
+                int(get(array_remove(transform(field.headers, h -> array_position(header_keys, h)), 0), 0)) AS col_no
+            )) AS columns
+        )),
+        (fit, rank) -> struct(size(array_compact(fit.columns.col_no)) AS named, -rank AS priority, fit AS fit)
+    ),
+    candidate -> candidate.named >= candidate.fit.min_named
+)).fit"""
+
 # For each input role, the score from which it is accepted and the header patterns that score a point.
 ROLE_KEYWORDS = {
     "ledger_notes": (
@@ -110,12 +127,7 @@ def map_headers(rows: DataFrame, layouts: Iterable[Layout] = LAYOUTS.values()) -
     of each of its columns, null where absent; ``mapped_columns`` and ``missing_columns`` spell out the
     named ones and the required ones that are not. Nothing is shuffled, so this also works on a stream.
     """
-    col_no = "int(get(array_remove(transform(f.headers, header -> array_position(header_keys, header)), 0), 0))"
-    columns = f"transform(l.fields, f -> {record(name='f.name', required='f.required', col_no=col_no)})"
-    fit = record(priority="-i", name="l.name", min_named="l.min_named", columns=columns)
-    fits = f"transform({_catalog(layouts)}, (l, i) -> {fit})"
-    scored = f"transform({fits}, fit -> {record(named='size(array_compact(fit.columns.col_no))', fit='fit')})"
-    best = _computed_once(_header_rows(rows), "best", f"array_max(filter({scored}, s -> s.named >= s.fit.min_named)).fit")
+    best = _computed_once(_header_rows(rows), "best", _BEST_FIT.format(layouts=_catalog(layouts)))
     return derive(
         best,
         layout=f"IF(problem IS NULL, coalesce(best.name, '{OTHER}'), NULL)",
@@ -132,10 +144,7 @@ def classify_by_keywords(rows: DataFrame) -> DataFrame:
     lowers the score needed; otherwise the first role in priority order that reaches its threshold wins.
     The result can be routed by ``detection.detect_inputs`` just like an exact catalog.
     """
-    scores = {
-        role: " + ".join(f"int(exists(array_compact(header_keys), h -> {matches('h', pattern)}))" for pattern in patterns)
-        for role, (_, patterns) in ROLE_KEYWORDS.items()
-    }
+    scores = {role: " + ".join(map(_point_for, patterns)) for role, (_, patterns) in ROLE_KEYWORDS.items()}
     hinted = {role: f"{matches('upper(sheet)', pattern)} AND {needed}" for pattern, role, needed in SHEET_NAME_HINTS}
     judged = derive(
         _computed_once(_header_rows(rows), "scores", record(**scores)),
@@ -151,6 +160,10 @@ def classify_by_keywords(rows: DataFrame) -> DataFrame:
     )
 
 
+def _point_for(pattern: str) -> str:
+    return f"IF(exists(header_keys, header -> {matches('header', pattern)}), 1, 0)"
+
+
 def _header_rows(rows: DataFrame) -> DataFrame:
     headers = rows.where("row_no = 1 OR problem IS NOT NULL")
     return _computed_once(headers, "header_keys", f"transform(cells, cell -> {fold('cell')})")

@@ -4,6 +4,8 @@ An inbox is a DataFrame of ``INBOX_SCHEMA``: a stored table of files, a stream,
 finds on a file system. The files themselves are only ever read.
 """
 
+import posixpath
+import re
 from collections.abc import Sequence
 from functools import partial
 from urllib.parse import unquote
@@ -29,16 +31,22 @@ WORKBOOKS = (".xlsx", ".xlsm")
 DATA_FILES = (*CSV_FILES, *WORKBOOKS, ".xls")
 
 _LOCK_FILE_PREFIX = "~$"
+_WILDCARD = r"[*?\[\]{}]"
 
 
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """One file, or all files under a folder, as an inbox.
+    """One file, all files under a folder, or those that match a pattern such as 'in/*/*.xlsx', as an inbox.
 
-    ``folder`` is a file's directory relative to ``path``, and '.' for ``path`` itself. ``file_id`` is a
-    hash of folder and name, so it stays the same from one run to the next.
+    ``folder`` is a file's directory relative to ``path``, or to a pattern's fixed start, and '.' for
+    that directory itself. ``file_id`` is a hash of folder and name, so it is the same in every run.
+    Spark takes names that start with '.' or '_' for hidden, and skips them.
     """
-    root = literal(Location(spark, path).qualified().rstrip("/") + "/")
-    files = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    if Location(spark, path).exists():
+        base, pattern = path, re.sub(_WILDCARD, r"\\\g<0>", str(path))
+    else:
+        base, pattern = posixpath.dirname(re.split(_WILDCARD, str(path))[0]) or ".", str(path)
+    root = literal(Location(spark, base).qualified().rstrip("/") + "/")
+    files = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
     # The scan gives no row for an empty file, which must still be reported; its listing has them all.
     paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
     listed = spark.createDataFrame(pa.table({"path": paths}))

@@ -1,30 +1,48 @@
 """A folder of named result tables."""
 
+from __future__ import annotations
+
 import json
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import AtomicType
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import AtomicType, StructField
 
 from quaybook.functions.sql import quoted
 from quaybook.session import concurrently
 from quaybook.storage.files import Location
 
+_EXPORT_OPTIONS = {
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "json": {"ignoreNullFields": False},
+}
+
 
 class TableFolder:
-    """Writes each table once, and hands back what was written so that later steps start from files."""
+    """Writes each table once, and hands back what was written so that later steps start from files.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Tables that have a ``partition_by`` column get a directory for each of its values, and read back with
+    that column last.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.partition_by = partition_by
         self._tables: dict[str, DataFrame] = {}
 
     def path_of(self, name: str) -> str:
+        """Where a table, document or subfolder of that name lies."""
         return f"{self.path}/{name}"
 
-    def subfolder(self, name: str) -> "TableFolder":
-        return TableFolder(self.spark, self.path_of(name))
+    def subfolder(self, name: str) -> TableFolder:
+        """A folder within this one, partitioned alike."""
+        return TableFolder(self.spark, self.path_of(name), self.partition_by)
+
+    def partitioned(self, columns: Sequence[str]) -> TableFolder:
+        """This folder, writing its tables partitioned by the columns."""
+        return TableFolder(self.spark, self.path, columns)
 
     def __getitem__(self, name: str) -> DataFrame:
         """A Parquet table of this folder."""
@@ -34,14 +52,15 @@ class TableFolder:
 
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table as Parquet and return it as read back."""
-        table.write.parquet(self.path_of(name))
+        self._writer(table).parquet(self.path_of(name))
         self._tables[name] = self.spark.read.schema(table.schema).parquet(self.path_of(name))
         return self._tables[name]
 
     def save_all(self, **tables: DataFrame | Callable[[], DataFrame]) -> list[DataFrame]:
         """Write independent tables concurrently, and return them as read back, in the order given.
 
-        A table whose preparation runs Spark jobs of its own, as a ranking does, is best given as a function.
+        A table may be given as a function that builds it. Its planning, and any Spark jobs that this
+        takes, as a ranking does, then overlap with the other writes too.
         """
 
         def build_and_save(name: str) -> DataFrame:
@@ -50,29 +69,23 @@ class TableFolder:
 
         return list(concurrently(self.spark, **{name: partial(build_and_save, name) for name in tables}).values())
 
-    def export(self, name: str, table: DataFrame, file_format: str, partition_by: Sequence[str] = ()) -> str:
-        """Write a table for other tools, and return its path.
+    def export(self, name: str, table: DataFrame, file_format: str) -> None:
+        """Write a table for other tools.
 
         JSON is one object a line, with explicit nulls. CSV has a header, doubled quotes as
         spreadsheets expect them, and nested values as JSON.
         """
-        options = {}
-        if file_format == "json":
-            options = {"ignoreNullFields": False}
-        elif file_format == "csv":
-            options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-            table = table.selectExpr(*(_flat(field.name, field.dataType) for field in table.schema))
-        table.write.save(self.path_of(name), file_format, partitionBy=list(partition_by) or None, **options)
-        return self.path_of(name)
-
-    def save_documents(self, name: str, documents: DataFrame) -> str:
-        """Write a ``document`` column of JSON text, one document a line, and return its path."""
-        documents.select("document").write.text(self.path_of(name))
-        return self.path_of(name)
+        if file_format == "csv":
+            table = table.selectExpr(*map(_flat, table.schema))
+        self._writer(table).save(self.path_of(name), file_format, **_EXPORT_OPTIONS.get(file_format, {}))
+
+    def save_documents(self, name: str, documents: DataFrame) -> None:
+        """Write a ``document`` column of JSON text, one document a line."""
+        self._writer(documents.select("document", *self._partitions(documents))).text(self.path_of(name))
 
     def documents(self, name: str) -> DataFrame:
-        """The JSON documents written under a name, as a ``document`` column."""
-        return self.spark.read.text(self.path_of(name)).toDF("document")
+        """The lines of JSON written under a name, as a ``document`` column."""
+        return self.spark.read.text(self.path_of(name)).selectExpr("value AS document")
 
     def save_settings(self, name: str, settings: Mapping[str, object]) -> None:
         """Record a run's settings as ``<name>.json``, with dates in ISO form."""
@@ -83,6 +96,13 @@ class TableFolder:
         """The settings recorded under a name."""
         return json.loads(Location(self.spark, self.path_of(f"{name}.json")).read_text())
 
+    def _partitions(self, table: DataFrame) -> list[str]:
+        return [column for column in self.partition_by if column in table.columns]
+
+    def _writer(self, table: DataFrame) -> DataFrameWriter:
+        return table.write.partitionBy(*self._partitions(table))
+
 
-def _flat(name: str, data_type: object) -> str:
-    return quoted(name) if isinstance(data_type, AtomicType) else f"to_json({quoted(name)}) AS {quoted(name)}"
+def _flat(column: StructField) -> str:
+    name = quoted(column.name)
+    return name if isinstance(column.dataType, AtomicType) else f"to_json({name}) AS {name}"

@@ -25,7 +25,8 @@ class Release(TableFolder):
     """The tables of one run."""
 
     def __init__(self, spark: SparkSession, root: str, number: int, label: str = ""):
-        super().__init__(spark, f"{root}/release-{number:08d}" + (f"-{label}" if label else ""))
+        name = f"release-{number:08d}" + (f"-{label}" if label else "")
+        super().__init__(spark, TableFolder(spark, root).path_of(name))
         self.number = number
         self.label = label
 
@@ -66,7 +67,7 @@ def write_tables(
     """Publish any result tables together, one dataset each, as Parquet, ORC, CSV or JSON."""
     with publish(next(iter(tables.values())).sparkSession, root) as release:
         for name, table in tables.items():
-            release.export(name, table, file_format, [column for column in partition_by if column in table.columns])
+            release.partitioned(partition_by).export(name, table, file_format)
     return release
 
 

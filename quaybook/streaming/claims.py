@@ -9,7 +9,7 @@ from quaybook.operators.claims.ledger import prepare_documents
 from quaybook.operators.claims.rules import ClaimRules
 from quaybook.operators.claims.tracker import CLAIM_KEY
 from quaybook.plans.reconciliation import Trackers, conform_trackers
-from quaybook.relational.frames import join, project
+from quaybook.relational.frames import project
 from quaybook.relational.upserts import KeyedTable
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import publish, published
@@ -46,17 +46,17 @@ def follow_ledger(
     claims, citations = tracked["claims"], tracked["citations"]
     table = claim_status_table(spark, state_dir)
 
-    def tally(documents: DataFrame) -> DataFrame:
-        return matching.tally_notes(project(claims, *CLAIM_KEY, "is_typed"), citations, documents, rules.tolerance_days)
+    def tally(notes: DataFrame) -> DataFrame:
+        spans = project(claims, *CLAIM_KEY, "is_typed")
+        return matching.tally_notes(spans, citations, prepare_documents(notes, rules), rules.tolerance_days)
 
     def affected_claims(notes: DataFrame) -> DataFrame:
-        added = materialize(tally(materialize(prepare_documents(notes, rules))))
-        tallies = matching.add_tallies(added, join(table.read(), added, CLAIM_KEY, "left_semi"))
-        return matching.settle_claims(join(claims, added, CLAIM_KEY, "left_semi"), tallies)
+        so_far = project(table.read(), *claims.columns, *matching.TALLY_COLUMNS)
+        return matching.settle_claims(matching.add_tallies(so_far, tally(notes)))
 
     if not table.exists():
         no_notes = spark.createDataFrame([], _LEDGER_SCHEMA).limit(0)
-        table.upsert(matching.settle_claims(claims, tally(prepare_documents(no_notes, rules))))
+        table.upsert(matching.settle_claims(matching.with_tallies(claims, tally(no_notes))))
     notes = read_arrivals(spark, notes_dir, _LEDGER_SCHEMA, files_per_batch)
     return upsert_each_batch(notes, table, affected_claims, state_dir, every)
 

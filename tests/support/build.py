@@ -91,9 +91,11 @@ def workbook(sheets: dict[str, list[list] | str], shared_strings: str = "", opti
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="s{n}"/>' for n, name in zip(numbers, sheets))
     targets = {f"s{n}": ("worksheet", f"worksheets/sheet{n}.xml") for n in numbers}
     targets |= {kind: (kind, f"{kind}.xml") for kind in ("styles", "sharedStrings")}
-    links = "".join(f'<Relationship Id="{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, (kind, to) in targets.items())
+    links = "".join(
+        f'<Relationship Id="{name}" Type="{_LINKS}/{kind}" Target="{part}"/>' for name, (kind, part) in targets.items()
+    )
     styles = "".join(f'<xf numFmtId="{format_id}"/>' for format_id in (0, 14, 22, 164, 165))
-    custom = '<numFmt numFmtId="164" formatCode="dd/mm/yy"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
+    custom = '<numFmt numFmtId="164" formatCode="d/m/y"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
     parts = {
         "workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}">{options}<sheets>{tabs}</sheets></workbook>',
         "_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",

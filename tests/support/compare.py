@@ -53,6 +53,11 @@ def assert_same_rows(actual, expected) -> None:
         )
 
 
+def executed_plan(table: DataFrame) -> str:
+    """The physical plan; once the table has been fetched, with the changes that adaptive execution made."""
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each Parquet table in a folder."""
     connection = duckdb.connect()

@@ -3,7 +3,7 @@
 import io
 import re
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
@@ -192,6 +192,17 @@ class NaiveInbox:
             for number in {column for _, column in sheet.cells}
         ]
 
+    def sheet_value_profile(self):
+        rows = []
+        for sheet in self.sheets:
+            for number in {column for _, column in sheet.cells}:
+                counts = Counter(sheet.column(number))
+                is_complete = len(counts) <= 12
+                for place, (text, frequency) in enumerate(list(counts.items())[: 12 if is_complete else 4], 1):
+                    value = {"first_seen": place, "cell_text": text, "frequency": frequency}
+                    rows.append({**sheet.key, "col_no": number, **value, "is_complete": is_complete})
+        return rows
+
     def column_role_inference(self):
         return [
             {**sheet.key, "col_no": number, "header": header, "column_role": _role(header)}
@@ -220,13 +231,14 @@ class NaiveInbox:
     def kpi_history_merge(self):
         headers = ("Mois", "Domaine", "Indicateur", "Valeur", "Unité", "Lecture")
         sheets = [s for s in self.sheets if s.name == "KPI" and set(headers) <= set(s.headers.values())]
-        current = {s.file["folder"]: s.file for s in sorted(sheets, key=lambda s: (s.file["arrived_at"], s.file["file_id"]))}
+        by_arrival = sorted(sheets, key=lambda sheet: (sheet.file["arrived_at"], sheet.file["file_id"]))
+        current = {sheet.file["folder"]: sheet.file for sheet in by_arrival}
         history = {}
         for sheet in sorted(sheets, key=lambda s: (s.file is not current[s.file["folder"]], s.file["file_name"])):
             numbers = [min(n for n, text in sheet.headers.items() if text == header) for header in headers]
             for row in sheet.row_numbers:
                 month, domain, indicator, figure, unit, note = (sheet.cells.get((row, n)) for n in numbers)
-                key = {"folder": sheet.file["folder"], "kpi_month": month, "domain_name": domain, "indicator_name": indicator}
+                key = dict(folder=sheet.file["folder"], kpi_month=month, domain_name=domain, indicator_name=indicator)
                 figure = float(figure) if re.fullmatch(r"-?[\d.]+([eE]-?\d+)?", figure or "") else None
                 if month and domain and indicator:
                     rest = {"figure": figure, "unit": unit, "note": note, "file_id": sheet.file["file_id"]}
@@ -325,7 +337,8 @@ class NaiveInbox:
         for sheet in sorted(sheets, key=lambda sheet: (sheet.file["file_name"], sheet.position)):
             if sheet.layout not in ("claim_tracker", "other"):
                 firsts.setdefault(sheet.layout, sheet)
-        trackers = [s for file in self._trackers(folder) for s in sheets if s.file is file and s.layout == "claim_tracker"]
+        tracking = [sheet for sheet in sheets if sheet.layout == "claim_tracker"]
+        trackers = [sheet for file in self._trackers(folder) for sheet in tracking if sheet.file is file]
         return [*trackers, *firsts.values()]
 
 
@@ -370,7 +383,8 @@ def _workbook_sheets(file: dict) -> list[Sheet]:
     def text_of(element, tag: str) -> str:
         return "".join(node.data for child in element.getElementsByTagName(tag) for node in child.childNodes)
 
-    targets = {e.getAttribute("Id"): e.getAttribute("Target") for e in elements("_rels/workbook.xml.rels", "Relationship")}
+    links = elements("_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     shared = elements("sharedStrings.xml", "si") if "sharedStrings.xml" in targets.values() else []
     formats = [e.getAttribute("numFmtId") for e in elements("styles.xml", "cellXfs")[0].childNodes]
     sheets = []

@@ -21,7 +21,15 @@ _NEVER_NULL = {
 # Deliberately corrupted values, made up for the tests.
 _AWKWARD = {
     "vessel": ["", " ", "M/V", "mv mv Étoile-du_x000D_ Nord\t", "MVÉ 7", "ALPHA\u00a0STAR", "_x0001_"],
-    "bl_text": ["31/02/2025", "2025-13-01", " 2025-03-04 x", "1/3/2024 - 9/3/2924", "5/6/0225", "1/1/0000", "112/3/20245"],
+    "bl_text": [
+        "31/02/2025",
+        "2025-13-01",
+        " 2025-03-04 x",
+        "1/3/2024 - 9/3/2924",
+        "5/6/0225",
+        "1/1/0000",
+        "112/3/20245",
+    ],
     "amount_text": ["1,234.56", "+12,505", "-0,004", ".5", "7.", "1e3", "9" * 17, "\t1 000,5\n", "1\u00a0000"],
     "cited_text": ["x9000000001 9000000001_ é90000001", "900000001;90000000011", "9000_x000D_000100"],
     "claim_type": ["ZDS", "ZDS/ZDP", "", " dem / desp ", "LC charge and discount", "Shifting"],
@@ -52,7 +60,8 @@ _HOT = ("vessel", "client", "sales_region", "imo")
 def write_rough_copy(data_dir: str, folder: Path) -> str:
     for name in TABLES:
         table = pq.read_table(f"{data_dir}/{name}.parquet")
-        pq.write_table(pa.Table.from_pylist(_roughen(name, table.to_pylist()), table.schema), folder / f"{name}.parquet")
+        rough = pa.Table.from_pylist(_roughen(name, table.to_pylist()), table.schema)
+        pq.write_table(rough, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -36,11 +36,12 @@ def ledger(spark):
 
 @pytest.fixture(scope="module")
 def reconciled(spark, ledger, tmp_path_factory):
-    """The second of two runs into one folder, as a later session would find it."""
+    """The second of two runs, as a later session would find it after yet another family has been run."""
     out_dir = tmp_path_factory.mktemp("reconciliation")
     run_reconciliation(ledger, build.tracker(spark, LINES[:1]), out_dir, with_reports=False)
     run_reconciliation(ledger.withColumnRenamed("vessel", "NAVIRE").drop("imo"), build.tracker(spark, LINES), out_dir)
-    return latest(spark, out_dir)
+    run_reconciliation(ledger, build.tracker(spark, LINES), out_dir, families="priceadj", with_reports=False)
+    return latest(spark, out_dir / "demdesp")
 
 
 def test_the_job_writes_its_tables_and_a_rerun_replaces_them(reconciled):

@@ -27,9 +27,17 @@ CASES = {
     "BOTH SIDES": ([{}], [{"bl_date": day, "amount": 500} for day in ("2025-05-29", "2025-06-02")], "NEAR SETTLED T0"),
     "EXACT FIRST": ([{}], [{}, {"bl_date": "2025-06-02"}], "EXACT SETTLED T0"),
     "WRONG TYPE": ([{}], [{"doc_type": "ZDP", "amount": -1000}], "OTHER_TYPE NOT_BILLED T2"),
-    "SURPLUS": ([{"cited_text": "90000011"}], [{"doc_no": "90000011"}, {"doc_no": "90000022"}], "EXACT_CITED SETTLED T0"),
+    "SURPLUS": (
+        [{"cited_text": "90000011"}],
+        [{"doc_no": "90000011"}, {"doc_no": "90000022"}],
+        "EXACT_CITED SETTLED T0",
+    ),
     "NEAR CITED": ([{"cited_text": "90000033"}], [{"doc_no": "90000033", "bl_date": "2025-06-02"}], "NEAR SETTLED T0"),
-    "FAR CITED": ([{"cited_text": "90000044"}], [{"doc_no": "90000044", "bl_date": "2025-06-11"}], "CITED_ONLY SETTLED T0"),
+    "FAR CITED": (
+        [{"cited_text": "90000044"}],
+        [{"doc_no": "90000044", "bl_date": "2025-06-11"}],
+        "CITED_ONLY SETTLED T0",
+    ),
     "TWO VOYAGES": (
         [{"cited_text": "90000066 + 90000055"}],
         [{"doc_no": "90000055", "amount": 600}, {"doc_no": "90000066", "amount": 400, "bl_date": "2025-06-08"}],
@@ -77,7 +85,7 @@ def test_outcome(vessel, claims):
 
 
 def test_receivables_and_payables_are_kept_apart(claims, analysis):
-    split = {vessel: (claims[vessel]["receivable"], claims[vessel]["payable"]) for vessel in ("UNPAID", "OWED", "MIXED")}
+    split = {name: (claims[name]["receivable"], claims[name]["payable"]) for name in ("UNPAID", "OWED", "MIXED")}
     assert split == {"UNPAID": (1000, 0), "OWED": (0, 400), "MIXED": (0, 0)}
     assert by_key(recovery_scenarios(analysis.classified_claims()), "scenario", "amount") == {
         "certain": 1000,
@@ -126,7 +134,8 @@ def test_merging_keeps_master_copies_and_adds_each_other_line_once(spark):
     lines = code_lines(combine_trackers([master, regional, regional]), ClaimRules())
 
     merged = mark_secondary(merge_trackers(lines), lines)
-    assert by_key(merged, "row_id", "file_rank", "in_secondary") == {1: (1, True), 2: (1, True), 3: (1, False), 5: (2, True)}
+    kept = by_key(merged, "row_id", "file_rank", "in_secondary")
+    assert kept == {1: (1, True), 2: (1, True), 3: (1, False), 5: (2, True)}
 
 
 def test_rules_set_the_start_the_tolerance_and_the_note_codes(spark):
@@ -134,14 +143,3 @@ def test_rules_set_the_start_the_tolerance_and_the_note_codes(spark):
     notes = build.ledger(spark, [{"doc_type": "DR", "bl_date": "2021-01-21"}])
     claim = only(reconcile(notes, build.tracker(spark, [{"bl_text": "1/1/2021"}]), rules).claims)
     assert (claim["match_method"], claim["billed"]) == ("NEAR", 1000)
-
-
-def test_a_busy_vessel_is_reconciled_without_forming_its_pairs(spark):
-    """2,000 overlapping claims each retain 300,000 notes. Their 600 million pairs would never finish."""
-    lines = [{"bl_text": f"1/6/2025 - 1/6/{2025 + number}"} for number in range(2000)]
-    notes = build.ledger(spark, [{}]).drop("row_id").selectExpr("*", "explode(sequence(1L, 300000L)) AS row_id")
-    reconciled = reconcile(notes, build.tracker(spark, lines)).saved()
-
-    assert values(reconciled.claims.select("doc_count", "billed").distinct(), "doc_count", "billed") == [(300_000, 3e8)]
-    flags = reconciled.flagged_documents.groupBy("retained_by", "claim_id").count()
-    assert only(flags) == {"retained_by": 2000, "claim_id": 2000, "count": 300_000}

@@ -29,7 +29,8 @@ def test_reconcile_a_workbook_and_a_csv_tracker_with_a_csv_ledger(run, tmp_path)
     headers = ["VESSEL", "B/L DATE", "Claims Type", "FINAL AMOUNT"]
     (tmp_path / "ledger.csv").write_text(LEDGER)
     (tmp_path / "master.xlsx").write_bytes(workbook({"DEM": [headers, ["Alpha", date(2025, 6, 5), "Demurrage", 1000]]}))
-    (tmp_path / "regional.csv").write_text(",".join(headers) + "\nALPHA,5/6/2025,DEMURRAGE,1000\nBETA,5/6/2025,Despatch,1")
+    regional = [",".join(headers), "ALPHA,5/6/2025,DEMURRAGE,1000", "BETA,5/6/2025,Despatch,1"]
+    (tmp_path / "regional.csv").write_text("\n".join(regional))
 
     trackers = "--tracker {}/master.xlsx --tracker {}/regional.csv"
     out = run(f"reconcile --ledger {{}}/ledger.csv {trackers} --tolerance-days 4 --out {{}}/claims")

@@ -46,12 +46,14 @@ def test_row_by_row_pairing_equals_brute_force(spark, tolerance):
 
     left, right = side(), side()
     how = Comparison(BY_NAME_AND_DAY, collapse=False, date_tolerance=tolerance)
-    found = values(compare_tables(frame(spark, SCHEMA, left), frame(spark, SCHEMA, right), how), "left_row_id", "right_row_id")
+    compared = compare_tables(frame(spark, SCHEMA, left), frame(spark, SCHEMA, right), how)
+    found = values(compared, "left_row_id", "right_row_id")
     assert sorted(found, key=str) == sorted(pair_by_brute_force(left, right, tolerance), key=str)
 
 
 def test_the_job_takes_any_headers_and_writes_the_breaks_apart(spark, tmp_path):
-    bank = frame(spark, "`Ref. no` double, `Amount (USD)` string", [(1.0, "10,00"), (1.0, "5"), (2.0, "500"), (3.0, "1")])
+    statement = [(1.0, "10,00"), (1.0, "5"), (2.0, "500"), (3.0, "1")]
+    bank = frame(spark, "`Ref. no` double, `Amount (USD)` string", statement)
     books = frame(spark, "doc string, total int", [("1.0", -15), ("2", -503), ("4", -1)])
     how = Comparison({"Ref. no": ("Ref. no", "doc")}, {"Amount (USD)": ("Amount (USD)", "total")}, absolute=True)
     out = run_comparison(bank, books, how, tmp_path)

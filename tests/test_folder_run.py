@@ -46,7 +46,7 @@ def out(spark, naive, tmp_path_factory):
     for file in naive.files:
         (received / file["folder"]).mkdir(exist_ok=True)
         (received / file["folder"] / file["file_name"]).write_bytes(file["payload"])
-    return run_folders(spark, str(received), tmp_path_factory.mktemp("run"), as_of=AS_OF)
+    return run_folders(spark, str(received), tmp_path_factory.mktemp("run"), as_of=AS_OF, split_by_folder=True)
 
 
 @pytest.fixture(scope="module")
@@ -60,7 +60,8 @@ def complete_folders(out, naive):
 
 
 def test_every_folder_gets_the_states_and_totals_of_running_it_alone(out, naive):
-    assert_same_rows(out["journal/module_runs"].drop("reason"), naive.folder_run())
+    expected = naive.folder_run()
+    assert_same_rows(out["journal/module_runs"].select(*expected[0]), expected)
 
 
 def test_the_journal_gives_reasons_and_lists_every_data_file(out, naive):
@@ -70,14 +71,20 @@ def test_the_journal_gives_reasons_and_lists_every_data_file(out, naive):
     assert runs["LC"] == ("SKIPPED", "no input for credit_letters")
 
     detected = [{name: row[name] for name in list(row)[1:]} for row in naive.input_detection()]
-    assert_same_rows(out["journal/detected_files"].drop("file_id", "problem"), detected)
+    assert_same_rows(out["journal/detected_files"].select(*detected[0]), detected)
+
+
+def test_each_folder_has_its_own_tables_and_summaries(out):
+    assert only(out["complaints/complaint_sla/folder=sparse"])["claimed"] == 5
+    assert json.loads(only(out.documents("complaints/summary/folder=sparse"))["document"])["figures"]["claimed"] == 5
 
 
 def test_optional_inputs_and_columns_are_judged_per_folder(out):
     assert only(out["order_to_cash/order_to_cash"].where("folder = 'sparse'"))["cargo_status"] == "PAYMENT_UNKNOWN"
     assert only(out["aging/aged_items"].where("folder = 'sparse'"))["overdue_days"] == 60
     modules = out["dashboard/kpi_dashboard"].where("folder IN ('sparse', 'broken')").select("folder", "domain_name")
-    assert by_key(modules.distinct(), "domain_name", "folder") == dict.fromkeys(["ORDER_TO_CASH", "AGING", "COMPLAINTS"], "sparse")
+    shown = by_key(modules.distinct(), "domain_name", "folder")
+    assert shown == dict.fromkeys(["ORDER_TO_CASH", "AGING", "COMPLAINTS"], "sparse")
 
 
 @pytest.mark.parametrize(

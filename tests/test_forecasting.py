@@ -20,10 +20,11 @@ CUTOFF = date(2026, 1, 1)
 def test_late_payment_scores_beat_the_overall_share(spark, data_dir):
     labelled = f"""
         SELECT row_id, due_date, balance > 0.01 OR (last_paid - due_date > 30) IS TRUE
-        FROM ({sql.statement("invoice_payments")}) JOIN invoices USING (row_id) WHERE amount > 0 AND due_date IS NOT NULL"""
+        FROM ({sql.statement("invoice_payments")}) JOIN invoices USING (row_id)
+        WHERE amount > 0 AND due_date IS NOT NULL"""
     invoices = database(data_dir).execute(labelled).fetchall()
     share = fmean(is_late for _, due, is_late in invoices if due < CUTOFF)
-    labels = {row_id: is_late if due <= date(2026, 8, 30) else None for row_id, due, is_late in invoices if due >= CUTOFF}
+    labels = {row_id: late if due <= date(2026, 8, 30) else None for row_id, due, late in invoices if due >= CUTOFF}
 
     scored = rows(sales.late_payment_scoring(spark, data_dir))
     assert by_key(scored, "row_id", "is_late") == labels
@@ -35,7 +36,7 @@ def test_late_payment_scores_beat_the_overall_share(spark, data_dir):
 
 def test_delay_forecasts_beat_the_overall_median(spark, data_dir):
     figures = """
-        SELECT median(paid_date - created) FILTER (created < DATE '2026-01-01'), count(*) FILTER (created >= DATE '2026-01-01')
+        SELECT median(paid_date - created) FILTER (year(created) < 2026), count(*) FILTER (year(created) >= 2026)
         FROM ledger_notes"""
     ((median, size),) = database(data_dir).execute(figures).fetchall()
 

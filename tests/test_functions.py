@@ -57,9 +57,10 @@ def test_business_numbers(check):
 
 
 def test_parse_amount(check):
-    read = {"1 234,50": "1234.50", "1\u202f000": "1000", "1,234": "1.23", "-0.005": "-0.01", "+2.675": "2.68", ".5": "0.5"}
+    read = {"1 234,50": 1234.5, "1 000": 1000, "1,234": 1.23, "-0.005": -0.01, "+2.675": 2.68, ".5": 0.5}
     refused = ["1,234.56", "12 USD", "1e3", "NaN", "-", "", "9" * 17, None]
-    check(money.parse_amount("x"), {**{typed: Decimal(value) for typed, value in read.items()}, **dict.fromkeys(refused)})
+    check(money.parse_amount("x"), {typed: Decimal(str(value)) for typed, value in read.items()})
+    check(money.parse_amount("x"), dict.fromkeys(refused))
 
 
 def test_tolerance_is_the_greater_of_floor_and_percentage(check):
@@ -102,7 +103,9 @@ def test_parse_date_range(check):
 
 
 def test_buckets_include_their_last_day(check):
-    cases = {-9: "NOT_DUE", 0: "NOT_DUE", 1: "1-30", 30: "1-30", 31: "31-60", 180: "91-180", 181: "OVER_180", None: None}
+    assert list(dates.OVERDUE_COLUMNS) == list(dates.OVERDUE_BUCKETS)
+    check(dates.day_bucket("x"), {None: None, -9: "NOT_DUE", 0: "NOT_DUE"}, "int")
+    cases = {1: "1-30", 30: "1-30", 31: "31-60", 180: "91-180", 181: "OVER_180"}
     check(dates.day_bucket("x"), cases, "int")
 
 
@@ -123,7 +126,8 @@ def test_payment_status_takes_the_first_keyword(check):
 
 def test_type_key_joins_the_types_of_all_keywords(check):
     note_types = FAMILIES["demdesp"].note_types
-    check(claims.type_key("x", note_types), {"DEMURRAGES": "ZDS", "DISPATCH / DEMURRAGE": "ZDP/ZDS", "DEM": "DEM", "": ""})
+    keys = {"DEMURRAGES": "ZDS", "DISPATCH / DEMURRAGE": "ZDP/ZDS", "DEM": "DEM", "": ""}
+    check(claims.type_key("x", note_types), keys)
     check(claims.type_key("x", {**note_types, "*": ("ZL2", "ZG2")}), {"DESPATCH": "ZDP", "SHIFTING": "ZG2/ZL2"})
     check(claims.names_note_types("x", note_types), {"ZDP/ZDS": True, "ZDS": True, "ZDS/X": False, "": False})
 

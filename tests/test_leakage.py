@@ -26,7 +26,8 @@ def test_direction_rules(spark):
         ("Shifting", "", "CFR", 0, -5, "PAYABLE"),
     ]
     schema = "claim_types string, type_key string, incoterm string, debits int, credits int, expected string"
-    assert [row for row in rows(flow_direction(frame(spark, schema, cases))) if row["direction"] != row["expected"]] == []
+    for claim in rows(flow_direction(frame(spark, schema, cases))):
+        assert claim["direction"] == claim["expected"], claim
 
 
 def test_the_reporting_day_is_given_else_read_from_the_ledger(spark):
@@ -73,7 +74,8 @@ def test_ships_are_followed_through_renamings(spark):
     sightings = [("C", "1"), ("m/v b", "1.0"), ("B", "2"), ("A", " 2"), ("D", ""), ("E", ""), (None, "1"), ("E", None)]
     ships = ledger_vessels(build.ledger(spark, [{"vessel": vessel, "imo": imo} for vessel, imo in sightings]))
 
-    assert by_key(vessels.identity_clusters(ships), "vessel_key", "ship_key", "name_count", "imo_count", "doc_count") == {
+    clusters = vessels.identity_clusters(ships)
+    assert by_key(clusters, "vessel_key", "ship_key", "name_count", "imo_count", "doc_count") == {
         **dict.fromkeys("ABC", ("A", 3, 2, 4)),
         "D": ("D", 1, 0, 1),
         "E": ("E", 1, 0, 2),

@@ -57,7 +57,8 @@ def test_order_to_cash(sales_cycle, tmp_path):
 
 def test_without_payments_nothing_is_assumed_about_collection(sales_cycle):
     cargoes = order_to_cash.track_cargoes(*sales_cycle[:3], None, AS_OF).where("invoiced IS NOT NULL")
-    assert set(values(cargoes, "cargo_status", "paid", "balance", "overdue_days")) == {("PAYMENT_UNKNOWN", None, None, None)}
+    states = set(values(cargoes, "cargo_status", "paid", "balance", "overdue_days"))
+    assert states == {("PAYMENT_UNKNOWN", None, None, None)}
 
 
 def test_aged_balance(spark, tmp_path):
@@ -119,7 +120,7 @@ def test_lc_alerts_in_order_of_urgency(spark, tmp_path):
     assert [letters[number]["alert"] for number in sorted(letters)] == [alert for alert, _ in cases]
     assert [letters[1][f"days_to_{step}"] for step in ("present", "pay", "cash")] == [13, 79, 92]
     figures = summary_of(out)["figures"]
-    assert (figures["active_alerts"], figures["discrepancy_count"], figures["unpaid"], figures["fees"]) == (7, 4, 100, 0)
+    assert [figures[name] for name in ("active_alerts", "discrepancy_count", "unpaid", "fees")] == [7, 4, 100, 0]
     assert out["lc_summary"].where("dimension = 'ALERT'").count() == 10
 
 
@@ -141,7 +142,8 @@ def test_complaints(spark, tmp_path):
         5: ("ON_TIME", None, None, None),
     }
     assert by_key(out["sla_breaches"], "place", "row_id") == {1: 3, 2: 4}
-    assert summary_of(out)["figures"]["late"] == only(out["complaint_summary"].where("dimension = 'TOTAL'"))["late"] == 2
+    overall = only(out["complaint_summary"].where("dimension = 'TOTAL'"))
+    assert summary_of(out)["figures"]["late"] == overall["late"] == 2
 
 
 def test_laytime(spark, tmp_path):

@@ -24,8 +24,8 @@ def test_any_table_can_be_profiled(spark):
     profile = by_key(profiling.profile_tables({"t": table}), "column_name")
 
     assert [profile[name]["distinct_values"] for name in table.columns] == [2, 3, 1, 1, 2, 1, 1]
-    assert [profile["a.b"][figure] for figure in ("max_number", "total", "negatives", "padded")] == [1.5, -1e300, 1, None]
-    assert [profile["folder"][fault] for fault in ("text_dates", "text_numbers", "padded", "date_ranges")] == [1, 1, 1, 1]
+    assert values([profile["a.b"]], "max_number", "total", "negatives", "padded") == [(1.5, -1e300, 1, None)]
+    assert values([profile["folder"]], "text_dates", "text_numbers", "padded", "date_ranges") == [(1, 1, 1, 1)]
     assert (profile["moment"]["max_date"], float(profile["moment"]["null_pct"])) == (date(2026, 1, 2), 66.7)
     estimates = by_key(profiling.estimate_distinct_values({"t": table}), "column_name", "distinct_estimate")
     assert estimates == {name: column["distinct_values"] for name, column in profile.items()}
@@ -33,7 +33,8 @@ def test_any_table_can_be_profiled(spark):
 
 def test_an_empty_table_still_has_its_columns(spark):
     empty = {"t": frame(spark, "n int, text string", [])}
-    assert by_key(profiling.profile_tables(empty), "column_name", "filled", "total") == dict.fromkeys(["n", "text"], (0, None))
+    profile = by_key(profiling.profile_tables(empty), "column_name", "filled", "total")
+    assert profile == {"n": (0, None), "text": (0, None)}
     assert values(profiling.estimate_distinct_values(empty), "row_count", "distinct_estimate") == [(0, 0), (0, 0)]
 
 
@@ -76,5 +77,5 @@ def test_delay_percentiles_hold_the_promised_ranks(spark, rough_dir):
         size = len(sample)
         assert row["value_count"] == size
         for percent in (50, 90, 99):
-            allowed = [days for rank, days in enumerate(sample, 1) if abs(rank - percent / 100 * size) <= 0.01 * size + 1]
+            allowed = [days for rank, days in enumerate(sample, 1) if abs(100 * rank - percent * size) <= size + 100]
             assert row[f"p{percent}_days"] in allowed

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from quaybook.queries import claims, leakage, management, registers, sales, sql, tables
-from tests.support.compare import assert_same_rows, database, run_sql
+from tests.support.compare import assert_same_rows, database, executed_plan, run_sql
 
 QUERIES = {
     name: function
@@ -25,7 +25,7 @@ def outcomes(request, spark, rough_dir):
 
     def run(name):
         result = QUERIES[name](spark, rough_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return result.toArrow(), executed_plan(result)
 
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(3)

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quaybook.queries import files, management
-from tests.support.compare import assert_same_rows, rows
+from tests.support.compare import assert_same_rows, by_key, rows, values
 from tests.support.naive_files import NaiveInbox
 
 
@@ -22,8 +22,10 @@ def naive(data_dir):
         files.input_detection,
         files.typed_landing,
         files.file_profile,
+        files.sheet_value_profile,
         files.column_role_inference,
         files.sheet_hints,
+        files.folder_run,
         management.kpi_history_merge,
         management.kpi_trend,
     ],
@@ -42,3 +44,20 @@ def test_keywords_find_the_layout_of_most_sheets(spark, data_dir, naive):
     }
     assert guessed.keys() == known.keys()
     assert sum(guessed[key] == known[key] for key in known) >= 0.9 * len(known)
+
+
+def test_keywords_route_most_files_as_known_headers_do(spark, data_dir, naive):
+    known = by_key(naive.input_detection(), "file_id")
+    guessed = by_key(files.keyword_input_detection(spark, data_dir), "file_id")
+    assert guessed.keys() == known.keys()
+    assert sum(guessed[key] == known[key] for key in known) >= 0.9 * len(known)
+
+
+def test_rejected_inputs_are_the_unreadable_files_and_the_refused_sheets(spark, data_dir, naive):
+    unreadable = {(row["file_id"], None) for row in naive.input_detection() if row["file_kind"] == "unreadable"}
+    refused = {(*sheet.key.values(), " ; ".join(sheet.missing)) for sheet in naive.sheets if sheet.missing}
+    rejected = files.rejected_inputs(spark, data_dir)
+
+    assert unreadable and refused
+    assert values(rejected.where("reason = 'UNREADABLE'"), "file_id", "sheet_pos") == sorted(unreadable)
+    assert values(rejected.where("reason = 'MISSING_COLUMNS'"), "file_id", "sheet_pos", "detail") == sorted(refused)

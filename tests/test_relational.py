@@ -13,24 +13,7 @@ from quaybook.relational.summaries import breakdown_with_total, fixed_rows
 from quaybook.relational.upserts import KeyedTable
 from quaybook.storage.releases import published
 from tests.support.build import frame
-from tests.support.compare import by_key, only, values
-
-
-@pytest.fixture
-def cluster_like(spark):
-    """A session that plans small tables as it would large ones: many partitions, and no broadcasts."""
-    session = spark.newSession()
-    settings = {
-        "spark.sql.shuffle.partitions": "13",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    }
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
+from tests.support.compare import by_key, executed_plan, only, values
 
 
 def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(cluster_like):
@@ -38,7 +21,7 @@ def test_lookup_lets_spark_split_a_hot_key_against_an_aggregate(cluster_like):
     joined = lookup(rows, aggregate(rows, ["key"], copies="count(*)"), ["key"])
 
     assert Counter(joined.toArrow()["copies"].to_pylist()) == {20_000: 20_000, 1: 40_000}
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in executed_plan(joined)
 
 
 @pytest.mark.parametrize("within", [[], ["team"]])
@@ -89,14 +72,16 @@ def test_spread_shares_out_a_single_small_file_but_leaves_many_files_alone(spark
 
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_loop(spark):
     chain = random.Random(2).sample(range(1000, 1300), 300)
-    links = [*zip(chain, chain[1:]), *((99, spoke) for spoke in range(10, 99)), (1, 2), (2, 3), (3, 1), (5, 5), (6, None)]
+    hub, loop = [(99, spoke) for spoke in range(10, 99)], [(1, 2), (2, 3), (3, 1)]
+    links = [*zip(chain, chain[1:]), *hub, *loop, (5, 5), (6, None)]
 
     roots = by_key(component_roots(frame(spark, "a int, b int", links)), "node", "root")
     assert roots == {**dict.fromkeys(range(1001, 1300), 1000), **dict.fromkeys(range(11, 100), 10), 2: 1, 3: 1}
 
 
 def test_a_document_is_strict_json(spark):
-    figures = frame(spark, "rate double, day date, note string, name string", [(float("nan"), "2026-09-30", None, "Été")])
+    row = (float("nan"), "2026-09-30", None, "Été")
+    figures = frame(spark, "rate double, day date, note string, name string", [row])
     lists = {"codes": frame(spark, "code string", [("b",), ("a",)]), "none": figures.limit(0)}
     text = only(summary_document("DEMO", {"days": 3}, {"figures": figures}, lists))["document"]
 
@@ -122,7 +107,8 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, tmp_path):
     table.upsert(rows((None, 7)))
     table.upsert(rows(("b", 8)), removed=rows(("c", 0)), tag="last")
     assert values(table.read(), "key", "n") == [(None, 7), ("a", 5), ("b", 8)]
-    assert [release.label for release in published(spark, tmp_path)] == ["snapshot-last", "changes", "changes", "snapshot"]
+    labels = [release.label for release in published(spark, tmp_path)]
+    assert labels == ["snapshot-last", "changes", "changes", "snapshot"]
     assert table.last_tag() == "last"
 
 

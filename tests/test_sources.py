@@ -40,11 +40,12 @@ def test_one_date_column_of_open_items_stands_in_for_the_other(spark):
 def test_read_any_takes_csv_and_a_chosen_sheet(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbf" + 'N°|Note\r\n1|"two\nlines"\r\n'.encode())
     sheets = {"First": [["x"], [1]], "Sales 2025": [["y"], [2]], "Sales": [["z", None, "z"], [3, 4, 5]]}
-    (tmp_path / "b c.xlsx").write_bytes(workbook(sheets))
+    (tmp_path / "b [2].xlsx").write_bytes(workbook(sheets))
 
     assert only(read_any(spark, tmp_path / "a.csv")) == {"N°": "1", "Note": "two\nlines"}
-    for wanted, expected in {":Sales": {"z": "3"}, ":2025": {"y": "2"}, ":None such": {"x": "1"}, "": {"x": "1"}}.items():
-        assert only(read_any(spark, f"{tmp_path}/b c.xlsx{wanted}").drop("row_id", "sheet")) == expected
+    choices = {":Sales": {"z": "3"}, ":2025": {"y": "2"}, ":None such": {"x": "1"}, "": {"x": "1"}}
+    for wanted, expected in choices.items():
+        assert only(read_any(spark, f"{tmp_path}/b [2].xlsx{wanted}").drop("row_id", "sheet")) == expected
 
 
 def test_read_tracker_joins_sheets_whose_columns_differ(spark, tmp_path):
@@ -80,6 +81,7 @@ def test_ingest_reads_a_folder_tree_and_lists_what_it_cannot_read(spark, tmp_pat
 
     folders = by_key(inbox.read_inbox(spark, source), "file_name", "folder")
     assert (folders["top.csv"], folders["book.xlsx"]) == (".", "équipe 1/2026")
+    assert by_key(inbox.read_inbox(spark, f"{source}/*/c*.xlsx"), "file_name", "folder") == {"cut.xlsx": "équipe 1"}
     out = intake.run_ingest(spark, source, tmp_path / "out")
     assert values(out["cells"], "cell_text") == [("1",), ("a",), ("b",), ("c",)]
     assert values(out["unreadable_files"], "file_name") == [("cut.xlsx",), ("empty.csv",)]
@@ -156,7 +158,8 @@ def test_keywords_recognise_unfamiliar_headers(spark, tmp_path):
 
 def test_landing_accounts_for_values_and_a_reload_replaces_a_files_rows(spark, tmp_path):
     def landed():
-        return values(intake.landed_table(spark, tmp_path, "payments"), "folder", "file_name", "row_no", "paid", "balance")
+        payments = intake.landed_table(spark, tmp_path, "payments")
+        return values(payments, "folder", "file_name", "row_no", "paid", "balance")
 
     refused = "Montant réglé;Date règlement;Solde\n1;;".encode()
     first = {"d/a.csv": PAYMENTS, "e/a.csv": PAYMENTS, "d/b.csv": PAYMENTS, "d/c.csv": refused}
@@ -168,11 +171,12 @@ def test_landing_accounts_for_values_and_a_reload_replaces_a_files_rows(spark, t
 
     again = {"d/a.csv": b"Invoice,Amount Paid,Solde\n7,3,4", "d/b.csv": b"Month,Revenue\n2026-01,5"}
     intake.run_landing(spark, build.inbox(spark, again), tmp_path)
-    assert landed() == [("d", "a.csv", 2, 3, 4), ("e", "a.csv", 2, Decimal("1200.5"), None), ("e", "a.csv", 3, None, None)]
+    assert landed() == [("d", "a.csv", 2, 3, 4), ("e", "a.csv", 2, 1200.5, None), ("e", "a.csv", 3, None, None)]
 
 
 def test_the_json_profile_has_a_line_per_sheet_with_roles_hints_and_values(spark, tmp_path):
-    files = {"d/a.csv": b"Ship,BL Date,,Empty\nALPHA,2025-06-01,1.5\nALPHA ,2025-06-02,-2\nALPHA,,\n,,,,ZDS", "d/b.csv": b""}
+    content = b"Ship,BL Date,,Empty\nALPHA,2025-06-01,1.5\nALPHA ,2025-06-02,-2\nALPHA,,\n,,,,ZDS"
+    files = {"d/a.csv": content, "d/b.csv": b""}
     out = intake.run_file_profile(spark, build.inbox(spark, files), tmp_path)
     sheet = json.loads(only(out.documents("profile"))["document"])
 
