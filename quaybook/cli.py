@@ -85,7 +85,7 @@ def _parser() -> ArgumentParser:
         "run every module that the files of each folder allow",
         _on_files(run_folders),
         "inputs as_of",
-        "start families history_dir config",
+        "start families alert_days history_dir config",
     )
     command("detect", "tell what each file is", _on_files(intake.run_detection), "inputs", "config")
     command("ingest", "extract the cells of files", _on_files(intake.run_ingest), "inputs", "sheet")

@@ -65,6 +65,7 @@ def run_folders(
     as_of: date,
     start: date = DEFAULT_START,
     families: str | Sequence[str] = DEFAULT_FAMILY,
+    alert_days: int = 180,
     config: ConfigSource = None,
     history_dir: str | None = None,
     split_by_folder: bool = False,
@@ -90,7 +91,7 @@ def run_folders(
         states = materialize(module_states(project(received), picks))
         inputs = _land(rows, _sheets_in_use(picks, states), layouts)
         standalone = _standalone_jobs(inputs, out, as_of)
-        results = concurrently(spark, CLAIMS=lambda: _run_claims(inputs, out, rules, as_of), **standalone)
+        results = concurrently(spark, CLAIMS=lambda: _run_claims(inputs, out, rules, as_of, alert_days), **standalone)
         summaries = [folder.path_of(SUMMARY) for folder in (out.subfolder("leakage"), *map(results.get, standalone))]
         concurrently(
             spark,
@@ -161,17 +162,16 @@ def _land(rows: DataFrame, sheets: DataFrame, layouts: dict[str, Layout]) -> Inp
     return dict(zip(builders, scratch(rows.sparkSession).save_all(**builders)))
 
 
-def _run_claims(inputs: Inputs, out: TableFolder, rules: ClaimRules, as_of: date) -> TableFolder:
+def _run_claims(inputs: Inputs, out: TableFolder, rules: ClaimRules, as_of: date, alert_days: int) -> TableFolder:
     ledger, tracker, freight = (inputs[layout] for layout in MODULES["CLAIMS"].layouts)
     scope = {"start": rules.start, "families": rules.families, "config": rules.config}
     reconciled = run_reconciliation(ledger, tracker, out.subfolder("claims"), **scope, with_reports=False)
+    thresholds = {"as_of": as_of, "alert_days": alert_days, "config": rules.config}
     concurrently(
         out.spark,
         reports=lambda: write_reports(reconciled),
         figures=lambda: run_report_figures(reconciled, ledger, out.subfolder("report_figures"), as_of=as_of),
-        leakage=lambda: run_leakage(
-            reconciled, ledger, out.subfolder("leakage"), freight=freight, as_of=as_of, config=rules.config
-        ),
+        leakage=lambda: run_leakage(reconciled, ledger, out.subfolder("leakage"), freight=freight, **thresholds),
     )
     return reconciled
 
