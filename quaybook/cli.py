@@ -100,6 +100,7 @@ def _parser() -> ArgumentParser:
         "start tolerance_days families config",
     )
     reconcile.add_argument("--tracker", action="append", required=True, help="once per file, the master first")
+    reconcile.add_argument("--dossiers", action="store_true", help="also write each claim with all its source text")
     command("figures", "publish a reconciliation's figures as JSON", _figures, "reconciliation ledger", "as_of config")
     command(
         "leakage",
@@ -154,7 +155,7 @@ def _reconcile(spark: SparkSession, args: Namespace, settings: dict) -> TableFol
     config = Config.load(args.config)
     prefixes = config.family(args.families or DEFAULT_FAMILY).sheet_prefixes
     trackers = [read_tracker(spark, path, prefixes, config) for path in args.tracker]
-    return run_reconciliation(read_any(spark, args.ledger), trackers, args.out, **settings)
+    return run_reconciliation(read_any(spark, args.ledger), trackers, args.out, with_dossiers=args.dossiers, **settings)
 
 
 def _figures(spark: SparkSession, args: Namespace, settings: dict) -> TableFolder:

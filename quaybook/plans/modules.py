@@ -18,6 +18,7 @@ from quaybook.session import concurrently
 from quaybook.sources.tables import conform
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import Destination, publish
+from quaybook.storage.scratch import checkpoint
 
 
 def run_order_to_cash(
@@ -40,7 +41,7 @@ def run_order_to_cash(
     with publish(orders.sparkSession, out_dir) as out:
         tracked = order_to_cash.track_cargoes(orders, deliveries, invoices, payments, as_of, invoice_days)
         cargoes = out.save("order_to_cash", tracked)
-        summary = order_to_cash.cargo_summary(cargoes)
+        summary = checkpoint(order_to_cash.cargo_summary(cargoes))
         document = summary_document(
             "ORDER_TO_CASH",
             {"as_of": as_of, "invoice_days": invoice_days},
@@ -100,7 +101,7 @@ def run_lc_monitoring(
     register = conform(register, "credit_letters", config)
     with publish(register.sparkSession, out_dir) as out:
         letters = out.save("lc_monitoring", credit_letters.lc_alerts(register, as_of, warn_days))
-        summary = credit_letters.lc_summary(letters)
+        summary = checkpoint(credit_letters.lc_summary(letters))
         document = summary_document(
             "LC",
             {"as_of": as_of, "warn_days": warn_days},
@@ -124,20 +125,14 @@ def run_complaint_sla(
     register = conform(register, "complaints", config)
     with publish(register.sparkSession, out_dir) as out:
         assessed = out.save("complaint_sla", complaints.assess_complaints(register, as_of, sla_days))
-        summary = complaints.complaint_summary(assessed)
+        summary = out.save("complaint_summary", complaints.complaint_summary(assessed))
         document = summary_document(
             "COMPLAINTS",
             {"as_of": as_of, "sla_days": sla_days},
             {"figures": total_row(summary)},
             {"alerts": dashboard.complaint_alerts(assessed), "breakdowns": _by(summary, "AGE_BUCKET")},
         )
-        _finish(
-            out,
-            document,
-            with_reports,
-            complaint_summary=lambda: summary,
-            sla_breaches=lambda: complaints.sla_breaches(assessed),
-        )
+        _finish(out, document, with_reports, sla_breaches=lambda: complaints.sla_breaches(assessed))
     return out
 
 
@@ -147,7 +142,8 @@ def run_laytime_audit(
     """Recompute demurrage and despatch. Writes ``laytime_audit``, with every stage of the calculation."""
     calls = conform(calls, "port_calls", config)
     with publish(calls.sparkSession, out_dir) as out:
-        summary = laytime.laytime_summary(out.save("laytime_audit", laytime.audit_laytime(calls, despatch_ratio)))
+        audited = out.save("laytime_audit", laytime.audit_laytime(calls, despatch_ratio))
+        summary = checkpoint(laytime.laytime_summary(audited))
         document = summary_document(
             "LAYTIME",
             {"despatch_ratio": despatch_ratio},

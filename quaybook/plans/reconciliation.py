@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quaybook.config import DEFAULT_FAMILY, DEFAULT_START, Config, ConfigSource
 from quaybook.operators.claims import reconciliation as tables
 from quaybook.operators.claims import reports
+from quaybook.operators.claims.dossiers import claim_dossiers
 from quaybook.operators.claims.reconciliation import Reconciliation, reconcile
 from quaybook.operators.claims.rules import ClaimRules
 from quaybook.operators.claims.tracker import combine_trackers
@@ -41,12 +42,14 @@ def run_reconciliation(
     families: str | Sequence[str] = DEFAULT_FAMILY,
     config: ConfigSource = None,
     with_reports: bool = True,
+    with_dossiers: bool = False,
 ) -> TableFolder:
     """Work out per claim what was claimed, billed, collected and is still open.
 
     Writes the tables of a ``Reconciliation`` and ``parameters.json``, which later jobs start from.
     With reports it adds ``claim_reconciliation``, ``tracker_detail``, ``matched_documents``,
-    ``untracked_documents``, ``reconciliation_kpis`` and ``amount_controls``.
+    ``untracked_documents``, ``reconciliation_kpis`` and ``amount_controls``; with dossiers, the much
+    wider ``claim_dossiers``.
 
     Each choice of families is published apart, as in ``<out_dir>/demdesp``, so none replaces another.
     """
@@ -55,9 +58,11 @@ def run_reconciliation(
     destination = out_dir if isinstance(out_dir, TableFolder) else posixpath.join(out_dir, rules.name)
     with publish(ledger.sparkSession, destination) as out:
         out.save_settings("parameters", rules.parameters)
-        reconcile(ledger, trackers, rules, out).saved(out)
+        reconciliation = reconcile(ledger, trackers, rules, out).saved(out)
         if with_reports:
             write_reports(out)
+        if with_dossiers:
+            out.save("claim_dossiers", claim_dossiers(reconciliation, ledger, trackers))
     return out
 
 

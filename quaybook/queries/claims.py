@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.functions.lists import joined
 from quaybook.functions.text import party_key
-from quaybook.operators.claims import anomalies, ledger, matching, quality, reports, tracker
+from quaybook.operators.claims import anomalies, dossiers, ledger, matching, quality, reports, tracker
 from quaybook.operators.claims import reconciliation as tables
 from quaybook.operators.claims.reconciliation import Reconciliation, reconcile
 from quaybook.operators.claims.rules import ClaimRules
@@ -87,6 +87,18 @@ def price_adjustment_reconciliation(spark: SparkSession, data_dir: str) -> DataF
     return _family_reconciliation(spark, data_dir, "priceadj")
 
 
+def claim_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reconciled claim with its citations, its surplus and all that its lines and notes say."""
+    notes, lines = claim_inputs(spark, data_dir)
+    return dossiers.claim_dossiers(reconcile(notes, lines).saved(), notes, lines).select(
+        *RECONCILIATION_COLUMNS,
+        *("claim_status", "vessels", "claim_types", "client_names", "regions", "delivery_modes", "incoterm"),
+        *("cited_numbers", "cited_listed", "cited_found", "cited_matched"),
+        *("surplus_count", "surplus_amount", "surplus_numbers"),
+        *dossiers.DESCRIPTIVE_LISTS,
+    )
+
+
 def untracked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voyages that the ledger bills or credits although no tracker line covers them."""
     reconciled = _reconciled(spark, data_dir).saved()

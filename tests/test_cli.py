@@ -33,11 +33,13 @@ def test_reconcile_a_workbook_and_a_csv_tracker_with_a_csv_ledger(run, tmp_path)
     (tmp_path / "regional.csv").write_text("\n".join(regional))
 
     trackers = "--tracker {}/master.xlsx --tracker {}/regional.csv"
-    out = run(f"reconcile --ledger {{}}/ledger.csv {trackers} --tolerance-days 4 --out {{}}/claims")
+    out = run(f"reconcile --ledger {{}}/ledger.csv {trackers} --tolerance-days 4 --dossiers --out {{}}/claims")
     assert by_key(out["claim_reconciliation"], "vessel_key", "line_count", "match_method", "collected") == {
         "ALPHA": (1, "NEAR", 600),
         "BETA": (1, "VESSEL_ABSENT", 0),
     }
+    dossiers = by_key(out["claim_dossiers"], "vessel_key", "sources", "note_clients")
+    assert dossiers == {"ALPHA": ("1: DEM", "Acme"), "BETA": ("2:", "")}
 
 
 def test_a_module_feeds_the_dashboard(run, tmp_path):
