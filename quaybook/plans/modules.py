@@ -13,6 +13,7 @@ from quaybook.functions.sql import is_among
 from quaybook.operators import complaints, credit_letters, dashboard, laytime, order_to_cash, receivables
 from quaybook.plans import SUMMARY
 from quaybook.relational.documents import summary_document
+from quaybook.relational.frames import spread
 from quaybook.relational.summaries import total_row
 from quaybook.session import concurrently
 from quaybook.sources.tables import conform
@@ -66,7 +67,7 @@ def run_aged_balance(
 
     If the items have only one of the due date and document date columns, it serves as both.
     """
-    open_items = conform(open_items, "open_items", config)
+    open_items = _main_input(open_items, "open_items", config)
     monthly_sales = None if monthly_sales is None else conform(monthly_sales, "monthly_sales", config)
     with publish(open_items.sparkSession, out_dir) as out:
         items = out.save("aged_items", receivables.age_items(open_items, as_of, dunning_days))
@@ -98,7 +99,7 @@ def run_lc_monitoring(
     with_reports: bool = True,
 ) -> TableFolder:
     """Watch letters of credit. Writes ``lc_monitoring`` and ``lc_summary``."""
-    register = conform(register, "credit_letters", config)
+    register = _main_input(register, "credit_letters", config)
     with publish(register.sparkSession, out_dir) as out:
         letters = out.save("lc_monitoring", credit_letters.lc_alerts(register, as_of, warn_days))
         summary = checkpoint(credit_letters.lc_summary(letters))
@@ -122,7 +123,7 @@ def run_complaint_sla(
     with_reports: bool = True,
 ) -> TableFolder:
     """Assess complaints. Writes ``complaint_sla``, ``complaint_summary`` and ``sla_breaches``."""
-    register = conform(register, "complaints", config)
+    register = _main_input(register, "complaints", config)
     with publish(register.sparkSession, out_dir) as out:
         assessed = out.save("complaint_sla", complaints.assess_complaints(register, as_of, sla_days))
         summary = out.save("complaint_summary", complaints.complaint_summary(assessed))
@@ -140,7 +141,7 @@ def run_laytime_audit(
     calls: DataFrame, out_dir: Destination, *, despatch_ratio: float = 0.5, config: ConfigSource = None
 ) -> TableFolder:
     """Recompute demurrage and despatch. Writes ``laytime_audit``, with every stage of the calculation."""
-    calls = conform(calls, "port_calls", config)
+    calls = _main_input(calls, "port_calls", config)
     with publish(calls.sparkSession, out_dir) as out:
         audited = out.save("laytime_audit", laytime.audit_laytime(calls, despatch_ratio))
         summary = checkpoint(laytime.laytime_summary(audited))
@@ -154,6 +155,11 @@ def run_laytime_audit(
     return out
 
 
+def _main_input(table: DataFrame, layout: str, config: ConfigSource) -> DataFrame:
+    """An input whose rows are assessed and written without any shuffle to share them out."""
+    return spread(conform(table, layout, config), "row_id", kilobytes_per_task=500)
+
+
 def _by(summary: DataFrame, *dimensions: str) -> DataFrame:
     return summary.where(is_among("dimension", dimensions))
 

@@ -2,11 +2,16 @@
 
 import csv
 import io
+import subprocess
+import sys
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
+from quaybook.operators import comparison
+from quaybook.sources import inbox
 from quaybook.sources.decoding import SEPARATORS, decode_file
 from tests.support.build import workbook
 
@@ -82,3 +87,14 @@ def test_sheets_keep_their_tab_position_past_an_empty_one():
 def test_a_damaged_file_gives_only_its_problem(name, payload):
     ((*content, problem),) = decode_file(name, payload)
     assert problem and not any(content)
+
+
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    functions = cloudpickle.dumps((inbox.decoding.decode_file, comparison.day_pairing.pair_days))
+    script = """
+import pickle, sys
+sys.modules["quaybook"] = None
+decode, pair = pickle.load(sys.stdin.buffer)
+print(next(decode("a.csv", b"x"))[4], list(pair([], 3)))"""
+    result = subprocess.run([sys.executable, "-c", script], input=functions, cwd=tmp_path, capture_output=True)
+    assert result.stdout.strip() == b"['x'] []", result.stderr
