@@ -1,6 +1,9 @@
 """Lists written out as text, in an order that does not depend on partitioning."""
 
+from collections.abc import Mapping
+
 from quaybook.functions.sql import literal
+from quaybook.functions.text import tidy
 
 SEPARATOR = " ; "
 
@@ -15,6 +18,13 @@ def in_order(value: str, order: str) -> str:
     return f"sort_array(collect_list(struct({order} AS position, {value} AS item))).item"
 
 
+def first_seen_lists(columns: Mapping[str, str], order: str) -> dict[str, str]:
+    """Aggregates, by name: each column's distinct non-blank texts, tidied and joined in order of first appearance."""
+    texts = ", ".join(f"nullif({tidy(column)}, '') AS {name}" for name, column in columns.items())
+    rows = f"sort_array(collect_list(struct({order}, {texts})))"
+    return {name: joined(f"array_distinct({rows}.{name})") for name in columns}
+
+
 def sorted_set(value: str) -> str:
     """Aggregate: the distinct non-null values as an array, in code point order."""
     return f"sort_array(collect_set({value}))"

@@ -7,9 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from quaybook.functions.lists import in_order, joined
+from quaybook.functions.lists import first_seen_lists, in_order, joined
 from quaybook.functions.money import total
-from quaybook.functions.text import tidy
 from quaybook.operators.claims import matching, tracker
 from quaybook.operators.claims.ledger import VOYAGE_NOTES, prepare_documents
 from quaybook.operators.claims.rules import ClaimRules
@@ -41,6 +40,10 @@ class Reconciliation:
         """The reconciliation that was written to a folder."""
         return cls(*(folder[table.name] for table in fields(cls)))
 
+    def without_parties(self) -> Reconciliation:
+        """This reconciliation without the claims' lists of clients and regions, for uses that do not read them."""
+        return replace(self, claims=self.claims.drop(*tracker.PARTY_LISTS))
+
     def saved(self, folder: TableFolder | None = None) -> Reconciliation:
         """This reconciliation with its claims computed and stored. Worth it if they are read more than once."""
         return replace(self, claims=(folder or scratch(self.claims.sparkSession)).save("claims", self.claims))
@@ -134,14 +137,12 @@ def untracked_documents(flagged_documents: DataFrame, tracked_vessels: DataFrame
         last_created="max(created)",
         **sums,
     )
-    names = ", ".join(f"nullif({tidy(name)}, '') AS {name}" for name in parties.values())
-    first_seen = f"sort_array(collect_list(struct(first_row, {names})))"
     voyages = aggregate(
         per_party,
         VOYAGE_NOTES,
         doc_count="sum(doc_count)",
         doc_numbers=joined("sort_array(flatten(collect_list(numbers))).doc_no"),
-        **{listed: joined(f"array_distinct({first_seen}.{name})") for listed, name in parties.items()},
+        **first_seen_lists(parties, "first_row"),
         **sums,
         last_created="max(last_created)",
     )

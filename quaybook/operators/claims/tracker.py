@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from quaybook.functions import claims as codes
 from quaybook.functions.dates import parse_date_range
-from quaybook.functions.lists import in_order, joined
+from quaybook.functions.lists import first_seen_lists, in_order, joined
 from quaybook.functions.money import parse_amount, total
 from quaybook.functions.sql import first_match, literal
 from quaybook.functions.text import clean_text, party_key, starts_with_any, tidy, trim, vessel_key
@@ -26,14 +26,10 @@ _IS_MASTER = f"file_rank = {MASTER_RANK}"
 # A claim takes the first of these statuses that one of its lines has.
 _STATUS_PRECEDENCE = ("NOT_STARTED", "PAID", "PENDING")
 
-# The text lists of a claim, with the line column that each one gathers.
-_CLAIM_LISTS = {
-    "vessels": "vessel",
-    "claim_types": "claim_text",
-    "client_names": "client",
-    "regions": "sales_region",
-    "delivery_modes": "delivery_mode",
-}
+# The text lists of a claim, with the line column that each one gathers. Wordings come from a small
+# vocabulary, whereas the parties of one busy voyage grow with the business.
+_WORDING_LISTS = {"vessels": "vessel", "claim_types": "claim_text", "delivery_modes": "delivery_mode"}
+PARTY_LISTS = {"client_names": "client", "regions": "sales_region"}
 
 
 def combine_trackers(trackers: Sequence[DataFrame]) -> DataFrame:
@@ -118,20 +114,20 @@ def tracked_vessels(lines: DataFrame) -> DataFrame:
 
 
 def group_claims(lines: DataFrame) -> DataFrame:
-    """One row per claim, identified by its first line's ``row_id``, with its amount, status and wordings.
+    """One row per claim, identified by its first line's ``row_id``, with its amount, status and text lists.
 
-    Lines are first reduced to their distinct wordings, so a claim's lists never hold a line per copy.
+    Lines are first reduced to their distinct wordings, so no list is gathered with a copy per line.
+    ``PARTY_LISTS`` are joined on separately; Spark drops that work if nothing reads them.
     """
-    wording = list(_CLAIM_LISTS.values())
     wordings = aggregate(
         in_scope(lines),
-        [*CLAIM_KEY, "is_typed", "line_status", *wording],
+        [*CLAIM_KEY, "is_typed", *_WORDING_LISTS.values()],
         row_id="min(row_id)",
         line_count="count(*)",
         amount="sum(amount)",
+        **{f"has_{status}": f"bool_or(line_status = '{status}')" for status in _STATUS_PRECEDENCE},
     )
-    non_blank = ", ".join(f"nullif({tidy(name)}, '') AS {name}" for name in wording)
-    statuses = {status: f"bool_or(line_status = '{status}')" for status in _STATUS_PRECEDENCE}
+    statuses = {status: f"bool_or(has_{status})" for status in _STATUS_PRECEDENCE}
     claims = aggregate(
         wordings,
         CLAIM_KEY,
@@ -140,10 +136,15 @@ def group_claims(lines: DataFrame) -> DataFrame:
         line_count="sum(line_count)",
         claimed=total("amount"),
         claim_status=first_match(statuses, otherwise="OTHER"),
-        wordings=f"sort_array(collect_list(struct(row_id, {non_blank})))",
+        **first_seen_lists(_WORDING_LISTS, "row_id"),
+    )
+    parties = aggregate(in_scope(lines), [*CLAIM_KEY, *PARTY_LISTS.values()], row_id="min(row_id)")
+    return join(
+        derive(claims, incoterm=codes.incoterm("delivery_modes")),
+        aggregate(parties, CLAIM_KEY, **first_seen_lists(PARTY_LISTS, "row_id")),
+        CLAIM_KEY,
+        "left",
     )
-    lists = {name: joined(f"array_distinct(wordings.{column})") for name, column in _CLAIM_LISTS.items()}
-    return derive(claims, **lists, incoterm=codes.incoterm("delivery_modes")).drop("wordings")
 
 
 def citations(lines: DataFrame) -> DataFrame:

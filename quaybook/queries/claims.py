@@ -66,7 +66,7 @@ def ledger_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim with each of its candidate notes: how it was found, and whether the claim retains it."""
-    reconciled = _reconciled(spark, data_dir).saved()
+    reconciled = _reconciled(spark, data_dir).without_parties().saved()
     return stack(reconciled.retained_pairs, reconciled.surplus_pairs).drop("amount")
 
 
@@ -101,7 +101,7 @@ def claim_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def untracked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voyages that the ledger bills or credits although no tracker line covers them."""
-    reconciled = _reconciled(spark, data_dir).saved()
+    reconciled = _reconciled(spark, data_dir).without_parties().saved()
     return tables.untracked_documents(reconciled.flagged_documents, reconciled.tracked_vessels)
 
 
@@ -148,13 +148,13 @@ def probable_typos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely cause of each difference between claimed and billed."""
-    reconciled = _reconciled(spark, data_dir).saved()
+    reconciled = _reconciled(spark, data_dir).without_parties().saved()
     return anomalies.explain_gaps(reconciled.claims, _typos(reconciled))
 
 
 def surplus_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims whose voyage has uncited notes beside the cited ones."""
-    reconciled = _reconciled(spark, data_dir).saved()
+    reconciled = _reconciled(spark, data_dir).without_parties().saved()
     return anomalies.surplus_alerts(reconciled.claims, reconciled.surplus_pairs)
 
 
@@ -181,7 +181,7 @@ def untracked_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """An account of every tracker line and ledger note that went into the reconciliation."""
     notes, lines = claim_inputs(spark, data_dir)
-    reconciled = reconcile(notes, lines).saved()
+    reconciled = reconcile(notes, lines).without_parties().saved()
     return reports.source_census(reconciled.tracker_lines, reconciled.lines, reconciled.flagged_documents, notes)
 
 

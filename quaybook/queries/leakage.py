@@ -130,7 +130,7 @@ def vessel_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reissued_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notes probably cancelled and issued again, and whether the earlier batch is still open."""
-    reconciled = reconcile(*claim_inputs(spark, data_dir)).saved()
+    reconciled = reconcile(*claim_inputs(spark, data_dir)).without_parties().saved()
     found = materialize(reissues.find_reissues(reconciled.documents))
     return reissues.describe_reissues(found, reconciled.flagged_documents)
 
@@ -164,4 +164,4 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 def _analysis(spark: SparkSession, data_dir: str, freight: DataFrame | None = None) -> LeakageAnalysis:
     """The analysis over stored claims, for a report that reads them several times."""
     notes, lines = claim_inputs(spark, data_dir)
-    return LeakageAnalysis(reconcile(notes, lines).saved(), notes, freight)
+    return LeakageAnalysis(reconcile(notes, lines).without_parties().saved(), notes, freight)

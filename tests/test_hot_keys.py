@@ -51,6 +51,15 @@ def test_the_lines_and_notes_of_one_voyage_are_split(cluster_like):
     assert_whole_and_split(tracker_detail(reconciled), SIZE)
 
 
+def test_the_clients_of_one_voyage_are_gathered_only_for_a_result_that_shows_them(spark):
+    lines = many(build.tracker(spark, [{}]), client="string(row_id)")
+    claims = reconcile(build.ledger(spark, [{}]), lines).claims
+
+    assert "client" not in executed_plan(claims.drop("client_names", "regions"))
+    assert "collect_list" not in executed_plan(claims.select("claim_id", "claimed", "billed", "match_method"))
+    assert only(claims)["client_names"] == " ; ".join(map(str, range(1, SIZE + 1)))
+
+
 @pytest.mark.parametrize("side", [1, -1])
 def test_a_hot_key_on_either_side_of_a_row_by_row_comparison_is_split(cluster_like, side):
     row = build.table(cluster_like, "invoices", [{}])
