@@ -65,6 +65,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         print(args.handler(spark or build_session(), args, settings).path)
     except (ConfigError, InputError, FileNotFoundError) as error:
         parser.exit(1, f"quaybook: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"quaybook: {error.getMessageParameters()['path']} does not exist\n")
 
 
 def _parser() -> ArgumentParser:

@@ -23,7 +23,7 @@ ALL_FAMILIES = "all"
 
 
 class ConfigError(ValueError):
-    """The configuration names something that does not exist, or has the wrong shape."""
+    """A setting or parameter names something that does not exist, or has the wrong form."""
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,10 @@ class Config:
         """The defaults, changed by a JSON file if a path is given."""
         if source is None or isinstance(source, Config):
             return source or cls()
-        return cls().updated(json.loads(Path(source).read_text(encoding="utf-8")))
+        try:
+            return cls().updated(json.loads(Path(source).read_text(encoding="utf-8-sig")))
+        except json.JSONDecodeError as error:
+            raise ConfigError(f"{source} is not valid JSON: {error}") from error
 
     def updated(self, changes: Mapping[str, object]) -> Config:
         """These settings with the changes of a parsed JSON document; what it does not name is kept.

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from quaybook.config import DEFAULT_FAMILY, DEFAULT_START, Config, Family
+from quaybook.config import DEFAULT_FAMILY, DEFAULT_START, Config, ConfigError, Family
 
 
 @dataclass(frozen=True)
@@ -18,7 +18,7 @@ class ClaimRules:
 
     def __post_init__(self):
         if self.tolerance_days < 0:
-            raise ValueError(f"tolerance_days must not be negative, but is {self.tolerance_days}")
+            raise ConfigError(f"tolerance_days must not be negative, but is {self.tolerance_days}")
         self.config.family_names(self.families)
 
     @property

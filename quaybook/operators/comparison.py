@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType
 
+from quaybook.config import ConfigError
 from quaybook.functions.keys import as_text, match_key
 from quaybook.functions.money import MONEY, parse_amount, within_tolerance
 from quaybook.functions.sql import any_of, first_match, quoted
@@ -46,9 +47,9 @@ class Comparison:
 
     def __post_init__(self):
         if not self.keys:
-            raise ValueError("A comparison needs at least one key")
+            raise ConfigError("A comparison needs at least one key")
         if self.date_key is not None and self.date_key not in self.keys:
-            raise ValueError(f"date_key {self.date_key!r} is not among the keys {list(self.keys)}")
+            raise ConfigError(f"date_key {self.date_key!r} is not among the keys {list(self.keys)}")
 
 
 def key_rows(table: DataFrame, keys: Mapping[str, str], amounts: Mapping[str, str]) -> DataFrame:
@@ -137,8 +138,15 @@ def _side(table: DataFrame, side: str, how: Comparison) -> DataFrame:
 
 
 def _first_date_key(left: DataFrame, keys: list[str]) -> str | None:
-    mostly_dates = left.selectExpr(*(f"sum(IF({_is_date(key)}, left_rows, 0)) * 2 > sum(left_rows)" for key in keys))
-    return next((key for key, is_date in zip(keys, mostly_dates.first()) if is_date), None)
+    """The first key that is a date in most left rows; none is needed if there are no left rows."""
+    counts = left.selectExpr("sum(left_rows)", *(f"sum(IF({_is_date(key)}, left_rows, 0))" for key in keys))
+    size, *dated = counts.first()
+    if not size:
+        return None
+    for key, dates in zip(keys, dated):
+        if 2 * dates > size:
+            return key
+    raise InputError(f"None of the keys {keys} holds mostly dates; name the date_key that the tolerance is for")
 
 
 def _with_status(rows: DataFrame, paired: str) -> DataFrame:

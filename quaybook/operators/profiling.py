@@ -17,7 +17,7 @@ from quaybook.relational.frames import aggregate, derive, over, project, stack
 from quaybook.relational.ranking import top
 from quaybook.relational.summaries import fixed_rows, with_groups
 from quaybook.sources.inbox import cells
-from quaybook.sources.tables import with_row_id
+from quaybook.sources.tables import InputError, with_row_id
 
 SHEET_COLUMN = ["file_id", "sheet_pos", "col_no"]
 
@@ -90,7 +90,7 @@ def profile_values(tables: Mapping[str, DataFrame], max_distinct: int = 12, exam
         if names := [column.name for column in table.schema if isinstance(column.dataType, T.StringType)]:
             texts[name] = with_row_id(table).selectExpr(*map(quoted, names), "row_id AS _position")
     if not texts:
-        raise ValueError("The tables have no text column")
+        raise InputError("The tables have no text column")
     columns = [(name, column) for name, table in texts.items() for column in table.schema[:-1]]
     values = _unpivot(texts, "_position")
     shown = _first_values(values, ["col_no"], "_position", max_distinct, examples)

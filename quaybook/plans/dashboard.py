@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quaybook.config import ConfigError
 from quaybook.functions.money import MONEY_SUM
 from quaybook.functions.sql import first_match, is_among, literal
 from quaybook.functions.text import matches
@@ -48,9 +49,9 @@ def run_dashboard(
     ``per_folder`` is for summaries that hold a document for each desk.
     """
     if not re.match(_MONTH, month):
-        raise ValueError(f"The month must be given as yyyy-MM, not {month!r}")
+        raise ConfigError(f"The month must be given as yyyy-MM, not {month!r}")
     if not summaries:
-        raise ValueError("A dashboard needs at least one summary")
+        raise ConfigError("A dashboard needs at least one summary")
     paths = [str(path) for path in summaries]
     documents = _read_summaries(spark, paths).drop(*([] if per_folder else [DESK]))
     readable = checkpoint(top(documents.where("problem IS NULL"), 1, ["precedence"], ["module"]))

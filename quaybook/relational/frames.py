@@ -78,7 +78,7 @@ def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     if desk(totals):
         return lookup(rows, totals, [])
     figures = totals.selectExpr("struct(*)").scalar()
-    return rows.withColumn("_totals", figures).select(*map(quoted, rows.columns), "_totals.*")
+    return rows.withColumn("_totals", figures).selectExpr("* EXCEPT (_totals)", "_totals.*")
 
 
 def with_presence(rows: DataFrame, optional_input: DataFrame | None, flag: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The command line, from files as a desk has them to published results."""
 
+import json
+import re
 from datetime import date
 
 import pytest
@@ -49,6 +51,48 @@ def test_a_module_feeds_the_dashboard(run, tmp_path):
     assert by_key(out["kpi_dashboard"], "indicator_name", "figure")["despatch"] == 250
 
 
+@pytest.mark.parametrize(
+    ("line", "result"),
+    [
+        ("order-to-cash --orders sales_orders --deliveries deliveries --invoices invoices", "order_to_cash"),
+        ("aging --items open_items", "aged_items"),
+        ("lc --register credit_letters", "lc_monitoring"),
+        ("complaints --register complaints", "complaint_sla"),
+    ],
+)
+def test_modules_run_on_parquet_without_their_optional_inputs(run, data_root, line, result):
+    with_paths = re.sub(r"(--\w+) (\w+)", rf"\1 {data_root}/sf0.001/\2.parquet", line)
+    assert not run(with_paths + " --as-of 2026-09-30 --out {}")[result].isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "result", "size"),
+    [("detect", "input_detection", 1), ("ingest", "cells", 16), ("profile", "file_profile", 8), ("land", "sheets", 1)],
+)
+def test_intake_jobs_take_a_single_file(run, tmp_path, job, result, size):
+    (tmp_path / "ledger.csv").write_text(LEDGER)
+    assert run(job + " --inputs {}/ledger.csv --out {}/out")[result].count() == size
+
+
+def test_a_configured_family_runs_through_leakage_and_figures(run, tmp_path):
+    config = {
+        "families": {"fees": {"sheet_prefixes": ["Fee"], "note_types": {"*": ["ZDS"]}}},
+        "direction_rules": {"Agent's fee": "PAYABLE"},
+        "headers": {"claim_tracker": {"amount_text": ["Amount USD"]}},
+    }
+    sheet = [["Vessel", "BL Date", "Claim Type", "Amount USD"], ["Alpha", "1/6/2025", "agent's fee", 1000]]
+    (tmp_path / "desk.json").write_text(json.dumps(config))
+    (tmp_path / "ledger.csv").write_text(LEDGER)
+    (tmp_path / "fees.xlsx").write_bytes(workbook({"FEES 2025": sheet}))
+
+    common = " --ledger {}/ledger.csv --config {}/desk.json"
+    run("reconcile --tracker {}/fees.xlsx --families fees --out {}/claims/" + common)
+    claim = only(run("leakage --reconciliation {}/claims/fees --out {}/leakage" + common)["leakage_analysis"])
+    assert (claim["type_key"], claim["leakage_type"], claim["payable"]) == ("ZDS", "T5", 400)
+    report = run("figures --reconciliation {}/claims/fees --as-of 2026-01-31 --out {}/figures" + common)
+    assert json.loads(only(report.documents("figures"))["document"])["ledger"] == {"as_of": "2026-01-31"}
+
+
 def test_compare(run, tmp_path):
     (tmp_path / "ledger.csv").write_text(LEDGER)
     (tmp_path / "bank.csv").write_text("Navire,Day\nalpha,2025-06-03")
@@ -61,3 +105,9 @@ def test_a_faulty_input_ends_in_a_message(run, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         run("lc --register {}/ledger.csv --as-of 2026-09-30 --out {}/lc")
     assert "lacks the required columns" in capsys.readouterr().err
+
+
+def test_a_path_that_does_not_exist_ends_in_a_message(run, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        run("laytime --calls {}/absent.parquet --out {}/laytime")
+    assert "absent.parquet" in capsys.readouterr().err

@@ -74,3 +74,27 @@ def test_an_unknown_key_is_refused_with_the_columns_present(spark, tmp_path):
     with pytest.raises(InputError, match=r"\['ship'\].*'name', 'day'"):
         run_comparison(rows, rows, Comparison({"name": ("name", "ship")}), tmp_path)
     assert not any(tmp_path.iterdir())
+
+
+def test_a_date_may_be_the_only_key_and_other_columns_keep_their_first_value(spark):
+    left = frame(spark, SCHEMA, [(2, "second", "2026-03-01"), (1, None, "2026-03-01"), (3, "third", "2026-03-01")])
+    right = frame(spark, "stamp timestamp_ntz", [("2026-03-02 23:00",)])
+    pair = only(compare_tables(left, right, Comparison({"day": ("day", "stamp")}, date_tolerance=1)))
+    assert (pair["match_status"], pair["left_rows"], pair["left_name"]) == ("MATCHED_NEAR", 3, "second")
+
+
+def test_a_date_tolerance_without_any_date_key_is_refused(spark):
+    rows = frame(spark, SCHEMA, [(1, "A", None)])
+    with pytest.raises(InputError, match="date_key"):
+        compare_tables(rows, rows, Comparison(BY_NAME_AND_DAY, date_tolerance=3))
+
+
+def test_desks_are_compared_apart(spark):
+    schema = f"{SCHEMA}, folder string"
+    left = frame(spark, schema, [(1, "A", "2026-03-01", "x"), (2, "A", "2026-03-01", "y")])
+    right = frame(spark, schema, [(3, "A", "2026-03-02", "y")])
+    how = Comparison(BY_NAME_AND_DAY, date_tolerance=1)
+
+    assert by_key(compare_tables(left, right, how), "folder", "right_row_id") == {"x": None, "y": 3}
+    with pytest.raises(InputError, match="folder"):
+        compare_tables(left, right.drop("folder"), how)

@@ -6,6 +6,7 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from quaybook.plans.dashboard import kpi_history, merge_reported_kpis
 from quaybook.plans.folder_run import run_folders
 from quaybook.plans.report_figures import HEADLINE_SECTIONS
 from quaybook.queries import sql
@@ -41,12 +42,19 @@ def naive(data_dir):
 
 
 @pytest.fixture(scope="module")
-def out(spark, naive, tmp_path_factory):
+def history_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("history")
+
+
+@pytest.fixture(scope="module")
+def out(spark, naive, history_dir, tmp_path_factory):
     received = tmp_path_factory.mktemp("received")
     for file in naive.files:
         (received / file["folder"]).mkdir(exist_ok=True)
         (received / file["folder"] / file["file_name"]).write_bytes(file["payload"])
-    return run_folders(spark, str(received), tmp_path_factory.mktemp("run"), as_of=AS_OF, split_by_folder=True)
+    merge_reported_kpis(spark, str(received), history_dir)
+    out_dir = tmp_path_factory.mktemp("run")
+    return run_folders(spark, str(received), out_dir, as_of=AS_OF, history_dir=history_dir, split_by_folder=True)
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +128,9 @@ def test_each_folder_with_claims_has_its_own_report(out):
     done = out["journal/module_runs"].where("module_name = 'CLAIMS' AND result_rows > 0")
     assert {report["folder"]: report["total"]["claims"] for report in reports} == by_key(done, "folder", "result_rows")
     assert all(None not in report[section].values() for report in reports for section in HEADLINE_SECTIONS)
+
+
+def test_the_month_joins_the_history_that_desks_handed_in(spark, out, naive, history_dir):
+    history = kpi_history(spark, history_dir).read()
+    assert history.count() == len(naive.kpi_history_merge()) + out["dashboard/kpi_dashboard"].count()
+    assert {"m_2026_08", "m_2026_09"} <= set(out["dashboard/kpi_trend"].columns)

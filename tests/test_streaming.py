@@ -78,3 +78,19 @@ def test_each_sheet_is_catalogued_once(spark, data_dir, tmp_path):
     assert_same_rows(folder_readiness(catalog), naive.folder_readiness())
     unreadable = {row["file_id"] for row in naive.input_detection() if row["file_kind"] == "unreadable"}
     assert set(by_key(inbox.unreadable_files(catalog), "file_id")) == unreadable != set()
+
+
+def test_a_stream_on_an_interval_starts_empty_and_picks_up_what_arrives(spark, tmp_path):
+    issued, state = build.table(spark, "invoices", [{"invoice_no": "1", "amount": 100}]), tmp_path / "state"
+    (tmp_path / "payments").mkdir()
+    query = invoices.follow_payments(spark, tmp_path / "payments", issued, state, every="100 milliseconds")
+    try:
+        assert only(invoices.balance_table(spark, state).read())["balance"] == 100
+        payments = build.table(spark, "payments", [{"invoice_no": "1", "paid": 30}])
+        payments.write.mode("append").parquet(str(tmp_path / "payments"))
+        # The first wait may end with a trigger that had listed the folder before the file landed.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert only(invoices.balance_table(spark, state).read())["balance"] == 70
+    finally:
+        query.stop()
