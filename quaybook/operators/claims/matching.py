@@ -22,6 +22,7 @@ _PERIOD_DAYS = 8
 
 _IS_EXPECTED = "(NOT is_typed OR array_contains(split(type_key, '/'), doc_type))"
 _IN_WINDOW = "bl_date BETWEEN match_from AND match_to"
+_HAS_NO_TALLY = "near_docs IS NULL"
 
 _AMOUNTS = {
     "debits": "greatest(amount, 0)",
@@ -93,7 +94,7 @@ def add_tallies(tallied_claims: DataFrame, tallies: DataFrame) -> DataFrame:
     """Those claims that the tallies of further notes make a difference to, with both tallies combined."""
     both = join(tallied_claims, project(tallies, *CLAIM_KEY, more=f"struct({', '.join(TALLY_COLUMNS)})"), CLAIM_KEY)
     return derive(
-        both.where("near_docs IS NULL OR more.first_day IS NOT NULL OR more.cited_docs > 0"),
+        both.where(f"{_HAS_NO_TALLY} OR more.first_day IS NOT NULL OR more.cited_docs > 0"),
         **{name: f"coalesce({name}, 0) + more.{name}" for name in _COUNTS},
         **{name: as_money(f"coalesce({name}, 0) + more.{name}") for name in _SUMS},
         first_day="least(first_day, more.first_day)",
@@ -123,7 +124,7 @@ def settle_claims(tallied_claims: DataFrame) -> DataFrame:
         "EXACT_CITED": "cites_candidate AND date_tier = 'EXACT'",
         "EXACT": "date_tier = 'EXACT'",
         "NEAR": "date_tier = 'NEAR'",
-        "VESSEL_ABSENT": "near_docs IS NULL",
+        "VESSEL_ABSENT": _HAS_NO_TALLY,
         "OTHER_TYPE": "first_day IS NOT NULL",
     }
     statuses = {"NOT_BILLED": "doc_count = 0", "SETTLED": "open_amount = 0", "UNCOLLECTED": "collected = 0"}
@@ -165,7 +166,7 @@ def flag_documents(claims: DataFrame, cited: DataFrame, documents: DataFrame) ->
     ``claim_id``: the greatest of those.
     """
     by_date = aggregate(
-        _by_date(claims, project(documents, *VOYAGE_NOTES).distinct()),
+        _candidate_days(claims, documents),
         VOYAGE_NOTES,
         date_claims="count_if(NOT cites_candidate)",
         date_claim_id="max(claim_id) FILTER (WHERE NOT cites_candidate)",
@@ -217,10 +218,15 @@ def _windows(claims: DataFrame) -> DataFrame:
     return project(claims, *CLAIM_KEY, "is_typed", "claim_id", "cites_candidate", "date_tier", "match_from", "match_to")
 
 
+def _candidate_days(claims: DataFrame, notes: DataFrame) -> DataFrame:
+    """Each settled claim with each BL date and note type of its EXACT or NEAR candidates."""
+    windows, days = _windows(claims.where("date_tier IS NOT NULL")), project(notes, *VOYAGE_NOTES).distinct()
+    return _by_period(windows, days, "inner").where(f"{_IN_WINDOW} AND {_IS_EXPECTED}")
+
+
 def _by_date(claims: DataFrame, notes: DataFrame) -> DataFrame:
-    """Join settled claims to their EXACT or NEAR candidates."""
-    windows = _windows(claims.where("date_tier IS NOT NULL"))
-    return _by_period(windows, notes, "inner").where(f"{_IN_WINDOW} AND {_IS_EXPECTED}")
+    """Join settled claims to their EXACT or NEAR candidates, forming no pair only to discard it."""
+    return lookup(notes, _candidate_days(claims, notes), VOYAGE_NOTES, "inner")
 
 
 def _by_number(cited: DataFrame, notes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quaybook.functions.lists import in_order, joined
 from quaybook.functions.money import as_money, total
-from quaybook.functions.sql import array, literal
+from quaybook.functions.sql import array, literal, record
 from quaybook.operators.leakage.chain import UNCOLLECTED
 from quaybook.operators.leakage.exposure import scenario_amount
 from quaybook.relational.frames import aggregate, derive, join, project
@@ -65,21 +65,21 @@ ACTIONS = (
 
 def audit_sample(chain: DataFrame) -> DataFrame:
     """The claims most worth checking on paper, by ``PICKS``, with the evidence to collect for each."""
-
-    def of_pick(field: str) -> str:
-        return f"{literal([getattr(pick, field) for pick in PICKS])}[pick]"
-
-    amounts = array(f"IF({pick.condition}, {pick.amount}, NULL)" for pick in PICKS)
+    picks = (
+        record(
+            pick=str(number),
+            reason=literal(pick.reason),
+            size=str(pick.size),
+            evidence=literal(pick.evidence),
+            ranking_amount=f"IF({pick.condition}, {pick.amount}, NULL)",
+        )
+        for number, pick in enumerate(PICKS)
+    )
     facts = ("claim_id", "vessel_key", "bl_start", "leakage_type")
-    eligible = project(chain, *facts, f"posexplode({amounts}) AS (pick, ranking_amount)").dropna()
+    eligible = project(chain, *facts, f"inline({array(picks)})").where("ranking_amount IS NOT NULL")
     leaders = top(eligible, max(pick.size for pick in PICKS), [F.desc("ranking_amount"), "claim_id"], ["pick"])
-    picked = leaders.where(f"place <= {of_pick('size')}")
-    sample = derive(
-        top(picked, sum(pick.size for pick in PICKS), ["pick", "place"], name="sample_no"),
-        sample_no="int(sample_no)",
-        reason=of_pick("reason"),
-    )
-    return project(sample, "sample_no", "reason", *facts, "ranking_amount", evidence=of_pick("evidence"))
+    sample = top(leaders.where("place <= size"), sum(pick.size for pick in PICKS), ["pick", "place"], name="sample_no")
+    return project(sample, "int(sample_no) AS sample_no", "reason", *facts, "ranking_amount", "evidence")
 
 
 def action_plan(chain: DataFrame) -> DataFrame:
@@ -90,16 +90,19 @@ def action_plan(chain: DataFrame) -> DataFrame:
             "action_text": literal(action.text),
             "amount": action.amount,
             "claims": f"count_if({action.concerns})" if action.concerns else "bigint(NULL)",
+            "named_cases": str(action.named_cases),
         }
         for number, action in enumerate(ACTIONS, 1)
     )
-    named_cases = f"{literal([action.named_cases for action in ACTIONS])}[action_no - 1]"
-    concerned = array(
-        f"IF({action.concerns}, {number}, NULL)" for number, action in enumerate(ACTIONS, 1) if action.named_cases
-    )
-    cases = derive(chain, action_no=f"explode({concerned})").where("action_no IS NOT NULL")
+    plan = join(fixed_rows(chain, rows), _first_cases(chain), ["action_no"], "left")
+    first_vessels = f"IF(named_cases > 0, {joined('slice(cases, 1, named_cases)', ', ')}, NULL)"
+    return derive(plan, first_vessels=first_vessels).drop("cases", "named_cases")
+
+
+def _first_cases(chain: DataFrame) -> DataFrame:
+    """For each action that names cases: the vessels of its claims with the largest open balances."""
+    numbers = (f"IF({action.concerns}, {n}, NULL)" for n, action in enumerate(ACTIONS, 1) if action.named_cases)
+    concerned = derive(chain, action_no=f"explode({array(numbers)})").where("action_no IS NOT NULL")
     most_named = max(action.named_cases for action in ACTIONS)
-    leaders = top(cases, most_named, [F.desc("open_amount"), "claim_id"], ["action_no"])
-    names = aggregate(leaders.where(f"place <= {named_cases}"), ["action_no"], names=in_order("vessels", "place"))
-    plan = join(fixed_rows(chain, rows), names, ["action_no"], "left")
-    return derive(plan, first_vessels=f"IF({named_cases} > 0, {joined('names', ', ')}, NULL)").drop("names")
+    leaders = top(concerned, most_named, [F.desc("open_amount"), "claim_id"], ["action_no"])
+    return aggregate(leaders, ["action_no"], cases=in_order("vessels", "place"))
