@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import unicodedata
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from quaybook.functions.money import MONEY, QUANTITY
@@ -46,12 +47,30 @@ class Layout:
         renamed = (replace(column, headers=headers.get(column.name, column.headers)) for column in self.fields)
         return replace(self, fields=tuple(renamed))
 
+    def locate(self, headers: Sequence[str]) -> dict[str, str]:
+        """Which header holds each column, in a table that is known to be of this layout.
+
+        A column goes by its canonical name or a listed header, in any case and spacing. Failing that,
+        accents and punctuation are ignored too, so 'Echeance' and 'B/L date' need no configuration.
+        """
+        found: dict[str, str] = {}
+        for key_of in (header_key, _loose_key):
+            by_key = {key_of(header): header for header in reversed(headers)}
+            for column in self.fields:
+                if keys := [key for key in map(key_of, (column.name, *column.headers)) if key and key in by_key]:
+                    found.setdefault(column.name, by_key[keys[0]])
+        return found
+
 
 def header_key(header: str) -> str:
     """A header name, whatever its case and spacing."""
     return " ".join(header.upper().split())
 
 
+def _loose_key(header: str) -> str:
+    return "".join(filter(str.isalnum, unicodedata.normalize("NFD", header.upper())))
+
+
 def _required(name: str, data_type: str, *headers: str) -> Field:
     return Field(name, data_type, headers, required=True)
 

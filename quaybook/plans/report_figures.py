@@ -11,7 +11,7 @@ from quaybook.operators.claims import anomalies, quality, reports
 from quaybook.operators.claims.ledger import ledger_vessels, reporting_day
 from quaybook.operators.claims.reconciliation import Reconciliation, untracked_documents
 from quaybook.relational.documents import summary_document
-from quaybook.relational.frames import desk, side_by_side
+from quaybook.relational.frames import aggregate, desk, side_by_side
 from quaybook.relational.ranking import top
 from quaybook.relational.summaries import total_row, with_every_desk
 from quaybook.session import concurrently
@@ -24,7 +24,8 @@ FIGURES = "figures"
 HEADLINE_SECTIONS = ("total", "controls", "vessels", "quality", "untracked")
 
 # Free text such as regions may form any number of groups. The document quotes this many of the largest
-# per dimension, which keeps it a single small row; the list beside it always has them all.
+# per dimension, which keeps it a single small row. The list beside it has them all, and the document
+# says how many that is.
 QUOTED_GROUPS = 1000
 
 
@@ -116,6 +117,7 @@ def _write_document(
         "vessels": coverage,
         "quality": typing,
         "untracked": side_by_side(with_every_desk(untracked, lines)).fillna(0),
+        "breakdown_list": aggregate(kpis, groups="count(*)"),
     }
     lists = {
         "breakdowns": top(kpis, QUOTED_GROUPS, [F.desc("claimed"), "group_value"], ["dimension"]).drop("place"),

@@ -45,21 +45,17 @@ def optional_table(spark: SparkSession, data_dir: str, layout: str) -> DataFrame
 def conform(table: DataFrame, layout: str, config: ConfigSource = None) -> DataFrame:
     """A table with a layout's columns and types; raises ``InputError`` if a required one is missing.
 
-    A column is found by its canonical name, else by its first listed header that the table has, in any
-    case and spacing. Text is parsed where the layout wants an amount or a date. Absent optional columns
-    are null, and unknown ones are dropped. A table without ``row_id`` is numbered in reading order.
+    Columns are found by ``Layout.locate``. Text is parsed where the layout wants an amount or a date.
+    Absent optional columns are null, and unknown ones are dropped. A table without ``row_id`` is numbered
+    in reading order.
     """
     expected = Config.load(config).layouts[layout]
-    by_header = {header_key(column.name): column for column in reversed(table.schema.fields)}
-    found = {}
-    for column in expected.fields:
-        keys = (header_key(name) for name in (column.name, *column.headers))
-        found[column.name] = next((by_header[key] for key in keys if key in by_header), None)
-    missing = [column.name for column in expected.fields if column.required and not found[column.name]]
+    found = {name: table.schema[header] for name, header in expected.locate(table.columns).items()}
+    missing = [column.name for column in expected.fields if column.required and column.name not in found]
     if missing:
         raise InputError(f"{layout} lacks the required columns {missing}; it has {table.columns}")
     values = {
-        column.name: _converted(found[column.name] or found.get(expected.stand_ins.get(column.name)), column)
+        column.name: _converted(found.get(column.name) or found.get(expected.stand_ins.get(column.name)), column)
         for column in expected.fields
     }
     return with_row_id(project(table, *(name for name in _ORIGIN_COLUMNS if name in table.columns), **values))

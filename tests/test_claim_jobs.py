@@ -118,6 +118,7 @@ def test_the_report_has_its_parameters_breakdowns_and_lists(reconciled, ledger,
     assert report["parameters"] == {"start": "2024-01-01", "tolerance_days": 3, "families": "demdesp"}
     assert (report["ledger"]["as_of"], report["total"]["claimed"]) == ("2026-09-30", 1200)
     assert len(report["breakdowns"]) == len(documents(out, "breakdowns")) == reconciled["reconciliation_kpis"].count()
+    assert report["breakdown_list"] == {"groups": len(report["breakdowns"])}
     assert (len(report["unbilled_by_status"]), len(report["source_census"])) == (3, 8)
     assert [claim["claim_id"] for claim in documents(out, "undocumented_claims")] == [3, 2]
     assert values(documents(out, "open_balances"), "client_names", "bl_start") == [("Négoce A", "2025-06-01")]

@@ -1,9 +1,14 @@
+from dataclasses import replace
 from datetime import date
 
 from quaybook.operators.claims.ledger import ledger_vessels, prepare_documents, reporting_day
+from quaybook.operators.claims.reconciliation import reconcile
 from quaybook.operators.claims.rules import ClaimRules
 from quaybook.operators.leakage import delays, reissues, vessels
 from quaybook.operators.leakage.chain import flow_direction
+from quaybook.operators.leakage.controls import integrity_controls
+from quaybook.plans.leakage import LeakageAnalysis
+from quaybook.relational.frames import derive
 from tests.support import build
 from tests.support.build import frame
 from tests.support.compare import by_key, only, rows, values
@@ -81,3 +86,23 @@ def test_ships_are_followed_through_renamings(spark):
         "E": ("E", 1, 0, 2),
     }
     assert by_key(vessels.imo_conflicts(ships), "imo", "vessel_names") == {"1": "C | m/v b", "2": "A | B"}
+
+
+def test_every_control_notices_its_fault(spark):
+    lines = [
+        {},
+        {"vessel": "Alpha"},
+        {"bl_text": "1/6/2025 - 2/6/2025", "amount_text": "-5"},
+        {"vessel": "BETA", "amount_text": "0", "status_text": "PAID"},
+        {"vessel": "GAMMA"},
+    ]
+    notes = [{"created": "2025-05-01", "balance": 9, "imo": "1"}, {}, {"vessel": "RENAMED", "imo": "1"}, {"amount": 7}]
+    ledger = build.ledger(spark, notes)
+    sound = reconcile(ledger, build.tracker(spark, lines)).saved()
+    # A stored reconciliation and a ledger that were deliberately damaged for the test.
+    damaged = replace(sound, claims=derive(sound.claims.where("claim_id < 5"), billed="billed + int(claim_id = 1)"))
+    chain = LeakageAnalysis(sound, ledger).classified_claims()
+
+    controls = rows(integrity_controls(damaged, chain, sound.flagged_documents, ledger.where("row_id < 4"), None))
+    assert by_key(controls, "control_no", "violations") == {**dict.fromkeys(range(1, 17), 1), 3: 3}
+    assert [control["control_no"] for control in controls if control["passed"]] == [11]

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from quaybook.config import Config
+from quaybook.layouts import LAYOUTS
 from quaybook.plans import intake
 from quaybook.sources import headers, inbox
 from quaybook.sources.tables import InputError, conform, read_any, read_tracker
@@ -27,6 +28,12 @@ def test_conform_finds_headers_in_any_case_and_parses_text(spark):
     assert row == {"invoice_no": "90020837", "paid": Decimal("1200.50"), "paid_date": date(2026, 3, 4), "balance": None}
 
 
+def test_conform_prefers_an_exact_header_and_then_overlooks_accents_and_punctuation():
+    names = ["Numero facture", "B/L date", "Date BL", "ORD TYPE", "Échéance", "Vessel IMO"]
+    found = {"doc_no": "Numero facture", "bl_date": "Date BL", "doc_type": "ORD TYPE", "due_date": "Échéance"}
+    assert LAYOUTS["ledger_notes"].locate(names) == found
+
+
 def test_conform_stops_on_a_missing_required_column(spark):
     with pytest.raises(InputError, match=r"\['amount'\].*'Customer'"):
         conform(frame(spark, "Customer string", []), "open_items")
