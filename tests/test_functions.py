@@ -57,7 +57,7 @@ def test_business_numbers(check):
 
 
 def test_parse_amount(check):
-    read = {"1 234,50": 1234.5, "1 000": 1000, "1,234": 1.23, "-0.005": -0.01, "+2.675": 2.68, ".5": 0.5}
+    read = {"1 234,50": 1234.5, "1\u202f000": 1000, "1,234": 1.23, "-0.005": -0.01, "+2.675": 2.68, ".5": 0.5}
     refused = ["1,234.56", "12 USD", "1e3", "NaN", "-", "", "9" * 17, None]
     check(money.parse_amount("x"), {typed: Decimal(str(value)) for typed, value in read.items()})
     check(money.parse_amount("x"), dict.fromkeys(refused))

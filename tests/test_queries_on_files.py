@@ -6,11 +6,17 @@ import pytest
 from quaybook.queries import files, management
 from tests.support.compare import assert_same_rows, by_key, rows, values
 from tests.support.naive_files import NaiveInbox
+from tests.support.odd_files import write_odd_inbox
 
 
 @pytest.fixture(scope="module")
-def naive(data_dir):
-    return NaiveInbox(pq.read_table(f"{data_dir}/inbox_files.parquet").to_pylist())
+def inbox_dir(data_dir, tmp_path_factory):
+    return write_odd_inbox(data_dir, tmp_path_factory.mktemp("inbox"))
+
+
+@pytest.fixture(scope="module")
+def naive(inbox_dir):
+    return NaiveInbox(pq.read_table(f"{inbox_dir}/inbox_files.parquet").to_pylist())
 
 
 @pytest.mark.parametrize(
@@ -30,33 +36,33 @@ def naive(data_dir):
         management.kpi_trend,
     ],
 )
-def test_query_agrees_with_the_naive_version(query, spark, data_dir, naive):
+def test_query_agrees_with_the_naive_version(query, spark, inbox_dir, naive):
     expected = getattr(naive, query.__name__)()
     assert expected
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(query(spark, inbox_dir), expected)
 
 
-def test_keywords_find_the_layout_of_most_sheets(spark, data_dir, naive):
+def test_keywords_find_the_layout_of_most_sheets(spark, inbox_dir, naive):
     known = {tuple(sheet.key.values()): sheet.layout for sheet in naive.sheets}
     guessed = {
         (row["file_id"], row["sheet_pos"]): row["sheet_role"]
-        for row in rows(files.sheet_keyword_classification(spark, data_dir))
+        for row in rows(files.sheet_keyword_classification(spark, inbox_dir))
     }
     assert guessed.keys() == known.keys()
     assert sum(guessed[key] == known[key] for key in known) >= 0.9 * len(known)
 
 
-def test_keywords_route_most_files_as_known_headers_do(spark, data_dir, naive):
+def test_keywords_route_most_files_as_known_headers_do(spark, inbox_dir, naive):
     known = by_key(naive.input_detection(), "file_id")
-    guessed = by_key(files.keyword_input_detection(spark, data_dir), "file_id")
+    guessed = by_key(files.keyword_input_detection(spark, inbox_dir), "file_id")
     assert guessed.keys() == known.keys()
     assert sum(guessed[key] == known[key] for key in known) >= 0.9 * len(known)
 
 
-def test_rejected_inputs_are_the_unreadable_files_and_the_refused_sheets(spark, data_dir, naive):
+def test_rejected_inputs_are_the_unreadable_files_and_the_refused_sheets(spark, inbox_dir, naive):
     unreadable = {(row["file_id"], None) for row in naive.input_detection() if row["file_kind"] == "unreadable"}
     refused = {(*sheet.key.values(), " ; ".join(sheet.missing)) for sheet in naive.sheets if sheet.missing}
-    rejected = files.rejected_inputs(spark, data_dir)
+    rejected = files.rejected_inputs(spark, inbox_dir)
 
     assert unreadable and refused
     assert values(rejected.where("reason = 'UNREADABLE'"), "file_id", "sheet_pos") == sorted(unreadable)
