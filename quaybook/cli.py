@@ -3,7 +3,7 @@
 An input is a Parquet path, a CSV file or a workbook, which may be given as book.xlsx:sheet.
 """
 
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -27,8 +27,11 @@ from quaybook.storage.releases import latest
 # Options that go straight to a job's keyword argument of that name: their type and meaning.
 # One that is left out keeps the job's default.
 SETTINGS = {
+    "absolute": (bool, "ignore the signs of amounts"),
     "alert_days": (int, "age from which a claim without a note is stale"),
     "as_of": (date.fromisoformat, "reporting day, as yyyy-MM-dd"),
+    "by_keywords": (bool, "recognise sheets by keywords rather than by known header names"),
+    "collapse": (bool, "add up the rows of a key before comparing"),
     "config": (str, "JSON file with families, direction rules, note codes or header names"),
     "date_key": (str, "left key column that the date tolerance applies to"),
     "date_tolerance": (int, "days by which paired dates may differ"),
@@ -38,12 +41,15 @@ SETTINGS = {
     "history_dir": (str, "folder of the KPI history"),
     "invoice_days": (int, "days after the BL date by which a cargo should be invoiced"),
     "sheet": (str, "the one sheet to read from each workbook"),
+    "sheet_prefixes": (lambda text: text.split(","), "name prefixes of the sheets to read, separated by commas"),
     "sla_days": (int, "days within which a complaint should be closed"),
+    "split_by_folder": (bool, "give each folder its own directory in every table"),
     "start": (date.fromisoformat, "first BL date in scope, as yyyy-MM-dd"),
     "tolerance": (float, "amount up to which a difference counts as nothing"),
     "tolerance_days": (int, "days by which the BL dates of a claim and a note may differ"),
     "tolerance_pct": (float, "percentage of the left amount up to which a gap counts as nothing"),
     "warn_days": (int, "days ahead of expiry at which a letter of credit is flagged"),
+    "with_dossiers": (bool, "also write each claim with all the text of its lines and notes"),
 }
 
 # All other options are text, mostly paths; those not described here name an input table.
@@ -82,7 +88,8 @@ def _parser() -> ArgumentParser:
         for option in f"{required} out {optional}".split():
             parse, meaning = SETTINGS.get(option, (str, _MEANINGS.get(option, "input table")))
             flag = "--" + option.replace("_", "-")
-            job.add_argument(flag, type=parse, help=meaning, required=option not in optional.split())
+            kind = {"action": BooleanOptionalAction} if parse is bool else {"type": parse}
+            job.add_argument(flag, **kind, help=meaning, required=option not in optional.split())
         return job
 
     command(
@@ -90,10 +97,10 @@ def _parser() -> ArgumentParser:
         "run every module that the files of each folder allow",
         _on_files(run_folders),
         "inputs as_of",
-        "start families alert_days history_dir config",
+        "start families alert_days history_dir split_by_folder config",
     )
-    command("detect", "tell what each file is", _on_files(intake.run_detection), "inputs", "config")
-    command("ingest", "extract the cells of files", _on_files(intake.run_ingest), "inputs", "sheet")
+    command("detect", "tell what each file is", _on_files(intake.run_detection), "inputs", "by_keywords config")
+    command("ingest", "extract the cells of files", _on_files(intake.run_ingest), "inputs", "sheet sheet_prefixes")
     command("profile", "describe unknown files", _on_files(intake.run_file_profile), "inputs")
     command("land", "load recognised sheets into typed tables", _on_files(intake.run_landing), "inputs", "config")
 
@@ -102,10 +109,9 @@ def _parser() -> ArgumentParser:
         "reconcile claim trackers with the ledger",
         _reconcile,
         "ledger",
-        "start tolerance_days families config",
+        "start tolerance_days families with_dossiers config",
     )
     reconcile.add_argument("--tracker", action="append", required=True, help="once per file, the master first")
-    reconcile.add_argument("--dossiers", action="store_true", help="also write each claim with all its source text")
     command("figures", "publish a reconciliation's figures as JSON", _figures, "reconciliation ledger", "as_of config")
     command(
         "leakage",
@@ -132,12 +138,14 @@ def _parser() -> ArgumentParser:
     command("laytime", "recompute demurrage and despatch", laytime, "calls", "despatch_ratio config")
 
     compare = command(
-        "compare", "reconcile any two tables", _compare, "left right", "date_tolerance date_key tolerance tolerance_pct"
+        "compare",
+        "reconcile any two tables",
+        _compare,
+        "left right",
+        "date_tolerance date_key tolerance tolerance_pct absolute collapse",
     )
     compare.add_argument("--key", action="append", required=True, help="LEFT=RIGHT, once per key")
     compare.add_argument("--amount", action="append", default=[], help="LEFT=RIGHT, once per amount")
-    compare.add_argument("--absolute", action="store_true", help="ignore the signs of amounts")
-    compare.add_argument("--row-by-row", action="store_true", help="do not add up the rows of a key")
 
     dashboard = command("dashboard", "consolidate module summaries", _dashboard, "month", "history_dir")
     dashboard.add_argument("--summary", action="append", required=True, help="once per module")
@@ -160,7 +168,7 @@ def _reconcile(spark: SparkSession, args: Namespace, settings: dict) -> TableFol
     config = Config.load(args.config)
     prefixes = config.family(args.families or DEFAULT_FAMILY).sheet_prefixes
     trackers = [read_tracker(spark, path, prefixes, config) for path in args.tracker]
-    return run_reconciliation(read_any(spark, args.ledger), trackers, args.out, with_dossiers=args.dossiers, **settings)
+    return run_reconciliation(read_any(spark, args.ledger), trackers, args.out, **settings)
 
 
 def _figures(spark: SparkSession, args: Namespace, settings: dict) -> TableFolder:
@@ -176,8 +184,7 @@ def _compare(spark: SparkSession, args: Namespace, settings: dict) -> TableFolde
     def pairs(specs: list[str]) -> dict[str, tuple[str, str]]:
         return {left: (left, right or left) for left, _, right in (spec.partition("=") for spec in specs)}
 
-    flags = {"collapse": not args.row_by_row, "absolute": args.absolute}
-    how = Comparison(pairs(args.key), pairs(args.amount), **flags, **settings)
+    how = Comparison(pairs(args.key), pairs(args.amount), **settings)
     return run_comparison(read_any(spark, args.left), read_any(spark, args.right), how, args.out)
 
 

@@ -22,7 +22,7 @@ from quaybook.relational.frames import stack
 from quaybook.session import concurrently
 from quaybook.sources.tables import input_table, optional_table
 from quaybook.storage.folders import TableFolder
-from quaybook.storage.scratch import scratch
+from quaybook.storage.scratch import checkpoint, scratch
 
 TREND_MONTHS = ("2026-05", "2026-06", "2026-07", "2026-08")
 
@@ -56,14 +56,18 @@ def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What needs attention across all modules, with the number of cases."""
-    cargoes = order_to_cash.track_cargoes(*sales_cycle(spark, data_dir), DEFAULT_AS_OF)
-    alerts = {
-        "CLAIMS": dashboard.control_alerts(integrity_controls(spark, data_dir)),
-        "ORDER_TO_CASH": dashboard.cargo_alerts(cargoes),
-        "LC": dashboard.letter_alerts(monitored_letters(spark, data_dir)),
-        "COMPLAINTS": dashboard.complaint_alerts(assessed_complaints(spark, data_dir)),
-        "AGING": dashboard.dunning_alerts(aged_items(spark, data_dir)),
-    }
+
+    def cargoes() -> DataFrame:
+        return order_to_cash.track_cargoes(*sales_cycle(spark, data_dir), DEFAULT_AS_OF)
+
+    alerts = concurrently(
+        spark,
+        CLAIMS=lambda: checkpoint(dashboard.control_alerts(integrity_controls(spark, data_dir))),
+        ORDER_TO_CASH=lambda: checkpoint(dashboard.cargo_alerts(cargoes())),
+        LC=lambda: checkpoint(dashboard.letter_alerts(monitored_letters(spark, data_dir))),
+        COMPLAINTS=lambda: checkpoint(dashboard.complaint_alerts(assessed_complaints(spark, data_dir))),
+        AGING=lambda: checkpoint(dashboard.dunning_alerts(aged_items(spark, data_dir))),
+    )
     return stack(*(rows.selectExpr(f"'{domain}' AS domain_name", "*") for domain, rows in alerts.items()))
 
 

@@ -35,7 +35,7 @@ def test_reconcile_a_workbook_and_a_csv_tracker_with_a_csv_ledger(run, tmp_path)
     (tmp_path / "regional.csv").write_text("\n".join(regional))
 
     trackers = "--tracker {}/master.xlsx --tracker {}/regional.csv"
-    out = run(f"reconcile --ledger {{}}/ledger.csv {trackers} --tolerance-days 4 --dossiers --out {{}}/claims")
+    out = run(f"reconcile --ledger {{}}/ledger.csv {trackers} --tolerance-days 4 --with-dossiers --out {{}}/claims")
     assert by_key(out["claim_reconciliation"], "vessel_key", "line_count", "match_method", "collected") == {
         "ALPHA": (1, "NEAR", 600),
         "BETA": (1, "VESSEL_ABSENT", 0),
@@ -95,9 +95,10 @@ def test_a_configured_family_runs_through_leakage_and_figures(run, tmp_path):
 
 def test_compare(run, tmp_path):
     (tmp_path / "ledger.csv").write_text(LEDGER)
-    (tmp_path / "bank.csv").write_text("Navire,Day\nalpha,2025-06-03")
-    out = run("compare --left {}/bank.csv --right {}/ledger.csv --key Navire --out {}/compared")
-    assert only(out["counts"])["pairs"] == 1
+    (tmp_path / "bank.csv").write_text("Ship\nalpha\nALPHA")
+    line = "compare --left {}/bank.csv --right {}/ledger.csv --key Ship=Navire --out {}/compared"
+    assert only(run(line)["counts"])["pairs"] == 1
+    assert only(run(line + " --no-collapse")["counts"])["pairs"] == 2
 
 
 def test_a_faulty_input_ends_in_a_message(run, tmp_path, capsys):
