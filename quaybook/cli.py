@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.config import DEFAULT_FAMILY, Config, ConfigError
+from quaybook.config import DEFAULT_FAMILY, Config
+from quaybook.errors import ConfigError, InputError
 from quaybook.operators.comparison import Comparison
 from quaybook.plans import intake, modules
 from quaybook.plans.comparison import run_comparison
@@ -20,7 +21,7 @@ from quaybook.plans.leakage import run_leakage
 from quaybook.plans.reconciliation import run_reconciliation
 from quaybook.plans.report_figures import run_report_figures
 from quaybook.session import build_session
-from quaybook.sources.tables import InputError, read_any, read_tracker
+from quaybook.sources.tables import read_any, read_tracker
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import latest
 

@@ -9,6 +9,7 @@ from datetime import date
 from os import PathLike
 from pathlib import Path
 
+from quaybook.errors import ConfigError
 from quaybook.layouts import LAYOUTS, Layout
 
 # The first bill-of-lading date in scope, and the reporting day where neither caller nor ledger gives one.
@@ -22,10 +23,6 @@ DEFAULT_FAMILY = "demdesp"
 ALL_FAMILIES = "all"
 
 
-class ConfigError(ValueError):
-    """A setting or parameter names something that does not exist, or has the wrong form."""
-
-
 @dataclass(frozen=True)
 class Family:
     """Claims kept on sheets with certain name prefixes.

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from quaybook.config import DEFAULT_FAMILY, DEFAULT_START, Config, ConfigError, Family
+from quaybook.config import DEFAULT_FAMILY, DEFAULT_START, Config, Family
+from quaybook.errors import ConfigError
 
 
 @dataclass(frozen=True)

@@ -9,15 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType
 
-from quaybook.config import ConfigError
+from quaybook.errors import ConfigError, InputError
 from quaybook.functions.keys import as_text, match_key
 from quaybook.functions.money import MONEY, parse_amount, within_tolerance
 from quaybook.functions.sql import any_of, first_match, quoted
 from quaybook.functions.text import clean_text
 from quaybook.operators import day_pairing
-from quaybook.relational.frames import DESK, aggregate, derive, desk, join, lookup, own_columns, project, spread, stack
+from quaybook.relational.frames import aggregate, derive, join, lookup, own_columns, project, spread, stack
 from quaybook.relational.ranking import numbered
-from quaybook.sources.tables import InputError, with_row_id
+from quaybook.sources.tables import with_row_id
 from quaybook.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(day_pairing)
@@ -86,8 +86,6 @@ def compare_tables(left: DataFrame, right: DataFrame, how: Comparison) -> DataFr
     The status is MATCHED, MATCHED_NEAR, LEFT_ONLY or RIGHT_ONLY. Columns other than the keys are
     prefixed with ``left_`` and ``right_``. Blank keys match each other.
     """
-    if desk(left) != desk(right):
-        raise InputError(f"A column named {DESK!r} tells desks apart, so both tables or neither must have one")
     left, right = _side(left, "left", how), _side(right, "right", how)
     date_key = how.date_key or (_first_date_key(left, list(how.keys)) if how.date_tolerance else None)
     matched = _match_equal_keys(left, right, how)

@@ -9,6 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from quaybook.errors import InputError
 from quaybook.functions.dates import DAY_FIRST, leading_iso_date
 from quaybook.functions.money import percentage
 from quaybook.functions.sql import array, first_match, literal, quoted
@@ -17,7 +18,7 @@ from quaybook.relational.frames import aggregate, derive, over, project, stack
 from quaybook.relational.ranking import top
 from quaybook.relational.summaries import fixed_rows, with_groups
 from quaybook.sources.inbox import cells
-from quaybook.sources.tables import InputError, with_row_id
+from quaybook.sources.tables import with_row_id
 
 SHEET_COLUMN = ["file_id", "sheet_pos", "col_no"]
 

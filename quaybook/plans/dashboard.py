@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.config import ConfigError
+from quaybook.errors import ConfigError
 from quaybook.functions.money import MONEY_SUM
 from quaybook.functions.sql import first_match, is_among, literal
 from quaybook.functions.text import matches

@@ -42,7 +42,7 @@ def run_order_to_cash(
     with publish(orders.sparkSession, out_dir) as out:
         tracked = order_to_cash.track_cargoes(orders, deliveries, invoices, payments, as_of, invoice_days)
         cargoes = out.save("order_to_cash", tracked)
-        summary = checkpoint(order_to_cash.cargo_summary(cargoes))
+        summary = _computed(order_to_cash.cargo_summary(cargoes), with_reports)
         document = summary_document(
             "ORDER_TO_CASH",
             {"as_of": as_of, "invoice_days": invoice_days},
@@ -102,7 +102,7 @@ def run_lc_monitoring(
     register = _main_input(register, "credit_letters", config)
     with publish(register.sparkSession, out_dir) as out:
         letters = out.save("lc_monitoring", credit_letters.lc_alerts(register, as_of, warn_days))
-        summary = checkpoint(credit_letters.lc_summary(letters))
+        summary = _computed(credit_letters.lc_summary(letters), with_reports)
         document = summary_document(
             "LC",
             {"as_of": as_of, "warn_days": warn_days},
@@ -126,14 +126,20 @@ def run_complaint_sla(
     register = _main_input(register, "complaints", config)
     with publish(register.sparkSession, out_dir) as out:
         assessed = out.save("complaint_sla", complaints.assess_complaints(register, as_of, sla_days))
-        summary = out.save("complaint_summary", complaints.complaint_summary(assessed))
+        summary = _computed(complaints.complaint_summary(assessed), with_reports)
         document = summary_document(
             "COMPLAINTS",
             {"as_of": as_of, "sla_days": sla_days},
             {"figures": total_row(summary)},
             {"alerts": dashboard.complaint_alerts(assessed), "breakdowns": _by(summary, "AGE_BUCKET")},
         )
-        _finish(out, document, with_reports, sla_breaches=lambda: complaints.sla_breaches(assessed))
+        _finish(
+            out,
+            document,
+            with_reports,
+            complaint_summary=lambda: summary,
+            sla_breaches=lambda: complaints.sla_breaches(assessed),
+        )
     return out
 
 
@@ -160,6 +166,11 @@ def _main_input(table: DataFrame, layout: str, config: ConfigSource) -> DataFram
     return spread(conform(table, layout, config), "row_id", kilobytes_per_task=500)
 
 
+def _computed(summary: DataFrame, with_reports: bool) -> DataFrame:
+    """A breakdown, computed once for all its readers. Only the reports show its costliest part, the clients."""
+    return checkpoint(summary if with_reports else summary.where("dimension <> 'CLIENT'"))
+
+
 def _by(summary: DataFrame, *dimensions: str) -> DataFrame:
     return summary.where(is_among("dimension", dimensions))
 

@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quaybook.errors import InputError
 from quaybook.functions.sql import literal, quoted
 from quaybook.storage.files import Location
 
@@ -20,6 +21,9 @@ DESK = "folder"
 # About the size of a Parquet row group, below which a scan cannot be divided.
 _KILOBYTES_PER_SPLIT = 16_000
 
+# From this many files on, an input counts as large without its size being asked for.
+_MANY_FILES = 32
+
 
 def desk(table: DataFrame) -> list[str]:
     """The columns that tell desks apart: none if the table is a single desk's."""
@@ -59,7 +63,7 @@ def stack(*tables: DataFrame) -> DataFrame:
 
 def join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A plain equi-join, for keys that repeat little on either side."""
-    return left.join(right, [*desk(left), *keys], how)
+    return left.join(right, [*_shared_desk(left, right), *keys], how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -68,7 +72,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     Null-safe keys also give the table an exchange of its own when it has just been grouped on them.
     Only then can adaptive execution split a hot key's rows over many tasks.
     """
-    copies = {key: f"_lookup_{position}" for position, key in enumerate([*desk(rows), *keys])}
+    copies = {key: f"_lookup_{position}" for position, key in enumerate([*_shared_desk(rows, table), *keys])}
     condition = " AND ".join(f"{quoted(key)} <=> {copy}" for key, copy in copies.items())
     return rows.join(table.withColumnsRenamed(copies), F.expr(condition), how).drop(*copies.values())
 
@@ -100,8 +104,9 @@ def spread(table: DataFrame, unique_key: str, kilobytes_per_task: int) -> DataFr
     Anything large is split by its scan already, and is left alone.
     """
     spark = table.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, [] if table.isStreaming else table.inputFiles()
-    if len(files) >= cores:
+    # The list stays in the JVM, where counting it is one call however many files there are.
+    cores, files = spark.sparkContext.defaultParallelism, [] if table.isStreaming else table._jdf.inputFiles()
+    if len(files) >= min(cores, _MANY_FILES):
         return table
     kilobytes = sum(Location(spark, unquote(file)).size() for file in files) // 1024
     tasks = min(cores, kilobytes // kilobytes_per_task)
@@ -109,5 +114,11 @@ def spread(table: DataFrame, unique_key: str, kilobytes_per_task: int) -> DataFr
     return table.repartition(tasks, unique_key) if is_worth_it else table
 
 
+def _shared_desk(left: DataFrame, right: DataFrame) -> list[str]:
+    if desk(left) != desk(right):
+        raise InputError(f"A column named {DESK!r} tells desks apart, so all inputs or none must have one")
+    return desk(left)
+
+
 def _aliased(expressions: dict[str, str]) -> list[str]:
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField
 
 from quaybook.config import Config, ConfigSource
+from quaybook.errors import InputError
 from quaybook.functions.keys import as_text
 from quaybook.functions.sql import quoted
 from quaybook.functions.text import clean_text
@@ -23,10 +24,6 @@ _ORIGIN_COLUMNS = ("row_id", "file_rank", "sheet")
 _WORKBOOK_PATH = re.compile(r"(.+\.xls[xm]?)(?::(.+))?", re.IGNORECASE)
 
 
-class InputError(ValueError):
-    """An input lacks something that the job cannot do without."""
-
-
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``<data_dir>/<name>.parquet``, as it is."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -5,14 +5,13 @@ from datetime import date
 
 import pytest
 
-from quaybook.config import ConfigError
+from quaybook.errors import ConfigError, InputError
 from quaybook.operators.claims.reconciliation import claim_table, reconcile
 from quaybook.plans.leakage import run_leakage
 from quaybook.plans.reconciliation import refresh_reconciliation, run_reconciliation, stored_reconciliation
 from quaybook.plans.report_figures import run_report_figures
 from quaybook.queries import sql
 from quaybook.queries.claims import report_figures_json
-from quaybook.sources.tables import InputError
 from quaybook.storage.releases import latest, published
 from tests.support import build
 from tests.support.compare import assert_same_rows, by_key, database, only, rows, run_sql, values

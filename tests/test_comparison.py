@@ -3,9 +3,9 @@ from datetime import date, timedelta
 
 import pytest
 
+from quaybook.errors import InputError
 from quaybook.operators.comparison import Comparison, compare_tables
 from quaybook.plans.comparison import run_comparison
-from quaybook.sources.tables import InputError
 from tests.support.build import frame
 from tests.support.compare import by_key, only, values
 

@@ -2,7 +2,8 @@ import json
 
 import pytest
 
-from quaybook.config import DIRECTION_RULES, FAMILIES, Config, ConfigError
+from quaybook.config import DIRECTION_RULES, FAMILIES, Config
+from quaybook.errors import ConfigError
 
 
 def test_a_file_changes_only_what_it_names(tmp_path):

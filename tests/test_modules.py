@@ -5,9 +5,9 @@ from decimal import Decimal
 
 import pytest
 
+from quaybook.errors import InputError
 from quaybook.operators import laytime, order_to_cash, receivables
 from quaybook.plans import modules
-from quaybook.sources.tables import InputError
 from tests.support.build import AS_OF, days_ago, table
 from tests.support.compare import by_key, only, values
 

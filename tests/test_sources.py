@@ -5,10 +5,11 @@ from decimal import Decimal
 import pytest
 
 from quaybook.config import Config
+from quaybook.errors import InputError
 from quaybook.layouts import LAYOUTS
 from quaybook.plans import intake
 from quaybook.sources import headers, inbox
-from quaybook.sources.tables import InputError, conform, read_any, read_tracker
+from quaybook.sources.tables import conform, read_any, read_tracker
 from tests.support import build
 from tests.support.build import frame, workbook
 from tests.support.compare import by_key, only, rows, values
