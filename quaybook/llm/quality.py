@@ -1,8 +1,9 @@
 """A quality classifier that asks which of two Zstandard dictionaries compresses a text better.
 
 One dictionary is built from good text and one from bad. A text is compressed with each, in pieces so that its end
-counts as much as its start. The bytes that the good dictionary saves, per byte of text, go through a logistic
-curve fitted on labelled texts that neither dictionary has seen (Platt, 1999).
+counts as much as its start. The bytes that the good dictionary saves, as a share of the compressed size, go through
+a logistic curve fitted on labelled texts that neither dictionary has seen (Platt, 1999). No dictionary saves much on
+a very short or very repetitive text, so the curve is allowed to shift with those two.
 """
 
 import zlib
@@ -28,7 +29,7 @@ _PIECE_BYTES = 512
 # A text of this length is judged half on its own bytes, and half on what is usual for short texts.
 _HALF_TRUST_BYTES = 64
 # With nothing to learn from, every text scores 0.9, so that a filter drops none.
-_UNINFORMED = (0.0, 0.0, float(np.log(9)))
+_UNINFORMED = (0.0, 0.0, 0.0, float(np.log(9)))
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,11 @@ class QualityModel:
         return sigmoid((self.features(texts) * self.coefficients).sum(axis=1))
 
     def features(self, texts: list[bytes]) -> np.ndarray:
-        """Per text: the percentage of its bytes that the good dictionary saves, its shortness, and a constant."""
-        saved = _compressed_sizes(texts, self.bad) - _compressed_sizes(texts, self.good)
+        """Per text: the percentage that the good dictionary saves; its redundancy and shortness; and a constant."""
+        good, bad = _compressed_sizes(texts, self.good), _compressed_sizes(texts, self.bad)
         lengths = np.array([len(text) for text in texts], float) + _HALF_TRUST_BYTES
-        return np.column_stack([100 * saved / lengths, _HALF_TRUST_BYTES / lengths, np.ones(len(texts))])
+        saving, redundancy = (bad - good) / (good + _HALF_TRUST_BYTES), 1 - np.minimum(good, bad) / lengths
+        return np.column_stack([100 * saving, 10 * redundancy, _HALF_TRUST_BYTES / lengths, np.ones(len(texts))])
 
 
 def fit_quality_model(
@@ -57,10 +59,12 @@ def fit_quality_model(
 
     The sample is bounded: at most ``excerpt_bytes`` from each of at most twice ``sample_per_class`` documents.
     Labels that are null, have another value or name no document are ignored; an id labelled both ways counts for
-    both. With only one kind of label, or too few to hold some out, all texts get about the share of good labels.
+    both. With too few labels to hold some of each kind out, no dictionaries are built, and the score rests on the
+    share of good labels; without any label it is 0.9.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    chosen = store(bounded_sample(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "quality", sample_per_class))
+    known = labels.select("doc_id", F.col("quality").try_cast("int")).where("quality IN (0, 1)").distinct()
+    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = store(bounded_sample(present, "quality", sample_per_class))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     sample = texts.groupBy(*chosen.columns).agg(F.min(excerpt(F.col("text"), excerpt_bytes)).alias("text")).collect()
     examples = sorted((zlib.crc32(row["text"]), bytes(row["text"]), row["quality"]) for row in sample)
@@ -69,7 +73,8 @@ def fit_quality_model(
     building = [(text, quality) for checksum, text, quality in examples if checksum % 2]
     held_out = [(text, quality) for checksum, text, quality in examples if not checksum % 2]
     if all(len({quality for _, quality in side}) == 2 for side in (building, held_out)):
-        good, bad = (_dictionary([text for text, quality in building if quality == label]) for label in (1, 0))
+        neutral = _lines(building + held_out, 0) & _lines(building + held_out, 1)
+        good, bad = (_dictionary([text for text, quality in building if quality == label], neutral) for label in (1, 0))
     else:
         good, bad, held_out = b"", b"", building + held_out
     features = QualityModel(good, bad).features([text for text, _ in held_out])
@@ -98,7 +103,13 @@ def _calibration(features: np.ndarray, qualities: list[int], class_sizes: dict[i
     return tuple(fit_logistic(features, targets, weights, np.array(_UNINFORMED), 0.01).tolist())
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
+def _lines(examples: list[tuple[bytes, int]], label: int) -> set[bytes]:
+    return {line for text, quality in examples if quality == label for line in text.split(b"\n")}
+
+
+def _dictionary(texts: list[bytes], neutral_lines: set[bytes]) -> bytes:
+    """Lines that good and bad texts share, such as licences, are left out: they would favour one side by chance."""
+    texts = [b"\n".join(line for line in text.split(b"\n") if line not in neutral_lines) for text in texts]
     try:
         pieces = [piece for text in texts for piece in _pieces(text)]
         return zstandard.train_dictionary(_DICTIONARY_BYTES, pieces, k=200, d=6, level=_LEVEL).as_bytes()

@@ -23,7 +23,8 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, data_dir
 
 def test_the_whole_text_counts_and_partitioning_does_not(spark):
     texts = [junk(seed, 150) if seed % 4 == 0 else prose(seed, 150) for seed in range(200)]
-    labels = spark.createDataFrame([*((seed, int(seed % 4 > 0)) for seed in range(200)), (1, None), (None, 1), (999, 0)], LABELS)
+    known = [(seed, int(seed % 4 > 0)) for seed in range(200)]
+    labels = spark.createDataFrame([*known, (1, None), (None, 1), (999, 0)], LABELS)
     model = fit_quality_model(documents(spark, texts), labels, sample_per_class=40)
     assert model == fit_quality_model(documents(spark, texts, 1), labels.repartition(5), sample_per_class=40)
     probes = [prose(900, 50_000), f"{prose(901, 300)} {junk(902, 20_000)}", "", None]
@@ -32,10 +33,10 @@ def test_the_whole_text_counts_and_partitioning_does_not(spark):
     assert scored[2] == scored[3] and 0 <= scored[2][0] <= 1
 
 
-@pytest.mark.parametrize("labels, predicted", [([], 1), ([(at, 1) for at in range(6)], 1), ([(at, 0) for at in range(6)], 0)])
+@pytest.mark.parametrize("labels, predicted", [([], 1), ([1] * 6, 1), ([0] * 6, 0)])
 def test_without_both_kinds_of_label_all_texts_fare_alike(spark, labels, predicted):
     docs = documents(spark, [*(prose(seed, 40) for seed in range(5)), None, junk(0, 4000)])
-    model = fit_quality_model(docs, spark.createDataFrame(labels, LABELS))
+    model = fit_quality_model(docs, spark.createDataFrame(list(enumerate(labels)), LABELS))
     assert set(by_id(score_quality(docs, model), "predicted").values()) == {predicted}
 
 
