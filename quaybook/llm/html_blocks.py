@@ -25,6 +25,8 @@ _FURNITURE = {
 }
 _ARTICLE = {*"article articlebody content entry main post prose story".split()}
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Beyond any code point, and possibly beyond the digits that Python will convert.
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{64,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,7 +52,7 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The elements and blocks of a page, in page order. Unclosed and stray tags are tolerated."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_block()
     return reader.elements, reader.blocks
@@ -66,16 +68,17 @@ class _BlockReader(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         values = dict(attrs)
+        is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style") or "") is not None
         if self._unseen_depth:
             self._unseen_depth += tag == self._unseen_tag
         elif tag in _VOID:
             self._parts.append(" " if tag in ("br", "hr") else "")
-        elif tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style") or ""):
+        elif tag in _UNSEEN or (is_hidden and tag in _INLINE):
             self._unseen_tag, self._unseen_depth = tag, 1
         elif tag in _INLINE:
             self._in_link |= tag == "a" and "href" in values
         else:
-            self._open(tag, " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop")))
+            self._open(tag, " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop")), is_hidden)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen_depth:
@@ -101,12 +104,12 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, self._current, min(1.0, self._linked / len(text))))
         self._parts, self._linked = [], 0
 
-    def _open(self, tag: str, names: str) -> None:
+    def _open(self, tag: str, names: str, is_hidden: bool) -> None:
         self.end_block()
         while (open_tag := self.elements[self._current].tag) == "p" or open_tag in _ENDS.get(tag, ()):
             self._close()
         words = {tag} if tag in ("html", "body") else {tag, *map(str.lower, _NAME_WORDS.findall(names))}
-        self.elements.append(Element(tag, self._current, bool(words & _FURNITURE), bool(words & _ARTICLE)))
+        self.elements.append(Element(tag, self._current, is_hidden or bool(words & _FURNITURE), bool(words & _ARTICLE)))
         self._current = len(self.elements) - 1
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 

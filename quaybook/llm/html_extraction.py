@@ -9,6 +9,7 @@ goes with its menu.
 
 from collections.abc import Iterator
 from math import log1p
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,14 @@ from quaybook.llm.logistic import fit_logistic
 from quaybook.llm.min_cut import source_side
 from quaybook.llm.tables import bounded_sample, store, uniform
 
-# Log-odds of content: a constant, then per log of a block's words, its share of link text, and a closing full stop.
-TEXT_WEIGHTS = (-2.0, 0.8, -3.0, 0.7)
+# Log-odds of content: a constant, then per log of a block's words, a closing full stop, and its share of link text.
+TEXT_WEIGHTS = (-2.0, 0.8, 0.7, -3.5)
 SAMPLE_PAGES = 1000
 SAMPLE_BLOCKS_PER_CLASS = 10_000
 
-# Log-odds of content by a block's place, and the most that its text can say against them.
-_IN_FURNITURE, _ELSEWHERE, _IN_BODY = -12.0, -4.0, 4.0
-_MAX_TEXT_ODDS = 3.0
+# Log-odds of content by a block's place, and the most that its wording and its links can say against them.
+_IN_FURNITURE, _ELSEWHERE, _IN_BODY = -8.0, -3.5, 3.0
+_MAX_WORDING_ODDS, _MAX_LINK_ODDS = 2.5, 3.5
 # The costs of parting consecutive blocks, and blocks with the same parent or grandparent element.
 _ADJACENT, _BY_ANCESTOR = 0.2, (1.5, 0.3)
 _CAPACITY_UNITS = 100
@@ -43,14 +44,19 @@ def fit_text_weights(
     """Adapt ``TEXT_WEIGHTS`` to a crawl, from the blocks whose markup says whether they are content.
 
     The sample is bounded: at most twice ``blocks_per_class`` blocks, out of about ``sample_pages`` pages. Without
-    such blocks the weights stay as they are.
+    such blocks the weights stay as they are. Links within an article may be either, so they teach nothing.
     """
 
     def marked_blocks(htmls: pa.Array) -> list[tuple]:
         results = []
         for elements, blocks in map(read_blocks, as_strings(htmls)):
             places = zip(blocks, _place_odds(elements, blocks))
-            results.append(([(int(odds > 0), _text_features(block)) for block, odds in places if odds in (_IN_FURNITURE, _IN_BODY)],))
+            marked = [
+                (int(odds > 0), _text_features(block))
+                for block, odds in places
+                if odds == _IN_FURNITURE or (odds == _IN_BODY and block.link_share < 0.5)
+            ]
+            results.append((marked,))
         return results
 
     chosen = pages.select("html").where(uniform("html") * pages.count() <= sample_pages)
@@ -61,7 +67,9 @@ def fit_text_weights(
     return tuple(fit_logistic(features, labels, np.ones(len(labels)), np.array(TEXT_WEIGHTS), 20).round(6).tolist())
 
 
-def extract_main_text(pages: DataFrame, text_weights: tuple[float, ...] = TEXT_WEIGHTS, separator: str = " ") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, text_weights: tuple[float, ...] = TEXT_WEIGHTS, separator: str = " "
+) -> DataFrame:
     """Add ``text``: the content blocks of each page's ``html``, in page order, joined by ``separator``.
 
     Character references are decoded, and white space within a block becomes one space. A page that is null, empty
@@ -77,14 +85,15 @@ def extract_main_text(pages: DataFrame, text_weights: tuple[float, ...] = TEXT_W
 def _content(elements: list[Element], blocks: list[Block], text_weights: tuple[float, ...]) -> Iterator[str]:
     gains = []
     for block, place_odds in zip(blocks, _place_odds(elements, blocks)):
-        text_odds = sum(weight * feature for weight, feature in zip(text_weights, _text_features(block)))
-        gains.append(round(_CAPACITY_UNITS * (place_odds + max(-_MAX_TEXT_ODDS, min(text_odds, _MAX_TEXT_ODDS)))))
+        *wording, links = map(mul, text_weights, _text_features(block))
+        text_odds = max(-_MAX_WORDING_ODDS, min(sum(wording), _MAX_WORDING_ODDS)) + max(links, -_MAX_LINK_ODDS)
+        gains.append(round(_CAPACITY_UNITS * (place_odds + text_odds)))
     edges = ((left, right, round(_CAPACITY_UNITS * cost)) for left, right, cost in _smoothness(elements, blocks))
     return (block.text for block, is_content in zip(blocks, source_side(gains, edges)) if is_content)
 
 
 def _text_features(block: Block) -> tuple[float, ...]:
-    return 1.0, log1p(len(block.text) / 6), block.link_share, float(block.text[-1] in ".!?。！？")
+    return 1.0, log1p(len(block.text) / 6), float(block.text[-1] in ".!?。！？"), block.link_share
 
 
 def _smoothness(elements: list[Element], blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
@@ -128,14 +137,19 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
 def _body(elements: list[Element], blocks: list[Block]) -> int:
     """The element that holds the article, or 0 if the page has none.
 
-    Of the containers with over half of the prose, it is the innermost article element; failing that, the innermost
-    that is named like an article or holds the headline too; failing that, the innermost of all.
+    Only the prose in article elements counts; failing any, that in elements named like an article; failing that,
+    all. Of the containers with over half of it, an article element is best, then one with the headline, then the
+    innermost.
     """
-    prose = _totals(elements, ((block.element, _prose(block)) for block in blocks))
+    evidence = [0]
+    for element in elements[1:]:
+        evidence.append(max(evidence[element.parent], element.is_article + (element.tag == "article")))
+    best = max((evidence[block.element] for block in blocks if _prose(block)), default=0)
+    prose = _totals(elements, ((block.element, _prose(block)) for block in blocks if evidence[block.element] == best))
     counts = _totals(elements, ((block.element, 1) for block in blocks))
     headlines = _totals(elements, ((block.element, 1) for block in blocks if elements[block.element].tag == "h1"))
     candidates = (
-        (element.tag == "article", element.is_article and headlines[at] > 0, element.is_article, headlines[at] > 0, at)
+        (element.tag == "article", element.is_article, headlines[at] > 0, at)
         for at, element in enumerate(elements)
         if 2 * prose[at] > prose[0] and element.tag not in _TEXT_TAGS and element.tag not in ("", "html", "body")
         if counts[at] > 1 or element.is_article

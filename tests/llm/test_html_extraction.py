@@ -17,15 +17,20 @@ ONE, TWO, OTHER = (prose(seed, 40) + "." for seed in range(3))
 STORY = f"<h1>Big news</h1><p>{ONE}<h2>More</h2><p>{TWO}</p><p>End"
 TEXT = f"Big news {ONE} More {TWO} End"
 MENU = "<ul>" + "<li><a href=/x>Some section</a>" * 6 + "</ul>"
+SCRAPS = [*"<>/![]-&#;='\" x", "<p", "<a href", "<li>", "</", "<script>", "<![", "&#x", "9" * 5000]
 PAGES = {
-    f"<title>T</title><script>a='</p>'</script><header>{OTHER}</header><nav>{MENU}</nav><article>{STORY}</article>": TEXT,
+    f"<title>T</title><script>a='</p>'</script><header>{OTHER}</header><nav>{MENU}</nav><article>{STORY}": TEXT,
     f"<div><div>{MENU}</div><div>We use cookies.</div><div>{STORY}</div><div>{MENU}</div><div>© Us</div></div>": TEXT,
-    f"<main><article>{STORY}</article><section id=comments>{f'<article><p>{OTHER}</article>' * 9}</section></main>": TEXT,
-    f"<body class=nav-open><form><div class='page has-sidebar'><div>{STORY}</div><aside>{OTHER}</aside></div></form>": TEXT,
-    f"<article><p>{ONE}<div class=adSlot>{OTHER}</div><p hidden>{OTHER}</p><p>{TWO}<form>{OTHER}</form>": f"{ONE} {TWO}",
+    f"<main><article>{STORY}</article><section id=comments>{f'<article><p>{OTHER}</article>' * 9}</section>": TEXT,
+    f"<body class=nav-open><form><div class='page has-sidebar'><div>{STORY}</div><aside>{OTHER}</aside>": TEXT,
+    f"<article><p>{ONE}<div class=adSlot>{OTHER}</div><p hidden>{OTHER}</p><p>{TWO}<form>{OTHER}": f"{ONE} {TWO}",
     f"<table><tr><td>{MENU}<td>{STORY}<td>Buy now</table>": TEXT,
     f"<article><p>{ONE}<p><a href=/y>a link</a><ul><li>x<li>y</ul><p>{TWO}</article>": f"{ONE} a link x y {TWO}",
-    "<article><p> caf&eacute; &amp;lt; <b>bo</b>ld<br>next\n\tline &#x1F600;<!-- no --></article>": "café &lt; bold next line 😀",
+    f"<article><p>{ONE}</p><div>{MENU}</div><p>{TWO}</article>": f"{ONE} {TWO}",
+    f"<article><h1>Brief</h1><p>Yes.<p>No.</article><div>{f'<p>{OTHER}' * 3}</div>": "Brief Yes. No.",
+    f"<article><p style='display: none'>{OTHER}<p>&#{'9' * 5000}; {ONE}": f"\ufffd {ONE}",
+    "<article><p> caf&eacute; &amp;lt; &#x1F600;<!-- no --></article>": "café &lt; 😀",
+    "<article><p><b>bo</b>ld<br>next\n\tline </article>": "bold next line",
     "<div>" * 5000 + f"<p>{ONE}</p>" * 3000: " ".join([ONE] * 3000),
     f"<![bogus]></b></div>{ONE}": ONE,
     f"<nav>{MENU}</nav><footer>{OTHER}</footer>": "",
@@ -43,7 +48,7 @@ def test_the_cut_is_the_best_of_all_labellings(gains, edges):
     assert tuple(source_side(gains, edges)) == max(product([False, True], repeat=6), key=worth)
 
 
-@given(st.lists(st.sampled_from([*"<>/![]-&#;='\" x", "<p", "<a href", "<li>", "</", "<script>", "<![", "&#x", "9" * 5000])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_can_be_read(parts):
     elements, blocks = read_blocks("".join(parts))
     assert all(block.text and block.element < len(elements) for block in blocks)
