@@ -7,6 +7,7 @@ identifier words and with the token's surroundings. If it still adds nearly a by
 
 import re
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 import zstandard
@@ -36,7 +37,8 @@ KNOWN_SHAPES = {
 # Words after which a credential may follow on the same line, and the colon before the password of an address.
 _CUE = r"(?i)passw|passphrase|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie|://[^\s/:@]{1,64}:"
 _CUES = re.compile(_CUE, re.ASCII)
-_CANDIDATE = re.compile(r"(?:[:=(,>\"'`]|(?i:bearer|basic|token|\bis)\x20)\x20{0,8}([A-Za-z0-9+/_.~-]{15,}[A-Za-z0-9]=*)")
+_TOKEN = re.compile(r"[A-Za-z0-9][A-Za-z0-9+/_.~-]{14,}[A-Za-z0-9]=*")
+_BEFORE_VALUE = re.compile(r"""(?:[:=(,>"'`]|(?:bearer|basic|token|\bis)\x20)\s*\Z""", re.IGNORECASE)
 _CUE_REACH = 40
 _CONTEXT = 256
 
@@ -63,7 +65,8 @@ def identifier_dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> byt
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             texts = as_strings(rows["text"].take(pa.array(hinted(rows["text"], _CUE), pa.int64())))
-            near = {text[max(0, cue.start() - _CUE_REACH) : cue.end() + _CUE_REACH] for text in texts for cue in _CUES.finditer(text)}
+            cues = ((text, *cue.span()) for text in texts for cue in _CUES.finditer(text))
+            near = {text[max(0, start - _CUE_REACH) : end + _CUE_REACH] for text, start, end in cues}
             yield pa.record_batch({"near": pa.array(near, pa.string())})
 
     near = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(surroundings, "near string").distinct()
@@ -88,10 +91,12 @@ def scan_secrets(docs: DataFrame, dictionary: bytes | None = None, min_novelty:
         compress, strings, has_cue = _compressor(primer), as_strings(texts), set(hinted(texts, _CUE))
         results = []
         for row, (text, known) in enumerate(zip(strings, rule_matches(texts, strings, KNOWN_SHAPES))):
-            found = [(kind, *match.span(), _novelty(compress, text, *match.span(match.re.groups))) for kind, match in known]
+            novelty = partial(_novelty, compress, text)
+            # A pattern's last group, or else its whole match, is the secret value.
+            found = [(kind, *match.span(), novelty(*match.span(match.re.groups))) for kind, match in known]
             if row in has_cue:
-                measured = ((NOVEL, *span, _novelty(compress, text, *span)) for span in _candidates(text, found))
-                found += [secret for secret in measured if secret[3] >= min_novelty]
+                measured = ((text[start:end], novelty(start, end)) for start, end in _candidates(text, found))
+                found += _occurrences(text, {value: cost for value, cost in measured if cost >= min_novelty})
             redacted = masked(text, ((start, end, MASK) for _, start, end, _ in found))
             results.append((sorted(found, key=lambda secret: secret[1]), redacted if texts[row].is_valid else None))
         return results
@@ -109,16 +114,23 @@ def _candidates(text: str, known: list[tuple]) -> Iterator[tuple[int, int]]:
     covered = bytearray(len(text))
     for _, start, end, _ in known:
         covered[start:end] = b"\1" * (end - start)
-    for start, end in (match.span(1) for match in _CANDIDATE.finditer(text)):
+    for start, end in map(re.Match.span, _TOKEN.finditer(text)):
         line_before = text[max(0, start - _CUE_REACH) : start].rpartition("\n")[2]
-        if _CUES.search(line_before) and not all(covered[start:end]):
+        if _CUES.search(line_before) and _BEFORE_VALUE.search(line_before) and not all(covered[start:end]):
             yield start, end
 
 
+def _occurrences(text: str, novel: dict[str, float]) -> list[tuple]:
+    """Every place of the novel values, also where no sensitive word comes before them."""
+    tokens = _TOKEN.finditer(text) if novel else ()
+    return [(NOVEL, *token.span(), novel[token[0]]) for token in tokens if token[0] in novel]
+
+
 def _novelty(compress: Callable[[bytes], bytes], text: str, start: int, end: int) -> float:
     """The candidate's own copies are left out of its surroundings, or a key given twice would cost nothing."""
     candidate = text[start:end]
     reach = _CONTEXT + len(candidate)
-    before, after = (part.replace(candidate, "") for part in (text[max(0, start - reach) : start], text[end : end + reach]))
-    around = f"{after[:_CONTEXT]}\n{before[-_CONTEXT:]}".encode()
+    before = text[max(0, start - reach) : start].replace(candidate, "")[-_CONTEXT:]
+    after = text[end : end + reach].replace(candidate, "")[:_CONTEXT]
+    around = f"{after}\n{before}".encode()
     return (len(compress(around + candidate.encode())) - len(compress(around))) / len(candidate)
