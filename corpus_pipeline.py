@@ -33,7 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, or a paraphrase of one. Empty texts stay."""
-    return find_leaks(_beside_row(docs), read_table(spark, sf_dir, "benchmark")).where("NOT contaminated").select("row.*")
+    searched = find_leaks(_beside_row(docs, "doc_id"), read_table(spark, sf_dir, "benchmark"))
+    return searched.where("NOT contaminated").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,9 @@ SHARD_BYTES = 1 << 19
 
 _SIMILARITY_CELLS = 1 << 21
 _KEY_TERMS = 5
-_LEAKS = "array<struct<item_id: long, start_word: long, end_word: long, cosine: double, overlap: double, has_answer: boolean>>"
+_LEAKS = """array<struct<
+    item_id: long, start_word: long, end_word: long, cosine: double, overlap: double, has_answer: boolean
+>>"""
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,11 @@ class LeakRules:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), rank: int = RANK, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rules: LeakRules = LeakRules(),
+    rank: int = RANK,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks``, which has the evidence for each item found, by ``item_id``.
 
@@ -55,8 +61,8 @@ def find_leaks(
     indexed in shards of about ``shard_bytes`` of text, each searched against all documents, so neither the
     application nor a task ever holds more.
     """
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"), answer.cast("string").alias("answer"))
+    answer = "answer" if "answer" in benchmark.columns else "NULL"
+    items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text", f"string({answer}) AS answer")
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 1)).first()[0] or 0
     shards = -(-size // shard_bytes)
     searched = docs.withColumn("leaks", F.array().cast(_LEAKS))

@@ -29,7 +29,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quaybook.errors import ConfigError
 from quaybook.llm.batches import bounds_of, slices, sorted_distinct
 from quaybook.llm.counting import Levels, map_with_frequencies
-from quaybook.llm.tables import attach, identity, store
+from quaybook.llm.tables import attach, identity, keyed_texts, store
 from quaybook.llm.words import scramble, spaced_words
 from quaybook.relational.components import component_roots
 from quaybook.relational.frames import lookup
@@ -95,13 +95,16 @@ class JaccardJoin:
     def representatives(self) -> DataFrame:
         """One row of each component, as it was given: that with the smallest id."""
         firsts = self._with_first().where("doc = first.doc AND variant = first.variant").select("doc", "variant")
-        keyed = self._docs.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in identity().items()))
+        keyed = keyed_texts(self._docs, F.struct("*").alias("row")).drop("text")
         repeats = Window.partitionBy("doc", "variant").orderBy(F.xxhash64(F.col("row").cast("string")))
         kept = keyed.join(store(firsts), ["doc", "variant"], "left_semi")
         return kept.withColumn("turn", F.row_number().over(repeats)).where("turn = 1").select("row.*")
 
     def classes(self) -> DataFrame:
-        """Each ``doc_id`` with ``class_id``, the smallest id of a document with the same shingle set."""
+        """Each ``doc_id`` with ``class_id``, the smallest id of a document with the same shingle set.
+
+        This, ``links`` and ``link_counts`` name classes by ids, so they need ids that are unique.
+        """
         named = self._profiles.where("digest IS NOT NULL").join(self._class_ids(), "digest")
         alone = self._profiles.where("digest IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))
         return named.select("doc_id", "class_id").unionByName(alone)
@@ -118,6 +121,15 @@ class JaccardJoin:
             pairs = attach(pairs, names.withColumnRenamed("class_id", end), node=F.col(end))
         return pairs.select(F.least("a", "b").alias("left_id"), F.greatest("a", "b").alias("right_id"))
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with its ``class_id`` and ``n_links``, the number of other documents that it links with."""
+        classes, links = store(self.classes()), store(self.links())
+        sizes = classes.groupBy("class_id").agg(F.count("*").alias("n_links"))
+        ends = links.toDF("class_id", "other").union(links.select("right_id", "left_id"))
+        reached = attach(ends, sizes, class_id=F.col("other")).drop("other").unionByName(sizes)
+        counts = reached.groupBy("class_id").agg((F.sum("n_links") - 1).alias("n_links"))
+        return attach(classes, counts, class_id=F.col("class_id"))
+
     def _class_ids(self) -> DataFrame:
         return self._profiles.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
 
@@ -144,9 +156,8 @@ class JaccardJoin:
         roots = component_roots(self._verified(tiles, _spanning_stars))
 
         crowds = _with_root(members.where("tiles > 1"), roots)
-        largest = crowds.groupBy("leader", "root").count().groupBy("leader").agg(
-            F.max(F.struct("count", "root"))["root"].alias("main")
-        )
+        sizes = crowds.groupBy("leader", "root").count()
+        largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
         merged = lookup(crowds, largest, ["leader"]).select(
             F.col("main").alias("leader"), "node", "weight", (F.col("root") == F.col("main")).alias("is_settled")
         )
@@ -165,7 +176,8 @@ class JaccardJoin:
         partners = F.expr("sequence(0, IF(is_settled, open, open + settled) - 1)")
         width = F.col("open") + F.col("settled")
         tiles = F.transform(partners, lambda other: F.least(chunk, other) * width + F.greatest(chunk, other))
-        return lookup(members, chunks.where("open > 0"), ["leader"], "inner").select("leader", "node", tiles.alias("tiles"))
+        unfinished = lookup(members, chunks.where("open > 0"), ["leader"], "inner")
+        return unfinished.select("leader", "node", tiles.alias("tiles"))
 
     def _verified(self, members: DataFrame, report: Report) -> DataFrame:
         """Pairs of nodes ``a`` and ``b``: what ``report`` makes of the links within each of the members' tiles."""
@@ -229,8 +241,7 @@ def _profiles(docs: DataFrame, shingle_words: int, threshold: Fraction) -> DataF
             rows.setdefault(key, (*key, len(shingles), digest, shared, shared_levels))
         return pa.Table.from_struct_array(pa.array(rows.values(), pa.struct(_PROFILE)))
 
-    keys = (key.alias(name) for name, key in identity().items())
-    texts = docs.select(*keys, F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = keyed_texts(docs, F.col("doc_id").cast("long").alias("doc_id"))
     return map_with_frequencies(
         texts, lambda block: np.concatenate(_shingle_sets(block, shingle_words)), profile, from_arrow_schema(_PROFILE)
     )

@@ -64,7 +64,8 @@ def fit_language_model(
     """
     texts = docs.where(F.col("text").rlike(_LETTER))
     examples = texts.select(F.col("lang").cast("string"), excerpt(F.col("text"), excerpt_bytes).alias("text"))
-    sample = sorted((row["lang"], bytes(row["text"])) for row in bounded_sample(examples, "lang", sample_per_language).collect())
+    chosen = bounded_sample(examples, "lang", sample_per_language)
+    sample = sorted((row["lang"], bytes(row["text"])) for row in chosen.collect())
     languages = tuple(dict.fromkeys(language for language, _ in sample))
     random = np.random.default_rng(seed)
     network = new_network(len(languages), hidden, random)

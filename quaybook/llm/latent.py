@@ -93,9 +93,9 @@ def fit_latent_space(docs: DataFrame, sought: Words, rank: int = RANK) -> Latent
     own = cut_passages(vocabulary.numbers(sought.hashes), sought.bounds)
     height = _SKETCH_ROWS_PER_RANK * rank
 
-    def add_to_sketch(total: np.ndarray, passages: Passages) -> np.ndarray:
+    def add_to_sketch(total: np.ndarray, passages: Passages, salts: np.ndarray) -> np.ndarray:
         """The last row counts each term's passages, and at term 0 all passages."""
-        draws = scramble(scramble(passages.terms.astype(np.uint64)).sum(axis=1) + passages.owners.view(np.uint64))
+        draws = scramble(scramble(salts.view(np.uint64))[passages.owners] + passages.firsts.view(np.uint64))
         rows, signs = ((draws >> 1) % height).view(np.int64), 1 - 2 * (draws & 1).astype(np.float32)
         cells = rows[:, None] * len(vocabulary) + passages.terms
         np.add.at(total.reshape(-1), cells.ravel(), np.repeat(signs, PASSAGE_WORDS))
@@ -105,7 +105,7 @@ def fit_latent_space(docs: DataFrame, sought: Words, rank: int = RANK) -> Latent
 
     shape = (height + 1, len(vocabulary))
     corpus_sketch = _summed_over_corpus(docs, vocabulary, shape, add_to_sketch)
-    own_sketch = add_to_sketch(np.zeros(shape, np.float32), own)
+    own_sketch = add_to_sketch(np.zeros(shape, np.float32), own, np.arange(len(sought.bounds)))
     corpus_counts, own_counts = corpus_sketch[-1], own_sketch[-1]
     idf = np.log1p((corpus_counts[0] + own_counts[0]) / np.maximum(corpus_counts + own_counts, 1))
     idf[0] = 0
@@ -114,7 +114,7 @@ def fit_latent_space(docs: DataFrame, sought: Words, rank: int = RANK) -> Latent
     basis, _ = np.linalg.qr(sketch.T @ _leading_eigenvectors(sketch @ sketch.T, rank + _OVERSAMPLING))
     sketched = LatentSpace(vocabulary, idf, (basis * idf[:, None]).astype(np.float32, order="C"))
 
-    def add_outer_products(total: np.ndarray, passages: Passages) -> np.ndarray:
+    def add_outer_products(total: np.ndarray, passages: Passages, *_) -> np.ndarray:
         vectors = sketched.embed(passages)
         total += vectors.T @ vectors
         return total
@@ -129,15 +129,15 @@ def _leading_eigenvectors(symmetric: np.ndarray, count: int) -> np.ndarray:
 
 
 def _summed_over_corpus(
-    docs: DataFrame, vocabulary: Vocabulary, shape: tuple[int, int], add: Callable[[np.ndarray, Passages], np.ndarray]
+    docs: DataFrame, vocabulary: Vocabulary, shape: tuple[int, int], add: Callable[..., np.ndarray]
 ) -> np.ndarray:
-    """Let every task ``add`` its passages to a matrix of its own, and sum those matrices."""
+    """Let every task ``add`` its passages, with a hash of each document, to a matrix of its own; sum those."""
 
     def own_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, np.float32)
         for rows in text_slices(batches):
             words = terms(rows["text"])
-            add(total, cut_passages(vocabulary.numbers(words.hashes), words.bounds))
+            add(total, cut_passages(vocabulary.numbers(words.hashes), words.bounds), rows["salt"].to_numpy())
         used = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch({"row": used, "cells": pa.array([total[row].tobytes() for row in used], pa.binary())})
 
@@ -149,7 +149,7 @@ def _summed_over_corpus(
         yield pa.record_batch({"row": [key[0].as_py()], "cells": [total.tobytes()]})
 
     schema, matrix = "row long, cells binary", np.zeros(shape)
-    rows = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(own_matrix, schema)
-    for row, cells in rows.groupBy("row").applyInArrow(summed_row, schema).collect():
+    texts = docs.select(F.col("text").cast("string").alias("text"), F.xxhash64("doc_id", "text").alias("salt"))
+    for row, cells in texts.mapInArrow(own_matrix, schema).groupBy("row").applyInArrow(summed_row, schema).collect():
         matrix[row] = np.frombuffer(cells)
     return matrix

@@ -92,7 +92,8 @@ def _targets(draws: DataFrame, weights: DataFrame, budget_share: float, max_epoc
 
     target = F.least(F.col("weight") * rate, F.col("source_size") * float(max_epochs))
     epochs = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
-    return sources.withColumns({"target": target, "epochs": epochs, "remainder": target - epochs * F.col("source_size")})
+    remainder = target - epochs * F.col("source_size")
+    return sources.withColumns({"target": target, "epochs": epochs, "remainder": remainder})
 
 
 def _last_keys(draws: DataFrame, targets: DataFrame) -> DataFrame:

@@ -75,12 +75,12 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the item of which it holds the most."""
     searched = find_leaks(read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
-    best = F.array_max(F.transform("leaks", lambda leak: F.struct(leak["overlap"].alias("overlap"), leak.alias("leak"))))
+    best = F.expr("array_max(transform(leaks, leak -> struct(leak.overlap AS overlap, leak.item_id AS item_id)))")
     return searched.select(
         "doc_id",
         "contaminated",
         F.size("leaks").cast("long").alias("n_items"),
-        best["leak"]["item_id"].alias("item_id"),
+        best["item_id"].alias("item_id"),
         F.coalesce(best["overlap"], F.lit(0.0)).alias("overlap"),
     )
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quaybook.llm.batches import as_strings, sorted_distinct, text_slices, with_results
 from quaybook.llm.spans import Rule, masked, rule_matches
-from quaybook.llm.tables import attach, identity, store, unused_name
+from quaybook.llm.tables import attach, identity, keyed_texts, store, unused_name
 from quaybook.llm.words import located_terms, terms
 
 GENERALISED, REMOVED = "generalised", "removed"
@@ -104,7 +104,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     def rewrite(texts: pa.Array, disclosing: pa.Array) -> list[tuple]:
         strings, results = as_strings(texts), []
-        for row, (text, known, risks) in enumerate(zip(strings, rule_matches(texts, strings, rules), disclosing.to_pylist())):
+        findings = zip(strings, rule_matches(texts, strings, rules), disclosing.to_pylist())
+        for row, (text, known, risks) in enumerate(findings):
             spans = [(kind, *match.span(), 1.0) for kind, match in known]
             if risks:
                 spans += _term_spans(text, known, {risk["term"]: risk["disclosure"] for risk in risks}, policy)
@@ -162,8 +163,7 @@ def _occurrences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield owners.append_column("term", pa.array(np.concatenate(sets)))
 
     wanted = store(wanted)
-    keyed = docs.select(*(key.alias(name) for name, key in identity().items()), F.col("text").cast("string").alias("text"))
-    every_term = keyed.mapInArrow(distinct_terms, "doc long, variant long, term long")
+    every_term = keyed_texts(docs).mapInArrow(distinct_terms, "doc long, variant long, term long")
     return every_term.join(_broadcast_if_small(wanted, wanted.count()), "term")
 
 
@@ -177,7 +177,7 @@ def _other_terms(text: str, known: Iterable[tuple[str, re.Match]]) -> tuple[np.n
     words = located_terms(text)
     is_other = np.ones(len(words.hashes), bool)
     for _, match in known:
-        is_other[np.searchsorted(words.ends, match.start(), "right") : np.searchsorted(words.starts, match.end())] = False
+        is_other[words.ends.searchsorted(match.start(), "right") : words.starts.searchsorted(match.end())] = False
     return words.hashes.view(np.int64)[is_other], words.starts[is_other], words.ends[is_other]
 
 

@@ -52,4 +52,5 @@ def of_kinds(spans: Column, *kinds: str) -> Column:
 
 def listed(spans: Column) -> Column:
     """Spans written as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")

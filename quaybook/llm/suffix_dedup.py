@@ -27,7 +27,7 @@ from quaybook.errors import ConfigError
 from quaybook.llm.batches import as_bytes, bounds_of, end_to_end, places_within, run_starts, slices, with_results
 from quaybook.llm.counting import Levels, map_with_frequencies
 from quaybook.llm.suffix_sort import sort_suffixes
-from quaybook.llm.tables import attach, identity, store, unused_name
+from quaybook.llm.tables import attach, identity, keyed_texts, store, unused_name
 from quaybook.llm.words import scramble
 
 # A bucket holds at most 2**16 different segments.
@@ -69,14 +69,14 @@ def remove_repeats(
     in_order = segments.repartition("bucket").sortWithinPartitions("bucket", "doc", "variant", "start")
     spans = in_order.mapInArrow(lambda batches: _repeats_in_buckets(batches, min_length), _SPAN)
     found = unused_name()
-    by_document = spans.groupBy("doc", "variant").agg(F.sort_array(F.collect_list(F.array("start", "end"))).alias(found))
-    return with_results(attach(docs, store(by_document), **identity()), _cut, _RESULT, "text", found).drop(found)
+    own_spans = F.sort_array(F.collect_list(F.array("start", "end")))
+    by_document = store(spans.groupBy("doc", "variant").agg(own_spans.alias(found)))
+    return with_results(attach(docs, by_document, **identity()), _cut, _RESULT, "text", found).drop(found)
 
 
 def _pieces(docs: DataFrame, length: int, piece_bytes: int) -> DataFrame:
     """The texts in pieces that overlap so that each window lies in exactly one."""
-    keys = (key.alias(name) for name, key in identity().items())
-    texts = docs.select(*keys, F.col("text").cast("binary").alias("text")).where(F.length("text") >= length)
+    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary")).where(F.length("text") >= length)
     pieces = F.transform(
         F.sequence(F.lit(0), F.length("text") - length, F.lit(piece_bytes)),
         lambda at: F.struct(at.alias("offset"), F.substring("text", at + 1, piece_bytes + length - 1).alias("text")),

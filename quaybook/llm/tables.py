@@ -26,6 +26,12 @@ def identity() -> dict[str, Column]:
     return {"doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), "variant": F.xxhash64("text")}
 
 
+def keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:
+    """Each document's ``identity`` and ``text``, and any other columns given."""
+    keys = (key.alias(name) for name, key in identity().items())
+    return docs.select(*keys, F.col("text").cast("string").alias("text"), *others)
+
+
 def store(table: DataFrame) -> DataFrame:
     """Write a table to the shared folder, and free the shuffle files that it no longer depends on."""
     settings = table.sparkSession.conf

@@ -50,7 +50,8 @@ def shared_positions(left: Column, right: Column) -> Column:
 
 def as_text(fingerprints: Column) -> Column:
     """Fingerprints written as ``position:hash``, with the hash in hexadecimal, joined by commas."""
-    return F.array_join(F.transform(fingerprints, lambda mark: F.concat_ws(":", mark["position"], F.hex(mark["hash"]))), ",")
+    written = F.transform(fingerprints, lambda mark: F.concat_ws(":", mark["position"], F.hex(mark["hash"])))
+    return F.array_join(written, ",")
 
 
 def _rolling_hashes(words: Column, k: int) -> Column:

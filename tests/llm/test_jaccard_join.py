@@ -59,6 +59,8 @@ def test_components_and_links_are_those_of_all_pairs(spark, width, percent, tuni
     named = by_id(join.classes(), "class_id")
     between_classes = {tuple(sorted((named[a], named[b]))) for a, b in expected_links if named[a] != named[b]}
     assert sorted(map(tuple, join.links().collect())) == sorted(between_classes)
+    degrees = Counter(end for link in expected_links for end in link)
+    assert by_id(join.link_counts(), "n_links") == {doc_id: degrees[doc_id] for doc_id in expected}
 
 
 @settings(max_examples=300, deadline=None)
@@ -78,8 +80,8 @@ def test_sets_at_the_threshold_share_a_signature(common, percent, seed):
 
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     first, second, third = (prose(seed, 80) for seed in range(3))
-    rows = [(7, first), (7, first), (None, first), (9, first + " more"), (7, second), (None, third), (1, None), (2, None)]
-    join = JaccardJoin(documents(spark, rows))
+    rows = [(7, first), (7, first), (None, first), (9, first + " more"), (7, second), (None, third)]
+    join = JaccardJoin(documents(spark, [*rows, (1, None), (2, None)]))
     kept = Counter((row.doc_id, row.text) for row in join.representatives().collect())
     assert kept == Counter([(7, first), (7, second), (None, third), (1, None), (2, None)])
     components = Counter((row.doc_id, row.component_id) for row in join.components().collect())

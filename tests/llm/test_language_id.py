@@ -29,7 +29,8 @@ def test_backpropagation_agrees_with_finite_differences():
 
 def test_byte_order_is_learned_and_every_position_counts(spark):
     rows = [(prose(seed, 60, BACKWARD if seed % 2 else FORWARD), "bw" if seed % 2 else "fw") for seed in range(80)]
-    examples = spark.createDataFrame([*rows, (None, "none"), ("123", "digits"), ("abc", None)], "text string, lang string")
+    rows += [(None, "none"), ("123", "digits"), ("abc", None)]
+    examples = spark.createDataFrame(rows, "text string, lang string")
     model = fit_language_model(examples, steps=120)
     assert model.languages == ("bw", "fw")
     mostly_backward = f"{prose(1, 10_000, FORWARD)} {prose(2, 30_000, BACKWARD)}"

@@ -16,7 +16,8 @@ def reshared(sizes, weights):
     targets, budget = {}, sum(sizes.values())
     while True:
         free = {source: weight for source, weight in weights.items() if source not in targets}
-        shares = {source: (budget - sum(targets.values())) * weight / sum(free.values()) for source, weight in free.items()}
+        rate = (budget - sum(targets.values())) / sum(free.values())
+        shares = {source: rate * weight for source, weight in free.items()}
         if not (over := {source: 3 * sizes[source] for source in free if shares[source] > 3 * sizes[source]}):
             return targets | shares
         targets |= over
@@ -24,7 +25,11 @@ def reshared(sizes, weights):
 
 def test_plan_equals_a_sorted_walk_through_each_source(cluster_like):
     counts = {"B": 3, "a": 900, "b": 40, "c": 25, "é": 0, "😀": 200, None: 60}
-    rows = [(1000 * place + at, source, at % 17, 0.1 + at % 3) for place, source in enumerate(counts) for at in range(counts[source] + 1)]
+    rows = [
+        (1000 * place + at, source, at % 17, 0.1 + at % 3)
+        for place, source in enumerate(counts)
+        for at in range(counts[source] + 1)
+    ]
     docs = cluster_like.createDataFrame(rows, SIZED)
     plan = plan_mix(docs, repeating_weights(docs, (5, 2, 1)))
     by_source = defaultdict(list)
@@ -51,12 +56,13 @@ def test_unweighted_sources_nulls_and_repeated_rows(spark):
     rows = [(1, "a", 5, 1.0), (1, "a", 5, 1.0), (None, "a", 10, None), (3, "a", None, float("nan")), (4, "b", 10, 1.0)]
     weights = spark.createDataFrame([("a", 1.0), ("absent", 9.0), ("b", None)], "source string, weight double")
     mix = repeat_copies(plan_mix(spark.createDataFrame(rows, SIZED), weights))
-    assert sorted((row.doc_id or 0, row.epoch) for row in mix.collect()) == [(0, 1), (1, 1), (1, 1), (1, 2), (1, 2), (3, 1)]
+    uses = sorted((row.doc_id or 0, row.epoch) for row in mix.collect())
+    assert uses == [(0, 1), (1, 1), (1, 1), (1, 2), (1, 2), (3, 1)]
 
 
 def test_size_counts_words_and_quality_prefers_prose(spark):
     texts = [prose(0, 200), "spam " * 200, prose(0, 200).replace(" ", "### "), "a\tb c\r\nd", " ", None]
-    sizes, qualities = zip(*(value for _, value in sorted(by_id(measured(documents(spark, texts)), "size", "quality").items())))
+    sizes, qualities = zip(*measured(documents(spark, texts)).orderBy("doc_id").select("size", "quality").collect())
     assert sizes == (200, 200, 200, 3, 0, 0)
     assert qualities[0] > qualities[2] > qualities[1] > qualities[4] == qualities[5] == 0
 

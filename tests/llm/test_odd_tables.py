@@ -18,8 +18,16 @@ from quaybook.llm.suffix_dedup import remove_repeats
 from quaybook.llm.winnowing import fingerprint_documents
 from tests.llm.support import DOCUMENTS, prose
 
-WORKING_NAMES = "doc variant row block bucket key range node root term weight folder count turn first start end a.b".split()
-RESULT_NAMES = "size quality target score predicted component_id kept leaks secrets redacted fingerprints lang_pred".split()
+WORKING_NAMES = """
+    doc variant row block bucket key range node root term weight folder count turn first start end a.b
+""".split()
+RESULT_NAMES = """
+    size quality target score predicted component_id kept leaks secrets redacted fingerprints lang_pred
+""".split()
+
+
+def scored(docs):
+    return score_quality(docs, fit_quality_model(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality")))
 
 
 def extracted(docs):
@@ -30,7 +38,7 @@ def extracted(docs):
 OPERATORS = {
     "mixing": lambda docs: plan_mix(measured(docs), repeating_weights(docs, (5, 2, 1))),
     "jaccard_join": lambda docs: JaccardJoin(docs).components(),
-    "quality": lambda docs: score_quality(docs, fit_quality_model(docs, docs.selectExpr("doc_id", "doc_id % 2 AS quality"))),
+    "quality": scored,
     "suffix_dedup": remove_repeats,
     "winnowing": fingerprint_documents,
     "language_id": lambda docs: identify_languages(docs, fit_language_model(docs, steps=2)),

@@ -12,7 +12,7 @@ def test_each_stage_acts_on_its_own_case_and_leaves_the_clean_documents(spark, d
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     item = pq.read_table(f"{data_dir}/benchmark.parquet")["text"][0].as_py()
     good = docs.join(labels.where("quality = 1"), "doc_id").where("n_chars > 2000 AND text NOT RLIKE '[0-9]'")
-    fresh = [" ".join(row.text.split()[::-1]) for row in good.select("text").distinct().orderBy("text").limit(4).collect()]
+    fresh = [" ".join(row.text.split()[::-1]) for row in good.select("text").distinct().orderBy("text").take(4)]
     # The junk and the password are made up for the test.
     planted = {
         -1: "BUY!! NOW!! " * 200,
@@ -22,7 +22,8 @@ def test_each_stage_acts_on_its_own_case_and_leaves_the_clean_documents(spark, d
         -5: f"{fresh[2]} password=made-up-1234",
         -6: fresh[3],
     }
-    docs = docs.union(spark.createDataFrame([(at, text, "en", "new", len(text)) for at, text in planted.items()], DOCUMENTS))
+    added = [(at, text, "en", "new", len(text)) for at, text in planted.items()]
+    docs = docs.union(spark.createDataFrame(added, DOCUMENTS))
 
     survivors = []
     for _, stage in corpus_pipeline.STAGES:

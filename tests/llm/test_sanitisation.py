@@ -27,12 +27,17 @@ def plain_matches(text):
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     ]
-    return [(kind, *match.span()) for kind, pattern, passes in shapes for match in re.finditer(pattern, text or "") if passes(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, pattern, passes in shapes
+        for match in re.finditer(pattern, text or "")
+        if passes(match[0])
+    ]
 
 
 def test_known_shapes_are_those_of_the_plain_patterns(spark):
     draw = random.Random(0)
-    parts = ["a@b.c", "_", "@", ".", "1.", "25.", "0255", "256", "4111 1111-1111 1111", "+1 (555) ", "01234", " ", "-", "é", "x", "٣"]
+    parts = ["a@b.c", *"_@.", "1.", "25.", "0255", "256", "4111 1111-1111 1111", "+1 (555) ", "01234", *" -éx٣"]
     texts = [*("".join(draw.choices(parts, k=20)) for _ in range(600)), None, ""]
     found = by_id(sanitise(documents(spark, texts)), "personal_data")
     assert {span.kind for spans in found.values() for span in spans} >= set(KNOWN_SHAPES)
@@ -52,7 +57,8 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(cluster_like, mo
     about = [f"the note{at} on Zizzo of Quenby ann@example.org" for at in range(5)]
     named = [f"the memo{at}: Dr. Ola Vex, room 7719" for at in range(4)]
     copies = ["the Fenwick bob@example.org"] * 9
-    texts = [*about, *named, "the fair at Quenby", "the room", *copies, *(f"the room on page{at} of dr" for at in range(300))]
+    others = [f"the room on page{at} of dr" for at in range(300)]
+    texts = [*about, *named, "the fair at Quenby", "the room", *copies, *others]
     policy = Policy(names=("ola vex",), broader={"quenby": "a town"})
     found = by_id(sanitise(documents(cluster_like, texts), policy), "sanitised", "personal_data")
     assert [found[at][0] for at in (0, 5, 9, 10, 11)] == [

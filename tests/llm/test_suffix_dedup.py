@@ -50,7 +50,8 @@ def test_removes_what_a_set_of_all_windows_removes(spark, length, tuning):
 def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
     text = prose(5, 50)
     rows = remove_repeats(documents(spark, [(None, text), (-3, text), (-3, text), (4, text)])).collect()
-    assert sorted(((row.doc_id, row.n_removed) for row in rows), key=str) == [(-3, 0), (-3, 0), (4, len(text)), (None, len(text))]
+    removed = sorted(((row.doc_id, row.n_removed) for row in rows), key=str)
+    assert removed == [(-3, 0), (-3, 0), (4, len(text)), (None, len(text))]
 
 
 def test_a_colliding_hash_is_noticed_and_replaced():
@@ -60,7 +61,8 @@ def test_a_colliding_hash_is_noticed_and_replaced():
     with pytest.raises(ArithmeticError):
         sort_suffixes(symbols, buckets, [1])
     keys = list(zip(np.repeat(range(4), buckets).tolist(), symbols.tolist()))
-    assert np.argsort(sort_suffixes(symbols, buckets, [1, *BASES]).rank).tolist() == sorted(range(300), key=keys.__getitem__)
+    order = np.argsort(sort_suffixes(symbols, buckets, [1, *BASES]).rank)
+    assert order.tolist() == sorted(range(300), key=keys.__getitem__)
 
 
 def test_query_equals_a_set_of_all_windows_on_the_samples(spark, data_dir):
@@ -69,4 +71,5 @@ def test_query_equals_a_set_of_all_windows_on_the_samples(spark, data_dir):
         doc_id: (size, size - len(kept), len(runs), sha256(kept).hexdigest())
         for doc_id, (size, runs, kept) in brute_force(texts, 100).items()
     }
-    assert by_id(queries.repeated_passages(spark, data_dir), "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+    found = queries.repeated_passages(spark, data_dir)
+    assert by_id(found, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected

@@ -21,14 +21,18 @@ def brute_force(text, k, window):
 
 @pytest.mark.parametrize("k, window", [(5, 8), (2, 3), (1, 1)])
 def test_selects_the_rightmost_minimum_of_every_window(spark, k, window):
-    texts = [*(prose(count, count) for count in (*range(1, 16), 40_000)), "la " * 30, "a b " * 20, "É é\nX", "", " ", None]
+    texts = [prose(count, count) for count in (*range(1, 16), 40_000)]
+    texts += ["la " * 30, "a b " * 20, "É é\nX", "", " ", None]
     marked = fingerprint_documents(documents(spark, texts), k, window)
     assert "Python" not in marked._jdf.queryExecution().executedPlan().toString()
     assert by_id(marked, "fingerprints") == {at: brute_force(text, k, window) for at, text in enumerate(texts)}
 
 
 def test_a_shared_run_of_twelve_words_is_always_found_where_it_lies(spark):
-    pairs = [(f"{prose(seed + 900, 30)} {prose(seed, 12)} end", f"{prose(seed, 12)} {prose(seed + 500, 40)}") for seed in range(1, 200)]
+    pairs = [
+        (f"{prose(seed + 900, 30)} {prose(seed, 12)} end", f"{prose(seed, 12)} {prose(seed + 500, 40)}")
+        for seed in range(1, 200)
+    ]
     table = spark.createDataFrame(pairs, "left string, right string")
     for (positions,) in table.select(shared_positions(winnow(F.col("left")), winnow(F.col("right")))).collect():
         assert any(30 <= position <= 37 for position in positions)
@@ -37,7 +41,8 @@ def test_a_shared_run_of_twelve_words_is_always_found_where_it_lies(spark):
 def test_likeness_follows_the_shared_part(spark):
     text = prose(1, 2000)
     half = text[: len(text) // 2] + prose(2, 1000)
-    table = spark.createDataFrame([(text, text), (text, half), (text, prose(2, 2000)), (None, ""), ("", text)], "a string, b string")
+    pairs = [(text, text), (text, half), (text, prose(2, 2000)), (None, ""), ("", text)]
+    table = spark.createDataFrame(pairs, "a string, b string")
     left, right = winnow(F.col("a")), winnow(F.col("b"))
     rows = table.select(likeness(left, right), as_text(left) == as_text(right)).collect()
-    assert [tuple(row) for row in rows] == [(1, True), (pytest.approx(1 / 3, abs=0.04), False), (0, False), (1, True), (0, False)]
+    assert rows == [(1, True), (pytest.approx(1 / 3, abs=0.04), False), (0, False), (1, True), (0, False)]
