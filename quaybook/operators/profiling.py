@@ -13,7 +13,7 @@ from quaybook.errors import InputError
 from quaybook.functions.dates import DAY_FIRST, leading_iso_date
 from quaybook.functions.money import percentage
 from quaybook.functions.sql import array, first_match, literal, quoted
-from quaybook.functions.text import SPACE, is_padded, matches, trim
+from quaybook.functions.text import SPACE, is_padded, matches, substitute, trim
 from quaybook.relational.frames import aggregate, derive, over, project, stack
 from quaybook.relational.ranking import top
 from quaybook.relational.summaries import fixed_rows, with_groups
@@ -104,11 +104,15 @@ def profile_sheets(rows: DataFrame) -> DataFrame:
     below_headers = derive(
         cells(rows, "data_rows"), header="IF(row_no = 1, cell_text, NULL)", cell_text="IF(row_no = 1, NULL, cell_text)"
     )
+    # No one decimal type holds both many whole digits and many decimals, so they are added up apart.
+    whole = "try_cast(substring_index(cell_text, '.', 1) AS decimal(38,0))"
+    fraction = "CAST(" + substitute("cell_text", r"^(-?)\d+", r"$1\0") + " AS decimal(28,27))"
     counted = aggregate(
         below_headers,
         [*SHEET_COLUMN, "data_rows", "header", "cell_text"],
         frequency="count(*)",
-        subtotal=f"try_sum(IF({is_number}, try_cast(cell_text AS decimal(38,18)), NULL))",
+        wholes=f"try_sum(IF({is_number}, {whole}, NULL))",
+        fractions=f"sum(IF({is_number}, {fraction}, NULL))",
     )
     values = derive(
         counted, number=f"IF({is_number}, double(cell_text), NULL)", day=leading_iso_date("cell_text"), is_text="true"
@@ -124,10 +128,13 @@ def profile_sheets(rows: DataFrame) -> DataFrame:
         header="max(header)",
         column_kind=first_match(kinds, otherwise="TEXT"),
         **_measures(),
-        # Numbers too long to add up, such as account numbers, leave no total rather than a partial one.
-        total="IF(count(subtotal) = count(number), CAST(try_sum(subtotal) AS decimal(28,4)), NULL)",
+        wholes="IF(count(wholes) = count(number), try_cast(try_sum(wholes) AS decimal(25,0)), NULL)",
+        fractions="sum(fractions)",
     )
-    return project(profile, *SHEET_COLUMN, "header", **_figures("data_rows"))
+    # Cutting the sum towards zero at five places leaves its rounding to four unchanged.
+    shortened = "IF(fractions >= -wholes, floor(fractions, 5), ceil(fractions, 5))"
+    totalled = derive(profile, total=f"try_cast(wholes + {shortened} AS decimal(28,4))")
+    return project(totalled, *SHEET_COLUMN, "header", **_figures("data_rows"))
 
 
 def sheet_values(rows: DataFrame, max_distinct: int = 12, examples: int = 4) -> DataFrame:

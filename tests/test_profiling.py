@@ -1,5 +1,6 @@
 from collections import defaultdict
 from datetime import date
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -8,6 +9,8 @@ from quaybook.operators import profiling
 from quaybook.queries import sql
 from quaybook.queries.leakage import approximate_delay_percentiles
 from quaybook.queries.tables import approximate_column_profile
+from quaybook.sources import inbox
+from tests.support import build
 from tests.support.build import frame
 from tests.support.compare import by_key, database, rows, values
 from tests.support.rough import TABLES
@@ -79,3 +82,17 @@ def test_delay_percentiles_hold_the_promised_ranks(spark, rough_dir):
         for percent in (50, 90, 99):
             allowed = [days for rank, days in enumerate(sample, 1) if abs(100 * rank - percent * size) <= size + 100]
             assert row[f"p{percent}_days"] in allowed
+
+
+def test_a_sheets_totals_are_exact_whenever_they_fit(spark):
+    totals = {
+        ("123456789012345678901", "1"): Decimal("123456789012345678902"),
+        ("9" * 24, "-0.00005"): Decimal("9" * 24),
+        ("1" + "0" * 36, "-" + "9" * 36 + ".5"): Decimal("0.5"),
+        ("-1", "0.00005000000000000000001"): Decimal("-0.9999"),
+        ("-0.00002", "-0.00003"): Decimal("-0.0001"),
+        ("9" * 24, "1"): None,
+    }
+    content = "\n".join(["a", *map(",".join, zip(*totals))]).encode()
+    profile = profiling.profile_sheets(inbox.decode(build.inbox(spark, {"d/a.csv": content})))
+    assert values(profile, "col_no", "total") == list(enumerate(totals.values(), 1))
