@@ -18,9 +18,6 @@ from quaybook.storage.folders import TableFolder
 # A model's tables by name: as just fitted, or as saved.
 Model = Mapping[str, DataFrame] | TableFolder
 
-# Payment terms with fewer notes than this use the overall median delay.
-_MIN_NOTES_PER_TERM = 30
-
 
 def invoice_outcomes(balances: DataFrame, as_of: date, late_days: int = 30) -> DataFrame:
     """The positive invoices that have a due date, and whether each ``is_late``: open, or paid too late.
@@ -39,9 +36,10 @@ def invoice_outcomes(balances: DataFrame, as_of: date, late_days: int = 30) -> D
 def fit_late_payment(outcomes: DataFrame) -> dict[str, DataFrame]:
     """Learn the overall share of late invoices, and how far each client departs from it."""
     examples = derive(outcomes.where("is_late IS NOT NULL"), target="double(is_late)")
+    clients = _credibility(examples, "client_key", "avg(target)")
     return {
         "baseline": aggregate(examples, late_share="avg(target)"),
-        "clients": project(_credibility(examples, "avg(target)"), "client_key", "weight", client_share="centre"),
+        "clients": project(clients, "client_key", "weight", client_share="centre"),
     }
 
 
@@ -66,16 +64,18 @@ def note_outcomes(ledger: DataFrame) -> DataFrame:
 def fit_payment_delay(outcomes: DataFrame) -> dict[str, DataFrame]:
     """Learn the median delay overall and per payment term, and each client's median lead or lag on that.
 
-    Medians suit a forecast that is judged by its absolute error, and ignore the odd mistyped date.
+    Medians suit a forecast that is judged by its absolute error, and ignore the odd mistyped date. A term's
+    median is weighed against the overall one as a client's is, so a rare term counts for little.
     """
     paid = outcomes.where("days_to_pay IS NOT NULL")
-    terms = aggregate(paid, ["term_days"], notes="count(*)", term_delay="median(days_to_pay)")
+    terms = _credibility(derive(paid, target="double(days_to_pay)"), "term_days", "median(target)")
     model = {
         "baseline": aggregate(paid, overall_delay="median(days_to_pay)"),
-        "terms": terms.where(f"notes >= {_MIN_NOTES_PER_TERM}").drop("notes"),
+        "terms": project(terms, "term_days", term_weight="weight", term_delay="centre"),
     }
     examples = derive(_with_usual_delay(model, paid), target="days_to_pay - usual_delay")
-    return {**model, "clients": project(_credibility(examples, "median(target)"), "client_key", lag="weight * centre")}
+    clients = _credibility(examples, "client_key", "median(target)")
+    return {**model, "clients": project(clients, "client_key", lag="weight * centre")}
 
 
 def forecast_payment_delay(model: Model, notes: DataFrame) -> DataFrame:
@@ -86,18 +86,18 @@ def forecast_payment_delay(model: Model, notes: DataFrame) -> DataFrame:
 
 def _with_usual_delay(model: Model, notes: DataFrame) -> DataFrame:
     known = with_totals(lookup(notes, model["terms"], ["term_days"]), model["baseline"])
-    usual_delay = "coalesce(term_delay, overall_delay, term_days, 0)"
-    return derive(known, usual_delay=usual_delay).drop("term_delay", "overall_delay")
+    usual_delay = "coalesce(overall_delay + term_weight * (term_delay - overall_delay), overall_delay, term_days, 0)"
+    return derive(known, usual_delay=usual_delay).drop("term_weight", "term_delay", "overall_delay")
 
 
-def _credibility(examples: DataFrame, centre: str) -> DataFrame:
-    """Per client: the ``centre`` of its ``target`` values, and the ``weight``, from 0 to 1, that it deserves."""
-    clients = aggregate(
-        examples, ["client_key"], n="double(count(*))", mean="avg(target)", variance="var_pop(target)", centre=centre
+def _credibility(examples: DataFrame, key: str, centre: str) -> DataFrame:
+    """Per value of the key: the ``centre`` of its ``target`` values, and the ``weight``, from 0 to 1, it deserves."""
+    groups = aggregate(
+        examples, [key], n="double(count(*))", mean="avg(target)", variance="var_pop(target)", centre=centre
     )
     within = "try_divide(sum(n * variance), sum(n) - count(*))"
     spread_of_means = "sum(n * mean * mean) - pow(sum(n * mean), 2) / sum(n)"
     between = f"try_divide({spread_of_means} - (count(*) - 1) * {within}, sum(n) - sum(n * n) / sum(n))"
-    variances = aggregate(clients, within_clients=within, between_clients=f"greatest({between}, 0)")
-    weight = "coalesce(try_divide(n * between_clients, n * between_clients + within_clients), 0)"
-    return derive(with_totals(clients, variances), weight=weight)
+    variances = aggregate(groups, within_groups=within, between_groups=f"greatest({between}, 0)")
+    weight = "coalesce(try_divide(n * between_groups, n * between_groups + within_groups), 0)"
+    return derive(with_totals(groups, variances), weight=weight)
