@@ -13,7 +13,7 @@ from quaybook.operators import dashboard
 from quaybook.operators.dashboard import INDICATORS, KPI_KEY
 from quaybook.plans import SUMMARY
 from quaybook.relational.documents import summary_document
-from quaybook.relational.frames import DESK, aggregate, derive, join, project, stack
+from quaybook.relational.frames import DESK, aggregate, derive, desk, join, lookup, project, stack
 from quaybook.relational.ranking import top
 from quaybook.relational.summaries import with_groups
 from quaybook.relational.upserts import KeyedTable
@@ -66,7 +66,7 @@ def run_dashboard(
             ),
         }
         if history_dir is not None:
-            steps["history"] = lambda: _update_history(kpi_history(spark, history_dir), kpis, out)
+            steps["history"] = lambda: _update_history(kpi_history(spark, history_dir), month, kpis, out)
         concurrently(spark, **steps)
     return out
 
@@ -114,8 +114,12 @@ def _skipped(documents: DataFrame, paths: list[str]) -> DataFrame:
     return aggregate(lines, ["path"], problem=problem).where("problem IS NOT NULL")
 
 
-def _update_history(history: KeyedTable, kpis: DataFrame, out: TableFolder) -> None:
-    history.upsert(kpis)
+def _update_history(history: KeyedTable, month: str, kpis: DataFrame, out: TableFolder) -> None:
+    """All that the run's desks had stored for the month gives way, also the figures of modules now absent."""
+    replaced = history.read().where(f"kpi_month = {literal(month)}") if history.exists() else None
+    if replaced is not None and desk(kpis):
+        replaced = lookup(replaced, project(kpis), [], "left_semi")
+    history.upsert(kpis, removed=replaced)
     figures = history.read()
     months = figures.where(matches("kpi_month", _MONTH)).selectExpr("sort_array(collect_set(kpi_month))").first()[0]
     if len(months) > 1:

@@ -49,6 +49,20 @@ def test_a_rerun_replaces_its_month_and_several_months_make_a_trend(spark, tmp_p
     assert kpi_history(spark, tmp_path / "history").read().count() == 10
 
 
+def test_a_rerun_with_fewer_modules_leaves_none_of_the_others_in_its_month_and_desk(spark, tmp_path):
+    def run(month, *runs):
+        path = tmp_path / f"{month} {len(runs)}"
+        path.write_text("\n".join(json.dumps({"folder": desk, "module": name, "figures": {}}) for desk, name in runs))
+        run_dashboard(spark, month, [path], tmp_path / "out", history_dir=tmp_path / "history", per_folder=True)
+
+    run("2026-08", ("a", "LAYTIME"))
+    run("2026-09", ("a", "LC"), ("a", "LAYTIME"), ("b", "LAYTIME"))
+    run("2026-09", ("a", "LC"))
+
+    stored = set(values(kpi_history(spark, tmp_path / "history").read(), "folder", "kpi_month", "domain_name"))
+    assert stored == {("a", "2026-08", "LAYTIME"), ("a", "2026-09", "LC"), ("b", "2026-09", "LAYTIME")}
+
+
 def test_the_newest_dashboard_prevails_and_merging_again_changes_nothing(spark, tmp_path):
     def dashboard(*lines):
         return build.workbook({"KPI": [KPI_HEADERS, *([month, "LC", "fees", figure] for month, figure in lines)]})
