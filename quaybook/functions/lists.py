@@ -13,9 +13,10 @@ def joined(items: str, separator: str = SEPARATOR) -> str:
     return f"concat_ws({literal(separator)}, {items})"
 
 
-def in_order(value: str, order: str) -> str:
-    """Aggregate: the values as an array, in ascending order of another expression."""
-    return f"sort_array(collect_list(struct({order} AS position, {value} AS item))).item"
+def in_order(value: str, order: str, where: str | None = None) -> str:
+    """Aggregate: the values of the rows that meet a condition, in ascending order of another expression."""
+    condition = f" FILTER (WHERE {where})" if where else ""
+    return f"sort_array(collect_list(struct({order} AS position, {value} AS item)){condition}).item"
 
 
 def first_seen_lists(columns: Mapping[str, str], order: str) -> dict[str, str]:

@@ -40,8 +40,8 @@ def describe_reissues(reissues: DataFrame, flagged_documents: DataFrame) -> Data
     numbers = aggregate(
         lookup(project(flagged_documents, *BATCH, "row_id", "doc_no"), wanted, BATCH, "inner"),
         [*VOYAGE_NOTES, "reissued"],
-        doc_numbers=joined(in_order("IF(created = reissued, doc_no, NULL)", "row_id")),
-        previous_numbers=joined(in_order("IF(created < reissued, doc_no, NULL)", "row_id")),
+        doc_numbers=joined(in_order("doc_no", "row_id", "created = reissued")),
+        previous_numbers=joined(in_order("doc_no", "row_id", "created < reissued")),
     )
     return project(
         lookup(join(reissues, numbers.withColumnRenamed("reissued", "created"), BATCH), claims, VOYAGE_NOTES),
