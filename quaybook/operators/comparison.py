@@ -1,6 +1,6 @@
 """Reconciling any two tables on chosen keys, with tolerances for dates and amounts."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -15,14 +15,28 @@ from quaybook.functions.money import MONEY, parse_amount, within_tolerance
 from quaybook.functions.sql import any_of, first_match, quoted
 from quaybook.functions.text import clean_text
 from quaybook.operators import day_pairing
-from quaybook.relational.frames import aggregate, derive, join, lookup, own_columns, project, spread, stack
+from quaybook.relational.frames import (
+    DESK,
+    aggregate,
+    derive,
+    free_name,
+    join,
+    lookup,
+    own_columns,
+    project,
+    spread,
+    stack,
+)
 from quaybook.relational.ranking import numbered
 from quaybook.sources.tables import with_row_id
 from quaybook.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(day_pairing)
 
-_IS_PAIR = "left_row_id IS NOT NULL AND right_row_id IS NOT NULL"
+_SIDES = ("left", "right")
+
+# Every row counts the ``rows`` that it stands for, so that count tells whether a side is present.
+_IS_PAIR = "left_rows IS NOT NULL AND right_rows IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -33,7 +47,8 @@ class Comparison:
     the rows of a key are added up first; without, every left row meets every right row of its key.
     ``absolute`` ignores the signs of amounts. Rows still alone after that pair one to one if their
     ``date_key`` is at most ``date_tolerance`` days apart; unless named, that is the first key which
-    holds dates in most left rows.
+    holds dates in most left rows. ``desk_column`` names a column of both tables within whose exact
+    values everything is compared and counted apart.
     """
 
     keys: Mapping[str, tuple[str, str]]
@@ -44,6 +59,7 @@ class Comparison:
     tolerance_pct: float = 0.5
     date_tolerance: int = 0
     date_key: str | None = None
+    desk_column: str | None = None
 
     def __post_init__(self):
         if not self.keys:
@@ -54,9 +70,7 @@ class Comparison:
 
 def key_rows(table: DataFrame, keys: Mapping[str, str], amounts: Mapping[str, str]) -> DataFrame:
     """A table with normalised keys and decimal amounts under the given names, beside its other columns."""
-    unknown = [column for column in (*keys.values(), *amounts.values()) if column not in table.columns]
-    if unknown:
-        raise InputError(f"Unknown columns {unknown}; the table has {table.columns}")
+    _check_columns(table, [*keys.values(), *amounts.values()])
     types = {column.name: column.dataType for column in table.schema}
     values = {
         **{name: match_key(as_text(quoted(column), types[column])) for name, column in keys.items()},
@@ -72,7 +86,7 @@ def collapse_by_key(table: DataFrame, keys: Mapping[str, str], amounts: Mapping[
     """One row per normalised key: its number of ``rows``, summed amounts, and other columns' first values."""
     rows = key_rows(table, keys, amounts)
     firsts = {
-        name: f"min_by({quoted(name)}, row_id) FILTER (WHERE {quoted(name)} IS NOT NULL)"
+        name: f"min_by({quoted(name)}, struct(row_id IS NULL, row_id)) FILTER (WHERE {quoted(name)} IS NOT NULL)"
         for name in own_columns(rows)
         if name not in keys
     }
@@ -84,18 +98,25 @@ def compare_tables(left: DataFrame, right: DataFrame, how: Comparison) -> DataFr
     """One row per pair or lone row, with its ``match_status`` and each amount's gap and check.
 
     The status is MATCHED, MATCHED_NEAR, LEFT_ONLY or RIGHT_ONLY. Columns other than the keys are
-    prefixed with ``left_`` and ``right_``. Blank keys match each other.
+    prefixed with ``left_`` and ``right_``, and with ``own_`` before that if the name is taken, as
+    ``left_rows`` is. Blank keys match each other. Rows are in the order of their ``row_id``, null last; a
+    table without one is numbered. No other column name means anything here.
     """
-    left, right = _side(left, "left", how), _side(right, "right", how)
-    date_key = how.date_key or (_first_date_key(left, list(how.keys)) if how.date_tolerance else None)
-    matched = _match_equal_keys(left, right, how)
+    # The work is done under names of its own, so that nothing can clash with the caller's.
+    keys = {f"key{number}": name for number, name in enumerate(how.keys)}
+    amounts = {f"amount{number}": name for number, name in enumerate(how.amounts)}
+    left, left_names = _side(left, "left", keys, amounts, how)
+    right, right_names = _side(right, "right", keys, amounts, how)
+    date_key = next((key for key, name in keys.items() if name == how.date_key), None)
+    date_key = date_key or (_first_date_key(left, keys) if how.date_tolerance else None)
+    matched = _match_equal_keys(left, right, list(keys), how.collapse)
     if date_key:
-        matched = derive(matched, **{f"right_{date_key}": f"IF(right_row_id IS NULL, NULL, {quoted(date_key)})"})
+        matched = derive(matched, **{f"right_{date_key}": f"IF(right_rows IS NULL, NULL, {date_key})"})
     if date_key and how.date_tolerance:
         matched = materialize(matched)
-        near = _match_near_dates(matched, left.columns, right.columns, date_key, how)
+        near = _match_near_dates(matched, {"left": left.columns, "right": right.columns}, list(keys), date_key, how)
         matched = stack(matched.where(_IS_PAIR), near)
-    return _check_amounts(matched, how)
+    return _renamed(_check_amounts(matched, amounts, how), keys | amounts, left_names | right_names, how)
 
 
 def breaks(compared: DataFrame, how: Comparison) -> dict[str, DataFrame]:
@@ -106,7 +127,8 @@ def breaks(compared: DataFrame, how: Comparison) -> dict[str, DataFrame]:
 def break_counts(compared: DataFrame, how: Comparison) -> DataFrame:
     """One row: the numbers of pairs and of each kind of ``breaks``."""
     conditions = {"pairs": _IS_PAIR, "near_pairs": "match_status = 'MATCHED_NEAR'", **_break_conditions(how)}
-    return aggregate(compared, **{name: f"count_if({condition})" for name, condition in conditions.items()})
+    counts = (F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    return compared.groupBy(*([quoted(how.desk_column)] if how.desk_column else [])).agg(*counts)
 
 
 def _break_conditions(how: Comparison) -> dict[str, str]:
@@ -124,18 +146,51 @@ def _as_amount(value: str, data_type: DataType) -> str:
 
 
 def _is_date(key: str) -> str:
-    return f"contains({quoted(key)}, '-')"
+    return f"contains({key}, '-')"
 
 
-def _side(table: DataFrame, side: str, how: Comparison) -> DataFrame:
-    index = ("left", "right").index(side)
-    keys, amounts = ({name: pair[index] for name, pair in pairs.items()} for pairs in (how.keys, how.amounts))
-    rows = (collapse_by_key if how.collapse else key_rows)(table, keys, amounts)
-    others = {f"{side}_{name}": quoted(name) for name in own_columns(rows) if name not in keys}
-    return project(rows, *map(quoted, keys), **others)
+def _check_columns(table: DataFrame, columns: list[str]) -> None:
+    if unknown := [column for column in columns if column not in table.columns]:
+        raise InputError(f"Unknown columns {unknown}; the table has {table.columns}")
 
 
-def _first_date_key(left: DataFrame, keys: list[str]) -> str | None:
+def _side(
+    table: DataFrame, side: str, keys: dict[str, str], amounts: dict[str, str], how: Comparison
+) -> tuple[DataFrame, dict[str, str]]:
+    """A table's keyed rows under working names, and the names that its other columns want in the result."""
+    index = _SIDES.index(side)
+    key_sources = {key: how.keys[name][index] for key, name in keys.items()}
+    amount_sources = {amount: how.amounts[name][index] for amount, name in amounts.items()}
+    _check_columns(table, [*key_sources.values(), *amount_sources.values(), *filter(None, [how.desk_column])])
+
+    table = with_row_id(table)
+    plain = {name: f"column{n}" for n, name in enumerate(table.columns) if name not in ("row_id", how.desk_column)}
+    working = {how.desk_column: DESK, "row_id": "row_id", **plain}
+    rows = (collapse_by_key if how.collapse else key_rows)(
+        table.toDF(*map(working.get, table.columns)),
+        {key: working[source] for key, source in key_sources.items()},
+        {amount: working[source] for amount, source in amount_sources.items()},
+    )
+    # A column that gives its name to its own key or amount lives on only as that.
+    replaced = [plain.get(name) for name, pair in (*how.keys.items(), *how.amounts.items()) if name == pair[index]]
+    others = {f"{side}_{name}": name for name in own_columns(rows) if name not in (*keys, *replaced)}
+    return project(rows, *keys, **others), {f"{side}_{column}": f"{side}_{name}" for name, column in plain.items()}
+
+
+def _renamed(compared: DataFrame, named: dict[str, str], others: dict[str, str], how: Comparison) -> DataFrame:
+    """The result with the caller's names for the keys and amounts, and for the tables' other columns."""
+    forms = ("{}", "left_{}", "right_{}", "{}_gap", "{}_check")
+    wanted = {form.format(working): form.format(name) for working, name in named.items() for form in forms}
+    wanted[DESK] = how.desk_column
+    names = {column: wanted.get(column, column) for column in compared.columns if column not in others}
+    if len({name.lower() for name in names.values()}) < len(names):
+        raise ConfigError(f"Name the keys and amounts so that these columns differ: {list(names.values())}")
+    for column in filter(others.get, compared.columns):
+        names[column] = free_name(others[column], names.values())
+    return compared.toDF(*map(names.get, compared.columns))
+
+
+def _first_date_key(left: DataFrame, keys: dict[str, str]) -> str | None:
     """The first key that is a date in most left rows; none is needed if there are no left rows."""
     counts = left.selectExpr("sum(left_rows)", *(f"sum(IF({_is_date(key)}, left_rows, 0))" for key in keys))
     size, *dated = counts.first()
@@ -144,83 +199,72 @@ def _first_date_key(left: DataFrame, keys: list[str]) -> str | None:
     for key, dates in zip(keys, dated):
         if 2 * dates > size:
             return key
-    raise InputError(f"None of the keys {keys} holds mostly dates; name the date_key that the tolerance is for")
+    raise InputError(f"None of {list(keys.values())} holds mostly dates; name the date_key that the tolerance is for")
 
 
 def _with_status(rows: DataFrame, paired: str) -> DataFrame:
-    lone = {"LEFT_ONLY": "right_row_id IS NULL", "RIGHT_ONLY": "left_row_id IS NULL"}
+    lone = {"LEFT_ONLY": "right_rows IS NULL", "RIGHT_ONLY": "left_rows IS NULL"}
     return derive(rows, match_status=first_match(lone, otherwise=paired))
 
 
-def _match_equal_keys(left: DataFrame, right: DataFrame, how: Comparison) -> DataFrame:
-    keys = list(how.keys)
-    if how.collapse:
+def _match_equal_keys(left: DataFrame, right: DataFrame, keys: list[str], collapsed: bool) -> DataFrame:
+    if collapsed:
         return _with_status(join(left, right, keys, "full"), "MATCHED")
     # Spark cannot split a hot key of a full outer join, but it can split each of these three joins.
-    lone = (
-        lookup(rows, project(others, *map(quoted, keys)).distinct(), keys, "left_anti")
-        for rows, others in ((left, right), (right, left))
-    )
+    sides = ((left, right), (right, left))
+    lone = (lookup(rows, project(others, *keys).distinct(), keys, "left_anti") for rows, others in sides)
     return _with_status(stack(lookup(left, right, keys, "inner"), *lone), "MATCHED")
 
 
 def _match_near_dates(
-    matched: DataFrame, left_columns: list[str], right_columns: list[str], date_key: str, how: Comparison
+    matched: DataFrame, columns: dict[str, list[str]], keys: list[str], date_key: str, how: Comparison
 ) -> DataFrame:
     """Pair the lone rows whose dates are close. A row is addressed by its keys and its turn among their rows."""
-    keys, right_date = list(how.keys), f"right_{date_key}"
-    group = [key for key in keys if key != date_key]
+    group, right_date = [key for key in keys if key != date_key], f"right_{date_key}"
 
-    def lone(side: str, columns: list[str]) -> DataFrame:
-        rows = matched.where(f"match_status = '{side.upper()}_ONLY'").select(*map(quoted, columns))
-        return derive(rows, _turn="1L") if how.collapse else numbered(rows, [f"{side}_row_id"], keys, "_turn")
+    def lone(side: str) -> DataFrame:
+        rows = matched.where(f"match_status = '{side.upper()}_ONLY'").select(*columns[side])
+        if how.collapse:
+            return derive(rows, _turn="1L")
+        return numbered(rows, [F.asc_nulls_last(f"{side}_row_id")], keys, "_turn")
 
-    dated = matched.where(f"NOT ({_IS_PAIR}) AND {_is_date(date_key)}")
-    partners = _partners(dated, group, date_key, how.date_tolerance)
+    runs = _runs(matched.where(f"NOT ({_IS_PAIR}) AND {_is_date(date_key)}"), group, date_key, how.date_tolerance)
+    own_run = "get(filter(_runs, run -> _turn - run.left_used BETWEEN 1 AND run.size), 0)"
     # A left row without a partner aims at an address of its own, which no right row has.
     aimed = derive(
-        join(lone("left", left_columns), partners, [*keys, "_turn"], "left"),
-        **{right_date: f"coalesce(_partner_date, {quoted(date_key)})"},
-        _turn="coalesce(_partner_turn, -_turn)",
-    )
-    targets = lone("right", right_columns).withColumnRenamed(date_key, right_date)
-    dates = {
-        date_key: f"coalesce({quoted(date_key)}, {quoted(right_date)})",
-        right_date: f"IF(right_row_id IS NULL, NULL, {quoted(right_date)})",
-    }
+        derive(lookup(lone("left"), runs, keys), _run=own_run),
+        **{right_date: f"coalesce(string(date_from_unix_date(int(_run.right_day))), {date_key})"},
+        _turn="coalesce(_turn - _run.left_used + _run.right_used, -_turn)",
+    ).drop("_runs", "_run")
+    targets = lone("right").withColumnRenamed(date_key, right_date)
+    dates = {date_key: f"coalesce({date_key}, {right_date})", right_date: f"IF(right_rows IS NULL, NULL, {right_date})"}
     rows = derive(join(aimed, targets, [*group, right_date, "_turn"], "full"), **dates)
-    return _with_status(rows.drop("_turn", "_partner_date", "_partner_turn"), "MATCHED_NEAR")
+    return _with_status(rows.drop("_turn"), "MATCHED_NEAR")
 
 
-def _partners(lone_rows: DataFrame, group: list[str], date_key: str, tolerance: int) -> DataFrame:
-    """The date and turn of each left row that finds a partner, with the partner's date and turn."""
+def _runs(lone_rows: DataFrame, group: list[str], date_key: str, tolerance: int) -> DataFrame:
+    """Per key and left day, the ranges of turns that find partners: one for each right day in reach, at most."""
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: bigint' for name in day_pairing.RUN_FIELDS)}>>")
     def runs_of(groups: pa.Array) -> pa.Array:
         return day_pairing.pair_groups(groups, tolerance)
 
-    per_day = aggregate(lone_rows, [*group, date_key], _lefts="count(left_row_id)", _rights="count(right_row_id)")
-    entry = f"struct(unix_date(try_cast({quoted(date_key)} AS date)) AS day, _lefts AS lefts, _rights AS rights)"
+    per_day = aggregate(lone_rows, [*group, date_key], _lefts="count(left_rows)", _rights="count(right_rows)")
+    entry = f"struct(unix_date(try_cast({date_key} AS date)) AS day, _lefts AS lefts, _rights AS rights)"
     calendars = aggregate(
         per_day, group, _days=f"sort_array(collect_list({entry}))", _two_sided="sum(_lefts) > 0 AND sum(_rights) > 0"
     )
     runs = calendars.where("_two_sided").withColumn("_run", F.explode(runs_of("_days")))
-    return project(
-        derive(runs, _step="explode(sequence(1, _run.size))"),
-        *map(quoted, group),
-        **{date_key: "string(date_from_unix_date(int(_run.left_day)))"},
-        _turn="_run.left_used + _step",
-        _partner_date="string(date_from_unix_date(int(_run.right_day)))",
-        _partner_turn="_run.right_used + _step",
-    )
+    dated = derive(runs, **{date_key: "string(date_from_unix_date(int(_run.left_day)))"})
+    return aggregate(dated, [*group, date_key], _runs="collect_list(_run)")
 
 
-def _check_amounts(matched: DataFrame, how: Comparison) -> DataFrame:
-    for name in how.amounts:
-        left, right, gap = quoted(f"left_{name}"), quoted(f"right_{name}"), quoted(f"{name}_gap")
+def _check_amounts(matched: DataFrame, amounts: Iterable[str], how: Comparison) -> DataFrame:
+    for name in amounts:
+        left, right, gap = f"left_{name}", f"right_{name}", f"{name}_gap"
         if how.absolute:
-            matched = derive(matched, **{f"left_{name}": f"abs({left})", f"right_{name}": f"abs({right})"})
+            matched = derive(matched, **{left: f"abs({left})", right: f"abs({right})"})
         agrees = within_tolerance(gap, f"abs({left})", how.tolerance, how.tolerance_pct)
-        checks = {f"{name}_gap": f"{left} - {right}", f"{name}_check": first_match({"OK": agrees, "GAP": _IS_PAIR})}
+        checks = {gap: f"{left} - {right}", f"{name}_check": first_match({"OK": agrees, "GAP": _IS_PAIR})}
         matched = derive(matched, **checks)
     return matched

@@ -1,7 +1,7 @@
 -- Every value that a comparison uses as a key, with its normal form.
 WITH written AS (
-    SELECT unnest([vessel, bl_text]) AS written FROM claim_tracker
-    UNION SELECT unnest([vessel, bl_date::VARCHAR]) FROM ledger_notes
+    SELECT unnest([vessel, client, bl_text]) AS written FROM claim_tracker
+    UNION SELECT unnest([vessel, client, bl_date::VARCHAR]) FROM ledger_notes
     UNION SELECT invoice_no FROM credit_letters UNION SELECT invoice_no FROM invoices
 ), dated AS (
     SELECT written, [d FOR d IN [try_strptime(regexp_extract(written, '^\d{4}-\d{2}-\d{2}'), '%Y-%m-%d'),

@@ -1,5 +1,7 @@
 """The tools that work on any table, applied to the desk's own: comparison and profiling."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.functions.money import as_money
@@ -19,6 +21,10 @@ TRACKER_AGAINST_LEDGER = Comparison(
     date_key="date_key",
 )
 
+LINES_AGAINST_NOTES = replace(
+    TRACKER_AGAINST_LEDGER, keys={**TRACKER_AGAINST_LEDGER.keys, "party_key": ("client", "client")}, collapse=False
+)
+
 LETTERS_AGAINST_INVOICES = Comparison(
     keys={"match_key": ("invoice_no", "invoice_no")}, amounts={"amount": ("amount", "amount")}, collapse=False
 )
@@ -50,6 +56,18 @@ def table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def row_level_near_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracker lines against ledger notes, row by row, by vessel, client and a BL date within three days."""
+    shared = ("row_id", "vessel", "client")
+    lines = stored_table(spark, data_dir, "claim_tracker").select(*shared, "bl_text", "amount_text")
+    notes = stored_table(spark, data_dir, "ledger_notes").select(*shared, "bl_date", "amount")
+    compared = run_comparison(lines, notes, LINES_AGAINST_NOTES, scratch(spark).path)["comparison"]
+    return derive(compared, gap=as_money("amount_gap")).select(
+        *("name_key", "party_key", "date_key", "right_date_key", "match_status", "left_row_id", "right_row_id"),
+        *("left_amount", "right_amount", "gap", "amount_check"),
+    )
+
+
 def lc_invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Letters of credit against invoices, row by row on the invoice number."""
     letters = stored_table(spark, data_dir, "credit_letters").select("row_id", "lc_no", "invoice_no", "amount")

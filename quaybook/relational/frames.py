@@ -5,7 +5,7 @@ that column and adds it to its grouping and join keys. So an operator written wi
 thousands of desks in a single Spark plan, and their rows never mix.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -35,6 +35,14 @@ def own_columns(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name != DESK]
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """A name for a caller's column that none of the ``taken`` ones has in any case: its own, or with 'own_' before."""
+    lowered = {other.lower() for other in taken}
+    while name.lower() in lowered:
+        name = f"own_{name}"
+    return name
+
+
 def project(table: DataFrame, /, *names: str, **expressions: str) -> DataFrame:
     """Keep the named columns and add computed ones."""
     return table.selectExpr(*desk(table), *names, *_aliased(expressions))

@@ -93,8 +93,23 @@ def test_desks_are_compared_apart(spark):
     schema = f"{SCHEMA}, folder string"
     left = frame(spark, schema, [(1, "A", "2026-03-01", "x"), (2, "A", "2026-03-01", "y")])
     right = frame(spark, schema, [(3, "A", "2026-03-02", "y")])
-    how = Comparison(BY_NAME_AND_DAY, date_tolerance=1)
+    how = Comparison(BY_NAME_AND_DAY, date_tolerance=1, desk_column="folder")
 
     assert by_key(compare_tables(left, right, how), "folder", "right_row_id") == {"x": None, "y": 3}
     with pytest.raises(InputError, match="folder"):
         compare_tables(left, right.drop("folder"), how)
+
+
+@pytest.mark.parametrize("collapse", [True, False])
+def test_columns_named_like_the_comparisons_own_are_ordinary_ones(spark, collapse, tmp_path):
+    schema = "name string, folder string, row_id bigint, rows string, key0 string"
+    left = frame(spark, schema, [("A", "x", None, "many", "k")])
+    right = frame(spark, schema, [("a", "y", 1, None, "k")])
+    how = Comparison({"name": ("name", "name")}, collapse=collapse)
+
+    pair = only(compare_tables(left, right, how))
+    shown = ("match_status", "left_folder", "right_folder", "left_row_id", "left_rows", "own_left_rows", "left_key0")
+    assert [pair[name] for name in shown] == ["MATCHED", "x", "y", None, 1, "many", "k"]
+    assert only(compare_tables(left, right.drop("folder"), how))["match_status"] == "MATCHED"
+    by_folder = run_comparison(left, right, Comparison({"folder": ("folder", "folder")}, collapse=collapse), tmp_path)
+    assert only(by_folder["counts"]) == {"pairs": 0, "near_pairs": 0, "left_only": 1, "right_only": 1, "gaps": 0}
