@@ -5,8 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from quaybook.operators import laytime
 from quaybook.queries import claims, leakage, management, registers, sales, sql, tables
 from tests.support.compare import assert_same_rows, database, executed_plan, run_sql
+from tests.support.plans import OWNER, forbidden_operators, recorded_plans
 
 QUERIES = {
     name: function
@@ -21,16 +23,18 @@ WORDING = {"integrity_controls": "detail", "audit_sample": "evidence", "action_p
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, rough_dir):
-    """The selected queries' rows and executed plans. They run side by side, as each leaves most cores idle."""
+    """The selected queries' rows and all their plans. They run side by side, as each leaves most cores idle."""
 
     def run(name):
+        spark.sparkContext.setLocalProperty(OWNER, name)
         result = QUERIES[name](spark, rough_dir)
-        return result.toArrow(), executed_plan(result)
+        return result.toArrow(), [*plans[name], executed_plan(result)]
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(3)
-    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
-    pool.shutdown(cancel_futures=True)
+    cases = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    with recorded_plans(spark) as plans:
+        pool = ThreadPoolExecutor(3)
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(case.callspec.params["name"] for case in cases)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -47,6 +51,15 @@ def test_query_returns_the_rows_of_its_statement(name, outcomes, rough_dir):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_has_no_cross_join_and_no_row_by_row_python(name, outcomes):
-    _, plan = outcomes[name].result()
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+    _, plans = outcomes[name].result()
+    assert not forbidden_operators(plans)
+
+
+@pytest.mark.parametrize("step", ["audit_laytime", "laytime_summary"])
+def test_a_cross_join_inside_a_job_is_seen(spark, rough_dir, monkeypatch, step):
+    sound = getattr(laytime, step)
+    monkeypatch.setattr(laytime, step, lambda *given: sound(*given).crossJoin(spark.range(2)))
+    with recorded_plans(spark) as plans:
+        result = registers.laytime_audit(spark, rough_dir)
+    assert not forbidden_operators([executed_plan(result)])
+    assert forbidden_operators(plans[None])
