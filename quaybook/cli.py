@@ -16,7 +16,7 @@ from quaybook.operators.comparison import Comparison
 from quaybook.plans import intake, modules
 from quaybook.plans.comparison import run_comparison
 from quaybook.plans.dashboard import run_dashboard
-from quaybook.plans.folder_run import run_folders
+from quaybook.plans.folder_run import run_folder_claims, run_folders
 from quaybook.plans.leakage import run_leakage
 from quaybook.plans.reconciliation import run_reconciliation
 from quaybook.plans.report_figures import run_report_figures
@@ -32,6 +32,7 @@ SETTINGS = {
     "alert_days": (int, "age from which a claim without a note is stale"),
     "as_of": (date.fromisoformat, "reporting day, as yyyy-MM-dd"),
     "by_keywords": (bool, "recognise sheets by keywords rather than by known header names"),
+    "choices": (str, "JSON file that names folders' ledger, trackers (the master first) and freight files"),
     "collapse": (bool, "add up the rows of a key before comparing"),
     "config": (str, "JSON file with families, direction rules, note codes or header names"),
     "date_key": (str, "left key column that the date tolerance applies to"),
@@ -91,6 +92,9 @@ def _parser() -> ArgumentParser:
             flag = "--" + option.replace("_", "-")
             kind = {"action": BooleanOptionalAction} if parse is bool else {"type": parse}
             job.add_argument(flag, **kind, help=meaning, required=option not in optional.split())
+        if "inputs" not in required and "month" not in required:
+            meaning = "read each CSV input in parallel; its quoted fields must then have no line breaks"
+            job.add_argument("--split-csv", action="store_true", help=meaning)
         return job
 
     command(
@@ -98,7 +102,14 @@ def _parser() -> ArgumentParser:
         "run every module that the files of each folder allow",
         _on_files(run_folders),
         "inputs as_of",
-        "start families alert_days history_dir split_by_folder config",
+        "start families alert_days history_dir split_by_folder by_keywords choices config",
+    )
+    command(
+        "claims",
+        "reconcile and analyse the claims of each folder, on detected or named files",
+        _on_files(run_folder_claims),
+        "inputs",
+        "choices by_keywords as_of start families alert_days config",
     )
     command("detect", "tell what each file is", _on_files(intake.run_detection), "inputs", "by_keywords config")
     command("ingest", "extract the cells of files", _on_files(intake.run_ingest), "inputs", "sheet sheet_prefixes")
@@ -153,8 +164,9 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _read(spark: SparkSession, path: str | None) -> DataFrame | None:
-    return None if path is None else read_any(spark, path)
+def _read(spark: SparkSession, args: Namespace, option: str) -> DataFrame | None:
+    path = vars(args)[option]
+    return None if path is None else read_any(spark, path, multiline=not args.split_csv)
 
 
 def _on_files(job: Callable[..., TableFolder]) -> Handler:
@@ -162,23 +174,23 @@ def _on_files(job: Callable[..., TableFolder]) -> Handler:
 
 
 def _on_tables(job: Callable[..., TableFolder], *inputs: str) -> Handler:
-    return lambda spark, args, settings: job(*(_read(spark, vars(args)[name]) for name in inputs), args.out, **settings)
+    return lambda spark, args, settings: job(*(_read(spark, args, name) for name in inputs), args.out, **settings)
 
 
 def _reconcile(spark: SparkSession, args: Namespace, settings: dict) -> TableFolder:
     config = Config.load(args.config)
     prefixes = config.family(args.families or DEFAULT_FAMILY).sheet_prefixes
-    trackers = [read_tracker(spark, path, prefixes, config) for path in args.tracker]
-    return run_reconciliation(read_any(spark, args.ledger), trackers, args.out, **settings)
+    trackers = [read_tracker(spark, path, prefixes, config, not args.split_csv) for path in args.tracker]
+    return run_reconciliation(_read(spark, args, "ledger"), trackers, args.out, **settings)
 
 
 def _figures(spark: SparkSession, args: Namespace, settings: dict) -> TableFolder:
-    return run_report_figures(latest(spark, args.reconciliation), read_any(spark, args.ledger), args.out, **settings)
+    return run_report_figures(latest(spark, args.reconciliation), _read(spark, args, "ledger"), args.out, **settings)
 
 
 def _leakage(spark: SparkSession, args: Namespace, settings: dict) -> TableFolder:
-    reconciled, ledger = latest(spark, args.reconciliation), read_any(spark, args.ledger)
-    return run_leakage(reconciled, ledger, args.out, freight=_read(spark, args.freight), **settings)
+    reconciled, ledger = latest(spark, args.reconciliation), _read(spark, args, "ledger")
+    return run_leakage(reconciled, ledger, args.out, freight=_read(spark, args, "freight"), **settings)
 
 
 def _compare(spark: SparkSession, args: Namespace, settings: dict) -> TableFolder:
@@ -186,7 +198,7 @@ def _compare(spark: SparkSession, args: Namespace, settings: dict) -> TableFolde
         return {left: (left, right or left) for left, _, right in (spec.partition("=") for spec in specs)}
 
     how = Comparison(pairs(args.key), pairs(args.amount), **settings)
-    return run_comparison(read_any(spark, args.left), read_any(spark, args.right), how, args.out)
+    return run_comparison(_read(spark, args, "left"), _read(spark, args, "right"), how, args.out)
 
 
 def _dashboard(spark: SparkSession, args: Namespace, settings: dict) -> TableFolder:

@@ -77,6 +77,8 @@ class Config:
     debit_code: str = DEBIT_NOTE
     credit_code: str = CREDIT_NOTE
     note_number_pattern: str = r"9\d{7,9}"
+    # Whether a claim type that has no keyword but spells note types, such as 'ZDS', expects only those.
+    trust_spelled_types: bool = True
 
     @classmethod
     def load(cls, source: ConfigSource) -> Config:

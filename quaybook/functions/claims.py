@@ -37,6 +37,12 @@ def type_key(claim_type: str, note_types: Mapping[str, Sequence[str]]) -> str:
     return f"coalesce(nullif(concat_ws('/', {found}), ''), {otherwise})"
 
 
+def has_type_keyword(claim_type: str, note_types: Mapping[str, Sequence[str]]) -> str:
+    """Whether a claim type gets its ``type_key`` from the keywords, rather than keeping its own wording."""
+    keywords = [keyword for keyword, types in note_types.items() if types]
+    return "true" if ANY_OTHER in keywords else contains_any(claim_type, keywords)
+
+
 def names_note_types(key: str, note_types: Mapping[str, Sequence[str]]) -> str:
     """Whether a ``type_key`` lists note types, as opposed to being a claim type that accepts any note."""
     known = sorted({note_type for types in note_types.values() for note_type in types})

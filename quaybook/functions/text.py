@@ -1,5 +1,6 @@
 """Cleansing of hand-typed text, and the keys by which names are compared."""
 
+import unicodedata
 from collections.abc import Iterable
 
 from quaybook.functions.sql import any_of, literal
@@ -16,6 +17,13 @@ SPACE = r"\p{IsWhite_Space}"
 _CONTROL_CHARACTERS = "".join(rf"\x{code:02X}" for code in range(32) if chr(code) not in "\t\n")
 _EXPORT_DEBRIS = f"[{_CONTROL_CHARACTERS}_](?:(?<!_)|(?<=_)x[0-9A-Fa-f]{{4}}_)"
 
+# The accented capitals of the Latin alphabets, each with its bare letter.
+_BARE_LETTERS = {
+    letter: bare
+    for letter in map(chr, (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)))
+    if "A" <= (bare := unicodedata.normalize("NFD", letter)[0]) <= "Z"
+}
+
 
 def whole_word(pattern: str) -> str:
     """The pattern, where it touches no letter, digit or underscore of any script."""
@@ -82,6 +90,12 @@ def alphanumeric(upper_text: str) -> str:
     return f"trim({substitute(upper_text, '[^A-Z0-9]+', ' ')})"
 
 
+def plain_words(text: str) -> str:
+    """The runs of letters and digits in a text, upper-cased and without accents, separated by single spaces."""
+    accented, bare = (literal("".join(letters)) for letters in (_BARE_LETTERS, _BARE_LETTERS.values()))
+    return alphanumeric(substitute(f"translate(upper({text}), {accented}, {bare})", r"\p{M}", ""))
+
+
 def party_key(name: str) -> str:
     """A client's name, whatever its case and spacing; '' for null."""
     return f"coalesce({fold(clean_text(name))}, '')"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
@@ -13,15 +14,28 @@ TEXT, DATE, TIMESTAMP = "string", "date", "timestamp_ntz"
 # The layout of a sheet that fits none.
 OTHER = "other"
 
+# The struct in which a conformed table may keep the columns that its layout does not know.
+OTHER_COLUMNS = "other_columns"
+
 
 @dataclass(frozen=True)
 class Field:
-    """A canonical column. Of its ``headers``, the first that a table has is used."""
+    """A canonical column. Of its ``headers``, the first that a table has is used.
+
+    ``further_names`` are too general to recognise a sheet by exactly. They serve in a table whose layout is
+    known, and as keywords.
+    """
 
     name: str
     data_type: str
     headers: tuple[str, ...]
     required: bool
+    further_names: tuple[str, ...] = ()
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        """All that the column goes by, in order of preference."""
+        return self.headers + self.further_names
 
 
 @dataclass(frozen=True)
@@ -44,21 +58,27 @@ class Layout:
 
     def with_headers(self, headers: Mapping[str, tuple[str, ...]]) -> Layout:
         """This layout with other header names for some of its columns."""
-        renamed = (replace(column, headers=headers.get(column.name, column.headers)) for column in self.fields)
+        renamed = (
+            replace(column, headers=headers[column.name], further_names=()) if column.name in headers else column
+            for column in self.fields
+        )
         return replace(self, fields=tuple(renamed))
 
     def locate(self, headers: Sequence[str]) -> dict[str, str]:
         """Which header holds each column, in a table that is known to be of this layout.
 
         A column goes by its canonical name or a listed header, in any case and spacing. Failing that,
-        accents and punctuation are ignored too, so 'Echeance' and 'B/L date' need no configuration.
+        accents and punctuation are ignored too, so 'Echeance' needs no configuration; and failing that, its
+        further names are tried in the same way. No header serves two columns.
         """
         found: dict[str, str] = {}
-        for key_of in (header_key, _loose_key):
-            by_key = {key_of(header): header for header in reversed(headers)}
-            for column in self.fields:
-                if keys := [key for key in map(key_of, (column.name, *column.headers)) if key and key in by_key]:
-                    found.setdefault(column.name, by_key[keys[0]])
+        for names_of in (lambda column: (column.name, *column.headers), lambda column: column.further_names):
+            for key_of in (header_key, _loose_key):
+                free = {key_of(header): header for header in reversed(headers) if header not in found.values()}
+                for column in self.fields:
+                    keys = [key for key in map(key_of, names_of(column)) if key and key in free]
+                    if keys and column.name not in found:
+                        found[column.name] = free.pop(keys[0])
         return found
 
 
@@ -67,56 +87,64 @@ def header_key(header: str) -> str:
     return " ".join(header.upper().split())
 
 
+def header_words(header: str) -> str:
+    """A header's runs of letters and digits, upper-cased and without accents, separated by single spaces."""
+    letters = unicodedata.normalize("NFD", header.upper())
+    return " ".join(re.findall("[A-Z0-9]+", "".join(letter for letter in letters if not unicodedata.combining(letter))))
+
+
 def _loose_key(header: str) -> str:
     return "".join(filter(str.isalnum, unicodedata.normalize("NFD", header.upper())))
 
 
-def _required(name: str, data_type: str, *headers: str) -> Field:
-    return Field(name, data_type, headers, required=True)
+def _required(name: str, data_type: str, *headers: str, also: tuple[str, ...] = ()) -> Field:
+    return Field(name, data_type, headers, required=True, further_names=also)
 
 
-def _optional(name: str, data_type: str, *headers: str) -> Field:
-    return Field(name, data_type, headers, required=False)
+def _optional(name: str, data_type: str, *headers: str, also: tuple[str, ...] = ()) -> Field:
+    return Field(name, data_type, headers, required=False, further_names=also)
 
 
-# Each layout's columns with their French and English headers, in order of priority among layouts.
+# Each layout's columns with their French and English headers and further names, in order of priority among layouts.
 _IN_PRIORITY_ORDER = (
     Layout(
         "ledger_notes",
         (
-            _required("doc_no", TEXT, "Numéro Facture", "Billing Document"),
-            _required("doc_type", TEXT, "Ord.Type", "Order Type"),
-            _required("vessel", TEXT, "Navire", "Vessel"),
-            _required("bl_date", DATE, "Date BL", "BL Date"),
-            _required("amount", MONEY, "Montant Facturée", "Montant Facture"),
-            _required("balance", MONEY, "Solde Client", "Open Amount"),
-            _required("created", DATE, "Date Création Facture", "Created On"),
-            _required("client", TEXT, "Client Name", "Customer Name"),
+            _required("doc_no", TEXT, "Numéro Facture", "Billing Document", also=("N° facture", "Invoice")),
+            _required("doc_type", TEXT, "Ord.Type", "Order Type", also=("Type commande",)),
+            _required("vessel", TEXT, "Navire", "Vessel", also=("Ship",)),
+            _required("bl_date", DATE, "Date BL", "BL Date", also=("B/L date",)),
+            _required("amount", MONEY, "Montant Facturée", "Montant Facture", also=("Net value", "Billed amount")),
+            _required("balance", MONEY, "Solde Client", "Open Amount", also=("Solde",)),
+            _required("created", DATE, "Date Création Facture", "Created On", also=("Date création",)),
+            _required("client", TEXT, "Client Name", "Customer Name", also=("Nom client",)),
             _optional("due_date", DATE, "Echéance", "Due Date"),
             _optional("paid_date", DATE, "Date Reglement 1", "Clearing Date"),
             _optional("run_date", DATE, "Report Run Date", "Date Extraction"),
             _optional("imo", TEXT, "Navir IMO", "IMO"),
-            _optional("sales_region", TEXT, "S.Grp.Description", "Sales Group"),
-            _optional("entity", TEXT, "Entité Description", "Company"),
+            _optional("sales_region", TEXT, "S.Grp.Description", "Sales Group", also=("Région",)),
+            _optional("entity", TEXT, "Entité Description", "Company", also=("Entité",)),
             _optional("currency", TEXT, "Devise", "Currency"),
         ),
     ),
     Layout(
         "claim_tracker",
         (
-            _required("vessel", TEXT, "Vessel", "Vessel Name"),
-            _required("bl_text", TEXT, "B/L Date", "BL Date"),
-            _required("claim_type", TEXT, "Claims Type", "Claim Type"),
-            _required("amount_text", TEXT, "Final Amount", "Montant Final"),
-            _optional("cited_text", TEXT, "DN/CN Number", "DN/CN Number/Status"),
-            _optional("status_text", TEXT, "Payment Status", "Statut"),
-            _optional("delivery_mode", TEXT, "Delivery Mode", "Incoterm"),
-            _optional("client", TEXT, "Receiver", "Buyer"),
+            _required("vessel", TEXT, "Vessel", "Vessel Name", also=("Navire", "Ship")),
+            _required("bl_text", TEXT, "B/L Date", "BL Date", also=("Date BL", "B/L", "BL")),
+            _required("claim_type", TEXT, "Claims Type", "Claim Type", also=("Type", "Type de réclamation")),
+            _required("amount_text", TEXT, "Final Amount", "Montant Final", also=("Amount", "Montant")),
+            _optional(
+                "cited_text", TEXT, "DN/CN Number", "DN/CN Number/Status", also=("DN/CN", "Debit note", "N° DN/CN")
+            ),
+            _optional("status_text", TEXT, "Payment Status", "Statut", also=("Status",)),
+            _optional("delivery_mode", TEXT, "Delivery Mode", "Incoterm", also=("Mode de vente",)),
+            _optional("client", TEXT, "Receiver", "Buyer", also=("Client", "Customer")),
             _optional("sales_region", TEXT, "Region", "Région"),
             _optional("product", TEXT, "Product", "Produit"),
-            _optional("sales_invoice", TEXT, "Invoice Number", "Sales Invoice"),
-            _optional("remark", TEXT, "Remark", "Remarks"),
-            _optional("origin", TEXT, "Origin", "Origine"),
+            _optional("sales_invoice", TEXT, "Invoice Number", "Sales Invoice", also=("Invoice", "Facture vente")),
+            _optional("remark", TEXT, "Remark", "Remarks", also=("Commentaire",)),
+            _optional("origin", TEXT, "Origin", "Origine", also=("Entité",)),
         ),
     ),
     Layout(
@@ -131,137 +159,297 @@ _IN_PRIORITY_ORDER = (
     Layout(
         "port_calls",
         (
-            _required("vessel", TEXT, "Navire", "Vessel"),
-            _optional("bl_date", DATE, "Date BL", "BL Date"),
-            _optional("port", TEXT, "Port", "Port of Call"),
-            _optional("operation_type", TEXT, "Opération", "Operation"),
-            _optional("incoterm", TEXT, "Incoterm"),
-            _optional("quantity", QUANTITY, "Quantité", "Quantity"),
-            _optional("daily_rate", QUANTITY, "Cadence (t/jour)", "Loading Rate"),
-            _optional("allowed_hours", QUANTITY, "Laytime autorisé (h)", "Allowed Hours"),
-            _optional("notice_at", TIMESTAMP, "NOR tendue", "NOR Tendered"),
-            _optional("started_at", TIMESTAMP, "Début comptage", "Commenced"),
-            _optional("ended_at", TIMESTAMP, "Fin opérations", "Completed"),
-            _optional("used_hours", QUANTITY, "Temps utilisé (h)", "Time Used"),
-            _optional("excepted_hours", QUANTITY, "Exceptions (h)", "Deductions"),
-            _optional("demurrage_rate", MONEY, "Taux demurrage (USD/jour)", "Demurrage Rate"),
-            _optional("despatch_rate", MONEY, "Taux despatch (USD/jour)", "Despatch Rate"),
-            _optional("stated", MONEY, "Montant payé/réclamé", "Amount Claimed"),
-            _optional("stated_by", TEXT, "Source"),
+            _required("vessel", TEXT, "Navire", "Vessel", also=("Ship",)),
+            _optional("bl_date", DATE, "Date BL", "BL Date", also=("B/L date",)),
+            _optional("port", TEXT, "Port", "Port of Call", also=("Load port", "Discharge port")),
+            _optional("operation_type", TEXT, "Opération", "Operation", also=("Load/discharge", "Type")),
+            _optional("incoterm", TEXT, "Incoterm", also=("Delivery mode",)),
+            _optional("quantity", QUANTITY, "Quantité", "Quantity", also=("Qty", "Cargo qty")),
+            _optional(
+                "daily_rate",
+                QUANTITY,
+                "Cadence (t/jour)",
+                "Loading Rate",
+                also=("Rate", "Discharge rate", "Cadence", "Rate t/day", "T/day"),
+            ),
+            _optional(
+                "allowed_hours",
+                QUANTITY,
+                "Laytime autorisé (h)",
+                "Allowed Hours",
+                also=("Laytime allowed", "Laytime allowed (h)", "Laytime (h)"),
+            ),
+            _optional("notice_at", TIMESTAMP, "NOR tendue", "NOR Tendered", also=("NOR", "Notice of readiness")),
+            _optional(
+                "started_at",
+                TIMESTAMP,
+                "Début comptage",
+                "Commenced",
+                also=("Laytime commenced", "Time counting from", "Start"),
+            ),
+            _optional(
+                "ended_at", TIMESTAMP, "Fin opérations", "Completed", also=("Operations completed", "End", "Completion")
+            ),
+            _optional(
+                "used_hours",
+                QUANTITY,
+                "Temps utilisé (h)",
+                "Time Used",
+                also=("Time used (h)", "Laytime used", "Hours used"),
+            ),
+            _optional(
+                "excepted_hours",
+                QUANTITY,
+                "Exceptions (h)",
+                "Deductions",
+                also=("Exceptions", "Excepted time", "Time not counting"),
+            ),
+            _optional(
+                "demurrage_rate",
+                MONEY,
+                "Taux demurrage (USD/jour)",
+                "Demurrage Rate",
+                also=("Dem rate", "Taux demurrage", "Demurrage USD/day"),
+            ),
+            _optional(
+                "despatch_rate", MONEY, "Taux despatch (USD/jour)", "Despatch Rate", also=("Des rate", "Taux despatch")
+            ),
+            _optional(
+                "stated",
+                MONEY,
+                "Montant payé/réclamé",
+                "Amount Claimed",
+                also=("Amount paid", "Montant payé", "Montant réclamé", "Final amount", "Amount"),
+            ),
+            _optional("stated_by", TEXT, "Source", also=("Origine",)),
         ),
     ),
     Layout(
         "credit_letters",
         (
-            _required("lc_no", TEXT, "N° LC", "LC Number"),
-            _required("client", TEXT, "Client", "Applicant"),
-            _optional("issuing_bank", TEXT, "Banque émettrice", "Issuing Bank"),
-            _optional("advising_bank", TEXT, "Banque notificatrice", "Advising Bank"),
-            _required("amount", MONEY, "Montant", "LC Amount"),
+            _required(
+                "lc_no", TEXT, "N° LC", "LC Number", also=("LC no", "L/C", "Documentary credit", "N° credoc", "Credoc")
+            ),
+            _required("client", TEXT, "Client", "Applicant", also=("Customer", "Buyer")),
+            _optional("issuing_bank", TEXT, "Banque émettrice", "Issuing Bank", also=("Bank", "Banque")),
+            _optional("advising_bank", TEXT, "Banque notificatrice", "Advising Bank", also=("Confirming bank",)),
+            _required("amount", MONEY, "Montant", "LC Amount", also=("Amount", "Value")),
             _optional("currency", TEXT, "Devise", "Currency"),
-            _optional("issued", DATE, "Date d'émission", "Issue Date"),
-            _optional("latest_shipment", DATE, "Date limite d'expédition", "Latest Shipment"),
-            _optional("expiry", DATE, "Date d'expiration", "Expiry Date"),
+            _optional(
+                "issued", DATE, "Date d'émission", "Issue Date", also=("Date of issue", "Date émission", "Issued")
+            ),
+            _optional(
+                "latest_shipment",
+                DATE,
+                "Date limite d'expédition",
+                "Latest Shipment",
+                also=("Latest shipment date", "Date limite expédition", "LSD"),
+            ),
+            _optional(
+                "expiry", DATE, "Date d'expiration", "Expiry Date", also=("Expiry", "Date expiration", "Validity")
+            ),
             _optional("vessel", TEXT, "Navire", "Vessel"),
-            _optional("bl_date", DATE, "Date BL", "BL Date"),
-            _optional("presented", DATE, "Date présentation documents", "Presentation Date"),
-            _optional("paid_date", DATE, "Date acceptation / paiement", "Payment Date"),
-            _optional("discrepancies", TEXT, "Réserves", "Discrepancies"),
-            _optional("fees", MONEY, "Frais bancaires", "Bank Charges"),
+            _optional("bl_date", DATE, "Date BL", "BL Date", also=("B/L date", "Shipment date")),
+            _optional(
+                "presented",
+                DATE,
+                "Date présentation documents",
+                "Presentation Date",
+                also=("Docs presented", "Date présentation", "Negotiation date"),
+            ),
+            _optional(
+                "paid_date",
+                DATE,
+                "Date acceptation / paiement",
+                "Payment Date",
+                also=("Acceptance date", "Date paiement", "Maturity paid", "Settlement date"),
+            ),
+            _optional("discrepancies", TEXT, "Réserves", "Discrepancies", also=("Discrepancy",)),
+            _optional("fees", MONEY, "Frais bancaires", "Bank Charges", also=("Fees", "Frais", "Charges")),
             _optional("status_text", TEXT, "Statut", "Status"),
             _optional("incoterm", TEXT, "Incoterm", "Incoterms"),
-            _optional("invoice_no", TEXT, "N° facture", "Invoice"),
-            _optional("tenor", TEXT, "Tenor (j)", "Tenor"),
+            _optional("invoice_no", TEXT, "N° facture", "Invoice", also=("Billing document", "Facture")),
+            _optional("tenor", TEXT, "Tenor (j)", "Tenor", also=("Usance", "Payment terms", "Délai de paiement")),
         ),
     ),
     Layout(
         "complaints",
         (
-            _optional("complaint_no", TEXT, "N° réclamation", "Claim No"),
-            _required("client", TEXT, "Client", "Customer"),
-            _optional("vessel", TEXT, "Navire", "Ship"),
-            _optional("bl_date", DATE, "Date BL", "BL Date"),
-            _optional("product", TEXT, "Produit", "Product"),
-            _optional("complaint_type", TEXT, "Type", "Category"),
-            _optional("cause", TEXT, "Cause", "Root Cause"),
-            _required("received", DATE, "Date réception", "Date Received"),
-            _optional("claimed", MONEY, "Montant réclamé", "Claimed Amount"),
-            _optional("accepted", MONEY, "Montant accepté", "Accepted Amount"),
+            _optional(
+                "complaint_no",
+                TEXT,
+                "N° réclamation",
+                "Claim No",
+                also=("Claim ID", "N° claim", "Ref", "Référence", "ID"),
+            ),
+            _required("client", TEXT, "Client", "Customer", also=("Receiver", "Client name", "Buyer")),
+            _optional("vessel", TEXT, "Navire", "Ship", also=("Vessel",)),
+            _optional("bl_date", DATE, "Date BL", "BL Date", also=("B/L date",)),
+            _optional("product", TEXT, "Produit", "Product", also=("Material",)),
+            _optional(
+                "complaint_type",
+                TEXT,
+                "Type",
+                "Category",
+                also=("Claim type", "Catégorie", "Nature", "Type de réclamation"),
+            ),
+            _optional("cause", TEXT, "Cause", "Root Cause", also=("Reason",)),
+            _required(
+                "received",
+                DATE,
+                "Date réception",
+                "Date Received",
+                also=("Received", "Opened", "Date ouverture", "Claim date"),
+            ),
+            _optional(
+                "claimed", MONEY, "Montant réclamé", "Claimed Amount", also=("Amount claimed", "Claim amount", "Amount")
+            ),
+            _optional(
+                "accepted",
+                MONEY,
+                "Montant accepté",
+                "Accepted Amount",
+                also=("Settled amount", "Montant accordé", "Agreed"),
+            ),
             _optional("status_text", TEXT, "Statut", "Status"),
-            _optional("closed_date", DATE, "Date clôture", "Closing Date"),
-            _optional("handler_name", TEXT, "Gestionnaire", "Handler"),
-            _optional("action_text", TEXT, "Action", "Resolution"),
-            _optional("comment_text", TEXT, "Commentaire", "Comment"),
+            _optional(
+                "closed_date", DATE, "Date clôture", "Closing Date", also=("Closed", "Date fermeture", "Settled date")
+            ),
+            _optional(
+                "handler_name",
+                TEXT,
+                "Gestionnaire",
+                "Handler",
+                also=("Owner", "Responsable", "Assigned to", "Analyst", "Chargé"),
+            ),
+            _optional("action_text", TEXT, "Action", "Resolution", also=("Décision",)),
+            _optional("comment_text", TEXT, "Commentaire", "Comment", also=("Remark", "Remarks")),
         ),
     ),
     Layout(
         "open_items",
         (
-            _required("client", TEXT, "Client", "Customer"),
-            _optional("doc_no", TEXT, "N° document", "Document Number"),
-            _optional("doc_type", TEXT, "Type", "Document Type"),
-            _optional("doc_date", DATE, "Date document", "Posting Date"),
-            _optional("due_date", DATE, "Échéance", "Net Due Date"),
-            _required("amount", MONEY, "Montant", "Open Amount"),
-            _optional("currency", TEXT, "Devise", "Currency"),
+            _required(
+                "client", TEXT, "Client", "Customer", also=("Name 1", "Client name", "Nom client", "Account", "Sold to")
+            ),
+            _optional(
+                "doc_no",
+                TEXT,
+                "N° document",
+                "Document Number",
+                also=("Document", "Billing document", "N° facture", "Numéro facture"),
+            ),
+            _optional("doc_type", TEXT, "Type", "Document Type", also=("Doc. type", "Type commande descp")),
+            _optional(
+                "doc_date",
+                DATE,
+                "Date document",
+                "Posting Date",
+                also=("Document date", "Date", "Date création facture", "Baseline date"),
+            ),
+            _optional("due_date", DATE, "Échéance", "Net Due Date", also=("Due date",)),
+            _required(
+                "amount",
+                MONEY,
+                "Montant",
+                "Open Amount",
+                also=("Amount in local currency", "Amount", "Solde client", "Amount in doc. curr."),
+            ),
+            _optional("currency", TEXT, "Devise", "Currency", also=("Document currency",)),
             _optional("reference_text", TEXT, "Référence", "Assignment"),
             _optional("vessel", TEXT, "Navire", "Vessel"),
-            _optional("item_text", TEXT, "Texte", "Item Text"),
+            _optional("item_text", TEXT, "Texte", "Item Text", also=("Text", "Libellé")),
         ),
         stand_ins={"doc_date": "due_date", "due_date": "doc_date"},
     ),
     Layout(
         "payments",
         (
-            _required("invoice_no", TEXT, "N° facture", "Invoice"),
-            _optional("paid", MONEY, "Montant réglé", "Amount Paid"),
-            _optional("paid_date", DATE, "Date règlement", "Clearing Date"),
-            _optional("balance", MONEY, "Solde", "Open Amount"),
+            _required(
+                "invoice_no", TEXT, "N° facture", "Invoice", also=("Reference", "Billing document", "Assignment")
+            ),
+            _optional(
+                "paid",
+                MONEY,
+                "Montant réglé",
+                "Amount Paid",
+                also=("Cleared amount", "Montant règlement", "Montant reglement 1", "Payment"),
+            ),
+            _optional("paid_date", DATE, "Date règlement", "Clearing Date", also=("Date reglement 1", "Payment date")),
+            _optional("balance", MONEY, "Solde", "Open Amount", also=("Solde client", "Amount in local currency")),
         ),
     ),
     Layout(
         "invoices",
         (
-            _required("invoice_no", TEXT, "N° facture", "Billing Document"),
-            _optional("delivery_no", TEXT, "N° livraison", "Delivery"),
-            _optional("order_no", TEXT, "N° commande", "Sales Document"),
-            _optional("invoice_date", DATE, "Date facture", "Billing Date"),
-            _required("amount", MONEY, "Montant", "Net Value"),
-            _optional("due_date", DATE, "Échéance", "Due Date"),
-            _optional("client", TEXT, "Client", "Payer"),
+            _required(
+                "invoice_no", TEXT, "N° facture", "Billing Document", also=("Invoice", "Facture", "Numéro facture")
+            ),
+            _optional(
+                "delivery_no", TEXT, "N° livraison", "Delivery", also=("Livraison", "Reference", "Reference document")
+            ),
+            _optional("order_no", TEXT, "N° commande", "Sales Document", also=("Order", "Commande", "Sales order")),
+            _optional(
+                "invoice_date", DATE, "Date facture", "Billing Date", also=("Invoice date", "Date création facture")
+            ),
+            _required("amount", MONEY, "Montant", "Net Value", also=("Amount", "Montant facturée", "Total")),
+            _optional("due_date", DATE, "Échéance", "Due Date", also=("Net due date",)),
+            _optional("client", TEXT, "Client", "Payer", also=("Customer", "Sold-to party", "Client name")),
             _optional("currency", TEXT, "Devise", "Currency"),
         ),
     ),
     Layout(
         "deliveries",
         (
-            _optional("delivery_no", TEXT, "N° livraison", "Delivery"),
-            _required("order_no", TEXT, "N° commande", "Sales Document"),
-            _required("vessel", TEXT, "Navire", "Vessel"),
-            _required("bl_date", DATE, "Date BL", "Goods Issue Date"),
-            _optional("delivered_qty", QUANTITY, "Quantité livrée", "Delivery Quantity"),
-            _optional("port", TEXT, "Port", "Destination"),
+            _optional(
+                "delivery_no", TEXT, "N° livraison", "Delivery", also=("Livraison", "Delivery no", "Outbound delivery")
+            ),
+            _required(
+                "order_no",
+                TEXT,
+                "N° commande",
+                "Sales Document",
+                also=("Order", "Commande", "Sales order", "Reference document"),
+            ),
+            _required("vessel", TEXT, "Navire", "Vessel", also=("Ship",)),
+            _required("bl_date", DATE, "Date BL", "Goods Issue Date", also=("B/L date", "BL date", "Actual GI date")),
+            _optional(
+                "delivered_qty",
+                QUANTITY,
+                "Quantité livrée",
+                "Delivery Quantity",
+                also=("Quantity", "Qty loaded", "Quantité chargée", "Quantité"),
+            ),
+            _optional("port", TEXT, "Port", "Destination", also=("Discharge port", "Port of loading")),
         ),
     ),
     Layout(
         "sales_orders",
         (
-            _required("order_no", TEXT, "N° commande", "Sales Document"),
-            _required("client", TEXT, "Client", "Sold-To Party"),
-            _optional("contract", TEXT, "Contrat", "Contract"),
-            _optional("product", TEXT, "Produit", "Material"),
-            _optional("ordered_qty", QUANTITY, "Quantité commandée", "Order Quantity"),
-            _optional("incoterm", TEXT, "Incoterm", "Incoterms"),
-            _optional("unit_price", QUANTITY, "Prix unitaire", "Net Price"),
-            _optional("currency", TEXT, "Devise", "Currency"),
-            _optional("order_date", DATE, "Date commande", "Document Date"),
+            _required(
+                "order_no", TEXT, "N° commande", "Sales Document", also=("Order", "Commande", "N° cde", "Sales order")
+            ),
+            _required(
+                "client", TEXT, "Client", "Sold-To Party", also=("Customer", "Client name", "Nom client", "Sold to")
+            ),
+            _optional("contract", TEXT, "Contrat", "Contract", also=("PO number", "Purchase order")),
+            _optional(
+                "product", TEXT, "Produit", "Material", also=("Product", "Description produit", "Material description")
+            ),
+            _optional(
+                "ordered_qty", QUANTITY, "Quantité commandée", "Order Quantity", also=("Quantity", "Quantité", "Qty")
+            ),
+            _optional("incoterm", TEXT, "Incoterm", "Incoterms", also=("Delivery mode", "Mode de vente")),
+            _optional("unit_price", QUANTITY, "Prix unitaire", "Net Price", also=("Unit price", "Prix")),
+            _optional("currency", TEXT, "Devise", "Currency", also=("Doc. currency",)),
+            _optional("order_date", DATE, "Date commande", "Document Date", also=("Created on",)),
         ),
     ),
     Layout(
         "monthly_sales",
         (
-            _required("sales_month", TEXT, "Mois", "Month"),
-            _required("amount", MONEY, "Montant", "Revenue"),
+            _required("sales_month", TEXT, "Mois", "Month", also=("Period", "Période")),
+            _required("amount", MONEY, "Montant", "Revenue", also=("Amount", "Net value", "CA")),
             _optional("client", TEXT, "Client", "Customer"),
         ),
         min_named=2,

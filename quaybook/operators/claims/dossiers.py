@@ -1,17 +1,17 @@
-"""Everything that the trackers and the ledger say about each claim, on one row."""
+"""Everything that the trackers and the ledger say about each claim."""
 
 from pyspark.sql import DataFrame
 
-from quaybook.functions.lists import in_order, joined
-from quaybook.functions.sql import array
+from quaybook.functions.sql import array, literal, record
 from quaybook.functions.text import tidy
 from quaybook.operators.claims.anomalies import surplus_alerts
 from quaybook.operators.claims.matching import with_citation_counts
 from quaybook.operators.claims.reconciliation import Reconciliation, claim_table
 from quaybook.operators.claims.tracker import CLAIM_KEY, in_scope, with_cited_numbers
-from quaybook.relational.frames import aggregate, join, lookup, project
+from quaybook.relational.frames import aggregate, join, lookup, project, stack
+from quaybook.relational.ranking import numbered
 
-# The lists that a dossier adds, with the value that each gathers from a tracker line or a retained note.
+# The lists that describe a claim, with the value that each gathers from a tracker line or a retained note.
 _FROM_LINES = {
     "sources": "concat(file_rank, ': ', coalesce(sheet, ''))",
     "line_statuses": "line_status",
@@ -28,42 +28,42 @@ _FROM_NOTES = {
     "note_regions": "sales_region",
     "currencies": "currency",
 }
-DESCRIPTIVE_LISTS = (*_FROM_LINES, *_FROM_NOTES)
 
 
-def claim_dossiers(reconciliation: Reconciliation, ledger: DataFrame, trackers: DataFrame) -> DataFrame:
-    """The ``claim_table`` with each claim's citations, its surplus and the descriptive text of its sources.
+def claim_dossiers(reconciliation: Reconciliation) -> DataFrame:
+    """The ``claim_table`` with each claim's citations and its surplus."""
+    surplus = surplus_alerts(reconciliation.claims, reconciliation.surplus_pairs)
+    cited = with_citation_counts(
+        with_cited_numbers(claim_table(reconciliation), reconciliation.citations), reconciliation.checked_citations
+    )
+    dossiers = join(cited, project(surplus, "claim_id", "surplus_amount", "surplus_numbers"), ["claim_id"], "left")
+    return dossiers.fillna(0, "surplus_amount").fillna("", "surplus_numbers")
+
+
+def claim_descriptions(reconciliation: Reconciliation, ledger: DataFrame, trackers: DataFrame) -> DataFrame:
+    """A row for each distinct non-blank ``item`` of each claim's lists, with its ``position`` by first appearance.
 
     ``ledger`` and ``trackers`` are the inputs that were reconciled. Their descriptive columns, remarks
     above all, are bulky, so the reconciliation leaves them behind and they are fetched here by ``row_id``.
+    As rows, the remarks of a liner's claim spread over the cluster like any others.
     """
-    claims = reconciliation.claims
+    claim_ids = project(reconciliation.claims, *CLAIM_KEY, "claim_id")
     lines = join(
-        lookup(in_scope(reconciliation.lines), project(claims, *CLAIM_KEY, "claim_id"), CLAIM_KEY, "inner"),
+        lookup(in_scope(reconciliation.lines), claim_ids, CLAIM_KEY, "inner"),
         project(trackers, "row_id", "origin", "product", "sales_invoice", "remark"),
         ["row_id"],
     )
     notes = join(
         project(reconciliation.retained_pairs, "claim_id", row_id="doc_row_id"),
-        join(reconciliation.documents, project(ledger, "row_id", "currency"), ["row_id"]),
+        join(reconciliation.documents.drop("currency"), project(ledger, "row_id", "currency"), ["row_id"]),
         ["row_id"],
     )
-    surplus = surplus_alerts(claims, reconciliation.surplus_pairs)
-    dossiers = with_citation_counts(
-        with_cited_numbers(claim_table(reconciliation), reconciliation.citations), reconciliation.checked_citations
-    )
-    for part in (
-        project(surplus, "claim_id", "surplus_amount", "surplus_numbers"),
-        _distinct_lists(lines, _FROM_LINES),
-        _distinct_lists(notes, _FROM_NOTES),
-    ):
-        dossiers = join(dossiers, part, ["claim_id"], "left")
-    return dossiers.fillna(0, "surplus_amount").fillna("", ["surplus_numbers", *DESCRIPTIVE_LISTS])
+    items = stack(_items(lines, _FROM_LINES), _items(notes, _FROM_NOTES)).where("item <> ''")
+    firsts = aggregate(items, ["claim_id", "list_name", "item"], row_id="min(row_id)")
+    placed = numbered(firsts, ["row_id"], ["claim_id", "list_name"], "position")
+    return project(placed, "claim_id", "list_name", "position", "item")
 
 
-def _distinct_lists(rows: DataFrame, lists: dict[str, str]) -> DataFrame:
-    """Per claim, each list's distinct non-blank values in order of first appearance."""
-    values = project(rows, "claim_id", "row_id", f"posexplode({array(map(tidy, lists.values()))}) AS (list_no, item)")
-    firsts = aggregate(values.where("item <> ''"), ["claim_id", "list_no", "item"], row_id="min(row_id)")
-    texts = {name: joined(in_order(f"IF(list_no = {n}, item, NULL)", "row_id")) for n, name in enumerate(lists)}
-    return aggregate(firsts, ["claim_id"], **texts)
+def _items(rows: DataFrame, lists: dict[str, str]) -> DataFrame:
+    entries = array(record(list_name=literal(name), item=tidy(value)) for name, value in lists.items())
+    return project(rows, "claim_id", "row_id", f"inline({entries})")

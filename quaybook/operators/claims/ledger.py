@@ -15,15 +15,16 @@ from quaybook.relational.frames import aggregate, derive, project, spread, with_
 VOYAGE_NOTES = ["vessel_key", "bl_date", "doc_type"]
 
 
-def prepare_documents(ledger: DataFrame, rules: ClaimRules) -> DataFrame:
+def prepare_documents(ledger: DataFrame, rules: ClaimRules, *carried: str) -> DataFrame:
     """The ledger's notes with a BL date in scope, each one a document with its collected and open amounts.
 
     Both amounts are unsigned, so that credit notes never offset debit notes. The configured debit and
-    credit codes become the standard ones. Client, entity and region stay as written.
+    credit codes become the standard ones. Client, entity, region and any ``carried`` columns stay as written.
     """
     notes = project(
         spread(ledger.where(f"bl_date >= {literal(rules.start)}"), "row_id", kilobytes_per_task=2000),
         *("row_id", "bl_date", "amount", "created", "due_date", "paid_date", "client", "entity", "sales_region"),
+        *carried,
         doc_no=document_id("doc_no"),
         doc_type=f"upper({tidy('doc_type')})",
         vessel_key=vessel_key("vessel"),

@@ -20,9 +20,11 @@ from quaybook.relational.frames import aggregate, derive, join, lookup, project,
 # Spans meet notes on (vessel, period), which spreads a busy vessel over the calendar.
 _PERIOD_DAYS = 8
 
-_IS_EXPECTED = "(NOT is_typed OR array_contains(split(type_key, '/'), doc_type))"
+_IS_NAMED = "array_contains(split(type_key, '/'), doc_type)"
+_IS_EXPECTED = f"(NOT is_typed OR {_IS_NAMED})"
 _IN_WINDOW = "bl_date BETWEEN match_from AND match_to"
 _HAS_NO_TALLY = "near_docs IS NULL"
+_NOTE_NUMBER = ["vessel_key", "doc_no"]
 
 _AMOUNTS = {
     "debits": "greatest(amount, 0)",
@@ -40,22 +42,21 @@ _SUMS = [f"{notes}_{amount}" for notes in _RETAINABLE for amount in _AMOUNTS]
 TALLY_COLUMNS = [*_COUNTS, *_SUMS, "first_day", "last_day"]
 
 
-def tally_notes(spans: DataFrame, cited: DataFrame, documents: DataFrame, tolerance_days: int) -> DataFrame:
+def tally_notes(claims: DataFrame, cited: DataFrame, documents: DataFrame, tolerance_days: int) -> DataFrame:
     """Per claim key whose vessel has any note: counts and sums of its cited, exact and near notes.
 
-    ``spans`` holds each claim key once, with ``is_typed``. ``first_day`` and ``last_day`` bound the
+    ``claims`` holds each claim key once, with ``is_typed``. ``first_day`` and ``last_day`` bound the
     vessel's notes, of any type, in the widened span. The tallies of separate sets of notes can be
     combined with ``add_tallies``, so new notes never require old ones to be read again.
     """
     measures = {"doc_count": "count(*)", **{name: f"sum({amount})" for name, amount in _AMOUNTS.items()}}
     first, last = f"date_sub(bl_start, {tolerance_days})", f"date_add(bl_end, {tolerance_days})"
-    is_exact = f"bl_date BETWEEN bl_start AND bl_end AND {_IS_EXPECTED}"
-    is_near = f"bl_date BETWEEN {first} AND {last} AND {_IS_EXPECTED}"
+    spans = {"exact": "bl_date BETWEEN bl_start AND bl_end", "near": f"bl_date BETWEEN {first} AND {last}"}
 
     # Cutting spans to the vessel's own dates keeps a mistyped year from reaching across centuries.
     vessels = aggregate(documents, ["vessel_key"], earliest="min(bl_date)", latest="max(bl_date)")
     windows = derive(
-        lookup(spans, vessels, ["vessel_key"], "inner"),
+        lookup(project(claims, *CLAIM_KEY, "is_typed"), vessels, ["vessel_key"], "inner"),
         match_from=f"greatest({first}, earliest)",
         match_to=f"least({last}, latest)",
     )
@@ -63,22 +64,33 @@ def tally_notes(spans: DataFrame, cited: DataFrame, documents: DataFrame, tolera
         _by_period(windows, aggregate(documents, VOYAGE_NOTES, **measures), "left"),
         *CLAIM_KEY,
         *measures,
-        is_exact=is_exact,
-        is_near=is_near,
+        "is_typed",
+        **{f"is_{tier}": f"{in_span} AND {_IS_EXPECTED}" for tier, in_span in spans.items()},
         day=f"IF({_IN_WINDOW}, bl_date, NULL)",
     )
+    cited_notes = lookup(documents, project(cited, "vessel_key", doc_no="cited_no"), _NOTE_NUMBER, "left_semi")
     by_number = project(
-        _by_number(cited, aggregate(documents, [*VOYAGE_NOTES, "doc_no"], **measures)),
+        _by_number(cited, aggregate(cited_notes, [*VOYAGE_NOTES, "doc_no"], **measures)),
         *CLAIM_KEY,
         *measures,
         is_cited="true",
-        is_cited_exact=is_exact,
-        is_cited_near=is_near,
+        is_named=_IS_NAMED,
+        **{f"in_{tier}": in_span for tier, in_span in spans.items()},
     )
+
+    def counted(condition: str) -> str:
+        return f"sum(IF({condition}, doc_count, 0))"
+
+    # Only a claim's rows by date say whether it is typed, so its cited notes are counted both ways.
+    cited_counts = {
+        f"cited_{tier}_docs": f"IF(bool_or(is_typed), {counted(f'in_{tier} AND is_named')}, {counted(f'in_{tier}')})"
+        for tier in spans
+    }
     return aggregate(
         stack(by_date, by_number),
         CLAIM_KEY,
-        **{f"{notes}_docs": f"sum(IF(is_{notes}, doc_count, 0))" for notes in _COUNTED},
+        **{f"{notes}_docs": counted(f"is_{notes}") for notes in _RETAINABLE},
+        **cited_counts,
         **{f"{notes}_{amount}": total(amount, f"is_{notes}") for notes in _RETAINABLE for amount in _AMOUNTS},
         first_day="min(day)",
         last_day="max(day)",
@@ -173,12 +185,12 @@ def flag_documents(claims: DataFrame, cited: DataFrame, documents: DataFrame) ->
     )
     by_number = aggregate(
         _citing(claims, cited).withColumnRenamed("cited_no", "doc_no"),
-        ["vessel_key", "doc_no"],
+        _NOTE_NUMBER,
         citing_claims="count(*)",
         citing_claim_id="max(claim_id)",
     )
     return derive(
-        lookup(lookup(documents, by_date, VOYAGE_NOTES), by_number, ["vessel_key", "doc_no"]),
+        lookup(lookup(documents, by_date, VOYAGE_NOTES), by_number, _NOTE_NUMBER),
         is_matched="date_claims IS NOT NULL OR citing_claims IS NOT NULL",
         retained_by="coalesce(date_claims, 0) + coalesce(citing_claims, 0)",
         claim_id="greatest(date_claim_id, citing_claim_id)",
@@ -230,7 +242,7 @@ def _by_date(claims: DataFrame, notes: DataFrame) -> DataFrame:
 
 
 def _by_number(cited: DataFrame, notes: DataFrame) -> DataFrame:
-    return lookup(notes, cited.withColumnRenamed("cited_no", "doc_no"), ["vessel_key", "doc_no"], "inner")
+    return lookup(notes, cited.withColumnRenamed("cited_no", "doc_no"), _NOTE_NUMBER, "inner")
 
 
 def _citing(claims: DataFrame, cited: DataFrame) -> DataFrame:

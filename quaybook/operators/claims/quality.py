@@ -41,10 +41,10 @@ def tracker_quality(lines: DataFrame, claims: DataFrame, to_review: DataFrame) -
 def vessel_coverage(tracked_vessels: DataFrame, ledger_vessels: DataFrame) -> DataFrame:
     """One row: the tracked vessels that the whole ledger does not know. Many suggest a filtered export."""
     known = project(ledger_vessels, "vessel_key", is_known="true").distinct()
-    absent = "count_if(is_known IS NULL)"
+    absent = "(count(vessel_key) - count(is_known))"
     return aggregate(
         lookup(tracked_vessels, known, ["vessel_key"]),
-        tracked_vessels="count(*)",
+        tracked_vessels="count(vessel_key)",
         absent_vessels=absent,
-        absent_pct=percentage(absent, "count(*)"),
+        absent_pct=percentage(absent, "count(vessel_key)"),
     )

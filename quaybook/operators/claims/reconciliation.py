@@ -9,30 +9,37 @@ from pyspark.sql import DataFrame
 
 from quaybook.functions.lists import first_seen_lists, in_order, joined
 from quaybook.functions.money import total
+from quaybook.functions.sql import quoted
+from quaybook.layouts import OTHER_COLUMNS
 from quaybook.operators.claims import matching, tracker
 from quaybook.operators.claims.ledger import VOYAGE_NOTES, prepare_documents
 from quaybook.operators.claims.rules import ClaimRules
 from quaybook.operators.claims.tracker import CLAIM_KEY
-from quaybook.relational.frames import aggregate, derive, join, lookup, project
+from quaybook.relational.frames import aggregate, derive, free_name, join, lookup, project
+from quaybook.session import concurrently
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.scratch import scratch
 
 # Columns of the claims that only serve to find their notes again.
 MATCHING_COLUMNS = ("is_typed", "cites_candidate", "date_tier", "match_from", "match_to")
 
+# Columns of the ledger that no rule reads. They are kept with the documents, to be given back annotated.
+_PASSED_THROUGH = ("vessel", "balance", "run_date", "imo", "currency", OTHER_COLUMNS)
+
 
 @dataclass(frozen=True)
 class Reconciliation:
     """The tables that every report and the leakage analysis start from.
 
     ``tracker_lines`` are the coded lines of all trackers, and ``added_lines`` those that only secondary
-    ones have. ``documents`` are the ledger's notes in scope. ``claims`` has one row per claim, with what
-    was claimed, billed, collected and is still open.
+    ones have. ``documents`` are the ledger's notes in scope, and ``citations`` the note numbers that each
+    claim cites. ``claims`` has one row per claim, with what was claimed, billed, collected and is still open.
     """
 
     tracker_lines: DataFrame
     added_lines: DataFrame
     documents: DataFrame
+    citations: DataFrame
     claims: DataFrame
 
     @classmethod
@@ -53,11 +60,6 @@ class Reconciliation:
         """The merged tracker lines."""
         return tracker.merge_trackers(self.tracker_lines, self.added_lines)
 
-    @cached_property
-    def citations(self) -> DataFrame:
-        """The note numbers that each claim cites."""
-        return tracker.citations(self.lines)
-
     @cached_property
     def checked_citations(self) -> DataFrame:
         """The citations, each with whether the ledger confirms it."""
@@ -66,7 +68,7 @@ class Reconciliation:
     @cached_property
     def flagged_documents(self) -> DataFrame:
         """The documents, each with whether it is matched and to which claim."""
-        return matching.flag_documents(self.claims, self.citations, self.documents)
+        return matching.flag_documents(self.claims, self.citations, self.documents.drop(*_PASSED_THROUGH))
 
     @cached_property
     def retained_pairs(self) -> DataFrame:
@@ -90,19 +92,34 @@ def reconcile(
     """Reconcile a conformed ledger with combined trackers.
 
     Lines and documents are parsed once and written to ``folder``, by default a scratch one. The claims
-    stay a lazy plan, so a report computes only the columns that it reads.
+    stay a lazy plan, so a report computes only the columns that it reads. A folder of the caller's is meant
+    for many reports, so the grouped lines and the citations are then written there as well.
     """
     rules = rules or ClaimRules()
-    folder = folder or scratch(ledger.sparkSession)
-    added, documents = folder.save_all(
-        added_lines=lambda: tracker.added_lines(folder.save("tracker_lines", tracker.code_lines(trackers, rules))),
-        documents=lambda: prepare_documents(ledger, rules),
-    )
-    lines = tracker.merge_trackers(folder["tracker_lines"], added)
-    spans = project(tracker.in_scope(lines), *CLAIM_KEY, "is_typed").distinct()
-    tallies = matching.tally_notes(spans, tracker.citations(lines), documents, rules.tolerance_days)
-    claims = matching.settle_claims(matching.with_tallies(tracker.group_claims(lines), tallies))
-    return Reconciliation(folder["tracker_lines"], added, documents, claims.drop(*matching.TALLY_COLUMNS))
+    out = folder or scratch(ledger.sparkSession)
+    notes = prepare_documents(ledger, rules, *(name for name in _PASSED_THROUGH if folder and name in ledger.columns))
+
+    def from_trackers() -> list[DataFrame]:
+        coded = out.save("tracker_lines", tracker.code_lines(trackers, rules))
+        lines = tracker.merge_trackers(coded, out.save("added_lines", tracker.added_lines(coded)))
+        tables = {"grouped_lines": tracker.group_claims(lines), "citations": tracker.citations(lines)}
+        return [lines, *(out.save_all(**tables) if folder else tables.values())]
+
+    parsed = concurrently(out.spark, trackers=from_trackers, ledger=lambda: out.save("documents", notes))
+    (lines, grouped, cited), documents = parsed.values()
+    tallies = matching.tally_notes(grouped, cited, documents, rules.tolerance_days)
+    settled = matching.settle_claims(matching.with_tallies(tracker.with_parties(grouped, lines), tallies))
+    claims = settled.drop(*matching.TALLY_COLUMNS)
+    return Reconciliation(out["tracker_lines"], out["added_lines"], documents, cited, claims)
+
+
+def annotated_documents(reconciliation: Reconciliation) -> DataFrame:
+    """The flagged documents with all the export's columns. An unknown one whose name is taken gets 'own_' before it."""
+    flagged = matching.flag_documents(reconciliation.claims, reconciliation.citations, reconciliation.documents)
+    others: dict[str, str] = {}
+    for name in flagged.schema[OTHER_COLUMNS].dataType.names if OTHER_COLUMNS in flagged.columns else ():
+        others[free_name(name, [*flagged.columns, *others])] = f"{OTHER_COLUMNS}.{quoted(name)}"
+    return derive(flagged, **others).drop(OTHER_COLUMNS)
 
 
 def claim_table(reconciliation: Reconciliation) -> DataFrame:

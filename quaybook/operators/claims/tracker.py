@@ -76,11 +76,12 @@ def code_lines(tracker: DataFrame, rules: ClaimRules) -> DataFrame:
         cited=codes.cited_numbers(clean_text("cited_text"), config.note_number_pattern),
     )
     scopes = {"BAD_DATE": "bl_start IS NULL", "IN_SCOPE": f"bl_start >= {literal(rules.start)}"}
+    is_spelled = codes.names_note_types("type_key", family.note_types)
     return derive(
         lines,
         claim_type="coalesce(upper(claim_text), '')",
         type_key=codes.type_key("claim_type", family.note_types),
-        is_typed=codes.names_note_types("type_key", family.note_types),
+        is_typed=is_spelled if config.trust_spelled_types else codes.has_type_keyword("claim_type", family.note_types),
         line_status=codes.payment_status("line_status", config.status_keywords),
         line_scope=first_match(scopes, otherwise="BEFORE_START"),
     )
@@ -116,8 +117,8 @@ def tracked_vessels(lines: DataFrame) -> DataFrame:
 def group_claims(lines: DataFrame) -> DataFrame:
     """One row per claim, identified by its first line's ``row_id``, with its amount, status and text lists.
 
-    Lines are first reduced to their distinct wordings, so no list is gathered with a copy per line.
-    ``PARTY_LISTS`` are joined on separately; Spark drops that work if nothing reads them.
+    The claim expects the note types that its first line expects. Lines are first reduced to their distinct
+    wordings, so no list is gathered with a copy per line.
     """
     wordings = aggregate(
         in_scope(lines),
@@ -132,27 +133,25 @@ def group_claims(lines: DataFrame) -> DataFrame:
         wordings,
         CLAIM_KEY,
         claim_id="min(row_id)",
-        is_typed="bool_or(is_typed)",
+        is_typed="min_by(is_typed, row_id)",
         line_count="sum(line_count)",
         claimed=total("amount"),
         claim_status=first_match(statuses, otherwise="OTHER"),
         **first_seen_lists(_WORDING_LISTS, "row_id"),
     )
+    return derive(claims, incoterm=codes.incoterm("delivery_modes"))
+
+
+def with_parties(claims: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the ``PARTY_LISTS`` to grouped claims. Spark drops this work if nothing reads them."""
     parties = aggregate(in_scope(lines), [*CLAIM_KEY, *PARTY_LISTS.values()], row_id="min(row_id)")
-    return join(
-        derive(claims, incoterm=codes.incoterm("delivery_modes")),
-        aggregate(parties, CLAIM_KEY, **first_seen_lists(PARTY_LISTS, "row_id")),
-        CLAIM_KEY,
-        "left",
-    )
+    return join(claims, aggregate(parties, CLAIM_KEY, **first_seen_lists(PARTY_LISTS, "row_id")), CLAIM_KEY, "left")
 
 
 def citations(lines: DataFrame) -> DataFrame:
     """One row per claim key and distinct ``cited_no``, with the line and position of its first mention."""
-    mentions = project(in_scope(lines), *CLAIM_KEY, "is_typed", "row_id", "posexplode(cited) AS (position, cited_no)")
-    return aggregate(
-        mentions, [*CLAIM_KEY, "is_typed", "cited_no"], first_line="min(row_id)", position="min_by(position, row_id)"
-    )
+    mentions = project(in_scope(lines), *CLAIM_KEY, "row_id", "posexplode(cited) AS (position, cited_no)")
+    return aggregate(mentions, [*CLAIM_KEY, "cited_no"], first_line="min(row_id)", position="min_by(position, row_id)")
 
 
 def with_cited_numbers(claims: DataFrame, cited: DataFrame) -> DataFrame:

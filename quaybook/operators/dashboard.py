@@ -10,6 +10,7 @@ from quaybook.functions.sql import is_among, literal, value_for
 from quaybook.functions.text import extract
 from quaybook.relational.frames import aggregate, derive, lookup, project, with_totals
 from quaybook.relational.ranking import top
+from quaybook.relational.summaries import total_row
 
 KPI_KEY = ["kpi_month", "domain_name", "indicator_name"]
 
@@ -64,24 +65,26 @@ def control_alerts(controls: DataFrame) -> DataFrame:
     return project(failed, alert="concat('CONTROL_', control_no)", case_count="violations", amount=as_money("NULL"))
 
 
-def cargo_alerts(cargoes: DataFrame) -> DataFrame:
+def cargo_alerts(cargo_summary: DataFrame) -> DataFrame:
     """The cargoes to invoice, long overdue or invoiced for the wrong amount."""
-    return _count_alerts(cargoes, "alert")
+    return _raised(cargo_summary.where("dimension = 'ALERT' AND group_value <> ''"), "group_value", "cargoes")
 
 
-def letter_alerts(letters: DataFrame) -> DataFrame:
+def letter_alerts(lc_summary: DataFrame) -> DataFrame:
     """The letters of credit that call for action."""
-    return _count_alerts(letters, "IF(is_active, alert, NULL)")
+    return _raised(lc_summary.where("dimension = 'ALERT'"), "group_value", "active_alerts")
 
 
-def complaint_alerts(complaints: DataFrame) -> DataFrame:
+def complaint_alerts(complaint_summary: DataFrame) -> DataFrame:
     """The complaints beyond the service level."""
-    return _count_alerts(complaints, "nullif(sla_status, 'ON_TIME')")
+    kinds = "stack(2, 'OPEN_LATE', open_late, 'CLOSED_LATE', closed_late) AS (sla_status, complaints)"
+    return _raised(project(total_row(complaint_summary), kinds), "sla_status", "complaints")
 
 
 def dunning_alerts(items: DataFrame) -> DataFrame:
     """The open items to chase."""
-    return _count_alerts(items, "IF(to_dun, 'DUNNING', NULL)", "amount")
+    due = derive(items.where("to_dun"), alert="'DUNNING'")
+    return aggregate(due, ["alert"], case_count="count(*)", amount=total("amount"))
 
 
 def kpi_table(summaries: DataFrame, month: str) -> DataFrame:
@@ -134,7 +137,6 @@ def kpi_trend(history: DataFrame, months: Sequence[str]) -> DataFrame:
     return with_totals(matrix, several_months).where("has_trend").drop("has_trend")
 
 
-def _count_alerts(cases: DataFrame, alert: str, amount: str | None = None) -> DataFrame:
-    """One row per non-null value of an ``alert`` expression, with its number of cases and their amount."""
-    raised = derive(cases, alert=alert).where("alert IS NOT NULL")
-    return aggregate(raised, ["alert"], case_count="count(*)", amount=total(amount) if amount else as_money("NULL"))
+def _raised(groups: DataFrame, alert: str, cases: str) -> DataFrame:
+    """The groups that have any case, as alerts without an amount."""
+    return project(groups.where(f"{cases} > 0"), alert=alert, case_count=cases, amount=as_money("NULL"))

@@ -4,13 +4,10 @@ from pyspark.sql import DataFrame
 
 from quaybook.functions.sql import literal
 from quaybook.functions.text import document_id
-from quaybook.operators.claims.ledger import ledger_vessels
 from quaybook.operators.claims.reconciliation import Reconciliation, tracker_detail
 from quaybook.operators.claims.reports import IS_UNBILLED
 from quaybook.operators.claims.tracker import CLAIM_KEY, in_scope
-from quaybook.operators.leakage.reissues import find_reissues
-from quaybook.operators.leakage.vessels import imo_conflicts
-from quaybook.relational.frames import aggregate, derive, join, lookup, project, side_by_side
+from quaybook.relational.frames import aggregate, derive, join, lookup, own_columns, project, stack
 
 # The controls in their numbered order: the figure that counts violations, and what a violation is.
 CONTROLS = {
@@ -41,16 +38,23 @@ def integrity_controls(
     flagged_documents: DataFrame,
     ledger: DataFrame,
     freight: DataFrame | None,
+    reissues: DataFrame,
+    imo_conflicts: DataFrame,
 ) -> DataFrame:
     """One row per control, with its number of ``violations`` and whether it ``passed``."""
+    spellings = aggregate(reconciliation.lines, ["vessel_key"], has_several="min(vessel) <> max(vessel)")
     figures = [
         *_claim_figures(reconciliation, chain),
         *_note_figures(flagged_documents, ledger),
-        *_vessel_figures(reconciliation.lines, ledger),
+        _count(reissues.where("previous_is_open"), "open_reissues"),
+        _count(spellings.where("has_several"), "misspelt_vessels"),
+        _count(imo_conflicts, "shared_hulls"),
         _count(ledger.limit(0) if freight is None else freight, "freight_rows"),
     ]
+    # Every figure is a column to add up, so one aggregation serves them all.
+    parts = stack(*figures)
     violations = derive(
-        side_by_side(*figures).fillna(0),
+        aggregate(parts, **{name: f"coalesce(sum({name}), 0)" for name in own_columns(parts)}),
         claimed_lost="bigint(abs(claimed - classified_amount) >= 0.01)",
         claims_lost="bigint(claims <> classified_claims)",
         freight_missing="bigint(freight_rows = 0)",
@@ -66,21 +70,19 @@ def _claim_figures(reconciliation: Reconciliation, chain: DataFrame) -> list[Dat
     claims = reconciliation.claims
     paid_unbilled = claims.where(f"{IS_UNBILLED} AND claim_status = 'PAID'")
     citing = project(in_scope(reconciliation.lines).where("size(cited) > 0"), *CLAIM_KEY).distinct()
+    faults = {
+        "signs_off": "abs(debits - credits - billed) >= 0.02",
+        "balance_off": "abs(collected + open_amount - billed) >= 0.02",
+        "negative_claims": "claimed < 0",
+        "zero_claims": "claimed = 0",
+        "multi_line_claims": "line_count > 1",
+    }
     return [
-        aggregate(
-            claims,
-            claims="count(*)",
-            claimed="sum(claimed)",
-            signs_off="count_if(abs(debits - credits - billed) >= 0.02)",
-            balance_off="count_if(abs(collected + open_amount - billed) >= 0.02)",
-            negative_claims="count_if(claimed < 0)",
-            zero_claims="count_if(claimed = 0)",
-            multi_line_claims="count_if(line_count > 1)",
-        ),
-        aggregate(
-            aggregate(chain, ["leakage_type"], claims="count(*)", claimed="sum(claimed)"),
-            classified_claims="sum(claims)",
-            classified_amount="sum(claimed)",
+        project(claims, "claimed", claims="1", **{name: f"int({fault})" for name, fault in faults.items()}),
+        project(
+            chain,
+            classified_claims="int(leakage_type IS NOT NULL)",
+            classified_amount="IF(leakage_type IS NULL, NULL, claimed)",
         ),
         _count(in_scope(tracker_detail(reconciliation)).where("claim_id IS NULL"), "lines_without_claim"),
         _count(join(paid_unbilled, citing, CLAIM_KEY, "left_anti"), "paid_without_trace"),
@@ -94,17 +96,8 @@ def _note_figures(documents: DataFrame, ledger: DataFrame) -> list[DataFrame]:
         _count(aggregate(retained, ["doc_no"], uses="sum(retained_by)").where("uses > 1"), "retained_twice"),
         _count(lookup(retained, exported, ["doc_no", "bl_date"], "left_anti"), "not_in_ledger"),
         _count(documents.where("created < bl_date"), "created_early"),
-        _count(find_reissues(documents).where("previous_is_open"), "open_reissues"),
-    ]
-
-
-def _vessel_figures(lines: DataFrame, ledger: DataFrame) -> list[DataFrame]:
-    spellings = aggregate(lines, ["vessel_key"], spellings="count(DISTINCT vessel)")
-    return [
-        _count(spellings.where("spellings > 1"), "misspelt_vessels"),
-        _count(imo_conflicts(ledger_vessels(ledger)), "shared_hulls"),
     ]
 
 
 def _count(rows: DataFrame, name: str) -> DataFrame:
-    return aggregate(rows, **{name: "count(*)"})
+    return project(rows, **{name: "1"})

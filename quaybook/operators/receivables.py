@@ -111,7 +111,12 @@ def months_used(counted_back: DataFrame) -> DataFrame:
 def receivables_summary(items: DataFrame, counted_back: DataFrame, monthly_sales: DataFrame | None) -> DataFrame:
     """One row of headline figures. The DSO rests on the monthly sales if supplied, else on open debits."""
     clients = aggregate(
-        items, ["client_key"], **_BALANCES, items="count(*)", chased="count_if(to_dun)", due=total("amount", "to_dun")
+        items,
+        ["client_key"],
+        **_BALANCES,
+        items="count(amount)",
+        chased="count_if(to_dun)",
+        due=total("amount", "to_dun"),
     )
     balances = aggregate(
         clients,

@@ -5,3 +5,6 @@ six business modules also write a JSON document named ``summary``, from which th
 """
 
 SUMMARY = "summary"
+
+# The name under which a job lists the optional columns that it did not find in its inputs.
+ABSENT_COLUMNS = "absent_columns"

@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.config import DEFAULT_FAMILY, DEFAULT_START, Config, ConfigSource
 from quaybook.functions.lists import joined, sorted_set
 from quaybook.functions.money import as_money, total
-from quaybook.functions.sql import first_match, literal, value_for
+from quaybook.functions.sql import first_match, is_among, literal, value_for
 from quaybook.layouts import Layout
 from quaybook.operators.claims.rules import ClaimRules
 from quaybook.plans import SUMMARY, modules
@@ -24,13 +25,20 @@ from quaybook.plans.leakage import run_leakage
 from quaybook.plans.reconciliation import run_reconciliation, write_reports
 from quaybook.plans.report_figures import run_report_figures
 from quaybook.relational.frames import DESK, aggregate, derive, join, lookup, project, stack
+from quaybook.relational.summaries import with_every_desk
 from quaybook.session import concurrently
-from quaybook.sources import detection, headers, inbox, landing
+from quaybook.sources import detection, headers, inbox, keywords, landing
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import Destination, publish
 from quaybook.storage.scratch import materialize, scratch
 
-Inputs = dict[str, DataFrame]
+# The files that a user names: a table of ``detection.CHOICES_SCHEMA``, a JSON file for ``detection.read_choices``,
+# or a rule such as ``detection.latest_arrivals`` that makes the table from the catalog of sheets.
+Choices = DataFrame | str | PathLike | Callable[[DataFrame], DataFrame] | None
+
+# Optional inputs whose mere presence changes results. A null row stands for each sheet, so that one of headers
+# alone counts as supplied.
+_SUPPLIED_WHEN_EMPTY = ("payments", "monthly_sales")
 
 
 @dataclass(frozen=True)
@@ -57,6 +65,27 @@ MODULES = {
 }
 
 
+@dataclass(frozen=True)
+class _Intake:
+    """What the received files amount to: detection's picks, each module's state, and the typed inputs."""
+
+    journal: TableFolder
+    detected: DataFrame
+    states: DataFrame
+    inputs: dict[str, DataFrame]
+
+    def inputs_of(self, module_name: str) -> list[DataFrame]:
+        return [self.inputs[layout] for layout in MODULES[module_name].layouts]
+
+    def desks_of(self, module_name: str) -> DataFrame:
+        """The folders in which a module runs, whether or not their sheets have any row."""
+        return project(self.states.where(f"module_name = '{module_name}' AND run_state = 'DONE'"))
+
+    def close_journal(self, results: dict[str, TableFolder]) -> None:
+        detected_files = detection.detect_inputs(self.journal["sheets"], self.detected)
+        self.journal.save_all(module_runs=_with_results(self.states, results), detected_files=detected_files)
+
+
 def run_folders(
     spark: SparkSession,
     files: DataFrame | str,
@@ -69,42 +98,67 @@ def run_folders(
     config: ConfigSource = None,
     history_dir: str | None = None,
     split_by_folder: bool = False,
+    by_keywords: bool = False,
+    choices: Choices = None,
 ) -> TableFolder:
     """Run all modules on a table of files, or on the folders under a path.
 
     The release has a subfolder per module, with ``report_figures``, ``leakage`` and ``dashboard``
-    beside them. Its ``journal`` subfolder has ``detected_files`` and ``module_runs``, which says for
-    each folder and module whether it ran and, if not, why.
+    beside them. Its ``journal`` subfolder has ``sheets``, with each one's layout and the columns not found,
+    ``detected_files``, ``picked_sheets`` and ``module_runs``, which says for each folder and module whether
+    it ran and, if not, why.
+
+    ``by_keywords`` also recognises headers that a desk words in its own way. ``choices`` names files to use
+    instead of those that detection would pick (see ``Choices``). The journal's ``chosen_sheets`` tells what
+    came of each; a ledger or tracker that cannot be used fails that folder's claims, and no other's.
 
     ``split_by_folder`` gives each folder a directory of its own within every table and summary. That
     suits a few large desks; with thousands of small ones it makes very many tiny files.
     """
     rules = ClaimRules(start=start, families=families, config=Config.load(config))
-    layouts = rules.config.layouts
-    received = inbox.as_inbox(spark, files)
-    rows = materialize(inbox.decode(received))
+    received, choices = inbox.as_inbox(spark, files), _as_choices(spark, choices)
     with publish(spark, out_dir) as release:
         out = release.partitioned([DESK] if split_by_folder else [])
-        journal = out.subfolder("journal")
-        catalog = journal.save("sheets", headers.map_headers(rows, layouts.values()))
-        picks = journal.save("picked_sheets", detection.pick_sheets(catalog))
-        states = materialize(module_states(project(received), picks))
-        inputs = _land(rows, _sheets_in_use(picks, states), layouts)
-        standalone = _standalone_jobs(inputs, out, as_of)
-        results = concurrently(spark, CLAIMS=lambda: _run_claims(inputs, out, rules, as_of, alert_days), **standalone)
+        intake = _take_in(received, out.subfolder("journal"), list(MODULES), rules.config, by_keywords, choices)
+        standalone = _standalone_jobs(intake, out, as_of)
+        results = concurrently(spark, CLAIMS=lambda: _run_claims(intake, out, rules, as_of, alert_days), **standalone)
         summaries = [folder.path_of(SUMMARY) for folder in (out.subfolder("leakage"), *map(results.get, standalone))]
         concurrently(
             spark,
             dashboard=lambda: run_dashboard(
                 spark, f"{as_of:%Y-%m}", summaries, out.subfolder("dashboard"), history_dir=history_dir, per_folder=True
             ),
-            journal=lambda: journal.save_all(
-                module_runs=_with_results(states, results), detected_files=detection.detect_inputs(catalog, picks)
-            ),
+            journal=lambda: intake.close_journal(results),
         )
     return out
 
 
+def run_folder_claims(
+    spark: SparkSession,
+    files: DataFrame | str,
+    out_dir: Destination,
+    *,
+    choices: Choices = None,
+    by_keywords: bool = False,
+    as_of: date | None = None,
+    start: date = DEFAULT_START,
+    families: str | Sequence[str] = DEFAULT_FAMILY,
+    alert_days: int = 180,
+    config: ConfigSource = None,
+    with_analysis: bool = True,
+) -> TableFolder:
+    """The claims alone of ``run_folders``: ``journal``, ``claims`` and, with the analysis, its two subfolders.
+
+    Unless ``as_of`` is given, each folder is analysed as of its own ledger's extraction day.
+    """
+    rules = ClaimRules(start=start, families=families, config=Config.load(config))
+    received, choices = inbox.as_inbox(spark, files), _as_choices(spark, choices)
+    with publish(spark, out_dir) as out:
+        intake = _take_in(received, out.subfolder("journal"), ["CLAIMS"], rules.config, by_keywords, choices)
+        intake.close_journal({"CLAIMS": _run_claims(intake, out, rules, as_of, alert_days, with_analysis)})
+    return out
+
+
 def module_states(folders: DataFrame, picks: DataFrame) -> DataFrame:
     """Decide, from its picked sheets alone, each folder's ``run_state`` for each module, with the ``reason``.
 
@@ -137,18 +191,44 @@ def module_states(folders: DataFrame, picks: DataFrame) -> DataFrame:
     return project(derive(judged, run_state=first_match(states, "DONE")), "module_name", "run_state", reason=reason)
 
 
-def _sheets_in_use(picks: DataFrame, states: DataFrame) -> DataFrame:
-    layouts = value_for("module_name", {name: module.layouts for name, module in MODULES.items()})
-    wanted = project(states.where("run_state = 'DONE'"), layout=f"explode({layouts})")
-    return lookup(picks, wanted, ["layout"], "left_semi")
+def _as_choices(spark: SparkSession, choices: Choices) -> Choices:
+    return detection.read_choices(spark, choices) if isinstance(choices, str | PathLike) else choices
+
+
+def _take_in(
+    received: DataFrame, journal: TableFolder, names: list[str], config: Config, by_keywords: bool, choices: Choices
+) -> _Intake:
+    """Decode and recognise the files, decide what the named modules run on, and land that."""
+    rows = materialize(inbox.decode(received))
+    recognise = keywords.classify_by_keywords if by_keywords else headers.map_headers
+    catalog = journal.save("sheets", recognise(rows, config.layouts.values()))
+    if choices is None:
+        detected = picks = journal.save("picked_sheets", detection.pick_sheets(catalog))
+    else:
+        named = choices if isinstance(choices, DataFrame) else choices(catalog)
+        chosen = journal.save("chosen_sheets", detection.chosen_sheets(catalog, named))
+        detected = materialize(detection.pick_sheets(catalog))
+        picks = journal.save("picked_sheets", detection.with_choices(detected, chosen))
+    states = materialize(module_states(project(received), picks).where(is_among("module_name", names)))
 
+    needs = value_for("module_name", {name: module.layouts for name, module in MODULES.items()})
+    wanted = project(states.where("run_state = 'DONE'"), layout=f"explode({needs})")
+    in_use = lookup(picks, wanted, ["layout"], "left_semi")
+    layouts = [config.layouts[layout] for name in names for layout in MODULES[name].layouts]
+    return _Intake(journal, detected, states, _land(rows, in_use, layouts))
 
-def _land(rows: DataFrame, sheets: DataFrame, layouts: dict[str, Layout]) -> Inputs:
-    """The modules' typed inputs. Within a folder, ``row_id`` follows tracker rank, sheet and row."""
-    aligned = materialize(landing.align(rows, sheets, "tracker_rank", "mapped_columns"))
+
+def _land(rows: DataFrame, sheets: DataFrame, layouts: list[Layout]) -> dict[str, DataFrame]:
+    """The modules' typed inputs. Within a folder, ``row_id`` follows tracker rank, sheet and row.
+
+    Each input reads its own partition of the aligned cells. Only the ledger, which has many readers, is stored typed.
+    """
+    store = scratch(rows.sparkSession)
+    aligned = landing.align(rows, sheets, "tracker_rank", "mapped_columns", annotated=["ledger_notes"])
+    aligned = store.partitioned(["layout"]).save("aligned", aligned)
 
     def typed(layout: Layout) -> DataFrame:
-        return derive(
+        table = derive(
             landing.typed_table(aligned, layout),
             file_rank="coalesce(tracker_rank, 1)",
             row_id="shiftleft(bigint(file_rank - 1), 36) + shiftleft(bigint(sheet_pos - 1), 21) + row_no",
@@ -156,27 +236,35 @@ def _land(rows: DataFrame, sheets: DataFrame, layouts: dict[str, Layout]) -> Inp
                 name: f"IF(contains(mapped_columns, '{name}='), {name}, {stand_in})"
                 for name, stand_in in layout.stand_ins.items()
             },
-        )
+        ).drop("tracker_rank", "mapped_columns")
+        if layout.name in _SUPPLIED_WHEN_EMPTY:
+            return with_every_desk(table, aligned.where(f"layout = '{layout.name}' AND row_no = 1"))
+        return table
 
-    builders = {name: partial(typed, layout) for name, layout in layouts.items()}
-    return dict(zip(builders, scratch(rows.sparkSession).save_all(**builders)))
+    inputs = {layout.name: typed(layout) for layout in layouts}
+    return {**inputs, "ledger_notes": store.save("ledger_notes", inputs["ledger_notes"])}
 
 
-def _run_claims(inputs: Inputs, out: TableFolder, rules: ClaimRules, as_of: date, alert_days: int) -> TableFolder:
-    ledger, tracker, freight = (inputs[layout] for layout in MODULES["CLAIMS"].layouts)
+def _run_claims(
+    intake: _Intake, out: TableFolder, rules: ClaimRules, as_of: date | None, alert_days: int, analysed: bool = True
+) -> TableFolder:
+    (ledger, tracker, freight), desks = intake.inputs_of("CLAIMS"), intake.desks_of("CLAIMS")
     scope = {"start": rules.start, "families": rules.families, "config": rules.config}
     reconciled = run_reconciliation(ledger, tracker, out.subfolder("claims"), **scope, with_reports=False)
-    thresholds = {"as_of": as_of, "alert_days": alert_days, "config": rules.config}
-    concurrently(
-        out.spark,
-        reports=lambda: write_reports(reconciled),
-        figures=lambda: run_report_figures(reconciled, ledger, out.subfolder("report_figures"), as_of=as_of),
-        leakage=lambda: run_leakage(reconciled, ledger, out.subfolder("leakage"), freight=freight, **thresholds),
-    )
+    write_reports(reconciled, desks)
+    if analysed:
+        shared = {"as_of": as_of, "config": rules.config, "desks": desks}
+        concurrently(
+            out.spark,
+            figures=lambda: run_report_figures(reconciled, ledger, out.subfolder("report_figures"), **shared),
+            leakage=lambda: run_leakage(
+                reconciled, ledger, out.subfolder("leakage"), freight=freight, alert_days=alert_days, **shared
+            ),
+        )
     return reconciled
 
 
-def _standalone_jobs(inputs: Inputs, out: TableFolder, as_of: date) -> dict[str, Callable[[], TableFolder]]:
+def _standalone_jobs(intake: _Intake, out: TableFolder, as_of: date) -> dict[str, Callable[[], TableFolder]]:
     jobs = {
         "ORDER_TO_CASH": partial(modules.run_order_to_cash, as_of=as_of),
         "AGING": partial(modules.run_aged_balance, as_of=as_of),
@@ -185,15 +273,15 @@ def _standalone_jobs(inputs: Inputs, out: TableFolder, as_of: date) -> dict[str,
         "LAYTIME": modules.run_laytime_audit,
     }
     return {
-        name: partial(job, *map(inputs.get, MODULES[name].layouts), out.subfolder(name.lower()))
+        name: partial(job, *intake.inputs_of(name), out.subfolder(name.lower()), desks=intake.desks_of(name))
         for name, job in jobs.items()
     }
 
 
 def _with_results(states: DataFrame, results: dict[str, TableFolder]) -> DataFrame:
     amounts = (
-        project(results[name][module.result], module_name=literal(name), amount=module.totalled)
-        for name, module in MODULES.items()
+        project(folder[MODULES[name].result], module_name=literal(name), amount=MODULES[name].totalled)
+        for name, folder in results.items()
     )
     totals = aggregate(stack(*amounts), ["module_name"], result_rows="count(*)", total=total("amount"))
     return derive(

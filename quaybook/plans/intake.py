@@ -15,7 +15,7 @@ from quaybook.operators.profiling import SHEET_COLUMN
 from quaybook.relational.frames import aggregate, join, own_columns
 from quaybook.relational.upserts import KeyedTable
 from quaybook.session import concurrently
-from quaybook.sources import detection, headers, inbox, landing
+from quaybook.sources import detection, headers, inbox, keywords, landing
 from quaybook.sources.landing import SHEET
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import Destination, publish
@@ -56,8 +56,8 @@ def run_detection(
     rows = inbox.decode(inbox.as_inbox(spark, files), headers_only=True)
     layouts = Config.load(config).layouts.values()
     with publish(spark, out_dir) as out:
-        recognised = headers.classify_by_keywords(rows) if by_keywords else headers.map_headers(rows, layouts)
-        catalog = out.save("sheets", recognised)
+        recognise = keywords.classify_by_keywords if by_keywords else headers.map_headers
+        catalog = out.save("sheets", recognise(rows, layouts))
         detected, _ = out.save_all(
             input_detection=lambda: detection.detect_inputs(catalog, detection.pick_sheets(catalog)),
             unreadable_files=inbox.unreadable_files(catalog),

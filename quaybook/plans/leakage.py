@@ -13,15 +13,15 @@ from quaybook.operators.leakage import delays as timing
 from quaybook.operators.leakage import exposure, follow_up, reissues, vessels
 from quaybook.operators.leakage.chain import attach_freight, attach_timeline, classify_leakage
 from quaybook.operators.leakage.controls import integrity_controls
-from quaybook.plans import SUMMARY
+from quaybook.plans import ABSENT_COLUMNS, SUMMARY
 from quaybook.relational.documents import summary_document
-from quaybook.relational.frames import aggregate, side_by_side
+from quaybook.relational.frames import aggregate, desk, side_by_side
 from quaybook.relational.summaries import with_every_desk
 from quaybook.session import concurrently
-from quaybook.sources.tables import conform
+from quaybook.sources.tables import absent_columns, conform
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import Destination, publish
-from quaybook.storage.scratch import materialize
+from quaybook.storage.scratch import scratch
 
 
 @dataclass(frozen=True)
@@ -35,24 +35,35 @@ class LeakageAnalysis:
     alert_days: int = 180
     tolerance: float = 1
     config: Config = field(default_factory=Config)
+    desks: DataFrame | None = None
 
     def classified_claims(self) -> DataFrame:
         """The claims with their leakage type, direction and exposure."""
         claims = with_as_of(self.reconciliation.claims.drop(*MATCHING_COLUMNS), self.ledger, self.as_of)
         return classify_leakage(claims, self.alert_days, self.tolerance, self.config.direction_rules)
 
-    def delays(self) -> DataFrame:
-        """The documents with their claim and their delays."""
-        return timing.document_delays(with_as_of(self.reconciliation.flagged_documents, self.ledger, self.as_of))
+    def delays(self, matched_documents: DataFrame | None = None) -> DataFrame:
+        """The documents with their claim and their delays. Pass ``matched_documents`` if they are stored."""
+        flagged = self.reconciliation.flagged_documents
+        flagged = flagged if matched_documents is None else matched_documents.select(*flagged.columns)
+        return timing.document_delays(with_as_of(flagged, self.ledger, self.as_of))
 
     def chain(self, delays: DataFrame) -> DataFrame:
         """The classified claims with their freight and the timeline of their notes."""
         return attach_timeline(attach_freight(self.classified_claims(), self.freight), delays)
 
-    def controls(self, flagged_documents: DataFrame) -> DataFrame:
-        """The integrity controls."""
+    def controls(
+        self, flagged_documents: DataFrame, reissued: DataFrame | None = None, conflicts: DataFrame | None = None
+    ) -> DataFrame:
+        """The integrity controls. Pass the reissued batches and the hull conflicts if they are stored."""
         return integrity_controls(
-            self.reconciliation, self.classified_claims(), flagged_documents, self.ledger, self.freight
+            self.reconciliation,
+            with_every_desk(self.classified_claims(), self.desks),
+            flagged_documents,
+            self.ledger,
+            self.freight,
+            reissues.find_reissues(flagged_documents) if reissued is None else reissued,
+            vessels.imo_conflicts(ledger_vessels(self.ledger)) if conflicts is None else conflicts,
         )
 
 
@@ -67,6 +78,7 @@ def run_leakage(
     tolerance: float = 1,
     config: ConfigSource = None,
     with_reports: bool = True,
+    desks: DataFrame | None = None,
 ) -> TableFolder:
     """Follow each claim of ``run_reconciliation`` from paid out to collected.
 
@@ -74,29 +86,34 @@ def run_leakage(
     ``document_delays``, ``integrity_controls``, ``delay_statistics``, ``leakage_summary``,
     ``recovery_scenarios``, ``value_chain`` and the JSON summary. With reports it adds
     ``exposure_ranking``, the aging, vessel and reissue tables, ``audit_sample`` and ``action_plan``.
-    A control that fails is written like any other and does not stop the run.
+    A control that fails is written like any other and does not stop the run. Among many desks,
+    ``desks`` may list them all, so that one without any claim gets its summary too.
     """
     config = Config.load(config)
+    given = {"ledger_notes": ledger, "freight_invoices": freight}
+    absent = {layout: absent_columns(table, layout, config) for layout, table in given.items() if table is not None}
     ledger = conform(ledger, "ledger_notes", config)
     freight = None if freight is None else conform(freight, "freight_invoices", config)
-    analysis = LeakageAnalysis(Reconciliation.read(reconciled), ledger, freight, as_of, alert_days, tolerance, config)
+    if as_of is None and not desk(ledger):
+        as_of = reporting_day(ledger).first().as_of
+    reconciliation = Reconciliation.read(reconciled)
+    analysis = LeakageAnalysis(reconciliation, ledger, freight, as_of, alert_days, tolerance, config, desks)
     parameters = {**reconciled.settings("parameters"), "alert_days": alert_days, "tolerance": tolerance}
     with publish(ledger.sparkSession, out_dir) as out:
-        delays = out.save("document_delays", analysis.delays())
-        steps = {
-            "controls": lambda: out.save("integrity_controls", analysis.controls(delays)),
-            "claims": lambda: _write_claim_tables(analysis.chain(delays), delays, out, with_reports),
-        }
-        if with_reports:
-            steps["notes"] = lambda: _write_note_reports(analysis, delays, out)
-        concurrently(out.spark, **steps)
+        out.save_settings(ABSENT_COLUMNS, absent)
+        delays = out.save("document_delays", analysis.delays(reconciled.get("matched_documents")))
+        concurrently(
+            out.spark,
+            claims=lambda: _write_claim_tables(analysis, delays, out, with_reports),
+            notes=lambda: _write_note_tables(analysis, delays, out, with_reports),
+        )
         out.save("value_chain", exposure.value_chain(out["leakage_analysis"], out["integrity_controls"]))
-        out.save_documents(SUMMARY, _summary(out, reporting_day(ledger, as_of), parameters))
+        out.save_documents(SUMMARY, _summary(out, reporting_day(with_every_desk(ledger, desks), as_of), parameters))
     return out
 
 
-def _write_claim_tables(chain: DataFrame, delays: DataFrame, out: TableFolder, with_reports: bool) -> None:
-    chain = out.save("leakage_analysis", chain)
+def _write_claim_tables(analysis: LeakageAnalysis, delays: DataFrame, out: TableFolder, with_reports: bool) -> None:
+    chain = with_every_desk(out.save("leakage_analysis", analysis.chain(delays)), analysis.desks)
     tables = {
         "delay_statistics": lambda: timing.delay_statistics(delays, chain),
         "leakage_summary": lambda: exposure.leakage_summary(chain),
@@ -111,14 +128,20 @@ def _write_claim_tables(chain: DataFrame, delays: DataFrame, out: TableFolder, w
     out.save_all(**tables, **(reports if with_reports else {}))
 
 
-def _write_note_reports(analysis: LeakageAnalysis, delays: DataFrame, out: TableFolder) -> None:
-    ships = ledger_vessels(analysis.ledger)
+def _write_note_tables(analysis: LeakageAnalysis, delays: DataFrame, out: TableFolder, with_reports: bool) -> None:
+    if not with_reports:
+        out.save("integrity_controls", analysis.controls(delays))
+        return
+    ships, reissued = scratch(out.spark).save_all(
+        ships=ledger_vessels(analysis.ledger), reissued=reissues.find_reissues(delays)
+    )
+    conflicts = vessels.imo_conflicts(ships)
     out.save_all(
-        reissued_batches=lambda: reissues.describe_reissues(materialize(reissues.find_reissues(delays)), delays),
+        integrity_controls=lambda: analysis.controls(delays, reissued, out.save("imo_conflicts", conflicts)),
+        reissued_batches=lambda: reissues.describe_reissues(reissued, delays),
         note_aging_by_client=lambda: timing.note_aging_by_client(delays),
-        note_aging=lambda: timing.note_aging(with_every_desk(delays, analysis.reconciliation.claims)),
+        note_aging=lambda: timing.note_aging(with_every_desk(delays, analysis.desks)),
         vessel_registry=lambda: vessels.vessel_registry(analysis.reconciliation.lines, ships),
-        imo_conflicts=lambda: vessels.imo_conflicts(ships),
     )
 
 

@@ -1,25 +1,28 @@
 """The five jobs that stand alone: order-to-cash, aged balance, letters of credit, complaints and laytime.
 
-Each writes its row-level table and a JSON summary, and its further tables unless ``with_reports`` is off.
+Each writes a JSON summary, the optional columns that its inputs lack, and unless ``summary_only`` its tables.
+With inputs of many desks, ``desks`` may list them all, so that one without any row gets its summary too.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from quaybook.config import ConfigSource
+from quaybook.config import Config, ConfigSource
 from quaybook.functions.sql import is_among
 from quaybook.operators import complaints, credit_letters, dashboard, laytime, order_to_cash, receivables
-from quaybook.plans import SUMMARY
+from quaybook.plans import ABSENT_COLUMNS, SUMMARY
 from quaybook.relational.documents import summary_document
 from quaybook.relational.frames import spread
-from quaybook.relational.summaries import total_row
+from quaybook.relational.summaries import total_row, with_every_desk
 from quaybook.session import concurrently
-from quaybook.sources.tables import conform
+from quaybook.sources.tables import absent_columns, conform
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import Destination, publish
-from quaybook.storage.scratch import checkpoint
+from quaybook.storage.scratch import checkpoint, materialize
 
 
 def run_order_to_cash(
@@ -32,25 +35,22 @@ def run_order_to_cash(
     as_of: date,
     invoice_days: int = 15,
     config: ConfigSource = None,
-    with_reports: bool = True,
+    summary_only: bool = False,
+    desks: DataFrame | None = None,
 ) -> TableFolder:
     """Track every cargo. Writes ``order_to_cash`` and ``order_to_cash_summary``."""
-    orders = conform(orders, "sales_orders", config)
-    deliveries = conform(deliveries, "deliveries", config)
-    invoices = conform(invoices, "invoices", config)
-    payments = None if payments is None else conform(payments, "payments", config)
-    with publish(orders.sparkSession, out_dir) as out:
-        tracked = order_to_cash.track_cargoes(orders, deliveries, invoices, payments, as_of, invoice_days)
-        cargoes = out.save("order_to_cash", tracked)
-        summary = _computed(order_to_cash.cargo_summary(cargoes), with_reports)
+    given = {"sales_orders": orders, "deliveries": deliveries, "invoices": invoices, "payments": payments}
+    with _module_run(given, out_dir, config, summary_only, desks) as run:
+        cargoes = run.rows("order_to_cash", order_to_cash.track_cargoes(*run.inputs, as_of, invoice_days))
+        summary = run.breakdown(order_to_cash.cargo_summary(cargoes))
         document = summary_document(
             "ORDER_TO_CASH",
             {"as_of": as_of, "invoice_days": invoice_days},
             {"figures": total_row(summary)},
-            {"alerts": dashboard.cargo_alerts(cargoes), "breakdowns": _by(summary, "CARGO_STATUS", "OVERDUE_BUCKET")},
+            {"alerts": dashboard.cargo_alerts(summary), "breakdowns": _by(summary, "CARGO_STATUS", "OVERDUE_BUCKET")},
         )
-        _finish(out, document, with_reports, order_to_cash_summary=lambda: order_to_cash.rank_by_balance(summary))
-    return out
+        run.finish(document, order_to_cash_summary=lambda: order_to_cash.rank_by_balance(summary))
+    return run.out
 
 
 def run_aged_balance(
@@ -61,32 +61,32 @@ def run_aged_balance(
     as_of: date,
     dunning_days: int = 30,
     config: ConfigSource = None,
-    with_reports: bool = True,
+    summary_only: bool = False,
+    desks: DataFrame | None = None,
 ) -> TableFolder:
     """Age client accounts. Writes ``aged_items``, ``aged_balance``, ``dunning_list`` and ``dso_countback``.
 
     If the items have only one of the due date and document date columns, it serves as both.
     """
-    open_items = _main_input(open_items, "open_items", config)
-    monthly_sales = None if monthly_sales is None else conform(monthly_sales, "monthly_sales", config)
-    with publish(open_items.sparkSession, out_dir) as out:
-        items = out.save("aged_items", receivables.age_items(open_items, as_of, dunning_days))
+    given = {"open_items": open_items, "monthly_sales": monthly_sales}
+    with _module_run(given, out_dir, config, summary_only, desks) as run:
+        open_items, monthly_sales = run.inputs
+        items = run.rows("aged_items", receivables.age_items(run.shared_out(open_items), as_of, dunning_days))
         counted_back = receivables.count_back(items, monthly_sales)
+        counted_back = counted_back if summary_only else materialize(counted_back)
         document = summary_document(
             "AGING",
             {"as_of": as_of, "dunning_days": dunning_days},
             {"figures": receivables.receivables_summary(items, counted_back, monthly_sales)},
             {"alerts": dashboard.dunning_alerts(items)},
         )
-        _finish(
-            out,
+        run.finish(
             document,
-            with_reports,
-            aged_balance=lambda: receivables.aged_balance(items),
-            dunning_list=lambda: receivables.dunning_list(items),
+            aged_balance=lambda: receivables.aged_balance(run.out["aged_items"]),
+            dunning_list=lambda: receivables.dunning_list(run.out["aged_items"]),
             dso_countback=lambda: receivables.months_used(counted_back),
         )
-    return out
+    return run.out
 
 
 def run_lc_monitoring(
@@ -96,21 +96,21 @@ def run_lc_monitoring(
     as_of: date,
     warn_days: int = 15,
     config: ConfigSource = None,
-    with_reports: bool = True,
+    summary_only: bool = False,
+    desks: DataFrame | None = None,
 ) -> TableFolder:
     """Watch letters of credit. Writes ``lc_monitoring`` and ``lc_summary``."""
-    register = _main_input(register, "credit_letters", config)
-    with publish(register.sparkSession, out_dir) as out:
-        letters = out.save("lc_monitoring", credit_letters.lc_alerts(register, as_of, warn_days))
-        summary = _computed(credit_letters.lc_summary(letters), with_reports)
+    with _module_run({"credit_letters": register}, out_dir, config, summary_only, desks) as run:
+        letters = run.rows("lc_monitoring", credit_letters.lc_alerts(run.shared_out(*run.inputs), as_of, warn_days))
+        summary = run.breakdown(credit_letters.lc_summary(letters))
         document = summary_document(
             "LC",
             {"as_of": as_of, "warn_days": warn_days},
             {"figures": total_row(summary)},
-            {"alerts": dashboard.letter_alerts(letters), "breakdowns": _by(summary, "LC_STAGE")},
+            {"alerts": dashboard.letter_alerts(summary), "breakdowns": _by(summary, "LC_STAGE")},
         )
-        _finish(out, document, with_reports, lc_summary=lambda: credit_letters.rank_by_unpaid(summary))
-    return out
+        run.finish(document, lc_summary=lambda: credit_letters.rank_by_unpaid(summary))
+    return run.out
 
 
 def run_complaint_sla(
@@ -120,64 +120,94 @@ def run_complaint_sla(
     as_of: date,
     sla_days: int = 30,
     config: ConfigSource = None,
-    with_reports: bool = True,
+    summary_only: bool = False,
+    desks: DataFrame | None = None,
 ) -> TableFolder:
     """Assess complaints. Writes ``complaint_sla``, ``complaint_summary`` and ``sla_breaches``."""
-    register = _main_input(register, "complaints", config)
-    with publish(register.sparkSession, out_dir) as out:
-        assessed = out.save("complaint_sla", complaints.assess_complaints(register, as_of, sla_days))
-        summary = _computed(complaints.complaint_summary(assessed), with_reports)
+    with _module_run({"complaints": register}, out_dir, config, summary_only, desks) as run:
+        assessed = run.rows("complaint_sla", complaints.assess_complaints(run.shared_out(*run.inputs), as_of, sla_days))
+        summary = run.breakdown(complaints.complaint_summary(assessed))
         document = summary_document(
             "COMPLAINTS",
             {"as_of": as_of, "sla_days": sla_days},
             {"figures": total_row(summary)},
-            {"alerts": dashboard.complaint_alerts(assessed), "breakdowns": _by(summary, "AGE_BUCKET")},
+            {"alerts": dashboard.complaint_alerts(summary), "breakdowns": _by(summary, "AGE_BUCKET")},
         )
-        _finish(
-            out,
+        run.finish(
             document,
-            with_reports,
             complaint_summary=lambda: summary,
-            sla_breaches=lambda: complaints.sla_breaches(assessed),
+            sla_breaches=lambda: complaints.sla_breaches(run.out["complaint_sla"]),
         )
-    return out
+    return run.out
 
 
 def run_laytime_audit(
-    calls: DataFrame, out_dir: Destination, *, despatch_ratio: float = 0.5, config: ConfigSource = None
+    calls: DataFrame,
+    out_dir: Destination,
+    *,
+    despatch_ratio: float = 0.5,
+    config: ConfigSource = None,
+    summary_only: bool = False,
+    desks: DataFrame | None = None,
 ) -> TableFolder:
     """Recompute demurrage and despatch. Writes ``laytime_audit``, with every stage of the calculation."""
-    calls = _main_input(calls, "port_calls", config)
-    with publish(calls.sparkSession, out_dir) as out:
-        audited = out.save("laytime_audit", laytime.audit_laytime(calls, despatch_ratio))
-        summary = checkpoint(laytime.laytime_summary(audited))
+    with _module_run({"port_calls": calls}, out_dir, config, summary_only, desks) as run:
+        audited = run.rows("laytime_audit", laytime.audit_laytime(run.shared_out(*run.inputs), despatch_ratio))
+        summary = run.breakdown(laytime.laytime_summary(audited))
         document = summary_document(
             "LAYTIME",
             {"despatch_ratio": despatch_ratio},
             {"figures": total_row(summary)},
             {"breakdowns": _by(summary, "OUTCOME", "AUDIT_CHECK")},
         )
-        out.save_documents(SUMMARY, document)
-    return out
+        run.finish(document)
+    return run.out
 
 
-def _main_input(table: DataFrame, layout: str, config: ConfigSource) -> DataFrame:
-    """An input whose rows are assessed and written without any shuffle to share them out."""
-    return spread(conform(table, layout, config), "row_id", kilobytes_per_task=500)
+@dataclass(frozen=True)
+class _ModuleRun:
+    """One module's conformed inputs, and the steps by which it writes its release."""
 
+    inputs: list[DataFrame | None]
+    out: TableFolder
+    summary_only: bool
+    desks: DataFrame | None
 
-def _computed(summary: DataFrame, with_reports: bool) -> DataFrame:
-    """A breakdown, computed once for all its readers. Only the reports show its costliest part, the clients."""
-    return checkpoint(summary if with_reports else summary.where("dimension <> 'CLIENT'"))
+    def shared_out(self, table: DataFrame) -> DataFrame:
+        """An input whose rows are assessed and written without any shuffle to share them out."""
+        return table if self.summary_only else spread(table, "row_id", kilobytes_per_task=500)
 
+    def rows(self, name: str, table: DataFrame) -> DataFrame:
+        """The row-level table, for summing up. Left unwritten, it is computed only in the columns that are read."""
+        return with_every_desk(table if self.summary_only else self.out.save(name, table), self.desks)
 
-def _by(summary: DataFrame, *dimensions: str) -> DataFrame:
-    return summary.where(is_among("dimension", dimensions))
+    def breakdown(self, summary: DataFrame) -> DataFrame:
+        """A breakdown, computed once for all its readers. Only the reports show its costliest part, the clients."""
+        return checkpoint(summary.where("dimension <> 'CLIENT'") if self.summary_only else summary)
+
+    def finish(self, document: DataFrame, **reports: Callable[[], DataFrame]) -> None:
+        concurrently(
+            self.out.spark,
+            summary=lambda: self.out.save_documents(SUMMARY, document),
+            reports=lambda: self.out.save_all(**({} if self.summary_only else reports)),
+        )
+
+
+@contextmanager
+def _module_run(
+    given: dict[str, DataFrame | None],
+    out_dir: Destination,
+    config: ConfigSource,
+    summary_only: bool,
+    desks: DataFrame | None,
+) -> Iterator[_ModuleRun]:
+    config = Config.load(config)
+    inputs = [None if table is None else conform(table, layout, config) for layout, table in given.items()]
+    with publish(inputs[0].sparkSession, out_dir) as out:
+        absent = {layout: absent_columns(table, layout, config) for layout, table in given.items() if table is not None}
+        out.save_settings(ABSENT_COLUMNS, absent)
+        yield _ModuleRun(inputs, out, summary_only, desks)
 
 
-def _finish(out: TableFolder, document: DataFrame, with_reports: bool, **reports: Callable[[], DataFrame]) -> None:
-    concurrently(
-        out.spark,
-        summary=lambda: out.save_documents(SUMMARY, document),
-        reports=lambda: out.save_all(**(reports if with_reports else {})),
-    )
+def _by(summary: DataFrame, *dimensions: str) -> DataFrame:
+    return summary.where(is_among("dimension", dimensions))

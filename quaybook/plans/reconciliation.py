@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from quaybook.config import DEFAULT_FAMILY, DEFAULT_START, Config, ConfigSource
 from quaybook.operators.claims import reconciliation as tables
 from quaybook.operators.claims import reports
-from quaybook.operators.claims.dossiers import claim_dossiers
+from quaybook.operators.claims.dossiers import claim_descriptions, claim_dossiers
 from quaybook.operators.claims.reconciliation import Reconciliation, reconcile
 from quaybook.operators.claims.rules import ClaimRules
 from quaybook.operators.claims.tracker import combine_trackers
+from quaybook.plans import ABSENT_COLUMNS
 from quaybook.relational.frames import join, own_columns, project
+from quaybook.relational.summaries import with_every_desk
 from quaybook.relational.upserts import KeyedTable
-from quaybook.sources.tables import conform
+from quaybook.sources.tables import absent_columns, conform
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import Destination, publish
 from quaybook.storage.scratch import materialize
@@ -28,8 +30,7 @@ _REPORTED = {"billed": "billed", "open": "open_amount", "status": "billing_statu
 
 def conform_trackers(trackers: Trackers, config: Config) -> DataFrame:
     """One tracker, or several with the master first, as one table of checked lines."""
-    listed = [trackers] if isinstance(trackers, DataFrame) else trackers
-    return combine_trackers([conform(tracker, "claim_tracker", config) for tracker in listed])
+    return combine_trackers([conform(tracker, "claim_tracker", config) for tracker in _listed(trackers)])
 
 
 def run_reconciliation(
@@ -43,43 +44,58 @@ def run_reconciliation(
     config: ConfigSource = None,
     with_reports: bool = True,
     with_dossiers: bool = False,
+    with_parties: bool = True,
 ) -> TableFolder:
     """Work out per claim what was claimed, billed, collected and is still open.
 
-    Writes the tables of a ``Reconciliation`` and ``parameters.json``, which later jobs start from.
-    With reports it adds ``claim_reconciliation``, ``tracker_detail``, ``matched_documents``,
-    ``untracked_documents``, ``reconciliation_kpis`` and ``amount_controls``; with dossiers, the much
-    wider ``claim_dossiers``.
+    Writes the tables of a ``Reconciliation`` and ``parameters.json``, which later jobs start from, and the
+    optional columns that the inputs lack. With reports it adds ``claim_reconciliation``, ``tracker_detail``,
+    ``matched_documents`` (which has all of the ledger's columns), ``untracked_documents``,
+    ``reconciliation_kpis`` and ``amount_controls``; with dossiers, ``claim_dossiers`` and
+    ``claim_descriptions``. Without either, ``with_parties`` may be turned off if no later job needs the
+    claims' lists of clients and regions; a leakage summary does not.
 
     Each choice of families is published apart, as in ``<out_dir>/demdesp``, so none replaces another.
     """
     rules = ClaimRules(start, tolerance_days, families, Config.load(config))
-    ledger, trackers = conform(ledger, "ledger_notes", rules.config), conform_trackers(trackers, rules.config)
+    absent = {
+        "ledger_notes": absent_columns(ledger, "ledger_notes", rules.config),
+        "claim_tracker": [absent_columns(tracker, "claim_tracker", rules.config) for tracker in _listed(trackers)],
+    }
+    ledger = conform(ledger, "ledger_notes", rules.config, keep_others=True)
+    trackers = conform_trackers(trackers, rules.config)
     destination = out_dir if isinstance(out_dir, TableFolder) else posixpath.join(out_dir, rules.name)
     with publish(ledger.sparkSession, destination) as out:
         out.save_settings("parameters", rules.parameters)
-        reconciliation = reconcile(ledger, trackers, rules, out).saved(out)
+        out.save_settings(ABSENT_COLUMNS, absent)
+        reconciliation = reconcile(ledger, trackers, rules, out)
+        needs_parties = with_parties or with_reports or with_dossiers
+        reconciliation = (reconciliation if needs_parties else reconciliation.without_parties()).saved(out)
         if with_reports:
             write_reports(out)
         if with_dossiers:
-            out.save("claim_dossiers", claim_dossiers(reconciliation, ledger, trackers))
+            out.save_all(
+                claim_dossiers=lambda: claim_dossiers(reconciliation),
+                claim_descriptions=lambda: claim_descriptions(reconciliation, ledger, trackers),
+            )
     return out
 
 
-def write_reports(out: TableFolder) -> None:
-    """Add the reports to a reconciliation that has been written and is not yet published."""
+def write_reports(out: TableFolder, desks: DataFrame | None = None) -> None:
+    """Add the reports to a written reconciliation that is not yet published; ``desks`` all get their totals."""
     reconciliation = Reconciliation.read(out)
+    claims = with_every_desk(reconciliation.claims, desks)
 
     def untracked_documents() -> DataFrame:
-        flagged = out.save("matched_documents", reconciliation.flagged_documents)
+        flagged = out.save("matched_documents", tables.annotated_documents(reconciliation))
         return tables.untracked_documents(flagged, reconciliation.tracked_vessels)
 
     out.save_all(
         untracked_documents=untracked_documents,
         claim_reconciliation=lambda: tables.claim_table(reconciliation),
         tracker_detail=lambda: tables.tracker_detail(reconciliation),
-        reconciliation_kpis=lambda: reports.reconciliation_kpis(reconciliation.claims),
-        amount_controls=lambda: reports.amount_controls(reconciliation.claims, reconciliation.checked_citations),
+        reconciliation_kpis=lambda: reports.reconciliation_kpis(claims),
+        amount_controls=lambda: reports.amount_controls(claims, reconciliation.checked_citations),
     )
 
 
@@ -111,6 +127,10 @@ def stored_reconciliation(spark: SparkSession, table_dir: str) -> KeyedTable:
     return KeyedTable(spark, table_dir, ["claim_id"])
 
 
+def _listed(trackers: Trackers) -> Sequence[DataFrame]:
+    return [trackers] if isinstance(trackers, DataFrame) else trackers
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """The claims that differ in any column, each with its whole ``old`` and ``new`` row; null where absent."""
     row = f"struct({', '.join(own_columns(new))})"

@@ -1,32 +1,29 @@
 """Publish a reconciliation's figures as one JSON document, so that every report quotes the same numbers."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.config import ConfigSource
+from quaybook.functions.money import total
 from quaybook.functions.sql import literal
 from quaybook.operators.claims import anomalies, quality, reports
 from quaybook.operators.claims.ledger import ledger_vessels, reporting_day
 from quaybook.operators.claims.reconciliation import Reconciliation, untracked_documents
 from quaybook.relational.documents import summary_document
-from quaybook.relational.frames import aggregate, desk, side_by_side
-from quaybook.relational.ranking import top
-from quaybook.relational.summaries import total_row, with_every_desk
+from quaybook.relational.frames import aggregate, desk
+from quaybook.relational.summaries import desks_of, total_row, with_every_desk
 from quaybook.session import concurrently
 from quaybook.sources.tables import conform
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import Destination, publish
-from quaybook.storage.scratch import materialize, scratch
+from quaybook.storage.scratch import materialize
 
 FIGURES = "figures"
 HEADLINE_SECTIONS = ("total", "controls", "vessels", "quality", "untracked")
-
-# Free text such as regions may form any number of groups. The document quotes this many of the largest
-# per dimension, which keeps it a single small row. The list beside it has them all, and the document
-# says how many that is.
-QUOTED_GROUPS = 1000
+BREAKDOWNS = "breakdowns"
 
 
 def run_report_figures(
@@ -36,19 +33,23 @@ def run_report_figures(
     *,
     as_of: date | None = None,
     config: ConfigSource = None,
+    desks: DataFrame | None = None,
 ) -> TableFolder:
     """Write the document ``figures`` from the tables of ``run_reconciliation``, and its lists beside it.
 
     The lists are JSON, one row a line: ``gaps``, ``typos``, ``surplus_alerts``, ``open_balances``,
-    ``undocumented_claims``, ``vessels_to_review`` and ``breakdowns``.
+    ``undocumented_claims`` and ``vessels_to_review``. Free text such as regions may form any number of
+    groups, so every group is a line of the report's part ``breakdowns``, and the document gives each
+    dimension's number of groups and total. Among many desks, ``desks`` may add those that have no row.
     """
     ledger = conform(ledger, "ledger_notes", config)
-    reconciliation, parameters = Reconciliation.read(reconciled), reconciled.settings("parameters")
+    reconciliation = Reconciliation.read(reconciled)
+    desks = desks_of(reconciliation.lines, ledger) if desks is None else desks
     claims, citations = reconciliation.claims, reconciliation.citations
     with publish(ledger.sparkSession, out_dir) as out:
         concurrently(
             out.spark,
-            document=lambda: _write_document(reconciliation, ledger, parameters, as_of, out),
+            document=lambda: _write_document(reconciled, ledger, as_of, desks, out),
             gaps=lambda: _write_gaps(reconciliation, out),
             surplus=lambda: out.export(
                 "surplus_alerts", anomalies.surplus_alerts(claims, reconciliation.surplus_pairs), "json"
@@ -99,33 +100,40 @@ def _write_gaps(reconciliation: Reconciliation, out: TableFolder) -> None:
 
 
 def _write_document(
-    reconciliation: Reconciliation, ledger: DataFrame, parameters: dict, as_of: date | None, out: TableFolder
+    reconciled: TableFolder, ledger: DataFrame, as_of: date | None, desks: DataFrame | None, out: TableFolder
 ) -> None:
-    lines, claims, vessels = reconciliation.lines, reconciliation.claims, reconciliation.tracked_vessels
-    kpis, flagged, controls, coverage, typing = scratch(out.spark).save_all(
-        kpis=lambda: reports.reconciliation_kpis(claims),
-        flagged=lambda: reconciliation.flagged_documents,
-        controls=lambda: reports.amount_controls(claims, reconciliation.checked_citations),
-        coverage=lambda: quality.vessel_coverage(vessels, ledger_vessels(ledger)),
-        typing=lambda: quality.tracker_quality(lines, claims, quality.vessels_to_review(claims)),
-    )
-    untracked = total_row(reports.untracked_summary(untracked_documents(flagged, vessels)))
+    reconciliation = Reconciliation.read(reconciled)
+    lines, vessels, cited = reconciliation.lines, reconciliation.tracked_vessels, reconciliation.checked_citations
+    claims, notes = with_every_desk(reconciliation.claims, desks), with_every_desk(ledger, desks)
+
+    def report(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A report that the reconciliation may have written already."""
+        written = reconciled.get(name)
+        return build() if written is None else written
+
+    kpis, flagged = concurrently(
+        out.spark,
+        kpis=lambda: report("reconciliation_kpis", lambda: materialize(reports.reconciliation_kpis(claims))),
+        flagged=lambda: report("matched_documents", lambda: materialize(reconciliation.flagged_documents)),
+    ).values()
+    untracked = report("untracked_documents", lambda: untracked_documents(flagged, vessels))
     objects = {
-        "ledger": reporting_day(ledger, as_of),
+        "ledger": reporting_day(notes, as_of),
         "total": total_row(kpis),
-        "controls": controls,
-        "vessels": coverage,
-        "quality": typing,
-        "untracked": side_by_side(with_every_desk(untracked, lines)).fillna(0),
-        "breakdown_list": aggregate(kpis, groups="count(*)"),
+        "controls": report("amount_controls", lambda: reports.amount_controls(claims, cited)),
+        "vessels": quality.vessel_coverage(with_every_desk(vessels, desks), ledger_vessels(ledger)),
+        "quality": quality.tracker_quality(lines, claims, quality.vessels_to_review(claims)),
+        "untracked": total_row(reports.untracked_summary(with_every_desk(untracked, desks))),
     }
+    contents = {"part": literal(BREAKDOWNS), "groups": "count(*)", "claimed": total("claimed")}
     lists = {
-        "breakdowns": top(kpis, QUOTED_GROUPS, [F.desc("claimed"), "group_value"], ["dimension"]).drop("place"),
+        BREAKDOWNS: aggregate(kpis, ["dimension"], **contents),
         "unbilled_by_status": reports.unbilled_by_status(claims),
-        "source_census": reports.source_census(reconciliation.tracker_lines, lines, flagged, ledger),
+        "source_census": reports.source_census(reconciliation.tracker_lines, lines, flagged, notes),
     }
+    document = summary_document("RECONCILIATION", reconciled.settings("parameters"), objects, lists)
     concurrently(
         out.spark,
-        document=lambda: out.save_documents(FIGURES, summary_document("RECONCILIATION", parameters, objects, lists)),
-        breakdowns=lambda: out.export("breakdowns", kpis, "json"),
+        document=lambda: out.save_documents(FIGURES, document),
+        breakdowns=lambda: out.export(BREAKDOWNS, kpis, "json"),
     )

@@ -48,7 +48,8 @@ def tracker_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One claim per vessel, BL span and type, with what its lines say."""
     lines = tracker.merge_trackers(materialize(_coded_lines(spark, data_dir)))
-    return tracker.with_cited_numbers(tracker.group_claims(lines), tracker.citations(lines)).select(
+    claims = tracker.with_parties(tracker.group_claims(lines), lines)
+    return tracker.with_cited_numbers(claims, tracker.citations(lines)).select(
         *("claim_id", *CLAIM_KEY, "line_count", "claimed", "claim_status", "vessels", "claim_types"),
         *("client_names", "regions", "delivery_modes", "cited_numbers", "incoterm"),
     )
@@ -88,17 +89,21 @@ def price_adjustment_reconciliation(spark: SparkSession, data_dir: str) -> DataF
 
 
 def claim_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reconciled claim with its citations, its surplus and all that its lines and notes say."""
-    notes, lines = claim_inputs(spark, data_dir)
-    return dossiers.claim_dossiers(reconcile(notes, lines).saved(), notes, lines).select(
+    """Each reconciled claim with its parties, its citations and its surplus."""
+    return dossiers.claim_dossiers(_reconciled(spark, data_dir).saved()).select(
         *RECONCILIATION_COLUMNS,
         *("claim_status", "vessels", "claim_types", "client_names", "regions", "delivery_modes", "incoterm"),
         *("cited_numbers", "cited_listed", "cited_found", "cited_matched"),
         *("surplus_count", "surplus_amount", "surplus_numbers"),
-        *dossiers.DESCRIPTIVE_LISTS,
     )
 
 
+def claim_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All that each claim's lines and notes say, from products to remarks, as one row per distinct text."""
+    notes, lines = claim_inputs(spark, data_dir)
+    return dossiers.claim_descriptions(reconcile(notes, lines).without_parties().saved(), notes, lines)
+
+
 def untracked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voyages that the ledger bills or credits although no tracker line covers them."""
     reconciled = _reconciled(spark, data_dir).without_parties().saved()

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.config import DEFAULT_AS_OF
+from quaybook.functions.sql import literal
 from quaybook.operators import hints, profiling
+from quaybook.operators.claims.tracker import CLAIM_KEY, MASTER_RANK
 from quaybook.plans import intake
-from quaybook.plans.folder_run import run_folders
-from quaybook.sources import detection, headers, inbox
+from quaybook.plans.folder_run import run_folder_claims, run_folders
+from quaybook.relational.frames import aggregate, derive, join, lookup, project, stack
+from quaybook.sources import detection, headers, inbox, keywords
 from quaybook.sources.tables import stored_table
+from quaybook.storage.files import Location
 from quaybook.storage.scratch import scratch
 
+# The table of files from agencies that word their headers in their own way.
+UNFAMILIAR = "unfamiliar_files"
+
 
 def received_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A folder's table of files."""
@@ -36,8 +43,15 @@ def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sheet_keyword_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sheet's likely role from keywords in its headers and name, with the score and what decided."""
-    return headers.classify_by_keywords(_header_rows(spark, data_dir)).selectExpr(
-        "file_id", "sheet_pos", "folder", "file_name", "sheet", "layout AS sheet_role", "score", "decided_by"
+    return _keyword_catalog(spark, data_dir).select(
+        "table_name", "file_id", "sheet_pos", "folder", "file_name", "sheet", "sheet_role", "score", "decided_by"
+    )
+
+
+def keyword_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Under which header each recognised sheet has each column of its role, and which columns it lacks."""
+    return keywords.column_mapping(_keyword_catalog(spark, data_dir)).select(
+        "table_name", "file_id", "sheet_pos", "sheet_role", "column_name", "is_required", "col_no", "header", "found_by"
     )
 
 
@@ -86,9 +100,50 @@ def sheet_hints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each received folder and module: whether it ran, and its result's size and total."""
-    out = run_folders(spark, received_files(spark, data_dir), scratch(spark).path, as_of=DEFAULT_AS_OF)
+    return _module_runs(received_files(spark, data_dir), by_keywords=False)
+
+
+def keyword_folder_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``folder_run``, for the folders of agencies that word their headers in their own way."""
+    return _module_runs(stored_table(spark, data_dir, UNFAMILIAR), by_keywords=True)
+
+
+def annotated_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's ledger notes in scope, flagged as matched or not, with all their other cells."""
+    files = stored_table(spark, data_dir, UNFAMILIAR)
+    out = run_folder_claims(spark, files, scratch(spark).path, by_keywords=True, with_analysis=False)
+    return out["claims/matched_documents"].select(
+        *("folder", "file_id", "row_no", "doc_no", "doc_type", "vessel", "bl_date", "client", "amount", "balance"),
+        *("open_amount", "collected", "created", "due_date", "paid_date", "imo", "sales_region", "entity", "currency"),
+        *("is_matched", "other_cells"),
+    )
+
+
+def chosen_files_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's leakage on its newest ledger and freight file, with its newest tracker as the master."""
+    files = stored_table(spark, data_dir, UNFAMILIAR)
+    out = run_folder_claims(spark, files, scratch(spark).path, by_keywords=True, choices=detection.latest_arrivals)
+    ledgers = project(out["journal/picked_sheets"].where("layout = 'ledger_notes'"), ledger_file_id="file_id")
+    lines = aggregate(out["claims/tracker_detail"], ["claim_id"], master_lines=f"count_if(file_rank = {MASTER_RANK})")
+    return lookup(join(out["leakage/leakage_analysis"], lines, ["claim_id"]), ledgers, []).select(
+        *("folder", *CLAIM_KEY, "ledger_file_id", "line_count", "master_lines", "freight_paid", "claimed", "billed"),
+        *("collected", "open_amount", "match_method", "leakage_type", "direction", "exposed"),
+    )
+
+
+def _module_runs(files: DataFrame, by_keywords: bool) -> DataFrame:
+    spark = files.sparkSession
+    out = run_folders(spark, files, scratch(spark).path, as_of=DEFAULT_AS_OF, by_keywords=by_keywords)
     return out["journal/module_runs"].select("folder", "module_name", "run_state", "result_rows", "total")
 
 
+def _keyword_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets of both tables of files, or of the first if the folder has no other, each with its role."""
+    names = ["inbox_files", *([UNFAMILIAR] if Location(spark, f"{data_dir}/{UNFAMILIAR}.parquet").exists() else [])]
+    decoded = {name: inbox.decode(stored_table(spark, data_dir, name), headers_only=True) for name in names}
+    sheets = stack(*(derive(rows, table_name=literal(name)) for name, rows in decoded.items())).where("problem IS NULL")
+    return keywords.classify_by_keywords(sheets).withColumnRenamed("layout", "sheet_role")
+
+
 def _header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return inbox.decode(received_files(spark, data_dir), headers_only=True).where("problem IS NULL")

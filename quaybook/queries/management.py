@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from quaybook.config import DEFAULT_AS_OF
-from quaybook.operators import dashboard, laytime, order_to_cash, overviews
+from quaybook.operators import complaints, credit_letters, dashboard, laytime, order_to_cash, overviews
 from quaybook.operators.claims.ledger import prepare_documents
 from quaybook.operators.claims.reconciliation import reconcile
 from quaybook.operators.claims.rules import ClaimRules
@@ -30,11 +30,11 @@ TREND_MONTHS = ("2026-05", "2026-06", "2026-07", "2026-08")
 def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month's 41 management indicators, consolidated from the summaries of all six modules."""
     table, path = partial(input_table, spark, data_dir), scratch(spark).path_of
-    summary_only = {"as_of": DEFAULT_AS_OF, "with_reports": False}
+    summary_only = {"as_of": DEFAULT_AS_OF, "summary_only": True}
 
     def claims() -> TableFolder:
         notes, lines = claim_inputs(spark, data_dir)
-        reconciled = run_reconciliation(notes, lines, path("claims"), with_reports=False)
+        reconciled = run_reconciliation(notes, lines, path("claims"), with_reports=False, with_parties=False)
         freight = optional_table(spark, data_dir, "freight_invoices")
         return run_leakage(reconciled, notes, path("leakage"), freight=freight, with_reports=False)
 
@@ -47,7 +47,7 @@ def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         letters=lambda: modules.run_lc_monitoring(table("credit_letters"), path("letters"), **summary_only),
         complaints=lambda: modules.run_complaint_sla(table("complaints"), path("complaints"), **summary_only),
-        laytime=lambda: modules.run_laytime_audit(table("port_calls"), path("laytime")),
+        laytime=lambda: modules.run_laytime_audit(table("port_calls"), path("laytime"), summary_only=True),
     )
     summaries = [result.path_of(SUMMARY) for result in results.values()]
     out = run_dashboard(spark, f"{DEFAULT_AS_OF:%Y-%m}", summaries, path("dashboard"), history_dir=path("history"))
@@ -56,16 +56,14 @@ def kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What needs attention across all modules, with the number of cases."""
-
-    def cargoes() -> DataFrame:
-        return order_to_cash.track_cargoes(*sales_cycle(spark, data_dir), DEFAULT_AS_OF)
-
+    cargoes = order_to_cash.track_cargoes(*sales_cycle(spark, data_dir), DEFAULT_AS_OF)
+    letters, assessed = monitored_letters(spark, data_dir), assessed_complaints(spark, data_dir)
     alerts = concurrently(
         spark,
         CLAIMS=lambda: checkpoint(dashboard.control_alerts(integrity_controls(spark, data_dir))),
-        ORDER_TO_CASH=lambda: checkpoint(dashboard.cargo_alerts(cargoes())),
-        LC=lambda: checkpoint(dashboard.letter_alerts(monitored_letters(spark, data_dir))),
-        COMPLAINTS=lambda: checkpoint(dashboard.complaint_alerts(assessed_complaints(spark, data_dir))),
+        ORDER_TO_CASH=lambda: checkpoint(dashboard.cargo_alerts(order_to_cash.cargo_summary(cargoes))),
+        LC=lambda: checkpoint(dashboard.letter_alerts(credit_letters.lc_summary(letters))),
+        COMPLAINTS=lambda: checkpoint(dashboard.complaint_alerts(complaints.complaint_summary(assessed))),
         AGING=lambda: checkpoint(dashboard.dunning_alerts(aged_items(spark, data_dir))),
     )
     return stack(*(rows.selectExpr(f"'{domain}' AS domain_name", "*") for domain, rows in alerts.items()))

@@ -1,31 +1,8 @@
-WITH items AS (
-    SELECT claim_id, row_id, unnest(range(6)) AS list_no,
-        unnest([t.file_rank || ': ' || sheet, line_status, origin, product, sales_invoice, remark]) AS written
-    FROM claim_lines JOIN claim_tracker t USING (row_id)
-    UNION ALL
-    SELECT claim_id, row_id, unnest(range(6, 12)),
-        unnest([d.doc_type, created::VARCHAR, client, entity, sales_region, currency])
-    FROM document_matching JOIN ledger_preparation d ON row_id = doc_row_id JOIN ledger_notes USING (row_id)
-    WHERE is_retained
-), firsts AS (
-    SELECT claim_id, list_no, min(row_id) AS first_row,
-        regexp_replace(regexp_replace(written, '$DEBRIS', '', 'g'), '$PADDING', '', 'g') AS item
-    FROM items WHERE item <> '' GROUP BY ALL
-), lists AS (
-    SELECT claim_id, map(list(list_no), list(joined)) AS listed
-    FROM (SELECT claim_id, list_no, string_agg(item, ' ; ' ORDER BY first_row) AS joined FROM firsts GROUP BY ALL)
-    GROUP BY ALL
-)
 SELECT r.*, claim_status, vessels, claim_types, client_names, regions, delivery_modes, incoterm,
     cited_numbers, cited_listed, cited_found, cited_matched,
     coalesce(surplus_count, 0) AS surplus_count, coalesce(surplus_amount, 0)::DECIMAL(28, 2) AS surplus_amount,
-    coalesce(surplus_numbers, '') AS surplus_numbers,
-    concat(listed[0]) AS sources, concat(listed[1]) AS line_statuses, concat(listed[2]) AS origins,
-    concat(listed[3]) AS products, concat(listed[4]) AS sales_invoices, concat(listed[5]) AS remarks,
-    concat(listed[6]) AS note_types, concat(listed[7]) AS note_dates, concat(listed[8]) AS note_clients,
-    concat(listed[9]) AS note_entities, concat(listed[10]) AS note_regions, concat(listed[11]) AS currencies
+    coalesce(surplus_numbers, '') AS surplus_numbers
 FROM claim_reconciliation r
 JOIN claim_keys USING (claim_id)
 JOIN match_methods USING (claim_id)
 LEFT JOIN surplus_alerts USING (claim_id)
-LEFT JOIN lists USING (claim_id)

@@ -4,7 +4,7 @@ SELECT row_id, file_rank, vessel_key, bl_start, bl_end, amount,
     list_sort(list_distinct([n.code FOR n IN note_types IF contains(upper(t.claim_type), n.keyword)])) AS codes,
     if(len(codes) > 0, array_to_string(codes, '/'), upper_type) AS type_key,
     [n.code FOR n IN note_types] AS known_codes,
-    if(list_has_all(known_codes, split(type_key, '/'))
+    if((trust_spelled_types OR len(codes) > 0) AND list_has_all(known_codes, split(type_key, '/'))
         AND list_sort(list_distinct(split(type_key, '/'))) = split(type_key, '/'),
         split(type_key, '/'), NULL) AS expected,
     coalesce(upper(t.status_text), '') AS status,

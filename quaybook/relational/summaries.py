@@ -9,6 +9,8 @@ from quaybook.relational.frames import aggregate, desk, project, stack
 
 TOTAL = "TOTAL"
 
+_FILLER = "_is_filler"
+
 
 def breakdown(table: DataFrame, dimensions: Mapping[str, str], /, **measures: str) -> DataFrame:
     """The same measures by each of several dimensions: one row per ``dimension`` and ``group_value``.
@@ -23,7 +25,9 @@ def breakdown_with_total(table: DataFrame, dimensions: Mapping[str, str], /, **m
 
     Measures must skip nulls (see ``with_groups``): count a column rather than ``*``.
     """
-    rows = with_groups(_by_dimension(table, {**dimensions, TOTAL: "''"}), [{"dimension": TOTAL, "group_value": ""}])
+    desks = table.where(_FILLER) if _FILLER in table.columns else None
+    groups = _by_dimension(table, {**dimensions, TOTAL: "''"})
+    rows = with_groups(groups, [{"dimension": TOTAL, "group_value": ""}], desks)
     return aggregate(rows, ["dimension", "group_value"], **measures)
 
 
@@ -32,15 +36,27 @@ def total_row(summary: DataFrame) -> DataFrame:
     return summary.where(f"dimension = '{TOTAL}'").drop("dimension", "group_value", "place")
 
 
-def with_groups(rows: DataFrame, groups: list[dict[str, object]]) -> DataFrame:
-    """Make sure that some groups appear in an aggregation, by adding a row to each that is otherwise null."""
-    anchor = project(rows).distinct() if desk(rows) else rows.sparkSession.range(0, 1, 1, 1)
-    return stack(rows, project(anchor, f"inline({literal(groups)})"))
+def with_groups(rows: DataFrame, groups: list[dict[str, object]], desks: DataFrame | None = None) -> DataFrame:
+    """Make sure that some groups appear in an aggregation, by adding a row to each that is otherwise null.
+
+    Among many desks, that is done for the ``desks`` given, or else for those that have a row.
+    """
+    if desks is None:
+        desks = desks_of(rows) if desk(rows) else rows.sparkSession.range(0, 1, 1, 1)
+    return stack(rows, project(desks, f"inline({literal(groups)})"))
+
 
+def desks_of(*tables: DataFrame) -> DataFrame | None:
+    """The desks that have a row in any of the tables; None if these are a single desk's."""
+    return stack(*map(project, tables)).distinct() if desk(tables[0]) else None
 
-def with_every_desk(rows: DataFrame, table: DataFrame) -> DataFrame:
-    """Make sure that all desks of another table appear in an aggregation, by adding a null row to each."""
-    return stack(rows, project(table).distinct()) if desk(rows) else rows
+
+def with_every_desk(rows: DataFrame, desks: DataFrame | None) -> DataFrame:
+    """Make sure that each of some desks gets its totals even without rows, by adding a null row to each.
+
+    Breakdowns count those rows in no group. Other measures must skip nulls: count a column rather than ``*``.
+    """
+    return stack(rows, project(desks, **{_FILLER: "true"})) if desk(rows) and desks is not None else rows
 
 
 def fixed_rows(table: DataFrame, rows: Iterable[Mapping[str, str]]) -> DataFrame:
@@ -56,4 +72,5 @@ def _by_dimension(table: DataFrame, dimensions: Mapping[str, str]) -> DataFrame:
         record(dimension=literal(name), group_value=f"coalesce(string({value}), '')")
         for name, value in dimensions.items()
     )
-    return table.selectExpr("*", f"inline({array(groups)})")
+    rows = table.where(f"{_FILLER} IS NULL") if _FILLER in table.columns else table
+    return rows.selectExpr("*", f"inline({array(groups)})")

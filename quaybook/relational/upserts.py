@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.relational.frames import aggregate, derive, lookup, stack
+from quaybook.relational.frames import aggregate, derive, lookup, own_columns, stack
 from quaybook.storage.releases import Release, publish, published
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -32,12 +32,15 @@ class KeyedTable:
         releases = self._in_force()
         return releases[0].label.partition("-")[2] if releases else ""
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that agree with a row of ``only`` in its columns.
+
+        Releases are narrowed before they are merged, so those columns must be the same in all versions of a key.
+        """
         releases = self._in_force()
         if not releases:
             raise FileNotFoundError(f"Nothing has been written to {self.root}")
-        return self._merged([release["rows"] for release in releases])
+        return self._merged([release["rows"] for release in releases], only)
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, tag: str = "") -> None:
         """Replace the rows of the keys in ``rows``, and drop those of any other key in ``removed``."""
@@ -60,10 +63,16 @@ class KeyedTable:
                 break
         return releases
 
-    def _merged(self, newest_first: list[DataFrame]) -> DataFrame:
+    def _merged(self, newest_first: list[DataFrame], only: DataFrame | None = None) -> DataFrame:
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if only is None else lookup(rows, only, own_columns(only), "left_semi")
+
         *changes, snapshot = (derive(rows, _age=str(age)) for age, rows in enumerate(newest_first))
-        rows = stack(snapshot, *changes)
+        rows = narrowed(snapshot)
         if changes:
-            newest = aggregate(stack(*changes), self.keys, _newest="min(_age)")
-            rows = lookup(rows, newest, self.keys).where("_newest IS NULL OR _age = _newest")
+            changed = narrowed(stack(*changes))
+            # A removal names only its key, so it cannot be narrowed.
+            versions = changed if only is None else stack(changed, stack(*changes).where("_removed"))
+            newest = aggregate(versions, self.keys, _newest="min(_age)")
+            rows = lookup(stack(rows, changed), newest, self.keys).where("_newest IS NULL OR _age = _newest")
         return rows.where("NOT _removed").drop("_removed", "_age", "_newest")

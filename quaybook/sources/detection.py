@@ -1,18 +1,27 @@
 """Routing: what each file of a folder is, and which sheets feed the modules."""
 
-from pyspark.sql import DataFrame
+import json
+from os import PathLike
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaybook.config import FAMILIES
-from quaybook.functions.lists import joined, sorted_set
-from quaybook.functions.sql import first_match
+from quaybook.errors import ConfigError
+from quaybook.functions.lists import in_order, joined, sorted_set
+from quaybook.functions.sql import first_match, is_among
 from quaybook.functions.text import contains_any, starts_with_any
 from quaybook.layouts import LAYOUTS, OTHER
-from quaybook.relational.frames import aggregate, derive, join, project, stack
+from quaybook.relational.frames import aggregate, derive, join, lookup, own_columns, project, stack
 from quaybook.relational.ranking import numbered, top
 
 TRACKER = "claim_tracker"
 
+# The inputs for which a user may name the file, by their key in a file of choices.
+CHOOSABLE = {"ledger": "ledger_notes", "trackers": TRACKER, "freight": "freight_invoices"}
+CHOICES_SCHEMA = "folder string, layout string, place int, file_name string, file_id bigint"
+
 # A file that has all these sheets covers the whole sales cycle.
 SALES_CYCLE = ("sales_orders", "deliveries", "invoices")
 
@@ -51,6 +60,64 @@ def pick_sheets(catalog: DataFrame) -> DataFrame:
     return stack(trackers, top(others, 1, ["file_name", "sheet_pos", "file_id"], ["layout"]).drop("place"))
 
 
+def read_choices(spark: SparkSession, path: str | PathLike) -> DataFrame:
+    """Choices from JSON: ``{folder: {"ledger": name, "trackers": [master, ...], "freight": name}}``, each optional."""
+    try:
+        rows = [
+            (folder, CHOOSABLE[role], place, name, None)
+            for folder, roles in json.loads(Path(path).read_text(encoding="utf-8-sig")).items()
+            for role, names in roles.items()
+            for place, name in enumerate([names] if isinstance(names, str) else dict.fromkeys(names), 1)
+        ]
+    except (AttributeError, KeyError, TypeError, ValueError) as error:
+        raise ConfigError(f"{path} must give each folder's file names under {', '.join(CHOOSABLE)}: {error}") from error
+    return spark.createDataFrame(rows, CHOICES_SCHEMA)
+
+
+def latest_arrivals(catalog: DataFrame) -> DataFrame:
+    """The choice of each folder's newest ledger and freight file, and of all its trackers, the newest as master."""
+    sheets = catalog.where(is_among("layout", CHOOSABLE.values()))
+    files = project(sheets, "layout", "file_name", "file_id", "arrived_at").distinct()
+    placed = numbered(files, [F.desc("arrived_at"), F.desc("file_id")], ["layout"])
+    return project(placed, "layout", "int(place) AS place", "file_name", "file_id")
+
+
+def chosen_sheets(catalog: DataFrame, choices: DataFrame) -> DataFrame:
+    """The sheets of the files that ``choices`` name, as picks; ``file_id`` may be null there if the name suffices.
+
+    Every tracker file gives all its tracker sheets, ranked by ``place``. Of any other layout, the file in first
+    place gives its first such sheet. A choice that cannot be used has a row with the ``problem``, and counts as
+    lacking something required.
+    """
+    files = aggregate(catalog, ["file_name"], entries=in_order(f"struct({', '.join(catalog.columns)})", "sheet_pos"))
+    wanted = project(choices, "file_name", "place", wanted="layout", wanted_id="file_id")
+    named = derive(
+        join(wanted.where(f"place = 1 OR wanted = '{TRACKER}'"), files, ["file_name"], "left"),
+        entries="filter(entries, entry -> coalesce(entry.file_id = wanted_id, true))",
+    )
+    fitting = "filter(entries, entry -> entry.layout = wanted)"
+    used = named.selectExpr("*", f"explode_outer(IF(wanted = '{TRACKER}', {fitting}, slice({fitting}, 1, 1))) AS used")
+    problems = {
+        "ABSENT": "get(entries, 0) IS NULL",
+        "UNREADABLE": "get(entries, 0).problem IS NOT NULL",
+        "NO_SUCH_SHEET": "used IS NULL",
+        "MISSING_COLUMNS": "used.missing_columns <> ''",
+    }
+    own = {
+        "file_name": "file_name",
+        "layout": "wanted",
+        "problem": first_match(problems),
+        "missing_columns": "coalesce(used.missing_columns, concat('a usable ', file_name))",
+        "tracker_rank": f"IF(wanted = '{TRACKER}', place, NULL)",
+    }
+    return project(used, **{**{name: f"used.{name}" for name in own_columns(catalog)}, **own})
+
+
+def with_choices(picks: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``chosen_sheets``, and detection's picks for each layout for which a folder has no choice."""
+    return stack(chosen, lookup(picks, project(chosen, "layout"), ["layout"], "left_anti"))
+
+
 def detect_inputs(catalog: DataFrame, picks: DataFrame) -> DataFrame:
     """One row per data file: its kind, its rank among the trackers and the layouts that it ``supplies``."""
     uses = aggregate(

@@ -1,4 +1,4 @@
-"""Recognising a sheet from its headers: exactly, by known names, or loosely, by keywords."""
+"""Recognising a sheet by the known names of its headers."""
 
 import json
 from collections.abc import Iterable
@@ -6,10 +6,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from quaybook.functions.lists import joined
-from quaybook.functions.sql import first_match, literal, record
-from quaybook.functions.text import fold, matches
+from quaybook.functions.sql import literal
+from quaybook.functions.text import fold
 from quaybook.layouts import LAYOUTS, OTHER, Layout, header_key
-from quaybook.relational.frames import derive, project
+from quaybook.relational.frames import derive
 
 _CATALOG_TYPE = (
     "array<struct<name: string, min_named: int,"
@@ -33,143 +33,39 @@ _BEST_FIT = """array_max(filter(
     candidate -> candidate.named >= candidate.fit.min_named
 )).fit"""
 
-# For each input role, the score from which it is accepted and the header patterns that score a point.
-ROLE_KEYWORDS = {
-    "ledger_notes": (
-        3,
-        (
-            r"ORD\.?\s*TYPE",
-            "ORDER TYPE",
-            "NUM[ÉE]RO FACTURE",
-            "BILLING DOCUMENT",
-            "SOLDE CLIENT",
-            "MONTANT FACTUR",
-            "TYPE COMMANDE",
-        ),
-    ),
-    "claim_tracker": (
-        3,
-        ("^VESSEL", "B/?L DATE", "CLAIMS? TYPE", "FINAL AMOUNT", "DN/?CN", "PAYMENT STATUS", "RECEIVER"),
-    ),
-    "freight_invoices": (
-        1,
-        ("DEMURRAGE PAY", "ARMATEUR", r"LAYTIME \(H\)", "FACTURE FRET", "SHIPOWNER", "FREIGHT INVOICE"),
-    ),
-    "port_calls": (
-        3,
-        (
-            "LAYTIME|NOR|CADENCE|RATE",
-            "DEMURRAGE RATE|TAUX DEMURRAGE|DEM RATE",
-            "COMMENC|D[ÉE]BUT|START|TIME USED|TEMPS",
-            "EXCEPTION|DEDUCT",
-        ),
-    ),
-    "credit_letters": (
-        3,
-        (r"\bLC\b|L/C|CREDOC|DOCUMENTARY", "EXPIR|VALIDITY", "ISSUING|BANK|BANQUE", "PRESENTATION|SHIPMENT"),
-    ),
-    "complaints": (
-        3,
-        (
-            "R[ÉE]CLAMATION|CLAIM",
-            "RECEIVED|R[ÉE]CEPTION|OPENED|OUVERTURE",
-            "ACCEPT|SETTLED|ACCORD",
-            "GESTIONNAIRE|OWNER|HANDLER|STATUS|STATUT",
-        ),
-    ),
-    "open_items": (
-        4,
-        (
-            "OPEN AMOUNT|SOLDE|AMOUNT IN LOCAL",
-            "CUSTOMER|CLIENT|NAME 1|ACCOUNT",
-            "DUE|CH[ÉE]ANCE",
-            "DOCUMENT",
-            "POSTING|DATE",
-        ),
-    ),
-    "payments": (3, ("R[ÈE]GL|CLEARING|PAID|PAYMENT", "FACTURE|INVOICE|REFERENCE", "MONTANT|AMOUNT", "SOLDE|OPEN")),
-    "invoices": (
-        3,
-        (
-            "FACTURE|BILLING|INVOICE",
-            "CH[ÉE]ANCE|DUE DATE",
-            "MONTANT|AMOUNT|NET VALUE",
-            "LIVRAISON|DELIVERY|COMMANDE|ORDER",
-        ),
-    ),
-    "deliveries": (3, ("LIVRAISON|DELIVERY", "VESSEL|NAVIRE", "B/?L DATE|DATE BL|GOODS ISSUE|GI DATE", "QUANTIT|QTY")),
-    "sales_orders": (
-        3,
-        ("COMMANDE|SALES DOCUMENT|SALES ORDER|^ORDER", "QUANTIT|QTY", "PRIX|PRICE|CONTRAT|CONTRACT", "INCOTERM"),
-    ),
-    "monthly_sales": (2, ("^MOIS$|^MONTH$|PERIOD", r"MONTANT|AMOUNT|CA\b|REVENUE")),
-}
-
-# Sheet names that vouch for a role, with the header scores that then suffice; tried in this order.
-SHEET_NAME_HINTS = (
-    ("COMMANDE|VA05|ORDER", "sales_orders", "scores.sales_orders >= 2"),
-    (r"LIVRAISON|VL06|DELIVER|\bBL\b", "deliveries", "scores.deliveries >= 2"),
-    ("FACTURE|VF05|INVOICE", "invoices", "scores.invoices >= 2 AND scores.ledger_notes < 3"),
-    (
-        "R[ÈE]GLEMENT|FBL5N|PAYMENT|CLEARING",
-        "payments",
-        "scores.payments >= 2 AND NOT (scores.open_items >= 4 AND contains(upper(sheet), 'POSTES'))",
-    ),
-    ("POSTES|OPEN ITEMS|BALANCE|AGED", "open_items", "scores.open_items >= 3"),
-    (r"^CA\b|CHIFFRE|SALES", "monthly_sales", "scores.monthly_sales >= 2"),
-)
-
 
 def map_headers(rows: DataFrame, layouts: Iterable[Layout] = LAYOUTS.values()) -> DataFrame:
     """The catalog of decoded files: each sheet with its ``layout``, and each unreadable file without one.
 
-    The layout is the one that has most columns named by the headers. ``columns`` holds the ``col_no``
+    The layout is the one that has most columns named by the ``headers``. ``columns`` holds the ``col_no``
     of each of its columns, null where absent; ``mapped_columns`` and ``missing_columns`` spell out the
-    named ones and the required ones that are not. Nothing is shuffled, so this also works on a stream.
+    named ones and the required ones that are not, and ``absent_columns`` the optional ones that are not.
+    Nothing is shuffled, so this also works on a stream.
     """
-    best = _computed_once(_header_rows(rows), "best", _BEST_FIT.format(layouts=_catalog(layouts)))
+    best_fit = _BEST_FIT.format(layouts=_catalog(layouts))
+    return as_catalog(computed_once(header_rows(rows, fold("cell")), "best", best_fit))
+
+
+def as_catalog(sheets: DataFrame) -> DataFrame:
+    """The catalog of ``header_rows`` that have the ``name`` and ``columns`` of their ``best`` layout, if any."""
     return derive(
-        best,
+        sheets,
         layout=f"IF(problem IS NULL, coalesce(best.name, '{OTHER}'), NULL)",
+        headers="cells",
         columns="best.columns",
         mapped_columns=joined("transform(best.columns, c -> concat(c.name, '=', c.col_no))"),
         missing_columns=joined("filter(best.columns, c -> c.required AND c.col_no IS NULL).name"),
+        absent_columns=joined("filter(best.columns, c -> NOT c.required AND c.col_no IS NULL).name"),
     ).drop("best", "header_keys", "row_no", "cells")
 
 
-def classify_by_keywords(rows: DataFrame) -> DataFrame:
-    """The likely ``layout`` of each sheet, for headers that ``map_headers`` does not know.
-
-    A role scores a point for each of its patterns that some header contains. A telling sheet name
-    lowers the score needed; otherwise the first role in priority order that reaches its threshold wins.
-    The result can be routed by ``detection.detect_inputs`` just like an exact catalog.
-    """
-    scores = {role: " + ".join(map(_point_for, patterns)) for role, (_, patterns) in ROLE_KEYWORDS.items()}
-    hinted = {role: f"{matches('upper(sheet)', pattern)} AND {needed}" for pattern, role, needed in SHEET_NAME_HINTS}
-    judged = derive(
-        _computed_once(_header_rows(rows), "scores", record(**scores)),
-        by_name=first_match(hinted),
-        by_headers=first_match({role: f"scores.{role} >= {needed}" for role, (needed, _) in ROLE_KEYWORDS.items()}),
-        layout=f"IF(problem IS NULL, coalesce(by_name, by_headers, '{OTHER}'), NULL)",
-    )
-    return project(
-        judged,
-        *("file_id", "file_name", "file_bytes", "problem", "sheet_pos", "sheet", "layout"),
-        decided_by=first_match({"SHEET_NAME": "by_name IS NOT NULL", "HEADERS": "by_headers IS NOT NULL"}),
-        score="CASE layout " + " ".join(f"WHEN '{role}' THEN scores.{role}" for role in ROLE_KEYWORDS) + " END",
-    )
-
-
-def _point_for(pattern: str) -> str:
-    return f"IF(exists(header_keys, header -> {matches('header', pattern)}), 1, 0)"
-
-
-def _header_rows(rows: DataFrame) -> DataFrame:
+def header_rows(rows: DataFrame, key_of_cell: str) -> DataFrame:
+    """Each sheet's first row with ``header_keys``, an expression of each ``cell``; and each unreadable file."""
     headers = rows.where("row_no = 1 OR problem IS NOT NULL")
-    return _computed_once(headers, "header_keys", f"transform(cells, cell -> {fold('cell')})")
+    return computed_once(headers, "header_keys", f"transform(cells, cell -> {key_of_cell})")
 
 
-def _computed_once(table: DataFrame, name: str, expression: str) -> DataFrame:
+def computed_once(table: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column through a generator, which the optimizer cannot inline into its users."""
     return table.selectExpr("*", f"explode(array({expression})) AS {name}")
 

@@ -4,24 +4,26 @@ An inbox is a DataFrame of ``INBOX_SCHEMA``: a stored table of files, a stream,
 finds on a file system. The files themselves are only ever read.
 """
 
+import glob
 import posixpath
 import re
 from collections.abc import Sequence
 from functools import partial
-from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quaybook.functions.sql import any_of, literal
 from quaybook.functions.text import starts_with_any
 from quaybook.relational.frames import derive, join, project, spread, stack
 from quaybook.relational.ranking import top
-from quaybook.sources import decoding
+from quaybook.sources import decoding, listing
 from quaybook.storage.files import Location
+from quaybook.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(decoding)
+cloudpickle.register_pickle_by_value(listing)
 
 INBOX_SCHEMA = "file_id bigint, folder string, file_name string, arrived_at timestamp_ntz, payload binary"
 _FILE_FIELDS = "file_id bigint, folder string, file_name string, arrived_at timestamp_ntz, file_bytes int"
@@ -31,44 +33,46 @@ WORKBOOKS = (".xlsx", ".xlsm")
 DATA_FILES = (*CSV_FILES, *WORKBOOKS, ".xls")
 
 _LOCK_FILE_PREFIX = "~$"
-_WILDCARD = r"[*?\[\]{}]"
+_WILDCARD = r"[*?\[]"
 
 
-def read_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """One file, all files under a folder, or those that match a pattern such as 'in/*/*.xlsx', as an inbox.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One file, all files under a folder, or those that match a pattern such as 'in/*/*.xlsx', whatever their names.
 
-    ``folder`` is a file's directory relative to ``path``, or to a pattern's fixed start, and '.' for
-    that directory itself. ``file_id`` is a hash of folder and name, so it is the same in every run.
-    Spark takes names that start with '.' or '_' for hidden, and skips them.
+    The result is an inbox whose files have not been fetched yet. ``folder`` is a file's directory relative to
+    ``path``, or to a pattern's fixed start, and '.' for that directory itself. ``file_id`` is a hash of folder and
+    name, so it is the same in every run. Tasks list the directories, one level of the tree at a time.
     """
-    if Location(spark, path).exists():
-        base, pattern = path, re.sub(_WILDCARD, r"\\\g<0>", str(path))
-    else:
-        base, pattern = posixpath.dirname(re.split(_WILDCARD, str(path))[0]) or ".", str(path)
-    root = literal(Location(spark, base).qualified().rstrip("/") + "/")
-    files = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
-    # The scan gives no row for an empty file, which must still be reported; its listing has them all.
-    paths = pa.array([unquote(uri).replace(":///", ":/", 1) for uri in files.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"path": paths}))
-    empty_files = derive(listed.join(files.select("path"), "path", "left_anti"), content="X''")
+    root, pattern = _root_and_pattern(spark, str(path))
+    list_level = partial(listing.list_directories, root_uri=root.uri(), pattern=pattern)
+    levels, directories = [], spark.range(0, 1, 1, 1).selectExpr("'' AS path")
+    while not levels or not directories.isEmpty():
+        shared_out = directories.repartition(spark.sparkContext.defaultParallelism, "path") if levels else directories
+        levels.append(materialize(shared_out.mapInArrow(list_level, from_arrow_schema(listing.ENTRY))))
+        directories = levels[-1].where("NOT is_file").select("path")
+    files = stack(*levels).where(f"is_file AND size(split(path, '/')) >= {len(pattern)}")
+    if pattern and files.isEmpty():
+        raise FileNotFoundError(f"{path} does not exist")
     located = derive(
-        stack(files, empty_files),
+        files,
         file_name="substring_index(path, '/', -1)",
-        directory=f"substring(path, length({root}) + 1, length(path) - length({root}) - length(file_name) - 1)",
-        folder="IF(directory = '', '.', directory)",
+        folder="IF(path = file_name, '.', left(path, length(path) - length(file_name) - 1))",
     )
     return located.selectExpr(
         "xxhash64(folder, file_name) AS file_id",
-        "folder",
-        "file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS arrived_at",
-        "content AS payload",
+        *("folder", "file_name", "CAST(modified AS timestamp_ntz) AS arrived_at"),
+        *(f"{literal(root.uri())} AS root_uri", "path", "size"),
     )
 
 
+def read_inbox(spark: SparkSession, path: str) -> DataFrame:
+    """The files that ``list_files`` finds, with their bytes."""
+    return _fetched(list_files(spark, path))
+
+
 def as_inbox(spark: SparkSession, files: DataFrame | str) -> DataFrame:
-    """An inbox, given as such or as a path."""
-    return files if isinstance(files, DataFrame) else read_inbox(spark, files)
+    """An inbox, given as such or as a path. From a path, only the files that get decoded are fetched."""
+    return files if isinstance(files, DataFrame) else list_files(spark, files)
 
 
 def decode(inbox: DataFrame, extensions: Sequence[str] = DATA_FILES, headers_only: bool = False) -> DataFrame:
@@ -79,7 +83,7 @@ def decode(inbox: DataFrame, extensions: Sequence[str] = DATA_FILES, headers_onl
     that cannot be read gives a single row that states the ``problem``. Lock files are skipped.
     """
     is_wanted = any_of(f"endswith(lower(file_name), {literal(extension)})" for extension in extensions)
-    files = inbox.where(f"{is_wanted} AND NOT startswith(file_name, {literal(_LOCK_FILE_PREFIX)})")
+    files = _fetched(inbox.where(f"{is_wanted} AND NOT startswith(file_name, {literal(_LOCK_FILE_PREFIX)})"))
     sized = files.selectExpr("file_id", "folder", "file_name", "arrived_at", "length(payload) AS file_bytes", "payload")
     return spread(sized, "file_id", kilobytes_per_task=100).mapInArrow(
         partial(decoding.decode_batches, headers_only=headers_only), f"{_FILE_FIELDS}, {decoding.DECODED_FIELDS}"
@@ -108,3 +112,27 @@ def one_sheet_per_file(rows: DataFrame, name: str | None = None) -> DataFrame:
     distance = f"CASE WHEN sheet = {wanted} THEN 0 WHEN contains(upper(sheet), upper({wanted})) THEN 1 ELSE 2 END"
     sheets = project(rows.where("row_no = 1"), "file_id", "sheet_pos", distance=distance)
     return join(rows, top(sheets, 1, ["distance", "sheet_pos"], ["file_id"]), ["file_id", "sheet_pos"], "left_semi")
+
+
+def _root_and_pattern(spark: SparkSession, path: str) -> tuple[Location, list[str]]:
+    """The directory to list, and what the names below it must match, level by level."""
+    location = Location(spark, path)
+    if location.exists():
+        if location.is_folder():
+            return location, []
+        base, pattern = posixpath.dirname(path), [glob.escape(posixpath.basename(path))]
+    else:
+        base = posixpath.dirname(re.split(_WILDCARD, path)[0])
+        pattern = path[len(base) :].strip("/").split("/")
+    root = Location(spark, base or ".")
+    if not root.exists():
+        raise FileNotFoundError(f"{path} does not exist")
+    return root, pattern
+
+
+def _fetched(files: DataFrame) -> DataFrame:
+    if "payload" in files.columns:
+        return files
+    shared_out = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+    fetched = shared_out.mapInArrow(listing.fetch_files, f"{files.schema.toNullable().toDDL()}, payload binary")
+    return fetched.drop("root_uri", "path", "size")

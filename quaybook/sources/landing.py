@@ -1,10 +1,13 @@
 """From recognised sheets to typed tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from quaybook.functions.dates import parse_date, parse_timestamp
+from quaybook.functions.lists import joined
 from quaybook.functions.money import MONEY, QUANTITY, parse_amount
-from quaybook.functions.sql import value_for
+from quaybook.functions.sql import is_among, value_for
 from quaybook.functions.text import clean_text
 from quaybook.layouts import DATE, LAYOUTS, OTHER, TEXT, TIMESTAMP, Layout
 from quaybook.relational.frames import aggregate, derive, lookup, project
@@ -27,16 +30,22 @@ def refused_sheets(catalog: DataFrame) -> DataFrame:
     return project(refused, "file_id", "file_name", "sheet_pos", "sheet", "layout", "missing_columns")
 
 
-def align(rows: DataFrame, sheets: DataFrame, *carried: str) -> DataFrame:
+def align(rows: DataFrame, sheets: DataFrame, *carried: str, annotated: Sequence[str] = ()) -> DataFrame:
     """The rows of the loadable catalog ``sheets``, with cleaned ``cells`` in their layout's column order.
 
-    Each row gets its sheet's ``layout`` and any ``carried`` catalog columns. Header rows are kept.
+    Each row gets its sheet's ``layout`` and any ``carried`` catalog columns. Header rows are kept. Rows of the
+    ``annotated`` layouts also get ``other_cells``: those under headers that no column took, as read.
     """
     loadable = sheets.where(f"layout <> '{OTHER}' AND missing_columns = ''")
-    positions = project(loadable, *SHEET, "layout", *carried, positions="columns.col_no")
+    is_used = "array_contains(array_compact(columns.col_no), place + 1)"
+    unused = f"transform(headers, (header, place) -> IF({is_used}, NULL, header))"
+    other_headers = f"IF({is_among('layout', annotated)}, {unused}, NULL)"
+    positions = project(loadable, *SHEET, "layout", *carried, positions="columns.col_no", other_headers=other_headers)
+    other_cells = joined("zip_with(other_headers, cells, (header, cell) -> concat(header, '=', cell))")
     return project(
         lookup(rows, positions, SHEET, "inner"),
         *("file_id", "file_name", "sheet_pos", "sheet", "row_no", "layout", *carried),
+        **({"other_cells": other_cells} if annotated else {}),
         cells=f"transform(positions, col_no -> {clean_text('get(cells, col_no - 1)')})",
     )
 

@@ -1,17 +1,20 @@
 """Reading one input, whatever its format and header names, as a table of a known layout."""
 
+import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from quaybook.config import Config, ConfigSource
 from quaybook.errors import InputError
 from quaybook.functions.keys import as_text
-from quaybook.functions.sql import quoted
+from quaybook.functions.sql import quoted, record
 from quaybook.functions.text import clean_text
-from quaybook.layouts import TEXT, Field, header_key
-from quaybook.relational.frames import derive, project, stack
+from quaybook.layouts import OTHER_COLUMNS, TEXT, Field, header_key
+from quaybook.relational.frames import derive, own_columns, project, stack
+from quaybook.relational.ranking import numbered
 from quaybook.sources import inbox
 from quaybook.sources.decoding import detect_separator
 from quaybook.sources.landing import parse_cell
@@ -39,38 +42,62 @@ def optional_table(spark: SparkSession, data_dir: str, layout: str) -> DataFrame
     return input_table(spark, data_dir, layout) if Location(spark, f"{data_dir}/{layout}.parquet").exists() else None
 
 
-def conform(table: DataFrame, layout: str, config: ConfigSource = None) -> DataFrame:
+def conform(table: DataFrame, layout: str, config: ConfigSource = None, keep_others: bool = False) -> DataFrame:
     """A table with a layout's columns and types; raises ``InputError`` if a required one is missing.
 
     Columns are found by ``Layout.locate``. Text is parsed where the layout wants an amount or a date.
-    Absent optional columns are null, and unknown ones are dropped. A table without ``row_id`` is numbered
-    in reading order.
+    Absent optional columns are null, and are logged. Unknown ones are dropped, or with ``keep_others``
+    gathered in the struct ``other_columns``. A table without ``row_id`` is numbered by ``with_row_id``.
     """
     expected = Config.load(config).layouts[layout]
-    found = {name: table.schema[header] for name, header in expected.locate(table.columns).items()}
+    located = expected.locate(table.columns)
+    found = {name: table.schema[header] for name, header in located.items()}
     missing = [column.name for column in expected.fields if column.required and column.name not in found]
     if missing:
         raise InputError(f"{layout} lacks the required columns {missing}; it has {table.columns}")
+    if absent := absent_columns(table, layout, config):
+        logging.getLogger(__name__).warning("%s has no column for %s, which read as null", layout, ", ".join(absent))
     values = {
         column.name: _converted(found.get(column.name) or found.get(expected.stand_ins.get(column.name)), column)
         for column in expected.fields
     }
-    return with_row_id(project(table, *(name for name in _ORIGIN_COLUMNS if name in table.columns), **values))
+    others = [name for name in own_columns(table) if name not in (*located.values(), *_ORIGIN_COLUMNS)]
+    if keep_others and others:
+        values[OTHER_COLUMNS] = record(**{name: quoted(name) for name in others})
+    origin = [name for name in _ORIGIN_COLUMNS if name == "row_id" or name in table.columns]
+    return project(with_row_id(table), *origin, **values)
+
+
+def absent_columns(table: DataFrame, layout: str, config: ConfigSource = None) -> list[str]:
+    """The columns of a layout that none of a table's headers names."""
+    expected = Config.load(config).layouts[layout]
+    located = expected.locate(table.columns)
+    return [column.name for column in expected.fields if column.name not in located]
 
 
 def with_row_id(table: DataFrame) -> DataFrame:
-    """A table with its own ``row_id``, or with a new one that is stored so that it never changes."""
+    """A table with its own ``row_id``, or with a new one that is stored so that it never changes.
+
+    Rows read from several files are numbered by the file's path, then by their place in it. Spark itself reads
+    the largest file first. Any other table is numbered in reading order.
+    """
     if "row_id" in table.columns:
         return table
-    return materialize(derive(table, row_id="monotonically_increasing_id()"))
+    split = _file_split(table)
+    if split is None:
+        return materialize(derive(table, row_id="monotonically_increasing_id()"))
+    read = materialize(table.select("*", split.alias("_split"), F.monotonically_increasing_id().alias("row_id")))
+    splits = numbered(read.groupBy("_split").agg(F.min("row_id").alias("_first")), ["_split"], name="_place")
+    in_order = derive(read.join(splits, "_split"), row_id="shiftleft(_place - 1, 33) + row_id - _first")
+    return in_order.drop("_split", "_first", "_place")
 
 
-def read_any(spark: SparkSession, path: str) -> DataFrame:
-    """A table with its own headers, from a CSV file, a ``book.xlsx[:sheet]`` or Parquet."""
+def read_any(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """A table with its own headers, from CSV (see ``read_delimited``), a ``book.xlsx[:sheet]`` or Parquet."""
     if workbook := _WORKBOOK_PATH.fullmatch(str(path)):
         return read_sheet(spark, workbook[1], workbook[2])
     if str(path).lower().endswith(inbox.CSV_FILES):
-        return read_delimited(spark, str(path))
+        return read_delimited(spark, str(path), multiline=multiline)
     return spark.read.parquet(str(path))
 
 
@@ -93,16 +120,29 @@ def read_sheet(spark: SparkSession, path: str, name: str | None = None) -> DataF
     return table
 
 
-def read_tracker(spark: SparkSession, path: str, prefixes: tuple[str, ...], config: ConfigSource = None) -> DataFrame:
+def read_tracker(
+    spark: SparkSession, path: str, prefixes: tuple[str, ...], config: ConfigSource = None, multiline: bool = True
+) -> DataFrame:
     """One claim tracker, conformed. From a workbook, all sheets whose name starts with a prefix are read."""
     if not str(path).lower().endswith(inbox.WORKBOOKS):
-        return conform(read_any(spark, path), "claim_tracker", config)
+        return conform(read_any(spark, path, multiline), "claim_tracker", config)
     sheets = _sheet_tables(inbox.sheets_starting_with(_decoded_workbook(spark, path), prefixes))
     if not sheets:
         raise InputError(f"No sheet of {path} starts with one of {list(prefixes)}")
     return stack(*(conform(sheet, "claim_tracker", config) for sheet in sheets))
 
 
+def _file_split(table: DataFrame) -> Column | None:
+    """Each row's file path and offset of its split, if the table is a plain scan of several files."""
+    plan = table._jdf.queryExecution().analyzed()
+    is_scan = plan.collectLeaves().size() == 1 and plan.getMetadataAttributeByNameOpt("_metadata").isDefined()
+    if not is_scan or len(table._jdf.inputFiles()) < 2:
+        return None
+    file = table.metadataColumn("_metadata")
+    path = F.url_decode(F.replace(file["file_path"], F.lit("+"), F.lit("%2B")))
+    return F.struct(path.alias("path"), file["file_block_start"].alias("offset"))
+
+
 def _converted(source: StructField | None, column: Field) -> str:
     if source is None:
         return f"CAST(NULL AS {column.data_type})"
@@ -117,7 +157,7 @@ def _converted(source: StructField | None, column: Field) -> str:
 
 
 def _decoded_workbook(spark: SparkSession, path: str) -> DataFrame:
-    rows = materialize(inbox.decode(inbox.read_inbox(spark, path)))
+    rows = materialize(inbox.decode(inbox.list_files(spark, path)))
     if unreadable := inbox.unreadable_files(rows).head():
         raise InputError(f"Cannot read {path}: {unreadable.problem}")
     return rows

@@ -19,6 +19,13 @@ class Location:
         """The absolute path, with its scheme."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The absolute path as a URI, in which special characters are escaped."""
+        return self._file_system.makeQualified(self._path).toUri().toASCIIString()
+
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._path).isDirectory()
+
     def size(self) -> int:
         """A file's length in bytes."""
         return self._file_system.getFileStatus(self._path).getLen()

@@ -50,6 +50,10 @@ class TableFolder:
             self._tables[name] = self.spark.read.parquet(self.path_of(name))
         return self._tables[name]
 
+    def get(self, name: str) -> DataFrame | None:
+        """A Parquet table of this folder, or None if it has none of that name."""
+        return self[name] if name in self._tables or Location(self.spark, self.path_of(name)).exists() else None
+
     def save(self, name: str, table: DataFrame) -> DataFrame:
         """Write a table as Parquet and return it as read back."""
         self._writer(table).parquet(self.path_of(name))

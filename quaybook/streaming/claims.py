@@ -9,7 +9,7 @@ from quaybook.operators.claims.ledger import prepare_documents
 from quaybook.operators.claims.rules import ClaimRules
 from quaybook.operators.claims.tracker import CLAIM_KEY
 from quaybook.plans.reconciliation import Trackers, conform_trackers
-from quaybook.relational.frames import project
+from quaybook.relational.frames import lookup, project
 from quaybook.relational.upserts import KeyedTable
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import publish, published
@@ -46,17 +46,18 @@ def follow_ledger(
     claims, citations = tracked["claims"], tracked["citations"]
     table = claim_status_table(spark, state_dir)
 
-    def tally(notes: DataFrame) -> DataFrame:
-        spans = project(claims, *CLAIM_KEY, "is_typed")
-        return matching.tally_notes(spans, citations, prepare_documents(notes, rules), rules.tolerance_days)
-
     def affected_claims(notes: DataFrame) -> DataFrame:
-        so_far = project(table.read(), *claims.columns, *matching.TALLY_COLUMNS)
-        return matching.settle_claims(matching.add_tallies(so_far, tally(notes)))
+        documents = materialize(prepare_documents(notes, rules))
+        vessels = project(documents, "vessel_key").distinct()
+        so_far = materialize(project(table.read(only=vessels), *claims.columns, *matching.TALLY_COLUMNS))
+        cited = lookup(citations, vessels, ["vessel_key"], "left_semi")
+        tallies = matching.tally_notes(so_far, cited, documents, rules.tolerance_days)
+        return matching.settle_claims(matching.add_tallies(so_far, tallies))
 
     if not table.exists():
-        no_notes = spark.createDataFrame([], _LEDGER_SCHEMA).limit(0)
-        table.upsert(matching.settle_claims(matching.with_tallies(claims, tally(no_notes))))
+        no_documents = prepare_documents(spark.createDataFrame([], _LEDGER_SCHEMA).limit(0), rules)
+        no_tallies = matching.tally_notes(claims, citations, no_documents, rules.tolerance_days)
+        table.upsert(matching.settle_claims(matching.with_tallies(claims, no_tallies)))
     notes = read_arrivals(spark, notes_dir, _LEDGER_SCHEMA, files_per_batch)
     return upsert_each_batch(notes, table, affected_claims, state_dir, every)
 

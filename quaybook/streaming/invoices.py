@@ -9,6 +9,7 @@ from quaybook.operators.order_to_cash import PAYMENT_FIGURES, invoice_balances,
 from quaybook.relational.frames import derive, lookup, project
 from quaybook.relational.upserts import KeyedTable
 from quaybook.sources.tables import conform
+from quaybook.storage.scratch import materialize
 from quaybook.streaming.batches import read_arrivals, upsert_each_batch
 
 
@@ -36,9 +37,10 @@ def follow_payments(
         table.upsert(project(unpaid, "row_id", "invoice_no", "amount", *PAYMENT_FIGURES, "paid", "balance"))
 
     def affected_invoices(payments: DataFrame) -> DataFrame:
-        added = project(payment_totals(payments), "invoice_no", added=f"struct({', '.join(PAYMENT_FIGURES)})")
+        totals = materialize(payment_totals(payments))
+        added = project(totals, "invoice_no", added=f"struct({', '.join(PAYMENT_FIGURES)})")
         updated = derive(
-            lookup(table.read(), added, ["invoice_no"], "inner"),
+            lookup(table.read(only=project(totals, "invoice_no")), added, ["invoice_no"], "inner"),
             payment_count="payment_count + added.payment_count",
             paid_sum=_sum_of_known("paid_sum"),
             balance_sum=_sum_of_known("balance_sum"),

@@ -1,17 +1,21 @@
 """The reconciliation job, and the jobs that start from what it wrote."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
+from quaybook.config import Config
 from quaybook.errors import ConfigError, InputError
 from quaybook.operators.claims.reconciliation import claim_table, reconcile
+from quaybook.operators.claims.rules import ClaimRules
 from quaybook.plans.leakage import run_leakage
 from quaybook.plans.reconciliation import refresh_reconciliation, run_reconciliation, stored_reconciliation
 from quaybook.plans.report_figures import run_report_figures
 from quaybook.queries import sql
 from quaybook.queries.claims import report_figures_json
+from quaybook.queries.leakage import CHARGE_NOTES_CONFIG
 from quaybook.storage.releases import latest, published
 from tests.support import build
 from tests.support.compare import assert_same_rows, by_key, database, only, rows, run_sql, values
@@ -116,8 +120,8 @@ def test_the_report_has_its_parameters_breakdowns_and_lists(reconciled, ledger,
 
     assert report["parameters"] == {"start": "2024-01-01", "tolerance_days": 3, "families": "demdesp"}
     assert (report["ledger"]["as_of"], report["total"]["claimed"]) == ("2026-09-30", 1200)
-    assert len(report["breakdowns"]) == len(documents(out, "breakdowns")) == reconciled["reconciliation_kpis"].count()
-    assert report["breakdown_list"] == {"groups": len(report["breakdowns"])}
+    groups = sum(dimension["groups"] for dimension in report["breakdowns"])
+    assert groups == len(documents(out, "breakdowns")) == reconciled["reconciliation_kpis"].count()
     assert (len(report["unbilled_by_status"]), len(report["source_census"])) == (3, 8)
     assert [claim["claim_id"] for claim in documents(out, "undocumented_claims")] == [3, 2]
     assert values(documents(out, "open_balances"), "client_names", "bl_start") == [("Négoce A", "2025-06-01")]
@@ -125,6 +129,53 @@ def test_the_report_has_its_parameters_breakdowns_and_lists(reconciled, ledger,
     assert documents(out, "gaps") == documents(out, "typos") == documents(out, "surplus_alerts") == []
 
 
+def test_the_report_holds_every_group_however_many(spark, ledger, tmp_path):
+    lines = build.tracker(spark, [{"vessel": f"V{number}", "sales_region": f"R{number}"} for number in range(1200)])
+    out = run_report_figures(run_reconciliation(ledger, lines, tmp_path, with_reports=False), ledger, tmp_path)
+    (report,) = documents(out, "figures")
+    listed = by_key(report["breakdowns"], "dimension")["REGIONS"]
+    regions = [group["claimed"] for group in documents(out, listed["part"]) if group["dimension"] == "REGIONS"]
+
+    assert len(regions) == listed["groups"] == 1200
+    assert sum(regions) == listed["claimed"] == report["total"]["claimed"] == 1_200_000
+
+
+def test_ordinary_header_variants_keep_citations_and_statuses_and_unknown_columns_come_back(spark, ledger, tmp_path):
+    export = ledger.withColumnRenamed("amount", "Net value").drop("imo")
+    export = export.selectExpr("*", "7 AS `Cost centre.no`", "'own' AS is_matched")
+    unstarted = {"status_text": "Not yet started", "vessel": "BETA"}
+    lines = build.tracker(spark, [LINES[0], {**unstarted, "bl_text": "1/9/2026"}, unstarted]).drop("remark")
+    lines = lines.withColumnsRenamed({"cited_text": "DN/CN", "status_text": "Status", "client": "Customer"})
+    out = run_reconciliation(export, lines, tmp_path)
+
+    assert out.settings("absent_columns") == {"ledger_notes": ["imo"], "claim_tracker": [["remark"]]}
+    carried = values(out["matched_documents"], "vessel", "balance", "is_matched", "own_is_matched", "Cost centre.no")
+    assert carried == [("ALPHA", 400, True, "own", 7), ("GAMMA", 0, False, "own", 7)]
+    analysed = run_leakage(out, export, tmp_path, with_reports=False)["leakage_analysis"]
+    assert by_key(analysed, "claim_id", "match_method", "leakage_type", "client_names") == {
+        1: ("EXACT_CITED", "T5", "Négoce A"),
+        2: ("VESSEL_ABSENT", "T1", ""),
+        3: ("VESSEL_ABSENT", "T1b", ""),
+    }
+
+
+@pytest.mark.parametrize(("trusted", "spelled"), [(True, ("CITED_ONLY", 1)), (False, ("EXACT_CITED", 1))])
+def test_a_claim_expects_what_its_first_line_expects(spark, trusted, spelled):
+    types = [("ALONE", "ZL2"), ("FIRST", "ZL2"), ("FIRST", "LC charge"), ("SECOND", "LC charge"), ("SECOND", "ZL2")]
+    cited = {"FIRST": "90000001", "SECOND": "90000001"}
+    lines = [{"vessel": vessel, "claim_type": text, "cited_text": cited.get(vessel)} for vessel, text in types]
+    notes = build.ledger(spark, [{"vessel": vessel, "doc_no": "90000001"} for vessel in ("ALONE", "FIRST", "SECOND")])
+    rules = ClaimRules(families="all", config=replace(Config.load(CHARGE_NOTES_CONFIG), trust_spelled_types=trusted))
+
+    claims = reconcile(notes, build.tracker(spark, lines), rules).claims
+    assert by_key(claims, "vessel_key", "match_method", "doc_count") == {
+        "ALONE": ("OTHER_TYPE", 0) if trusted else ("EXACT", 1),
+        "FIRST": spelled,
+        "SECOND": ("CITED_ONLY", 1),
+    }
+    assert not Config.load(CHARGE_NOTES_CONFIG).trust_spelled_types
+
+
 def test_the_reports_headline_figures_equal_their_sql(spark, rough_dir):
     sections = {
         "total": "reconciliation_kpis",

@@ -9,7 +9,7 @@ import pytest
 from quaybook.cli import main
 from quaybook.storage.folders import TableFolder
 from tests.support.build import workbook
-from tests.support.compare import by_key, only
+from tests.support.compare import by_key, only, values
 
 LEDGER = """Numéro Facture;Ord.Type;Navire;Date BL;Montant Facturée;Solde Client;Date Création Facture;Client Name
 90000001;ZDS;ALPHA;01/06/2025;1 000,00;400,00;01/07/2025;Acme
@@ -40,13 +40,14 @@ def test_reconcile_a_workbook_and_a_csv_tracker_with_a_csv_ledger(run, tmp_path)
         "ALPHA": (1, "NEAR", 600),
         "BETA": (1, "VESSEL_ABSENT", 0),
     }
-    dossiers = by_key(out["claim_dossiers"], "vessel_key", "sources", "note_clients")
-    assert dossiers == {"ALPHA": ("1: DEM", "Acme"), "BETA": ("2:", "")}
+    described = out["claim_dossiers"].join(out["claim_descriptions"], "claim_id")
+    items = values(described.where("list_name IN ('sources', 'note_clients')"), "vessel_key", "item")
+    assert items == [("ALPHA", "1: DEM"), ("ALPHA", "Acme"), ("BETA", "2:")]
 
 
 def test_a_module_feeds_the_dashboard(run, tmp_path):
     (tmp_path / "calls.csv").write_text("Vessel,Allowed Hours,Time Used,Demurrage Rate\nALPHA,48,24,1000")
-    audit = run("laytime --calls {}/calls.csv --despatch-ratio 0.25 --out {}/laytime")
+    audit = run("laytime --calls {}/calls.csv --despatch-ratio 0.25 --split-csv --out {}/laytime")
     out = run(f"dashboard --month 2026-09 --summary {audit.path_of('summary')} --out {{}}/dashboard")
     assert by_key(out["kpi_dashboard"], "indicator_name", "figure")["despatch"] == 250
 

@@ -6,15 +6,17 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from quaybook.layouts import LAYOUTS
 from quaybook.plans.dashboard import kpi_history, merge_reported_kpis
 from quaybook.plans.folder_run import run_folders
 from quaybook.plans.report_figures import HEADLINE_SECTIONS
 from quaybook.queries import sql
 from tests.support.build import AS_OF, workbook
-from tests.support.compare import assert_same_rows, by_key, only, rows, run_sql
+from tests.support.compare import assert_same_rows, by_key, only, rows, run_sql, values
 from tests.support.naive_files import NaiveInbox
 
 COMPLAINTS = b"Customer,Date Received,Claimed Amount\nA,1/9/2026,5"
+HEADERS = {name: [column.headers[0] for column in layout.fields] for name, layout in LAYOUTS.items()}
 EXTRA_FILES = {
     "broken/ledger.csv": b"Billing Document,Order Type,Vessel,BL Date,Created On\n9,ZDS,A,1/6/2025,1/7/2025",
     "broken/tracker.xlsx": workbook({"DEM": [["Vessel", "B/L Date", "Claims Type", "Final Amount"]]}),
@@ -29,7 +31,12 @@ EXTRA_FILES = {
         }
     ),
     "chatter/notes.txt": b"nothing to run",
+    **{f"bare/{name}.xlsx": workbook({"DEM": [headers]}) for name, headers in HEADERS.items()},
+    "unpaid/payments.xlsx": workbook({"Paid": [HEADERS["payments"]], "Sales": [HEADERS["monthly_sales"]]}),
+    "unpaid/tracker.xlsx": workbook({"DEM": [HEADERS["claim_tracker"]]}),
+    "unpaid/ledger.xlsx": workbook({"Notes": [HEADERS["ledger_notes"], [9, "ZDS", "A", "1/6/2025", 5, 5, "1/7/2025"]]}),
 }
+EXTRA_FILES |= {f"unpaid/{name}": EXTRA_FILES[f"sparse/{name}"] for name in ("cycle.xlsx", "items.csv")}
 
 
 @pytest.fixture(scope="module")
@@ -59,12 +66,12 @@ def out(spark, naive, history_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def complete_folders(out, naive):
-    """The typed tables of a few folders in which every module ran."""
+    """The typed tables of a few folders in which every module ran, one of them on headers alone."""
     done = out["journal/module_runs"].where("run_state = 'DONE' AND result_rows > 0").groupBy("folder").count()
     with_payments = out["order_to_cash/order_to_cash"].where("balance IS NOT NULL")
     names = sorted(by_key(done.where("count = 6").join(with_payments, "folder", "left_semi"), "folder"))[:3]
     assert len(names) == 3
-    return {name: naive.folder_database(name) for name in names}
+    return {name: naive.folder_database(name) for name in [*names, "bare"]}
 
 
 def test_every_folder_gets_the_states_and_totals_of_running_it_alone(out, naive):
@@ -95,6 +102,22 @@ def test_optional_inputs_and_columns_are_judged_per_folder(out):
     assert shown == dict.fromkeys(["ORDER_TO_CASH", "AGING", "COMPLAINTS"], "sparse")
 
 
+def test_every_finished_module_has_a_summary_and_dashboard_rows(out):
+    done = values(out["journal/module_runs"].where("run_state = 'DONE'"), "folder", "module_name")
+    assert len([folder for folder, _ in done if folder == "bare"]) == 6
+    names = ("leakage", "order_to_cash", "aging", "lc", "complaints", "laytime")
+    summaries = [json.loads(row["document"]) for name in names for row in rows(out.documents(f"{name}/summary"))]
+    assert values(summaries, "folder", "module") == done
+    assert sorted(set(values(out["dashboard/kpi_dashboard"], "folder", "domain_name"))) == done
+
+
+def test_an_optional_sheet_of_headers_alone_counts_as_supplied(out):
+    cargo = only(out["order_to_cash/order_to_cash"].where("folder = 'unpaid'"))
+    assert (cargo["cargo_status"], cargo["balance"]) == ("UNCOLLECTED", 30)
+    days = out["dashboard/kpi_dashboard"].where("indicator_name = 'dso' AND folder IN ('sparse', 'unpaid')")
+    assert by_key(days, "folder", "figure") == {"sparse": 31, "unpaid": None}
+
+
 @pytest.mark.parametrize(
     "table",
     [
@@ -125,7 +148,7 @@ def test_a_folders_dashboard_is_that_of_running_it_alone(out, complete_folders):
 
 def test_each_folder_with_claims_has_its_own_report(out):
     reports = [json.loads(row["document"]) for row in rows(out.documents("report_figures/figures"))]
-    done = out["journal/module_runs"].where("module_name = 'CLAIMS' AND result_rows > 0")
+    done = out["journal/module_runs"].where("module_name = 'CLAIMS' AND run_state = 'DONE'")
     assert {report["folder"]: report["total"]["claims"] for report in reports} == by_key(done, "folder", "result_rows")
     assert all(None not in report[section].values() for report in reports for section in HEADLINE_SECTIONS)
 

@@ -2,12 +2,14 @@
 
 import pytest
 
+from quaybook.operators.claims.dossiers import claim_descriptions
 from quaybook.operators.claims.reconciliation import reconcile, tracker_detail
 from quaybook.operators.comparison import Comparison, compare_tables
 from quaybook.operators.order_to_cash import track_cargoes
 from quaybook.relational.frames import derive
 from tests.support import build
 from tests.support.compare import executed_plan, only, values
+from tests.support.plans import recorded_plans
 
 SIZE = 30_000
 
@@ -68,6 +70,28 @@ def test_a_hot_key_on_either_side_of_a_row_by_row_comparison_is_split(cluster_li
     assert_whole_and_split(compared, SIZE + SIZE // 3 - 1)
 
 
+def test_the_rows_of_a_hot_day_find_their_near_partners_in_many_tasks(cluster_like):
+    def side(day):
+        return many(build.table(cluster_like, "invoices", [{"invoice_date": day}]), client=hot("'A'"))
+
+    keys = {"client": ("client", "client"), "day": ("invoice_date", "invoice_date")}
+    how = Comparison(keys, collapse=False, date_tolerance=1)
+    compared = compare_tables(side("2026-03-01"), side("2026-03-02"), how)
+    assert_whole_and_split(compared, SIZE)
+    assert "sequence" not in executed_plan(compared)
+    assert compared.where("match_status = 'MATCHED_NEAR' AND left_row_id = right_row_id").count() == SIZE
+
+
+def test_the_remarks_of_one_claim_are_never_gathered(spark):
+    lines, notes = many(build.tracker(spark, [{}]), remark="string(row_id)"), build.ledger(spark, [{}])
+    reconciled = reconcile(notes, lines).saved()
+    with recorded_plans(spark) as plans:
+        remarks = claim_descriptions(reconciled, notes, lines).where("list_name = 'remarks'")
+
+    assert values(remarks, "position", "item") == [(number, str(number)) for number in range(1, SIZE + 1)]
+    assert not any("collect_" in plan for plan in [*plans[None], executed_plan(remarks)])
+
+
 def test_a_busy_vessel_is_reconciled_without_forming_its_pairs(spark):
     """2,000 overlapping claims each retain 300,000 notes. Their 600 million pairs would never finish."""
     lines = [{"bl_text": f"1/6/2025 - 1/6/{2025 + number}"} for number in range(2000)]

@@ -103,6 +103,8 @@ def test_every_control_notices_its_fault(spark):
     damaged = replace(sound, claims=derive(sound.claims.where("claim_id < 5"), billed="billed + int(claim_id = 1)"))
     chain = LeakageAnalysis(sound, ledger).classified_claims()
 
-    controls = rows(integrity_controls(damaged, chain, sound.flagged_documents, ledger.where("row_id < 4"), None))
+    findings = reissues.find_reissues(sound.flagged_documents), vessels.imo_conflicts(ledger_vessels(ledger))
+    export = ledger.where("row_id < 4")
+    controls = rows(integrity_controls(damaged, chain, sound.flagged_documents, export, None, *findings))
     assert by_key(controls, "control_no", "violations") == {**dict.fromkeys(range(1, 17), 1), 3: 3}
     assert [control["control_no"] for control in controls if control["passed"]] == [11]

@@ -98,6 +98,43 @@ def test_ingest_reads_a_folder_tree_and_lists_what_it_cannot_read(spark, tmp_pat
     assert all((tmp_path / "in box" / name).read_bytes() == payload for name, payload in files.items())
 
 
+def test_names_that_spark_takes_for_hidden_are_read(spark, tmp_path):
+    names = ["a/_export.csv", "_2026/z.csv", ".old/.x+y%20.csv", "a/b=1/c [1].csv"]
+    for name in names:
+        (tmp_path / "_in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "_in" / name).write_text(name)
+
+    def cells(path):
+        return sorted(row["cells"][0] for row in rows(inbox.decode(inbox.list_files(spark, f"{tmp_path}/{path}"))))
+
+    assert cells("_in") == sorted(names)
+    assert cells("_in/a/_export.csv") == cells("_in/*/_*.csv") == ["a/_export.csv"]
+    with pytest.raises(FileNotFoundError):
+        cells("_in/*/none.csv")
+
+
+@pytest.mark.parametrize("multiline", [True, False])
+def test_rows_of_several_files_are_numbered_by_path_and_position(spark, tmp_path, multiline):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    (tmp_path / "1.csv").write_text("Invoice\n0")
+    (tmp_path / "2.csv").write_text("\n".join(["Invoice", *map(str, range(1, 3000))]))
+    export = read_any(session, tmp_path / "*.csv", multiline)
+
+    assert (export.rdd.getNumPartitions() > 2) != multiline
+    numbered = values(conform(export, "payments"), "row_id", "invoice_no")
+    assert [number for _, number in numbered] == list(map(str, range(3000)))
+    assert len(dict(numbered)) == 3000
+    assert conform(export.join(export, "Invoice"), "payments").count() == 3000
+
+
+def test_further_names_come_last_and_no_header_serves_twice():
+    found = LAYOUTS["invoices"].locate(["Total", "Net Value", "Invoice"])
+    assert found == {"amount": "Net Value", "invoice_no": "Invoice"}
+    layouts = Config().updated({"headers": {"payments": {"paid": ["Solde"]}}}).layouts
+    assert layouts["payments"].locate(["Solde", "Payment"]) == {"paid": "Solde"}
+
+
 def test_header_mapping_rules(spark):
     files = {
         "d/first name wins.csv": "Invoice,Solde, n°  FACTURE ,Amount Paid,Amount Paid".encode(),
@@ -148,22 +185,6 @@ def test_detection_picks_the_largest_tracker_and_the_first_of_each_layout(spark,
     assert len([json.loads(row["document"]) for row in rows(out.documents("detection"))]) == 6
 
 
-def test_keywords_recognise_unfamiliar_headers(spark, tmp_path):
-    sheets = {
-        "Feuil1": [["L/C ref", "Validity", "Opening bank"]],
-        "VA05": [["Sales order", "Qty"]],
-        "Misc": [["Sales order", "Qty"]],
-    }
-    out = intake.run_detection(spark, build.inbox(spark, {"d/a.xlsx": workbook(sheets)}), tmp_path, by_keywords=True)
-
-    assert by_key(out["sheets"], "sheet", "layout", "decided_by", "score") == {
-        "Feuil1": ("credit_letters", "HEADERS", 3),
-        "VA05": ("sales_orders", "SHEET_NAME", 2),
-        "Misc": ("other", None, None),
-    }
-    assert only(out["input_detection"])["supplies"] == "credit_letters ; sales_orders"
-
-
 def test_landing_accounts_for_values_and_a_reload_replaces_a_files_rows(spark, tmp_path):
     def landed():
         payments = intake.landed_table(spark, tmp_path, "payments")
