@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.config import DEFAULT_AS_OF
+from quaybook.config import DEFAULT_AS_OF, DEFAULT_START
 from quaybook.operators import order_to_cash as cycle
 from quaybook.operators import receivables
+from quaybook.plans.backfill import backfill_receivables
 from quaybook.plans.forecasting import run_delay_forecast, run_late_payment_scoring
 from quaybook.plans.modules import run_aged_balance, run_order_to_cash
 from quaybook.sources.tables import input_table, optional_table
@@ -93,6 +94,12 @@ def receivables_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return receivables.receivables_summary(items, receivables.count_back(items, sales), sales)
 
 
+def receivables_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's open and overdue invoices at every month end in scope."""
+    invoices, payments = input_table(spark, data_dir, "invoices"), input_table(spark, data_dir, "payments")
+    return backfill_receivables(invoices, payments, scratch(spark).path, first=DEFAULT_START, last=DEFAULT_AS_OF)
+
+
 def late_payment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's invoices, each with the probability that it will need chasing."""
     invoices, payments = input_table(spark, data_dir, "invoices"), input_table(spark, data_dir, "payments")
