@@ -82,7 +82,7 @@ def merge_reported_kpis(spark: SparkSession, files: DataFrame | str, history_dir
     Earlier dashboards only fill in what the history lacks. Each folder's newest dashboard is then
     upserted, and so prevails. Repeating either step changes no figure.
     """
-    rows = inbox.decode(inbox.as_inbox(spark, files), inbox.WORKBOOKS).where(f"sheet = '{dashboard.KPI_SHEET}'")
+    rows = inbox.decode(inbox.as_inbox(spark, files), inbox.WORKBOOKS, sheet=dashboard.KPI_SHEET)
     reported = checkpoint(dashboard.reported_kpis(materialize(rows)))
     history = kpi_history(spark, history_dir)
     earlier = dashboard.first_reported(reported.where("NOT is_current"))

@@ -52,14 +52,14 @@ _DECODED_TYPES = {
 }
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch], headers_only: bool) -> Iterator[pa.RecordBatch]:
-    """Replace each file's ``payload`` by its decoded rows, repeating the file's other columns."""
+def decode_batches(batches: Iterator[pa.RecordBatch], headers_only: bool, sheet: str = "") -> Iterator[pa.RecordBatch]:
+    """Replace each file's ``payload`` by its decoded rows, or one sheet's, repeating the file's other columns."""
     for batch in batches:
         files = batch.drop_columns("payload")
         pending = []
         for index, (name, payload) in enumerate(zip(batch["file_name"].to_pylist(), batch["payload"])):
             for row in decode_file(name, payload.as_py(), headers_only):
-                pending.append((index, *row))
+                pending += [(index, *row)] if sheet in ("", row[1]) else []
                 if len(pending) == _ROWS_PER_BATCH:
                     yield _as_batch(files, pending)
                     pending = []

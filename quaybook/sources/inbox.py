@@ -75,19 +75,22 @@ def as_inbox(spark: SparkSession, files: DataFrame | str) -> DataFrame:
     return files if isinstance(files, DataFrame) else list_files(spark, files)
 
 
-def decode(inbox: DataFrame, extensions: Sequence[str] = DATA_FILES, headers_only: bool = False) -> DataFrame:
+def decode(
+    inbox: DataFrame, extensions: Sequence[str] = DATA_FILES, headers_only: bool = False, sheet: str = ""
+) -> DataFrame:
     """The non-empty rows of every sheet, each as an array of ``cells``; a CSV file is one sheet, 'csv'.
 
     Rows carry their file, ``sheet_pos``, ``sheet``, ``row_no`` and the sheet's count of ``data_rows``.
     Every sheet with a cell has a row 1, its headers, which is all that ``headers_only`` returns. A file
-    that cannot be read gives a single row that states the ``problem``. Lock files are skipped.
+    that cannot be read gives a single row that states the ``problem``. Lock files are skipped. If a
+    ``sheet`` is named, no other row leaves the task.
     """
     is_wanted = any_of(f"endswith(lower(file_name), {literal(extension)})" for extension in extensions)
     files = _fetched(inbox.where(f"{is_wanted} AND NOT startswith(file_name, {literal(_LOCK_FILE_PREFIX)})"))
     sized = files.selectExpr("file_id", "folder", "file_name", "arrived_at", "length(payload) AS file_bytes", "payload")
-    return spread(sized, "file_id", kilobytes_per_task=100).mapInArrow(
-        partial(decoding.decode_batches, headers_only=headers_only), f"{_FILE_FIELDS}, {decoding.DECODED_FIELDS}"
-    )
+    decoded = partial(decoding.decode_batches, headers_only=headers_only, sheet=sheet)
+    shared_out = spread(sized, "file_id", kilobytes_per_task=100)
+    return shared_out.mapInArrow(decoded, f"{_FILE_FIELDS}, {decoding.DECODED_FIELDS}")
 
 
 def unreadable_files(rows: DataFrame) -> DataFrame:
