@@ -112,6 +112,20 @@ def test_upserts_replace_whole_keys_and_survive_compaction(spark, tmp_path):
     assert table.last_tag() == "last"
 
 
+def test_a_narrowed_read_gives_the_current_rows_and_narrows_before_it_merges(spark, tmp_path):
+    def rows(*triples):
+        return frame(spark, "id int, ship string, n int", list(triples))
+
+    table = KeyedTable(spark, tmp_path, ["id"])
+    table.upsert(rows((1, "a", 0), (2, "a", 0), (3, "b", 0), (4, None, 0)))
+    table.upsert(rows((1, "a", 1), (3, "b", 1)), removed=rows((2, None, None)))
+    narrowed = table.read(only=frame(spark, "ship string", [("a",), (None,)]))
+
+    assert values(narrowed, "id", "n") == [(1, 1), (4, 0)]
+    from_result_to_scans = executed_plan(narrowed)
+    assert from_result_to_scans.index("LeftOuter") < from_result_to_scans.index("LeftSemi")
+
+
 def test_an_upsert_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     table.upsert(spark.range(2).selectExpr("id", "'old' AS state"))
