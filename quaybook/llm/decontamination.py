@@ -22,6 +22,8 @@ SHARD_BYTES = 1 << 19
 
 _SIMILARITY_CELLS = 1 << 21
 _KEY_TERMS = 5
+# A short item is rare if its terms together carry this many times the information of a term that occurs once.
+_RARITY = 1.5
 _LEAKS = """array<struct<
     item_id: long, start_word: long, end_word: long, cosine: double, overlap: double, has_answer: boolean
 >>"""
@@ -32,9 +34,10 @@ class LeakRules:
     """When a passage is a candidate, and when a candidate is a leak.
 
     A document's passage that holds ``min_share`` of an item's passage has a cosine of about that share times the
-    ratio of their lengths in the space; it is a candidate from there on, but never below ``min_cosine``. A leak
-    needs ``sure_overlap`` of the item's words in order, or ``paraphrase_overlap`` of them and its answer. Fewer
-    than ``min_words`` words in order can be chance, and never are a leak.
+    ratio of their lengths in the space. It is a candidate from there on, but never below ``min_cosine``, which is
+    scaled down for an item shorter than a passage. A leak needs ``sure_overlap`` of the item's words in order, or
+    ``paraphrase_overlap`` of them and its answer. Fewer than ``min_words`` words in order can be chance. They are
+    a leak only if they are the whole item, unbroken, and too rare to meet by accident in a corpus of this size.
     """
 
     min_cosine: float = 0.35
@@ -101,6 +104,9 @@ class _Index:
         vectors = space.embed(self.passages)
         self.norms = np.maximum(np.linalg.norm(vectors, axis=1), np.float32(1e-6))
         self.probes = np.ascontiguousarray(vectors.T / self.norms**2)
+        fullness = np.minimum(np.diff(words.bounds) / PASSAGE_WORDS, 1)[self.passages.owners]
+        self.min_cosines = rules.min_cosine * np.sqrt(fullness)
+        self.is_rare = [space.idf[list(set(item))].sum() >= _RARITY * space.unique_idf for item in self.items]
 
     def search(self, texts: pa.Array, found_before: pa.Array) -> list[tuple]:
         """Each text's earlier leaks, and the best evidence for each item of this shard that it holds."""
@@ -128,7 +134,7 @@ class _Index:
             cosines = shares[row, sought] * self.norms[sought] / np.linalg.norm(windows[first + row], axis=1)
             starts = passages.firsts[first + row] - self.passages.firsts[sought]
             hits = (passages.owners[first + row], self.passages.owners[sought], starts, cosines)
-            yield from zip(*(values[cosines >= self.rules.min_cosine].tolist() for values in hits))
+            yield from zip(*(values[cosines >= self.min_cosines[sought]].tolist() for values in hits))
 
     def _checked(self, item: int, start: int, cosine: float, numbers: np.ndarray, hashes: np.ndarray) -> dict | None:
         words, rules, answer = self.items[item], self.rules, self.answers[item]
@@ -136,8 +142,12 @@ class _Index:
         start, end = max(0, start - slack), min(len(numbers), start + len(words) + PASSAGE_WORDS + slack)
         around = numbers[start:end].tolist()
         in_order = common_subsequence(words, around)
-        if in_order < max(rules.min_words, rules.paraphrase_overlap * len(words)):
+        if in_order < rules.paraphrase_overlap * len(words):
             return None
+        if in_order < rules.min_words:
+            is_unbroken = any(around[at : at + len(words)] == words for at in range(len(around)))
+            if not (is_unbroken and self.is_rare[item]):
+                return None
         if answer:
             has_answer = answer in hashes[start:end].tobytes()
         else:

@@ -13,7 +13,7 @@ Spark adds the tasks' matrices up row by row. Their size depends on the passages
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -73,10 +73,14 @@ def cut_passages(numbers: np.ndarray, bounds: np.ndarray) -> Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's IDF, and its vector: its row of the singular vectors times that IDF."""
+    """Each term's IDF, and its vector: its row of the singular vectors times that IDF.
+
+    ``unique_idf`` is the IDF of a term that is in just one passage.
+    """
 
     vocabulary: Vocabulary
     idf: np.ndarray
+    unique_idf: float
     term_vectors: np.ndarray
 
     def embed(self, passages: Passages) -> np.ndarray:
@@ -107,12 +111,13 @@ def fit_latent_space(docs: DataFrame, sought: Words, rank: int = RANK) -> Latent
     corpus_sketch = _summed_over_corpus(docs, vocabulary, shape, add_to_sketch)
     own_sketch = add_to_sketch(np.zeros(shape, np.float32), own, np.arange(len(sought.bounds)))
     corpus_counts, own_counts = corpus_sketch[-1], own_sketch[-1]
-    idf = np.log1p((corpus_counts[0] + own_counts[0]) / np.maximum(corpus_counts + own_counts, 1))
+    all_passages = corpus_counts[0] + own_counts[0]
+    idf = np.log1p(all_passages / np.maximum(corpus_counts + own_counts, 1))
     idf[0] = 0
     corpus_weight = own_counts @ idf**2 / max(corpus_counts @ idf**2, 1)
     sketch = (own_sketch[:-1] + np.sqrt(corpus_weight) * corpus_sketch[:-1]) * idf
     basis, _ = np.linalg.qr(sketch.T @ _leading_eigenvectors(sketch @ sketch.T, rank + _OVERSAMPLING))
-    sketched = LatentSpace(vocabulary, idf, (basis * idf[:, None]).astype(np.float32, order="C"))
+    sketched = LatentSpace(vocabulary, idf, np.log1p(all_passages), (basis * idf[:, None]).astype(np.float32, "C"))
 
     def add_outer_products(total: np.ndarray, passages: Passages, *_) -> np.ndarray:
         vectors = sketched.embed(passages)
@@ -121,7 +126,7 @@ def fit_latent_space(docs: DataFrame, sought: Words, rank: int = RANK) -> Latent
 
     products = corpus_weight * _summed_over_corpus(docs, vocabulary, (basis.shape[1],) * 2, add_outer_products)
     rotation = _leading_eigenvectors(add_outer_products(products, own), rank)
-    return LatentSpace(vocabulary, idf, (sketched.term_vectors @ rotation).astype(np.float32))
+    return replace(sketched, term_vectors=(sketched.term_vectors @ rotation).astype(np.float32))
 
 
 def _leading_eigenvectors(symmetric: np.ndarray, count: int) -> np.ndarray:

@@ -56,6 +56,13 @@ def test_a_loose_paraphrase_needs_the_answer(spark):
     assert leaked(find_leaks(documents(spark, texts), items)) == {0: [1], 2: [1]}
 
 
+def test_a_short_item_leaks_only_if_it_is_rare_and_unbroken(spark):
+    items = benchmark(spark, [(1, "Who founded Quelmora harbour?", None), (2, "ba ke", None)])
+    texts = [f"{prose(1, 300)} who founded quelmora harbour {prose(2, 9)}", "who founded old Quelmora harbour"]
+    texts += [f"{prose(seed, 500)} ba ke" for seed in range(20)]
+    assert leaked(find_leaks(documents(spark, texts), items)) == {0: [1]}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     for rows in ([], [(1, None, None), (None, "?!", None)]):
         assert by_id(find_leaks(documents(spark, ITEMS[:1]), benchmark(spark, rows)), "contaminated") == {0: False}
