@@ -34,8 +34,14 @@ def map_with_frequencies(
     ``finish`` gets the block and a function that takes all its features again and gives each one's level: the
     base-2 logarithm of its corpus count, rounded up. Features that collide are counted together, so a level is
     never too low and is the same in every block. Level 0 proves that a feature occurs just once.
+
+    Rows that are equal in every column share a block, and must mean no more than one of them does. If they would
+    overfill it, an extra shuffle first reduces them to one.
     """
-    size = rows.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)).first()[0] or 0
+    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES
+    alike = rows.groupBy(F.xxhash64(*rows.columns), row_bytes.alias("bytes")).count()
+    size, excess = (total or 0 for total in alike.selectExpr("sum(bytes)", "max(bytes * (count - 1))").first())
+    rows = rows.distinct() if excess > BLOCK_BYTES else rows
     count = max(rows.sparkSession.sparkContext.defaultParallelism, -(-size // BLOCK_BYTES))
 
     def slots_of(features: np.ndarray) -> np.ndarray:

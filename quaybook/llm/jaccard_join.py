@@ -97,8 +97,9 @@ class JaccardJoin:
         firsts = self._with_first().where("doc = first.doc AND variant = first.variant").select("doc", "variant")
         keyed = keyed_texts(self._docs, F.struct("*").alias("row")).drop("text")
         repeats = Window.partitionBy("doc", "variant").orderBy(F.xxhash64(F.col("row").cast("string")))
-        kept = keyed.join(store(firsts), ["doc", "variant"], "left_semi")
-        return kept.withColumn("turn", F.row_number().over(repeats)).where("turn = 1").select("row.*")
+        # Spark drops repeated rows in each task before the shuffle, which the join then shares.
+        distinct = keyed.withColumn("turn", F.row_number().over(repeats)).where("turn = 1")
+        return distinct.join(store(firsts), ["doc", "variant"], "left_semi").select("row.*")
 
     def classes(self) -> DataFrame:
         """Each ``doc_id`` with ``class_id``, the smallest id of a document with the same shingle set.
