@@ -21,7 +21,8 @@ from quaybook.llm.words import Words, terms
 SHARD_BYTES = 1 << 19
 
 _SIMILARITY_CELLS = 1 << 21
-_KEY_TERMS = 5
+# Without an answer, this share of the squared IDF of an item's terms must be found instead.
+_KEY_SHARE = 0.45
 # A short item is rare if its terms together carry this many times the information of a term that occurs once.
 _RARITY = 1.5
 _LEAKS = """array<struct<
@@ -57,7 +58,7 @@ def find_leaks(
     """Add ``contaminated`` and ``leaks``, which has the evidence for each item found, by ``item_id``.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. An answer is found if its words stand in a
-    row near the item. For an item without one, most of its five rarest terms must be there instead, as those are
+    row near the item. For an item without one, about half of its rare terms must be there instead, as those are
     what a paraphrase keeps. Case and punctuation do not matter.
 
     Null or blank documents are clean, such items leak nowhere, and repeated items count once. The benchmark is
@@ -99,7 +100,7 @@ class _Index:
         numbers, answers = space.vocabulary.numbers(words.hashes), terms(items["answer"])
         self.items = [numbers[start:end].tolist() for start, end in pairwise(words.bounds)]
         self.answers = [answers.hashes[start:end].tobytes() for start, end in pairwise(answers.bounds)]
-        self.key_terms = [set(sorted(set(item), key=lambda term: -space.idf[term])[:_KEY_TERMS]) for item in self.items]
+        self.term_weights = (space.idf**2).tolist()
         self.passages = cut_passages(numbers, words.bounds)
         vectors = space.embed(self.passages)
         self.norms = np.maximum(np.linalg.norm(vectors, axis=1), np.float32(1e-6))
@@ -151,7 +152,8 @@ class _Index:
         if answer:
             has_answer = answer in hashes[start:end].tobytes()
         else:
-            has_answer = 2 * len(self.key_terms[item].intersection(around)) > len(self.key_terms[item])
+            held, wanted = (sum(self.term_weights[term] for term in each) for each in ({*words} & {*around}, {*words}))
+            has_answer = held >= _KEY_SHARE * wanted
         if not has_answer and in_order < rules.sure_overlap * len(words):
             return None
         return {
