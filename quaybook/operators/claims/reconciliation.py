@@ -87,13 +87,17 @@ class Reconciliation:
 
 
 def reconcile(
-    ledger: DataFrame, trackers: DataFrame, rules: ClaimRules | None = None, folder: TableFolder | None = None
+    ledger: DataFrame,
+    trackers: DataFrame,
+    rules: ClaimRules | None = None,
+    folder: TableFolder | None = None,
+    with_parties: bool = True,
 ) -> Reconciliation:
     """Reconcile a conformed ledger with combined trackers.
 
     Lines and documents are parsed once and written to ``folder``, by default a scratch one. The claims
     stay a lazy plan, so a report computes only the columns that it reads. A folder of the caller's is meant
-    for many reports, so the grouped lines and the citations are then written there as well.
+    for many reports, so the citations and the grouped lines, ``with_parties`` or without, are written there as well.
     """
     rules = rules or ClaimRules()
     out = folder or scratch(ledger.sparkSession)
@@ -102,14 +106,15 @@ def reconcile(
     def from_trackers() -> list[DataFrame]:
         coded = out.save("tracker_lines", tracker.code_lines(trackers, rules))
         lines = tracker.merge_trackers(coded, out.save("added_lines", tracker.added_lines(coded)))
-        tables = {"grouped_lines": tracker.group_claims(lines), "citations": tracker.citations(lines)}
-        return [lines, *(out.save_all(**tables) if folder else tables.values())]
+        cited = tracker.citations(lines)
+        if folder is None:
+            return [tracker.join_parties(tracker.group_claims(lines), lines), cited]
+        return out.save_all(grouped_lines=tracker.group_claims(lines, with_parties), citations=cited)
 
     parsed = concurrently(out.spark, trackers=from_trackers, ledger=lambda: out.save("documents", notes))
-    (lines, grouped, cited), documents = parsed.values()
+    (grouped, cited), documents = parsed.values()
     tallies = matching.tally_notes(grouped, cited, documents, rules.tolerance_days)
-    settled = matching.settle_claims(matching.with_tallies(tracker.with_parties(grouped, lines), tallies))
-    claims = settled.drop(*matching.TALLY_COLUMNS)
+    claims = matching.settle_claims(matching.with_tallies(grouped, tallies)).drop(*matching.TALLY_COLUMNS)
     return Reconciliation(out["tracker_lines"], out["added_lines"], documents, cited, claims)
 
 

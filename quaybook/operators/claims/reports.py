@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quaybook.functions.money import percentage, ratio, total
 from quaybook.functions.sql import literal
 from quaybook.operators.claims.tracker import mark_secondary
-from quaybook.relational.frames import aggregate, derive, project, side_by_side, stack
+from quaybook.relational.frames import aggregate, derive, project, stack
 from quaybook.relational.ranking import numbered
 from quaybook.relational.summaries import breakdown, breakdown_with_total, fixed_rows
 
@@ -39,10 +39,13 @@ def reconciliation_kpis(claims: DataFrame) -> DataFrame:
     return derive(groups, billing_rate=ratio("billed", "claimed"), collection_rate=ratio("abs(collected)", "billed"))
 
 
-def amount_controls(claims: DataFrame, checked_citations: DataFrame) -> DataFrame:
+def amount_controls(claims: DataFrame, citations: DataFrame, documents: DataFrame) -> DataFrame:
     """One row: how the amount checks came out, and how many cited numbers the ledger confirms."""
-    checks = aggregate(
-        claims,
+    mentions = stack(project(citations, doc_no="cited_no", is_cited="true"), project(documents, "doc_no"))
+    numbers = aggregate(mentions, ["doc_no"], citations="count(is_cited)", is_found="bool_or(is_cited IS NULL)")
+    listed, found = "coalesce(sum(citations), 0)", "coalesce(sum(IF(is_found, citations, 0)), 0)"
+    return aggregate(
+        stack(claims, numbers),
         ok_claims="count_if(amount_check = 'OK')",
         under_billed="count_if(amount_check = 'UNDER_BILLED')",
         over_billed="count_if(amount_check = 'OVER_BILLED')",
@@ -50,15 +53,11 @@ def amount_controls(claims: DataFrame, checked_citations: DataFrame) -> DataFram
         failed_gap_total=total("abs(gap)", "amount_check <> 'OK'"),
         surplus_claims="count_if(surplus_count > 0)",
         near_claims="count_if(match_method = 'NEAR')",
+        cited_listed=listed,
+        cited_found=found,
+        cited_missing=f"{listed} - {found}",
+        found_pct=percentage(found, listed),
     )
-    numbers = aggregate(
-        checked_citations,
-        cited_listed="count(*)",
-        cited_found="count_if(is_found)",
-        cited_missing="count_if(NOT is_found)",
-        found_pct=percentage("count_if(is_found)", "count(*)"),
-    )
-    return side_by_side(checks, numbers).fillna(0)
 
 
 def unbilled_by_status(claims: DataFrame) -> DataFrame:

@@ -89,8 +89,9 @@ def code_lines(tracker: DataFrame, rules: ClaimRules) -> DataFrame:
 
 def added_lines(lines: DataFrame) -> DataFrame:
     """What the secondary trackers add to the master: the first copy of each line that it lacks."""
-    firsts = top(lines.where(f"NOT ({_IS_MASTER})"), 1, ["file_rank", "row_id"], LINE_IDENTITY).drop("place")
-    return lookup(firsts, project(lines.where(_IS_MASTER), *LINE_IDENTITY).distinct(), LINE_IDENTITY, "left_anti")
+    # Master lines take part by their identity alone, and come first.
+    rivals = stack(lines.where(f"NOT ({_IS_MASTER})"), project(lines.where(_IS_MASTER), *LINE_IDENTITY))
+    return top(rivals, 1, ["file_rank", "row_id"], LINE_IDENTITY).where("file_rank IS NOT NULL").drop("place")
 
 
 def merge_trackers(lines: DataFrame, added: DataFrame | None = None) -> DataFrame:
@@ -114,15 +115,16 @@ def tracked_vessels(lines: DataFrame) -> DataFrame:
     return project(in_scope(lines), "vessel_key").distinct()
 
 
-def group_claims(lines: DataFrame) -> DataFrame:
+def group_claims(lines: DataFrame, with_parties: bool = False) -> DataFrame:
     """One row per claim, identified by its first line's ``row_id``, with its amount, status and text lists.
 
     The claim expects the note types that its first line expects. Lines are first reduced to their distinct
-    wordings, so no list is gathered with a copy per line.
+    wordings, so no list is gathered with a copy per line. ``with_parties`` adds the ``PARTY_LISTS``.
     """
+    lists = _WORDING_LISTS | (PARTY_LISTS if with_parties else {})
     wordings = aggregate(
         in_scope(lines),
-        [*CLAIM_KEY, "is_typed", *_WORDING_LISTS.values()],
+        [*CLAIM_KEY, "is_typed", *lists.values()],
         row_id="min(row_id)",
         line_count="count(*)",
         amount="sum(amount)",
@@ -137,13 +139,13 @@ def group_claims(lines: DataFrame) -> DataFrame:
         line_count="sum(line_count)",
         claimed=total("amount"),
         claim_status=first_match(statuses, otherwise="OTHER"),
-        **first_seen_lists(_WORDING_LISTS, "row_id"),
+        **first_seen_lists(lists, "row_id"),
     )
     return derive(claims, incoterm=codes.incoterm("delivery_modes"))
 
 
-def with_parties(claims: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the ``PARTY_LISTS`` to grouped claims. Spark drops this work if nothing reads them."""
+def join_parties(claims: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the ``PARTY_LISTS`` to grouped claims by a join, which Spark drops if nothing reads them."""
     parties = aggregate(in_scope(lines), [*CLAIM_KEY, *PARTY_LISTS.values()], row_id="min(row_id)")
     return join(claims, aggregate(parties, CLAIM_KEY, **first_seen_lists(PARTY_LISTS, "row_id")), CLAIM_KEY, "left")
 

@@ -7,7 +7,7 @@ from quaybook.functions.money import ratio, total
 from quaybook.functions.sql import is_among, literal
 from quaybook.functions.text import fold
 from quaybook.operators.leakage.chain import UNCOLLECTED, VOYAGE
-from quaybook.relational.frames import aggregate, derive, over, project, side_by_side
+from quaybook.relational.frames import aggregate, derive, over, project, stack
 from quaybook.relational.ranking import numbered
 from quaybook.relational.summaries import breakdown, breakdown_with_total, fixed_rows
 
@@ -71,22 +71,20 @@ def value_chain(chain: DataFrame, controls: DataFrame) -> DataFrame:
     voyages = project(chain.where("freight_paid IS NOT NULL"), *VOYAGE, "freight_paid").distinct()
     amounts = {name: total(name) for name in ("claimed", "billed", "collected", "open_amount")}
     counts = {
-        "claims": "count(*)",
+        "claims": "count(claim_id)",
         "billed_claims": "count_if(doc_count > 0)",
         "open_claims": "count_if(open_amount > 1)",
         "surplus_claims": "count_if(has_surplus)",
         "stale_claims": "count_if(is_stale)",
         "late_claims": "count_if(overdue_days > 90)",
     }
-    figures = side_by_side(
-        aggregate(voyages, freight_paid=total("freight_paid"), freight_voyages="count(*)"),
-        aggregate(chain, **amounts, **counts),
-        aggregate(controls, failed_controls="count_if(NOT passed)"),
-    )
-    return project(
-        figures.fillna(0),
-        *("freight_paid", *amounts, "freight_voyages", *counts),
-        billing_rate=ratio("billed", "claimed"),
-        collection_rate=ratio("collected", "billed"),
-        failed_controls="failed_controls",
+    return aggregate(
+        stack(chain.drop("freight_paid"), voyages, project(controls, "passed")),
+        freight_paid=total("freight_paid"),
+        **amounts,
+        freight_voyages="count(freight_paid)",
+        **counts,
+        billing_rate=ratio(amounts["billed"], amounts["claimed"]),
+        collection_rate=ratio(amounts["collected"], amounts["billed"]),
+        failed_controls="count_if(NOT passed)",
     )

@@ -15,7 +15,7 @@ from quaybook.operators.leakage.chain import attach_freight, attach_timeline, cl
 from quaybook.operators.leakage.controls import integrity_controls
 from quaybook.plans import ABSENT_COLUMNS, SUMMARY
 from quaybook.relational.documents import summary_document
-from quaybook.relational.frames import aggregate, desk, side_by_side
+from quaybook.relational.frames import desk, project, side_by_side
 from quaybook.relational.summaries import with_every_desk
 from quaybook.session import concurrently
 from quaybook.sources.tables import absent_columns, conform
@@ -146,11 +146,11 @@ def _write_note_tables(analysis: LeakageAnalysis, delays: DataFrame, out: TableF
 
 
 def _summary(out: TableFolder, as_of: DataFrame, parameters: dict) -> DataFrame:
-    amounts = {name: f"max(IF(scenario = '{name}', amount, NULL))" for name in exposure.SCENARIOS}
+    amounts = {name: f"IF(scenario = '{name}', amount, NULL)" for name in exposure.SCENARIOS}
     overall = out["delay_statistics"].where("bl_year = 'ALL'")
-    medians = {name: f"max(IF(measure_name = '{name}', median_days, NULL))" for name in timing.NOTE_DELAYS}
+    medians = {name: f"IF(measure_name = '{name}', median_days, NULL)" for name in timing.NOTE_DELAYS}
     figures = side_by_side(
-        out["value_chain"], aggregate(out["recovery_scenarios"], **amounts), aggregate(overall, **medians)
+        out["value_chain"], project(out["recovery_scenarios"], **amounts), project(overall, **medians)
     )
     lists = {
         "alerts": dashboard.control_alerts(out["integrity_controls"]),

@@ -68,9 +68,8 @@ def run_reconciliation(
     with publish(ledger.sparkSession, destination) as out:
         out.save_settings("parameters", rules.parameters)
         out.save_settings(ABSENT_COLUMNS, absent)
-        reconciliation = reconcile(ledger, trackers, rules, out)
         needs_parties = with_parties or with_reports or with_dossiers
-        reconciliation = (reconciliation if needs_parties else reconciliation.without_parties()).saved(out)
+        reconciliation = reconcile(ledger, trackers, rules, out, needs_parties).saved(out)
         if with_reports:
             write_reports(out)
         if with_dossiers:
@@ -95,7 +94,7 @@ def write_reports(out: TableFolder, desks: DataFrame | None = None) -> None:
         claim_reconciliation=lambda: tables.claim_table(reconciliation),
         tracker_detail=lambda: tables.tracker_detail(reconciliation),
         reconciliation_kpis=lambda: reports.reconciliation_kpis(claims),
-        amount_controls=lambda: reports.amount_controls(claims, reconciliation.checked_citations),
+        amount_controls=lambda: reports.amount_controls(claims, reconciliation.citations, reconciliation.documents),
     )
 
 

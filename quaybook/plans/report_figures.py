@@ -103,7 +103,7 @@ def _write_document(
     reconciled: TableFolder, ledger: DataFrame, as_of: date | None, desks: DataFrame | None, out: TableFolder
 ) -> None:
     reconciliation = Reconciliation.read(reconciled)
-    lines, vessels, cited = reconciliation.lines, reconciliation.tracked_vessels, reconciliation.checked_citations
+    lines, vessels, cited = reconciliation.lines, reconciliation.tracked_vessels, reconciliation.citations
     claims, notes = with_every_desk(reconciliation.claims, desks), with_every_desk(ledger, desks)
 
     def report(name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -120,7 +120,7 @@ def _write_document(
     objects = {
         "ledger": reporting_day(notes, as_of),
         "total": total_row(kpis),
-        "controls": report("amount_controls", lambda: reports.amount_controls(claims, cited)),
+        "controls": report("amount_controls", lambda: reports.amount_controls(claims, cited, reconciliation.documents)),
         "vessels": quality.vessel_coverage(with_every_desk(vessels, desks), ledger_vessels(ledger)),
         "quality": quality.tracker_quality(lines, claims, quality.vessels_to_review(claims)),
         "untracked": total_row(reports.untracked_summary(with_every_desk(untracked, desks))),

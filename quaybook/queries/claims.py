@@ -48,7 +48,7 @@ def tracker_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One claim per vessel, BL span and type, with what its lines say."""
     lines = tracker.merge_trackers(materialize(_coded_lines(spark, data_dir)))
-    claims = tracker.with_parties(tracker.group_claims(lines), lines)
+    claims = tracker.group_claims(lines, with_parties=True)
     return tracker.with_cited_numbers(claims, tracker.citations(lines)).select(
         *("claim_id", *CLAIM_KEY, "line_count", "claimed", "claim_status", "vessels", "claim_types"),
         *("client_names", "regions", "delivery_modes", "cited_numbers", "incoterm"),
@@ -123,7 +123,7 @@ def reconciliation_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of the amount checks, and the share of cited numbers that the ledger confirms."""
     reconciled = _reconciled(spark, data_dir)
-    return reports.amount_controls(reconciled.claims, reconciled.checked_citations)
+    return reports.amount_controls(reconciled.claims, reconciled.citations, reconciled.documents)
 
 
 def unbilled_by_status(spark: SparkSession, data_dir: str) -> DataFrame:

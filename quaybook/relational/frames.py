@@ -101,7 +101,7 @@ def with_presence(rows: DataFrame, optional_input: DataFrame | None, flag: str)
 
 
 def side_by_side(*totals: DataFrame) -> DataFrame:
-    """Merge one-row tables with different columns into one row."""
+    """Merge tables with different columns, each of which holds at most one value, into one row."""
     rows = stack(*totals)
     return aggregate(rows, **{name: f"any_value({quoted(name)}, true)" for name in own_columns(rows)})
 
