@@ -1,8 +1,8 @@
 """Cutting one page into blocks of visible text, each with the element that holds it."""
 
 import re
-from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Tags by how they are displayed.
 _UNSEEN = {*"script style title noscript template svg iframe object select textarea button canvas video audio".split()}
@@ -30,19 +30,18 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{64,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(slots=True)
-class Element:
+class Element(NamedTuple):
     """A block-level element. ``parent`` is a position in the page's list of elements, where the root is 0."""
 
     tag: str
     parent: int
+    classes: str = ""
     is_furniture: bool = False
     is_article: bool = False
 
 
-@dataclass(slots=True)
-class Block:
-    """Text between two block-level tags, with references decoded and white space made single spaces."""
+class Block(NamedTuple):
+    """Text between two block-level tags or line breaks, with references decoded and white space made single spaces."""
 
     text: str
     element: int
@@ -72,13 +71,14 @@ class _BlockReader(HTMLParser):
         if self._unseen_depth:
             self._unseen_depth += tag == self._unseen_tag
         elif tag in _VOID:
-            self._parts.append(" " if tag in ("br", "hr") else "")
+            if tag in ("br", "hr"):
+                self.end_block()
         elif tag in _UNSEEN or (is_hidden and tag in _INLINE):
             self._unseen_tag, self._unseen_depth = tag, 1
         elif tag in _INLINE:
             self._in_link |= tag == "a" and "href" in values
         else:
-            self._open(tag, " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop")), is_hidden)
+            self._open(tag, values, is_hidden)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen_depth:
@@ -104,12 +104,14 @@ class _BlockReader(HTMLParser):
             self.blocks.append(Block(text, self._current, min(1.0, self._linked / len(text))))
         self._parts, self._linked = [], 0
 
-    def _open(self, tag: str, names: str, is_hidden: bool) -> None:
+    def _open(self, tag: str, values: dict[str, str | None], is_hidden: bool) -> None:
         self.end_block()
         while (open_tag := self.elements[self._current].tag) == "p" or open_tag in _ENDS.get(tag, ()):
             self._close()
+        names = " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop"))
         words = {tag} if tag in ("html", "body") else {tag, *map(str.lower, _NAME_WORDS.findall(names))}
-        self.elements.append(Element(tag, self._current, is_hidden or bool(words & _FURNITURE), bool(words & _ARTICLE)))
+        is_furniture, is_article = is_hidden or bool(words & _FURNITURE), bool(words & _ARTICLE)
+        self.elements.append(Element(tag, self._current, values.get("class") or "", is_furniture, is_article))
         self._current = len(self.elements) - 1
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 

@@ -18,25 +18,24 @@ from pyspark.sql import functions as F
 
 from quaybook.llm.batches import as_strings, with_results
 from quaybook.llm.html_blocks import Block, Element, read_blocks
+from quaybook.llm.html_layout import Place, containers, places
 from quaybook.llm.logistic import fit_logistic
 from quaybook.llm.min_cut import source_side
 from quaybook.llm.tables import bounded_sample, store, uniform
 
 # Log-odds of content: a constant, then per log of a block's words, a closing full stop, and its share of link text.
-TEXT_WEIGHTS = (-2.0, 0.8, 0.7, -3.5)
+TEXT_WEIGHTS = (-3.0, 1.2, 0.7, -3.5)
 SAMPLE_PAGES = 1000
 SAMPLE_BLOCKS_PER_CLASS = 10_000
 
 # Log-odds of content by a block's place, and the most that its wording and its links can say against them.
-_IN_FURNITURE, _ELSEWHERE, _IN_BODY = -8.0, -3.5, 3.0
+_PLACE_ODDS = {Place.FURNITURE: -8.0, Place.ELSEWHERE: -3.5, Place.UNKNOWN: 1.0, Place.BODY: 3.0}
 _MAX_WORDING_ODDS, _MAX_LINK_ODDS = 2.5, 3.5
-# The costs of parting consecutive blocks, and blocks with the same parent or grandparent element.
-_ADJACENT, _BY_ANCESTOR = 0.2, (1.5, 0.3)
+# The costs of parting consecutive blocks, and blocks that are near in the element tree.
+_ADJACENT, _SAME_CONTAINER, _SIBLING_CONTAINERS = 0.2, 1.5, 0.3
+_ACROSS_PLACES = 0.1
 _CAPACITY_UNITS = 100
 
-# Elements that are part of a text rather than a container of one.
-_TEXT_TAGS = {*"p li ul ol dl dd dt pre blockquote figure figcaption h1 h2 h3 h4 h5 h6".split()}
-
 
 def fit_text_weights(
     pages: DataFrame, sample_pages: int = SAMPLE_PAGES, blocks_per_class: int = SAMPLE_BLOCKS_PER_CLASS
@@ -50,11 +49,10 @@ def fit_text_weights(
     def marked_blocks(htmls: pa.Array) -> list[tuple]:
         results = []
         for elements, blocks in map(read_blocks, as_strings(htmls)):
-            places = zip(blocks, _place_odds(elements, blocks))
             marked = [
-                (int(odds > 0), _text_features(block))
-                for block, odds in places
-                if odds == _IN_FURNITURE or (odds == _IN_BODY and block.link_share < 0.5)
+                (int(place is Place.BODY), _text_features(block))
+                for block, place in zip(blocks, places(elements, blocks))
+                if place is Place.FURNITURE or (place is Place.BODY and block.link_share < 0.5)
             ]
             results.append((marked,))
         return results
@@ -83,12 +81,16 @@ def extract_main_text(
 
 
 def _content(elements: list[Element], blocks: list[Block], text_weights: tuple[float, ...]) -> Iterator[str]:
-    gains = []
-    for block, place_odds in zip(blocks, _place_odds(elements, blocks)):
+    gains, standing = [], places(elements, blocks)
+    for block, place in zip(blocks, standing):
         *wording, links = map(mul, text_weights, _text_features(block))
         text_odds = max(-_MAX_WORDING_ODDS, min(sum(wording), _MAX_WORDING_ODDS)) + max(links, -_MAX_LINK_ODDS)
-        gains.append(round(_CAPACITY_UNITS * (place_odds + text_odds)))
-    edges = ((left, right, round(_CAPACITY_UNITS * cost)) for left, right, cost in _smoothness(elements, blocks))
+        gains.append(round(_CAPACITY_UNITS * (_PLACE_ODDS[place] + text_odds)))
+    # Where the markup itself changes from one place to another, a boundary is to be expected and costs little.
+    edges = (
+        (left, right, round(_CAPACITY_UNITS * cost * (1 if standing[left] is standing[right] else _ACROSS_PLACES)))
+        for left, right, cost in _smoothness(elements, blocks)
+    )
     return (block.text for block, is_content in zip(blocks, source_side(gains, edges)) if is_content)
 
 
@@ -97,75 +99,12 @@ def _text_features(block: Block) -> tuple[float, ...]:
 
 
 def _smoothness(elements: list[Element], blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
-    """Each block is tied to the one before it, and to the latest ones below its parent and its grandparent."""
-    latest: dict[tuple[int, int], int] = {}
-    for position, block in enumerate(blocks):
+    """Each block is tied to the one before it, to the latest in its container, and to the latest in a sibling."""
+    latest: dict[tuple[float, int], int] = {}
+    for position, container in enumerate(containers(elements, blocks)):
         if position:
             yield position - 1, position, _ADJACENT
-        ancestor = block.element
-        for generation, cost in enumerate(_BY_ANCESTOR):
-            ancestor = elements[ancestor].parent
-            if (generation, ancestor) in latest:
-                yield latest[generation, ancestor], position, cost
-            latest[generation, ancestor] = position
-
-
-def _place_odds(elements: list[Element], blocks: list[Block]) -> list[float]:
-    """What each block's place says: in furniture, in the article's body, beside it, or 0 if there is no body."""
-    in_furniture = _furniture(elements, blocks)
-    body = _body(elements, [block for block in blocks if not in_furniture[block.element]])
-    odds = [_ELSEWHERE if body else 0.0]
-    for position, element in enumerate(elements[1:], 1):
-        odds.append(_IN_FURNITURE if in_furniture[position] else _IN_BODY if position == body else odds[element.parent])
-    return [odds[block.element] for block in blocks]
-
-
-def _furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
-    """Whether each element is or lies in furniture.
-
-    One that holds most of the prose and the headline or main element only wraps the page, whatever its name.
-    """
-    prose = _totals(elements, ((block.element, _prose(block)) for block in blocks))
-    landmarks = _totals(elements, ((at, 1) for at, element in enumerate(elements) if element.tag in ("h1", "main")))
-    inside = [False]
-    for position, element in enumerate(elements[1:], 1):
-        is_wrapper = landmarks[position] and 2 * prose[position] > prose[0] and element.tag != "header"
-        inside.append(inside[element.parent] or (element.is_furniture and not is_wrapper))
-    return inside
-
-
-def _body(elements: list[Element], blocks: list[Block]) -> int:
-    """The element that holds the article, or 0 if the page has none.
-
-    Only the prose in article elements counts; failing any, that in elements named like an article; failing that,
-    all. Of the containers with over half of it, an article element is best, then one with the headline, then the
-    innermost.
-    """
-    evidence = [0]
-    for element in elements[1:]:
-        evidence.append(max(evidence[element.parent], element.is_article + (element.tag == "article")))
-    best = max((evidence[block.element] for block in blocks if _prose(block)), default=0)
-    prose = _totals(elements, ((block.element, _prose(block)) for block in blocks if evidence[block.element] == best))
-    counts = _totals(elements, ((block.element, 1) for block in blocks))
-    headlines = _totals(elements, ((block.element, 1) for block in blocks if elements[block.element].tag == "h1"))
-    candidates = (
-        (element.tag == "article", element.is_article, headlines[at] > 0, at)
-        for at, element in enumerate(elements)
-        if 2 * prose[at] > prose[0] and element.tag not in _TEXT_TAGS and element.tag not in ("", "html", "body")
-        if counts[at] > 1 or element.is_article
-    )
-    return max(candidates, default=(0,))[-1]
-
-
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _totals(elements: list[Element], amounts: Iterator[tuple[int, float]]) -> list[float]:
-    """For each element, the sum of the amounts in and below it."""
-    totals = [0.0] * len(elements)
-    for position, amount in amounts:
-        totals[position] += amount
-    for position in range(len(elements) - 1, 0, -1):
-        totals[elements[position].parent] += totals[position]
-    return totals
+        for cost, ancestor in ((_SAME_CONTAINER, container), (_SIBLING_CONTAINERS, elements[container].parent)):
+            if (cost, ancestor) in latest:
+                yield latest[cost, ancestor], position, cost
+            latest[cost, ancestor] = position

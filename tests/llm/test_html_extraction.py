@@ -29,6 +29,12 @@ PAGES = {
     f"<article><p>{ONE}</p><div>{MENU}</div><p>{TWO}</article>": f"{ONE} {TWO}",
     f"<article><h1>Brief</h1><p>Yes.<p>No.</article><div>{f'<p>{OTHER}' * 3}</div>": "Brief Yes. No.",
     f"<article><p style='display: none'>{OTHER}<p>&#{'9' * 5000}; {ONE}": f"\ufffd {ONE}",
+    f"<div><div class=a>{STORY}</div><div class=b>{f'<div class=c><b>Ann</b><p>{OTHER}</div>' * 9}</div>": TEXT,
+    f"<div><div class=a>{STORY}</div><div class=b>Buy now.</div><div class=a><p>{OTHER}</div>": f"{TEXT} {OTHER}",
+    f"<div id=main><div>{STORY}</div><div><p>{OTHER}</div></div>": TEXT,
+    f"<table><tr><td>{MENU}<td>{ONE}<br><br>{TWO}<td>{OTHER}</table>": f"{ONE} {TWO}",
+    f"<article><aside>{OTHER}</aside><p>Hi</p><aside>{OTHER}</aside><p>{ONE}": f"Hi {ONE}",
+    f"{MENU}<h1>Big news</h1><p>{ONE}<h2>More</h2><p>{TWO}</p>{MENU}": f"Big news {ONE} More {TWO}",
     "<article><p> caf&eacute; &amp;lt; &#x1F600;<!-- no --></article>": "café &lt; 😀",
     "<article><p><b>bo</b>ld<br>next\n\tline </article>": "bold next line",
     "<div>" * 5000 + f"<p>{ONE}</p>" * 3000: " ".join([ONE] * 3000),
