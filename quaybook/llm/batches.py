@@ -1,6 +1,6 @@
 """Running numpy code over a table's Arrow batches, in slices of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -42,7 +42,7 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(texts)]))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches of a partition, cut by the size of their ``text`` column."""
     return (batch[part] for batch in batches for part in slices(batch["text"]))
 

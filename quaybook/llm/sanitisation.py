@@ -82,7 +82,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
     pairs = store(pairs.where(F.col("contexts") >= policy.min_contexts))
     of_entity = mentions.groupBy("entity").agg(F.count_if("is_first").alias("with_entity"))
-    of_term = _occurrences(docs, pairs.select("term").distinct()).groupBy("term").agg(F.count("*").alias("with_term"))
+    of_term = _document_counts(docs, pairs.select("term").distinct())
     counts = attach(attach(pairs, of_entity, entity=F.col("entity")), of_term, term=F.col("term"))
 
     # One more than the documents, so that an entity that is in all of them still has some information.
@@ -152,19 +152,39 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
     return mentions.withColumns({"entity": F.xxhash64("entity"), "context": F.xxhash64("terms.term")})
 
 
+def _document_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each wanted ``term``, the number of documents ``with_term``. Every batch counts its own first."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [each for rows in text_slices([batch]) for each in _term_sets(rows["text"])]
+            found, documents = np.unique(np.concatenate(sets), return_counts=True)
+            yield pa.record_batch({"term": found, "documents": documents})
+
+    counts = keyed_texts(docs).select("text").mapInArrow(counted, "term long, documents long")
+    return _among(counts, wanted).groupBy("term").agg(F.sum("documents").alias("with_term"))
+
+
 def _occurrences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``wanted`` once for each document that has their ``term``."""
 
-    def distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            words = terms(rows["text"])
-            sets = [sorted_distinct(hashes) for hashes in np.split(words.hashes.view(np.int64), words.bounds[1:-1])]
+            sets = _term_sets(rows["text"])
             owners = rows.drop_columns("text").take(np.repeat(np.arange(len(rows)), [len(each) for each in sets]))
             yield owners.append_column("term", pa.array(np.concatenate(sets)))
 
+    return _among(keyed_texts(docs).mapInArrow(listed, "doc long, variant long, term long"), wanted)
+
+
+def _term_sets(texts: pa.Array) -> list[np.ndarray]:
+    words = terms(texts)
+    return [sorted_distinct(hashes) for hashes in np.split(words.hashes.view(np.int64), words.bounds[1:-1])]
+
+
+def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     wanted = store(wanted)
-    every_term = keyed_texts(docs).mapInArrow(distinct_terms, "doc long, variant long, term long")
-    return every_term.join(_broadcast_if_small(wanted, wanted.count()), "term")
+    return rows.join(_broadcast_if_small(wanted, wanted.count()), "term")
 
 
 def _broadcast_if_small(table: DataFrame, entries: int) -> DataFrame:
