@@ -67,7 +67,7 @@ def dunning_list(items: DataFrame) -> DataFrame:
 
 def sales_from_invoices(invoices: DataFrame) -> DataFrame:
     """Invoices as lines of monthly sales, for a desk that has no sales report."""
-    return project(invoices, "row_id", "amount", sales_month=month_of("invoice_date"))
+    return project(invoices, "row_id", "amount", "client", sales_month=month_of("invoice_date"))
 
 
 def count_back(items: DataFrame, monthly_sales: DataFrame | None) -> DataFrame:

@@ -1,7 +1,9 @@
 """Reading one input, whatever its format and header names, as a table of a known layout."""
 
 import logging
+import posixpath
 import re
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +109,12 @@ def read_delimited(
     """CSV exports that share their headers, as text columns; the separator is detected unless given.
 
     Pass ``multiline=False`` for large files without quoted line breaks, which Spark can then split.
+    Spark would skip a file whose name starts with '_' or '.'. If there is one, all are read as received files
+    are: each by one task, with its separator detected.
     """
+    paths = [path] if isinstance(path, str) else path
+    if any(_covers_hidden_export(spark, each) for each in paths):
+        return _decoded_exports(spark, paths)
     if separator is None:
         first_line = spark.read.text(path).head()
         separator = detect_separator(first_line.value if first_line else "")
@@ -116,7 +123,7 @@ def read_delimited(
 
 def read_sheet(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
     """A workbook's sheet as text columns: the one of that name, else one containing it, else the first."""
-    (table,) = _sheet_tables(inbox.one_sheet_per_file(_decoded_workbook(spark, path), name))
+    (table,) = _sheet_tables(inbox.one_sheet_per_file(_decoded(spark, path), name))
     return table
 
 
@@ -126,7 +133,7 @@ def read_tracker(
     """One claim tracker, conformed. From a workbook, all sheets whose name starts with a prefix are read."""
     if not str(path).lower().endswith(inbox.WORKBOOKS):
         return conform(read_any(spark, path, multiline), "claim_tracker", config)
-    sheets = _sheet_tables(inbox.sheets_starting_with(_decoded_workbook(spark, path), prefixes))
+    sheets = _sheet_tables(inbox.sheets_starting_with(_decoded(spark, path), prefixes))
     if not sheets:
         raise InputError(f"No sheet of {path} starts with one of {list(prefixes)}")
     return stack(*(conform(sheet, "claim_tracker", config) for sheet in sheets))
@@ -156,8 +163,23 @@ def _converted(source: StructField | None, column: Field) -> str:
     return f"try_cast({value} AS {column.data_type})"
 
 
-def _decoded_workbook(spark: SparkSession, path: str) -> DataFrame:
-    rows = materialize(inbox.decode(inbox.list_files(spark, path)))
+def _covers_hidden_export(spark: SparkSession, path: str) -> bool:
+    location = Location(spark, path)
+    folder, pattern = (path, "*") if location.exists() and location.is_folder() else posixpath.split(path)
+    hidden = Location(spark, posixpath.join(folder, "[_.]*.[cC][sS][vV]")).matching_names()
+    return any(fnmatchcase(name, pattern) for name in hidden)
+
+
+def _decoded_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
+    parts = (derive(_decoded(spark, path, inbox.CSV_FILES), given=str(n)) for n, path in enumerate(sorted(paths)))
+    rows = stack(*parts).selectExpr("struct(given, folder, file_name) AS file", "row_no", "cells")
+    headers = rows.where("row_no = 1").orderBy("file").first().cells
+    in_order = numbered(rows.where("row_no > 1"), ["file", "row_no"], name="row_id")
+    return in_order.selectExpr(*_named_columns(headers, ROW_ID="row_id"))
+
+
+def _decoded(spark: SparkSession, path: str, extensions: tuple[str, ...] = inbox.DATA_FILES) -> DataFrame:
+    rows = materialize(inbox.decode(inbox.list_files(spark, path), extensions))
     if unreadable := inbox.unreadable_files(rows).head():
         raise InputError(f"Cannot read {path}: {unreadable.problem}")
     return rows
@@ -167,9 +189,15 @@ def _sheet_tables(rows: DataFrame) -> list[DataFrame]:
     """One table per sheet of a single workbook, its columns named by its headers; unnamed ones are dropped."""
     tables = []
     for sheet in rows.where("row_no = 1").select("sheet_pos", "cells").orderBy("sheet_pos").collect():
-        columns = {"ROW_ID": "shiftleft(bigint(sheet_pos), 32) + row_no AS row_id", "SHEET": "sheet"}
-        for position, header in enumerate(sheet.cells):
-            if header and header_key(header):
-                columns.setdefault(header_key(header), f"get(cells, {position}) AS {quoted(header)}")
-        tables.append(rows.where(f"sheet_pos = {sheet.sheet_pos} AND row_no > 1").selectExpr(*columns.values()))
+        row_id = "shiftleft(bigint(sheet_pos), 32) + row_no AS row_id"
+        columns = _named_columns(sheet.cells, ROW_ID=row_id, SHEET="sheet")
+        tables.append(rows.where(f"sheet_pos = {sheet.sheet_pos} AND row_no > 1").selectExpr(*columns))
     return tables
+
+
+def _named_columns(headers: list[str | None], **columns: str) -> list[str]:
+    """The ``columns`` given, then the cell under each header; of headers that are alike, the first."""
+    for position, header in enumerate(headers):
+        if header and header_key(header):
+            columns.setdefault(header_key(header), f"get(cells, {position}) AS {quoted(header)}")
+    return list(columns.values())

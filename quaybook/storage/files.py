@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def matching_names(self) -> Iterator[str]:
+        """The names of the files and folders that this path matches as a pattern."""
+        return (status.getPath().getName() for status in self._file_system.globStatus(self._path) or ())
+
     def write_text(self, text: str) -> None:
         """Create this as a small text file; fails if it exists."""
         with closing(self._file_system.create(self._path, False)) as stream:

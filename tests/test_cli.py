@@ -94,6 +94,18 @@ def test_a_configured_family_runs_through_leakage_and_figures(run, tmp_path):
     assert json.loads(only(report.documents("figures"))["document"])["ledger"] == {"as_of": "2026-01-31"}
 
 
+def test_claims_run_on_reworded_headers_and_a_named_ledger(run, tmp_path):
+    (tmp_path / "in/desk").mkdir(parents=True)
+    (tmp_path / "in/desk/a.csv").write_text(LEDGER.replace("400,00", "0"))
+    (tmp_path / "in/desk/b.csv").write_text(LEDGER)
+    sheet = [["Our ship", "B/L", "Type", "Amount USD"], ["Alpha", "1/6/2025", "Demurrage", 1000]]
+    (tmp_path / "in/desk/_claims.xlsx").write_bytes(workbook({"DEM": sheet}))
+    (tmp_path / "choices.json").write_text('{"desk": {"ledger": "b.csv"}}')
+
+    out = run("claims --inputs {}/in --by-keywords --choices {}/choices.json --out {}/out")
+    assert only(out["leakage/leakage_analysis"])["exposed"] == 400
+
+
 def test_compare(run, tmp_path):
     (tmp_path / "ledger.csv").write_text(LEDGER)
     (tmp_path / "bank.csv").write_text("Ship\nalpha\nALPHA")

@@ -128,6 +128,15 @@ def test_rows_of_several_files_are_numbered_by_path_and_position(spark, tmp_path
     assert conform(export.join(export, "Invoice"), "payments").count() == 3000
 
 
+def test_direct_csv_inputs_include_names_that_spark_takes_for_hidden(spark, tmp_path):
+    (tmp_path / "_export.csv").write_text("Invoice;Solde\n1;5\n2")
+    (tmp_path / "more.csv").write_text("Invoice;Solde\n3;6")
+
+    everything = values(read_any(spark, tmp_path / "*.csv"), "row_id", "Invoice", "Solde")
+    assert everything == [(1, "1", "5"), (2, "2", None), (3, "3", "6")]
+    assert [read_any(spark, tmp_path / name).count() for name in ("_export.csv", "more.csv")] == [2, 1]
+
+
 def test_further_names_come_last_and_no_header_serves_twice():
     found = LAYOUTS["invoices"].locate(["Total", "Net Value", "Invoice"])
     assert found == {"amount": "Net Value", "invoice_no": "Invoice"}
