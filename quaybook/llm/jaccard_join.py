@@ -17,12 +17,12 @@ from fractions import Fraction
 from functools import partial, reduce
 from hashlib import blake2b
 from itertools import combinations, pairwise
-from math import ceil
+from math import ceil, isqrt
 from operator import xor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -40,6 +40,8 @@ TILE_SHINGLES = 300_000
 
 # What a node weighs in a tile beyond its shingles, which bounds the tile's matrix of overlaps.
 _NODE_WEIGHT = 300
+# The members of a tile that is worth a call of its own.
+_SMALL_TILE = 64
 _MATRIX_CELLS = 1 << 22
 
 _PROFILE = pa.schema(
@@ -146,11 +148,12 @@ class JaccardJoin:
     def _roots(self) -> DataFrame:
         """The components of the nodes.
 
-        First every member is verified in two random tiles of its neighbourhood. That settles the neighbourhoods
-        of one tile, and joins up a crowd of near copies in linear time. Only the members left outside a crowd's
-        largest component must then be compared with all the others.
+        A neighbourhood that fits one small tile is settled there. In a larger one, a crowd, every member is first
+        verified in two random tiles, which joins up its near copies in linear time. Only the members left outside
+        its largest component must then be compared with all the others.
         """
-        loads = self._members.groupBy("leader").agg(F.ceil(F.sum("weight") / self._tile_shingles).alias("tiles"))
+        fill = F.greatest(F.sum("weight") / self._tile_shingles, F.count("*") / _SMALL_TILE)
+        loads = self._members.groupBy("leader").agg(F.when(fill > 1, F.ceil(2 * fill)).otherwise(1).alias("tiles"))
         members = lookup(self._members, loads, ["leader"])
         draws = (F.pmod(F.xxhash64("leader", "node", F.lit(turn)), "tiles") for turn in range(2))
         tiles = members.select("leader", "node", F.array_distinct(F.array(*draws)).alias("tiles"))
@@ -168,11 +171,18 @@ class JaccardJoin:
         return component_roots(self._verified(self._tile_pairs(merged), _spanning_stars).union(roots.toDF("a", "b")))
 
     def _tile_pairs(self, members: DataFrame) -> DataFrame:
-        """Tiles in which every two members of a neighbourhood meet, unless both are settled."""
-        chunks = members.groupBy("leader").agg(
-            F.ceil(F.expr("sum(IF(is_settled, 0, weight))") / self._tile_shingles).alias("open"),
-            F.ceil(F.expr("sum(IF(is_settled, weight, 0))") / self._tile_shingles).alias("settled"),
-        )
+        """Tiles in which every two members of a neighbourhood meet, unless both are settled.
+
+        A tile is two chunks of members. There are enough chunks to bound a tile, and to give every task one.
+        """
+        for_all_tasks = isqrt(2 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+        def chunks_of(included: Column) -> Column:
+            by_size = F.ceil(F.sum(F.when(included, F.col("weight"))) / self._tile_shingles)
+            return F.greatest(by_size, F.least(F.ceil(2 * F.count_if(included) / _SMALL_TILE), F.lit(for_all_tasks)))
+
+        settled = F.col("is_settled")
+        chunks = members.groupBy("leader").agg(chunks_of(~settled).alias("open"), chunks_of(settled).alias("settled"))
         chunk = F.expr("IF(is_settled, open + pmod(xxhash64(node), settled), pmod(xxhash64(node), open))")
         partners = F.expr("sequence(0, IF(is_settled, open, open + settled) - 1)")
         width = F.col("open") + F.col("settled")
