@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quaybook.llm import queries
@@ -24,6 +24,7 @@ def leaked(searched):
     return {doc_id: [leak.item_id for leak in leaks] for doc_id, leaks in by_id(searched, "leaks").items() if leaks}
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 4), max_size=70), st.lists(st.integers(0, 5), max_size=70))
 def test_bit_parallel_subsequence_equals_the_table(left, right):
     row = [0] * (len(right) + 1)

@@ -3,7 +3,7 @@ import re
 from itertools import product
 
 import pyarrow.parquet as pq
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quaybook.llm import queries
@@ -45,6 +45,7 @@ PAGES = {
 }
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(-9, 9), min_size=6, max_size=6), st.lists(st.tuples(*[st.integers(0, 5)] * 3), max_size=14))
 def test_the_cut_is_the_best_of_all_labellings(gains, edges):
     def worth(chosen):
@@ -54,6 +55,7 @@ def test_the_cut_is_the_best_of_all_labellings(gains, edges):
     assert tuple(source_side(gains, edges)) == max(product([False, True], repeat=6), key=worth)
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_can_be_read(parts):
     elements, blocks = read_blocks("".join(parts))

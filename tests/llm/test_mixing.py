@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quaybook.llm import queries
 from quaybook.llm.mixing import measured, plan_mix, repeat_copies, repeating_weights
 from quaybook.llm.tables import uniform
-from tests.llm.support import by_id, documents, prose
+from tests.llm.support import documents, prose
 
 SIZED = "doc_id long, source string, size long, quality double"
 
