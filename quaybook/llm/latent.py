@@ -9,7 +9,7 @@ term adds to a product with them. The SVD takes two passes over the corpus (Halk
 2. Every task projects its rows on the basis and sums their outer products. The eigenvectors of the total turn the
    basis into the right singular vectors.
 
-Spark adds the tasks' matrices up row by row. Their size depends on the passages sought, never on the corpus.
+Spark adds the tasks' matrices up in stripes. Their size depends on the passages sought, never on the corpus.
 """
 
 from collections.abc import Callable, Iterator
@@ -30,6 +30,8 @@ RANK = 128
 _SKETCH_ROWS_PER_RANK = 3
 _OVERSAMPLING = 16
 _BUCKET_BITS = 18
+# Matrices are summed in this many interleaved stripes, so that dense rows and columns spread over all of them.
+_STRIPES = 251
 
 
 class Vocabulary:
@@ -143,18 +145,17 @@ def _summed_over_corpus(
         for rows in text_slices(batches):
             words = terms(rows["text"])
             add(total, cut_passages(vocabulary.numbers(words.hashes), words.bounds), rows["salt"].to_numpy())
-        used = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch({"row": used, "cells": pa.array([total[row].tobytes() for row in used], pa.binary())})
+        stripes = [total.ravel()[stripe::_STRIPES].tobytes() for stripe in range(_STRIPES)]
+        if total.any():
+            yield pa.record_batch({"stripe": np.arange(_STRIPES), "cells": stripes})
 
-    def summed_row(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape[1])
-        for batch in batches:
-            for cells in batch["cells"].to_pylist():
-                total += np.frombuffer(cells, np.float32)
-        yield pa.record_batch({"row": [key[0].as_py()], "cells": [total.tobytes()]})
+    def summed_stripe(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.frombuffer(cells, np.float32) for batch in batches for cells in batch["cells"].to_pylist())
+        yield pa.record_batch({"stripe": [key[0].as_py()], "cells": [sum(parts, np.float64(0)).tobytes()]})
 
-    schema, matrix = "row long, cells binary", np.zeros(shape)
+    schema, matrix = "stripe long, cells binary", np.zeros(shape)
     texts = docs.select(F.col("text").cast("string").alias("text"), F.xxhash64("doc_id", "text").alias("salt"))
-    for row, cells in texts.mapInArrow(own_matrix, schema).groupBy("row").applyInArrow(summed_row, schema).collect():
-        matrix[row] = np.frombuffer(cells)
+    summed = texts.mapInArrow(own_matrix, schema).groupBy("stripe").applyInArrow(summed_stripe, schema)
+    for stripe, cells in summed.collect():
+        matrix.ravel()[stripe::_STRIPES] = np.frombuffer(cells)
     return matrix
