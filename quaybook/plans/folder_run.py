@@ -22,7 +22,7 @@ from quaybook.operators.claims.rules import ClaimRules
 from quaybook.plans import SUMMARY, modules
 from quaybook.plans.dashboard import run_dashboard
 from quaybook.plans.leakage import run_leakage
-from quaybook.plans.reconciliation import run_reconciliation, write_reports
+from quaybook.plans.reconciliation import matched_documents, run_reconciliation, write_reports
 from quaybook.plans.report_figures import run_report_figures
 from quaybook.relational.frames import DESK, aggregate, derive, join, lookup, project, stack
 from quaybook.relational.summaries import with_every_desk
@@ -251,16 +251,20 @@ def _run_claims(
     (ledger, tracker, freight), desks = intake.inputs_of("CLAIMS"), intake.desks_of("CLAIMS")
     scope = {"start": rules.start, "families": rules.families, "config": rules.config}
     reconciled = run_reconciliation(ledger, tracker, out.subfolder("claims"), **scope, with_reports=False)
-    write_reports(reconciled, desks)
-    if analysed:
-        shared = {"as_of": as_of, "config": rules.config, "desks": desks}
-        concurrently(
-            out.spark,
-            figures=lambda: run_report_figures(reconciled, ledger, out.subfolder("report_figures"), **shared),
-            leakage=lambda: run_leakage(
-                reconciled, ledger, out.subfolder("leakage"), freight=freight, alert_days=alert_days, **shared
-            ),
-        )
+    shared = {"as_of": as_of, "config": rules.config, "desks": desks}
+
+    def reports() -> None:
+        write_reports(reconciled, desks)
+        if analysed:
+            run_report_figures(reconciled, ledger, out.subfolder("report_figures"), **shared)
+
+    def leakage() -> None:
+        if analysed:
+            run_leakage(reconciled, ledger, out.subfolder("leakage"), freight=freight, alert_days=alert_days, **shared)
+
+    # Both start from the matched documents, so those are written first.
+    matched_documents(reconciled)
+    concurrently(out.spark, reports=reports, leakage=leakage)
     return reconciled
 
 

@@ -80,17 +80,20 @@ def run_reconciliation(
     return out
 
 
+def matched_documents(out: TableFolder) -> DataFrame:
+    """The annotated documents of a reconciliation that is not yet published, written when first asked for."""
+    written = out.get("matched_documents")
+    if written is None:
+        return out.save("matched_documents", tables.annotated_documents(Reconciliation.read(out)))
+    return written
+
+
 def write_reports(out: TableFolder, desks: DataFrame | None = None) -> None:
     """Add the reports to a written reconciliation that is not yet published; ``desks`` all get their totals."""
     reconciliation = Reconciliation.read(out)
     claims = with_every_desk(reconciliation.claims, desks)
-
-    def untracked_documents() -> DataFrame:
-        flagged = out.save("matched_documents", tables.annotated_documents(reconciliation))
-        return tables.untracked_documents(flagged, reconciliation.tracked_vessels)
-
     out.save_all(
-        untracked_documents=untracked_documents,
+        untracked_documents=lambda: tables.untracked_documents(matched_documents(out), reconciliation.tracked_vessels),
         claim_reconciliation=lambda: tables.claim_table(reconciliation),
         tracker_detail=lambda: tables.tracker_detail(reconciliation),
         reconciliation_kpis=lambda: reports.reconciliation_kpis(claims),
