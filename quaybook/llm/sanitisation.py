@@ -54,9 +54,10 @@ KNOWN_SHAPES = {
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    A term co-occurs with an entity within ``context_words`` of it, and must do so in ``min_contexts`` different
-    surroundings, so that copies of one text prove nothing. From ``generalise_at`` on, it is replaced by its entry
-    in ``broader`` (by lower-case term), or else by its class: number, name or term. From ``remove_at`` on it goes.
+    A term co-occurs with an entity within ``context_words`` of it, and must do so in ``min_contexts`` unrelated
+    surroundings, so that copies and near copies of one text prove nothing. From ``generalise_at`` on, it is
+    replaced by its entry in ``broader`` (by lower-case term), or else by its class: number, name or term. From
+    ``remove_at`` on it goes.
     """
 
     names: tuple[str, ...] = ()
@@ -76,11 +77,7 @@ class Policy:
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term``, as a hash, whose greatest ``disclosure`` of any entity reaches the policy's lower threshold."""
     mentions = store(_mentions(docs, policy))
-    beside = mentions.select("entity", "context", F.inline("terms"))
-    pairs = beside.groupBy("entity", "term").agg(
-        F.count_if("is_first").alias("together"), F.count_distinct("context").alias("contexts")
-    )
-    pairs = store(pairs.where(F.col("contexts") >= policy.min_contexts))
+    pairs = store(_co_occurrences(mentions).where(F.col("contexts") >= policy.min_contexts))
     of_entity = mentions.groupBy("entity").agg(F.count_if("is_first").alias("with_entity"))
     of_term = _document_counts(docs, pairs.select("term").distinct())
     counts = attach(attach(pairs, of_entity, entity=F.col("entity")), of_term, term=F.col("term"))
@@ -152,6 +149,21 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
     return mentions.withColumns({"entity": F.xxhash64("entity"), "context": F.xxhash64("terms.term")})
 
 
+def _co_occurrences(mentions: DataFrame) -> DataFrame:
+    """Per ``entity`` and ``term``: the documents that have them ``together``, and in how many unrelated ``contexts``.
+
+    A context whose typical term is in n of the entity's contexts is one of n versions of a passage, and counts 1/n.
+    """
+    beside = mentions.select("entity", "context", F.inline("terms"))
+    distinct = beside.groupBy("entity", "context", "term").agg(F.count_if("is_first").alias("together"))
+    spread = distinct.groupBy("entity", "term").agg(F.count("*").alias("versions"))
+    weighed = attach(distinct, spread, entity=F.col("entity"), term=F.col("term")).groupBy("entity", "context")
+    own_terms = F.collect_list(F.struct("term", "together"))
+    contexts = weighed.agg(F.median("versions").alias("versions"), own_terms.alias("terms"))
+    pairs = contexts.select("entity", "versions", F.inline("terms")).groupBy("entity", "term")
+    return pairs.agg(F.sum("together").alias("together"), F.round(F.sum(1 / F.col("versions")), 6).alias("contexts"))
+
+
 def _document_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each wanted ``term``, the number of documents ``with_term``. Every batch counts its own first."""
 

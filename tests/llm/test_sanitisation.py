@@ -8,7 +8,7 @@ import pytest
 
 from quaybook.llm import queries, sanitisation
 from quaybook.llm.sanitisation import KNOWN_SHAPES, Policy, sanitise
-from tests.llm.support import by_id, documents
+from tests.llm.support import by_id, documents, prose
 
 # All personal data in this file is made up for the tests.
 
@@ -54,16 +54,16 @@ def test_long_runs_take_linear_time(spark):
 @pytest.mark.parametrize("broadcast_limit", [sanitisation.MAX_BROADCAST_TERMS, 0])
 def test_terms_are_generalised_or_removed_by_what_they_disclose(cluster_like, monkeypatch, broadcast_limit):
     monkeypatch.setattr(sanitisation, "MAX_BROADCAST_TERMS", broadcast_limit)
-    about = [f"the note{at} on Zizzo of Quenby ann@example.org" for at in range(5)]
-    named = [f"the memo{at}: Dr. Ola Vex, room 7719" for at in range(4)]
-    copies = ["the Fenwick bob@example.org"] * 9
+    about = [f"the note{at} on Zizzo of Quenby ann@example.org {prose(at, 9)}" for at in range(5)]
+    named = [f"the memo{at}: Dr. Ola Vex, room 7719 {prose(at, 9)}" for at in range(4)]
+    copies = ["the Fenwick bob@example.org"] * 9 + [f"by Fenwick bob@example.org v{at}" for at in range(30)]
     others = [f"the room on page{at} of dr" for at in range(300)]
     texts = [*about, *named, "the fair at Quenby", "the room", *copies, *others]
     policy = Policy(names=("ola vex",), broader={"quenby": "a town"})
     found = by_id(sanitise(documents(cluster_like, texts), policy), "sanitised", "personal_data")
     assert [found[at][0] for at in (0, 5, 9, 10, 11)] == [
-        "the note0 on  of a town [EMAIL]",
-        "the memo0: Dr. [NAME], room ",
+        f"the note0 on  of a town [EMAIL] {prose(0, 9)}",
+        f"the memo0: Dr. [NAME], room  {prose(0, 9)}",
         "the fair at a town",
         "the room",
         "the Fenwick [EMAIL]",
