@@ -5,17 +5,22 @@ about log n passes even for a chain of n nodes, and only ever takes minima, so n
 gathered in one place.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from quaybook.relational.frames import aggregate, lookup, project, stack
 from quaybook.storage.scratch import materialize
 
 
-def component_roots(links: DataFrame) -> DataFrame:
-    """For links ``(a, b)``: each ``node`` that is not its component's smallest, with that ``root``."""
-    edges = materialize(project(links.where("a <> b"), node="greatest(a, b)", root="least(a, b)").distinct())
+def component_roots(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """For links ``(a, b)``: each ``node`` that is not its component's smallest, with that ``root``.
+
+    ``keep`` stores the edges after each pass, and returns them as stored.
+    """
+    edges = keep(project(links.where("a <> b"), node="greatest(a, b)", root="least(a, b)").distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = keep(_small_star(_large_star(edges)))
     return edges
 
 
