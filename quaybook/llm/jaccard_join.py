@@ -43,6 +43,7 @@ _NODE_WEIGHT = 300
 # The members of a tile that is worth a call of its own.
 _SMALL_TILE = 64
 _MATRIX_CELLS = 1 << 22
+_DOCUMENTS_PER_FILE = 20_000
 
 _PROFILE = pa.schema(
     {
@@ -83,9 +84,10 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._tile_shingles = tile_shingles
         self._profiles = store(_profiles(docs, shingle_words, self._threshold))
+        self._files = self._profiles.count() // _DOCUMENTS_PER_FILE + 1
         sets = self._profiles.where("shared IS NOT NULL").select("digest", "size", "shared", "levels")
         self._nodes = store(sets.dropDuplicates(["digest"]).withColumn("node", F.monotonically_increasing_id()))
-        self._members = store(_neighbourhoods(self._nodes, self._threshold, class_levels))
+        self._members = self._store_ids(_neighbourhoods(self._nodes, self._threshold, class_levels))
 
     def components(self) -> DataFrame:
         """All rows with ``n_shingles`` and ``component_id``, the smallest id that their links lead to."""
@@ -101,7 +103,7 @@ class JaccardJoin:
         repeats = Window.partitionBy("doc", "variant").orderBy(F.xxhash64(F.col("row").cast("string")))
         # Spark drops repeated rows in each task before the shuffle, which the join then shares.
         distinct = keyed.withColumn("turn", F.row_number().over(repeats)).where("turn = 1")
-        return distinct.join(store(firsts), ["doc", "variant"], "left_semi").select("row.*")
+        return distinct.join(self._store_ids(firsts), ["doc", "variant"], "left_semi").select("row.*")
 
     def classes(self) -> DataFrame:
         """Each ``doc_id`` with ``class_id``, the smallest id of a document with the same shingle set.
@@ -133,6 +135,10 @@ class JaccardJoin:
         counts = reached.groupBy("class_id").agg((F.sum("n_links") - 1).alias("n_links"))
         return attach(classes, counts, class_id=F.col("class_id"))
 
+    def _store_ids(self, table: DataFrame) -> DataFrame:
+        """Store a narrow table in files that follow the corpus's size, not the partitions that its texts need."""
+        return store(table.coalesce(self._files))
+
     def _class_ids(self) -> DataFrame:
         return self._profiles.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
 
@@ -141,7 +147,7 @@ class JaccardJoin:
         own = F.struct("doc", "variant", "doc_id")
         documents = self._profiles.select("doc", "variant", "doc_id", "size", "digest")
         roots = _with_root(self._nodes.select("digest", "node"), self._roots())
-        linked = store(lookup(documents.where("digest IS NOT NULL"), roots, ["digest"]))
+        linked = self._store_ids(lookup(documents.where("digest IS NOT NULL"), roots, ["digest"]))
         linked = lookup(linked, linked.groupBy("root").agg(F.min(own).alias("first")), ["root"])
         return linked.drop("node", "root").unionByName(documents.where("digest IS NULL").withColumn("first", own))
 
@@ -157,7 +163,7 @@ class JaccardJoin:
         members = lookup(self._members, loads, ["leader"])
         draws = (F.pmod(F.xxhash64("leader", "node", F.lit(turn)), "tiles") for turn in range(2))
         tiles = members.select("leader", "node", F.array_distinct(F.array(*draws)).alias("tiles"))
-        roots = component_roots(self._verified(tiles, _spanning_stars))
+        roots = component_roots(self._verified(tiles, _spanning_stars), self._store_ids)
 
         crowds = _with_root(members.where("tiles > 1"), roots)
         sizes = crowds.groupBy("leader", "root").count()
@@ -165,10 +171,11 @@ class JaccardJoin:
         merged = lookup(crowds, largest, ["leader"]).select(
             F.col("main").alias("leader"), "node", "weight", (F.col("root") == F.col("main")).alias("is_settled")
         )
-        merged = store(merged.distinct())
+        merged = self._store_ids(merged.distinct())
         if merged.where("NOT is_settled").isEmpty():
             return roots
-        return component_roots(self._verified(self._tile_pairs(merged), _spanning_stars).union(roots.toDF("a", "b")))
+        further = self._verified(self._tile_pairs(merged), _spanning_stars)
+        return component_roots(further.union(roots.toDF("a", "b")), self._store_ids)
 
     def _tile_pairs(self, members: DataFrame) -> DataFrame:
         """Tiles in which every two members of a neighbourhood meet, unless both are settled.
