@@ -20,9 +20,12 @@ from quaybook.llm.batches import as_strings, sorted_distinct, text_slices, with_
 from quaybook.llm.spans import Rule, masked, rule_matches
 from quaybook.llm.tables import attach, identity, keyed_texts, store, unused_name
 from quaybook.llm.words import located_terms, terms
+from quaybook.relational.frames import lookup
 
 GENERALISED, REMOVED = "generalised", "removed"
 MAX_BROADCAST_TERMS = 500_000
+# From this Jaccard similarity on, two contexts are versions of one text.
+NEAR_COPY = 0.5
 
 _RESULT = "personal_data array<struct<kind: string, start: long, end: long, disclosure: double>>, sanitised string"
 
@@ -77,7 +80,9 @@ class Policy:
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term``, as a hash, whose greatest ``disclosure`` of any entity reaches the policy's lower threshold."""
     mentions = store(_mentions(docs, policy))
-    pairs = store(_co_occurrences(mentions).where(F.col("contexts") >= policy.min_contexts))
+    beside = mentions.select("entity", "context", F.inline("terms"))
+    pairs = beside.groupBy("entity", "term").agg(F.count_if("is_first").alias("together"), F.count("*").alias("seen"))
+    pairs = store(pairs.where(F.col("seen") >= policy.min_contexts))
     of_entity = mentions.groupBy("entity").agg(F.count_if("is_first").alias("with_entity"))
     of_term = _document_counts(docs, pairs.select("term").distinct())
     counts = attach(attach(pairs, of_entity, entity=F.col("entity")), of_term, term=F.col("term"))
@@ -85,8 +90,12 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     # One more than the documents, so that an entity that is in all of them still has some information.
     entity_share = F.col("with_entity") / (docs.count() + 1)
     disclosure = F.log(F.col("together") / F.col("with_term") / entity_share) / -F.log(entity_share)
-    strongest = counts.groupBy("term").agg(F.round(F.max(disclosure), 6).alias("disclosure"))
-    return strongest.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
+    scored = counts.select("entity", "term", F.round(disclosure, 6).alias("disclosure"))
+    strong = scored.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
+    sightings = attach(beside, strong, "inner", entity=F.col("entity"), term=F.col("term"))
+    contexts = mentions.select("context", F.col("terms.term").alias("wording")).distinct()
+    proven = _in_unrelated_contexts(sightings, contexts, policy.min_contexts)
+    return proven.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -149,19 +158,25 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
     return mentions.withColumns({"entity": F.xxhash64("entity"), "context": F.xxhash64("terms.term")})
 
 
-def _co_occurrences(mentions: DataFrame) -> DataFrame:
-    """Per ``entity`` and ``term``: the documents that have them ``together``, and in how many unrelated ``contexts``.
+def _in_unrelated_contexts(sightings: DataFrame, contexts: DataFrame, needed: int) -> DataFrame:
+    """Some sightings of each ``entity`` and ``term`` that meet in ``needed`` groups of near copies, and no others.
 
-    A context whose typical term is in n of the entity's contexts is one of n versions of a passage, and counts 1/n.
+    A pair's smallest ``context`` leads a group, which is set aside: all with nearly the leader's ``wording``. What is
+    left after one group less than needed is a further group. So a crowd is never compared pair by pair.
     """
-    beside = mentions.select("entity", "context", F.inline("terms"))
-    distinct = beside.groupBy("entity", "context", "term").agg(F.count_if("is_first").alias("together"))
-    spread = distinct.groupBy("entity", "term").agg(F.count("*").alias("versions"))
-    weighed = attach(distinct, spread, entity=F.col("entity"), term=F.col("term")).groupBy("entity", "context")
-    own_terms = F.collect_list(F.struct("term", "together"))
-    contexts = weighed.agg(F.median("versions").alias("versions"), own_terms.alias("terms"))
-    pairs = contexts.select("entity", "versions", F.inline("terms")).groupBy("entity", "term")
-    return pairs.agg(F.sum("together").alias("together"), F.round(F.sum(1 / F.col("versions")), 6).alias("contexts"))
+    leading = contexts.select(F.col("context").alias("leader"), F.col("wording").alias("leading"))
+    shared = F.size(F.array_intersect("wording", "leading"))
+    is_unrelated = shared * (1 + NEAR_COPY) < NEAR_COPY * (F.size("wording") + F.size("leading"))
+    for _ in range(needed - 1):
+        sightings = store(sightings)
+        if sightings.isEmpty():
+            break
+        leaders = sightings.groupBy("entity", "term").agg(F.min("context").alias("leader"))
+        led = lookup(sightings, leaders, ["entity", "term"], "inner").where("context <> leader")
+        compared = lookup(led.select("context", "leader").distinct(), contexts, ["context"])
+        unrelated = lookup(compared, leading, ["leader"]).where(is_unrelated).select("context", "leader")
+        sightings = lookup(led, unrelated, ["context", "leader"], "left_semi").drop("leader")
+    return sightings
 
 
 def _document_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:

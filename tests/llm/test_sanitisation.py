@@ -72,6 +72,20 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(cluster_like, mo
     assert found[9][1] == [("generalised", 12, 18, pytest.approx(log(5 / 6 / share) / -log(share)))]
 
 
+def test_a_term_discloses_an_entity_with_thousands_of_unrelated_mentions(spark):
+    def around(seed, middle):
+        ordinary = [f"word{number}" for number in random.Random(seed).sample(range(200), 18)]
+        return " ".join([*ordinary[:9], middle, *ordinary[9:]])
+
+    nicknamed = [around(at, "Zizzo ann@example.org") for at in range(20)]
+    just_enough = [around(20 + at, "Quenby ann@example.org") for at in range(3)]
+    two_texts = [around(30 + at % 2, f"Fenwick ann@example.org v{at}") for at in range(40)]
+    others = [around(100 + at, "ann@example.org" if at % 2 else "nobody") for at in range(10_000)]
+    found = by_id(sanitise(documents(spark, nicknamed + just_enough + two_texts + others)), "personal_data")
+    added = [(at, span.kind, span.disclosure) for at, spans in found.items() for span in spans if span.kind != "email"]
+    assert sorted(added) == [(at, "removed", 1.0) for at in range(23)]
+
+
 def test_query_counts_and_digests_the_plain_matches(spark, data_dir):
     columns = [*(f"n_{kind}" for kind in KNOWN_SHAPES), "base_sha256", "spans"]
     found = by_id(queries.personal_data_findings(spark, data_dir), *columns)
