@@ -2,12 +2,14 @@
 
 Items and documents are cut into passages and placed in one latent semantic space (see ``latent``). Every two
 neighbouring passages of a document are compared with the items' passages by cosine. Around each hit, the document
-is checked for the item's words in their order, by longest common subsequence, and for the item's answer.
+is checked for the item's words in their order, by longest common subsequence, and for the item's answer. Short
+items count only word for word and can drown in a passage, so they are also looked up directly.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,8 @@ SHARD_BYTES = 1 << 19
 _SIMILARITY_CELLS = 1 << 21
 # Without an answer, this share of the squared IDF of an item's terms must be found instead.
 _KEY_SHARE = 0.45
-# A short item is rare if its terms together carry this many times the information of a term that occurs once.
-_RARITY = 1.5
+# A short item is rare from this summed IDF on: chance brings its terms together in one passage of a million.
+_RARE_IDF = log(1e6)
 _LEAKS = """array<struct<
     item_id: long, start_word: long, end_word: long, cosine: double, overlap: double, has_answer: boolean
 >>"""
@@ -38,7 +40,8 @@ class LeakRules:
     ratio of their lengths in the space. It is a candidate from there on, but never below ``min_cosine``, which is
     scaled down for an item shorter than a passage. A leak needs ``sure_overlap`` of the item's words in order, or
     ``paraphrase_overlap`` of them and its answer. Fewer than ``min_words`` words in order can be chance. They are
-    a leak only if they are the whole item, unbroken, and too rare to meet by accident in a corpus of this size.
+    a leak only if they are the whole item, unbroken, and either its answer is near or its terms are rare. The bar
+    for rarity is the same in a corpus of any size.
     """
 
     min_cosine: float = 0.35
@@ -107,14 +110,20 @@ class _Index:
         self.probes = np.ascontiguousarray(vectors.T / self.norms**2)
         fullness = np.minimum(np.diff(words.bounds) / PASSAGE_WORDS, 1)[self.passages.owners]
         self.min_cosines = rules.min_cosine * np.sqrt(fullness)
-        self.is_rare = [space.idf[list(set(item))].sum() >= _RARITY * space.unique_idf for item in self.items]
+        self.is_rare = [space.idf[list(set(item))].sum() >= _RARE_IDF for item in self.items]
+        self.short_items: dict[int, dict[tuple, list[int]]] = {}
+        for at, item in enumerate(self.items):
+            if 0 < len(item) < rules.min_words and (self.is_rare[at] or self.answers[at]):
+                self.short_items.setdefault(len(item), {}).setdefault(tuple(item), []).append(at)
+        self.short_terms = {length: np.array(list(runs)).T for length, runs in self.short_items.items()}
 
     def search(self, texts: pa.Array, found_before: pa.Array) -> list[tuple]:
         """Each text's earlier leaks, and the best evidence for each item of this shard that it holds."""
         words = terms(texts)
         numbers, bounds = self.space.vocabulary.numbers(words.hashes), words.bounds.tolist()
         best: dict[tuple[int, int], dict] = {}
-        for text, item, start, cosine in self._candidates(numbers, words.bounds):
+        hits = chain(self._candidates(numbers, words.bounds), self._short_copies(numbers, words.bounds))
+        for text, item, start, cosine in hits:
             own = slice(bounds[text], bounds[text + 1])
             if leak := self._checked(item, start, cosine, numbers[own], words.hashes[own]):
                 best[text, item] = max(best.get((text, item), leak), leak, key=lambda x: (x["overlap"], x["cosine"]))
@@ -137,6 +146,16 @@ class _Index:
             hits = (passages.owners[first + row], self.passages.owners[sought], starts, cosines)
             yield from zip(*(values[cosines >= self.min_cosines[sought]].tolist() for values in hits))
 
+    def _short_copies(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+        """As ``_candidates``, for every unbroken copy of a short item. A copy's own cosine is 1."""
+        for length, runs in self.short_items.items():
+            starts = np.arange(len(numbers) - length + 1)
+            for place, possible in enumerate(self.short_terms[length]):
+                starts = starts[np.isin(numbers[starts + place], possible)]
+            for start, text in zip(starts.tolist(), (bounds.searchsorted(starts, "right") - 1).tolist()):
+                run = numbers[start : min(start + length, bounds[text + 1])].tolist()
+                yield from ((text, item, start - int(bounds[text]), 1.0) for item in runs.get(tuple(run), ()))
+
     def _checked(self, item: int, start: int, cosine: float, numbers: np.ndarray, hashes: np.ndarray) -> dict | None:
         words, rules, answer = self.items[item], self.rules, self.answers[item]
         slack = len(words) // 2 + PASSAGE_WORDS // 2 + len(answer) // hashes.itemsize
@@ -145,13 +164,12 @@ class _Index:
         in_order = common_subsequence(words, around)
         if in_order < rules.paraphrase_overlap * len(words):
             return None
+        has_answer = bool(answer) and answer in hashes[start:end].tobytes()
         if in_order < rules.min_words:
             is_unbroken = any(around[at : at + len(words)] == words for at in range(len(around)))
-            if not (is_unbroken and self.is_rare[item]):
+            if not (is_unbroken and (has_answer or self.is_rare[item])):
                 return None
-        if answer:
-            has_answer = answer in hashes[start:end].tobytes()
-        else:
+        if not answer:
             held, wanted = (sum(self.term_weights[term] for term in each) for each in ({*words} & {*around}, {*words}))
             has_answer = held >= _KEY_SHARE * wanted
         if not has_answer and in_order < rules.sure_overlap * len(words):

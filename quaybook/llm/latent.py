@@ -75,14 +75,10 @@ def cut_passages(numbers: np.ndarray, bounds: np.ndarray) -> Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's IDF, and its vector: its row of the singular vectors times that IDF.
-
-    ``unique_idf`` is the IDF of a term that is in just one passage.
-    """
+    """Each term's IDF, and its vector: its row of the singular vectors times that IDF."""
 
     vocabulary: Vocabulary
     idf: np.ndarray
-    unique_idf: float
     term_vectors: np.ndarray
 
     def embed(self, passages: Passages) -> np.ndarray:
@@ -119,7 +115,7 @@ def fit_latent_space(docs: DataFrame, sought: Words, rank: int = RANK) -> Latent
     corpus_weight = own_counts @ idf**2 / max(corpus_counts @ idf**2, 1)
     sketch = (own_sketch[:-1] + np.sqrt(corpus_weight) * corpus_sketch[:-1]) * idf
     basis, _ = np.linalg.qr(sketch.T @ _leading_eigenvectors(sketch @ sketch.T, rank + _OVERSAMPLING))
-    sketched = LatentSpace(vocabulary, idf, np.log1p(all_passages), (basis * idf[:, None]).astype(np.float32, "C"))
+    sketched = LatentSpace(vocabulary, idf, (basis * idf[:, None]).astype(np.float32, "C"))
 
     def add_outer_products(total: np.ndarray, passages: Passages, *_) -> np.ndarray:
         vectors = sketched.embed(passages)

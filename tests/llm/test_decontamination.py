@@ -64,6 +64,25 @@ def test_a_short_item_leaks_only_if_it_is_rare_and_unbroken(spark):
     assert leaked(find_leaks(documents(spark, texts), items)) == {0: [1]}
 
 
+@pytest.mark.parametrize("clean_texts", [200, 40_000])
+def test_a_short_item_is_found_however_much_clean_text_is_added(spark, clean_texts):
+    item = ["which", "river", "feeds", "town"]
+    # Each of the item's words is in one passage of 40, at either size.
+    ordinary = item + [f"word{at}" for at in range(36)]
+    clean = [f"{prose(seed, 15)} {ordinary[seed % 40]}" for seed in range(clean_texts)]
+    texts = [f"{prose(-1, 5)} {' '.join(item)} {prose(-2, 5)}", *clean, *[prose(-3, 16)] * 150]
+    assert leaked(find_leaks(documents(spark, texts), benchmark(spark, [(1, " ".join(item), None)]))) == {0: [1]}
+
+
+def test_an_unbroken_short_item_of_common_words_leaks_with_its_answer(spark):
+    items = benchmark(spark, [(99, "ba ke li?", "forty two"), *((at, item, None) for at, item in enumerate(ITEMS))])
+    distracting = [" ".join(reversed(item.split())) for item in ITEMS[:20]]
+    texts = [f"{words} Ba ke li? Forty-two. {words}" for words in distracting]
+    texts += ["ba ke li forty three", "ba ke old li forty two", "forty two ba ke", "li forty two"]
+    texts += [prose(100 + seed, 500) for seed in range(40)]
+    assert leaked(find_leaks(documents(spark, texts), items)) == {at: [99] for at in range(20)}
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     for rows in ([], [(1, None, None), (None, "?!", None)]):
         assert by_id(find_leaks(documents(spark, ITEMS[:1]), benchmark(spark, rows)), "contaminated") == {0: False}
