@@ -13,18 +13,18 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.llm.batches import as_strings, sorted_distinct, text_slices, with_results
 from quaybook.llm.spans import Rule, masked, rule_matches
 from quaybook.llm.tables import attach, identity, keyed_texts, store, unused_name
-from quaybook.llm.words import located_terms, terms
+from quaybook.llm.words import located_terms, scramble, terms
 from quaybook.relational.frames import lookup
 
 GENERALISED, REMOVED = "generalised", "removed"
 MAX_BROADCAST_TERMS = 500_000
-# From this Jaccard similarity on, two contexts are versions of one text.
+# From this Jaccard similarity of their pairs of neighbouring terms on, two documents are versions of one text.
 NEAR_COPY = 0.5
 
 _RESULT = "personal_data array<struct<kind: string, start: long, end: long, disclosure: double>>, sanitised string"
@@ -57,15 +57,13 @@ KNOWN_SHAPES = {
 class Policy:
     """What is protected, and how much a term may disclose.
 
-    A term co-occurs with an entity within ``context_words`` of it, and must do so in ``min_contexts`` unrelated
-    surroundings, so that copies and near copies of one text prove nothing. From ``generalise_at`` on, it is
-    replaced by its entry in ``broader`` (by lower-case term), or else by its class: number, name or term. From
-    ``remove_at`` on it goes.
+    A term co-occurs with an entity anywhere in a document, and must do so in ``min_contexts`` unrelated documents,
+    so that copies and near copies of one text prove nothing. From ``generalise_at`` on, it is replaced by its entry
+    in ``broader`` (by lower-case term), or else by its class: number, name or term. From ``remove_at`` on it goes.
     """
 
     names: tuple[str, ...] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
-    context_words: int = 10
     min_contexts: int = 3
     generalise_at: float = 0.9
     remove_at: float = 0.99
@@ -79,22 +77,34 @@ class Policy:
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term``, as a hash, whose greatest ``disclosure`` of any entity reaches the policy's lower threshold."""
-    mentions = store(_mentions(docs, policy))
-    beside = mentions.select("entity", "context", F.inline("terms"))
-    pairs = beside.groupBy("entity", "term").agg(F.count_if("is_first").alias("together"), F.count("*").alias("seen"))
-    pairs = store(pairs.where(F.col("seen") >= policy.min_contexts))
-    of_entity = mentions.groupBy("entity").agg(F.count_if("is_first").alias("with_entity"))
-    of_term = _document_counts(docs, pairs.select("term").distinct())
-    counts = attach(attach(pairs, of_entity, entity=F.col("entity")), of_term, term=F.col("term"))
+    holders = store(_holders(docs, policy))
+    of_entity = holders.select(F.explode("entities").alias("entity")).groupBy("entity")
+    of_entity = of_entity.agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= policy.min_contexts)
+    mentions = holders.select("context", F.explode("entities").alias("entity"))
+    mentions = mentions.groupBy("context", "entity").agg(F.count("*").alias("copies"))
+    mentions = store(lookup(mentions, of_entity, ["entity"], "inner"))
+    texts = lookup(holders, mentions.select("context"), ["context"], "left_semi").select("context", "text").distinct()
+    contexts = store(_worded(texts, policy))
+    held = contexts.select("context", F.explode("terms").alias("term"))
+    held = lookup(held, store(_document_counts(docs, held.select("term").distinct())), ["term"], "inner")
 
     # One more than the documents, so that an entity that is in all of them still has some information.
     entity_share = F.col("with_entity") / (docs.count() + 1)
-    disclosure = F.log(F.col("together") / F.col("with_term") / entity_share) / -F.log(entity_share)
-    scored = counts.select("entity", "term", F.round(disclosure, 6).alias("disclosure"))
-    strong = scored.where(F.col("disclosure") >= min(policy.generalise_at, policy.remove_at))
-    sightings = attach(beside, strong, "inner", entity=F.col("entity"), term=F.col("term"))
-    contexts = mentions.select("context", F.col("terms.term").alias("wording")).distinct()
-    proven = _in_unrelated_contexts(sightings, contexts, policy.min_contexts)
+    threshold = min(policy.generalise_at, policy.remove_at)
+
+    def disclosure(together: Column) -> Column:
+        return F.round(F.log(together / F.col("with_term") / entity_share) / -F.log(entity_share), 6)
+
+    # No pair is in more documents than its rarer side, so this drops only those that cannot reach the threshold.
+    beside = mentions.join(held.where(F.col("with_term") >= policy.min_contexts), "context")
+    beside = beside.where(disclosure(F.least("with_entity", "with_term")) >= threshold)
+    pairs = beside.groupBy("entity", "term", "with_entity", "with_term").agg(
+        disclosure(F.sum("copies")).alias("disclosure"), F.count("*").alias("texts")
+    )
+    strong = pairs.where((F.col("disclosure") >= threshold) & (F.col("texts") >= policy.min_contexts))
+    strong = strong.select("entity", "term", "disclosure")
+    sightings = lookup(beside.select("entity", "term", "context"), strong, ["entity", "term"], "inner")
+    proven = _in_unrelated_contexts(sightings, contexts.select("context", "wording"), policy.min_contexts)
     return proven.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
 
 
@@ -127,35 +137,38 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return with_results(marked, rewrite, _RESULT, "text", found, size=1 << 21).drop(found)
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each mention of an entity, with a hash of its ``context`` and the ``terms`` in it.
+def _holders(docs: DataFrame, policy: Policy) -> DataFrame:
+    """Each document that has ``entities``, as distinct hashes, with its ``text`` and a hash of that, ``context``."""
+    rules = policy.rules()
+    holder = pa.struct({"text": pa.string(), "entities": pa.list_(pa.string())})
 
-    ``is_first`` marks an entity's first mention in a document, and a term's first appearance beside it there.
-    """
-    rules, reach = policy.rules(), policy.context_words
-    beside = pa.list_(pa.struct({"term": pa.int64(), "is_first": pa.bool_()}))
-    mention = pa.struct({"entity": pa.string(), "is_first": pa.bool_(), "terms": beside})
-
-    def of_text(text: str, known: list[tuple[str, re.Match]]) -> Iterator[tuple]:
-        hashes, starts, _ = _other_terms(text, known)
-        seen: dict[str, set[int]] = {}
-        for kind, match in known:
-            entity = f"{kind}:{_digits(match) if kind in ('card', 'phone') else match[0].lower()}"
-            place = np.searchsorted(starts, match.start())
-            near = sorted(set(hashes[max(0, place - reach) : place + reach].tolist()))
-            yield entity, entity not in seen, [(term, term not in seen.get(entity, ())) for term in near]
-            seen.setdefault(entity, set()).update(near)
+    def entity(kind: str, match: re.Match) -> str:
+        return f"{kind}:{_digits(match) if kind in ('card', 'phone') else match[0].lower()}"
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             strings = as_strings(rows["text"])
             matches = zip(strings, rule_matches(rows["text"], strings, rules))
-            found = [row for text, known in matches if known for row in of_text(text, known)]
-            yield pa.RecordBatch.from_struct_array(pa.array(found, mention))
+            found = [(text, list({entity(*each) for each in known})) for text, known in matches if known]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, holder))
+
+    texts = docs.select(F.col("text").cast("string").alias("text"))
+    holders = texts.mapInArrow(of_partition, "text string, entities array<string>")
+    hashes = F.transform("entities", lambda name: F.xxhash64(name))
+    return holders.withColumns({"entities": hashes, "context": F.xxhash64("text")})
+
+
+def _worded(texts: DataFrame, policy: Policy) -> DataFrame:
+    """Replace ``text`` by two sets: its ``terms`` outside entities, and its ``wording``, all neighbouring pairs."""
+    rules = policy.rules()
+
+    def describe(some: pa.Array) -> list[tuple]:
+        strings, words = as_strings(some), terms(some)
+        rows = zip(strings, rule_matches(some, strings, rules), np.split(words.hashes, words.bounds[1:-1]))
+        sets = ((_other_terms(text, known)[0], scramble(run[:-1]) + run[1:]) for text, known, run in rows)
+        return [(sorted_distinct(own), sorted_distinct(pairs.view(np.int64))) for own, pairs in sets]
 
-    schema = "entity string, is_first boolean, terms array<struct<term: long, is_first: boolean>>"
-    mentions = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(of_partition, schema)
-    return mentions.withColumns({"entity": F.xxhash64("entity"), "context": F.xxhash64("terms.term")})
+    return with_results(texts, describe, "terms array<long>, wording array<long>", "text").drop("text")
 
 
 def _in_unrelated_contexts(sightings: DataFrame, contexts: DataFrame, needed: int) -> DataFrame:

@@ -86,6 +86,15 @@ def test_a_term_discloses_an_entity_with_thousands_of_unrelated_mentions(spark):
     assert sorted(added) == [(at, "removed", 1.0) for at in range(23)]
 
 
+def test_a_term_discloses_an_entity_from_anywhere_in_the_document(spark):
+    letters = [f"Zizzo {prose(at, 200)} ann@example.org" for at in range(5)]
+    versions = [f"Fenwick {prose(9, 200)} v{at} bob@example.org" for at in range(5)]
+    others = [prose(at % 10, 200) for at in range(300)]
+    found = by_id(sanitise(documents(spark, letters + versions + others)), "personal_data")
+    added = [(at, *span) for at, spans in found.items() for span in spans if span.kind != "email"]
+    assert sorted(added) == [(at, "removed", 0, 5, 1.0) for at in range(5)]
+
+
 def test_query_counts_and_digests_the_plain_matches(spark, data_dir):
     columns = [*(f"n_{kind}" for kind in KNOWN_SHAPES), "base_sha256", "spans"]
     found = by_id(queries.personal_data_findings(spark, data_dir), *columns)
