@@ -1,8 +1,9 @@
 """Finding credentials by known shapes, and by how badly they compress.
 
 A random key has nothing in common with the code around it, while a variable's name or a placeholder has. So each
-long token that follows a sensitive word is compressed by Zstandard, primed with a dictionary of the corpus's
-identifier words and with the token's surroundings. If it still adds nearly a byte a character, it is reported.
+value of eight characters or more that follows a sensitive word is compressed by Zstandard, primed with a dictionary
+of the corpus's identifier words and with the value's surroundings. If it still adds nearly a byte a character, it is
+reported. A few plain words compress no better, so those count only where they are given as a password.
 """
 
 import re
@@ -35,12 +36,24 @@ KNOWN_SHAPES = {
 }
 
 # Words after which a credential may follow on the same line, and the colon before the password of an address.
-_CUE = r"(?i)passw|passphrase|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie|://[^\s/:@]{1,64}:"
+_CUE = r"(?i)passw|passphrase|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie|://[^\s/:@]{0,64}:"
 _CUES = re.compile(_CUE, re.ASCII)
 _TOKEN = re.compile(r"[A-Za-z0-9][A-Za-z0-9+/_.~-]{14,}[A-Za-z0-9]=*")
 _BEFORE_VALUE = re.compile(r"""(?:[:=(,>"'`]|(?:bearer|basic|token|\bis)\x20)\s*\Z""", re.IGNORECASE)
+_VALUE_START = re.compile(
+    r"""(?:=>|[:=]=*|[(,>]|(?:bearer|basic|token|\bis)\x20(?![:=])|\x20(?=["'`]))[\x20\t]*""", re.IGNORECASE
+)
+# A value is quoted, or else it ends at white space, a quote, a closing tag or the next field's name.
+_VALUE = re.compile(r"""(["'`])((?:\\.|(?!\1).)*+)\1|["'`]?((?:(?![;&,?(][A-Za-z_]{3,}=|</)[^\s"'`])*)""")
+_ADDRESS_PASSWORD = re.compile(r"""://[^\s/:@]*:(?![0-9]+/)((?:(?!://)[^\s"'`])+)@""")
+_PASSWORD_NAME = re.compile(r"""(?:passw(?:or)?d|passphrase|pwd)["']?\s*[:=]+>?\s*\Z""", re.IGNORECASE)
+_WORD_BREAK = re.compile(r"[\s._/\\,;:='’()\[\]{}<>-]+|\A\$|[!?]\Z|(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+_MIN_VALUE = 8
 _CUE_REACH = 40
 _CONTEXT = 256
+# Zstandard may pass up a few bytes' saving on the surroundings alone and take it once a value follows, which hides
+# a short value's cost. So that is measured with two endings, and the greater counts.
+_ENDINGS = (b"", bytes(range(0xF8, 0x100)))
 
 # Words that identifiers and placeholders are commonly made of, for corpora with little code of their own.
 _COMMON_WORDS = """
@@ -109,21 +122,65 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(19, primed, write_content_size=False, write_dict_id=False).compress
 
 
-def _candidates(text: str, known: list[tuple]) -> Iterator[tuple[int, int]]:
-    """Long tokens in the place of a value, soon after a sensitive word, that no known shape covers."""
+def _candidates(text: str, known: list[tuple]) -> list[tuple[int, int]]:
+    """The values and long tokens soon after a sensitive word that no known shape covers."""
     covered = bytearray(len(text))
     for _, start, end, _ in known:
         covered[start:end] = b"\1" * (end - start)
+    spans = {*_long_tokens(text), *_values(text)}
+    return sorted((start, end) for start, end in spans if end - start >= _MIN_VALUE and not all(covered[start:end]))
+
+
+def _long_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Long tokens in the place of a value. They are measured alone too, as the rest of a value may be ordinary."""
     for start, end in map(re.Match.span, _TOKEN.finditer(text)):
-        line_before = text[max(0, start - _CUE_REACH) : start].rpartition("\n")[2]
-        if _CUES.search(line_before) and _BEFORE_VALUE.search(line_before) and not all(covered[start:end]):
+        line_before = _line_before(text, start)
+        if _CUES.search(line_before) and _BEFORE_VALUE.search(line_before):
             yield start, end
 
 
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """Whole values, whatever their characters, without their quotes or the punctuation that follows them."""
+    in_address = bytearray(len(text) + 1)
+    for address in _ADDRESS_PASSWORD.finditer(text):
+        in_address[address.start() : address.end()] = b"\1" * len(address[0])
+        yield address.span(1)
+    done = 0
+    for start in map(re.Match.end, _VALUE_START.finditer(text)):
+        if start < done or in_address[start] or not _CUES.search(line_before := _line_before(text, start)):
+            continue
+        match = _VALUE.match(text, start)
+        value, start = (match[2], match.start(2)) if match[1] else (match[3].rstrip(".,;:)]}>"), match.start(3))
+        # A quoted value, such as a connection string, may hold further ones.
+        done = start if match[1] else match.end()
+        if "://" not in value and (_PASSWORD_NAME.search(line_before) or not _is_plain(value)):
+            yield start, start + len(value)
+
+
+def _line_before(text: str, start: int) -> str:
+    return text[max(0, start - _CUE_REACH) : start].rpartition("\n")[2]
+
+
+def _is_plain(value: str) -> bool:
+    """Whether a value is just words and numbers, as prose, names and dates are."""
+    words = [part for part in _WORD_BREAK.split(value) if part and not part.isdigit()]
+    return all(word.isalpha() and word in (word.lower(), word.title(), word.upper()) for word in words)
+
+
 def _occurrences(text: str, novel: dict[str, float]) -> list[tuple]:
-    """Every place of the novel values, also where no sensitive word comes before them."""
-    tokens = _TOKEN.finditer(text) if novel else ()
-    return [(NOVEL, *token.span(), novel[token[0]]) for token in tokens if token[0] in novel]
+    """Every place of the novel values, also where no sensitive word comes before them, but not within one another."""
+    lengths: dict[str, set[int]] = {}
+    for value in novel:
+        lengths.setdefault(value[:_MIN_VALUE], set()).add(len(value))
+    found, done = [], 0
+    for start in range(len(text) if novel else 0):
+        if (opening := text[start : start + _MIN_VALUE]) in lengths:
+            here = (text[start : start + length] for length in lengths[opening])
+            value = max(filter(novel.__contains__, here), key=len, default="")
+            if value and start + len(value) > done:
+                done = start + len(value)
+                found.append((NOVEL, start, done, novel[value]))
+    return found
 
 
 def _novelty(compress: Callable[[bytes], bytes], text: str, start: int, end: int) -> float:
@@ -133,4 +190,5 @@ def _novelty(compress: Callable[[bytes], bytes], text: str, start: int, end: int
     before = text[max(0, start - reach) : start].replace(candidate, "")[-_CONTEXT:]
     after = text[end : end + reach].replace(candidate, "")[:_CONTEXT]
     around = f"{after}\n{before}".encode()
-    return (len(compress(around + candidate.encode())) - len(compress(around))) / len(candidate)
+    costs = (len(compress(around + candidate.encode() + last)) - len(compress(around + last)) for last in _ENDINGS)
+    return max(costs) / len(candidate)
