@@ -159,14 +159,16 @@ def run_folder_claims(
     return out
 
 
-def module_states(folders: DataFrame, picks: DataFrame) -> DataFrame:
-    """Decide, from its picked sheets alone, each folder's ``run_state`` for each module, with the ``reason``.
+def module_states(folders: DataFrame, picks: DataFrame, unfetched: DataFrame) -> DataFrame:
+    """Decide, from its picked sheets, each folder's ``run_state`` for each module, with the ``reason``.
 
     SKIPPED: a required input is absent. FAILED: one lacks a required column. ABORTED: the folder's
     claims failed, which puts its whole delivery in doubt. Otherwise the module runs, and is DONE.
+    An ``unfetched`` file could be any module's input, so it fails all the modules of its folder.
     """
     inputs = aggregate(
-        stack(folders, project(picks, "layout", "missing_columns")),
+        stack(folders, project(picks, "layout", "missing_columns"), project(unfetched, "file_name", "problem")),
+        unfetched=sorted_set("concat(file_name, ' ', problem)"),
         picked="collect_set(layout)",
         refused=sorted_set("IF(missing_columns <> '', struct(layout, missing_columns), NULL)"),
     )
@@ -178,11 +180,11 @@ def module_states(folders: DataFrame, picks: DataFrame) -> DataFrame:
         faults="filter(refused, sheet -> array_contains(required, sheet.layout))",
     )
     states = {
-        "SKIPPED": "size(absent) > 0",
-        "FAILED": "size(faults) > 0",
+        "SKIPPED": "size(absent) > 0 AND size(unfetched) = 0",
+        "FAILED": "size(faults) > 0 OR size(unfetched) > 0",
         "ABORTED": f"size(array_except({for_claims}, picked)) = 0 AND arrays_overlap({for_claims}, refused.layout)",
     }
-    faults = "transform(faults, sheet -> concat(sheet.layout, ' lacks ', sheet.missing_columns))"
+    faults = "concat(unfetched, transform(faults, sheet -> concat(sheet.layout, ' lacks ', sheet.missing_columns)))"
     reason = f"""CASE run_state
         WHEN 'SKIPPED' THEN concat('no input for ', {joined("absent", ", ")})
         WHEN 'FAILED' THEN {joined(faults, ", ")}
@@ -209,7 +211,8 @@ def _take_in(
         chosen = journal.save("chosen_sheets", detection.chosen_sheets(catalog, named))
         detected = materialize(detection.pick_sheets(catalog))
         picks = journal.save("picked_sheets", detection.with_choices(detected, chosen))
-    states = materialize(module_states(project(received), picks).where(is_among("module_name", names)))
+    states = module_states(project(received), picks, inbox.unfetched_files(catalog))
+    states = materialize(states.where(is_among("module_name", names)))
 
     needs = value_for("module_name", {name: module.layouts for name, module in MODULES.items()})
     wanted = project(states.where("run_state = 'DONE'"), layout=f"explode({needs})")

@@ -10,9 +10,11 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import reduce
+from itertools import batched
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -40,6 +42,10 @@ _DAMAGE = (
 )
 
 _ROWS_PER_BATCH = 10_000
+_LARGEST_CELL = 2**31 - 1
+
+# How the problem of a file starts if it could not be opened, so that nothing is known of its content.
+NOT_FETCHED = "cannot be fetched"
 
 DECODED_FIELDS = "sheet_pos int, sheet string, data_rows bigint, row_no int, cells array<string>, problem string"
 _DECODED_TYPES = {
@@ -55,19 +61,32 @@ _DECODED_TYPES = {
 def decode_batches(batches: Iterator[pa.RecordBatch], headers_only: bool, sheet: str = "") -> Iterator[pa.RecordBatch]:
     """Replace each file's ``payload`` by its decoded rows, or one sheet's, repeating the file's other columns."""
     for batch in batches:
-        files = batch.drop_columns("payload")
-        pending = []
-        for index, (name, payload) in enumerate(zip(batch["file_name"].to_pylist(), batch["payload"])):
-            for row in decode_file(name, payload.as_py(), headers_only):
-                pending += [(index, *row)] if sheet in ("", row[1]) else []
-                if len(pending) == _ROWS_PER_BATCH:
-                    yield _as_batch(files, pending)
-                    pending = []
-        if pending:
-            yield _as_batch(files, pending)
-
-
-def decode_file(name: str, payload: bytes, headers_only: bool = False) -> Iterator[tuple]:
+        files = zip(batch["file_name"].to_pylist(), batch["payload"])
+        decoded = (decode_file(name, payload.as_py(), headers_only) for name, payload in files)
+        yield from _in_batches(batch.drop_columns("payload"), decoded, sheet)
+
+
+def decode_listed(
+    batches: Iterator[pa.RecordBatch], opener: Callable, headers_only: bool, sheet: str = ""
+) -> Iterator[pa.RecordBatch]:
+    """As ``decode_batches``, for files of any size, which are streamed from their ``root_uri`` and ``path``."""
+    open_file = opener()
+
+    def rows_of(file_name: str, root_uri: str, path: str) -> Iterator[tuple]:
+        try:
+            stream = open_file(root_uri, path)
+        except (FileNotFoundError, PermissionError) as error:
+            yield None, None, None, None, None, f"{NOT_FETCHED}: {type(error).__name__}: {error}"
+            return
+        with stream:
+            yield from decode_file(file_name, stream, headers_only)
+
+    for batch in batches:
+        decoded = (rows_of(**file) for file in batch.select(["file_name", "root_uri", "path"]).to_pylist())
+        yield from _in_batches(batch.drop_columns(["root_uri", "path"]), decoded, sheet)
+
+
+def decode_file(name: str, payload: bytes | BinaryIO, headers_only: bool = False) -> Iterator[tuple]:
     """A file's ``DECODED_FIELDS``. Every sheet with a cell has a row 1; a file without any has a problem."""
     try:
         sheets = [(sheet, rows, *_outline(rows)) for sheet, rows in _sheets(name.lower(), payload)]
@@ -88,7 +107,12 @@ def detect_separator(first_line: str) -> str:
     return max(SEPARATORS, key=first_line.count)
 
 
-def _as_batch(files: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
+def _in_batches(files: pa.RecordBatch, decoded: Iterable[Iterator[tuple]], sheet: str) -> Iterator[pa.RecordBatch]:
+    rows = ((index, *row) for index, of_file in enumerate(decoded) for row in of_file if sheet in ("", row[1]))
+    return (_as_batch(files, some) for some in batched(rows, _ROWS_PER_BATCH))
+
+
+def _as_batch(files: pa.RecordBatch, rows: Iterable[tuple]) -> pa.RecordBatch:
     indices, *columns = zip(*rows)
     batch = files.take(pa.array(indices))
     for (name, data_type), values in zip(_DECODED_TYPES.items(), columns):
@@ -107,30 +131,41 @@ def _outline(rows: Rows) -> tuple[list[str | None], int]:
     return headers, size
 
 
-def _sheets(name: str, payload: bytes) -> list[tuple[str, Rows]]:
+def _sheets(name: str, payload: bytes | BinaryIO) -> list[tuple[str, Rows]]:
+    is_stream = isinstance(payload, io.IOBase)
     if name.endswith(".csv"):
-        return [("csv", _CsvRows(payload.decode("utf-8-sig")))]
+        return [("csv", _CsvRows(payload if is_stream else payload.decode("utf-8-sig")))]
     if name.endswith(".xls"):
         raise ValueError("binary .xls workbooks are not read; save the file as .xlsx")
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+    with zipfile.ZipFile(payload if is_stream else io.BytesIO(payload)) as archive:
         return _Workbook(archive).sheets()
 
 
 class _CsvRows:
-    """The records of a CSV text, parsed as they are read so that a large export is never held as cells."""
+    """The records of a CSV text or stream, parsed as they are read so that a large export is never held as cells."""
 
     # A carriage return without a line feed is data, but the csv module would end the record there.
     # It passes through as a lone surrogate, which no decoded UTF-8 text contains.
     _STAND_IN = "\ud800"
 
-    def __init__(self, text: str):
-        self._text, self._lone_returns = re.subn(r"\r(?!\n)", self._STAND_IN, text)
-        self._separator = detect_separator(re.match(".*", text)[0])
-        csv.field_size_limit(max(csv.field_size_limit(), len(text)))
+    def __init__(self, source: str | BinaryIO):
+        self._source, self._lone_returns = source, False
+        self._separator = detect_separator(next(self._lines(), ""))
+        csv.field_size_limit(_LARGEST_CELL)
+
+    def _lines(self) -> Iterator[str]:
+        if isinstance(self._source, str):
+            lines = (line[0] for line in re.finditer(".*\n|.+", self._source))
+        else:
+            self._source.seek(0)
+            lines = (line.decode("utf-8" if at else "utf-8-sig") for at, line in enumerate(self._source))
+        for line in lines:
+            if lone_returns := line.count("\r") - line.endswith("\r\n"):
+                line, self._lone_returns = line.replace("\r", self._STAND_IN, lone_returns), True
+            yield line
 
     def __iter__(self) -> Iterator[tuple[int, list[str | None]]]:
-        lines = (line[0] for line in re.finditer(".*\n|.+", self._text))
-        for number, cells in enumerate(csv.reader(lines, delimiter=self._separator), 1):
+        for number, cells in enumerate(csv.reader(self._lines(), delimiter=self._separator), 1):
             if self._lone_returns:
                 cells = [cell.replace(self._STAND_IN, "\r") for cell in cells]
             if any(cells):

@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(decoding)
 cloudpickle.register_pickle_by_value(listing)
 
 INBOX_SCHEMA = "file_id bigint, folder string, file_name string, arrived_at timestamp_ntz, payload binary"
-_FILE_FIELDS = "file_id bigint, folder string, file_name string, arrived_at timestamp_ntz, file_bytes int"
+_FILE_FIELDS = "file_id bigint, folder string, file_name string, arrived_at timestamp_ntz, file_bytes bigint"
 
 CSV_FILES = (".csv",)
 WORKBOOKS = (".xlsx", ".xlsm")
@@ -66,8 +66,10 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:
-    """The files that ``list_files`` finds, with their bytes."""
-    return _fetched(list_files(spark, path))
+    """The files that ``list_files`` finds, with their bytes, which must fit a Spark value. ``decode`` needs none."""
+    files = list_files(spark, path)
+    fetched = _shared_out(files).mapInArrow(listing.fetch_files, f"{files.schema.toNullable().toDDL()}, payload binary")
+    return fetched.drop("root_uri", "path", "size")
 
 
 def as_inbox(spark: SparkSession, files: DataFrame | str) -> DataFrame:
@@ -86,11 +88,15 @@ def decode(
     ``sheet`` is named, no other row leaves the task.
     """
     is_wanted = any_of(f"endswith(lower(file_name), {literal(extension)})" for extension in extensions)
-    files = _fetched(inbox.where(f"{is_wanted} AND NOT startswith(file_name, {literal(_LOCK_FILE_PREFIX)})"))
-    sized = files.selectExpr("file_id", "folder", "file_name", "arrived_at", "length(payload) AS file_bytes", "payload")
+    files = inbox.where(f"{is_wanted} AND NOT startswith(file_name, {literal(_LOCK_FILE_PREFIX)})")
+    named, schema = ("file_id", "folder", "file_name", "arrived_at"), f"{_FILE_FIELDS}, {decoding.DECODED_FIELDS}"
+    if "payload" not in files.columns:
+        streamed = partial(decoding.decode_listed, opener=listing.file_opener, headers_only=headers_only, sheet=sheet)
+        located = files.selectExpr(*named, "size AS file_bytes", "root_uri", "path")
+        return _shared_out(located).mapInArrow(streamed, schema)
+    sized = files.selectExpr(*named, "bigint(length(payload)) AS file_bytes", "payload")
     decoded = partial(decoding.decode_batches, headers_only=headers_only, sheet=sheet)
-    shared_out = spread(sized, "file_id", kilobytes_per_task=100)
-    return shared_out.mapInArrow(decoded, f"{_FILE_FIELDS}, {decoding.DECODED_FIELDS}")
+    return spread(sized, "file_id", kilobytes_per_task=100).mapInArrow(decoded, schema)
 
 
 def unreadable_files(rows: DataFrame) -> DataFrame:
@@ -98,6 +104,11 @@ def unreadable_files(rows: DataFrame) -> DataFrame:
     return project(rows.where("problem IS NOT NULL"), "file_id", "file_name", "problem")
 
 
+def unfetched_files(rows: DataFrame) -> DataFrame:
+    """The unreadable files that could not even be opened, and so may hold anything."""
+    return unreadable_files(rows).where(f"startswith(problem, {literal(decoding.NOT_FETCHED)})")
+
+
 def cells(rows: DataFrame, *carried: str) -> DataFrame:
     """One row per non-empty cell, with its coordinates counted from 1 and any ``carried`` columns."""
     exploded = rows.selectExpr("file_id", "sheet_pos", *carried, "row_no", "posexplode(cells) AS (col_no, cell_text)")
@@ -133,9 +144,5 @@ def _root_and_pattern(spark: SparkSession, path: str) -> tuple[Location, list[st
     return root, pattern
 
 
-def _fetched(files: DataFrame) -> DataFrame:
-    if "payload" in files.columns:
-        return files
-    shared_out = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
-    fetched = shared_out.mapInArrow(listing.fetch_files, f"{files.schema.toNullable().toDDL()}, payload binary")
-    return fetched.drop("root_uri", "path", "size")
+def _shared_out(files: DataFrame) -> DataFrame:
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")

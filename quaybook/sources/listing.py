@@ -4,9 +4,11 @@ Spark's own scans skip names that start with '_' or '.', and list on the applica
 nothing from the rest of the package, so that it can be sent to the executors along with the task.
 """
 
+import io
 import posixpath
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fnmatch import fnmatchcase
+from functools import cache
 from itertools import batched
 
 import pyarrow as pa
@@ -21,6 +23,7 @@ ENTRY = pa.schema(
 
 _ENTRIES_PER_BATCH = 10_000
 _LARGEST_VALUE = 2**31 - 2**16
+_BUFFER_BYTES = 1 << 20
 
 
 def list_directories(batches: Batches, root_uri: str, pattern: Sequence[str]) -> Batches:
@@ -39,19 +42,53 @@ def list_directories(batches: Batches, root_uri: str, pattern: Sequence[str]) ->
 
 
 def fetch_files(batches: Batches) -> Batches:
-    """Add each file's ``payload``, one file at a time.
-
-    A file that is forbidden, or too large for a Spark value, comes out empty and so is reported as unreadable.
-    """
-    opened = {}
+    """Add each file's ``payload``, one file at a time. One that is forbidden, or too large for that, is an error."""
+    open_file = file_opener()
     for batch in batches:
         for position, file in enumerate(batch.select(["root_uri", "path", "size"]).to_pylist()):
-            if file["root_uri"] not in opened:
-                opened[file["root_uri"]] = fs.FileSystem.from_uri(file["root_uri"])
-            file_system, root = opened[file["root_uri"]]
-            try:
-                with file_system.open_input_stream(posixpath.join(root, file["path"]), compression=None) as stream:
-                    payload = stream.readall() if file["size"] <= _LARGEST_VALUE else b""
-            except PermissionError:
-                payload = b""
+            if file["size"] > _LARGEST_VALUE:
+                raise ValueError(f"{file['path']} is too large for a Spark value; decode it from its path instead")
+            with open_file(file["root_uri"], file["path"]) as stream:
+                payload = stream.read()
             yield batch.slice(position, 1).append_column("payload", pa.array([payload], pa.binary()))
+
+
+def file_opener() -> Callable[[str, str], io.BufferedReader]:
+    """A function that opens a path below a root's URI as a seekable stream, and connects to each root once."""
+    connect = cache(fs.FileSystem.from_uri)
+
+    def open_file(root_uri: str, path: str) -> io.BufferedReader:
+        file_system, root = connect(root_uri)
+        return io.BufferedReader(_Source(file_system.open_input_file(posixpath.join(root, path))), _BUFFER_BYTES)
+
+    return open_file
+
+
+class ReadFailure(Exception):
+    """The store failed in the middle of a file. The task must be tried again, and the file not taken for damaged."""
+
+
+class _Source(io.RawIOBase):
+    """An Arrow file whose read errors are told apart from faults in its content."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise ReadFailure(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
+        io.RawIOBase.close(self)

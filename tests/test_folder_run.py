@@ -8,9 +8,10 @@ import pytest
 
 from quaybook.layouts import LAYOUTS
 from quaybook.plans.dashboard import kpi_history, merge_reported_kpis
-from quaybook.plans.folder_run import run_folders
+from quaybook.plans.folder_run import run_folder_claims, run_folders
 from quaybook.plans.report_figures import HEADLINE_SECTIONS
 from quaybook.queries import sql
+from quaybook.sources import inbox
 from tests.support.build import AS_OF, workbook
 from tests.support.compare import assert_same_rows, by_key, only, rows, run_sql, values
 from tests.support.naive_files import NaiveInbox
@@ -157,3 +158,16 @@ def test_the_month_joins_the_history_that_desks_handed_in(spark, out, naive, his
     history = kpi_history(spark, history_dir).read()
     assert history.count() == len(naive.kpi_history_merge()) + out["dashboard/kpi_dashboard"].count()
     assert {"m_2026_08", "m_2026_09"} <= set(out["dashboard/kpi_trend"].columns)
+
+
+def test_a_file_that_cannot_be_fetched_fails_its_folder_and_no_other(spark, tmp_path):
+    for folder in ("whole", "partial"):
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        for name, layout in {"ledger": "ledger_notes", "master": "claim_tracker", "second": "claim_tracker"}.items():
+            (tmp_path / "in" / folder / f"{name}.xlsx").write_bytes(workbook({"DEM": [HEADERS[layout]]}))
+    listed = inbox.list_files(spark, str(tmp_path / "in"))
+    (tmp_path / "in/partial/master.xlsx").unlink()
+    runs = run_folder_claims(spark, listed, tmp_path / "out", with_analysis=False)["journal/module_runs"]
+
+    assert by_key(runs, "folder", "run_state") == {"whole": "DONE", "partial": "FAILED"}
+    assert by_key(runs, "folder", "reason")["partial"].startswith("master.xlsx cannot be fetched: FileNotFoundError")

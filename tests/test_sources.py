@@ -8,7 +8,7 @@ from quaybook.config import Config
 from quaybook.errors import InputError
 from quaybook.layouts import LAYOUTS
 from quaybook.plans import intake
-from quaybook.sources import headers, inbox
+from quaybook.sources import headers, inbox, listing
 from quaybook.sources.tables import conform, read_any, read_tracker
 from tests.support import build
 from tests.support.build import frame, workbook
@@ -98,6 +98,16 @@ def test_ingest_reads_a_folder_tree_and_lists_what_it_cannot_read(spark, tmp_pat
     assert all((tmp_path / "in box" / name).read_bytes() == payload for name, payload in files.items())
 
 
+def test_files_too_large_for_a_spark_value_are_read_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "_LARGEST_VALUE", 10)
+    (tmp_path / "big.csv").write_bytes('\ufeffa;b\r\n\r\n"1\n2";x\ry\r\né'.encode())
+    (tmp_path / "big.xlsx").write_bytes(workbook({"DEM": [["c"]]}))
+    cells = inbox.cells(inbox.decode(inbox.list_files(spark, str(tmp_path))))
+
+    expected = [(1, "a"), (1, "b"), (1, "c"), (3, "1\n2"), (3, "x\ry"), (4, "é")]
+    assert sorted(values(cells, "row_no", "cell_text")) == expected
+
+
 def test_names_that_spark_takes_for_hidden_are_read(spark, tmp_path):
     names = ["a/_export.csv", "_2026/z.csv", ".old/.x+y%20.csv", "a/b=1/c [1].csv"]
     for name in names:
