@@ -62,9 +62,13 @@ def input_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_input_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``input_detection``, with sheets recognised by keywords, for desks whose headers are unfamiliar."""
-    out = intake.run_detection(spark, received_files(spark, data_dir), scratch(spark).path, by_keywords=True)
-    return out["input_detection"].drop("problem")
+    """As ``input_detection``, for both tables of files, with sheets recognised by keywords in their headers."""
+
+    def detected(name: str) -> DataFrame:
+        out = intake.run_detection(spark, stored_table(spark, data_dir, name), scratch(spark).path, by_keywords=True)
+        return out["input_detection"].selectExpr(f"{literal(name)} AS table_name", "* EXCEPT (problem)")
+
+    return stack(*map(detected, _file_tables(spark, data_dir)))
 
 
 def rejected_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +141,13 @@ def _module_runs(files: DataFrame, by_keywords: bool) -> DataFrame:
     return out["journal/module_runs"].select("folder", "module_name", "run_state", "result_rows", "total")
 
 
+def _file_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    return ["inbox_files", *([UNFAMILIAR] if Location(spark, f"{data_dir}/{UNFAMILIAR}.parquet").exists() else [])]
+
+
 def _keyword_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of both tables of files, or of the first if the folder has no other, each with its role."""
-    names = ["inbox_files", *([UNFAMILIAR] if Location(spark, f"{data_dir}/{UNFAMILIAR}.parquet").exists() else [])]
+    names = _file_tables(spark, data_dir)
     decoded = {name: inbox.decode(stored_table(spark, data_dir, name), headers_only=True) for name in names}
     sheets = stack(*(derive(rows, table_name=literal(name)) for name, rows in decoded.items())).where("problem IS NULL")
     return keywords.classify_by_keywords(sheets).withColumnRenamed("layout", "sheet_role")

@@ -54,11 +54,21 @@ def test_keywords_find_the_layout_of_most_sheets(spark, inbox_dir, naive):
 
 def test_keywords_route_most_files_as_known_headers_do(spark, inbox_dir, naive):
     known = by_key(naive.input_detection(), "file_id")
-    guessed = by_key(files.keyword_input_detection(spark, inbox_dir), "file_id")
+    detected = files.keyword_input_detection(spark, inbox_dir).where("table_name = 'inbox_files'")
+    guessed = by_key(detected.drop("table_name"), "file_id")
     assert guessed.keys() == known.keys()
     assert sum(guessed[key] == known[key] for key in known) >= 0.9 * len(known)
 
 
+def test_keywords_route_the_files_of_both_tables(spark, data_dir):
+    detected = files.keyword_input_detection(spark, data_dir)
+    for name in ("inbox_files", files.UNFAMILIAR):
+        known = by_key(NaiveInbox(pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()).input_detection(), "file_id")
+        kinds = values(detected.where(f"table_name = '{name}'"), "file_id", "file_kind")
+        assert sorted(file_id for file_id, _ in kinds) == sorted(known)
+        assert {kind for _, kind in kinds} >= {"ledger_notes", "claim_tracker"}
+
+
 def test_rejected_inputs_are_the_unreadable_files_and_the_refused_sheets(spark, inbox_dir, naive):
     unreadable = {(row["file_id"], None) for row in naive.input_detection() if row["file_kind"] == "unreadable"}
     refused = {(*sheet.key.values(), " ; ".join(sheet.missing)) for sheet in naive.sheets if sheet.missing}
