@@ -1,10 +1,11 @@
 """Preparing a text corpus for training language models.
 
 Each operator is a module: ``html_extraction``, ``language_id``, ``quality``, ``jaccard_join``, ``suffix_dedup``,
-``winnowing``, ``decontamination``, ``secret_scan``, ``sanitisation`` and ``mixing``. ``queries`` applies them to a
-folder of Parquet tables. The rest of the library does not depend on this package.
+``winnowing``, ``decontamination``, ``secret_scan``, ``sanitisation`` and ``mixing`` for texts, and ``neighbours``,
+``whitening`` and ``clustering`` for their embeddings. ``queries`` applies them to a folder of Parquet tables. The
+rest of the library does not depend on this package.
 
-The operators share these conventions:
+The operators on texts share these conventions:
 
 - Documents have an integer ``doc_id`` and a ``text``. A null text is an empty one.
 - An operator returns every row that it was given, repeated rows too, with its results as new columns. A column

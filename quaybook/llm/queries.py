@@ -1,24 +1,29 @@
 """The corpus operators applied to a folder of Parquet tables, each with a compact result per row.
 
-The tables are ``documents``, ``labels``, ``benchmark`` and ``pages``.
+The tables are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaybook.llm import sanitisation, secret_scan
+from quaybook.llm.clustering import cluster_vectors
 from quaybook.llm.decontamination import find_leaks
 from quaybook.llm.html_extraction import extract_main_text, fit_text_weights
 from quaybook.llm.jaccard_join import JaccardJoin
 from quaybook.llm.language_id import fit_language_model, identify_languages
 from quaybook.llm.mixing import measured, plan_mix, repeating_weights
+from quaybook.llm.neighbours import nearest_neighbours
 from quaybook.llm.quality import fit_quality_model, score_quality
 from quaybook.llm.spans import listed, of_kinds
 from quaybook.llm.suffix_dedup import remove_repeats
 from quaybook.llm.tables import fold, store
+from quaybook.llm.vectors import quantised
+from quaybook.llm.whitening import VectorMatrix
 from quaybook.relational.frames import spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
+QUANTISATION_STEPS = 256
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -102,6 +107,56 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 100, the ten nearest of all the others."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), count=10)
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each quantised vector's whitened value on the four leading components, a row for each.
+
+    ``deviation`` is its squared distance from the mean times the square of ``n``, the number of distinct vectors.
+    That is a whole number, and null if it is beyond a long.
+    """
+    matrix = VectorMatrix(_quantised_embeddings(spark, sf_dir))
+    model = matrix.fit(components=4)
+    rows, identity_error = matrix.whiten(model)
+    count, totals = F.lit(model.count).cast("long"), F.lit(model.totals.tolist()).try_cast("array<long>")
+    gaps = F.zip_with("embedding", totals, lambda value, total: F.try_subtract(F.try_multiply(count, value), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    measured_rows = rows.select("vec_id", "whitened", deviation.alias("deviation"))
+    return measured_rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each quantised vector's cluster, of 40 after five rounds, with the inertias and a digest of its centroid."""
+    rows, clusters = cluster_vectors(_quantised_embeddings(spark, sf_dir), length=64, clusters=40, rounds=5, seed=2)
+    every_cluster = Window.partitionBy()
+    is_known = F.every(F.col("cluster_inertia").isNotNull()).over(every_cluster)
+    described = clusters.select(
+        "cluster",
+        "cluster_inertia",
+        F.when(is_known, F.try_sum("cluster_inertia").over(every_cluster)).alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    columns = "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    return rows.join(F.broadcast(described), "cluster").select(*columns)
+
+
+def _quantised_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return vectors.select("vec_id", quantised(F.col("embedding"), QUANTISATION_STEPS).alias("embedding"))
+
+
 def _findings(scanned: DataFrame, column: str, *known_kinds: str) -> DataFrame:
     spans = F.col(column)
     return scanned.select(

@@ -1,9 +1,13 @@
 """Small corpora, all made up for the tests."""
 
 import random
+from math import inf, nan
+
+from pyspark.sql import functions as F
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = "ba ke li mo nu ra se ti vo du fa ge pi lo zu an er in".split()
+UNUSABLE_VECTORS = [None, [], [1.0, None], [nan, 1.0], [1.0, -inf]]
 
 
 def words(seed, count, syllables=SYLLABLES):
@@ -34,3 +38,13 @@ def documents(spark, texts, partitions=3):
 def by_id(table, *columns):
     rows = table.select("doc_id", *columns).collect()
     return {row[0]: row[1] if len(columns) == 1 else tuple(row[1:]) for row in rows}
+
+
+def embeddings(spark, vectors, element="float"):
+    """An embeddings table from vectors, numbered from 0, or from pairs of id and vector."""
+    pairs = [vector if isinstance(vector, tuple) else (number, vector) for number, vector in enumerate(vectors)]
+    return spark.createDataFrame(pairs, f"vec_id long, embedding array<{element}>").coalesce(3)
+
+
+def with_clashing_columns(table, names):
+    return table.select("*", *(F.lit("mine").alias(name) for name in names.split()))
