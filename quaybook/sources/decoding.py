@@ -46,6 +46,7 @@ _LARGEST_CELL = 2**31 - 1
 
 # How the problem of a file starts if it could not be opened, so that nothing is known of its content.
 NOT_FETCHED = "cannot be fetched"
+NO_CELLS = "the file has no cells"
 
 DECODED_FIELDS = "sheet_pos int, sheet string, data_rows bigint, row_no int, cells array<string>, problem string"
 _DECODED_TYPES = {
@@ -91,7 +92,7 @@ def decode_file(name: str, payload: bytes | BinaryIO, headers_only: bool = False
     try:
         sheets = [(sheet, rows, *_outline(rows)) for sheet, rows in _sheets(name.lower(), payload)]
         if not any(headers or size for _, _, headers, size in sheets):
-            raise ValueError("the file has no cells")
+            raise ValueError(NO_CELLS)
     except _DAMAGE as error:
         yield None, None, None, None, None, f"{type(error).__name__}: {error}"
         return
@@ -102,11 +103,6 @@ def decode_file(name: str, payload: bytes | BinaryIO, headers_only: bool = False
             yield from ((position, sheet, size, number, cells, None) for number, cells in rows if number > 1)
 
 
-def detect_separator(first_line: str) -> str:
-    """The separator that occurs most in a CSV file's first line."""
-    return max(SEPARATORS, key=first_line.count)
-
-
 def _in_batches(files: pa.RecordBatch, decoded: Iterable[Iterator[tuple]], sheet: str) -> Iterator[pa.RecordBatch]:
     rows = ((index, *row) for index, of_file in enumerate(decoded) for row in of_file if sheet in ("", row[1]))
     return (_as_batch(files, some) for some in batched(rows, _ROWS_PER_BATCH))
@@ -150,7 +146,7 @@ class _CsvRows:
 
     def __init__(self, source: str | BinaryIO):
         self._source, self._lone_returns = source, False
-        self._separator = detect_separator(next(self._lines(), ""))
+        self._separator = max(SEPARATORS, key=next(self._lines(), "").count)
         csv.field_size_limit(_LARGEST_CELL)
 
     def _lines(self) -> Iterator[str]:

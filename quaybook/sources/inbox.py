@@ -17,10 +17,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quaybook.functions.sql import any_of, literal
 from quaybook.functions.text import starts_with_any
 from quaybook.relational.frames import derive, join, project, spread, stack
+from quaybook.relational.packing import packed_by_bytes
 from quaybook.relational.ranking import top
 from quaybook.sources import decoding, listing
+from quaybook.sources.delimited import DelimitedFiles
 from quaybook.storage.files import Location
-from quaybook.storage.scratch import materialize
+from quaybook.storage.scratch import materialize, scratch
 
 cloudpickle.register_pickle_by_value(decoding)
 cloudpickle.register_pickle_by_value(listing)
@@ -32,6 +34,10 @@ CSV_FILES = (".csv",)
 WORKBOOKS = (".xlsx", ".xlsm")
 DATA_FILES = (*CSV_FILES, *WORKBOOKS, ".xls")
 
+# A larger CSV file is read by several tasks.
+WHOLE_CSV_BYTES = 16 << 20
+
+_NAMED = ("file_id", "folder", "file_name", "arrived_at")
 _LOCK_FILE_PREFIX = "~$"
 _WILDCARD = r"[*?\[]"
 
@@ -68,7 +74,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 def read_inbox(spark: SparkSession, path: str) -> DataFrame:
     """The files that ``list_files`` finds, with their bytes, which must fit a Spark value. ``decode`` needs none."""
     files = list_files(spark, path)
-    fetched = _shared_out(files).mapInArrow(listing.fetch_files, f"{files.schema.toNullable().toDDL()}, payload binary")
+    schema = f"{files.schema.toNullable().toDDL()}, payload binary"
+    fetched = packed_by_bytes(files, "size", ["file_id"]).mapInArrow(listing.fetch_files, schema)
     return fetched.drop("root_uri", "path", "size")
 
 
@@ -78,7 +85,11 @@ def as_inbox(spark: SparkSession, files: DataFrame | str) -> DataFrame:
 
 
 def decode(
-    inbox: DataFrame, extensions: Sequence[str] = DATA_FILES, headers_only: bool = False, sheet: str = ""
+    inbox: DataFrame,
+    extensions: Sequence[str] = DATA_FILES,
+    headers_only: bool = False,
+    sheet: str = "",
+    whole_csv_bytes: int = WHOLE_CSV_BYTES,
 ) -> DataFrame:
     """The non-empty rows of every sheet, each as an array of ``cells``; a CSV file is one sheet, 'csv'.
 
@@ -86,17 +97,21 @@ def decode(
     Every sheet with a cell has a row 1, its headers, which is all that ``headers_only`` returns. A file
     that cannot be read gives a single row that states the ``problem``. Lock files are skipped. If a
     ``sheet`` is named, no other row leaves the task.
+
+    A CSV file of over ``whole_csv_bytes`` is split over tasks, which gives the same rows. In a stream none is.
     """
-    is_wanted = any_of(f"endswith(lower(file_name), {literal(extension)})" for extension in extensions)
-    files = inbox.where(f"{is_wanted} AND NOT startswith(file_name, {literal(_LOCK_FILE_PREFIX)})")
-    named, schema = ("file_id", "folder", "file_name", "arrived_at"), f"{_FILE_FIELDS}, {decoding.DECODED_FIELDS}"
-    if "payload" not in files.columns:
-        streamed = partial(decoding.decode_listed, opener=listing.file_opener, headers_only=headers_only, sheet=sheet)
-        located = files.selectExpr(*named, "size AS file_bytes", "root_uri", "path")
-        return _shared_out(located).mapInArrow(streamed, schema)
-    sized = files.selectExpr(*named, "bigint(length(payload)) AS file_bytes", "payload")
-    decoded = partial(decoding.decode_batches, headers_only=headers_only, sheet=sheet)
-    return spread(sized, "file_id", kilobytes_per_task=100).mapInArrow(decoded, schema)
+    files = named_like(inbox, extensions)
+    size = "coalesce(length(payload), 0)" if "payload" in files.columns else "size"
+    is_large = f"{_ends_with(CSV_FILES)} AND {size} > {whole_csv_bytes}"
+    if files.isStreaming or sheet not in ("", "csv") or files.where(is_large).isEmpty():
+        return _decoded_whole(files, headers_only, sheet)
+    whole = _decoded_whole(files.where(f"NOT ({is_large})"), headers_only, sheet)
+    return whole.unionByName(_decoded_in_splits(files.where(is_large), headers_only))
+
+
+def named_like(inbox: DataFrame, extensions: Sequence[str]) -> DataFrame:
+    """The files whose name has one of the endings, in any case, and that are no lock files."""
+    return inbox.where(f"{_ends_with(extensions)} AND NOT startswith(file_name, {literal(_LOCK_FILE_PREFIX)})")
 
 
 def unreadable_files(rows: DataFrame) -> DataFrame:
@@ -128,6 +143,39 @@ def one_sheet_per_file(rows: DataFrame, name: str | None = None) -> DataFrame:
     return join(rows, top(sheets, 1, ["distance", "sheet_pos"], ["file_id"]), ["file_id", "sheet_pos"], "left_semi")
 
 
+def _ends_with(extensions: Sequence[str]) -> str:
+    return any_of(f"endswith(lower(file_name), {literal(extension)})" for extension in extensions)
+
+
+def _decoded_whole(files: DataFrame, headers_only: bool, sheet: str) -> DataFrame:
+    schema = f"{_FILE_FIELDS}, {decoding.DECODED_FIELDS}"
+    if "payload" not in files.columns:
+        streamed = partial(decoding.decode_listed, opener=listing.file_opener, headers_only=headers_only, sheet=sheet)
+        located = files.selectExpr(*_NAMED, "size AS file_bytes", "root_uri", "path")
+        return packed_by_bytes(located, "file_bytes", ["file_id"]).mapInArrow(streamed, schema)
+    sized = files.selectExpr(*_NAMED, "bigint(length(payload)) AS file_bytes", "payload")
+    decoded = partial(decoding.decode_batches, headers_only=headers_only, sheet=sheet)
+    return spread(sized, "file_id", kilobytes_per_task=100).mapInArrow(decoded, schema)
+
+
+def _decoded_in_splits(files: DataFrame, headers_only: bool) -> DataFrame:
+    located = _unpacked(files) if "payload" in files.columns else files
+    split = DelimitedFiles(located.selectExpr(*_NAMED, "size AS file_bytes", "root_uri", "path", "size"))
+    has_cell = "exists(cells, cell -> cell IS NOT NULL)"
+    records = (split.headers() if headers_only else split.records()).where(f"row_no = 1 OR {has_cell}")
+    rows = derive(records, sheet_pos="1", sheet="'csv'", row_no="int(row_no)", cells=f"IF({has_cell}, cells, array())")
+    return stack(rows, split.problems()).drop("path", "records", "is_empty")
+
+
+def _unpacked(files: DataFrame) -> DataFrame:
+    """Payloads as files in the shared folder, where any task can read a part of one."""
+    spark = files.sparkSession
+    root_uri = Location(spark, scratch(spark).path).uri()
+    sized = files.selectExpr(*_NAMED, f"{literal(root_uri)} AS root_uri", "bigint(length(payload)) AS size", "payload")
+    schema = f"{sized.drop('payload').schema.toNullable().toDDL()}, path string"
+    return materialize(sized.mapInArrow(partial(listing.unpack_files, root_uri=root_uri), schema))
+
+
 def _root_and_pattern(spark: SparkSession, path: str) -> tuple[Location, list[str]]:
     """The directory to list, and what the names below it must match, level by level."""
     location = Location(spark, path)
@@ -142,7 +190,3 @@ def _root_and_pattern(spark: SparkSession, path: str) -> tuple[Location, list[st
     if not root.exists():
         raise FileNotFoundError(f"{path} does not exist")
     return root, pattern
-
-
-def _shared_out(files: DataFrame) -> DataFrame:
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")

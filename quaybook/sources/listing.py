@@ -6,10 +6,12 @@ nothing from the rest of the package, so that it can be sent to the executors al
 
 import io
 import posixpath
+import re
 from collections.abc import Callable, Iterator, Sequence
 from fnmatch import fnmatchcase
 from functools import cache
 from itertools import batched
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,15 +22,17 @@ Batches = Iterator[pa.RecordBatch]
 ENTRY = pa.schema(
     {"path": pa.string(), "is_file": pa.bool_(), "size": pa.int64(), "modified": pa.timestamp("us", "UTC")}
 )
+LINES = pa.schema({"start": pa.int64(), "end": pa.int64(), "content": pa.binary(), "fault": pa.string()})
 
 _ENTRIES_PER_BATCH = 10_000
 _LARGEST_VALUE = 2**31 - 2**16
 _BUFFER_BYTES = 1 << 20
+_LINE_BUFFER_BYTES = 1 << 16
 
 
 def list_directories(batches: Batches, root_uri: str, pattern: Sequence[str]) -> Batches:
     """The entries of each ``path``. Those near the root must match the part of the ``pattern`` for their depth."""
-    file_system, root = fs.FileSystem.from_uri(root_uri)
+    file_system, root = connect(root_uri)
     for directory in (path for batch in batches for path in batch["path"].to_pylist()):
         depth = len(directory.split("/")) if directory else 0
         entries = (
@@ -53,17 +57,69 @@ def fetch_files(batches: Batches) -> Batches:
             yield batch.slice(position, 1).append_column("payload", pa.array([payload], pa.binary()))
 
 
-def file_opener() -> Callable[[str, str], io.BufferedReader]:
+def fetch_lines(batches: Batches) -> Batches:
+    """Replace each ``start`` and ``end`` by ``LINES``: both moved on to where a line starts, and what lies between.
+
+    Ranges that tile a file still do so afterwards. A file that cannot be opened has a ``fault`` instead.
+    """
+    open_file = file_opener(_LINE_BUFFER_BYTES)
+
+    def fetched(root_uri: str, path: str, start: int, end: int) -> tuple:
+        try:
+            with open_file(root_uri, path) as stream:
+                start, content = _whole_lines(stream, start, end)
+        except (FileNotFoundError, PermissionError) as error:
+            return start, end, None, f"{type(error).__name__}: {error}"
+        return start, start + len(content), content, None
+
+    for batch in batches:
+        found, size = [], 0
+        for done, wanted in enumerate(batch.select(["root_uri", "path", "start", "end"]).to_pylist(), 1):
+            found.append(fetched(**wanted))
+            size += found[-1][1] - found[-1][0]
+            if size >= _BUFFER_BYTES or done == len(batch):
+                others = batch[done - len(found) : done].drop_columns(["start", "end"])
+                lines = pa.array(found, pa.struct(LINES)).flatten()
+                yield pa.record_batch([*others.columns, *lines], [*others.schema.names, *LINES.names])
+                found, size = [], 0
+
+
+def unpack_files(batches: Batches, root_uri: str) -> Batches:
+    """Replace each ``payload`` by the ``path`` of a new file that holds it. A task that runs again writes anew."""
+    file_system, root = connect(root_uri)
+    for batch in batches:
+        paths = [uuid4().hex for _ in range(len(batch))]
+        for path, payload in zip(paths, batch["payload"]):
+            with file_system.open_output_stream(posixpath.join(root, path)) as stream:
+                stream.write(payload.as_buffer())
+        yield batch.drop_columns("payload").append_column("path", pa.array(paths, pa.string()))
+
+
+def connect(root_uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a URI as Spark writes it, and the path there."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", root_uri))
+
+
+def file_opener(buffer_bytes: int = _BUFFER_BYTES) -> Callable[[str, str], io.BufferedReader]:
     """A function that opens a path below a root's URI as a seekable stream, and connects to each root once."""
-    connect = cache(fs.FileSystem.from_uri)
+    connected = cache(connect)
 
     def open_file(root_uri: str, path: str) -> io.BufferedReader:
-        file_system, root = connect(root_uri)
-        return io.BufferedReader(_Source(file_system.open_input_file(posixpath.join(root, path))), _BUFFER_BYTES)
+        file_system, root = connected(root_uri)
+        return io.BufferedReader(_Source(file_system.open_input_file(posixpath.join(root, path))), buffer_bytes)
 
     return open_file
 
 
+def _whole_lines(stream: io.BufferedReader, start: int, end: int) -> tuple[int, bytes]:
+    """The lines that start within a range of bytes, and where the first of them does."""
+    if start:
+        stream.seek(start - 1)
+        start += len(stream.readline(end - start + 1)) - 1
+    content = stream.read(end - start)
+    return start, content + stream.readline() if content and not content.endswith(b"\n") else content
+
+
 class ReadFailure(Exception):
     """The store failed in the middle of a file. The task must be tried again, and the file not taken for damaged."""
 

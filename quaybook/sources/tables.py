@@ -1,9 +1,7 @@
 """Reading one input, whatever its format and header names, as a table of a known layout."""
 
 import logging
-import posixpath
 import re
-from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +16,7 @@ from quaybook.layouts import OTHER_COLUMNS, TEXT, Field, header_key
 from quaybook.relational.frames import derive, own_columns, project, stack
 from quaybook.relational.ranking import numbered
 from quaybook.sources import inbox
-from quaybook.sources.decoding import detect_separator
+from quaybook.sources.exports import read_delimited
 from quaybook.sources.landing import parse_cell
 from quaybook.storage.files import Location
 from quaybook.storage.scratch import materialize
@@ -94,33 +92,15 @@ def with_row_id(table: DataFrame) -> DataFrame:
     return in_order.drop("_split", "_first", "_place")
 
 
-def read_any(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_any(spark: SparkSession, path: str, multiline: bool = True, separator: str | None = None) -> DataFrame:
     """A table with its own headers, from CSV (see ``read_delimited``), a ``book.xlsx[:sheet]`` or Parquet."""
     if workbook := _WORKBOOK_PATH.fullmatch(str(path)):
         return read_sheet(spark, workbook[1], workbook[2])
     if str(path).lower().endswith(inbox.CSV_FILES):
-        return read_delimited(spark, str(path), multiline=multiline)
+        return read_delimited(spark, str(path), separator, multiline)
     return spark.read.parquet(str(path))
 
 
-def read_delimited(
-    spark: SparkSession, path: str | list[str], separator: str | None = None, multiline: bool = True
-) -> DataFrame:
-    """CSV exports that share their headers, as text columns; the separator is detected unless given.
-
-    Pass ``multiline=False`` for large files without quoted line breaks, which Spark can then split.
-    Spark would skip a file whose name starts with '_' or '.'. If there is one, all are read as received files
-    are: each by one task, with its separator detected.
-    """
-    paths = [path] if isinstance(path, str) else path
-    if any(_covers_hidden_export(spark, each) for each in paths):
-        return _decoded_exports(spark, paths)
-    if separator is None:
-        first_line = spark.read.text(path).head()
-        separator = detect_separator(first_line.value if first_line else "")
-    return spark.read.csv(path, sep=separator, header=True, multiLine=multiline, escape='"')
-
-
 def read_sheet(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
     """A workbook's sheet as text columns: the one of that name, else one containing it, else the first."""
     (table,) = _sheet_tables(inbox.one_sheet_per_file(_decoded(spark, path), name))
@@ -128,11 +108,16 @@ def read_sheet(spark: SparkSession, path: str, name: str | None = None) -> DataF
 
 
 def read_tracker(
-    spark: SparkSession, path: str, prefixes: tuple[str, ...], config: ConfigSource = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    prefixes: tuple[str, ...],
+    config: ConfigSource = None,
+    multiline: bool = True,
+    separator: str | None = None,
 ) -> DataFrame:
     """One claim tracker, conformed. From a workbook, all sheets whose name starts with a prefix are read."""
     if not str(path).lower().endswith(inbox.WORKBOOKS):
-        return conform(read_any(spark, path, multiline), "claim_tracker", config)
+        return conform(read_any(spark, path, multiline, separator), "claim_tracker", config)
     sheets = _sheet_tables(inbox.sheets_starting_with(_decoded(spark, path), prefixes))
     if not sheets:
         raise InputError(f"No sheet of {path} starts with one of {list(prefixes)}")
@@ -163,23 +148,8 @@ def _converted(source: StructField | None, column: Field) -> str:
     return f"try_cast({value} AS {column.data_type})"
 
 
-def _covers_hidden_export(spark: SparkSession, path: str) -> bool:
-    location = Location(spark, path)
-    folder, pattern = (path, "*") if location.exists() and location.is_folder() else posixpath.split(path)
-    hidden = Location(spark, posixpath.join(folder, "[_.]*.[cC][sS][vV]")).matching_names()
-    return any(fnmatchcase(name, pattern) for name in hidden)
-
-
-def _decoded_exports(spark: SparkSession, paths: list[str]) -> DataFrame:
-    parts = (derive(_decoded(spark, path, inbox.CSV_FILES), given=str(n)) for n, path in enumerate(sorted(paths)))
-    rows = stack(*parts).selectExpr("struct(given, folder, file_name) AS file", "row_no", "cells")
-    headers = rows.where("row_no = 1").orderBy("file").first().cells
-    in_order = numbered(rows.where("row_no > 1"), ["file", "row_no"], name="row_id")
-    return in_order.selectExpr(*_named_columns(headers, ROW_ID="row_id"))
-
-
-def _decoded(spark: SparkSession, path: str, extensions: tuple[str, ...] = inbox.DATA_FILES) -> DataFrame:
-    rows = materialize(inbox.decode(inbox.list_files(spark, path), extensions))
+def _decoded(spark: SparkSession, path: str) -> DataFrame:
+    rows = materialize(inbox.decode(inbox.list_files(spark, path)))
     if unreadable := inbox.unreadable_files(rows).head():
         raise InputError(f"Cannot read {path}: {unreadable.problem}")
     return rows

@@ -50,7 +50,7 @@ def test_read_any_takes_csv_and_a_chosen_sheet(spark, tmp_path):
     sheets = {"First": [["x"], [1]], "Sales 2025": [["y"], [2]], "Sales": [["z", None, "z"], [3, 4, 5]]}
     (tmp_path / "b [2].xlsx").write_bytes(workbook(sheets))
 
-    assert only(read_any(spark, tmp_path / "a.csv")) == {"N°": "1", "Note": "two\nlines"}
+    assert only(read_any(spark, tmp_path / "a.csv")) == {"row_id": 1, "N°": "1", "Note": "two\nlines"}
     choices = {":Sales": {"z": "3"}, ":2025": {"y": "2"}, ":None such": {"x": "1"}, "": {"x": "1"}}
     for wanted, expected in choices.items():
         assert only(read_any(spark, f"{tmp_path}/b [2].xlsx{wanted}").drop("row_id", "sheet")) == expected
@@ -131,7 +131,7 @@ def test_rows_of_several_files_are_numbered_by_path_and_position(spark, tmp_path
     (tmp_path / "2.csv").write_text("\n".join(["Invoice", *map(str, range(1, 3000))]))
     export = read_any(session, tmp_path / "*.csv", multiline)
 
-    assert (export.rdd.getNumPartitions() > 2) != multiline
+    assert export.rdd.getNumPartitions() > 2
     numbered = values(conform(export, "payments"), "row_id", "invoice_no")
     assert [number for _, number in numbered] == list(map(str, range(3000)))
     assert len(dict(numbered)) == 3000
