@@ -1,6 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -51,9 +51,10 @@ class Location:
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_temporary(self) -> None:
-        """Create this as a new folder, which is removed when the application ends."""
+    def create_temporary(self) -> Callable[[], object]:
+        """Create this as a new folder, which is removed when the application ends, or by the function returned."""
         if self.exists():
             raise FileExistsError(self.qualified())
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+        return lambda: self._file_system.delete(self._path, True)

@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that losing an executor loses nothing."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 
@@ -10,6 +13,28 @@ from quaybook.storage.files import Location
 from quaybook.storage.folders import TableFolder
 
 _SETUP = Lock()
+_REMOVERS: ContextVar[list[Callable[[], object]]] = ContextVar("removers")
+
+
+class Workspace:
+    """Scratch folders that can go before the application ends: just those that were made while it was ``in_use``."""
+
+    def __init__(self):
+        self._removers: list[Callable[[], object]] = []
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Own the folders that this thread makes within the block, unless an inner workspace does."""
+        token = _REMOVERS.set(self._removers)
+        try:
+            yield
+        finally:
+            _REMOVERS.reset(token)
+
+    def release(self) -> None:
+        """Remove the folders. Their tables, and all plans that read them, can then no longer be used."""
+        while self._removers:
+            self._removers.pop()()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch(spark: SparkSession) -> TableFolder:
-    """A new, empty folder that lasts as long as the application."""
+    """A new, empty folder that lasts as long as the application, or as the ``Workspace`` in use."""
     return TableFolder(spark, _new_folder(spark, shared_folder(spark)))
 
 
@@ -44,5 +69,5 @@ def checkpoint(table: DataFrame) -> DataFrame:
 
 def _new_folder(spark: SparkSession, parent: str) -> str:
     path = f"{parent.rstrip('/')}/quaybook-{uuid4().hex}"
-    Location(spark, path).create_temporary()
+    _REMOVERS.get([]).append(Location(spark, path).create_temporary())
     return path

@@ -3,8 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from quaybook.sources.tables import read_delimited
+from quaybook.storage.files import Location
 from quaybook.storage.releases import latest, publish, write_tables
-from quaybook.storage.scratch import checkpoint, materialize, shared_folder
+from quaybook.storage.scratch import Workspace, checkpoint, materialize, scratch, shared_folder
 from tests.support.build import frame
 from tests.support.compare import assert_same_rows, values
 
@@ -38,7 +39,7 @@ def test_tables_written_as_csv_read_back_unchanged(spark, tmp_path):
     nested = spark.range(1).selectExpr("array('a', 'b') AS items", "'x' AS kind")
     out = write_tables({"texts": texts, "nested": nested}, tmp_path, "csv", partition_by=("kind",))
 
-    assert_same_rows(read_delimited(spark, out.path_of("texts")), texts)
+    assert_same_rows(read_delimited(spark, out.path_of("texts")).drop("row_id"), texts)
     assert values(read_delimited(spark, out.path_of("nested/kind=x")), "items") == [('["a","b"]',)]
 
 
@@ -53,3 +54,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_workspace_removes_only_the_folders_made_in_it(spark):
+    outer, inner, folders = Workspace(), Workspace(), [scratch(spark)]
+    with outer.in_use():
+        with inner.in_use():
+            folders.append(scratch(spark))
+        folders.append(scratch(spark))
+        folders[-1].save("numbers", spark.range(3))
+    folders.append(scratch(spark))
+    outer.release()
+    assert [Location(spark, folder.path).exists() for folder in folders] == [True, True, False, True]
