@@ -58,11 +58,12 @@ def cleanse_lines(tracker: DataFrame) -> DataFrame:
     return derive(cleaned, bl_start=bl_start, bl_end=bl_end, amount=parse_amount("amount_text"))
 
 
-def code_lines(tracker: DataFrame, rules: ClaimRules) -> DataFrame:
+def code_lines(tracker: DataFrame, rules: ClaimRules, *carried: str) -> DataFrame:
     """The lines of the chosen families that name a vessel, cleansed, with their free text turned into codes.
 
     ``type_key`` lists the note types that should bill the line if ``is_typed``; otherwise it is the
     claim type, and any note will do. Lines that come from no sheet count as the chosen families'.
+    Any ``carried`` columns stay as written.
     """
     family, config = rules.family, rules.config
     in_family = f"sheet IS NULL OR {starts_with_any('sheet', family.sheet_prefixes)}"
@@ -70,7 +71,7 @@ def code_lines(tracker: DataFrame, rules: ClaimRules) -> DataFrame:
     lines = project(
         cleanse_lines(chosen),
         *("row_id", "file_rank", "sheet", "vessel", "bl_text", "amount_text", "status_text"),
-        *("client", "sales_region", "delivery_mode", "vessel_key", "bl_start", "bl_end", "amount"),
+        *("client", "sales_region", "delivery_mode", "vessel_key", "bl_start", "bl_end", "amount", *carried),
         claim_text=tidy("claim_type"),
         line_status=f"coalesce(upper({trim('status_text')}), '')",
         cited=codes.cited_numbers(clean_text("cited_text"), config.note_number_pattern),

@@ -6,10 +6,12 @@ from quaybook.functions.lists import joined
 from quaybook.functions.text import party_key
 from quaybook.operators.claims import anomalies, dossiers, ledger, matching, quality, reports, tracker
 from quaybook.operators.claims import reconciliation as tables
+from quaybook.operators.claims.cargoes import DIFFERENCES
 from quaybook.operators.claims.reconciliation import Reconciliation, reconcile
 from quaybook.operators.claims.rules import ClaimRules
 from quaybook.operators.claims.tracker import CLAIM_KEY
 from quaybook.plans import report_figures
+from quaybook.plans.crosschecks import run_cargo_check
 from quaybook.plans.reconciliation import run_reconciliation
 from quaybook.relational.frames import derive, stack
 from quaybook.sources.tables import input_table
@@ -45,6 +47,14 @@ def tracker_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("row_id", "file_rank", *tracker.LINE_IDENTITY, "in_secondary")
 
 
+def tracker_cargo_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merged tracker line traced to the cargo that was sold, and where the two disagree."""
+    given = (input_table(spark, data_dir, name) for name in ("claim_tracker", "sales_orders", "deliveries", "invoices"))
+    return run_cargo_check(*given, scratch(spark).path)["tracker_cargo_check"].select(
+        "row_id", "cargo_link", "delivery_row_id", "order_row_id", "line_incoterm", "order_incoterm", *DIFFERENCES
+    )
+
+
 def claim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One claim per vessel, BL span and type, with what its lines say."""
     lines = tracker.merge_trackers(materialize(_coded_lines(spark, data_dir)))

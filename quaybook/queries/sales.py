@@ -8,6 +8,7 @@ from quaybook.config import DEFAULT_AS_OF, DEFAULT_START
 from quaybook.operators import order_to_cash as cycle
 from quaybook.operators import receivables
 from quaybook.plans.backfill import backfill_receivables
+from quaybook.plans.crosschecks import run_blocked_payments
 from quaybook.plans.forecasting import run_delay_forecast, run_late_payment_scoring
 from quaybook.plans.modules import run_aged_balance, run_order_to_cash
 from quaybook.sources.tables import input_table, optional_table
@@ -41,6 +42,14 @@ def invoice_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances.select("row_id", "invoice_no", "amount", "paid", "balance", "last_paid")
 
 
+def blocked_cargo_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unpaid cargo invoice, those that an expired or discrepant letter of credit blocks first."""
+    invoices, letters = input_table(spark, data_dir, "invoices"), input_table(spark, data_dir, "credit_letters")
+    payments = optional_table(spark, data_dir, "payments")
+    out = run_blocked_payments(invoices, payments, letters, scratch(spark).path, as_of=DEFAULT_AS_OF)
+    return out["blocked_cargo_payments"]
+
+
 def cargo_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery with its order and its invoices, found by delivery number or else by order number."""
     orders, deliveries, invoices, payments = sales_cycle(spark, data_dir)

@@ -1,7 +1,7 @@
 -- Every vessel name as written, with its key.
 WITH written AS (
     SELECT vessel FROM claim_tracker UNION SELECT vessel FROM ledger_notes
-    UNION SELECT vessel FROM freight_invoices UNION SELECT vessel FROM port_calls
+    UNION SELECT vessel FROM freight_invoices UNION SELECT vessel FROM port_calls UNION SELECT vessel FROM deliveries
 )
 SELECT vessel,
     regexp_replace(vessel, '$DEBRIS', '', 'g') AS spelling,
