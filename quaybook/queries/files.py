@@ -42,10 +42,8 @@ def header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_keyword_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sheet's likely role from keywords in its headers and name, with the score and what decided."""
-    return _keyword_catalog(spark, data_dir).select(
-        "table_name", "file_id", "sheet_pos", "folder", "file_name", "sheet", "sheet_role", "score", "decided_by"
-    )
+    """Each sheet's likely role, from keywords in its headers and name."""
+    return _keyword_catalog(spark, data_dir).select("table_name", "file_id", "sheet_pos", "sheet", "sheet_role")
 
 
 def keyword_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
