@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from quaybook.config import DEFAULT_FAMILY, Config
 from quaybook.errors import ConfigError, InputError
 from quaybook.operators.comparison import Comparison
-from quaybook.plans import intake, modules
+from quaybook.plans import crosschecks, intake, modules
 from quaybook.plans.comparison import run_comparison
 from quaybook.plans.dashboard import run_dashboard
 from quaybook.plans.folder_run import run_folder_claims, run_folders
 from quaybook.plans.leakage import run_leakage
+from quaybook.plans.ledger_history import LedgerHistory
 from quaybook.plans.reconciliation import run_reconciliation
 from quaybook.plans.report_figures import run_report_figures
 from quaybook.session import build_session
@@ -39,9 +40,12 @@ SETTINGS = {
     "date_tolerance": (int, "days by which paired dates may differ"),
     "despatch_ratio": (float, "share of the demurrage rate that applies without a despatch rate"),
     "dunning_days": (int, "days overdue after which an item is chased"),
+    "export_date": (date.fromisoformat, "day of the ledger export, as yyyy-MM-dd"),
     "families": (str, "claim families separated by commas, or 'all'"),
     "history_dir": (str, "folder of the KPI history"),
     "invoice_days": (int, "days after the BL date by which a cargo should be invoiced"),
+    "multiline": (bool, "let quoted fields hold line breaks, as they may by default"),
+    "separator": (str, "the character between fields; detected for each file if left out"),
     "sheet": (str, "the one sheet to read from each workbook"),
     "sheet_prefixes": (lambda text: text.split(","), "name prefixes of the sheets to read, separated by commas"),
     "sla_days": (int, "days within which a complaint should be closed"),
@@ -93,8 +97,8 @@ def _parser() -> ArgumentParser:
             kind = {"action": BooleanOptionalAction} if parse is bool else {"type": parse}
             job.add_argument(flag, **kind, help=meaning, required=option not in optional.split())
         if "inputs" not in required and "month" not in required:
-            meaning = "read each CSV input in parallel; its quoted fields must then have no line breaks"
-            job.add_argument("--split-csv", action="store_true", help=meaning)
+            job.add_argument("--split-csv", action="store_true", help="take every line of a CSV input as a record")
+            job.add_argument("--csv-separator", help=SETTINGS["separator"][1])
         return job
 
     command(
@@ -115,6 +119,9 @@ def _parser() -> ArgumentParser:
     command("ingest", "extract the cells of files", _on_files(intake.run_ingest), "inputs", "sheet sheet_prefixes")
     command("profile", "describe unknown files", _on_files(intake.run_file_profile), "inputs")
     command("land", "load recognised sheets into typed tables", _on_files(intake.run_landing), "inputs", "config")
+    load = _on_files(intake.run_export_load)
+    command("load", "load delimited exports of any size as one table", load, "inputs", "separator multiline")
+    command("ledger-history", "add a ledger export to the history", _ledger_history, "ledger export_date", "config")
 
     reconcile = command(
         "reconcile",
@@ -123,7 +130,15 @@ def _parser() -> ArgumentParser:
         "ledger",
         "start tolerance_days families with_dossiers config",
     )
-    reconcile.add_argument("--tracker", action="append", required=True, help="once per file, the master first")
+    cargo_check = command(
+        "cargo-check",
+        "check claim trackers against the cargoes sold",
+        _cargo_check,
+        "orders deliveries invoices",
+        "tolerance_days families config",
+    )
+    for job in (reconcile, cargo_check):
+        job.add_argument("--tracker", action="append", required=True, help="once per file, the master first")
     command("figures", "publish a reconciliation's figures as JSON", _figures, "reconciliation ledger", "as_of config")
     command(
         "leakage",
@@ -144,6 +159,13 @@ def _parser() -> ArgumentParser:
     command("aging", "age client accounts", aging, "items as_of", "sales dunning_days config")
     letters = _on_tables(modules.run_lc_monitoring, "register")
     command("lc", "watch letters of credit", letters, "register as_of", "warn_days config")
+    command(
+        "blocked-payments",
+        "list the unpaid invoices, those that a letter of credit blocks first",
+        _on_tables(crosschecks.run_blocked_payments, "invoices", "payments", "register"),
+        "invoices register as_of",
+        "payments config",
+    )
     complaints = _on_tables(modules.run_complaint_sla, "register")
     command("complaints", "check complaints against the service level", complaints, "register as_of", "sla_days config")
     laytime = _on_tables(modules.run_laytime_audit, "calls")
@@ -166,7 +188,14 @@ def _parser() -> ArgumentParser:
 
 def _read(spark: SparkSession, args: Namespace, option: str) -> DataFrame | None:
     path = vars(args)[option]
-    return None if path is None else read_any(spark, path, multiline=not args.split_csv)
+    return None if path is None else read_any(spark, path, not args.split_csv, args.csv_separator)
+
+
+def _read_trackers(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    config = Config.load(args.config)
+    prefixes = config.family(args.families or DEFAULT_FAMILY).sheet_prefixes
+    dialect = not args.split_csv, args.csv_separator
+    return [read_tracker(spark, path, prefixes, config, *dialect) for path in args.tracker]
 
 
 def _on_files(job: Callable[..., TableFolder]) -> Handler:
@@ -178,12 +207,19 @@ def _on_tables(job: Callable[..., TableFolder], *inputs: str) -> Handler:
 
 
 def _reconcile(spark: SparkSession, args: Namespace, settings: dict) -> TableFolder:
-    config = Config.load(args.config)
-    prefixes = config.family(args.families or DEFAULT_FAMILY).sheet_prefixes
-    trackers = [read_tracker(spark, path, prefixes, config, not args.split_csv) for path in args.tracker]
+    trackers = _read_trackers(spark, args)
     return run_reconciliation(_read(spark, args, "ledger"), trackers, args.out, **settings)
 
 
+def _cargo_check(spark: SparkSession, args: Namespace, settings: dict) -> TableFolder:
+    sales = (_read(spark, args, name) for name in ("orders", "deliveries", "invoices"))
+    return crosschecks.run_cargo_check(_read_trackers(spark, args), *sales, args.out, **settings)
+
+
+def _ledger_history(spark: SparkSession, args: Namespace, settings: dict) -> TableFolder:
+    return LedgerHistory(spark, args.out).add(_read(spark, args, "ledger"), **settings)
+
+
 def _figures(spark: SparkSession, args: Namespace, settings: dict) -> TableFolder:
     return run_report_figures(latest(spark, args.reconciliation), _read(spark, args, "ledger"), args.out, **settings)
 

@@ -1,7 +1,7 @@
 """Jobs on received files: extract their cells, recognise them, profile them and load them.
 
-``files`` is a table of files or the path of a file or folder. Unreadable files never stop a job; each
-job lists them in ``unreadable_files``.
+``files`` is a table of files or the path of a file or folder. Unreadable files never stop a job that
+takes these; it lists them in ``unreadable_files``.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,7 @@ from quaybook.relational.frames import aggregate, join, own_columns
 from quaybook.relational.upserts import KeyedTable
 from quaybook.session import concurrently
 from quaybook.sources import detection, headers, inbox, keywords, landing
+from quaybook.sources.exports import SURPLUS, Paths, load_delimited
 from quaybook.sources.landing import SHEET
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import Destination, publish
@@ -46,6 +47,21 @@ def run_ingest(
     return out
 
 
+def run_export_load(
+    spark: SparkSession, path: Paths, out_dir: Destination, *, separator: str | None = None, multiline: bool = True
+) -> TableFolder:
+    """Load delimited files of any size and name as the table ``records``; see ``exports.load_delimited``.
+
+    ``loaded_files`` counts each file's records, and those with more fields than headers. A file that cannot be
+    read stops the job before it publishes, as the table would not be whole.
+    """
+    records = load_delimited(spark, path, separator, multiline)
+    with publish(spark, out_dir) as out:
+        loaded = out.save("records", records).select("file_path", SURPLUS)
+        out.save("loaded_files", aggregate(loaded, ["file_path"], records="count(*)", overlong=f"count({SURPLUS})"))
+    return out
+
+
 def run_detection(
     spark: SparkSession, files: Files, out_dir: Destination, *, by_keywords: bool = False, config: ConfigSource = None
 ) -> TableFolder:

@@ -45,6 +45,16 @@ def test_reconcile_a_workbook_and_a_csv_tracker_with_a_csv_ledger(run, tmp_path)
     assert items == [("ALPHA", "1: DEM"), ("ALPHA", "Acme"), ("BETA", "2:")]
 
 
+def test_exports_are_loaded_with_the_separator_stated_and_added_to_a_history(run, tmp_path):
+    (tmp_path / "_ledger.csv").write_text(LEDGER.replace("Client Name", "Client Name;" + "a," * 20))
+    loaded = run("load --inputs {}/_ledger.csv --separator ; --out {}/loaded")
+    assert values(loaded["records"], "row_no", "Solde Client") == [(2, "400,00")]
+    assert only(loaded["loaded_files"]) == {"file_path": "_ledger.csv", "records": 1, "overlong": 0}
+
+    added = run("ledger-history --ledger {}/_ledger.csv --csv-separator ; --export-date 2025-07-31 --out {}/history")
+    assert values(added["2025-07-31"], "doc_no", "change_kind", "balance") == [("90000001", "APPEARED", 400)]
+
+
 def test_a_module_feeds_the_dashboard(run, tmp_path):
     (tmp_path / "calls.csv").write_text("Vessel,Allowed Hours,Time Used,Demurrage Rate\nALPHA,48,24,1000")
     audit = run("laytime --calls {}/calls.csv --despatch-ratio 0.25 --split-csv --out {}/laytime")
