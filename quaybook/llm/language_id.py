@@ -6,6 +6,7 @@ every byte a probability for each language, and a document's probabilities are t
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,13 @@ from quaybook.llm.tables import bounded_sample, excerpt
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 SAMPLE_PER_LANGUAGE = 1000
+SAMPLE_ROWS = 100_000
 EXCERPT_BYTES = 1024
 
 _LETTER = r"\p{L}"
 _TRAINING_WINDOWS = 64
-_WINDOWS_AT_ONCE = 512
+# Windows are labelled this many at once, or fewer if their number times that of the languages would exceed the second.
+_WINDOWS_AT_ONCE, _LABELS_AT_ONCE = 512, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -40,8 +43,9 @@ class LanguageModel:
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = bounds[owners] + places_within(counts) * WINDOW_BYTES
         totals = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(owners), _WINDOWS_AT_ONCE):
-            owner, start = (values[first : first + _WINDOWS_AT_ONCE] for values in (owners, starts))
+        step = min(_WINDOWS_AT_ONCE, _LABELS_AT_ONCE // (len(self.languages) + 1) + 1)
+        for first in range(0, len(owners), step):
+            owner, start = (values[first : first + step] for values in (owners, starts))
             sums = label_positions(self.network, _windows(content, start, bounds[owner + 1])).sum(axis=0)
             firsts = np.flatnonzero(run_starts(owner))
             totals[owner[firsts]] += np.add.reduceat(sums.T, firsts, dtype=float)
@@ -52,21 +56,23 @@ def fit_language_model(
     docs: DataFrame,
     sample_per_language: int = SAMPLE_PER_LANGUAGE,
     excerpt_bytes: int = EXCERPT_BYTES,
-    hidden: int = 12,
-    steps: int = 400,
+    hidden: int | None = None,
+    steps: int | None = None,
     seed: int = 0,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of documents that have a language and a letter.
 
     The sample is bounded: at most ``excerpt_bytes`` from each of about ``sample_per_language`` documents a
-    language, for at most 256 languages. All languages are shown equally often. Raise ``hidden`` and ``steps`` for
-    many languages or close ones.
+    language, and from at most ``sample_rows`` in all, which any number of languages share. All languages are shown
+    equally often. Unless given, ``hidden`` and ``steps`` grow with their number; raise them for close languages.
     """
     texts = docs.where(F.col("text").rlike(_LETTER))
     examples = texts.select(F.col("lang").cast("string"), excerpt(F.col("text"), excerpt_bytes).alias("text"))
-    chosen = bounded_sample(examples, "lang", sample_per_language)
+    chosen = bounded_sample(examples, "lang", sample_per_language, sample_rows)
     sample = sorted((row["lang"], bytes(row["text"])) for row in chosen.collect())
     languages = tuple(dict.fromkeys(language for language, _ in sample))
+    hidden, steps = hidden or round(6 * log2(max(4, len(languages)))), steps or max(400, 5 * len(languages))
     random = np.random.default_rng(seed)
     network = new_network(len(languages), hidden, random)
     if len(languages) > 1:

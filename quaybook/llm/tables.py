@@ -1,19 +1,22 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on the executors."""
 
-from itertools import chain
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaybook.errors import InputError
 from quaybook.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-MAX_CLASSES = 256
 
 _LAST_ID = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEANUP_LOCK = Lock()
+_CLEANING_WRITES: Counter[SparkSession] = Counter()
 
 
 def unused_name() -> str:
@@ -34,13 +37,8 @@ def keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:
 
 def store(table: DataFrame) -> DataFrame:
     """Write a table to the shared folder, and free the shuffle files that it no longer depends on."""
-    settings = table.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(table.sparkSession):
         return materialize(table)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def attach(rows: DataFrame, table: DataFrame, how: str = "left", /, **keys: Column) -> DataFrame:
@@ -54,22 +52,20 @@ def attach(rows: DataFrame, table: DataFrame, how: str = "left", /, **keys: Colu
     return joined.withColumns({name: F.col(found)[name] for name in table.columns if name not in keys}).drop(found)
 
 
-def bounded_sample(rows: DataFrame, label: str, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each non-null label, and never more than that times the number of labels.
+def bounded_sample(rows: DataFrame, label: str, per_class: int, total: int | None = None) -> DataFrame:
+    """About ``per_class`` distinct rows of each non-null label, and never more than that times the number of labels.
 
+    There may be any number of labels. If that would make more rows than a given ``total``, they share it equally.
     The rows are chosen by a hash of their values, so the sample does not depend on partitioning. Each gets
     ``class_size``, the number of rows that its label has in the whole table.
     """
-    labelled = rows.where(F.col(label).isNotNull())
-    sizes = labelled.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(sizes) > MAX_CLASSES:
-        raise InputError(f"{label} has more than {MAX_CLASSES} different values")
-    if not sizes:
-        return labelled.withColumn("class_size", F.lit(0))
-    class_size = F.create_map(*map(F.lit, chain.from_iterable(sizes)))[F.col(label)]
-    expected_rank = uniform(*rows.columns) * F.col("class_size")
-    chosen = labelled.withColumn("class_size", class_size).where(expected_rank <= per_class)
-    return chosen.orderBy(expected_rank).limit(per_class * len(sizes))
+    labelled, draw, least = rows.where(F.col(label).isNotNull()), uniform(*rows.columns), unused_name()
+    classes = store(labelled.groupBy(label).agg(F.count("*").alias("class_size"), F.min(draw).alias(least)))
+    labels = max(1, classes.count())
+    wanted = per_class * labels if total is None else min(total, per_class * labels)
+    expected_rank = F.when(draw == F.col(least), 0).otherwise(draw * F.col("class_size"))
+    chosen = attach(labelled, classes, "inner", **{label: F.col(label)}).where(expected_rank <= wanted / labels)
+    return chosen.distinct().orderBy(expected_rank, draw).limit(wanted).drop(least)
 
 
 def excerpt(text: Column, size: int) -> Column:
@@ -87,3 +83,21 @@ def fold(folds: int) -> Column:
 def uniform(*columns: Column | str) -> Column:
     """A draw strictly between 0 and 1 that depends only on the values given."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(2**52)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has only a setting of the whole session for this, so concurrent writes share it and the last resets it."""
+    with _CLEANUP_LOCK:
+        is_ours = spark in _CLEANING_WRITES or spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        if is_ours:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            _CLEANING_WRITES[spark] += 1
+    try:
+        yield
+    finally:
+        with _CLEANUP_LOCK:
+            if is_ours and (others := _CLEANING_WRITES.pop(spark) - 1):
+                _CLEANING_WRITES[spark] = others
+            elif is_ours:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")

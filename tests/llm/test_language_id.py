@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 
 from quaybook.llm import queries
-from quaybook.llm.language_id import fit_language_model, identify_languages
+from quaybook.llm.language_id import WINDOW_BYTES, LanguageModel, fit_language_model, identify_languages
 from quaybook.llm.recurrent import PADDING, Network, gradients, label_positions, new_network
+from quaybook.llm.tables import bounded_sample
 from tests.llm.support import by_id, documents, prose
 
 # Two invented languages with the same letters, which differ only in their order.
@@ -40,6 +41,48 @@ def test_byte_order_is_learned_and_every_position_counts(spark):
     assert found[2] == found[3] == found[4] == ("und", 0) and found[5][0] in model.languages
 
 
+def plain_probabilities(network, text):
+    """The network's equations, one byte and one direction at a time."""
+
+    def states(window, way):
+        state = np.zeros(network.from_state.shape[2])
+        for byte in window:
+            given = np.split(network.from_input[way] @ network.embedding[byte], 3)
+            recalled = np.split(network.from_state[way] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-2 * (given[gate] + recalled[gate]))) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(given[2] + reset * recalled[2])
+            yield state
+
+    content, by_byte = text.encode(), []
+    for window in (content[at : at + WINDOW_BYTES] for at in range(0, len(content), WINDOW_BYTES)):
+        padded = [*window, *[PADDING] * (WINDOW_BYTES - len(window))]
+        for ahead, back in zip(states(window, 0), reversed(list(states(padded[::-1], 1)))):
+            odds = np.exp(network.to_label[0] @ ahead + network.to_label[1] @ back)
+            by_byte.append(odds / odds.sum())
+    return np.mean(by_byte, axis=0)
+
+
+def test_scores_are_those_of_the_plain_equations_and_a_tie_goes_to_the_first(spark):
+    model = LanguageModel(("a", "b", "c"), new_network(3, 5, np.random.default_rng(0)))
+    model.network.to_label[...] *= 30
+    texts = ["x", "é😀 語", "y" * 64, prose(0, 90)]
+    found = by_id(identify_languages(documents(spark, texts), model), "lang_scores")
+    for at, text in enumerate(texts):
+        assert [found[at][name] for name in "abc"] == pytest.approx(plain_probabilities(model.network, text), abs=1e-4)
+
+    model.network.to_label[...] = 0
+    assert set(by_id(identify_languages(documents(spark, texts), model), "lang_pred").values()) == {"a"}
+
+
+def test_any_number_of_languages_share_a_bounded_sample(spark):
+    rows = [(prose(seed, 20, [chr(0x4E00 + 67 * n)]), f"l{n}") for n in range(300) for seed in range(1 + n % 20)]
+    examples = spark.createDataFrame(rows, "text string, lang string")
+    assert bounded_sample(examples, "lang", 1000, total=900).count() <= 900
+    model = fit_language_model(examples, hidden=24, steps=300, sample_rows=900)
+    assert len(model.languages) == 300
+    assert identify_languages(examples, model).where("lang_pred = lang").count() > 0.9 * len(rows)
+
+
 def test_one_language_or_none(spark):
     docs = documents(spark, ["some words"])
     assert by_id(identify_languages(docs, fit_language_model(docs)), "lang_pred", "score") == {0: ("xx", 1)}

@@ -1,5 +1,8 @@
+from math import exp
+
 import numpy as np
 import pytest
+import zstandard
 
 from quaybook.llm import queries
 from quaybook.llm.logistic import fit_logistic, sigmoid
@@ -21,6 +24,23 @@ def test_held_out_labels_are_predicted_and_scores_are_calibrated(spark, data_dir
     assert np.mean([(row.score - row.quality) ** 2 for row in rows]) < 0.03
 
 
+def test_scores_are_those_of_compressing_each_text_by_itself(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_quality_model(docs, labels.where("crc32(string(doc_id)) % 4 <> 2"))
+    options = {"level": 6, "write_content_size": False, "write_dict_id": False}
+    primed = [zstandard.ZstdCompressionDict(dictionary) for dictionary in (model.good, model.bad)]
+    compressors = [zstandard.ZstdCompressor(dict_data=each, **options) for each in primed]
+
+    def plain_score(text):
+        pieces = [text[at : at + 512] for at in range(0, len(text), 512)]
+        good, bad = (sum(len(each.compress(piece)) for piece in pieces) for each in compressors)
+        terms = 100 * (bad - good) / (good + 64), 10 - 10 * min(good, bad) / (len(text) + 64), 64 / (len(text) + 64), 1
+        return 1 / (1 + exp(min(500, -sum(weight * term for weight, term in zip(model.coefficients, terms)))))
+
+    expected = {doc_id: plain_score(text.encode()) for doc_id, text in by_id(docs, "text").items()}
+    assert by_id(queries.quality_scores(spark, data_dir), "score") == pytest.approx(expected, abs=1e-9)
+
+
 def test_the_whole_text_counts_and_partitioning_does_not(spark):
     texts = [junk(seed, 150) if seed % 4 == 0 else prose(seed, 150) for seed in range(200)]
     known = [(seed, int(seed % 4 > 0)) for seed in range(200)]
