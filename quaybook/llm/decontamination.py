@@ -1,35 +1,66 @@
 """Finding benchmark items in a corpus, word for word or paraphrased.
 
 Items and documents are cut into passages and placed in one latent semantic space (see ``latent``). Every two
-neighbouring passages of a document are compared with the items' passages by cosine. Around each hit, the document
-is checked for the item's words in their order, by longest common subsequence, and for the item's answer. Short
-items count only word for word and can drown in a passage, so they are also looked up directly.
+neighbouring passages of a document are compared with the items' passages by cosine. An item shorter than a passage
+could drown there, so it is also sought in sliding windows of its own size. Around each hit, the document is checked
+for the item's words in their order, by longest common subsequence, and for the item's answer.
+
+In a script without spaces, the words are character n-grams.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
-from math import log
+from itertools import chain
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from quaybook.llm.batches import with_results
-from quaybook.llm.latent import PASSAGE_WORDS, RANK, LatentSpace, cut_passages, fit_latent_space
-from quaybook.llm.words import Words, terms
+from quaybook.llm.batches import bounds_of, text_slices
+from quaybook.llm.latent import PASSAGE_WORDS, RANK, LatentSpace, Passages, cut_passages, fit_latent_space
+from quaybook.llm.tables import attach, identity, keyed_texts, store, unused_name
+from quaybook.llm.words import terms_and_grams
 
-SHARD_BYTES = 1 << 19
+SHARD_BYTES = 4 << 20
 
+_TILE_PASSAGES = 100_000
 _SIMILARITY_CELLS = 1 << 21
 # Without an answer, this share of the squared IDF of an item's terms must be found instead.
-_KEY_SHARE = 0.45
-# A short item is rare from this summed IDF on: chance brings its terms together in one passage of a million.
-_RARE_IDF = log(1e6)
-_LEAKS = """array<struct<
-    item_id: long, start_word: long, end_word: long, cosine: double, overlap: double, has_answer: boolean
->>"""
+_RARE_SHARE = 0.45
+# No term counts as rarer than one passage in a thousand, so that a small corpus can tell as much as a large one.
+# An item is distinctive if its terms are together as rare as two such.
+_RAREST = 1e-3
+_DISTINCTIVE = -2 * log(_RAREST) - 1e-9
+_PROJECTION_UNITS = 2**40
+_FILTER_SLOTS = 1 << 18
+
+_EVIDENCE = {
+    "item_id": pa.int64(),
+    "start_word": pa.int64(),
+    "end_word": pa.int64(),
+    "cosine": pa.float64(),
+    "overlap": pa.float64(),
+    "has_answer": pa.bool_(),
+    "rare_share": pa.float64(),
+}
+# A finding that stands only if its item is distinctive also has its ``copies``, and how often each term of the item
+# occurs in the corpus and in the item.
+_FOUND = pa.schema(
+    {
+        "doc": pa.int64(),
+        "variant": pa.int64(),
+        **_EVIDENCE,
+        "item": pa.int64(),
+        "copies": pa.int64(),
+        "terms": pa.list_(pa.struct({"in_corpus": pa.float64(), "in_item": pa.int64()})),
+    }
+)
+
+Hit = tuple[int, int, int, float]
 
 
 @dataclass(frozen=True)
@@ -39,9 +70,12 @@ class LeakRules:
     A document's passage that holds ``min_share`` of an item's passage has a cosine of about that share times the
     ratio of their lengths in the space. It is a candidate from there on, but never below ``min_cosine``, which is
     scaled down for an item shorter than a passage. A leak needs ``sure_overlap`` of the item's words in order, or
-    ``paraphrase_overlap`` of them and its answer. Fewer than ``min_words`` words in order can be chance. They are
-    a leak only if they are the whole item, unbroken, and either its answer is near or its terms are rare. The bar
-    for rarity is the same in a corpus of any size.
+    ``paraphrase_overlap`` of them and its answer.
+
+    Fewer than ``min_words`` words in order can be chance. They are a leak only if they are the whole item, unbroken,
+    and either its answer is near or it is distinctive: chance would bring its two or more terms together in one
+    passage of a million. That is judged on the corpus without the item's own copies, so it does not matter how often
+    an item has leaked.
     """
 
     min_cosine: float = 0.35
@@ -60,27 +94,28 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``contaminated`` and ``leaks``, which has the evidence for each item found, by ``item_id``.
 
-    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. An answer is found if its words stand in a
-    row near the item. For an item without one, about half of its rare terms must be there instead, as those are
-    what a paraphrase keeps. Case and punctuation do not matter.
+    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. An item ``has_answer`` if its answer's words
+    stand in a row near it. For an item without one, about half of the weight of its terms must be there instead
+    (``rare_share``), as the rare ones are what a paraphrase keeps. Case and punctuation do not matter.
 
-    Null or blank documents are clean, such items leak nowhere, and repeated items count once. The benchmark is
-    indexed in shards of about ``shard_bytes`` of text, each searched against all documents, so neither the
-    application nor a task ever holds more.
+    Null or blank documents are clean, such items leak nowhere, and repeated items count once. The documents are
+    read four times, whatever the benchmark's size. A benchmark of up to ``shard_bytes`` of text is sent to every
+    task. A larger one stays a table, whose shards of about that size are joined with tiles of the corpus.
     """
     answer = "answer" if "answer" in benchmark.columns else "NULL"
     items = benchmark.selectExpr("bigint(item_id) AS item_id", "string(text) AS text", f"string({answer}) AS answer")
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 1)).first()[0] or 0
-    shards = -(-size // shard_bytes)
-    searched = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for shard in range(shards):
-        part = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).distinct().toArrow()
-        part = part.sort_by([(name, "ascending") for name in items.columns]).combine_chunks()
-        sought = terms(part["text"])
-        if len(sought.hashes):
-            index = _Index(part, sought, fit_latent_space(docs, sought, rank), rules)
-            searched = with_results(searched, index.search, f"leaks {_LEAKS}", "text", "leaks")
-    return searched.withColumns({"leaks": F.sort_array("leaks"), "contaminated": F.size("leaks") > 0})
+    items = store(items.distinct().withColumn("item", F.xxhash64(F.to_json(F.struct("*")))))
+    space = fit_latent_space(docs, items.withColumnRenamed("item_id", "doc_id"), rank).evened()
+    found = store(_searched(keyed_texts(docs), items, space, rules, shard_bytes))
+
+    key, listed = unused_name(), unused_name()
+    evidence = F.sort_array(F.collect_set(F.struct(*_EVIDENCE))).alias(listed)
+    by_document = store(_proven(found, space.corpus_passages).groupBy("doc", "variant").agg(evidence))
+    # With the keys as a column, texts stay out of the join unless the caller goes on to use them.
+    keyed = docs.withColumn(key, F.struct(*(value.alias(name) for name, value in identity().items())))
+    marked = attach(keyed, by_document, doc=F.col(key)["doc"], variant=F.col(key)["variant"])
+    results = {"leaks": F.coalesce(listed, F.array()), "contaminated": F.col(listed).isNotNull()}
+    return marked.withColumns(results).drop(key, listed)
 
 
 def common_subsequence(left: list[int], right: list[int]) -> int:
@@ -95,90 +130,141 @@ def common_subsequence(left: list[int], right: list[int]) -> int:
     return len(left) - unmatched.bit_count()
 
 
+def _searched(texts: DataFrame, items: DataFrame, space: LatentSpace, rules: LeakRules, shard_bytes: int) -> DataFrame:
+    """The rows of ``_FOUND`` for all texts and items."""
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 1)).first()[0] or 0
+    shards, schema = ceil(size / shard_bytes), from_arrow_schema(_FOUND)
+    if shards <= 1:
+        whole = items.toArrow()
+        single = texts.withColumn("rows", F.lit(1))
+        return single.mapInArrow(lambda batches: _Index(whole, space, rules).search(batches), schema)
+
+    def search_tile(tile: pa.Table, shard: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_Index(shard, space, rules).search(tile.to_batches()), _FOUND)
+
+    def each_of(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
+
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tiles = ceil(max(space.corpus_passages / _TILE_PASSAGES, cores / shards))
+    distinct = texts.where("text <> ''").groupBy(*texts.columns).agg(F.count("*").alias("rows"))
+    tiled = distinct.select("*", F.pmod(F.xxhash64(*identity()), tiles).alias("tile"), each_of(shards).alias("shard"))
+    sharded = items.withColumn("shard", F.pmod("item", shards)).withColumn("tile", each_of(tiles))
+    return tiled.groupBy("tile", "shard").cogroup(sharded.groupBy("tile", "shard")).applyInArrow(search_tile, schema)
+
+
+def _proven(found: DataFrame, corpus_passages: int) -> DataFrame:
+    """The findings without those of short items whose terms are common even outside all their copies."""
+
+    def rarity(so_far: Column, term: Column) -> Column:
+        elsewhere = (term["in_corpus"] - term["in_item"] * F.col("all_copies")) / max(1, corpus_passages)
+        return so_far - F.log(F.least(F.greatest(elsewhere, F.lit(_RAREST)), F.lit(1.0)))
+
+    doubtful = found.where("terms IS NOT NULL")
+    counted = doubtful.groupBy("item", "terms").agg(F.sum("copies").alias("all_copies"))
+    distinctive = counted.where(F.aggregate("terms", F.lit(0.0), rarity) >= _DISTINCTIVE).select("item")
+    return found.where("terms IS NULL").unionByName(attach(doubtful, distinctive, "inner", item=F.col("item")))
+
+
 class _Index:
-    """One shard of the benchmark, ready to be searched for in any slice of documents."""
-
-    def __init__(self, items: pa.Table, words: Words, space: LatentSpace, rules: LeakRules):
-        self.space, self.rules, self.item_ids = space, rules, items["item_id"].to_pylist()
-        numbers, answers = space.vocabulary.numbers(words.hashes), terms(items["answer"])
-        self.items = [numbers[start:end].tolist() for start, end in pairwise(words.bounds)]
-        self.answers = [answers.hashes[start:end].tobytes() for start, end in pairwise(answers.bounds)]
-        self.term_weights = (space.idf**2).tolist()
-        self.passages = cut_passages(numbers, words.bounds)
+    """One shard of the benchmark, ready to be searched for in any documents."""
+
+    def __init__(self, items: pa.Table, space: LatentSpace, rules: LeakRules):
+        self.space, self.rules, self.ids = space, rules, items.select(["item_id", "item"]).to_pylist()
+        words, answers = (terms_and_grams(items[name].combine_chunks()) for name in ("text", "answer"))
+        numbers, lengths = space.vocabulary.numbers(words.hashes), np.diff(words.bounds)
+        self.words, self.numbers = np.split(words.hashes, words.bounds[1:-1]), np.split(numbers, words.bounds[1:-1])
+        self.answers = [answer.tobytes() for answer in np.split(answers.hashes, answers.bounds[1:-1])]
+
+        passages = cut_passages(numbers, words.bounds)
+        self.passages = Passages(*(values[lengths[passages.owners] >= rules.min_words] for values in passages))
         vectors = space.embed(self.passages)
         self.norms = np.maximum(np.linalg.norm(vectors, axis=1), np.float32(1e-6))
         self.probes = np.ascontiguousarray(vectors.T / self.norms**2)
-        fullness = np.minimum(np.diff(words.bounds) / PASSAGE_WORDS, 1)[self.passages.owners]
-        self.min_cosines = rules.min_cosine * np.sqrt(fullness)
-        self.is_rare = [space.idf[list(set(item))].sum() >= _RARE_IDF for item in self.items]
-        self.short_items: dict[int, dict[tuple, list[int]]] = {}
-        for at, item in enumerate(self.items):
-            if 0 < len(item) < rules.min_words and (self.is_rare[at] or self.answers[at]):
-                self.short_items.setdefault(len(item), {}).setdefault(tuple(item), []).append(at)
-        self.short_terms = {length: np.array(list(runs)).T for length, runs in self.short_items.items()}
-
-    def search(self, texts: pa.Array, found_before: pa.Array) -> list[tuple]:
-        """Each text's earlier leaks, and the best evidence for each item of this shard that it holds."""
-        words = terms(texts)
+        self.min_cosines = rules.min_cosine * np.sqrt(np.minimum(lengths / PASSAGE_WORDS, 1)[self.passages.owners])
+
+        direction = np.random.default_rng(0).standard_normal(space.term_vectors.shape[1])
+        self.projections = (space.term_vectors @ direction * _PROJECTION_UNITS).astype(np.int64)
+        self.short_items: dict[int, dict[int, list[int]]] = {}
+        self.is_sought = np.zeros(_FILTER_SLOTS, bool)
+        for item in np.flatnonzero((lengths > 0) & (lengths < max(PASSAGE_WORDS, rules.min_words))).tolist():
+            opening = self.numbers[item][: rules.min_words]
+            projection = int(self.projections[opening].sum())
+            self.short_items.setdefault(len(opening), {}).setdefault(projection, []).append(item)
+            self.is_sought[projection % _FILTER_SLOTS] = True
+
+    def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The best evidence for each text and item that it holds. A text stands for a number of ``rows``."""
+        for batch in filter(len, batches):
+            found = [leak for texts in text_slices([batch]) for leak in self._leaks(texts)]
+            yield pa.RecordBatch.from_pylist(found, _FOUND)
+
+    def _leaks(self, texts: pa.RecordBatch) -> Iterator[dict]:
+        words = terms_and_grams(texts["text"])
         numbers, bounds = self.space.vocabulary.numbers(words.hashes), words.bounds.tolist()
-        best: dict[tuple[int, int], dict] = {}
-        hits = chain(self._candidates(numbers, words.bounds), self._short_copies(numbers, words.bounds))
+        best, copies = {}, Counter()
+        hits = chain(self._near_passages(numbers, words.bounds), self._equal_windows(numbers, words.bounds))
         for text, item, start, cosine in hits:
-            own = slice(bounds[text], bounds[text + 1])
-            if leak := self._checked(item, start, cosine, numbers[own], words.hashes[own]):
+            if leak := self._checked(item, start, cosine, words.hashes[bounds[text] : bounds[text + 1]]):
                 best[text, item] = max(best.get((text, item), leak), leak, key=lambda x: (x["overlap"], x["cosine"]))
-        leaks = found_before.to_pylist()
-        for (text, _), leak in best.items():
-            leaks[text].append(leak)
-        return [(each,) for each in leaks]
+                copies[text, item] += 1
+        for (text, item), leak in best.items():
+            doc, variant, rows = (texts[name][text].as_py() for name in ("doc", "variant", "rows"))
+            yield {"doc": doc, "variant": variant, **self.ids[item], **leak, "copies": rows * copies[text, item]}
 
-    def _candidates(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    def _near_passages(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[Hit]:
         """The text, the item, about where the item would start, and the cosine of each hit."""
         passages = cut_passages(numbers, bounds)
         windows = self.space.embed(passages)
         windows[:-1] += windows[1:] * (passages.owners[1:] == passages.owners[:-1])[:, None]
-        step = max(1, _SIMILARITY_CELLS // len(self.norms))
+        lengths, step = np.sqrt(np.vecdot(windows, windows)), _SIMILARITY_CELLS // (len(self.norms) + 1) + 1
         for first in range(0, len(windows), step):
             shares = windows[first : first + step] @ self.probes
             row, sought = np.divmod(np.flatnonzero(shares >= self.rules.min_share), len(self.norms))
-            cosines = shares[row, sought] * self.norms[sought] / np.linalg.norm(windows[first + row], axis=1)
+            cosines = shares[row, sought] * self.norms[sought] / lengths[first + row]
             starts = passages.firsts[first + row] - self.passages.firsts[sought]
             hits = (passages.owners[first + row], self.passages.owners[sought], starts, cosines)
             yield from zip(*(values[cosines >= self.min_cosines[sought]].tolist() for values in hits))
 
-    def _short_copies(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """As ``_candidates``, for every unbroken copy of a short item. A copy's own cosine is 1."""
-        for length, runs in self.short_items.items():
-            starts = np.arange(len(numbers) - length + 1)
-            for place, possible in enumerate(self.short_terms[length]):
-                starts = starts[np.isin(numbers[starts + place], possible)]
+    def _equal_windows(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[Hit]:
+        """The hits of windows whose vector is that of a short item's opening words.
+
+        Such a window agrees with the item along any direction. So just one is followed, in whole numbers and by prefix
+        sums, and the cosine is worked out only where that agrees.
+        """
+        sums, vectors = bounds_of(self.projections[numbers] if self.short_items else []), self.space.term_vectors
+        for length, items in self.short_items.items():
+            projections = sums[length:] - sums[:-length]
+            starts = np.flatnonzero(self.is_sought[projections & (_FILTER_SLOTS - 1)])
             for start, text in zip(starts.tolist(), (bounds.searchsorted(starts, "right") - 1).tolist()):
-                run = numbers[start : min(start + length, bounds[text + 1])].tolist()
-                yield from ((text, item, start - int(bounds[text]), 1.0) for item in runs.get(tuple(run), ()))
+                for item in items.get(projections[start], ()):
+                    window, own = (vectors[run[:length]].sum(axis=0) for run in (numbers[start:], self.numbers[item]))
+                    cosine = window @ own / max(np.linalg.norm(window) * np.linalg.norm(own), 1e-12)
+                    yield text, item, start - int(bounds[text]), float(cosine)
 
-    def _checked(self, item: int, start: int, cosine: float, numbers: np.ndarray, hashes: np.ndarray) -> dict | None:
-        words, rules, answer = self.items[item], self.rules, self.answers[item]
+    def _checked(self, item: int, start: int, cosine: float, hashes: np.ndarray) -> dict | None:
+        words, rules, answer = self.words[item].tolist(), self.rules, self.answers[item]
+        is_short = len(words) < rules.min_words
+        if is_short and hashes[start : start + len(words)].tolist() != words:
+            return None
         slack = len(words) // 2 + PASSAGE_WORDS // 2 + len(answer) // hashes.itemsize
-        start, end = max(0, start - slack), min(len(numbers), start + len(words) + PASSAGE_WORDS + slack)
-        around = numbers[start:end].tolist()
+        start, end = max(0, start - slack), min(len(hashes), start + len(words) + PASSAGE_WORDS + slack)
+        around = hashes[start:end].tolist()
         in_order = common_subsequence(words, around)
-        if in_order < rules.paraphrase_overlap * len(words):
+        if in_order < max(rules.paraphrase_overlap * len(words), min(len(words), rules.min_words)):
             return None
         has_answer = bool(answer) and answer in hashes[start:end].tobytes()
-        if in_order < rules.min_words:
-            is_unbroken = any(around[at : at + len(words)] == words for at in range(len(around)))
-            if not (is_unbroken and (has_answer or self.is_rare[item])):
-                return None
-        if not answer:
-            held, wanted = (sum(self.term_weights[term] for term in each) for each in ({*words} & {*around}, {*words}))
-            has_answer = held >= _KEY_SHARE * wanted
-        if not has_answer and in_order < rules.sure_overlap * len(words):
+        weights = dict(zip(words, (self.space.idf[self.numbers[item]] ** 2).tolist()))
+        rare_share = sum(weights[word] for word in weights.keys() & around) / sum(weights.values())
+        if in_order < rules.sure_overlap * len(words) and not (has_answer if answer else rare_share >= _RARE_SHARE):
             return None
+        doubted = Counter(self.numbers[item].tolist()) if is_short and not has_answer else {}
         return {
-            "item_id": self.item_ids[item],
             "start_word": start,
             "end_word": end,
             "cosine": round(min(cosine, 1.0), 3),
             "overlap": in_order / len(words),
             "has_answer": has_answer,
+            "rare_share": round(rare_share, 3),
+            "terms": [(self.space.occurrences[term], uses) for term, uses in doubted.items()] or None,
         }

@@ -9,11 +9,12 @@ term adds to a product with them. The SVD takes two passes over the corpus (Halk
 2. Every task projects its rows on the basis and sums their outer products. The eigenvectors of the total turn the
    basis into the right singular vectors.
 
-Spark adds the tasks' matrices up in stripes. Their size depends on the passages sought, never on the corpus.
+Spark adds the tasks' matrices up in stripes. ``MAX_COLUMNS`` bounds their size, however much is searched or sought.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,36 +22,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quaybook.llm.batches import places_within, sorted_distinct, text_slices
-from quaybook.llm.words import Words, scramble, terms
+from quaybook.llm.batches import places_within, text_slices
+from quaybook.llm.words import scramble, terms_and_grams
+from quaybook.session import concurrently
 
 PASSAGE_WORDS = 16
 RANK = 128
+MAX_COLUMNS = 1 << 14
 
 _SKETCH_ROWS_PER_RANK = 3
 _OVERSAMPLING = 16
-_BUCKET_BITS = 18
+_BUCKET_BITS = 19
 # Matrices are summed in this many interleaved stripes, so that dense rows and columns spread over all of them.
 _STRIPES = 251
 
 
 class Vocabulary:
-    """Numbers some terms from 1. Every other term is 0."""
+    """Numbers the terms sought from 1, by the buckets of their hashes, given commonest first. Other buckets are 0.
 
-    def __init__(self, hashes: np.ndarray):
-        self._hashes = np.append(sorted_distinct(hashes), np.uint64(2**64 - 1))
-        bucket_floors = np.arange(1 << _BUCKET_BITS, dtype=np.uint64) << (64 - _BUCKET_BITS)
-        self._bucket_starts = np.searchsorted(self._hashes, bucket_floors).astype(np.int32)
+    The commonest get a number each. If there are more than ``MAX_COLUMNS``, the rarer ones share the upper half.
+    """
+
+    def __init__(self, buckets: np.ndarray):
+        ranks, half = np.arange(1, len(buckets) + 1), MAX_COLUMNS // 2
+        self._size = min(len(buckets) + 1, MAX_COLUMNS)
+        self._numbers = np.zeros(1 << _BUCKET_BITS, np.min_scalar_type(MAX_COLUMNS))
+        self._numbers[buckets] = np.where(ranks < half, ranks, half + ranks % half)
 
     def __len__(self) -> int:
-        return len(self._hashes)
+        return self._size
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The number of each term."""
-        at = self._bucket_starts[(hashes >> (64 - _BUCKET_BITS)).view(np.int64)]
-        further = np.flatnonzero(self._hashes[at] < hashes)
-        at[further] = np.searchsorted(self._hashes, hashes[further])
-        return (at + 1) * (self._hashes[at] == hashes) % len(self)
+        return self._numbers[_buckets(hashes)].astype(np.int32)
 
 
 class Passages(NamedTuple):
@@ -75,11 +79,16 @@ def cut_passages(numbers: np.ndarray, bounds: np.ndarray) -> Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's IDF, and its vector: its row of the singular vectors times that IDF."""
+    """Each term's IDF, and its vector: its row of the singular vectors times that IDF.
+
+    The corpus alone has ``corpus_passages``, and each term's ``occurrences``.
+    """
 
     vocabulary: Vocabulary
     idf: np.ndarray
     term_vectors: np.ndarray
+    occurrences: np.ndarray
+    corpus_passages: int
 
     def embed(self, passages: Passages) -> np.ndarray:
         """A vector for each passage."""
@@ -88,59 +97,84 @@ class LatentSpace:
             vectors += self.term_vectors.take(column, axis=0)
         return vectors
 
+    def evened(self) -> "LatentSpace":
+        """This space with every term's vector as long as its IDF.
+
+        The leading directions keep little of a rare term, though it says the most. The more is sought, the less.
+        """
+        lengths = np.maximum(np.linalg.norm(self.term_vectors, axis=1), 1e-12)
+        return replace(self, term_vectors=(self.term_vectors * (self.idf / lengths)[:, None]).astype(np.float32))
 
-def fit_latent_space(docs: DataFrame, sought: Words, rank: int = RANK) -> LatentSpace:
-    """The ``rank`` leading directions of all passages of the documents and of the texts sought."""
-    vocabulary = Vocabulary(sought.hashes)
-    own = cut_passages(vocabulary.numbers(sought.hashes), sought.bounds)
-    height = _SKETCH_ROWS_PER_RANK * rank
 
-    def add_to_sketch(total: np.ndarray, passages: Passages, salts: np.ndarray) -> np.ndarray:
-        """The last row counts each term's passages, and at term 0 all passages."""
+def fit_latent_space(docs: DataFrame, sought: DataFrame, rank: int = RANK) -> LatentSpace:
+    """The ``rank`` leading directions of the passages of two tables with ``doc_id`` and ``text``.
+
+    The documents are read twice, and neither table is gathered anywhere.
+    """
+    vocabulary, height = _vocabulary(sought), _SKETCH_ROWS_PER_RANK * rank
+
+    def add_to_sketch(total: np.ndarray, passages: Passages, numbers: np.ndarray, salts: np.ndarray) -> None:
+        """Two further rows count each term's occurrences, and its passages, with all passages at term 0."""
         draws = scramble(scramble(salts.view(np.uint64))[passages.owners] + passages.firsts.view(np.uint64))
         rows, signs = ((draws >> 1) % height).view(np.int64), 1 - 2 * (draws & 1).astype(np.float32)
         cells = rows[:, None] * len(vocabulary) + passages.terms
         np.add.at(total.reshape(-1), cells.ravel(), np.repeat(signs, PASSAGE_WORDS))
+        total[-2, 1:] += np.bincount(numbers, minlength=len(vocabulary))[1:]
         total[-1, 1:] += np.bincount(passages.terms.ravel(), minlength=len(vocabulary))[1:]
         total[-1, 0] += len(rows)
-        return total
 
-    shape = (height + 1, len(vocabulary))
-    corpus_sketch = _summed_over_corpus(docs, vocabulary, shape, add_to_sketch)
-    own_sketch = add_to_sketch(np.zeros(shape, np.float32), own, np.arange(len(sought.bounds)))
+    def summed(shape: tuple[int, int], add: Callable[..., None]) -> list[np.ndarray]:
+        corpus, own = (partial(_summed, table, vocabulary, shape, add) for table in (docs, sought))
+        return list(concurrently(docs.sparkSession, corpus=corpus, own=own).values())
+
+    corpus_sketch, own_sketch = summed((height + 2, len(vocabulary)), add_to_sketch)
     corpus_counts, own_counts = corpus_sketch[-1], own_sketch[-1]
     all_passages = corpus_counts[0] + own_counts[0]
     idf = np.log1p(all_passages / np.maximum(corpus_counts + own_counts, 1))
     idf[0] = 0
     corpus_weight = own_counts @ idf**2 / max(corpus_counts @ idf**2, 1)
-    sketch = (own_sketch[:-1] + np.sqrt(corpus_weight) * corpus_sketch[:-1]) * idf
+    sketch = (own_sketch[:height] + np.sqrt(corpus_weight) * corpus_sketch[:height]) * idf
     basis, _ = np.linalg.qr(sketch.T @ _leading_eigenvectors(sketch @ sketch.T, rank + _OVERSAMPLING))
-    sketched = LatentSpace(vocabulary, idf, (basis * idf[:, None]).astype(np.float32, "C"))
+    scaled = (basis * idf[:, None]).astype(np.float32, "C")
+    sketched = LatentSpace(vocabulary, idf, scaled, corpus_sketch[-2].copy(), int(corpus_counts[0]))
 
-    def add_outer_products(total: np.ndarray, passages: Passages, *_) -> np.ndarray:
+    def add_outer_products(total: np.ndarray, passages: Passages, *_) -> None:
         vectors = sketched.embed(passages)
         total += vectors.T @ vectors
-        return total
 
-    products = corpus_weight * _summed_over_corpus(docs, vocabulary, (basis.shape[1],) * 2, add_outer_products)
-    rotation = _leading_eigenvectors(add_outer_products(products, own), rank)
+    corpus_products, own_products = summed((basis.shape[1],) * 2, add_outer_products)
+    rotation = _leading_eigenvectors(corpus_weight * corpus_products + own_products, rank)
     return replace(sketched, term_vectors=(sketched.term_vectors @ rotation).astype(np.float32))
 
 
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _BUCKET_BITS)).view(np.int64)
+
+
+def _vocabulary(sought: DataFrame) -> Vocabulary:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            buckets, uses = np.unique(_buckets(terms_and_grams(rows["text"]).hashes), return_counts=True)
+            yield pa.record_batch({"bucket": buckets, "uses": uses})
+
+    counts = sought.select(F.col("text").cast("string")).mapInArrow(counted, "bucket long, uses long")
+    totals = counts.groupBy("bucket").agg(F.sum("uses").alias("uses")).toArrow()
+    return Vocabulary(totals.sort_by([("uses", "descending"), ("bucket", "ascending")])["bucket"].to_numpy())
+
+
 def _leading_eigenvectors(symmetric: np.ndarray, count: int) -> np.ndarray:
     return np.ascontiguousarray(np.linalg.eigh(symmetric).eigenvectors[:, ::-1][:, :count])
 
 
-def _summed_over_corpus(
-    docs: DataFrame, vocabulary: Vocabulary, shape: tuple[int, int], add: Callable[..., np.ndarray]
-) -> np.ndarray:
-    """Let every task ``add`` its passages, with a hash of each document, to a matrix of its own; sum those."""
+def _summed(docs: DataFrame, vocabulary: Vocabulary, shape: tuple[int, int], add: Callable[..., None]) -> np.ndarray:
+    """Let every task ``add`` its passages, its terms and a hash of each text to a matrix of its own; sum those."""
 
     def own_matrix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, np.float32)
         for rows in text_slices(batches):
-            words = terms(rows["text"])
-            add(total, cut_passages(vocabulary.numbers(words.hashes), words.bounds), rows["salt"].to_numpy())
+            words = terms_and_grams(rows["text"])
+            numbers = vocabulary.numbers(words.hashes)
+            add(total, cut_passages(numbers, words.bounds), numbers, rows["salt"].to_numpy())
         stripes = [total.ravel()[stripe::_STRIPES].tobytes() for stripe in range(_STRIPES)]
         if total.any():
             yield pa.record_batch({"stripe": np.arange(_STRIPES), "cells": stripes})

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quaybook.llm.batches import as_strings, bounds_of, end_to_end, places_within
+from quaybook.llm.batches import as_strings, bounds_of, end_to_end, places_within, run_starts
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -14,6 +14,14 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # First UTF-8 byte and length of the characters U+0080-00BF and U+2000-2FFF: spaces, punctuation and symbols.
 _WIDE_SEPARATORS = {0xC2: 2, 0xE2: 3}
 
+# Ranges of code points, all three bytes long, of the scripts that are written without spaces, by the characters in
+# one gram: Thai, Lao, Tibetan, Myanmar and Khmer; then kana and ideographs. Under 0 is their punctuation.
+_UNSPACED = {
+    4: [(0x0E00, 0x109F), (0x1780, 0x17FF)],
+    2: [(0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF)],
+    0: [(0x3000, 0x303F), (0xFE30, 0xFE6F), (0xFF00, 0xFF0F), (0xFF1A, 0xFF20), (0xFF3B, 0xFF40), (0xFF5B, 0xFF65)],
+}
+
 
 class Words(NamedTuple):
     """The words of several texts. Text ``i`` has those from ``bounds[i]`` up to ``bounds[i + 1]``."""
@@ -36,6 +44,23 @@ def terms(texts: pa.Array) -> Words:
     return _runs(content, bounds, _is_alphanumeric(content))
 
 
+def terms_and_grams(texts: pa.Array) -> Words:
+    """As ``terms``, but a run in a script without spaces gives all its character n-grams, or itself if shorter."""
+    content, bounds = end_to_end(_lower_case(texts))
+    inside, (characters, widths) = _is_alphanumeric(content), _unspaced_characters(content)
+    inside[characters[:, None] + np.arange(3)] = False
+    words, characters, widths = _runs(content, bounds, inside), characters[widths > 0], widths[widths > 0]
+    if not len(characters):
+        return words
+    is_first = (np.diff(characters, prepend=-4) != 3) | run_starts(widths) | np.isin(characters, bounds)
+    sizes = np.diff(np.flatnonzero(is_first), append=len(characters))
+    left = np.repeat(sizes, sizes) - places_within(sizes)
+    has_gram = is_first | (left >= widths)
+    starts = np.sort(np.concatenate([words.starts, characters[has_gram]]))
+    ends = np.sort(np.concatenate([words.ends, (characters + 3 * np.minimum(left, widths))[has_gram]]))
+    return Words(_hashes(content, starts, ends - starts), np.searchsorted(starts, bounds), starts, ends)
+
+
 def located_terms(text: str) -> Words:
     """The ``terms`` of one text, with starts and ends in code points rather than bytes."""
     content, bounds = end_to_end(_lower_case(pa.array([text])))
@@ -69,6 +94,17 @@ def _is_alphanumeric(content: np.ndarray) -> np.ndarray:
     return inside
 
 
+def _unspaced_characters(content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character of ``_UNSPACED`` starts, and the width of its grams."""
+    starts = np.flatnonzero((content & 0xF0) == 0xE0)
+    code_points = (content[starts[:, None] + np.arange(3)] & [0x0F, 0x3F, 0x3F]) @ [1 << 12, 1 << 6, 1]
+    widths = np.full(len(starts), -1)
+    for width, ranges in _UNSPACED.items():
+        for first, last in ranges:
+            widths[(code_points >= first) & (code_points <= last)] = width
+    return starts[widths >= 0], widths[widths >= 0]
+
+
 def _runs(content: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
     continues = np.zeros(len(content) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]

@@ -1,4 +1,6 @@
+import random
 import re
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -6,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quaybook.llm import queries
 from quaybook.llm.decontamination import common_subsequence, find_leaks
@@ -74,6 +77,75 @@ def test_a_short_item_is_found_however_much_clean_text_is_added(spark, clean_tex
     assert leaked(find_leaks(documents(spark, texts), benchmark(spark, [(1, " ".join(item), None)]))) == {0: [1]}
 
 
+@pytest.mark.parametrize("clean_texts", [0, 100, 3000])
+def test_a_short_item_is_found_however_often_it_has_leaked(spark, clean_texts):
+    items = {1: "Who founded Quelmora?", 2: "Define zorblax", 3: "ba ke li", 4: "Vandrim"}
+    leaks = [1] * 30 + [2] * 2
+    texts = [f"{prose(at, 40)} {items[item]} ba ke li Vandrim {prose(-at, 40)}" for at, item in enumerate(leaks)]
+    texts += ["Quelmora founded who", *(f"who {prose(100 + at, 200)}" for at in range(clean_texts))]
+    searched = find_leaks(documents(spark, texts), benchmark(spark, [(*item, None) for item in items.items()]))
+
+    evidence = by_id(searched, "leaks").items()
+    found = {at: [(leak.item_id, leak.cosine, leak.has_answer) for leak in own] for at, own in evidence}
+    assert found == dict.fromkeys(range(len(texts)), []) | {at: [(item, 1, False)] for at, item in enumerate(leaks)}
+
+
+def test_items_in_scripts_without_spaces_are_found_alone_and_inside_a_sentence(spark, data_dir):
+    chinese = "一艘货船每小时航行十八海里，从甲港到乙港需要七个小时，两港相距多少海里？"
+    items = [chinese, "日本で一番高い山は何ですか", "เมืองหลวงของประเทศไทยคืออะไร", "谁建了港"]
+    texts = [*items, *(f"老师今天问我们{item}大家都不会" for item in items)]
+    texts += [chinese.replace("，", ", ").replace("十八", "二十"), f"ครูถามว่า{items[2]}แต่ไม่มีใครรู้"]
+    texts += [chinese[::-1], "货船从甲港出发了。", "日本の山は高いです", "港建了谁"]
+    planted = documents(spark, [(-1 - at, text) for at, text in enumerate(texts)])
+    corpus = spark.read.parquet(f"{data_dir}/documents.parquet").union(planted)
+    found = leaked(find_leaks(corpus, benchmark(spark, [(*item, None) for item in enumerate(items)])))
+    assert found == {-1 - at: [item] for at, item in enumerate([0, 1, 2, 3, 0, 1, 2, 3, 0, 2])}
+
+
+def natural(draw, count, weights=tuple(accumulate(1 / rank for rank in range(1, 60_001)))):
+    """Words whose frequencies fall off as a real language's do."""
+    return [f"w{rank}" for rank in draw.choices(range(len(weights)), cum_weights=weights, k=count)]
+
+
+@pytest.mark.parametrize("size", [200, 14_000])
+def test_any_benchmark_takes_four_scans_and_keeps_the_recall_of_an_exhaustive_search(spark, size):
+    draw, texts = random.Random(0), []
+    items = [natural(draw, draw.randint(10, 40)) for _ in range(size)]
+    for at, item in enumerate(items[:200] * 2):
+        reworded = [natural(draw, 1)[0] if draw.random() < at % 4 / 10 else word for word in item]
+        texts.append([*natural(draw, draw.randrange(80)), *reworded, f"answer{at % 200}", *natural(draw, 30)])
+    expected = {
+        (at, number)
+        for at, text in enumerate(texts)
+        for number, item in enumerate(items[:200])
+        if common_subsequence(item, text) >= max(8, len(item) * (0.5 if f"answer{number}" in text else 0.8))
+    }
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [" ".join(text) for text in texts])
+    sought = benchmark(spark, [(number, " ".join(item), f"answer{number}") for number, item in enumerate(items)])
+    searched = find_leaks(docs.mapInArrow(counting, docs.schema), sought, shard_bytes=1 << 19)
+    found = {(at, number) for at, numbers in leaked(searched).items() for number in numbers}
+
+    print(f"{size} items: {len(found & expected)} of {len(expected)} found")
+    assert found <= expected and len(found) >= 0.95 * len(expected)
+    assert {(at, at % 200) for at in range(0, 400, 4)} <= found
+    assert rows_read.value == 4 * len(texts)
+
+
+def test_the_query_names_the_last_of_the_items_that_are_held_equally(spark, tmp_path):
+    text = f"{ITEMS[2]} {ITEMS[1]} {edited(ITEMS[30], 0, 1)}"
+    documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
+    items = benchmark(spark, [(at, ITEMS[at], None) for at in (1, 2, 30)]).withColumn("leaks", F.lit("mine"))
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert by_id(queries.benchmark_leaks(spark, str(tmp_path)), "n_items", "item_id", "overlap") == {0: (3, 2, 1)}
+
+
 def test_an_unbroken_short_item_of_common_words_leaks_with_its_answer(spark):
     items = benchmark(spark, [(99, "ba ke li?", "forty two"), *((at, item, None) for at, item in enumerate(ITEMS))])
     distracting = [" ".join(reversed(item.split())) for item in ITEMS[:20]]
@@ -93,7 +165,7 @@ def test_randomised_directions_capture_nearly_what_the_exact_ones_do(spark):
     draw = np.random.default_rng(0)
     texts = [" ".join(draw.choice(topics[at % 6], 32)) for at in range(300)]
     words = terms(pa.array(texts))
-    space = fit_latent_space(documents(spark, texts), words, rank=6)
+    space = fit_latent_space(documents(spark, texts), documents(spark, texts), rank=6)
     passages = cut_passages(space.vocabulary.numbers(words.hashes), words.bounds)
     matrix = np.array([np.bincount(row, minlength=len(space.idf)) for row in passages.terms]) * space.idf
     assert np.sum(space.embed(passages) ** 2) > 0.85 * np.sum(np.linalg.svd(matrix).S[:6] ** 2)
