@@ -1,14 +1,18 @@
 """Finding credentials by known shapes, and by how badly they compress.
 
 A random key has nothing in common with the code around it, while a variable's name or a placeholder has. So each
-value of eight characters or more that follows a sensitive word is compressed by Zstandard, primed with a dictionary
-of the corpus's identifier words and with the value's surroundings. If it still adds nearly a byte a character, it is
-reported. A few plain words compress no better, so those count only where they are given as a password.
+string in a sensitive context (see ``secret_context``) is compressed by Zstandard, primed with a dictionary of the
+corpus's identifier words and with the string's surroundings. Its *novelty* is the bytes that it adds, over those that
+a random string of the same length and kinds of characters adds in its place. Strings near 1 are reported.
 """
 
+import random
 import re
+import string
 from collections.abc import Callable, Iterator
 from functools import partial
+from math import sqrt
+from statistics import median
 
 import pyarrow as pa
 import zstandard
@@ -16,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.llm.batches import as_strings, text_slices, with_results
+from quaybook.llm.secret_context import CUE_HINT, CUES, MIN_VALUE, candidates
 from quaybook.llm.spans import Rule, hinted, masked, rule_matches
 
-MIN_NOVELTY = 0.7
+MIN_NOVELTY = 0.6
 DICTIONARY_WORDS = 8000
 NOVEL = "novel"
 MASK = "[SECRET]"
@@ -35,25 +40,15 @@ KNOWN_SHAPES = {
     "hex": Rule(re.compile("[0-9a-f]{24,}"), bool, "[0-9a-f]{24}"),
 }
 
-# Words after which a credential may follow on the same line, and the colon before the password of an address.
-_CUE = r"(?i)passw|passphrase|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie|://[^\s/:@]{0,64}:"
-_CUES = re.compile(_CUE, re.ASCII)
-_TOKEN = re.compile(r"[A-Za-z0-9][A-Za-z0-9+/_.~-]{14,}[A-Za-z0-9]=*")
-_BEFORE_VALUE = re.compile(r"""(?:[:=(,>"'`]|(?:bearer|basic|token|\bis)\x20)\s*\Z""", re.IGNORECASE)
-_VALUE_START = re.compile(
-    r"""(?:=>|[:=]=*|[(,>]|(?:bearer|basic|token|\bis)\x20(?![:=])|\x20(?=["'`]))[\x20\t]*""", re.IGNORECASE
-)
-# A value is quoted, or else it ends at white space, a quote, a closing tag or the next field's name.
-_VALUE = re.compile(r"""(["'`])((?:\\.|(?!\1).)*+)\1|["'`]?((?:(?![;&,?(][A-Za-z_]{3,}=|</)[^\s"'`])*)""")
-_ADDRESS_PASSWORD = re.compile(r"""://[^\s/:@]*:(?![0-9]+/)((?:(?!://)[^\s"'`])+)@""")
-_PASSWORD_NAME = re.compile(r"""(?:passw(?:or)?d|passphrase|pwd)["']?\s*[:=]+>?\s*\Z""", re.IGNORECASE)
-_WORD_BREAK = re.compile(r"[\s._/\\,;:='’()\[\]{}<>-]+|\A\$|[!?]\Z|(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
-_MIN_VALUE = 8
-_CUE_REACH = 40
+# How far around a cue words are counted for the dictionary, and how much of its surroundings primes a candidate.
+_WORDS_AROUND = 40
 _CONTEXT = 256
+# Even an ordinary string cannot save much if it is short, so the bar rises by this over the root of its bytes.
+_SHORTNESS = 0.4
+_KINDS_OF_BYTES = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
 # Zstandard may pass up a few bytes' saving on the surroundings alone and take it once a value follows, which hides
-# a short value's cost. So that is measured with two endings, and the greater counts.
-_ENDINGS = (b"", bytes(range(0xF8, 0x100)))
+# a short value's cost. So that is measured with three endings, and the median counts.
+_ENDINGS = (b"", bytes(range(0xF8, 0x100)), bytes(range(0xE0, 0x100)))
 
 # Words that identifiers and placeholders are commonly made of, for corpora with little code of their own.
 _COMMON_WORDS = """
@@ -77,9 +72,9 @@ def identifier_dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> byt
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            texts = as_strings(rows["text"].take(pa.array(hinted(rows["text"], _CUE), pa.int64())))
-            cues = ((text, *cue.span()) for text in texts for cue in _CUES.finditer(text))
-            near = {text[max(0, start - _CUE_REACH) : end + _CUE_REACH] for text, start, end in cues}
+            texts = as_strings(rows["text"].take(pa.array(hinted(rows["text"], CUE_HINT), pa.int64())))
+            cues = ((text, cue.start()) for text in texts for cue in CUES.finditer(text))
+            near = {text[max(0, at - _WORDS_AROUND) : at + _WORDS_AROUND] for text, at in cues}
             yield pa.record_batch({"near": pa.array(near, pa.string())})
 
     near = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(surroundings, "near string").distinct()
@@ -94,27 +89,28 @@ def identifier_dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> byt
 def scan_secrets(docs: DataFrame, dictionary: bytes | None = None, min_novelty: float = MIN_NOVELTY) -> DataFrame:
     """Add ``secrets``, ordered by start and then kind, and ``redacted``, the text with each of them masked.
 
-    A secret's ``kind`` is one of ``KNOWN_SHAPES``, or ``novel`` if only compression found it. Its ``novelty`` is
-    the compressed bytes that it adds, per character. Spans of different kinds may overlap. A null text has no
-    secrets and stays null. The dictionary is built from ``docs`` unless one is given.
+    A secret's ``kind`` is one of ``KNOWN_SHAPES``, or ``novel`` if only its ``novelty`` gave it away. A very long
+    string needs ``min_novelty`` for that, and a shorter one more: 0.14 more at eight bytes. Spans of different kinds
+    may overlap. A null text has no secrets and stays null. The dictionary is built from ``docs`` unless one is given.
     """
     primer = identifier_dictionary(docs) if dictionary is None else dictionary
+    return with_results(docs, partial(_scan, primer=primer, min_novelty=min_novelty), _RESULT, "text", size=1 << 21)
 
-    def scan(texts: pa.Array) -> list[tuple]:
-        compress, strings, has_cue = _compressor(primer), as_strings(texts), set(hinted(texts, _CUE))
-        results = []
-        for row, (text, known) in enumerate(zip(strings, rule_matches(texts, strings, KNOWN_SHAPES))):
-            novelty = partial(_novelty, compress, text)
-            # A pattern's last group, or else its whole match, is the secret value.
-            found = [(kind, *match.span(), novelty(*match.span(match.re.groups))) for kind, match in known]
-            if row in has_cue:
-                measured = ((text[start:end], novelty(start, end)) for start, end in _candidates(text, found))
-                found += _occurrences(text, {value: cost for value, cost in measured if cost >= min_novelty})
-            redacted = masked(text, ((start, end, MASK) for _, start, end, _ in found))
-            results.append((sorted(found, key=lambda secret: secret[1]), redacted if texts[row].is_valid else None))
-        return results
 
-    return with_results(docs, scan, _RESULT, "text", size=1 << 21)
+def _scan(texts: pa.Array, primer: bytes, min_novelty: float) -> list[tuple]:
+    compress, strings, has_cue = _compressor(primer), as_strings(texts), set(hinted(texts, CUE_HINT))
+    results = []
+    for row, (text, known) in enumerate(zip(strings, rule_matches(texts, strings, KNOWN_SHAPES))):
+        novelty = partial(_novelty, compress, text)
+        # A pattern's last group, or else its whole match, is the secret value.
+        found = [(kind, *match.span(), novelty(*match.span(match.re.groups))) for kind, match in known]
+        if row in has_cue:
+            measured = ((text[start:end], novelty(start, end)) for start, end in _uncovered_candidates(text, found))
+            bars = ((value, score, min_novelty + _SHORTNESS / sqrt(len(value.encode()))) for value, score in measured)
+            found += _occurrences(text, {value: score for value, score, bar in bars if score >= bar})
+        redacted = masked(text, ((start, end, MASK) for _, start, end, _ in found))
+        results.append((sorted(found, key=lambda secret: secret[1]), redacted if texts[row].is_valid else None))
+    return results
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
@@ -122,59 +118,21 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(19, primed, write_content_size=False, write_dict_id=False).compress
 
 
-def _candidates(text: str, known: list[tuple]) -> list[tuple[int, int]]:
-    """The values and long tokens soon after a sensitive word that no known shape covers."""
+def _uncovered_candidates(text: str, known: list[tuple]) -> list[tuple[int, int]]:
     covered = bytearray(len(text))
     for _, start, end, _ in known:
         covered[start:end] = b"\1" * (end - start)
-    spans = {*_long_tokens(text), *_values(text)}
-    return sorted((start, end) for start, end in spans if end - start >= _MIN_VALUE and not all(covered[start:end]))
-
-
-def _long_tokens(text: str) -> Iterator[tuple[int, int]]:
-    """Long tokens in the place of a value. They are measured alone too, as the rest of a value may be ordinary."""
-    for start, end in map(re.Match.span, _TOKEN.finditer(text)):
-        line_before = _line_before(text, start)
-        if _CUES.search(line_before) and _BEFORE_VALUE.search(line_before):
-            yield start, end
-
-
-def _values(text: str) -> Iterator[tuple[int, int]]:
-    """Whole values, whatever their characters, without their quotes or the punctuation that follows them."""
-    in_address = bytearray(len(text) + 1)
-    for address in _ADDRESS_PASSWORD.finditer(text):
-        in_address[address.start() : address.end()] = b"\1" * len(address[0])
-        yield address.span(1)
-    done = 0
-    for start in map(re.Match.end, _VALUE_START.finditer(text)):
-        if start < done or in_address[start] or not _CUES.search(line_before := _line_before(text, start)):
-            continue
-        match = _VALUE.match(text, start)
-        value, start = (match[2], match.start(2)) if match[1] else (match[3].rstrip(".,;:)]}>"), match.start(3))
-        # A quoted value, such as a connection string, may hold further ones.
-        done = start if match[1] else match.end()
-        if "://" not in value and (_PASSWORD_NAME.search(line_before) or not _is_plain(value)):
-            yield start, start + len(value)
-
-
-def _line_before(text: str, start: int) -> str:
-    return text[max(0, start - _CUE_REACH) : start].rpartition("\n")[2]
-
-
-def _is_plain(value: str) -> bool:
-    """Whether a value is just words and numbers, as prose, names and dates are."""
-    words = [part for part in _WORD_BREAK.split(value) if part and not part.isdigit()]
-    return all(word.isalpha() and word in (word.lower(), word.title(), word.upper()) for word in words)
+    return sorted((start, end) for start, end in candidates(text) if not all(covered[start:end]))
 
 
 def _occurrences(text: str, novel: dict[str, float]) -> list[tuple]:
     """Every place of the novel values, also where no sensitive word comes before them, but not within one another."""
     lengths: dict[str, set[int]] = {}
     for value in novel:
-        lengths.setdefault(value[:_MIN_VALUE], set()).add(len(value))
+        lengths.setdefault(value[:MIN_VALUE], set()).add(len(value))
     found, done = [], 0
     for start in range(len(text) if novel else 0):
-        if (opening := text[start : start + _MIN_VALUE]) in lengths:
+        if (opening := text[start : start + MIN_VALUE]) in lengths:
             here = (text[start : start + length] for length in lengths[opening])
             value = max(filter(novel.__contains__, here), key=len, default="")
             if value and start + len(value) > done:
@@ -190,5 +148,16 @@ def _novelty(compress: Callable[[bytes], bytes], text: str, start: int, end: int
     before = text[max(0, start - reach) : start].replace(candidate, "")[-_CONTEXT:]
     after = text[end : end + reach].replace(candidate, "")[:_CONTEXT]
     around = f"{after}\n{before}".encode()
-    costs = (len(compress(around + candidate.encode() + last)) - len(compress(around + last)) for last in _ENDINGS)
-    return max(costs) / len(candidate)
+    without = {ending: len(compress(around + ending)) for ending in _ENDINGS}
+
+    def added_bytes(value: bytes) -> int:
+        return max(1, median(len(compress(around + value + ending)) - size for ending, size in without.items()))
+
+    return added_bytes(candidate.encode()) / added_bytes(_random_like(candidate))
+
+
+def _random_like(value: str) -> bytes:
+    """As many random bytes, each a small letter, capital, digit or other as the value's own is. Hex stays hex."""
+    draw, is_hex = random.Random(value), not re.search("[g-zG-Z]", value)
+    kinds = {ord(each): kind[: 6 if is_hex and kind.isalpha() else None] for kind in _KINDS_OF_BYTES for each in kind}
+    return "".join(draw.choice(kinds.get(byte, string.punctuation)) for byte in value.encode()).encode()
