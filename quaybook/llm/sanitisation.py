@@ -4,7 +4,7 @@ The *protected entities* are the e-mail addresses, IP addresses, card numbers an
 any names that the caller adds. Masking them is not enough if a nickname or a street goes wherever they go. So,
 after Sánchez and Batet ("C-sanitized", 2016), a term's *disclosure* of an entity is their pointwise mutual
 information over the entity's information content: 0 if they are independent, 1 if the term occurs only beside it.
-All probabilities are shares of the corpus's documents.
+All probabilities are shares of the corpus's documents; ``disclosure`` counts them and rules out chance.
 """
 
 import re
@@ -13,19 +13,18 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.llm.batches import as_strings, sorted_distinct, text_slices, with_results
+from quaybook.llm.disclosure import Evidence, disclosures, near_copy_groups, seen_often, sketch
 from quaybook.llm.spans import Rule, masked, rule_matches
 from quaybook.llm.tables import attach, identity, keyed_texts, store, unused_name
-from quaybook.llm.words import located_terms, scramble, terms
+from quaybook.llm.words import located_terms, terms
 from quaybook.relational.frames import lookup
 
 GENERALISED, REMOVED = "generalised", "removed"
 MAX_BROADCAST_TERMS = 500_000
-# From this Jaccard similarity of their pairs of neighbouring terms on, two documents are versions of one text.
-NEAR_COPY = 0.5
 
 _RESULT = "personal_data array<struct<kind: string, start: long, end: long, disclosure: double>>, sanitised string"
 
@@ -58,8 +57,10 @@ class Policy:
     """What is protected, and how much a term may disclose.
 
     A term co-occurs with an entity anywhere in a document, and must do so in ``min_contexts`` unrelated documents,
-    so that copies and near copies of one text prove nothing. From ``generalise_at`` on, it is replaced by its entry
-    in ``broader`` (by lower-case term), or else by its class: number, name or term. From ``remove_at`` on it goes.
+    so that copies and near copies of one text prove nothing. It needs more the commoner the entity is: the chance
+    that any unrelated term is taken to disclose an entity stays below ``significance``. From ``generalise_at`` on, a
+    term is replaced by its entry in ``broader`` (by lower-case term), or else by its class: number, name or term. From
+    ``remove_at`` on it goes.
     """
 
     names: tuple[str, ...] = ()
@@ -67,6 +68,7 @@ class Policy:
     min_contexts: int = 3
     generalise_at: float = 0.9
     remove_at: float = 0.99
+    significance: float = 0.01
 
     def rules(self) -> dict[str, Rule]:
         """The known shapes, and the kind ``name`` for whole-word occurrences of the names in any case."""
@@ -77,35 +79,21 @@ class Policy:
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each ``term``, as a hash, whose greatest ``disclosure`` of any entity reaches the policy's lower threshold."""
-    holders = store(_holders(docs, policy))
-    of_entity = holders.select(F.explode("entities").alias("entity")).groupBy("entity")
-    of_entity = of_entity.agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= policy.min_contexts)
+    holders, needed = store(_holders(docs, policy)), policy.min_contexts
     mentions = holders.select("context", F.explode("entities").alias("entity"))
     mentions = mentions.groupBy("context", "entity").agg(F.count("*").alias("copies"))
-    mentions = store(lookup(mentions, of_entity, ["entity"], "inner"))
+    mentions = store(seen_often(mentions, "entity", "context", needed))
     texts = lookup(holders, mentions.select("context"), ["context"], "left_semi").select("context", "text").distinct()
     contexts = store(_worded(texts, policy))
-    held = contexts.select("context", F.explode("terms").alias("term"))
-    held = lookup(held, store(_document_counts(docs, held.select("term").distinct())), ["term"], "inner")
+    mentions = store(seen_often(lookup(mentions, near_copy_groups(contexts), ["context"]), "entity", "group", needed))
+    if mentions.isEmpty():
+        return docs.sparkSession.range(0).selectExpr("id AS term", "0D AS disclosure")
 
-    # One more than the documents, so that an entity that is in all of them still has some information.
-    entity_share = F.col("with_entity") / (docs.count() + 1)
-    threshold = min(policy.generalise_at, policy.remove_at)
-
-    def disclosure(together: Column) -> Column:
-        return F.round(F.log(together / F.col("with_term") / entity_share) / -F.log(entity_share), 6)
-
-    # No pair is in more documents than its rarer side, so this drops only those that cannot reach the threshold.
-    beside = mentions.join(held.where(F.col("with_term") >= policy.min_contexts), "context")
-    beside = beside.where(disclosure(F.least("with_entity", "with_term")) >= threshold)
-    pairs = beside.groupBy("entity", "term", "with_entity", "with_term").agg(
-        disclosure(F.sum("copies")).alias("disclosure"), F.count("*").alias("texts")
-    )
-    strong = pairs.where((F.col("disclosure") >= threshold) & (F.col("texts") >= policy.min_contexts))
-    strong = strong.select("entity", "term", "disclosure")
-    sightings = lookup(beside.select("entity", "term", "context"), strong, ["entity", "term"], "inner")
-    proven = _in_unrelated_contexts(sightings, contexts.select("context", "wording"), policy.min_contexts)
-    return proven.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    held = contexts.join(mentions.drop("entity").distinct(), "context")
+    held = held.select("context", "group", "copies", F.explode("terms").alias("term"))
+    held = store(seen_often(held, "term", "group", needed))
+    evidence = Evidence(docs.count(), min(policy.generalise_at, policy.remove_at), needed, policy.significance)
+    return disclosures(mentions, held, store(_document_counts(docs, held.select("term").distinct())), evidence)
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -159,37 +147,15 @@ def _holders(docs: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _worded(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Replace ``text`` by two sets: its ``terms`` outside entities, and its ``wording``, all neighbouring pairs."""
+    """Replace ``text`` by the set of its ``terms`` outside entities, and the ``sketch`` of all its wording."""
     rules = policy.rules()
 
     def describe(some: pa.Array) -> list[tuple]:
         strings, words = as_strings(some), terms(some)
         rows = zip(strings, rule_matches(some, strings, rules), np.split(words.hashes, words.bounds[1:-1]))
-        sets = ((_other_terms(text, known)[0], scramble(run[:-1]) + run[1:]) for text, known, run in rows)
-        return [(sorted_distinct(own), sorted_distinct(pairs.view(np.int64))) for own, pairs in sets]
-
-    return with_results(texts, describe, "terms array<long>, wording array<long>", "text").drop("text")
+        return [(sorted_distinct(_other_terms(text, known)[0]), sketch(run)) for text, known, run in rows]
 
-
-def _in_unrelated_contexts(sightings: DataFrame, contexts: DataFrame, needed: int) -> DataFrame:
-    """Some sightings of each ``entity`` and ``term`` that meet in ``needed`` groups of near copies, and no others.
-
-    A pair's smallest ``context`` leads a group, which is set aside: all with nearly the leader's ``wording``. What is
-    left after one group less than needed is a further group. So a crowd is never compared pair by pair.
-    """
-    leading = contexts.select(F.col("context").alias("leader"), F.col("wording").alias("leading"))
-    shared = F.size(F.array_intersect("wording", "leading"))
-    is_unrelated = shared * (1 + NEAR_COPY) < NEAR_COPY * (F.size("wording") + F.size("leading"))
-    for _ in range(needed - 1):
-        sightings = store(sightings)
-        if sightings.isEmpty():
-            break
-        leaders = sightings.groupBy("entity", "term").agg(F.min("context").alias("leader"))
-        led = lookup(sightings, leaders, ["entity", "term"], "inner").where("context <> leader")
-        compared = lookup(led.select("context", "leader").distinct(), contexts, ["context"])
-        unrelated = lookup(compared, leading, ["leader"]).where(is_unrelated).select("context", "leader")
-        sightings = lookup(led, unrelated, ["context", "leader"], "left_semi").drop("leader")
-    return sightings
+    return with_results(texts, describe, "terms array<long>, sketch array<int>", "text").drop("text")
 
 
 def _document_counts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -224,7 +190,8 @@ def _term_sets(texts: pa.Array) -> list[np.ndarray]:
 
 def _among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     wanted = store(wanted)
-    return rows.join(_broadcast_if_small(wanted, wanted.count()), "term")
+    entries = wanted.count()
+    return (rows if entries else rows.limit(0)).join(_broadcast_if_small(wanted, entries), "term")
 
 
 def _broadcast_if_small(table: DataFrame, entries: int) -> DataFrame:

@@ -1,12 +1,13 @@
 import random
 import re
+from collections import Counter
 from hashlib import sha256
 from math import log
 
 import pyarrow.parquet as pq
 import pytest
 
-from quaybook.llm import queries, sanitisation
+from quaybook.llm import disclosure, queries, sanitisation
 from quaybook.llm.sanitisation import KNOWN_SHAPES, Policy, sanitise
 from tests.llm.support import by_id, documents, prose
 
@@ -78,12 +79,13 @@ def test_a_term_discloses_an_entity_with_thousands_of_unrelated_mentions(spark):
         return " ".join([*ordinary[:9], middle, *ordinary[9:]])
 
     nicknamed = [around(at, "Zizzo ann@example.org") for at in range(20)]
-    just_enough = [around(20 + at, "Quenby ann@example.org") for at in range(3)]
+    # Beside an address that half of all documents have, three sightings are a coincidence of one in eight.
+    by_chance = [around(20 + at, "Quenby ann@example.org") for at in range(3)]
     two_texts = [around(30 + at % 2, f"Fenwick ann@example.org v{at}") for at in range(40)]
     others = [around(100 + at, "ann@example.org" if at % 2 else "nobody") for at in range(10_000)]
-    found = by_id(sanitise(documents(spark, nicknamed + just_enough + two_texts + others)), "personal_data")
+    found = by_id(sanitise(documents(spark, nicknamed + by_chance + two_texts + others)), "personal_data")
     added = [(at, span.kind, span.disclosure) for at, spans in found.items() for span in spans if span.kind != "email"]
-    assert sorted(added) == [(at, "removed", 1.0) for at in range(23)]
+    assert sorted(added) == [(at, "removed", 1.0) for at in range(20)]
 
 
 def test_a_term_discloses_an_entity_from_anywhere_in_the_document(spark):
@@ -95,6 +97,55 @@ def test_a_term_discloses_an_entity_from_anywhere_in_the_document(spark):
     assert sorted(added) == [(at, "removed", 0, 5, 1.0) for at in range(5)]
 
 
+@pytest.mark.parametrize("has_footer", ["true", "doc_id % 2 = 0", "lang = 'en'"])
+def test_the_query_removes_a_nickname_but_no_word_for_a_shared_footer(spark, data_dir, tmp_path, has_footer):
+    footer = f"IF({has_footer}, ' - info@example.org', '')"
+    samples = spark.read.parquet(f"{data_dir}/documents.parquet").selectExpr("doc_id", f"text || {footer} AS text")
+    letters = documents(spark, [(-at, f"Zizzo {prose(at, 50)} ann@example.org") for at in (1, 2, 3)])
+    samples.union(letters.select("doc_id", "text")).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = by_id(queries.personal_data_findings(spark, str(tmp_path)), "spans")
+    added = [(at, span) for at, spans in found.items() for span in re.findall("(?:removed|generalised)[^,]*", spans)]
+    assert sorted(added) == [(-at, "removed:0:5") for at in (3, 2, 1)]
+
+
+def test_disclosures_equal_a_count_of_all_pairs(spark):
+    draw, people, held = random.Random(0), range(40), []
+    for _ in range(400):
+        present = draw.sample(people, draw.choice([0, 0, 1, 2, 12]))
+        hints = {f"hint{n}x{k}" for n in people for k in range(4) if draw.random() < (0.9 if n in present else k / 200)}
+        held.append(({f"p{n}@example.org" for n in present}, hints | {f"twin{hint}" for hint in hints if "x0" in hint}))
+    texts = [" ".join([*sorted(entities), prose(at, 300), *sorted(own)]) for at, (entities, own) in enumerate(held)]
+    alone = Counter(each for entities, own in held for each in entities | own)
+    expected = {}
+    for (entity, term), both in Counter((e, t) for entities, own in held for e in entities for t in own).items():
+        share = alone[entity] / (len(texts) + 1)
+        if (value := log(both / alone[term] / share) / -log(share)) >= 0.9:
+            expected[term] = max(value, expected.get(term, 0))
+
+    found = by_id(sanitise(documents(spark, texts)), "personal_data")
+    spans = [(texts[at][span.start : span.end], span) for at, own in found.items() for span in own]
+    assert {term: span.disclosure for term, span in spans if span.kind != "email"} == pytest.approx(expected, abs=1e-6)
+    assert 150 < len(expected) < 200
+
+
+@pytest.mark.parametrize("pages, listed", [(3, 1.0), (40, 0.3)])
+def test_the_pairs_of_contact_lists_grow_with_their_entries_and_no_faster(spark, monkeypatch, pages, listed):
+    pairs, sound = [], disclosure.candidate_pairs
+    monkeypatch.setattr(disclosure, "candidate_pairs", lambda *given: pairs.append(sound(*given)) or pairs[-1])
+    for entries in (500, 2000):
+        chosen = (random.Random(page).sample(range(entries), int(listed * entries)) for page in range(pages))
+        entry = "name{0} on{1} 10.0.{2}.{3} at{1}".format
+        lists = [" ".join(entry(n, page, *divmod(n, 250)) for n in each) for page, each in enumerate(chosen)]
+        docs = documents(spark, lists + [prose(at, 5) for at in range(1000)])
+        found = sanitisation.disclosing_terms(docs).count()
+        # A name on few of the lists could share them with its address by chance, so not all are proven.
+        assert 0.7 * entries <= found <= entries
+    small, large = (each.count() for each in pairs)
+    print(f"{pages} lists: {small} and {large} candidate rows")
+    assert large <= 6 * small and large < 10 * 2000
+
+
 def test_query_counts_and_digests_the_plain_matches(spark, data_dir):
     columns = [*(f"n_{kind}" for kind in KNOWN_SHAPES), "base_sha256", "spans"]
     found = by_id(queries.personal_data_findings(spark, data_dir), *columns)
