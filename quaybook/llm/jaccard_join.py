@@ -7,6 +7,7 @@
    Nodes that are similar enough are certain to share a signature.
 3. The nodes that share a signature gather around the smallest of them, and each such neighbourhood is verified
    in tiles of bounded size. No candidate pair is ever a row.
+4. A crowd whose members resemble a template too little to link outright is first split further; see ``crowds``.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -29,6 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from quaybook.errors import ConfigError
 from quaybook.llm.batches import bounds_of, slices, sorted_distinct
 from quaybook.llm.counting import Levels, map_with_frequencies
+from quaybook.llm.crowds import split_crowds
 from quaybook.llm.tables import attach, identity, keyed_texts, store
 from quaybook.llm.words import scramble, spaced_words
 from quaybook.relational.components import component_roots
@@ -156,7 +158,7 @@ class JaccardJoin:
 
         A neighbourhood that fits one small tile is settled there. In a larger one, a crowd, every member is first
         verified in two random tiles, which joins up its near copies in linear time. Only the members left outside
-        its largest component must then be compared with all the others.
+        its largest component can have further links. A few such are compared with all; many have their crowd split.
         """
         fill = F.greatest(F.sum("weight") / self._tile_shingles, F.count("*") / _SMALL_TILE)
         loads = self._members.groupBy("leader").agg(F.when(fill > 1, F.ceil(2 * fill)).otherwise(1).alias("tiles"))
@@ -169,13 +171,17 @@ class JaccardJoin:
         sizes = crowds.groupBy("leader", "root").count()
         largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
         merged = lookup(crowds, largest, ["leader"]).select(
-            F.col("main").alias("leader"), "node", "weight", (F.col("root") == F.col("main")).alias("is_settled")
+            F.col("main").alias("leader"), "node", "weight", "root", F.expr("root = main AS is_settled")
         )
         merged = self._store_ids(merged.distinct())
         if merged.where("NOT is_settled").isEmpty():
             return roots
-        further = self._verified(self._tile_pairs(merged), _spanning_stars)
-        return component_roots(further.union(roots.toDF("a", "b")), self._store_ids)
+        links, rest = roots.toDF("a", "b"), merged.drop("root")
+        loose = merged.where("NOT is_settled").groupBy("leader").count().where(F.col("count") > _SMALL_TILE)
+        if not loose.isEmpty():
+            found, parts = split_crowds(lookup(merged, loose, ["leader"], "left_semi"), self._nodes, self._threshold)
+            links, rest = links.union(found), self._store_ids(lookup(rest, loose, ["leader"], "left_anti").union(parts))
+        return component_roots(self._verified(self._tile_pairs(rest), _spanning_stars).union(links), self._store_ids)
 
     def _tile_pairs(self, members: DataFrame) -> DataFrame:
         """Tiles in which every two members of a neighbourhood meet, unless both are settled.

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quaybook.errors import ConfigError
-from quaybook.llm import queries
+from quaybook.llm import crowds, queries
 from quaybook.llm.jaccard_join import JaccardJoin, signatures
 from tests.llm.support import by_id, documents, edited, prose
 
@@ -88,6 +88,43 @@ def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     assert components == Counter({(7, 7): 3, (None, 7): 1, (9, 7): 1, (None, None): 1, (1, 1): 1, (2, 2): 1})
 
 
+def templated(count, changes=3):
+    """Pages of 200 words that each differ from their template in a few words of their own."""
+    draw = random.Random(0)
+    places = enumerate(draw.sample(range(200), changes) for _ in range(count))
+    return [" ".join(f"own{page}x{at}" if at in own else f"word{at}" for at in range(200)) for page, own in places]
+
+
+@pytest.mark.parametrize("width, percent, changes", [(3, 90, 3), (5, 80, 4)])
+def test_a_templated_crowd_just_under_the_threshold_loses_no_link(spark, monkeypatch, width, percent, changes):
+    monkeypatch.setattr(crowds, "SMALL_PART", 4)
+    texts = templated(400, changes) + [edited(templated(1, 0)[0], seed, changes + seed % 2) for seed in range(250)]
+    texts += [edited(text, seed, 1 + seed % 4) for seed, text in enumerate(texts[::5])] + texts[:20]
+    expected, links = brute_force(dict(enumerate(texts)), width, percent)
+
+    found = JaccardJoin(documents(spark, texts), width, percent / 100).components()
+    assert by_id(found, "n_shingles", "component_id") == expected
+    assert len(links) > 100 and len(set(expected.values())) > 200
+
+
+def test_the_pairs_compared_in_a_templated_crowd_grow_about_as_it_does(spark, monkeypatch):
+    compared, verified, within = Counter(), JaccardJoin._verified, crowds._links_within
+
+    def count_pairs(members, *part):
+        compared[size] += members.groupBy(*part).count().selectExpr("sum(count * (count - 1) / 2)").first()[0] or 0
+
+    def counted_tiles(join, members, report):
+        count_pairs(members.selectExpr("leader", "explode(tiles) AS tile"), "leader", "tile")
+        return verified(join, members, report)
+
+    monkeypatch.setattr(JaccardJoin, "_verified", counted_tiles)
+    monkeypatch.setattr(crowds, "_links_within", lambda rows, unit: count_pairs(rows, "leader") or within(rows, unit))
+    for size in (2000, 8000):
+        JaccardJoin(documents(spark, templated(size)), 3, 0.9).components()
+    print(dict(compared))
+    assert compared[8000] < 6 * compared[2000] and compared[8000] < 0.1 * 8000**2 / 2
+
+
 def test_a_threshold_of_nothing_is_refused(spark):
     with pytest.raises(ConfigError):
         JaccardJoin(documents(spark, ["a"]), threshold=0)
