@@ -1,6 +1,7 @@
 """Cutting one page into blocks of visible text, each with the element that holds it."""
 
 import re
+from collections.abc import Callable
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -15,42 +16,54 @@ _INLINE = {
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}, "body": {"head"}}
 
-# Tags, roles and words of class names that tell a page's furniture from its article.
-_FURNITURE = {
-    *"""ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer form gdpr
-    header login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
-}
-_ARTICLE = {*"article articlebody content entry main post prose story".split()}
+# The tags and roles that HTML has for a page's furniture.
+_FURNITURE_TAGS = {*"aside dialog footer form header menu nav".split()}
+_FURNITURE_ROLES = {*"alert banner complementary contentinfo dialog menu menubar navigation search toolbar".split()}
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_STEM_LETTERS = 6
 # Beyond any code point, and possibly beyond the digits that Python will convert.
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{64,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Element(NamedTuple):
-    """A block-level element. ``parent`` is a position in the page's list of elements, where the root is 0."""
+    """An element that holds blocks. ``parent`` is a position in the page's list of elements, where the root is 0.
+
+    ``names`` are the ``stems`` of its class, id and item property. It ``is_furniture`` by tag or role, or if hidden.
+    """
 
     tag: str
     parent: int
     classes: str = ""
+    names: frozenset[str] = frozenset()
     is_furniture: bool = False
-    is_article: bool = False
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags or line breaks, with references decoded and white space made single spaces."""
+    """Text between two block-level tags or line breaks, with references decoded and white space made single spaces.
+
+    If it only goes on from the block before, across an inline element, ``glue`` is what stands between the two.
+    """
 
     text: str
     element: int
     link_share: float
+    glue: str | None = None
+
+
+def stems(names: str) -> frozenset[str]:
+    """The first letters of the words in some class names, so that 'comments' and 'commentaire' count as one."""
+    return frozenset(word[:_STEM_LETTERS].lower() for word in _NAME_WORDS.findall(names))
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """The elements and blocks of a page, in page order. Unclosed and stray tags are tolerated."""
-    reader = _BlockReader()
+def read_blocks(
+    html: str, sets_apart: Callable[[frozenset[str]], bool] = lambda names: False
+) -> tuple[list[Element], list[Block]]:
+    """The elements and blocks of a page, in page order. Unclosed and stray tags are tolerated.
+
+    Outside code, an inline element gets blocks of its own if ``sets_apart`` says so of its names.
+    """
+    reader = _BlockReader(sets_apart)
     reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_block()
@@ -58,16 +71,18 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
 
 
 class _BlockReader(HTMLParser):
-    def __init__(self):
+    def __init__(self, sets_apart: Callable[[frozenset[str]], bool]):
         super().__init__()
-        self.elements, self.blocks = [Element("", 0)], []
+        self.elements, self.blocks, self._sets_apart = [Element("", 0)], [], sets_apart
         self._current, self._open_counts = 0, {}
-        self._parts, self._linked, self._in_link = [], 0, False
+        self._parts, self._linked, self._in_link, self._glue = [], 0, False, None
         self._unseen_tag, self._unseen_depth = None, 0
+        # For each inline tag, whether each of its open elements was set apart.
+        self._inline: dict[str, list[bool]] = {tag: [] for tag in _INLINE}
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        values = dict(attrs)
-        is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style") or "") is not None
+        values = {name: value or "" for name, value in attrs}
+        is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
         if self._unseen_depth:
             self._unseen_depth += tag == self._unseen_tag
         elif tag in _VOID:
@@ -75,20 +90,18 @@ class _BlockReader(HTMLParser):
                 self.end_block()
         elif tag in _UNSEEN or (is_hidden and tag in _INLINE):
             self._unseen_tag, self._unseen_depth = tag, 1
-        elif tag in _INLINE:
-            self._in_link |= tag == "a" and "href" in values
         else:
             self._open(tag, values, is_hidden)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen_depth:
             self._unseen_depth -= tag == self._unseen_tag
-        elif tag == "a":
-            self._in_link = False
-        elif tag not in _INLINE and tag not in _VOID:
-            self.end_block()
-            while self._open_counts.get(tag) and self._close() != tag:
-                continue
+        elif tag not in _VOID:
+            self._in_link &= tag != "a"
+            if tag not in _INLINE or (self._inline[tag] and self._inline[tag].pop()):
+                self.end_block(is_inline=tag in _INLINE)
+                while self._open_counts.get(tag) and self._close() != tag:
+                    continue
 
     def handle_data(self, data: str) -> None:
         if not self._unseen_depth:
@@ -99,19 +112,31 @@ class _BlockReader(HTMLParser):
         """Skip ``<![...>`` as browsers do; the base class raises on sections that it does not know."""
         return self.parse_bogus_comment(i, report)
 
-    def end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, self._current, min(1.0, self._linked / len(text))))
-        self._parts, self._linked = [], 0
-
-    def _open(self, tag: str, values: dict[str, str | None], is_hidden: bool) -> None:
-        self.end_block()
-        while (open_tag := self.elements[self._current].tag) == "p" or open_tag in _ENDS.get(tag, ()):
+    def end_block(self, is_inline: bool = False) -> None:
+        written = "".join(self._parts)
+        glue = " " if self._glue is not None and written[:1].isspace() else self._glue
+        if text := " ".join(written.split()):
+            self.blocks.append(Block(text, self._current, min(1.0, self._linked / len(text)), glue))
+            glue = " " if written[-1].isspace() else ""
+        self._parts, self._linked, self._glue = [], 0, glue if is_inline else None
+
+    def _open(self, tag: str, values: dict[str, str], is_hidden: bool) -> None:
+        is_named = values and tag not in ("html", "body")
+        names = stems(" ".join(values.get(name, "") for name in ("class", "id", "itemprop")) if is_named else "")
+        if tag in _INLINE:
+            self._in_link |= tag == "a" and "href" in values
+            in_code = self._inline["code"] or self._open_counts.get("pre")
+            self._inline[tag].append(bool(names) and not in_code and self._sets_apart(names))
+            if not self._inline[tag][-1]:
+                return
+        self.end_block(is_inline=tag in _INLINE)
+        ended = () if tag in _INLINE else ("p", *_ENDS.get(tag, ()))
+        while self.elements[self._current].tag in ended:
             self._close()
-        names = " ".join(values.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = {tag} if tag in ("html", "body") else {tag, *map(str.lower, _NAME_WORDS.findall(names))}
-        is_furniture, is_article = is_hidden or bool(words & _FURNITURE), bool(words & _ARTICLE)
-        self.elements.append(Element(tag, self._current, values.get("class") or "", is_furniture, is_article))
+        # The header of an article or a section holds its title, not the site's.
+        is_title = tag == "header" and (self._open_counts.get("article") or self._open_counts.get("section"))
+        is_furniture = is_hidden or (tag in _FURNITURE_TAGS and not is_title) or values.get("role") in _FURNITURE_ROLES
+        self.elements.append(Element(tag, self._current, values.get("class", ""), names, is_furniture))
         self._current = len(self.elements) - 1
         self._open_counts[tag] = self._open_counts.get(tag, 0) + 1
 

@@ -1,72 +1,152 @@
 """Extracting the main text of web pages by minimum-cut labelling.
 
 Each block of a page is a node. A logistic classifier gives the log-odds that it is content, from the look of its
-text and from where it stands; positive odds are its capacity from the source, negative ones its capacity to the
-sink. Edges between blocks that follow each other, or are near in the element tree, make it costly to part them.
-The maximum flow then finds the cheapest labelling: a short heading stays with its paragraphs, and a long notice
-goes with its menu.
+text, from where it stands and from the words in its elements' class names. Positive odds are its capacity from the
+source, negative ones its capacity to the sink. Edges between blocks that follow each other, or are near in the
+element tree, make it costly to part them. The maximum flow then finds the cheapest labelling: a short heading stays
+with its paragraphs, and a long notice goes with its menu.
 """
 
-from collections.abc import Iterator
-from math import log1p
-from operator import mul
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+from math import exp, sumprod
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from quaybook.llm.batches import as_strings, with_results
-from quaybook.llm.html_blocks import Block, Element, read_blocks
-from quaybook.llm.html_layout import Place, containers, places
+from quaybook.llm.html_blocks import read_blocks, stems
+from quaybook.llm.html_layout import SUSPECT_ODDS, Features, Layout
 from quaybook.llm.logistic import fit_logistic
 from quaybook.llm.min_cut import source_side
 from quaybook.llm.tables import bounded_sample, store, uniform
 
-# Log-odds of content: a constant, then per log of a block's words, a closing full stop, and its share of link text.
-TEXT_WEIGHTS = (-3.0, 1.2, 0.7, -3.5)
 SAMPLE_PAGES = 1000
-SAMPLE_BLOCKS_PER_CLASS = 10_000
-
-# Log-odds of content by a block's place, and the most that its wording and its links can say against them.
-_PLACE_ODDS = {Place.FURNITURE: -8.0, Place.ELSEWHERE: -3.5, Place.UNKNOWN: 1.0, Place.BODY: 3.0}
-_MAX_WORDING_ODDS, _MAX_LINK_ODDS = 2.5, 3.5
+SAMPLE_BLOCKS_PER_CLASS = 5000
+LEARNED_NAMES = 300
+
+# The log-odds of content that fitting starts from: for each feature, and for words that class names often have.
+PRIOR_WEIGHTS = Features(
+    constant=-2.0,
+    log_words=1.2,
+    ends_sentence=0.7,
+    link_share=-3.5,
+    is_heading=1.5,
+    is_headline=6.0,
+    in_body=2.0,
+    outside_body=-4.5,
+    in_furniture=-10.0,
+    in_titled_section=4.0,
+    in_signed_record=-6.0,
+    in_box_of_its_own=-1.5,
+)
+_PRIOR_WORDS = {
+    -11.0: "comment disqus replies reply respond",
+    -7.5: """ad ads adsbygoogle advert breadcrumb consent cookie footer gdpr masthead menu menubar modal nav navbar
+        navigation newsletter pager pagination popup promo sidebar signup sponsor subscribe toolbar topbar""",
+    -4.5: """alert aside banner copyright dialog discussion form header login notice recommended related search share
+        sharing social widget""",
+    1.0: "article content entry main post prose story",
+}
+PRIOR_NAMES = {stem: odds for odds, words in _PRIOR_WORDS.items() for stem in sorted(stems(words))}
+
+# All of a block's names together say no more than this against it or for it.
+_NAME_BOUNDS = (-11.0, 1.0)
+# How firmly the weights are held to their priors, and how much more freely those of names may move.
+_PRIOR_STRENGTH, _NAME_FREEDOM = 50, 20
+# A text beside this many different articles belongs to a template.
+_TEMPLATE_ARTICLES = 3
 # The costs of parting consecutive blocks, and blocks that are near in the element tree.
 _ADJACENT, _SAME_CONTAINER, _SIBLING_CONTAINERS = 0.2, 1.5, 0.3
-_ACROSS_PLACES = 0.1
+# Where the markup itself changes, a boundary is to be expected: these log-odds divide the cost of one by e.
+_CONTRAST_ODDS = 2.5
+_MARKUP = slice(Features._fields.index("in_body"), None)
 _CAPACITY_UNITS = 100
 
-
-def fit_text_weights(
-    pages: DataFrame, sample_pages: int = SAMPLE_PAGES, blocks_per_class: int = SAMPLE_BLOCKS_PER_CLASS
-) -> tuple[float, ...]:
-    """Adapt ``TEXT_WEIGHTS`` to a crawl, from the blocks whose markup says whether they are content.
-
-    The sample is bounded: at most twice ``blocks_per_class`` blocks, out of about ``sample_pages`` pages. Without
-    such blocks the weights stay as they are. Links within an article may be either, so they teach nothing.
+_EXAMPLES = """blocks array<struct<
+    text: string, is_content: boolean, features: array<double>, names: array<struct<stem: string, strength: double>>
+>>, article string"""
+
+
+@dataclass(frozen=True)
+class BlockClassifier:
+    """The log-odds of content for each of a block's features, and for the stems of words in class names."""
+
+    weights: Features = PRIOR_WEIGHTS
+    names: Mapping[str, float] = field(default_factory=PRIOR_NAMES.copy)
+
+    def layout(self, html: str) -> Layout:
+        """A page's blocks. An inline element with a suspect name is judged apart from the text around it."""
+        return Layout(*read_blocks(html, lambda names: self._name_odds(names) < SUSPECT_ODDS), self._name_odds)
+
+    def labels(self, page: Layout) -> list[bool]:
+        """Whether each block is content, by the minimum cut."""
+        gains, markup = [], []
+        for features, names in page.described(self.names):
+            by_name = self._name_odds(names, names.values())
+            gains.append(round(_CAPACITY_UNITS * (sumprod(self.weights, features) + by_name)))
+            markup.append(sumprod(self.weights[_MARKUP], features[_MARKUP]) + by_name)
+        edges = (
+            (left, right, round(_CAPACITY_UNITS * cost * exp(-abs(markup[left] - markup[right]) / _CONTRAST_ODDS)))
+            for left, right, cost in _smoothness(page)
+        )
+        return source_side(gains, edges)
+
+    def main_text(self, html: str, separator: str = " ") -> str:
+        """The content blocks of one page, in page order."""
+        page, parts, gap = self.layout(html), [], None
+        for block, is_content in zip(page.blocks, self.labels(page)):
+            gap = None if None in (gap, block.glue) else gap or block.glue
+            if is_content:
+                parts += [separator if gap is None else gap, block.text]
+                gap = ""
+        return "".join(parts[1:])
+
+    def _name_odds(self, names: Iterable[str], strengths: Iterable[float] | None = None) -> float:
+        odds = [self.names.get(name, 0.0) for name in names]
+        total = sum(odds) if strengths is None else sumprod(odds, strengths)
+        return min(max(total, _NAME_BOUNDS[0]), _NAME_BOUNDS[1])
+
+
+def fit_block_classifier(
+    pages: DataFrame,
+    sample_pages: int = SAMPLE_PAGES,
+    blocks_per_class: int = SAMPLE_BLOCKS_PER_CLASS,
+    learned_names: int = LEARNED_NAMES,
+) -> BlockClassifier:
+    """Adapt all weights to a crawl, and learn what its ``learned_names`` commonest class words mean.
+
+    No labelled pages are needed. Blocks take the label that the cut gives them under the prior weights, except that
+    a named element's text is boilerplate if it recurs beside several different articles. So a site's adverts are
+    learned in any language. The sample is bounded: at most twice ``blocks_per_class`` blocks, out of about
+    ``sample_pages`` pages. Without any block the priors stay as they are.
     """
+    prior = BlockClassifier()
 
-    def marked_blocks(htmls: pa.Array) -> list[tuple]:
+    def examples(htmls: pa.Array) -> list[tuple]:
         results = []
-        for elements, blocks in map(read_blocks, as_strings(htmls)):
-            marked = [
-                (int(place is Place.BODY), _text_features(block))
-                for block, place in zip(blocks, places(elements, blocks))
-                if place is Place.FURNITURE or (place is Place.BODY and block.link_share < 0.5)
-            ]
-            results.append((marked,))
+        for page in map(prior.layout, as_strings(htmls)):
+            labelled = list(zip(page.blocks, prior.labels(page), page.described()))
+            blocks = [(block.text, label, list(seen), list(names.items())) for block, label, (seen, names) in labelled]
+            unnamed = (text for text, label, _, names in blocks if label and all(each < 1 for _, each in names))
+            results.append((blocks, max(unnamed, key=len, default="")))
         return results
 
-    chosen = pages.select("html").where(uniform("html") * pages.count() <= sample_pages)
-    blocks = with_results(chosen, marked_blocks, "blocks array<struct<label: int, features: array<double>>>", "html")
-    sample = bounded_sample(store(blocks.select(F.inline("blocks"))), "label", blocks_per_class).collect()
-    features = np.array([row["features"] for row in sample]).reshape(-1, len(TEXT_WEIGHTS))
-    labels = np.array([row["label"] for row in sample], float)
-    return tuple(fit_logistic(features, labels, np.ones(len(labels)), np.array(TEXT_WEIGHTS), 20).round(6).tolist())
+    chosen = pages.select("html").where(uniform("html") * pages.count() <= sample_pages).distinct()
+    blocks = with_results(chosen, examples, _EXAMPLES, "html").select(F.xxhash64("article").alias("article"), "blocks")
+    blocks = store(blocks.select("article", F.inline("blocks")).withColumn("text", F.xxhash64("text")))
+    recurrences = blocks.groupBy("text").agg(F.count_distinct("article").alias("articles"))
+    is_template = f"articles >= {_TEMPLATE_ARTICLES} AND exists(names, name -> name.strength = 1)"
+    labelled = blocks.join(recurrences, "text").withColumn("is_content", F.expr(f"is_content AND NOT ({is_template})"))
+    sample = sorted(bounded_sample(labelled, "is_content", blocks_per_class).collect())
+    return _fitted(sample, learned_names) if sample else prior
 
 
 def extract_main_text(
-    pages: DataFrame, text_weights: tuple[float, ...] = TEXT_WEIGHTS, separator: str = " "
+    pages: DataFrame, classifier: BlockClassifier = BlockClassifier(), separator: str = " "
 ) -> DataFrame:
     """Add ``text``: the content blocks of each page's ``html``, in page order, joined by ``separator``.
 
@@ -75,36 +155,31 @@ def extract_main_text(
     """
 
     def extract(htmls: pa.Array) -> list[tuple]:
-        return [(separator.join(_content(*read_blocks(html), text_weights)),) for html in as_strings(htmls)]
+        return [(classifier.main_text(html, separator),) for html in as_strings(htmls)]
 
     return with_results(pages, extract, "text string", "html")
 
 
-def _content(elements: list[Element], blocks: list[Block], text_weights: tuple[float, ...]) -> Iterator[str]:
-    gains, standing = [], places(elements, blocks)
-    for block, place in zip(blocks, standing):
-        *wording, links = map(mul, text_weights, _text_features(block))
-        text_odds = max(-_MAX_WORDING_ODDS, min(sum(wording), _MAX_WORDING_ODDS)) + max(links, -_MAX_LINK_ODDS)
-        gains.append(round(_CAPACITY_UNITS * (_PLACE_ODDS[place] + text_odds)))
-    # Where the markup itself changes from one place to another, a boundary is to be expected and costs little.
-    edges = (
-        (left, right, round(_CAPACITY_UNITS * cost * (1 if standing[left] is standing[right] else _ACROSS_PLACES)))
-        for left, right, cost in _smoothness(elements, blocks)
-    )
-    return (block.text for block, is_content in zip(blocks, source_side(gains, edges)) if is_content)
-
-
-def _text_features(block: Block) -> tuple[float, ...]:
-    return 1.0, log1p(len(block.text) / 6), float(block.text[-1] in ".!?。！？"), block.link_share
+def _fitted(sample: list[Row], learned_names: int) -> BlockClassifier:
+    strengths = [dict(row["names"]) for row in sample]
+    names = [name for name, _ in Counter(name for each in strengths for name in each).most_common(learned_names)]
+    by_name = [[_NAME_FREEDOM * each.get(name, 0.0) for name in names] for each in strengths]
+    features = np.array([[*row["features"], *more] for row, more in zip(sample, by_name)])
+    labels = np.array([row["is_content"] for row in sample], float)
+    priors = np.array([*PRIOR_WEIGHTS, *(PRIOR_NAMES.get(name, 0.0) / _NAME_FREEDOM for name in names)])
+    fitted = fit_logistic(features, labels, np.ones(len(labels)), priors, _PRIOR_STRENGTH)
+    weights, name_odds = np.split(fitted, [len(PRIOR_WEIGHTS)])
+    learned = dict(zip(names, np.clip(_NAME_FREEDOM * name_odds, *_NAME_BOUNDS).round(4).tolist()))
+    return BlockClassifier(Features(*weights.round(4).tolist()), PRIOR_NAMES | learned)
 
 
-def _smoothness(elements: list[Element], blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
+def _smoothness(page: Layout) -> Iterator[tuple[int, int, float]]:
     """Each block is tied to the one before it, to the latest in its container, and to the latest in a sibling."""
     latest: dict[tuple[float, int], int] = {}
-    for position, container in enumerate(containers(elements, blocks)):
+    for position, container in enumerate(page.containers()):
         if position:
             yield position - 1, position, _ADJACENT
-        for cost, ancestor in ((_SAME_CONTAINER, container), (_SIBLING_CONTAINERS, elements[container].parent)):
+        for cost, ancestor in ((_SAME_CONTAINER, container), (_SIBLING_CONTAINERS, page.elements[container].parent)):
             if (cost, ancestor) in latest:
                 yield latest[cost, ancestor], position, cost
             latest[cost, ancestor] = position

@@ -1,94 +1,227 @@
-"""Where each block of a page stands: in the page's furniture, in the article's body, or elsewhere."""
+"""The features of a page's blocks: how their text looks, where they stand, and what their elements are called.
+
+Where a block stands is judged from the page's *body*, the element that most of its prose votes for. Nothing here
+decides what is content. That is left to the classifier, which weighs all features, and to the cut.
+"""
 
 from collections import Counter
-from collections.abc import Iterable
-from enum import Enum, auto
+from collections.abc import Callable, Container, Iterable
+from functools import cached_property
+from itertools import islice
+from math import log1p
+from typing import NamedTuple
 
 from quaybook.llm.html_blocks import Block, Element
 
-# Elements that are part of a text rather than a container of one, and those that hold the whole page.
-_NO_BODY_TAGS = {*"p li ul ol dl dd dt pre blockquote figure figcaption h1 h2 h3 h4 h5 h6 html body".split(), ""}
-
-
-class Place(Enum):
-    FURNITURE = auto()
-    BODY = auto()
-    ELSEWHERE = auto()
-    UNKNOWN = auto()
-
-
-def places(elements: list[Element], blocks: list[Block]) -> list[Place]:
-    """Each block's place. Outside furniture it is unknown if no container stands out as the body."""
-    in_furniture = _furniture(elements, blocks)
-    body = _body(elements, [block for block in blocks if not in_furniture[block.element]])
-    found = [Place.ELSEWHERE if body else Place.UNKNOWN]
-    for at, element in enumerate(elements[1:], 1):
-        # An article that an advert interrupts goes on in a sibling of the same class.
-        is_body = at == body or (element.classes and element.tag != "article" and element == elements[body])
-        found.append(Place.FURNITURE if in_furniture[at] else Place.BODY if is_body else found[element.parent])
-    return [found[block.element] for block in blocks]
-
-
-def containers(elements: list[Element], blocks: list[Block]) -> list[int]:
-    """For each block, the nearest element that holds another block too."""
-    counts, nearest = _block_counts(elements, blocks), [0]
-    for at, element in enumerate(elements[1:], 1):
-        nearest.append(at if counts[at] > 1 and element.tag != "p" else nearest[element.parent])
-    return [nearest[block.element] for block in blocks]
-
-
-def _furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
-    """Whether each element is or lies in furniture.
-
-    One that holds most of the prose and the headline or main element only wraps the page, whatever its name.
-    """
-    prose = _totals(elements, ((block.element, _prose(block)) for block in blocks))
-    landmarks = _totals(elements, ((at, 1) for at, element in enumerate(elements) if element.tag in ("h1", "main")))
-    inside = [False]
-    for at, element in enumerate(elements[1:], 1):
-        is_wrapper = landmarks[at] and 2 * prose[at] > prose[0] and element.tag != "header"
-        inside.append(inside[element.parent] or (element.is_furniture and not is_wrapper))
-    return inside
-
-
-def _body(elements: list[Element], blocks: list[Block]) -> int:
-    """The element that holds the article, or 0 if the page has none.
-
-    Only the prose in article elements has a vote; failing any, that in elements named like an article; failing
-    that, all. Records that repeat, as comments do, count for less. Of the containers with over half of the votes,
-    an article element is best, then one with the headline, then one named like an article, then the innermost.
-    """
-    counts = _block_counts(elements, blocks)
-    records = Counter(element for element, count in zip(elements, counts) if count > 1)
-    marks, weights = [0], [1.0]
-    for element, count in zip(elements[1:], counts[1:]):
-        marks.append(max(marks[element.parent], element.is_article + (element.tag == "article")))
-        weights.append(weights[element.parent] / (records[element] if count > 1 and element.classes else 1))
-    best = max((marks[block.element] for block in blocks if _prose(block)), default=0)
-    voters = (block for block in blocks if marks[block.element] == best)
-    votes = _totals(elements, ((block.element, _prose(block) * weights[block.element]) for block in voters))
-    headlines = _block_counts(elements, [block for block in blocks if elements[block.element].tag == "h1"])
-    candidates = (
-        (element.tag == "article", marks[at] == best, 2 if headlines[at] else element.is_article, at)
-        for at, element in enumerate(elements)
-        if 2 * votes[at] > votes[0] and element.tag not in _NO_BODY_TAGS and (counts[at] > 1 or element.is_article)
-    )
-    return max(candidates, default=(0,))[-1]
+# Below these log-odds, an element's names speak against it.
+SUSPECT_ODDS = -2.0
+
+_HEADINGS = {*"h1 h2 h3 h4 h5 h6".split()}
+# Elements that are part of a text rather than a container of one.
+_TEXT_TAGS = {*"p li ul ol dl dd dt pre blockquote figure figcaption".split(), *_HEADINGS}
+# In characters: a line such as a byline, a paragraph, and the length from which more length says no more.
+_LINE, _PARAGRAPH, _LONG = 50, 150, 320
+_NEAREST_NAMES = 64
+
+
+class Features(NamedTuple):
+    """What the classifier sees of a block beside its names, or the weight that it gives to each of these."""
+
+    constant: float
+    log_words: float
+    ends_sentence: float
+    link_share: float
+    is_heading: float
+    is_headline: float
+    in_body: float
+    outside_body: float
+    in_furniture: float
+    in_titled_section: float
+    in_signed_record: float
+    in_box_of_its_own: float
+
+
+class _Setting(NamedTuple):
+    """What an element hands down to all that is in it."""
+
+    names: dict[str, float]
+    in_body: bool = False
+    furniture: float = 0.0
+    titled: float = 0.0
+    signed: float = 0.0
+
+
+class Layout:
+    """One page's blocks with their places. ``name_odds`` gives the log-odds of content for an element's names."""
+
+    def __init__(self, elements: list[Element], blocks: list[Block], name_odds: Callable[[frozenset[str]], float]):
+        self.elements, self.blocks = elements, blocks
+        self._odds = [name_odds(element.names) if element.names else 0.0 for element in elements]
+        self._counts = self._totals((block.element, 1) for block in blocks)
+        self._prose = self._totals((block.element, _prose(block)) for block in blocks)
+        alike = Counter(element[:3] for element, count in zip(elements, self._counts) if count > 1)
+        self._repeats = [
+            alike[element[:3]] if count > 1 and (element.classes or element.tag == "article") else 1
+            for element, count in zip(elements, self._counts)
+        ]
+
+    def described(self, known_names: Container[str] | None = None) -> list[tuple[Features, dict[str, float]]]:
+        """Each block's features, and the nearest names above it, or just the known ones, with strengths up to 1."""
+        settings, described = self._settings(known_names), []
+        for at, block in enumerate(self.blocks):
+            element, setting = self.elements[block.element], settings[block.element]
+            following = (settings[other.element].in_body for other in self.blocks[at : at + 4])
+            is_box = element.names and self._counts[block.element] == 1 and element.tag not in (*_TEXT_TAGS, "td", "th")
+            features = Features(
+                constant=1.0,
+                log_words=log1p(min(len(block.text), _LONG) / 6),
+                ends_sentence=float(block.text[-1] in ".!?。！？"),
+                link_share=block.link_share,
+                is_heading=float(element.tag in _HEADINGS),
+                is_headline=float(at == self._headline and element.tag == "h1" and any(following)),
+                in_body=float(setting.in_body),
+                outside_body=float(self._body > 0 and not setting.in_body),
+                in_furniture=setting.furniture,
+                in_titled_section=setting.titled,
+                in_signed_record=setting.signed,
+                in_box_of_its_own=float(bool(is_box)),
+            )
+            described.append((features, setting.names))
+        return described
+
+    def containers(self) -> list[int]:
+        """For each block, the nearest element that holds another block too."""
+        nearest = [0]
+        for at, element in enumerate(self.elements[1:], 1):
+            nearest.append(at if self._counts[at] > 1 and element.tag != "p" else nearest[element.parent])
+        return [nearest[block.element] for block in self.blocks]
+
+    def _settings(self, known_names: Container[str] | None) -> list[_Setting]:
+        """An element with most of the votes only wraps the article, so the more prose it has, the less it tells."""
+        body, settings = self.elements[self._body], [_Setting({})]
+        stamps = self._totals((block.element, 1) for block in self.blocks if _is_stamp(block))
+        for at, element in enumerate(self.elements[1:], 1):
+            outer, strength = settings[element.parent], 1.0
+            # An article that an advert interrupts goes on in a sibling of the same class.
+            in_body = at == self._body or (element.classes and element.tag != "article" and element[:3] == body[:3])
+            if in_body or self._shares[at] > 0.5:
+                strength = 0.0 if self._holds_lead[at] else _PARAGRAPH / (_PARAGRAPH + self._prose[at])
+            names = outer.names
+            if own := sorted(name for name in element.names if known_names is None or name in known_names):
+                nearest = {name: max(strength, names.get(name, 0)) for name in own}
+                names = dict(islice((nearest | names | nearest).items(), _NEAREST_NAMES))
+            is_suspect = element.is_furniture or self._odds[at] < SUSPECT_ODDS
+            titled, signed = 0.0 if is_suspect else outer.titled, outer.signed
+            if self._counts[at] > 1 and not element.is_furniture:
+                opening = self.blocks[self._firsts[at]]
+                if self.elements[opening.element].tag in _HEADINGS:
+                    is_section = outer.in_body and not outer.furniture
+                    titled = is_section * min(1.0, self._prose[at] / _PARAGRAPH) / (2 if element.classes else 1)
+                elif self._repeats[at] > 1 and stamps[at] and len(opening.text) < _LINE and element.tag != "tr":
+                    signed = max(signed, float(not self._holds_lead[element.parent]))
+            furniture = max(outer.furniture, element.is_furniture * strength)
+            settings.append(_Setting(names, outer.in_body or bool(in_body), furniture, titled, signed))
+        return settings
+
+    @cached_property
+    def _body(self) -> int:
+        """The element that holds the article, or 0 if no container stands out.
+
+        Of those with over half of the votes, an article element is best, then one with the headline, then one that
+        is named like content, then the innermost.
+        """
+        headlines = self._holding(self._headline if self._has_h1 else None)
+        candidates = (
+            (element.tag == "article", 2 if headlines[at] else self._odds[at] > 0, at)
+            for at, element in enumerate(self.elements)
+            if self._shares[at] > 0.5
+            and element.tag not in (*_TEXT_TAGS, "html", "body", "")
+            and (self._counts[at] > 1 or element.tag == "article" or element.names)
+        )
+        return max(candidates, default=(0,))[-1]
+
+    @cached_property
+    def _shares(self) -> list[float]:
+        """Each element's share of the votes.
+
+        Prose in an article counts for more, and records that repeat count as one. Prose under a suspect name counts
+        for less and less, unless it is what the headline leads to. That in furniture counts only if the element could
+        wrap a page, as a form may, or an element that was never closed.
+        """
+        inner, passed = [0.0] * len(self.elements), [0.0] * len(self.elements)
+        for block in self.blocks:
+            inner[block.element] += _prose(block)
+        headlines = self._holding(self._headline if self._has_h1 else None)
+        for at in range(len(self.elements) - 1, 0, -1):
+            element, votes = self.elements[at], inner[at] / self._repeats[at]
+            if self._is_mute[at]:
+                votes = 0.0
+            elif element.tag in ("article", "main"):
+                votes *= 100 if headlines[at] else 4
+            elif element.is_furniture or self._odds[at] < SUSPECT_ODDS:
+                votes = (votes if self._holds_lead[at] else min(votes, 20 * votes ** (1 / 3))) / 2
+            elif self._odds[at] > 0:
+                votes *= 2
+            passed[at] = votes
+            inner[element.parent] += votes
+        shares = [1.0]
+        for element, votes in zip(self.elements[1:], passed[1:]):
+            shares.append(votes and shares[element.parent] * votes / inner[element.parent])
+        return shares
+
+    @cached_property
+    def _is_mute(self) -> list[bool]:
+        landmarks = self._totals((at, 1) for at, element in enumerate(self.elements) if element.tag in ("h1", "main"))
+        is_mute = [False]
+        for at, element in enumerate(self.elements[1:], 1):
+            may_wrap = element.tag == "form" or (landmarks[at] and element.tag != "header")
+            is_mute.append(is_mute[element.parent] or (element.is_furniture and not may_wrap))
+        return is_mute
+
+    @cached_property
+    def _headline(self) -> int | None:
+        """The block of the first of the highest headings outside furniture."""
+        tags = ((self.elements[block.element].tag, at, block.element) for at, block in enumerate(self.blocks))
+        headings = ((tag, at) for tag, at, element in tags if tag in _HEADINGS and not self._is_mute[element])
+        return min(headings, default=(None, None))[1]
+
+    @property
+    def _has_h1(self) -> bool:
+        return self._headline is not None and self.elements[self.blocks[self._headline].element].tag == "h1"
+
+    @cached_property
+    def _holds_lead(self) -> list[float]:
+        """Whether each element holds the first prose after the headline."""
+        after = range(0) if self._headline is None else range(self._headline + 1, len(self.blocks))
+        heard = (at for at in after if not self._is_mute[self.blocks[at].element])
+        return self._holding(next((at for at in heard if _prose(self.blocks[at]) >= _LINE), None))
+
+    @cached_property
+    def _firsts(self) -> list[int]:
+        firsts = [len(self.blocks)] * len(self.elements)
+        for at, block in enumerate(self.blocks):
+            firsts[block.element] = min(firsts[block.element], at)
+        for at in range(len(self.elements) - 1, 0, -1):
+            firsts[self.elements[at].parent] = min(firsts[self.elements[at].parent], firsts[at])
+        return firsts
+
+    def _holding(self, block: int | None) -> list[float]:
+        return self._totals([] if block is None else [(self.blocks[block].element, 1)])
+
+    def _totals(self, amounts: Iterable[tuple[int, float]]) -> list[float]:
+        """For each element, the sum of the amounts in and below it."""
+        totals = [0.0] * len(self.elements)
+        for at, amount in amounts:
+            totals[at] += amount
+        for at in range(len(self.elements) - 1, 0, -1):
+            totals[self.elements[at].parent] += totals[at]
+        return totals
 
 
 def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
-def _block_counts(elements: list[Element], blocks: list[Block]) -> list[float]:
-    return _totals(elements, ((block.element, 1) for block in blocks))
-
-
-def _totals(elements: list[Element], amounts: Iterable[tuple[int, float]]) -> list[float]:
-    """For each element, the sum of the amounts in and below it."""
-    totals = [0.0] * len(elements)
-    for at, amount in amounts:
-        totals[at] += amount
-    for at in range(len(elements) - 1, 0, -1):
-        totals[elements[at].parent] += totals[at]
-    return totals
+def _is_stamp(block: Block) -> bool:
+    """Whether a block could be the date of a post, or its link to reply."""
+    return len(block.text) < _LINE and (block.link_share > 0 or sum(map(str.isdigit, block.text)) > 2)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quaybook.llm import sanitisation, secret_scan
 from quaybook.llm.clustering import cluster_vectors
 from quaybook.llm.decontamination import find_leaks
-from quaybook.llm.html_extraction import extract_main_text, fit_text_weights
+from quaybook.llm.html_extraction import extract_main_text, fit_block_classifier
 from quaybook.llm.jaccard_join import JaccardJoin
 from quaybook.llm.language_id import fit_language_model, identify_languages
 from quaybook.llm.mixing import measured, plan_mix, repeating_weights
@@ -78,7 +78,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and the item of which it holds the most."""
+    """Whether each document holds benchmark items, how many, and the one that it holds most of; on a tie, the last."""
     searched = find_leaks(read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
     best = F.expr("array_max(transform(leaks, leak -> struct(leak.overlap AS overlap, leak.item_id AS item_id)))")
     return searched.select(
@@ -103,7 +103,7 @@ def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_table(spark, sf_dir, "pages")
-    extracted = extract_main_text(spread(pages, "page_id", 200), fit_text_weights(pages))
+    extracted = extract_main_text(spread(pages, "page_id", 200), fit_block_classifier(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

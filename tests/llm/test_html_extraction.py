@@ -1,14 +1,16 @@
 import html
+import random
 import re
 from itertools import product
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quaybook.llm import queries
+from quaybook.llm import html_extraction, queries
 from quaybook.llm.html_blocks import read_blocks
-from quaybook.llm.html_extraction import TEXT_WEIGHTS, extract_main_text, fit_text_weights
+from quaybook.llm.html_extraction import PRIOR_WEIGHTS, BlockClassifier, extract_main_text, fit_block_classifier
 from quaybook.llm.min_cut import source_side
 from tests.llm.support import prose
 
@@ -18,7 +20,31 @@ STORY = f"<h1>Big news</h1><p>{ONE}<h2>More</h2><p>{TWO}</p><p>End"
 TEXT = f"Big news {ONE} More {TWO} End"
 MENU = "<ul>" + "<li><a href=/x>Some section</a>" * 6 + "</ul>"
 SCRAPS = [*"<>/![]-&#;='\" x", "<p", "<a href", "<li>", "</", "<script>", "<![", "&#x", "9" * 5000]
-PAGES = {
+BOTH, BOTH_TEXT = f"<p>{ONE}</p><p>{TWO}</p>", f"Big news {ONE} {TWO}"
+COMMENT = f"<div class=comment><b>Ann, 3 May 2026</b><p>{OTHER}</p><a href=#>Reply</a></div>"
+# Pages whose text and structure tell content from boilerplate, whatever their class names say.
+MISLEADING = {
+    f"<article class='post category-social'><h2>Big news</h2>{BOTH}</article>": BOTH_TEXT,
+    f"<div>{MENU}</div><div class='tag-ads comments-open'><h2>Big news</h2>{BOTH}</div><div>{OTHER}</div>": BOTH_TEXT,
+    f"<h1>Big news</h1><div class='content has-sidebar'>{BOTH}</div><div class=sidebar>{MENU}</div>": BOTH_TEXT,
+    f"<form><div class=menu>{MENU}</div><div><h2>Big news</h2>{BOTH}</div><div>© Us</div></form>": BOTH_TEXT,
+    f"<form><h2>Big news</h2>{BOTH}</form>": BOTH_TEXT,
+    f"<article><header class=entry-header><h1>Big news</h1></header>{BOTH}<footer>Filed under x</footer>": BOTH_TEXT,
+    f"<article><h1>Big news</h1>{BOTH}<div class=comments>{COMMENT * 30}</div></article>": BOTH_TEXT,
+    f"<article><h1>Big news</h1><div class=promo><a href=/buy>Save 20% today</a></div>{BOTH}": BOTH_TEXT,
+    f"<article><h1>Big news</h1>{BOTH}<pre>x = 1 <span class=comment># one</span></pre>": f"{BOTH_TEXT} x = 1 # one",
+    **{
+        f"<article><h1>Big news</h1>{BOTH}<section id={name}><h2>More</h2><p>{OTHER}": f"{BOTH_TEXT} More {OTHER}"
+        for name in ("discussion", "related-work", "cookies")
+    },
+}
+PAGES = MISLEADING | {
+    f"<article><h1>Big news</h1><p>{ONE}</p><ins class=adsbygoogle>{OTHER}</ins><p>{TWO}</p>": BOTH_TEXT,
+    f"<article><h1>Big news</h1><p>{ONE} <span class=ad>Buy <span>it</span> now.</span>{TWO}</p>": BOTH_TEXT,
+    f"<article><h1>Big news</h1>{BOTH}<div class=commentaires><p>{OTHER}</p></div>": BOTH_TEXT,
+    f"<article><h1>Big news</h1>{BOTH}<section id=comments><h2>Comments</h2>{f'<p>{OTHER}' * 50}": BOTH_TEXT,
+    f"<div><h2>Big news</h2>{BOTH}</div><div class=post-comments>{f'<p>{OTHER}' * 50}</div>": BOTH_TEXT,
+    f"<article><h1>Big news</h1><div class=share>Share this</div>{BOTH}<p class=notice>All rights reserved.": BOTH_TEXT,
     f"<title>T</title><script>a='</p>'</script><header>{OTHER}</header><nav>{MENU}</nav><article>{STORY}": TEXT,
     f"<div><div>{MENU}</div><div>We use cookies.</div><div>{STORY}</div><div>{MENU}</div><div>© Us</div></div>": TEXT,
     f"<main><article>{STORY}</article><section id=comments>{f'<article><p>{OTHER}</article>' * 9}</section>": TEXT,
@@ -62,11 +88,46 @@ def test_any_markup_can_be_read(parts):
     assert all(block.text and block.element < len(elements) for block in blocks)
 
 
+def wrong_pages(classifier, pages=PAGES):
+    return [page[:300] for page, text in pages.items() if page and classifier.main_text(page) != text]
+
+
 def test_articles_are_found_in_many_kinds_of_page(spark):
     pages = spark.createDataFrame([(page,) for page in PAGES], "html string")
-    for weights in (TEXT_WEIGHTS, fit_text_weights(pages)):
-        assert [row.text for row in extract_main_text(pages, weights).collect()] == list(PAGES.values())
-    assert fit_text_weights(pages.limit(0)) == TEXT_WEIGHTS
+    for classifier in (BlockClassifier(), fit_block_classifier(pages)):
+        assert [row.text for row in extract_main_text(pages, classifier).collect()] == list(PAGES.values())
+    assert fit_block_classifier(pages.limit(0)) == BlockClassifier()
+
+
+def test_prose_and_structure_suffice_without_any_known_name():
+    assert wrong_pages(BlockClassifier(names={}), MISLEADING) == []
+
+
+@pytest.mark.parametrize("feature", PRIOR_WEIGHTS._fields)
+def test_every_feature_of_the_classifier_decides_some_page(feature):
+    blind = PRIOR_WEIGHTS._replace(**{feature: 0.0})
+    assert wrong_pages(BlockClassifier(blind)) or wrong_pages(BlockClassifier(blind, {}), MISLEADING)
+
+
+def test_the_classifier_alone_is_wrong_where_the_cut_is_right(monkeypatch):
+    assert not wrong_pages(BlockClassifier())
+    monkeypatch.setattr(html_extraction, "source_side", lambda gains, edges: [gain > 0 for gain in gains])
+    assert len(wrong_pages(BlockClassifier())) >= 2
+
+
+def test_the_query_learns_a_sites_own_name_for_adverts(spark, tmp_path):
+    draw, expected, pages = random.Random(0), {}, []
+    for at in range(120):
+        # Most adverts recur, but the last pages have one that was never seen. Quotations are boxed just like them.
+        advert = prose(draw.randrange(5) if at < 110 else at, 25)
+        paragraphs = [prose(1000 * place + at, 50) for place in (1, 2, 3)]
+        body = "<p>{}.</p><div class=werbung>{advert}.</div><div class=zitat>{}.</div><p>{}.</p>"
+        pages.append((at, "", f"<nav>{MENU}</nav><article>{body.format(*paragraphs, advert=advert)}</article>"))
+        expected[at] = ". ".join(paragraphs) + "."
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+
+    assert BlockClassifier().main_text(pages[0][2]) != expected[0]
+    assert {row.page_id: row.text for row in queries.page_texts(spark, str(tmp_path)).collect()} == expected
 
 
 def test_query_returns_the_article_of_every_sample_page(spark, data_dir):

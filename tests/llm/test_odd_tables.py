@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quaybook.llm.decontamination import find_leaks
-from quaybook.llm.html_extraction import extract_main_text, fit_text_weights
+from quaybook.llm.html_extraction import extract_main_text, fit_block_classifier
 from quaybook.llm.jaccard_join import JaccardJoin
 from quaybook.llm.language_id import fit_language_model, identify_languages
 from quaybook.llm.mixing import measured, plan_mix, repeating_weights
@@ -32,7 +32,7 @@ def scored(docs):
 
 def extracted(docs):
     pages = docs.withColumn("html", F.col("text"))
-    return extract_main_text(pages, fit_text_weights(pages))
+    return extract_main_text(pages, fit_block_classifier(pages))
 
 
 OPERATORS = {
