@@ -14,11 +14,16 @@ from quaybook.llm.mixing import measured, plan_mix, repeat_copies, repeating_wei
 from quaybook.llm.quality import fit_quality_model, score_quality
 from quaybook.llm.queries import SOURCE_WEIGHTS, read_documents, read_table
 from quaybook.llm.secret_scan import scan_secrets
-from quaybook.llm.tables import store
+from quaybook.llm.tables import attach, keyed_texts, store
+from quaybook.relational.frames import free_name
+from quaybook.storage.scratch import Workspace
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the compression classifier accepts; without labels, all. Equal texts fare alike."""
+    """Keep the documents that the compression classifier accepts; without labels, all.
+
+    Equal texts fare alike, so repeated rows all stay or all go. An empty text fares as very short ones usually do.
+    """
     model = fit_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(_beside_row(docs), model).where("predicted = 1").select("row.*")
 
@@ -32,13 +37,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, or a paraphrase of one. Empty texts stay."""
+    """Drop the documents that hold a benchmark item, or a paraphrase of one.
+
+    Empty texts stay, and repeated rows all stay or all go.
+    """
     searched = find_leaks(_beside_row(docs, "doc_id"), read_table(spark, sf_dir, "benchmark"))
     return searched.where("NOT contaminated").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential, and bring ``n_chars`` up to date there. Other rows stay exactly as they are."""
+    """Mask every credential, and bring ``n_chars`` up to date there. All rows stay, empty and repeated ones too."""
     redacted = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
         redacted = redacted.withField("n_chars", F.length("redacted").cast(docs.schema["n_chars"].dataType))
@@ -49,11 +57,16 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix, about as many words as came in: a row for each use of a document, numbered by ``epoch``.
 
-    Sources weigh 5, 2 and 1 in turn, a null source last, and no row is used more than three times.
+    Sources weigh 5, 2 and 1 in turn, a null source last, and no row is used more than three times. Repeated rows
+    each count, and are used equally often. An empty text costs no words and is used in its source's complete epochs.
+    A column that is already called ``epoch`` becomes ``own_epoch``.
     """
-    sized = measured(_beside_row(docs, "doc_id", "source"))
-    mix = repeat_copies(plan_mix(sized, repeating_weights(docs, SOURCE_WEIGHTS)))
-    return mix.select(F.col("row").withField("epoch", F.col("epoch")).alias("row")).select("row.*")
+    renamed = docs.withColumnRenamed("epoch", free_name("epoch", docs.columns))
+    rows, keys = keyed_texts(renamed, F.col("source"), F.struct("*").alias("row")), ("doc", "variant", "source")
+    sizes = store(measured(rows).select(*keys, "row.doc_id", "size", "quality"))
+    uses = plan_mix(sizes, repeating_weights(sizes, SOURCE_WEIGHTS)).select(*keys, "copies").distinct()
+    mix = repeat_copies(attach(rows.drop("text"), uses, "inner", **{key: F.col(key) for key in keys}))
+    return mix.select("row.*", "epoch")
 
 
 STAGES = [
@@ -66,10 +79,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read back.
+
+    Once it is written, the stage's working tables and the result before it are removed. So the shared folder never
+    holds more than two stages' results.
+    """
+    docs, previous = read_documents(spark, sf_dir), Workspace()
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        working, kept = Workspace(), Workspace()
+        with working.in_use():
+            result = stage(spark, docs, sf_dir)
+        with kept.in_use():
+            docs = store(result)
+        working.release()
+        previous.release()
+        previous = kept
     return docs
 
 
