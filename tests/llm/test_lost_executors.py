@@ -2,14 +2,15 @@
 
 import pytest
 
+import corpus_pipeline
 from quaybook.llm import queries
 from tests.support.compare import assert_same_rows
 from tests.support.losses import losing_workers
 
+QUERIES = [queries.source_mix, queries.near_duplicate_components, queries.repeated_passages, queries.benchmark_leaks]
 
-@pytest.mark.parametrize(
-    "query", [queries.source_mix, queries.near_duplicate_components, queries.repeated_passages, queries.benchmark_leaks]
-)
+
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_query_survives(query, spark, cluster_like, data_dir):
     with losing_workers(cluster_like.sparkContext, query.__name__):
         shaken = query(cluster_like, data_dir).toArrow()

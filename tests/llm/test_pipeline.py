@@ -1,10 +1,12 @@
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
 import corpus_pipeline
 from quaybook.llm.tables import store
-from tests.llm.support import DOCUMENTS
+from quaybook.storage.scratch import shared_folder
+from tests.llm.support import DOCUMENTS, documents, prose, with_clashing_columns
 
 
 def test_each_stage_acts_on_its_own_case_and_leaves_the_clean_documents(spark, data_dir):
@@ -35,6 +37,21 @@ def test_each_stage_acts_on_its_own_case_and_leaves_the_clean_documents(spark, d
     assert Counter(row.doc_id for row in docs.where("doc_id < 0").collect()) == {-6: 3, -5: 3, -3: 3}
 
 
-def test_a_run_gives_each_use_of_a_document_once(spark, data_root):
+def test_a_run_gives_each_use_of_a_document_once_and_keeps_only_the_last_result(spark, data_root, monkeypatch):
+    def tables():
+        return set(Path(shared_folder(spark)).glob("quaybook-*"))
+
+    def watched(stage):
+        return lambda *given: held.append(len(tables() - before)) or stage(*given)
+
+    before, held = tables(), []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     uses = [(row.doc_id, row.epoch) for row in corpus_pipeline.run(spark, str(data_root / "sf0.001")).collect()]
     assert len(uses) == len(set(uses)) > 100 and {epoch for _, epoch in uses} == {1, 2, 3}
+    assert [*held, len(tables() - before)] == [0, 1, 1, 1, 1, 1]
+
+
+def test_the_mix_keeps_repeated_rows_empty_texts_and_a_column_called_epoch(spark):
+    docs = with_clashing_columns(documents(spark, [(1, prose(0, 9)), (1, prose(0, 9)), (2, ""), (None, None)]), "epoch")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").select("doc_id", "own_epoch", "epoch")
+    assert Counter(map(tuple, mixed.collect())) == {(1, "mine", 1): 2, (2, "mine", 1): 1, (None, "mine", 1): 1}
