@@ -7,7 +7,9 @@ windows widen, and only the entries that they gain are counted. That is virtual
 Sensitive Hashing Scheme Based on Dynamic Collision Counting", 2012; Huang et al., "Query-Aware LSH", 2015).
 
 Rows are dealt into shards whatever their vectors are, so a crowd of copies spreads over all of them. A task searches
-one shard for one block of queries, and Spark merges the shards' answers.
+one shard for one block of queries, and Spark merges the shards' answers. Shards are searched in waves that grow
+geometrically. A query enters each wave with the radius that holds its best so far, so its windows get narrower as the
+table gets larger, and most shards have nothing to report.
 """
 
 from collections.abc import Iterator
@@ -18,11 +20,12 @@ from math import ceil, comb, erf, exp, inf, log, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quaybook.errors import ConfigError
+from quaybook.llm.tables import attach, store
 from quaybook.llm.vectors import as_matrix, is_finite
 from quaybook.relational.ranking import top
 
@@ -35,6 +38,10 @@ _REACH = 1.15
 _FIRST_RADIUS = 1e-6
 _LEAST_GROWTH = 1.05
 _QUERIES_AT_ONCE = 256
+_WAVE_GROWTH = 16
+# Once the windows gain more than this share of all entries, it is faster to test every vector's place against them.
+_RECOUNT_SHARE = 1 / 16
+_PROJECTIONS_AT_ONCE = 16
 
 _FOUND = pa.schema(
     {
@@ -89,17 +96,30 @@ def nearest_neighbours(
     """
     if min(count, shard_vectors, block_queries) < 1:
         raise ConfigError("count, shard_vectors and block_queries must be at least 1")
-    shards = max(1, ceil(vectors.count() / shard_vectors))
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = max(ceil(queries.count() / block_queries), ceil(cores / shards))
+    indexed, asked = store(_usable(vectors)), store(_usable(queries))
+    shards, least_blocks = max(1, ceil(indexed.count() / shard_vectors)), ceil(asked.count() / block_queries)
+    cores, tile = vectors.sparkSession.sparkContext.defaultParallelism, ("length", "shard", "block")
 
     def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search(shard, block, count, hashing) if len(shard) else (), _FOUND)
 
-    indexed = _tiled(vectors, shard=_dealt(shards), block=_each_of(blocks))
-    asked = _tiled(queries, shard=_each_of(shards), block=_dealt(blocks))
-    found = indexed.cogroup(asked).applyInArrow(search_tile, from_arrow_schema(_FOUND))
-    best = top(found, count, ["score", F.asc_nulls_last("vec_id")], ["query_id", "variant"], "rank")
+    def searched(wave: range, bounded: DataFrame) -> DataFrame:
+        blocks = max(least_blocks, ceil(cores / len(wave)))
+        rows = indexed.withColumn("shard", _dealt(shards)).where(F.col("shard").between(wave[0], wave[-1]))
+        rows = rows.withColumn("block", _each_of(range(blocks))).groupBy(*tile)
+        askers = bounded.withColumn("shard", _each_of(wave)).withColumn("block", _dealt(blocks)).groupBy(*tile)
+        return rows.cogroup(askers).applyInArrow(search_tile, from_arrow_schema(_FOUND))
+
+    def ranked(found: DataFrame) -> DataFrame:
+        return top(found, count, ["score", F.asc_nulls_last("vec_id")], ["query_id", "variant"], "rank")
+
+    wave = range(1)
+    best = ranked(searched(wave, asked.withColumn("bound", F.lit(inf))))
+    while wave := range(wave.stop, min(shards, wave.stop * _WAVE_GROWTH)):
+        best = store(best)
+        bounds = best.where(F.col("rank") == count).select("query_id", "variant", F.col("score").alias("bound"))
+        bounded = attach(asked, bounds, query_id=F.col("vec_id"), variant=F.col("variant")).fillna(inf, "bound")
+        best = ranked(searched(wave, bounded).unionByName(best.drop("rank")))
     return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score", "collisions")
 
 
@@ -110,12 +130,17 @@ class SortedProjections:
         self.vectors, self.threshold = vectors, hashing.threshold()
         self.directions = np.random.default_rng(hashing.seed).standard_normal((hashing.projections, vectors.shape[1]))
         self._values = self.directions @ vectors.T
-        self.members = self._values.argsort(axis=1).astype(np.min_scalar_type(len(vectors))).ravel()
+        members = self._values.argsort(axis=1).astype(np.min_scalar_type(len(vectors)))
+        self.members, self._ranks = members.ravel(), np.empty_like(members)
+        np.put_along_axis(self._ranks, members, np.arange(len(vectors))[None], axis=1)
         self._values.sort(axis=1)
 
-    def search(self, queries: np.ndarray, own_rows: list[np.ndarray], count: int) -> list["Probe"]:
+    def search(
+        self, queries: np.ndarray, own_rows: list[np.ndarray], count: int, bounds: np.ndarray | float = inf
+    ) -> list["Probe"]:
         """A finished probe for each query. All widen their windows in step, to share the binary searches."""
-        probes = [Probe(self, query, own, count) for query, own in zip(queries, own_rows)]
+        bounds = np.broadcast_to(bounds, len(queries))
+        probes = [Probe(self, query, own, count, bound) for query, own, bound in zip(queries, own_rows, bounds)]
         centres = self.directions @ queries.T
         while active := [at for at, probe in enumerate(probes) if not probe.is_done]:
             reach = _REACH * np.array([probes[at].radius for at in active])
@@ -124,6 +149,17 @@ class SortedProjections:
                 probes[at].widen(low, high)
         return probes
 
+    def collisions(self, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        """For each vector, the number of some windows, one a projection, that it lies in."""
+        size, kind = len(self.vectors), self._ranks.dtype
+        firsts, widths = (lows - np.arange(len(lows)) * size).astype(kind), (highs - lows).astype(kind)
+        counts = np.zeros(size, np.int32)
+        for some in (slice(at, at + _PROJECTIONS_AT_ONCE) for at in range(0, len(lows), _PROJECTIONS_AT_ONCE)):
+            # The ranks are unsigned, so one before its window wraps round to beyond it.
+            is_inside = self._ranks[some] - firsts[some, None] < widths[some, None]
+            counts += is_inside.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return counts
+
     def _places(self, ends: np.ndarray) -> np.ndarray:
         """For each query and projection, where an end of its window falls in ``members``."""
         places = np.stack([values.searchsorted(end) for values, end in zip(self._values, ends)], axis=1)
@@ -131,16 +167,20 @@ class SortedProjections:
 
 
 class Probe:
-    """One query's search of one shard: the ``nearest`` rows so far, their ``distances``, and all ``collisions``."""
+    """One query's search of one shard: the ``nearest`` rows so far, their ``distances``, and all ``collisions``.
+
+    Rows beyond the ``bound`` are of no interest. If there is one, the windows start there.
+    """
 
-    def __init__(self, index: SortedProjections, query: np.ndarray, own_rows: np.ndarray, count: int):
-        self._index, self._query, self._covered = index, query, None
+    def __init__(self, index: SortedProjections, query: np.ndarray, own_rows: np.ndarray, count: int, bound: float):
+        self._index, self._query, self._bound, self._covered = index, query, bound, None
+        self._is_other = np.ones(len(index.vectors), bool)
+        self._is_other[own_rows] = False
         self._wanted = min(count, len(index.vectors) - len(own_rows))
         self.collisions = np.zeros(len(index.vectors), np.int32)
-        self.collisions[own_rows] = -len(index.directions) - 1
         self.is_verified = np.zeros(len(index.vectors), bool)
         self.nearest, self.distances = np.empty(0, np.int64), np.empty(0)
-        self.radius = max(_FIRST_RADIUS * np.abs(query).max(), np.finfo(float).tiny)
+        self.radius = max(_FIRST_RADIUS * np.abs(query).max(), np.finfo(float).tiny, bound if bound < inf else 0)
         self.is_done = not self._wanted
 
     def widen(self, lows: np.ndarray, highs: np.ndarray) -> None:
@@ -149,12 +189,15 @@ class Probe:
         self._covered = lows, highs
         starts, ends = np.concatenate([lows, old_highs]), np.concatenate([old_lows, highs])
         members, grown = self._index.members, starts < ends
-        if gained := [members[start:end] for start, end in zip(starts[grown].tolist(), ends[grown].tolist())]:
+        if np.sum(ends - starts) > _RECOUNT_SHARE * len(members):
+            self.collisions = self._index.collisions(lows, highs)
+        elif gained := [members[start:end] for start, end in zip(starts[grown].tolist(), ends[grown].tolist())]:
             self.collisions += np.bincount(np.concatenate(gained), minlength=len(self.collisions))
-        self._verify(np.flatnonzero((self.collisions >= self._index.threshold) & ~self.is_verified))
+        self.collisions *= self._is_other
+        self._verify(np.flatnonzero((self.collisions >= self._index.threshold) & self._is_other & ~self.is_verified))
 
-        furthest = self.distances[-1] if len(self.distances) == self._wanted else inf
-        self.is_done = furthest <= self.radius or self.is_verified[self.collisions >= 0].all()
+        furthest = self.distances[-1] if len(self.distances) == self._wanted else self._bound
+        self.is_done = furthest <= self.radius or np.array_equal(self.is_verified, self._is_other)
         # Collisions grow no faster than the windows, so a smaller step could not bring enough rows to the threshold.
         lagging = np.partition(self.collisions, -self._wanted)[-self._wanted]
         self.radius = min(furthest, self.radius * max(_LEAST_GROWTH, self._index.threshold / max(lagging, 1)))
@@ -163,7 +206,7 @@ class Probe:
         self.is_verified[rows] = True
         measured = np.sqrt(np.square(self._index.vectors[rows] - self._query).sum(axis=1))
         rows, distances = np.concatenate([self.nearest, rows]), np.concatenate([self.distances, measured])
-        best = np.lexsort((rows, distances))[: self._wanted]
+        best = np.lexsort((rows, distances))[: min(self._wanted, np.count_nonzero(distances <= self._bound))]
         self.nearest, self.distances = rows[best], distances[best]
 
 
@@ -171,16 +214,15 @@ def _dealt(parts: int) -> Column:
     return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
 
 
-def _each_of(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each_of(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))
 
 
-def _tiled(table: DataFrame, shard: Column, block: Column) -> GroupedData:
+def _usable(table: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     usable = table.where(is_finite(vector) & F.exists(vector, lambda component: component != 0))
     rows = usable.select(F.col("vec_id").cast("long"), "embedding").distinct()
-    placed = rows.select("*", F.xxhash64(vector).alias("variant"), F.size(vector).alias("length"))
-    return placed.select("*", shard.alias("shard"), block.alias("block")).groupBy("length", "shard", "block")
+    return rows.select("*", F.xxhash64(vector).alias("variant"), F.size(vector).alias("length"))
 
 
 def _search(shard: pa.Table, block: pa.Table, count: int, hashing: Hashing) -> Iterator[pa.RecordBatch]:
@@ -188,7 +230,8 @@ def _search(shard: pa.Table, block: pa.Table, count: int, hashing: Hashing) -> I
     ids, index = shard["vec_id"].combine_chunks(), SortedProjections(as_matrix(shard["embedding"]), hashing)
     for queries in filter(len, block.to_batches(_QUERIES_AT_ONCE)):
         own_rows = [pc.indices_nonzero(pc.equal(ids, query_id)).to_numpy() for query_id in queries["vec_id"]]
-        probes = index.search(as_matrix(queries["embedding"]).astype(float), own_rows, count)
+        matrix = as_matrix(queries["embedding"]).astype(float)
+        probes = index.search(matrix, own_rows, count, queries["bound"].to_numpy())
         askers = queries.select(["vec_id", "variant"])
         askers = askers.take(np.repeat(np.arange(len(probes)), [len(probe.nearest) for probe in probes]))
         found = ((probe.nearest, probe.distances, probe.collisions[probe.nearest]) for probe in probes)

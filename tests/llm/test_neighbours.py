@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from quaybook.errors import ConfigError
-from quaybook.llm import queries
+from quaybook.llm import neighbours, queries
 from quaybook.llm.neighbours import Hashing, SortedProjections, nearest_neighbours
 from tests.llm.support import UNUSABLE_VECTORS, embeddings, with_clashing_columns
 from tests.support.compare import executed_plan
@@ -68,6 +68,27 @@ def test_collisions_are_those_of_the_last_windows_and_spare_most_vectors():
         assert probe.is_verified.mean() < 0.05
 
 
+def test_a_bound_from_earlier_shards_leaves_only_what_beats_it():
+    points = np.random.default_rng(2).normal(size=(4000, 16))
+    distances = np.linalg.norm(points[:40, None] - points[40:], axis=2)
+    bounds = np.sort(distances, axis=1)[:, 2:4].mean(axis=1)
+    probes = SortedProjections(points[40:], Hashing()).search(points[:40], [np.array([], int)] * 40, 10, bounds)
+
+    assert all(set(probe.nearest) <= set(own.argsort()[:3]) for probe, own in zip(probes, distances))
+    assert sum(len(probe.nearest) for probe in probes) >= 0.95 * 3 * 40
+
+
+def test_the_rows_merged_grow_with_the_waves_and_not_with_the_shards(spark, monkeypatch):
+    merged, sound = [], neighbours.top
+    monkeypatch.setattr(neighbours, "top", lambda found, *how: merged.append(found.count()) or sound(found, *how))
+    points = np.random.default_rng(3).normal(size=(2000, 4)).tolist()
+    table = embeddings(spark, points, "double")
+    found = nearest_neighbours(table, table.where("vec_id % 100 = 0"), 3, Hashing(32, 0), shard_vectors=10).collect()
+
+    assert lists(found) == brute_force(dict(enumerate(points)), range(0, 2000, 100), 3)
+    assert len(merged) == 3 and sum(merged) < 0.25 * 200 * len(found)
+
+
 def test_a_crowd_of_copies_is_ranked_by_id(spark):
     points = [[1.0, 2.0] if at % 3 == 0 else [float(at), 9.0] for at in range(900)]
     table = embeddings(spark, points)
