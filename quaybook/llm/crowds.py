@@ -10,9 +10,8 @@ and so on, so a part's signature is a combination of as many tokens as it takes
 step, a member leaves if the differences after that position are too few for the partner of least excess.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaybook.llm.batches import slices
-from quaybook.llm.tables import store
-from quaybook.relational.frames import aggregate, derive, lookup
+from quaybook.relational.frames import aggregate, derive, lookup, stack
 from quaybook.relational.ranking import top
 
 SMALL_PART = 16
@@ -32,34 +30,36 @@ _MAX_DEPTH = 8
 _ROW_COST, _COMPARISON_COST = 250, 1 / 16
 _TILED = ("leader", "node", "weight", "root = main AS is_settled")
 
+Keep = Callable[[DataFrame], DataFrame]
 
-def split_crowds(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+
+def split_crowds(crowds: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """Some links ``(a, b)``, and the parts whose members must still be compared to connect all that all links do.
 
     ``crowds`` has each ``node`` under its ``leader``, with its ``weight`` and the ``root`` of its component so far.
     The leader is the root of the largest one, whose members need not meet and come back as ``is_settled``. A part
-    is left for comparing wherever splitting it would cost more.
+    is left for comparing wherever splitting it would cost more. ``keep`` stores a narrow table and returns it.
     """
     unit = 2 * (threshold.denominator + threshold.numerator)
-    members, parts, outright = _sifted(_with_differences(crowds, sets, threshold), unit, 0)
-    links, unsplit = [outright], []
-    for depth in range(1, _MAX_DEPTH + 2):
-        links.append(_links_within(_in(members, parts.where(f"size <= {SMALL_PART}")), unit))
-        large = parts.where(f"size > {SMALL_PART}")
-        splitting = large.where(f"splitting_cost < comparing_cost AND {depth} <= {_MAX_DEPTH}")
+    members, parts, outright = _sifted(_with_differences(crowds, sets, threshold, keep), unit, 0, keep)
+    links, finished = [outright], []
+    for depth in range(1, _MAX_DEPTH + 1):
+        splitting = parts.where(f"size > {SMALL_PART} AND splitting_cost < comparing_cost")
         if splitting.isEmpty():
-            unsplit.append(_in(members, large))
             break
-        children, smaller, outright = _sifted(_by_next_difference(_in(members, splitting)), unit, depth)
+        children, smaller, outright = _sifted(_by_next_difference(_in(members, splitting)), unit, depth, keep)
         totals = aggregate(smaller, ["parent"], pairs_after="sum(pairs)").withColumnRenamed("parent", "leader")
-        in_vain = store(splitting.join(totals, "leader").where("pairs_after > pairs").select("leader"))
+        in_vain = keep(splitting.join(totals, "leader").where("pairs_after > pairs").drop("pairs_after"))
+        whole = parts.where(f"size <= {SMALL_PART} OR splitting_cost >= comparing_cost").unionByName(in_vain)
         links.append(outright)
-        unsplit.append(_in(members, large.join(splitting, "leader", "left_anti").select("leader").union(in_vain)))
-        members, parts = children, smaller.join(in_vain.toDF("parent"), "parent", "left_anti")
-    return reduce(DataFrame.union, links), reduce(DataFrame.union, (rows.selectExpr(*_TILED) for rows in unsplit))
+        finished.append(keep(_in(members, whole)))
+        members, parts = children, keep(smaller.join(in_vain.selectExpr("leader AS parent"), "parent", "left_anti"))
+    ended = stack(*finished, keep(_in(members, parts)))
+    found = stack(*links, _links_within(ended.where(f"size <= {SMALL_PART}"), unit))
+    return keep(found.where("a <> b")), ended.where(f"size > {SMALL_PART}").selectExpr(*_TILED)
 
 
-def _with_differences(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _with_differences(crowds: DataFrame, sets: DataFrame, threshold: Fraction, keep: Keep) -> DataFrame:
     """Each member's ``excess``, in whole units, and ``rest``: what it adds, rarest first, and then what it lacks.
 
     The template is what most of a few members have. Any set would give the same links. Shingles that occur nowhere
@@ -85,12 +85,12 @@ def _with_differences(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -
     voters = top(crowds, _TEMPLATE_VOTERS, [F.xxhash64("node")], ["leader"]).join(sets, "node")
     by_crowd = voters.select("leader", "shared").groupBy("leader")
     templates = by_crowd.applyInArrow(template, "leader long, template binary")
-    loaded = lookup(crowds, store(templates), ["leader"]).join(sets.select("node", "size", "shared"), "node")
+    loaded = lookup(crowds, keep(templates), ["leader"]).join(sets.select("node", "size", "shared"), "node")
     schema = "leader long, node long, weight long, root long, excess long, rest array<long>"
-    return derive(loaded.mapInArrow(differences, schema), main="leader", parent="leader")
+    return derive(keep(loaded.mapInArrow(differences, schema)), main="leader", parent="leader")
 
 
-def _sifted(members: DataFrame, unit: int, depth: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _sifted(members: DataFrame, unit: int, depth: int, keep: Keep) -> tuple[DataFrame, DataFrame, DataFrame]:
     """For parts whose members have ``depth`` differences in common: the members, the open parts, and some links.
 
     Of two members that link here, the one of less excess is a *host*: it has enough left for a partner like itself.
@@ -101,7 +101,7 @@ def _sifted(members: DataFrame, unit: int, depth: int) -> tuple[DataFrame, DataF
     best = {"least": "min(excess)", "host": "min_by(root, struct(excess, root))"}
     hosts = aggregate(marked.where("is_host"), ["leader"], **best)
     able = lookup(marked, hosts, ["leader"], "inner").where(f"{reach} >= excess + least")
-    able = store(derive(able, spare=f"least(size(rest), div({reach} - excess - least, {unit}) + 1)"))
+    able = keep(derive(able, spare=f"least(size(rest), div({reach} - excess - least, {unit}) + 1)"))
     is_linked = f"{unit * depth}L >= excess + least"
     joined = derive(able, root=f"IF({is_linked} AND root <> main, host, root)").drop("least", "host")
     parts = aggregate(
@@ -113,7 +113,7 @@ def _sifted(members: DataFrame, unit: int, depth: int) -> tuple[DataFrame, DataF
         comparing_cost=f"sum(weight) * (1 + {_COMPARISON_COST}D * count_if(root <> main))",
         splitting_cost=f"sum(spare * ({_ROW_COST} + size(rest)))",
     )
-    return joined, store(parts.where("is_open")), able.where(is_linked).selectExpr("root AS a", "host AS b")
+    return joined, keep(parts.where("is_open")), able.where(is_linked).selectExpr("root AS a", "host AS b")
 
 
 def _by_next_difference(members: DataFrame) -> DataFrame:
@@ -134,4 +134,4 @@ def _links_within(members: DataFrame, unit: int) -> DataFrame:
 
 
 def _in(members: DataFrame, parts: DataFrame) -> DataFrame:
-    return lookup(members, parts.select("leader"), ["leader"], "left_semi")
+    return lookup(members, parts.select("leader", "size"), ["leader"], "inner")

@@ -179,7 +179,8 @@ class JaccardJoin:
         links, rest = roots.toDF("a", "b"), merged.drop("root")
         loose = merged.where("NOT is_settled").groupBy("leader").count().where(F.col("count") > _SMALL_TILE)
         if not loose.isEmpty():
-            found, parts = split_crowds(lookup(merged, loose, ["leader"], "left_semi"), self._nodes, self._threshold)
+            crowded = lookup(merged, loose, ["leader"], "left_semi")
+            found, parts = split_crowds(crowded, self._nodes, self._threshold, self._store_ids)
             links, rest = links.union(found), self._store_ids(lookup(rest, loose, ["leader"], "left_anti").union(parts))
         return component_roots(self._verified(self._tile_pairs(rest), _spanning_stars).union(links), self._store_ids)
 
