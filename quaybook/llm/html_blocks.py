@@ -6,6 +6,7 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # Tags by how they are displayed.
+HEADINGS = {*"h1 h2 h3 h4 h5 h6".split()}
 _UNSEEN = {*"script style title noscript template svg iframe object select textarea button canvas video audio".split()}
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
 _INLINE = {
@@ -70,6 +71,13 @@ def read_blocks(
     return reader.elements, reader.blocks
 
 
+def _names(tag: str, values: dict[str, str]) -> frozenset[str]:
+    """The id of a heading, or one of several words, is an anchor made from a title. It tells a topic, not a role."""
+    own = stems(values.get("id", ""))
+    classes = stems(f"{values.get('class', '')} {values.get('itemprop', '')}")
+    return classes if tag in HEADINGS or len(own) > 2 else classes | own
+
+
 class _BlockReader(HTMLParser):
     def __init__(self, sets_apart: Callable[[frozenset[str]], bool]):
         super().__init__()
@@ -121,8 +129,7 @@ class _BlockReader(HTMLParser):
         self._parts, self._linked, self._glue = [], 0, glue if is_inline else None
 
     def _open(self, tag: str, values: dict[str, str], is_hidden: bool) -> None:
-        is_named = values and tag not in ("html", "body")
-        names = stems(" ".join(values.get(name, "") for name in ("class", "id", "itemprop")) if is_named else "")
+        names = _names(tag, values) if values and tag not in ("html", "body") else frozenset()
         if tag in _INLINE:
             self._in_link |= tag == "a" and "href" in values
             in_code = self._inline["code"] or self._open_counts.get("pre")

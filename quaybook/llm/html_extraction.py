@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from quaybook.llm.batches import as_strings, with_results
 from quaybook.llm.html_blocks import read_blocks, stems
-from quaybook.llm.html_layout import SUSPECT_ODDS, Features, Layout
+from quaybook.llm.html_layout import Features, Layout
 from quaybook.llm.logistic import fit_logistic
 from quaybook.llm.min_cut import source_side
 from quaybook.llm.tables import bounded_sample, store, uniform
@@ -55,6 +55,7 @@ PRIOR_NAMES = {stem: odds for odds, words in _PRIOR_WORDS.items() for stem in so
 
 # All of a block's names together say no more than this against it or for it.
 _NAME_BOUNDS = (-11.0, 1.0)
+_INLINE_ODDS = -6.0
 # How firmly the weights are held to their priors, and how much more freely those of names may move.
 _PRIOR_STRENGTH, _NAME_FREEDOM = 50, 20
 # A text beside this many different articles belongs to a template.
@@ -79,8 +80,8 @@ class BlockClassifier:
     names: Mapping[str, float] = field(default_factory=PRIOR_NAMES.copy)
 
     def layout(self, html: str) -> Layout:
-        """A page's blocks. An inline element with a suspect name is judged apart from the text around it."""
-        return Layout(*read_blocks(html, lambda names: self._name_odds(names) < SUSPECT_ODDS), self._name_odds)
+        """A page's blocks. An inline element with a very bad name is judged apart from the text around it."""
+        return Layout(*read_blocks(html, lambda names: self._name_odds(names) < _INLINE_ODDS), self._name_odds)
 
     def labels(self, page: Layout) -> list[bool]:
         """Whether each block is content, by the minimum cut."""
@@ -163,8 +164,8 @@ def extract_main_text(
 def _fitted(sample: list[Row], learned_names: int) -> BlockClassifier:
     strengths = [dict(row["names"]) for row in sample]
     names = [name for name, _ in Counter(name for each in strengths for name in each).most_common(learned_names)]
-    by_name = [[_NAME_FREEDOM * each.get(name, 0.0) for name in names] for each in strengths]
-    features = np.array([[*row["features"], *more] for row, more in zip(sample, by_name)])
+    by_name = np.array([[each.get(name, 0.0) for name in names] for each in strengths])
+    features = np.hstack([[row["features"] for row in sample], _NAME_FREEDOM * by_name])
     labels = np.array([row["is_content"] for row in sample], float)
     priors = np.array([*PRIOR_WEIGHTS, *(PRIOR_NAMES.get(name, 0.0) / _NAME_FREEDOM for name in names)])
     fitted = fit_logistic(features, labels, np.ones(len(labels)), priors, _PRIOR_STRENGTH)

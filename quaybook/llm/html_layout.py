@@ -11,14 +11,15 @@ from itertools import islice
 from math import log1p
 from typing import NamedTuple
 
-from quaybook.llm.html_blocks import Block, Element
+from quaybook.llm.html_blocks import HEADINGS, Block, Element
 
 # Below these log-odds, an element's names speak against it.
-SUSPECT_ODDS = -2.0
+_SUSPECT_ODDS = -2.0
+# What is left of their strength if it has most of the votes, but nothing else speaks for it.
+_OUTVOTED = 0.55
 
-_HEADINGS = {*"h1 h2 h3 h4 h5 h6".split()}
 # Elements that are part of a text rather than a container of one.
-_TEXT_TAGS = {*"p li ul ol dl dd dt pre blockquote figure figcaption".split(), *_HEADINGS}
+_TEXT_TAGS = {*"p li ul ol dl dd dt pre blockquote figure figcaption".split(), *HEADINGS}
 # In characters: a line such as a byline, a paragraph, and the length from which more length says no more.
 _LINE, _PARAGRAPH, _LONG = 50, 150, 320
 _NEAREST_NAMES = 64
@@ -54,9 +55,13 @@ class _Setting(NamedTuple):
 class Layout:
     """One page's blocks with their places. ``name_odds`` gives the log-odds of content for an element's names."""
 
-    def __init__(self, elements: list[Element], blocks: list[Block], name_odds: Callable[[frozenset[str]], float]):
+    def __init__(self, elements: list[Element], blocks: list[Block], name_odds: Callable[[Iterable[str]], float]):
         self.elements, self.blocks = elements, blocks
         self._odds = [name_odds(element.names) if element.names else 0.0 for element in elements]
+        self._is_vouched = [
+            element.tag in ("article", "main", "form") or any(name_odds({name}) > 0 for name in element.names)
+            for element in elements
+        ]
         self._counts = self._totals((block.element, 1) for block in blocks)
         self._prose = self._totals((block.element, _prose(block)) for block in blocks)
         alike = Counter(element[:3] for element, count in zip(elements, self._counts) if count > 1)
@@ -75,10 +80,10 @@ class Layout:
             features = Features(
                 constant=1.0,
                 log_words=log1p(min(len(block.text), _LONG) / 6),
-                ends_sentence=float(block.text[-1] in ".!?。！？"),
+                ends_sentence=float(_ends_sentence(block)),
                 link_share=block.link_share,
-                is_heading=float(element.tag in _HEADINGS),
-                is_headline=float(at == self._headline and element.tag == "h1" and any(following)),
+                is_heading=float(element.tag in HEADINGS),
+                is_headline=float(at == self._headline and self._has_h1 and (any(following) or not self._body)),
                 in_body=float(setting.in_body),
                 outside_body=float(self._body > 0 and not setting.in_body),
                 in_furniture=setting.furniture,
@@ -97,24 +102,22 @@ class Layout:
         return [nearest[block.element] for block in self.blocks]
 
     def _settings(self, known_names: Container[str] | None) -> list[_Setting]:
-        """An element with most of the votes only wraps the article, so the more prose it has, the less it tells."""
         body, settings = self.elements[self._body], [_Setting({})]
         stamps = self._totals((block.element, 1) for block in self.blocks if _is_stamp(block))
         for at, element in enumerate(self.elements[1:], 1):
-            outer, strength = settings[element.parent], 1.0
             # An article that an advert interrupts goes on in a sibling of the same class.
             in_body = at == self._body or (element.classes and element.tag != "article" and element[:3] == body[:3])
-            if in_body or self._shares[at] > 0.5:
-                strength = 0.0 if self._holds_lead[at] else _PARAGRAPH / (_PARAGRAPH + self._prose[at])
+            strength = self._wrapper_strength(at) if in_body or self._shares[at] > 0.5 else 1.0
+            outer = settings[element.parent]
             names = outer.names
             if own := sorted(name for name in element.names if known_names is None or name in known_names):
                 nearest = {name: max(strength, names.get(name, 0)) for name in own}
                 names = dict(islice((nearest | names | nearest).items(), _NEAREST_NAMES))
-            is_suspect = element.is_furniture or self._odds[at] < SUSPECT_ODDS
+            is_suspect = element.is_furniture or self._odds[at] < _SUSPECT_ODDS
             titled, signed = 0.0 if is_suspect else outer.titled, outer.signed
             if self._counts[at] > 1 and not element.is_furniture:
                 opening = self.blocks[self._firsts[at]]
-                if self.elements[opening.element].tag in _HEADINGS:
+                if self.elements[opening.element].tag in HEADINGS:
                     is_section = outer.in_body and not outer.furniture
                     titled = is_section * min(1.0, self._prose[at] / _PARAGRAPH) / (2 if element.classes else 1)
                 elif self._repeats[at] > 1 and stamps[at] and len(opening.text) < _LINE and element.tag != "tr":
@@ -123,6 +126,18 @@ class Layout:
             settings.append(_Setting(names, outer.in_body or bool(in_body), furniture, titled, signed))
         return settings
 
+    def _wrapper_strength(self, at: int) -> float:
+        """How much the names and tag of an element with most of the votes still tell. It may just wrap the article."""
+        if self._is_led_to(at):
+            return 0.0
+        if self._is_vouched[at] and not self._holds_lead[0]:
+            return _PARAGRAPH / (_PARAGRAPH + self._prose[at])
+        return _OUTVOTED if self._counts[at] > 1 or (self._holds_lead[at] and self._shares[at] > 0.8) else 1.0
+
+    def _is_led_to(self, at: int) -> bool:
+        """Whether an element has the text after the headline, and either that too or a tag or name of content."""
+        return bool(self._holds_lead[at] and (self._is_vouched[at] or self._firsts[at] <= self._headline))
+
     @cached_property
     def _body(self) -> int:
         """The element that holds the article, or 0 if no container stands out.
@@ -158,8 +173,8 @@ class Layout:
                 votes = 0.0
             elif element.tag in ("article", "main"):
                 votes *= 100 if headlines[at] else 4
-            elif element.is_furniture or self._odds[at] < SUSPECT_ODDS:
-                votes = (votes if self._holds_lead[at] else min(votes, 20 * votes ** (1 / 3))) / 2
+            elif element.is_furniture or self._odds[at] < _SUSPECT_ODDS:
+                votes = (votes if self._is_led_to(at) else min(votes, 20 * votes ** (1 / 3))) / 2
             elif self._odds[at] > 0:
                 votes *= 2
             passed[at] = votes
@@ -182,7 +197,7 @@ class Layout:
     def _headline(self) -> int | None:
         """The block of the first of the highest headings outside furniture."""
         tags = ((self.elements[block.element].tag, at, block.element) for at, block in enumerate(self.blocks))
-        headings = ((tag, at) for tag, at, element in tags if tag in _HEADINGS and not self._is_mute[element])
+        headings = ((tag, at) for tag, at, element in tags if tag in HEADINGS and not self._is_mute[element])
         return min(headings, default=(None, None))[1]
 
     @property
@@ -193,8 +208,8 @@ class Layout:
     def _holds_lead(self) -> list[float]:
         """Whether each element holds the first prose after the headline."""
         after = range(0) if self._headline is None else range(self._headline + 1, len(self.blocks))
-        heard = (at for at in after if not self._is_mute[self.blocks[at].element])
-        return self._holding(next((at for at in heard if _prose(self.blocks[at]) >= _LINE), None))
+        heard = ((at, self.blocks[at]) for at in after if not self._is_mute[self.blocks[at].element])
+        return self._holding(next((at for at, block in heard if _prose(block) >= _LINE or _ends_sentence(block)), None))
 
     @cached_property
     def _firsts(self) -> list[int]:
@@ -222,6 +237,10 @@ def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
+def _ends_sentence(block: Block) -> bool:
+    return block.text[-1] in ".!?。！？"
+
+
 def _is_stamp(block: Block) -> bool:
     """Whether a block could be the date of a post, or its link to reply."""
     return len(block.text) < _LINE and (block.link_share > 0 or sum(map(str.isdigit, block.text)) > 2)

@@ -39,6 +39,10 @@ MISLEADING = {
     },
 }
 PAGES = MISLEADING | {
+    f"<article><h1>Brief</h1><div class=ad>{OTHER}</div><p>{ONE[:30]}.": f"Brief {ONE[:30]}.",
+    f"<article><h1>Brief</h1><p>Yes.</p><div class=post-comments><p>{OTHER}<p>{OTHER}</div>": "Brief Yes.",
+    f"<div class=ad>{OTHER}</div><article></article>": "",
+    f"<article><p>{ONE}<h2 id=navigation>Ships</h2><p>See <a class=social-link href=/x>it</a>.": f"{ONE} Ships See it.",
     f"<article><h1>Big news</h1><p>{ONE}</p><ins class=adsbygoogle>{OTHER}</ins><p>{TWO}</p>": BOTH_TEXT,
     f"<article><h1>Big news</h1><p>{ONE} <span class=ad>Buy <span>it</span> now.</span>{TWO}</p>": BOTH_TEXT,
     f"<article><h1>Big news</h1>{BOTH}<div class=commentaires><p>{OTHER}</p></div>": BOTH_TEXT,
