@@ -48,8 +48,9 @@ _TURNS = re.compile(
 )
 _MORE_WORDS = re.compile(r"\x20\w")
 _RUNS = re.compile(r"[^\W_]+")
+_NUMBER = re.compile(r"\d++(?:[A-Za-z]\d*+)?|0x\w{1,16}")
 _NAME_LIKE = re.compile(
-    r"0x\w{1,16}|(?:[A-Z]+(?![a-z])|[A-Z]?[a-z]++)?+(?:[A-Z][a-z]{2,}+|(?<=[a-z]{3})(?:[A-Z][a-z]|[A-Z]{2,}))*+\d*+"
+    r"(?:[A-Z]+(?![a-z])|[A-Z]?[a-z]++)?+(?:[A-Z][a-z]{2,}+|(?<=[a-z]{3})(?:[A-Z][a-z]|[A-Z]{2,}))*+\d*+"
 )
 _PASSWORD_SYMBOL = re.compile(r"\w[!#$&?@^~]+\w")
 _SPOKEN = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}(?![a-z])")
@@ -117,7 +118,8 @@ def _is_plain(value: str) -> bool:
     is_name = _is_word if _PASSWORD_SYMBOL.search(value) else _NAME_LIKE.fullmatch
 
     def plain_length(run: str) -> int:
-        if run.isdigit() or not run.isascii() or (is_name(run) and (len(run) < 16 or not _UNSPEAKABLE.search(run))):
+        is_speakable = len(run) < 16 or not _UNSPEAKABLE.search(run)
+        if not run.isascii() or _NUMBER.fullmatch(run) or (is_name(run) and is_speakable):
             return len(run)
         return sum(len(word) for word in _SPOKEN.findall(run) if not _UNSPEAKABLE.search(word))
 
