@@ -8,6 +8,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.losses import losing_workers
 
 QUERIES = [queries.source_mix, queries.near_duplicate_components, queries.repeated_passages, queries.benchmark_leaks]
+QUERIES += [queries.embedding_neighbours, queries.whitened_embeddings, queries.embedding_clusters]
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
