@@ -2,8 +2,11 @@
 
 import pytest
 
+from quaybook.operators.claims.cargoes import check_cargoes
 from quaybook.operators.claims.dossiers import claim_descriptions
 from quaybook.operators.claims.reconciliation import reconcile, tracker_detail
+from quaybook.operators.claims.rules import ClaimRules
+from quaybook.operators.claims.tracker import code_lines
 from quaybook.operators.comparison import Comparison, compare_tables
 from quaybook.operators.order_to_cash import track_cargoes
 from quaybook.relational.frames import derive
@@ -53,6 +56,16 @@ def test_the_lines_and_notes_of_one_voyage_are_split(cluster_like):
     assert_whole_and_split(tracker_detail(reconciled), SIZE)
 
 
+def test_the_lines_of_one_liner_are_traced_without_meeting_its_deliveries(cluster_like):
+    lines = many(build.tracker(cluster_like, [{}]), vessel=hot("'ALPHA'"))
+    deliveries = many(build.table(cluster_like, "deliveries", [{"bl_date": "2025-06-01"}]), vessel=hot("'ALPHA'"))
+    invoices, orders = (build.table(cluster_like, layout, [{}]) for layout in ("invoices", "sales_orders"))
+    checked = check_cargoes(code_lines(lines, ClaimRules(), "sales_invoice"), invoices, deliveries, orders)
+
+    assert_whole_and_split(checked, SIZE)
+    assert checked.where("cargo_link = 'AMBIGUOUS' OR delivery_row_id = row_id").count() == SIZE
+
+
 def test_the_clients_of_one_voyage_are_gathered_only_for_a_result_that_shows_them(spark):
     lines = many(build.tracker(spark, [{}]), client="string(row_id)")
     claims = reconcile(build.ledger(spark, [{}]), lines).claims

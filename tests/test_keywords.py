@@ -48,6 +48,13 @@ def test_every_role_is_recognised_from_headers_that_no_layout_lists(spark):
     assert values(found, "sheet_pos", "layout") == list(enumerate(REWORDED, 1))
 
 
+def test_case_padding_and_order_of_headers_do_not_matter(spark):
+    headers = ["Vessel *", "02. BL date", "Our claim type", "Final amount USD"]
+    reworded = {"d/a.csv": ",".join(headers), "e/b.csv": " ; ".join(headers[::-1]).upper() + "\n1;2"}
+    decoded = inbox.decode(build.inbox(spark, {name: text.encode() for name, text in reworded.items()}))
+    assert values(keywords.classify_by_keywords(decoded), "layout") == [("claim_tracker",)] * 2
+
+
 def test_a_telling_sheet_name_makes_up_for_a_column(spark, tmp_path):
     sheets = {"Contracts": [["Sales order", "Unit price"]], "Misc": [["Sales order", "Unit price"]], "Blank": [[], [1]]}
     out = intake.run_detection(spark, build.inbox(spark, {"d/a.xlsx": workbook(sheets)}), tmp_path, by_keywords=True)

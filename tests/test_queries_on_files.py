@@ -49,7 +49,7 @@ def test_keywords_find_the_layout_of_most_sheets(spark, inbox_dir, naive):
         for row in rows(files.sheet_keyword_classification(spark, inbox_dir))
     }
     assert guessed.keys() == known.keys()
-    assert sum(guessed[key] == known[key] for key in known) >= 0.9 * len(known)
+    assert sum(guessed[key] == known[key] for key in known) >= 0.95 * len(known)
 
 
 def test_keywords_route_most_files_as_known_headers_do(spark, inbox_dir, naive):
