@@ -107,8 +107,7 @@ class Layout:
         for at, element in enumerate(self.elements[1:], 1):
             # An article that an advert interrupts goes on in a sibling of the same class.
             in_body = at == self._body or (element.classes and element.tag != "article" and element[:3] == body[:3])
-            strength = self._wrapper_strength(at) if in_body or self._shares[at] > 0.5 else 1.0
-            outer = settings[element.parent]
+            outer, strength = settings[element.parent], self._strength(self._body if in_body else at)
             names = outer.names
             if own := sorted(name for name in element.names if known_names is None or name in known_names):
                 nearest = {name: max(strength, names.get(name, 0)) for name in own}
@@ -126,8 +125,10 @@ class Layout:
             settings.append(_Setting(names, outer.in_body or bool(in_body), furniture, titled, signed))
         return settings
 
-    def _wrapper_strength(self, at: int) -> float:
-        """How much the names and tag of an element with most of the votes still tell. It may just wrap the article."""
+    def _strength(self, at: int) -> float:
+        """How much an element's names and tag tell. One with most of the votes may just wrap the article."""
+        if self._shares[at] <= 0.5:
+            return 1.0
         if self._is_led_to(at):
             return 0.0
         if self._is_vouched[at] and not self._holds_lead[0]:
