@@ -6,7 +6,7 @@ groups, since the versions of one text say nothing new.
 
 A page may hold thousands of entities and terms, so they are never simply paired. Those with equal sets of contexts
 form one class. Classes meet only in their least crowded contexts, as far as they could still reach the threshold
-from there on, and only the pairs that pass are counted.
+and significance from there on, and only the pairs that pass are counted.
 """
 
 from dataclasses import dataclass
@@ -49,6 +49,18 @@ class Evidence:
         share = f"({with_entity} / {self.documents + 1})"
         return f"round(ln({together} / with_term / {share}) / -ln({share}), 6)"
 
+    def is_proven(self, together: str, groups: str) -> str:
+        """Whether a pair that meets in so many documents and groups reaches the threshold, and not by ``chance``.
+
+        Each group with the pair, and each document with only the term, is a trial. The binomial tail is bounded after
+        Chernoff, and multiplied by the number of terms ``tried``. More meetings never make this false.
+        """
+        misses = f"(with_term - {together})"
+        rate = f"try_divide({groups}, {groups} + {misses})"
+        surprise = f"{groups} * ln({rate} / chance) + coalesce({misses} * ln(try_divide(1 - {rate}, 1 - chance)), 0)"
+        is_significant = f"{rate} > chance AND {surprise} >= ln(tried / {self.significance}D)"
+        return f"{groups} >= {self.min_groups} AND {is_significant} AND {self.disclosure(together)} >= {self.threshold}"
+
 
 def sketch(terms: np.ndarray) -> np.ndarray:
     """Minimum hashes of a text's pairs of neighbouring terms."""
@@ -92,11 +104,11 @@ def disclosures(mentions: DataFrame, held: DataFrame, term_counts: DataFrame, ev
     mentions = store(lookup(mentions, entities.drop("class"), ["entity"], "inner"))
     held = store(lookup(held, kinds, ["term"], "inner"))
 
-    counted = _together(lookup(held, candidate_pairs(mentions, held, evidence).distinct(), ["term"], "inner"), mentions)
-    measured = derive(counted, disclosure=evidence.disclosure("together"))
-    strong = store(measured.where(f"disclosure >= {evidence.threshold} AND groups >= {evidence.min_groups}"))
-    proven = strong if strong.isEmpty() else _beyond_chance(strong, mentions, held, kinds.count(), evidence)
-    greatest = aggregate(proven.withColumnRenamed("term", "class"), ["class"], disclosure="max(disclosure)")
+    chances = store(_chances(mentions, held, kinds.count(), evidence.documents))
+    pairs = candidate_pairs(lookup(mentions, chances, ["entity"], "inner"), held, evidence).distinct()
+    counted = lookup(_together(lookup(held, store(pairs), ["term"], "inner"), mentions), chances, ["entity"])
+    proven = counted.where(evidence.is_proven("together", "groups")).withColumnRenamed("term", "class")
+    greatest = aggregate(proven, ["class"], disclosure=f"max({evidence.disclosure('together')})")
     return lookup(terms, greatest, ["class"], "inner").select("term", "disclosure")
 
 
@@ -122,7 +134,7 @@ def candidate_pairs(mentions: DataFrame, held: DataFrame, evidence: Evidence) ->
     missed = " + ".join(f"bit_count(term_bits[{word}] & ~entity_bits[{word}])" for word in range(_BIT_WORDS))
     at_most = f"least(entity_rest, term_rest, with_term - ({missed}))"
     met = entities.join(terms.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part"), ["context", "part"])
-    return met.where(f"{evidence.disclosure(at_most)} >= {evidence.threshold}").select("entity", "term")
+    return met.where(evidence.is_proven(at_most, at_most)).select("entity", "term")
 
 
 def _context_sets(sightings: DataFrame, name: str) -> DataFrame:
@@ -148,30 +160,20 @@ def _together(paired: DataFrame, others: DataFrame) -> DataFrame:
     return aggregate(met, pair, together="sum(copies)", groups="count(DISTINCT group)")
 
 
-def _beyond_chance(pairs: DataFrame, mentions: DataFrame, held: DataFrame, terms: int, evidence: Evidence) -> DataFrame:
-    """The pairs that meet significantly more often than chance would have it.
+def _chances(mentions: DataFrame, held: DataFrame, terms: int, documents: int) -> DataFrame:
+    """For each entity, how many of all ``terms`` are ``tried``, and the ``chance`` that an unrelated one meets it.
 
-    Each group with the pair, and each document with only the term, is a trial. Its chance of having the entity is the
-    entity's share of the corpus, or of the documents of the ordinary words around it if that is more: an address
-    under every page in some language says nothing about that language's words. The binomial tail is bounded after
-    Chernoff, and multiplied by the number of terms that were tried against the entity.
+    That is the entity's share of the corpus, or of the documents of the ordinary words around it if that is more: an
+    address under every page in some language says nothing about that language's words.
     """
-    own = lookup(mentions, pairs.select("entity").distinct(), ["entity"], "left_semi")
-    sized = lookup(own, aggregate(held, ["context"], terms="count(*)"), ["context"], "inner")
+    sized = lookup(mentions, aggregate(held, ["context"], terms="count(*)"), ["context"], "inner")
     outline = {"tried": f"least(sum(terms), {terms})", "context": "max_by(context, struct(terms, context))"}
     entities = store(aggregate(sized, ["entity"], **outline))
 
-    in_longest = lookup(held, entities.select("context"), ["context"], "left_semi")
+    in_longest = lookup(held, entities.select("context").distinct(), ["context"], "left_semi")
     commonest = top(in_longest, _ORDINARY_WORDS, [F.desc("with_term"), "term"], ["context"]).select("context", "term")
     ordinary = lookup(entities, commonest, ["context"], "inner").select("entity", "term")
-    rates = _together(lookup(own, ordinary, ["entity"], "inner"), held)
+    rates = _together(lookup(mentions, ordinary, ["entity"], "inner"), held)
     median = f"get(sort_array(collect_list(together / with_term), false), {_ORDINARY_WORDS // 2})"
-    usual = entities.join(aggregate(rates, ["entity"], usual=median), "entity", "left")
-    tested = derive(
-        lookup(pairs, usual, ["entity"]),
-        chance=f"greatest(with_entity / {evidence.documents + 1}, usual)",
-        misses="with_term - together",
-        rate="groups / (groups + misses)",
-        surprise="groups * ln(rate / chance) + coalesce(misses * ln(try_divide(1 - rate, 1 - chance)), 0)",
-    )
-    return tested.where(f"rate > chance AND surprise >= ln(tried / {evidence.significance}D)")
+    chances = aggregate(rates, ["entity"], chance=f"greatest(max(with_entity) / {documents + 1}, {median})")
+    return chances.join(entities.drop("context"), "entity")
