@@ -79,10 +79,11 @@ def with_row_id(table: DataFrame) -> DataFrame:
     """A table with its own ``row_id``, or with a new one that is stored so that it never changes.
 
     Rows read from several files are numbered by the file's path, then by their place in it. Spark itself reads
-    the largest file first. Any other table is numbered in reading order.
+    the largest file first. Any other table is numbered in reading order, and so is a join that has two such ids.
     """
-    if "row_id" in table.columns:
+    if table.columns.count("row_id") == 1:
         return table
+    table = table.drop("row_id")
     split = _file_split(table)
     if split is None:
         return materialize(derive(table, row_id="monotonically_increasing_id()"))
