@@ -22,6 +22,7 @@ from quaybook.plans.ledger_history import LedgerHistory
 from quaybook.plans.reconciliation import run_reconciliation
 from quaybook.plans.report_figures import run_report_figures
 from quaybook.session import build_session
+from quaybook.sources.plain_text import UTF8
 from quaybook.sources.tables import read_any, read_tracker
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import latest
@@ -40,6 +41,7 @@ SETTINGS = {
     "date_tolerance": (int, "days by which paired dates may differ"),
     "despatch_ratio": (float, "share of the demurrage rate that applies without a despatch rate"),
     "dunning_days": (int, "days overdue after which an item is chased"),
+    "encoding": (str, "the encoding of files without a byte-order mark, such as cp1252; UTF-8 if left out"),
     "export_date": (date.fromisoformat, "day of the ledger export, as yyyy-MM-dd"),
     "families": (str, "claim families separated by commas, or 'all'"),
     "history_dir": (str, "folder of the KPI history"),
@@ -99,6 +101,7 @@ def _parser() -> ArgumentParser:
         if "inputs" not in required and "month" not in required:
             job.add_argument("--split-csv", action="store_true", help="take every line of a CSV input as a record")
             job.add_argument("--csv-separator", help=SETTINGS["separator"][1])
+            job.add_argument("--csv-encoding", default=UTF8, help=SETTINGS["encoding"][1])
         return job
 
     command(
@@ -120,7 +123,7 @@ def _parser() -> ArgumentParser:
     command("profile", "describe unknown files", _on_files(intake.run_file_profile), "inputs")
     command("land", "load recognised sheets into typed tables", _on_files(intake.run_landing), "inputs", "config")
     load = _on_files(intake.run_export_load)
-    command("load", "load delimited exports of any size as one table", load, "inputs", "separator multiline")
+    command("load", "load delimited exports of any size as one table", load, "inputs", "separator multiline encoding")
     command("ledger-history", "add a ledger export to the history", _ledger_history, "ledger export_date", "config")
 
     reconcile = command(
@@ -188,13 +191,13 @@ def _parser() -> ArgumentParser:
 
 def _read(spark: SparkSession, args: Namespace, option: str) -> DataFrame | None:
     path = vars(args)[option]
-    return None if path is None else read_any(spark, path, not args.split_csv, args.csv_separator)
+    return None if path is None else read_any(spark, path, not args.split_csv, args.csv_separator, args.csv_encoding)
 
 
 def _read_trackers(spark: SparkSession, args: Namespace) -> list[DataFrame]:
     config = Config.load(args.config)
     prefixes = config.family(args.families or DEFAULT_FAMILY).sheet_prefixes
-    dialect = not args.split_csv, args.csv_separator
+    dialect = not args.split_csv, args.csv_separator, args.csv_encoding
     return [read_tracker(spark, path, prefixes, config, *dialect) for path in args.tracker]
 
 

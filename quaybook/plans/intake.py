@@ -18,6 +18,7 @@ from quaybook.session import concurrently
 from quaybook.sources import detection, headers, inbox, keywords, landing
 from quaybook.sources.exports import SURPLUS, Paths, load_delimited
 from quaybook.sources.landing import SHEET
+from quaybook.sources.plain_text import UTF8
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import Destination, publish
 from quaybook.storage.scratch import materialize
@@ -48,14 +49,20 @@ def run_ingest(
 
 
 def run_export_load(
-    spark: SparkSession, path: Paths, out_dir: Destination, *, separator: str | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: Paths,
+    out_dir: Destination,
+    *,
+    separator: str | None = None,
+    multiline: bool = True,
+    encoding: str = UTF8,
 ) -> TableFolder:
     """Load delimited files of any size and name as the table ``records``; see ``exports.load_delimited``.
 
     ``loaded_files`` counts each file's records, and those with more fields than headers. A file that cannot be
     read stops the job before it publishes, as the table would not be whole.
     """
-    records = load_delimited(spark, path, separator, multiline)
+    records = load_delimited(spark, path, separator, multiline, encoding)
     with publish(spark, out_dir) as out:
         loaded = out.save("records", records).select("file_path", SURPLUS)
         out.save("loaded_files", aggregate(loaded, ["file_path"], records="count(*)", overlong=f"count({SURPLUS})"))

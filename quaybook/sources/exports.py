@@ -17,6 +17,7 @@ from quaybook.relational.frames import derive, free_name, stack
 from quaybook.sources import inbox
 from quaybook.sources.decoding import NO_CELLS
 from quaybook.sources.delimited import DelimitedFiles, Dialect
+from quaybook.sources.plain_text import UTF8, as_plain_text
 from quaybook.storage.scratch import materialize
 
 Paths = str | PathLike | Sequence[str]
@@ -29,7 +30,9 @@ _BY_PRODUCT = r"\A(?:_SUCCESS|\..+\.crc)\z"
 _FILE_ORDER = "given, path"
 
 
-def load_delimited(spark: SparkSession, path: Paths, separator: str | None = None, multiline: bool = True) -> DataFrame:
+def load_delimited(
+    spark: SparkSession, path: Paths, separator: str | None = None, multiline: bool = True, encoding: str = UTF8
+) -> DataFrame:
     """One row for each record that is neither a header nor an empty line, with its fields exactly as written.
 
     The columns are ``file_path`` (within the path given), ``file_name``, ``row_no``, one for each header, and
@@ -37,27 +40,33 @@ def load_delimited(spark: SparkSession, path: Paths, separator: str | None = Non
     null, and so is a column that a file lacks: files may have different headers, in any order and case. A blank or
     repeated header gets its position as a suffix, and one that names an added column gets 'own_' before it.
 
-    The separator is detected for each file unless one is given; see ``delimited.Dialect``. A file without a cell
-    gives no rows. One that cannot be fetched or is not UTF-8 raises ``InputError``.
+    The separator is detected for each file unless one is given; see ``delimited.Dialect``. Files may be compressed,
+    and a byte-order mark overrules the ``encoding``; see ``plain_text``. A file without a cell gives no rows. One that
+    cannot be fetched, is damaged or is not in its encoding raises ``InputError``.
     """
-    records, columns = _records(spark, path, Dialect(separator, multiline), [*ORIGIN, SURPLUS])
+    records, columns = _records(spark, path, Dialect(separator, multiline), encoding, [*ORIGIN, SURPLUS])
     surplus = f"IF(size(cells) > width, slice(cells, width + 1, size(cells)), NULL) AS {SURPLUS}"
     return records.selectExpr("path AS file_path", "file_name", "row_no", *columns, surplus)
 
 
-def read_delimited(spark: SparkSession, path: Paths, separator: str | None = None, multiline: bool = True) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: Paths, separator: str | None = None, multiline: bool = True, encoding: str = UTF8
+) -> DataFrame:
     """As ``load_delimited``, with just the headers' columns and ``row_id``: their own, or by path and position."""
-    records, columns = _records(spark, path, Dialect(separator, multiline), [])
+    records, columns = _records(spark, path, Dialect(separator, multiline), encoding, [])
     if "row_id" in map(str.lower, records.selectExpr(*columns).columns):
         return derive(records.selectExpr(*columns), row_id="bigint(row_id)")
     return records.selectExpr("rows_before + row_no - 1 AS row_id", *columns)
 
 
-def _records(spark: SparkSession, path: Paths, dialect: Dialect, taken: list[str]) -> tuple[DataFrame, list[str]]:
+def _records(
+    spark: SparkSession, path: Paths, dialect: Dialect, encoding: str, taken: list[str]
+) -> tuple[DataFrame, list[str]]:
     """The records below the headers, and for each column an expression that finds its cell."""
-    files = DelimitedFiles(_listed(spark, path), dialect)
-    if unreadable := files.problems().where(f"problem <> {literal(NO_CELLS)}").orderBy("given", "path").head():
-        raise InputError(f"Cannot read {unreadable.path} in {path}: {unreadable.problem}")
+    texts = as_plain_text(_listed(spark, path), encoding)
+    _refuse_unreadable(texts, path)
+    files = DelimitedFiles(texts.drop("problem"), dialect)
+    _refuse_unreadable(files.problems(), path)
     headers = materialize(files.headers().withColumn("names", F.expr(_distinct_names("cells"))).drop("cells"))
     named = headers.selectExpr("given", "path", "posexplode(names) AS (position, name)")
     firsts = named.groupBy(F.lower("name")).agg(F.expr(f"min(struct({_FILE_ORDER}, position, name)) AS first"))
@@ -77,6 +86,11 @@ def _records(spark: SparkSession, path: Paths, dialect: Dialect, taken: list[str
     return files.records(materialize(layouts)).where("row_no > 1 AND NOT is_empty"), columns
 
 
+def _refuse_unreadable(files: DataFrame, path: Paths) -> None:
+    if unreadable := files.where(f"problem <> {literal(NO_CELLS)}").orderBy("given", "path").head():
+        raise InputError(f"Cannot read {unreadable.path} in {path}: {unreadable.problem}")
+
+
 def _listed(spark: SparkSession, path: Paths) -> DataFrame:
     paths = [str(path)] if isinstance(path, str | PathLike) else sorted(map(str, path))
     listed = stack(*(derive(inbox.list_files(spark, each), given=str(at)) for at, each in enumerate(paths)))

@@ -18,12 +18,14 @@ from quaybook.relational.ranking import numbered
 from quaybook.sources import inbox
 from quaybook.sources.exports import read_delimited
 from quaybook.sources.landing import parse_cell
+from quaybook.sources.plain_text import UTF8
 from quaybook.storage.files import Location
 from quaybook.storage.scratch import materialize
 
 # Columns that say where a row comes from. They are kept beside a layout's own.
 _ORIGIN_COLUMNS = ("row_id", "file_rank", "sheet")
 
+_CSV_PATH = re.compile(r".*\.csv(?:\.(?:gz|bz2|zst|lz4))?", re.IGNORECASE)
 _WORKBOOK_PATH = re.compile(r"(.+\.xls[xm]?)(?::(.+))?", re.IGNORECASE)
 
 
@@ -93,12 +95,14 @@ def with_row_id(table: DataFrame) -> DataFrame:
     return in_order.drop("_split", "_first", "_place")
 
 
-def read_any(spark: SparkSession, path: str, multiline: bool = True, separator: str | None = None) -> DataFrame:
+def read_any(
+    spark: SparkSession, path: str, multiline: bool = True, separator: str | None = None, encoding: str = UTF8
+) -> DataFrame:
     """A table with its own headers, from CSV (see ``read_delimited``), a ``book.xlsx[:sheet]`` or Parquet."""
     if workbook := _WORKBOOK_PATH.fullmatch(str(path)):
         return read_sheet(spark, workbook[1], workbook[2])
-    if str(path).lower().endswith(inbox.CSV_FILES):
-        return read_delimited(spark, str(path), separator, multiline)
+    if _CSV_PATH.fullmatch(str(path)):
+        return read_delimited(spark, str(path), separator, multiline, encoding)
     return spark.read.parquet(str(path))
 
 
@@ -115,10 +119,11 @@ def read_tracker(
     config: ConfigSource = None,
     multiline: bool = True,
     separator: str | None = None,
+    encoding: str = UTF8,
 ) -> DataFrame:
     """One claim tracker, conformed. From a workbook, all sheets whose name starts with a prefix are read."""
     if not str(path).lower().endswith(inbox.WORKBOOKS):
-        return conform(read_any(spark, path, multiline, separator), "claim_tracker", config)
+        return conform(read_any(spark, path, multiline, separator, encoding), "claim_tracker", config)
     sheets = _sheet_tables(inbox.sheets_starting_with(_decoded(spark, path), prefixes))
     if not sheets:
         raise InputError(f"No sheet of {path} starts with one of {list(prefixes)}")

@@ -1,5 +1,6 @@
 """The command line, from files as a desk has them to published results."""
 
+import gzip
 import json
 import re
 from datetime import date
@@ -55,6 +56,15 @@ def test_exports_are_loaded_with_the_separator_stated_and_added_to_a_history(run
     assert values(added["2025-07-31"], "doc_no", "change_kind", "balance") == [("90000001", "APPEARED", 400)]
 
 
+def test_a_compressed_export_in_a_stated_encoding_is_loaded_and_added_to_a_history(run, tmp_path):
+    (tmp_path / "ledger.csv.gz").write_bytes(gzip.compress(LEDGER.encode("cp1252")))
+    loaded = run("load --inputs {}/ledger.csv.gz --encoding cp1252 --out {}/loaded")
+    assert values(loaded["records"], "file_name", "Numéro Facture") == [("ledger.csv.gz", "90000001")]
+
+    added = run("ledger-history --ledger {}/ledger.csv.gz --csv-encoding cp1252 --export-date 2025-07-31 --out {}/kept")
+    assert values(added["2025-07-31"], "doc_no", "balance") == [("90000001", 400)]
+
+
 def test_a_module_feeds_the_dashboard(run, tmp_path):
     (tmp_path / "calls.csv").write_text("Vessel,Allowed Hours,Time Used,Demurrage Rate\nALPHA,48,24,1000")
     audit = run("laytime --calls {}/calls.csv --despatch-ratio 0.25 --split-csv --out {}/laytime")
