@@ -2,8 +2,9 @@
 
 Items and documents are cut into passages and placed in one latent semantic space (see ``latent``). Every two
 neighbouring passages of a document are compared with the items' passages by cosine. An item shorter than a passage
-could drown there, so it is also sought in sliding windows of its own size. Around each hit, the document is checked
-for the item's words in their order, by longest common subsequence, and for the item's answer.
+could drown there, and so could a short quote from a long item, so those are also sought in sliding windows of their own
+size. Around each hit, the document is checked for the item's words in their order, by longest common subsequence, and
+for the item's answer.
 
 In a script without spaces, the words are character n-grams.
 """
@@ -20,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from quaybook.llm.batches import bounds_of, text_slices
+from quaybook.llm.batches import bounds_of, places_within, run_starts, text_slices
 from quaybook.llm.latent import PASSAGE_WORDS, RANK, LatentSpace, Passages, cut_passages, fit_latent_space
 from quaybook.llm.tables import attach, identity, keyed_texts, store, unused_name
-from quaybook.llm.words import terms_and_grams
+from quaybook.llm.words import Words, scramble, terms_and_grams
 
 SHARD_BYTES = 4 << 20
 
@@ -37,6 +38,7 @@ _RAREST = 1e-3
 _DISTINCTIVE = -2 * log(_RAREST) - 1e-9
 _PROJECTION_UNITS = 2**40
 _FILTER_SLOTS = 1 << 18
+_SLOTS_PER_RUN = 16
 
 _EVIDENCE = {
     "item_id": pa.int64(),
@@ -60,7 +62,8 @@ _FOUND = pa.schema(
     }
 )
 
-Hit = tuple[int, int, int, float]
+# The text, the item, about where the item would start, the cosine, and whether the text quotes the item there.
+Hit = tuple[int, int, int, float, bool]
 
 
 @dataclass(frozen=True)
@@ -76,6 +79,9 @@ class LeakRules:
     and either its answer is near or it is distinctive: chance would bring its two or more terms together in one
     passage of a million. That is judged on the corpus without the item's own copies, so it does not matter how often
     an item has leaked.
+
+    An unbroken run of ``quote_words`` of an item's words leaks it however long it is. If the item has an answer, that
+    must be near, since questions often share their instructions.
     """
 
     min_cosine: float = 0.35
@@ -83,6 +89,7 @@ class LeakRules:
     sure_overlap: float = 0.8
     paraphrase_overlap: float = 0.5
     min_words: int = 8
+    quote_words: int = 13
 
 
 def find_leaks(
@@ -166,6 +173,33 @@ def _proven(found: DataFrame, corpus_passages: int) -> DataFrame:
     return found.where("terms IS NULL").unionByName(attach(doubtful, distinctive, "inner", item=F.col("item")))
 
 
+class _Runs:
+    """Every distinct run of ``length`` words of each item: its ``items``, and its ``offsets`` within them."""
+
+    def __init__(self, words: Words, length: int):
+        self.length, self._weights = length, scramble(np.arange(1, length + 1, dtype=np.uint64)) | 1
+        counts = np.maximum(np.diff(words.bounds) - length + 1, 0)
+        items, offsets = np.repeat(np.arange(len(counts)), counts), places_within(counts)
+        digests = self._digests_at(words.hashes, words.bounds[items] + offsets)
+        order = np.lexsort((offsets, items, digests))
+        order = order[run_starts(digests[order]) | run_starts(items[order])]
+        self.items, self.offsets, self._digests = items[order], offsets[order], digests[order]
+
+    def quoted(self, words: Words, starts: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The text, start, item and offset of the windows that equal a run. A longer quote gives only its first."""
+        texts, digests = words.bounds.searchsorted(starts, "right") - 1, self._digests_at(words.hashes, starts)
+        lows, highs = (self._digests.searchsorted(digests, side) for side in ("left", "right"))
+        counts = (highs - lows) * (starts + self.length <= words.bounds[texts + 1])
+        windows, runs = np.repeat(np.arange(len(starts)), counts), np.repeat(lows, counts) + places_within(counts)
+        places = self.items[runs] * len(words.hashes) + starts[windows]
+        found = (texts[windows], starts[windows], self.items[runs], self.offsets[runs])
+        is_first = ~np.isin(places - 1, places)
+        return zip(*(values[is_first].tolist() for values in found))
+
+    def _digests_at(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return sum(hashes[starts + place] * weight for place, weight in enumerate(self._weights))
+
+
 class _Index:
     """One shard of the benchmark, ready to be searched for in any documents."""
 
@@ -193,6 +227,11 @@ class _Index:
             self.short_items.setdefault(len(opening), {}).setdefault(projection, []).append(item)
             self.is_sought[projection % _FILTER_SLOTS] = True
 
+        self.runs = _Runs(words, max(rules.quote_words, rules.min_words))
+        sums, firsts = bounds_of(self.projections[numbers]), words.bounds[self.runs.items] + self.runs.offsets
+        self.is_run = np.zeros(max(_FILTER_SLOTS, _SLOTS_PER_RUN << len(firsts).bit_length()), bool)
+        self.is_run[(sums[firsts + self.runs.length] - sums[firsts]) % len(self.is_run)] = True
+
     def search(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The best evidence for each text and item that it holds. A text stands for a number of ``rows``."""
         for batch in filter(len, batches):
@@ -203,9 +242,10 @@ class _Index:
         words = terms_and_grams(texts["text"])
         numbers, bounds = self.space.vocabulary.numbers(words.hashes), words.bounds.tolist()
         best, copies = {}, Counter()
-        hits = chain(self._near_passages(numbers, words.bounds), self._equal_windows(numbers, words.bounds))
-        for text, item, start, cosine in hits:
-            if leak := self._checked(item, start, cosine, words.hashes[bounds[text] : bounds[text + 1]]):
+        sums = bounds_of(self.projections[numbers])
+        windows = chain(self._equal_windows(numbers, words.bounds, sums), self._quotes(numbers, words, sums))
+        for text, item, start, cosine, is_quoted in chain(self._near_passages(numbers, words.bounds), windows):
+            if leak := self._checked(item, start, cosine, is_quoted, words.hashes[bounds[text] : bounds[text + 1]]):
                 best[text, item] = max(best.get((text, item), leak), leak, key=lambda x: (x["overlap"], x["cosine"]))
                 copies[text, item] += 1
         for (text, item), leak in best.items():
@@ -213,7 +253,7 @@ class _Index:
             yield {"doc": doc, "variant": variant, **self.ids[item], **leak, "copies": rows * copies[text, item]}
 
     def _near_passages(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[Hit]:
-        """The text, the item, about where the item would start, and the cosine of each hit."""
+        """The hits of every two neighbouring passages that are near one of an item's."""
         passages = cut_passages(numbers, bounds)
         windows = self.space.embed(passages)
         windows[:-1] += windows[1:] * (passages.owners[1:] == passages.owners[:-1])[:, None]
@@ -223,26 +263,37 @@ class _Index:
             row, sought = np.divmod(np.flatnonzero(shares >= self.rules.min_share), len(self.norms))
             cosines = shares[row, sought] * self.norms[sought] / lengths[first + row]
             starts = passages.firsts[first + row] - self.passages.firsts[sought]
-            hits = (passages.owners[first + row], self.passages.owners[sought], starts, cosines)
+            texts, items = passages.owners[first + row], self.passages.owners[sought]
+            hits = (texts, items, starts, cosines, np.zeros_like(row, bool))
             yield from zip(*(values[cosines >= self.min_cosines[sought]].tolist() for values in hits))
 
-    def _equal_windows(self, numbers: np.ndarray, bounds: np.ndarray) -> Iterator[Hit]:
+    def _equal_windows(self, numbers: np.ndarray, bounds: np.ndarray, sums: np.ndarray) -> Iterator[Hit]:
         """The hits of windows whose vector is that of a short item's opening words.
 
         Such a window agrees with the item along any direction. So just one is followed, in whole numbers and by prefix
         sums, and the cosine is worked out only where that agrees.
         """
-        sums, vectors = bounds_of(self.projections[numbers] if self.short_items else []), self.space.term_vectors
         for length, items in self.short_items.items():
             projections = sums[length:] - sums[:-length]
             starts = np.flatnonzero(self.is_sought[projections & (_FILTER_SLOTS - 1)])
             for start, text in zip(starts.tolist(), (bounds.searchsorted(starts, "right") - 1).tolist()):
                 for item in items.get(projections[start], ()):
-                    window, own = (vectors[run[:length]].sum(axis=0) for run in (numbers[start:], self.numbers[item]))
-                    cosine = window @ own / max(np.linalg.norm(window) * np.linalg.norm(own), 1e-12)
-                    yield text, item, start - int(bounds[text]), float(cosine)
-
-    def _checked(self, item: int, start: int, cosine: float, hashes: np.ndarray) -> dict | None:
+                    cosine = self._cosine(numbers[start:], self.numbers[item], length)
+                    yield text, item, start - int(bounds[text]), cosine, False
+
+    def _quotes(self, numbers: np.ndarray, words: Words, sums: np.ndarray) -> Iterator[Hit]:
+        """The hits of windows that have the vector of any run of an item, and its words in the same order."""
+        length = self.runs.length
+        starts = np.flatnonzero(self.is_run[(sums[length:] - sums[:-length]) & (len(self.is_run) - 1)])
+        for text, start, item, offset in self.runs.quoted(words, starts):
+            cosine = self._cosine(numbers[start:], self.numbers[item][offset:], length)
+            yield text, item, start - int(words.bounds[text]) - offset, cosine, True
+
+    def _cosine(self, left: np.ndarray, right: np.ndarray, length: int) -> float:
+        window, own = (self.space.term_vectors[numbers[:length]].sum(axis=0) for numbers in (left, right))
+        return float(window @ own / max(np.linalg.norm(window) * np.linalg.norm(own), 1e-12))
+
+    def _checked(self, item: int, start: int, cosine: float, is_quoted: bool, hashes: np.ndarray) -> dict | None:
         words, rules, answer = self.words[item].tolist(), self.rules, self.answers[item]
         is_short = len(words) < rules.min_words
         if is_short and hashes[start : start + len(words)].tolist() != words:
@@ -251,12 +302,13 @@ class _Index:
         start, end = max(0, start - slack), min(len(hashes), start + len(words) + PASSAGE_WORDS + slack)
         around = hashes[start:end].tolist()
         in_order = common_subsequence(words, around)
-        if in_order < max(rules.paraphrase_overlap * len(words), min(len(words), rules.min_words)):
+        if not is_quoted and in_order < max(rules.paraphrase_overlap * len(words), min(len(words), rules.min_words)):
             return None
         has_answer = bool(answer) and answer in hashes[start:end].tobytes()
         weights = dict(zip(words, (self.space.idf[self.numbers[item]] ** 2).tolist()))
         rare_share = sum(weights[word] for word in weights.keys() & around) / sum(weights.values())
-        if in_order < rules.sure_overlap * len(words) and not (has_answer if answer else rare_share >= _RARE_SHARE):
+        is_borne_out = has_answer if answer else is_quoted or rare_share >= _RARE_SHARE
+        if in_order < rules.sure_overlap * len(words) and not is_borne_out:
             return None
         doubted = Counter(self.numbers[item].tolist()) if is_short and not has_answer else {}
         return {

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quaybook.llm import queries
-from quaybook.llm.decontamination import common_subsequence, find_leaks
+from quaybook.llm.decontamination import LeakRules, common_subsequence, find_leaks
 from quaybook.llm.latent import cut_passages, fit_latent_space
 from quaybook.llm.words import terms
 from tests.llm.support import by_id, documents, edited, prose
@@ -138,6 +138,33 @@ def test_any_benchmark_takes_four_scans_and_keeps_the_recall_of_an_exhaustive_se
     assert rows_read.value == 4 * len(texts)
 
 
+def test_every_quoted_run_of_thirteen_words_is_found_and_no_shorter_one(spark):
+    def runs(words):
+        return {tuple(words[at : at + 13]) for at in range(len(words) - 12)}
+
+    draw, texts = random.Random(1), []
+    items = [natural(draw, draw.randint(80, 300)) for _ in range(100)] + [["la"] * 90]
+    for at, item in enumerate(items * 4):
+        length = (13, 12, 20, 13)[at // len(items)]
+        first = draw.choice([0, len(item) - length, draw.randrange(len(item) - length)])
+        texts.append([*natural(draw, at % 3 * 25), *item[first : first + length], *natural(draw, at % 2 * 30)])
+    texts += [items[0][:7], items[0][7:14], items[1][:13][::-1], ["la"] * 20_000]
+    item_runs = [runs(item) for item in items]
+    expected = {at: [n for n, own in enumerate(item_runs) if own & held] for at, held in enumerate(map(runs, texts))}
+
+    sought = benchmark(spark, [(number, " ".join(item), None) for number, item in enumerate(items)])
+    found = leaked(find_leaks(documents(spark, [" ".join(text) for text in texts]), sought))
+    assert found == {at: numbers for at, numbers in expected.items() if numbers} and len(found) > 300
+
+
+def test_a_quoted_part_of_a_question_needs_its_answer(spark):
+    instruction = prose(1, 15)
+    items = benchmark(spark, [(at, f"{instruction} {prose(10 + at, 60)}", f"answer{at}") for at in range(5)])
+    docs = documents(spark, [instruction, f"{instruction} answer3", f"{instruction} {prose(2, 900)} answer1"])
+    assert leaked(find_leaks(docs, items)) == {1: [3]}
+    assert leaked(find_leaks(docs, items, LeakRules(quote_words=16))) == {}
+
+
 def test_the_query_names_the_last_of_the_items_that_are_held_equally(spark, tmp_path):
     text = f"{ITEMS[2]} {ITEMS[1]} {edited(ITEMS[30], 0, 1)}"
     documents(spark, [text]).write.parquet(f"{tmp_path}/documents.parquet")
