@@ -7,9 +7,11 @@ MLlib sends all the blocks behind one block of a product to one task, and shares
 With the blocks in a single column, the whole table would meet in one task. So they are *staggered*: each keeps its
 own row of the grid, but they take turns among several columns. Every block of a product then comes from one block
 of vectors, and the products fill a square grid.
+
+PySpark hands a block to MLlib number by number, which costs far more than multiplying it. So the centred blocks
+cross once, through Arrow, and all products start from that table.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil, isqrt
 from operator import add
@@ -17,15 +19,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
-from pyspark.mllib.linalg import DenseMatrix
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg import DenseMatrix, MatrixUDT
 from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from quaybook.errors import ConfigError
 from quaybook.llm.tables import attach, store, unused_name
 from quaybook.llm.vectors import as_matrix, as_vectors, is_finite
+from quaybook.storage.scratch import checkpoint
 
 BLOCK_CELLS = 1 << 19
 
@@ -34,6 +39,7 @@ _BLOCKS_PER_TASK = 4
 _LEAST_VARIANCE = 1e-11
 _BY_DIGEST = [("high", "ascending"), ("low", "ascending")]
 _PACKED = "block long, cells binary"
+_BLOCKS = StructType().add("block", "long").add("matrix", MatrixUDT())
 
 
 @dataclass(frozen=True)
@@ -83,7 +89,9 @@ class VectorMatrix:
 
     def __init__(self, table: DataFrame, length: int | None = None, block_cells: int = BLOCK_CELLS):
         self._table, self._vector = table, F.col("embedding").cast("array<double>")
-        finite = table.select(self._vector.alias("vector")).where(is_finite(F.col("vector")) & (F.size("vector") > 0))
+        # A plain filter would be pushed down, and work out a derived vector once for every use.
+        usable = F.filter(F.array(self._vector), lambda vector: is_finite(vector) & (F.size(vector) > 0))
+        finite = table.select(F.explode(usable).alias("vector"))
         distinct = store(finite.distinct().withColumns({**_digest(F.col("vector")), "length": F.size("vector")}))
         lengths = (distinct if length is None else distinct.where(F.col("length") == length)).groupBy("length").count()
         self.length, self.count = lengths.orderBy(F.desc("count"), F.desc("length")).first() or (length or 0, 0)
@@ -91,9 +99,10 @@ class VectorMatrix:
         self._side = isqrt(max(1, ceil(self.count * self.length / block_cells)) - 1) + 1
         block = F.pmod("high", F.lit(self._side**2))
         self._vectors = distinct.where(F.col("length") == self.length).withColumn("block", block)
-        self._blocks = self._dealt_blocks()
-        outlines = self._blocks.values().map(lambda rows: (len(rows), rows.sum(axis=0)))
-        self._height, self._totals = outlines.treeAggregate((0, np.zeros(self.length)), _both, _both)
+        self._height = self._vectors.groupBy("block").count().agg(F.max("count")).first()[0]
+        sums = self._vectors.select(F.posexplode("vector")).groupBy("pos").sum("col").collect()
+        self._totals = np.array([total for _, total in sorted(sums)]) if sums else np.zeros(self.length)
+        self._blocks_by_mean: dict[bytes, DataFrame] = {}
 
     def fit(self, components: int | None = None) -> Whitening:
         """The leading ``components``, or all. Directions without variance are left out, so one vector gives none."""
@@ -123,32 +132,32 @@ class VectorMatrix:
         # A hash passes over null components, so a vector that has one could be mistaken for a shorter one.
         return Whitened(rows.withColumn("whitened", F.when(is_finite(self._vector), F.col(result))).drop(result), error)
 
-    def _dealt_blocks(self) -> RDD:
-        """Each block's number and rows. The rows are in the order of their digests, so a retry finds the same."""
-        length, blocks = self.length, self._side**2
-        tasks = max(min(blocks, self._table.sparkSession.sparkContext.defaultParallelism), blocks // _BLOCKS_PER_TASK)
-
-        def packed(rows: pa.Table) -> pa.Table:
-            cells = as_matrix(rows.sort_by(_BY_DIGEST)["vector"]).tobytes()
-            return pa.table({"block": rows["block"][:1], "cells": [cells]})
+    def _centred(self, mean: np.ndarray) -> DataFrame:
+        """Each ``block`` with its ``matrix`` of centred rows, in the order of their digests.
 
-        table = self._vectors.repartition(tasks, "block").groupBy("block").applyInArrow(packed, _PACKED)
-        return table.rdd.map(lambda row: (row["block"], np.frombuffer(row["cells"]).reshape(-1, length)))
+        Blocks are filled up with rows of zeros, which add nothing to any product.
+        """
+        height, blocks = self._height, self._side**2
+        tasks = max(min(blocks, self._table.sparkSession.sparkContext.defaultParallelism), blocks // _BLOCKS_PER_TASK)
 
-    def _staggered(self, mean: np.ndarray, column_of: Callable[[int], int]) -> BlockMatrix:
-        """The centred rows. Blocks are filled up with rows of zeros, which add nothing to any product."""
-        height, side = self._height, self._side
+        def centred(vectors: pa.Table) -> pa.Table:
+            rows = as_matrix(vectors.sort_by(_BY_DIGEST)["vector"]) - mean
+            matrix = _as_column(np.pad(rows, ((0, height - len(rows)), (0, 0))))
+            return pa.table({"block": vectors["block"][:1], "matrix": matrix})
 
-        def placed(numbered: tuple[int, np.ndarray]) -> tuple:
-            block, rows = numbered
-            return (block, column_of(block)), _dense(np.pad(rows - mean, ((0, height - len(rows)), (0, 0))))
+        return checkpoint(self._vectors.repartition(tasks, "block").groupBy("block").applyInArrow(centred, _BLOCKS))
 
-        return BlockMatrix(self._blocks.map(placed), height, self.length, height * side**2, self.length * side)
+    def _staggered(self, mean: np.ndarray, column: str) -> BlockMatrix:
+        """The centred rows, with every ``block`` in the column of the grid that an expression gives."""
+        if (key := mean.tobytes()) not in self._blocks_by_mean:
+            self._blocks_by_mean[key] = self._centred(mean)
+        placed = self._blocks_by_mean[key].selectExpr(f"struct(block, {column})", "matrix")
+        shape = self._height, self.length, self._height * self._side**2, self.length * self._side
+        return BlockMatrix(callMLlibFunc("createBlockMatrix", placed, *shape), *shape)
 
     def _scatter(self) -> np.ndarray:
-        side, mean = self._side, self._totals / self.count
-        left = self._staggered(mean, lambda block: block // side)
-        right = self._staggered(mean, lambda block: block % side)
+        mean = self._totals / self.count
+        left, right = self._staggered(mean, f"block DIV {self._side}"), self._staggered(mean, f"block % {self._side}")
         return left.transpose().multiply(right).blocks.values().map(DenseMatrix.toArray).treeReduce(add)
 
     def _projected(self, model: Whitening) -> tuple[DataFrame, float]:
@@ -157,7 +166,7 @@ class VectorMatrix:
         matrix = _dense(model.matrix)
         copies = spark.sparkContext.range(side, numSlices=side).map(lambda at: ((at, at), matrix))
         diagonal = BlockMatrix(copies, self.length, width, self.length * side, width * side)
-        product = self._staggered(model.mean, lambda block: block % side).multiply(diagonal)
+        product = self._staggered(model.mean, f"block % {side}").multiply(diagonal)
         packed = product.blocks.map(lambda placed: (placed[0][0], placed[1].toArray().tobytes()))
         blocks = store(spark.createDataFrame(packed, _PACKED))
 
@@ -180,8 +189,13 @@ def _digest(vector: Column) -> dict[str, Column]:
     return {"high": F.xxhash64(vector), "low": F.xxhash64(F.size(vector), vector)}
 
 
-def _both(left: tuple[int, np.ndarray], right: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
-    return max(left[0], right[0]), left[1] + right[1]
+def _as_column(rows: np.ndarray) -> pa.Array:
+    """One dense matrix, laid out as Spark SQL holds MLlib's."""
+    layout = to_arrow_type(MatrixUDT.sqlType())
+    outline = {"type": 1, "numRows": rows.shape[0], "numCols": rows.shape[1], "isTransposed": False}
+    fields = {field.name: pa.array([outline.get(field.name)], field.type) for field in layout}
+    fields["values"] = as_vectors(rows.reshape(1, -1, order="F")).cast(layout["values"].type)
+    return pa.StructArray.from_arrays(list(fields.values()), fields=list(layout))
 
 
 def _dense(rows: np.ndarray) -> DenseMatrix:
