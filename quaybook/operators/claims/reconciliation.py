@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from quaybook.errors import ConfigError
 from quaybook.functions.lists import first_seen_lists, in_order, joined
 from quaybook.functions.money import total
 from quaybook.functions.sql import quoted
@@ -86,36 +87,64 @@ class Reconciliation:
         return tracker.tracked_vessels(self.lines)
 
 
+@dataclass(frozen=True)
+class TrackedClaims:
+    """The trackers' side of a reconciliation. No ledger has a part in it, so it serves any number of exports."""
+
+    rules: ClaimRules
+    tracker_lines: DataFrame
+    added_lines: DataFrame
+    grouped_lines: DataFrame
+    citations: DataFrame
+
+
+def track_claims(
+    trackers: DataFrame, rules: ClaimRules, out: TableFolder, with_parties: bool = True, is_lazy: bool = False
+) -> TrackedClaims:
+    """Parse and merge combined trackers, and group them into claims. All is written to ``out``.
+
+    If ``is_lazy``, the grouped lines and the citations stay plans, for a reader that needs only part of them.
+    """
+    coded = out.save("tracker_lines", tracker.code_lines(trackers, rules))
+    added = out.save("added_lines", tracker.added_lines(coded))
+    lines = tracker.merge_trackers(coded, added)
+    cited = tracker.citations(lines)
+    if is_lazy:
+        grouped = tracker.join_parties(tracker.group_claims(lines), lines)
+    else:
+        grouped, cited = out.save_all(grouped_lines=tracker.group_claims(lines, with_parties), citations=cited)
+    return TrackedClaims(rules, coded, added, grouped, cited)
+
+
 def reconcile(
     ledger: DataFrame,
-    trackers: DataFrame,
+    trackers: DataFrame | TrackedClaims,
     rules: ClaimRules | None = None,
     folder: TableFolder | None = None,
     with_parties: bool = True,
 ) -> Reconciliation:
-    """Reconcile a conformed ledger with combined trackers.
+    """Reconcile a conformed ledger with combined trackers, or with the claims tracked from them.
 
     Lines and documents are parsed once and written to ``folder``, by default a scratch one. The claims
     stay a lazy plan, so a report computes only the columns that it reads. A folder of the caller's is meant
     for many reports, so the citations and the grouped lines, ``with_parties`` or without, are written there as well.
+    ``TrackedClaims`` are read where they lie.
     """
     rules = rules or ClaimRules()
+    is_tracked = isinstance(trackers, TrackedClaims)
+    if is_tracked and trackers.rules != rules:
+        raise ConfigError("The trackers were prepared under other rules than those of this reconciliation")
     out = folder or scratch(ledger.sparkSession)
     notes = prepare_documents(ledger, rules, *(name for name in _PASSED_THROUGH if folder and name in ledger.columns))
-
-    def from_trackers() -> list[DataFrame]:
-        coded = out.save("tracker_lines", tracker.code_lines(trackers, rules))
-        lines = tracker.merge_trackers(coded, out.save("added_lines", tracker.added_lines(coded)))
-        cited = tracker.citations(lines)
-        if folder is None:
-            return [tracker.join_parties(tracker.group_claims(lines), lines), cited]
-        return out.save_all(grouped_lines=tracker.group_claims(lines, with_parties), citations=cited)
-
-    parsed = concurrently(out.spark, trackers=from_trackers, ledger=lambda: out.save("documents", notes))
-    (grouped, cited), documents = parsed.values()
+    tracked, documents = concurrently(
+        out.spark,
+        trackers=lambda: trackers if is_tracked else track_claims(trackers, rules, out, with_parties, folder is None),
+        ledger=lambda: out.save("documents", notes),
+    ).values()
+    grouped, cited = tracked.grouped_lines, tracked.citations
     tallies = matching.tally_notes(grouped, cited, documents, rules.tolerance_days)
     claims = matching.settle_claims(matching.with_tallies(grouped, tallies)).drop(*matching.TALLY_COLUMNS)
-    return Reconciliation(out["tracker_lines"], out["added_lines"], documents, cited, claims)
+    return Reconciliation(tracked.tracker_lines, tracked.added_lines, documents, cited, claims)
 
 
 def annotated_documents(reconciliation: Reconciliation) -> DataFrame:

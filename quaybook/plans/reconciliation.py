@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from quaybook.config import DEFAULT_FAMILY, DEFAULT_START, Config, ConfigSource
 from quaybook.operators.claims import reconciliation as tables
 from quaybook.operators.claims import reports
 from quaybook.operators.claims.dossiers import claim_descriptions, claim_dossiers
-from quaybook.operators.claims.reconciliation import Reconciliation, reconcile
+from quaybook.operators.claims.reconciliation import Reconciliation, TrackedClaims, reconcile, track_claims
 from quaybook.operators.claims.rules import ClaimRules
-from quaybook.operators.claims.tracker import combine_trackers
+from quaybook.operators.claims.tracker import PARTY_LISTS, combine_trackers
 from quaybook.plans import ABSENT_COLUMNS
 from quaybook.relational.frames import join, own_columns, project
 from quaybook.relational.summaries import with_every_desk
@@ -20,7 +21,7 @@ from quaybook.relational.upserts import KeyedTable
 from quaybook.sources.tables import absent_columns, conform
 from quaybook.storage.folders import TableFolder
 from quaybook.storage.releases import Destination, publish
-from quaybook.storage.scratch import materialize
+from quaybook.storage.scratch import materialize, scratch
 
 Trackers = DataFrame | Sequence[DataFrame]
 
@@ -101,19 +102,31 @@ def write_reports(out: TableFolder, desks: DataFrame | None = None) -> None:
     )
 
 
+def prepare_trackers(trackers: Trackers, rules: ClaimRules | None = None) -> TrackedClaims:
+    """Parse, merge and group trackers once, for as many refreshes under the same rules as the application runs."""
+    rules = rules or ClaimRules()
+    lines = conform_trackers(trackers, rules.config)
+    tracked = track_claims(lines, rules, scratch(lines.sparkSession))
+    # Stored reconciliations have the lists of parties after the claims' other columns.
+    columns = [*tracked.grouped_lines.drop(*PARTY_LISTS).columns, *PARTY_LISTS]
+    return replace(tracked, grouped_lines=tracked.grouped_lines.select(*columns))
+
+
 def refresh_reconciliation(
-    ledger: DataFrame, trackers: Trackers, table_dir: str, rules: ClaimRules | None = None
+    ledger: DataFrame, trackers: Trackers | TrackedClaims, table_dir: str, rules: ClaimRules | None = None
 ) -> DataFrame:
     """Reconcile the latest exports, merge the result into the stored table, and report what changed.
 
     Only new, changed and vanished claims are written, so repeating a refresh writes nothing. The report
     has the old and new figures of each claim whose notes, amounts, status or method changed; the first
     refresh of a table reports every claim as new. Read the table with ``stored_reconciliation``.
+    Where several exports meet the same trackers, pass those as ``prepare_trackers`` returns them.
     """
     rules = rules or ClaimRules()
-    ledger, trackers = conform(ledger, "ledger_notes", rules.config), conform_trackers(trackers, rules.config)
+    ledger = conform(ledger, "ledger_notes", rules.config)
+    tracked = trackers if isinstance(trackers, TrackedClaims) else prepare_trackers(trackers, rules)
     table = stored_reconciliation(ledger.sparkSession, table_dir)
-    current = tables.claim_table(reconcile(ledger, trackers, rules).saved())
+    current = tables.claim_table(reconcile(ledger, tracked, rules).saved())
     if not table.exists():
         table.upsert(current)
         stored = table.read()

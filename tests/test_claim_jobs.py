@@ -8,10 +8,16 @@ import pytest
 
 from quaybook.config import Config
 from quaybook.errors import ConfigError, InputError
+from quaybook.operators.claims import tracker
 from quaybook.operators.claims.reconciliation import claim_table, reconcile
 from quaybook.operators.claims.rules import ClaimRules
 from quaybook.plans.leakage import run_leakage
-from quaybook.plans.reconciliation import refresh_reconciliation, run_reconciliation, stored_reconciliation
+from quaybook.plans.reconciliation import (
+    prepare_trackers,
+    refresh_reconciliation,
+    run_reconciliation,
+    stored_reconciliation,
+)
 from quaybook.plans.report_figures import run_report_figures
 from quaybook.queries import sql
 from quaybook.queries.claims import report_figures_json
@@ -210,3 +216,21 @@ def test_a_refresh_merges_reports_changes_and_can_be_repeated(spark, tmp_path):
 
     assert refresh_reconciliation(ledger, lines, tmp_path).isEmpty()
     assert len(list(published(spark, tmp_path))) == 2
+
+
+def test_prepared_trackers_are_parsed_and_grouped_once_for_all_refreshes(spark, tmp_path, monkeypatch):
+    lines, ledger = build.tracker(spark, LINES), build.ledger(spark, NOTES)
+    prepared = prepare_trackers(lines)
+    with monkeypatch.context() as patch:
+        for step in ("code_lines", "added_lines", "group_claims", "join_parties", "citations"):
+            patch.delattr(tracker, step)
+        refresh_reconciliation(ledger.where("vessel = 'GAMMA'"), prepared, tmp_path)
+        changes = refresh_reconciliation(ledger, prepared, tmp_path)
+
+    assert by_key(changes, "claim_id", "old_method", "new_method") == {
+        1: ("VESSEL_ABSENT", "EXACT_CITED"),
+        2: ("VESSEL_ABSENT", "OTHER_TYPE"),
+    }
+    assert_same_rows(stored_reconciliation(spark, tmp_path).read(), claim_table(reconcile(ledger, lines).saved()))
+    with pytest.raises(ConfigError, match="other rules"):
+        refresh_reconciliation(ledger, prepared, tmp_path, ClaimRules(start=date(2025, 1, 1)))
