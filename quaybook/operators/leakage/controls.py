@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from quaybook.functions.sql import literal
 from quaybook.functions.text import document_id
-from quaybook.operators.claims.reconciliation import Reconciliation, tracker_detail
+from quaybook.operators.claims.reconciliation import Reconciliation
 from quaybook.operators.claims.reports import IS_UNBILLED
 from quaybook.operators.claims.tracker import CLAIM_KEY, in_scope
-from quaybook.relational.frames import aggregate, derive, join, lookup, own_columns, project, stack
+from quaybook.relational.frames import aggregate, derive, own_columns, project, stack
 
 # The controls in their numbered order: the figure that counts violations, and what a violation is.
 CONTROLS = {
@@ -68,8 +68,16 @@ def integrity_controls(
 
 def _claim_figures(reconciliation: Reconciliation, chain: DataFrame) -> list[DataFrame]:
     claims = reconciliation.claims
-    paid_unbilled = claims.where(f"{IS_UNBILLED} AND claim_status = 'PAID'")
-    citing = project(in_scope(reconciliation.lines).where("size(cited) > 0"), *CLAIM_KEY).distinct()
+    lines_and_claims = stack(
+        project(in_scope(reconciliation.lines), *CLAIM_KEY, is_line="true", cites="size(cited) > 0"),
+        project(claims, *CLAIM_KEY, "claim_id", is_paid_unbilled=f"{IS_UNBILLED} AND claim_status = 'PAID'"),
+    )
+    by_key = aggregate(
+        lines_and_claims,
+        CLAIM_KEY,
+        lines_without_claim="IF(count(claim_id) = 0, count(is_line), 0)",
+        paid_without_trace="IF(count_if(cites) = 0, count_if(is_paid_unbilled), 0)",
+    )
     faults = {
         "signs_off": "abs(debits - credits - billed) >= 0.02",
         "balance_off": "abs(collected + open_amount - billed) >= 0.02",
@@ -84,17 +92,25 @@ def _claim_figures(reconciliation: Reconciliation, chain: DataFrame) -> list[Dat
             classified_claims="int(leakage_type IS NOT NULL)",
             classified_amount="IF(leakage_type IS NULL, NULL, claimed)",
         ),
-        _count(in_scope(tracker_detail(reconciliation)).where("claim_id IS NULL"), "lines_without_claim"),
-        _count(join(paid_unbilled, citing, CLAIM_KEY, "left_anti"), "paid_without_trace"),
+        project(by_key, "lines_without_claim", "paid_without_trace"),
     ]
 
 
 def _note_figures(documents: DataFrame, ledger: DataFrame) -> list[DataFrame]:
-    retained = documents.where("retained_by > 0")
-    exported = project(ledger, "bl_date", doc_no=document_id("doc_no")).distinct()
+    """Retained notes meet the ledger's in an aggregation, which needs no sort and reduces a hot number in each task."""
+    retained = project(documents.where("retained_by > 0"), "bl_date", "doc_no", "retained_by")
+    exported = project(ledger, "bl_date", doc_no=document_id("doc_no"), is_exported="true")
+    by_day = aggregate(
+        stack(retained, exported),
+        ["doc_no", "bl_date"],
+        uses="sum(retained_by)",
+        unknown="IF(count(is_exported) = 0, count(retained_by), 0)",
+    )
+    by_number = aggregate(
+        by_day.where("uses > 0"), ["doc_no"], retained_twice="int(sum(uses) > 1)", not_in_ledger="sum(unknown)"
+    )
     return [
-        _count(aggregate(retained, ["doc_no"], uses="sum(retained_by)").where("uses > 1"), "retained_twice"),
-        _count(lookup(retained, exported, ["doc_no", "bl_date"], "left_anti"), "not_in_ledger"),
+        project(by_number, "retained_twice", "not_in_ledger"),
         _count(documents.where("created < bl_date"), "created_early"),
     ]
 

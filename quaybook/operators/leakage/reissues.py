@@ -15,11 +15,14 @@ def find_reissues(documents: DataFrame) -> DataFrame:
     """Batches that repeat an amount of an earlier batch, each beside the batch just before it.
 
     Notes are reduced to one row per creation day before each window, so a window is never longer than
-    the calendar.
+    the calendar. Only the few voyages on which some amount recurs on another day get that far.
     """
     sums = {"amount": total("amount"), "open_amount": total("open_amount")}
     sized = derive(documents, magnitude="coalesce(abs(amount), 0)")
-    alike = aggregate(sized, [*BATCH, "magnitude"], copies="count(*)", **sums)
+    spans = aggregate(sized, [*VOYAGE_NOTES, "magnitude"], first_created="min(created)", last_created="max(created)")
+    recurring = project(spans.where("first_created < last_created"), *VOYAGE_NOTES)
+    suspects = lookup(sized, recurring, VOYAGE_NOTES, "left_semi")
+    alike = aggregate(suspects, [*BATCH, "magnitude"], copies="count(*)", **sums)
     marked = derive(alike, is_repeat=f"created > min(created) {over(alike, [*VOYAGE_NOTES, 'magnitude'])}")
     batches = aggregate(marked, BATCH, repeated_amounts="sum(IF(is_repeat, copies, 0))", **sums)
     in_sequence = over(batches, VOYAGE_NOTES, "ORDER BY created")

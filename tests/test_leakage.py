@@ -11,7 +11,7 @@ from quaybook.plans.leakage import LeakageAnalysis
 from quaybook.relational.frames import derive
 from tests.support import build
 from tests.support.build import frame
-from tests.support.compare import by_key, only, rows, values
+from tests.support.compare import by_key, executed_plan, only, rows, values
 
 
 def test_direction_rules(spark):
@@ -108,3 +108,27 @@ def test_every_control_notices_its_fault(spark):
     controls = rows(integrity_controls(damaged, chain, sound.flagged_documents, export, None, *findings))
     assert by_key(controls, "control_no", "violations") == {**dict.fromkeys(range(1, 17), 1), 3: 3}
     assert [control["control_no"] for control in controls if control["passed"]] == [11]
+
+
+def test_the_controls_count_lines_and_notes_without_joining_them(cluster_like):
+    cited = {"vessel": "GAMMA", "status_text": "PAID", "cited_text": "90000009"}
+    lines = build.tracker(cluster_like, [{}, {"vessel": "BETA", "status_text": "PAID"}, cited, *[{"vessel": "X"}] * 2])
+    ledger = build.ledger(cluster_like, [{"doc_no": "90000001"}, {"doc_no": "90000001"}, {"doc_no": "90000002"}])
+    reconciled = reconcile(ledger, lines).saved()
+    reconciled = replace(reconciled, claims=reconciled.claims.where("vessel_key <> 'X'"))
+    chain, flagged = derive(reconciled.claims, leakage_type="'T0'"), derive(reconciled.documents, retained_by="1")
+    nothing = frame(cluster_like, "previous_is_open boolean", [])
+    controls = integrity_controls(reconciled, chain, flagged, ledger.where("row_id = 3"), None, nothing, nothing)
+
+    violations = dict(values(controls, "control_no", "violations"))
+    assert [violations[number] for number in (3, 4, 5, 8)] == [1, 2, 2, 1]
+    assert "Join" not in executed_plan(controls)
+
+
+def test_only_voyages_with_a_recurring_amount_reach_the_search_for_reissues(cluster_like):
+    later = {"created": "2025-07-09"}
+    notes = [{}, {"created": "2025-07-05", "amount": 7}, later, {"vessel": "B"}, {"vessel": "B", "amount": 5, **later}]
+    found = reissues.find_reissues(prepare_documents(build.ledger(cluster_like, notes), ClaimRules()))
+
+    assert values(found, "vessel_key", "created", "previous_amount") == [("ALPHA", date(2025, 7, 9), 7)]
+    assert "LeftSemi" in executed_plan(found).rpartition("Window")[2]
