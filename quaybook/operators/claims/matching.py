@@ -102,9 +102,13 @@ def with_tallies(claims: DataFrame, tallies: DataFrame) -> DataFrame:
     return join(claims, tallies, CLAIM_KEY, "left")
 
 
-def add_tallies(tallied_claims: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Those claims that the tallies of further notes make a difference to, with both tallies combined."""
-    both = join(tallied_claims, project(tallies, *CLAIM_KEY, more=f"struct({', '.join(TALLY_COLUMNS)})"), CLAIM_KEY)
+def further_tallies(tallies: DataFrame) -> DataFrame:
+    """The tallies of further notes as one column, ``more``, so that they can be joined to tallied claims."""
+    return project(tallies, *CLAIM_KEY, more=f"struct({', '.join(TALLY_COLUMNS)})")
+
+
+def add_tallies(both: DataFrame) -> DataFrame:
+    """Of tallied claims beside their ``further_tallies``, those that these make a difference to, with both combined."""
     return derive(
         both.where(f"{_HAS_NO_TALLY} OR more.first_day IS NOT NULL OR more.cited_docs > 0"),
         **{name: f"coalesce({name}, 0) + more.{name}" for name in _COUNTS},

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quaybook.relational.frames import aggregate, derive, lookup, own_columns, stack
+from quaybook.relational.frames import aggregate, derive, join, lookup, over, own_columns, stack
 from quaybook.storage.releases import Release, publish, published
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
@@ -37,10 +37,23 @@ class KeyedTable:
 
         Releases are narrowed before they are merged, so those columns must be the same in all versions of a key.
         """
-        releases = self._in_force()
-        if not releases:
-            raise FileNotFoundError(f"Nothing has been written to {self.root}")
-        return self._merged([release["rows"] for release in releases], only)
+        return self._merged(self._stored_rows(), only)
+
+    def joined(self, other: DataFrame, on: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        """The current rows, each beside the row of ``other`` that agrees with it ``on`` some columns.
+
+        Releases are joined first and merged where they then lie, so their rows are shuffled once. Those columns,
+        like the ones of ``only`` (see ``read``), must be the same in all versions of a key, and a key's rows few.
+        """
+        versions = stack(*(derive(rows, _age=str(age)) for age, rows in enumerate(self._stored_rows())))
+        paired = join(_narrowed(versions.where("NOT _removed"), only), other, on)
+        same_key = over(paired, list(dict.fromkeys([*on, *self.keys])))
+        current = derive(paired, _newest=f"min(_age) {same_key}").where("_age = _newest")
+        # A removal names only its key, so it takes a shuffle of its own.
+        if not versions.where("_removed").isEmpty():
+            removals = aggregate(versions.where("_removed"), self.keys, _removed_at="min(_age)")
+            current = lookup(current, removals, self.keys).where("_removed_at IS NULL OR _removed_at >= _age")
+        return current.drop("_removed", "_age", "_newest", "_removed_at")
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, tag: str = "") -> None:
         """Replace the rows of the keys in ``rows``, and drop those of any other key in ``removed``."""
@@ -63,16 +76,23 @@ class KeyedTable:
                 break
         return releases
 
-    def _merged(self, newest_first: list[DataFrame], only: DataFrame | None = None) -> DataFrame:
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if only is None else lookup(rows, only, own_columns(only), "left_semi")
+    def _stored_rows(self) -> list[DataFrame]:
+        releases = self._in_force()
+        if not releases:
+            raise FileNotFoundError(f"Nothing has been written to {self.root}")
+        return [release["rows"] for release in releases]
 
+    def _merged(self, newest_first: list[DataFrame], only: DataFrame | None = None) -> DataFrame:
         *changes, snapshot = (derive(rows, _age=str(age)) for age, rows in enumerate(newest_first))
-        rows = narrowed(snapshot)
+        rows = _narrowed(snapshot, only)
         if changes:
-            changed = narrowed(stack(*changes))
+            changed = _narrowed(stack(*changes), only)
             # A removal names only its key, so it cannot be narrowed.
             versions = changed if only is None else stack(changed, stack(*changes).where("_removed"))
             newest = aggregate(versions, self.keys, _newest="min(_age)")
             rows = lookup(stack(rows, changed), newest, self.keys).where("_newest IS NULL OR _age = _newest")
         return rows.where("NOT _removed").drop("_removed", "_age", "_newest")
+
+
+def _narrowed(rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    return rows if only is None else lookup(rows, only, own_columns(only), "left_semi")

@@ -1,11 +1,12 @@
 """Every claim's billing status, kept current while ledger notes arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quaybook.layouts import LAYOUTS
 from quaybook.operators.claims import matching, tracker
-from quaybook.operators.claims.ledger import prepare_documents
+from quaybook.operators.claims.ledger import VOYAGE_NOTES, prepare_documents
 from quaybook.operators.claims.rules import ClaimRules
 from quaybook.operators.claims.tracker import CLAIM_KEY
 from quaybook.plans.reconciliation import Trackers, conform_trackers
@@ -18,6 +19,12 @@ from quaybook.streaming.batches import read_arrivals, upsert_each_batch
 
 _LEDGER_SCHEMA = LAYOUTS["ledger_notes"].schema
 
+# All that a tally reads of a note.
+_TALLIED = (*VOYAGE_NOTES, "doc_no", "amount", "collected", "open_amount")
+
+# Up to this many vessels of a batch are broadcast, so that other vessels' claims are not shuffled at all.
+_FEW_VESSELS = 10_000
+
 
 def claim_status_table(spark: SparkSession, state_dir: str) -> KeyedTable:
     """The table that ``follow_ledger`` maintains: one row per claim, settled against the notes so far."""
@@ -47,12 +54,15 @@ def follow_ledger(
     table = claim_status_table(spark, state_dir)
 
     def affected_claims(notes: DataFrame) -> DataFrame:
-        documents = materialize(prepare_documents(notes, rules))
-        vessels = project(documents, "vessel_key").distinct()
-        so_far = materialize(project(table.read(only=vessels), *claims.columns, *matching.TALLY_COLUMNS))
-        cited = lookup(citations, vessels, ["vessel_key"], "left_semi")
-        tallies = matching.tally_notes(so_far, cited, documents, rules.tolerance_days)
-        return matching.settle_claims(matching.add_tallies(so_far, tallies))
+        documents = materialize(project(prepare_documents(notes, rules), *_TALLIED))
+        vessels = _few_vessels(documents)
+        concerned = (
+            rows if vessels is None else lookup(rows, vessels, ["vessel_key"], "left_semi")
+            for rows in (claims, citations)
+        )
+        tallies = matching.further_tallies(matching.tally_notes(*concerned, documents, rules.tolerance_days))
+        both = project(table.joined(tallies, CLAIM_KEY, vessels), *claims.columns, *matching.TALLY_COLUMNS, "more")
+        return matching.settle_claims(matching.add_tallies(both))
 
     if not table.exists():
         no_documents = prepare_documents(spark.createDataFrame([], _LEDGER_SCHEMA).limit(0), rules)
@@ -62,6 +72,12 @@ def follow_ledger(
     return upsert_each_batch(notes, table, affected_claims, state_dir, every)
 
 
+def _few_vessels(documents: DataFrame) -> DataFrame | None:
+    """A batch's vessels, or None if they are so many that picking out their claims would take a shuffle itself."""
+    vessels = project(documents, "vessel_key").distinct()
+    return F.broadcast(vessels) if vessels.count() <= _FEW_VESSELS else None
+
+
 def _store_tracker(trackers: Trackers, rules: ClaimRules, state_dir: str) -> TableFolder:
     lines = tracker.merge_trackers(materialize(tracker.code_lines(conform_trackers(trackers, rules.config), rules)))
     with publish(lines.sparkSession, f"{state_dir}/tracker") as release:

@@ -135,3 +135,22 @@ def test_an_upsert_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
 
     table.upsert(spark.range(1).selectExpr("id", "'new' AS state"))
     assert values(table.read(), "id", "state") == [(0, "new"), (1, "old")]
+
+
+def test_a_join_meets_the_current_rows_and_shuffles_them_once(cluster_like, tmp_path):
+    def rows(*triples):
+        return frame(cluster_like, "id int, ship string, n int", list(triples))
+
+    table = KeyedTable(cluster_like, tmp_path, ["id"])
+    table.upsert(rows((1, "a", 0), (2, "a", 0), (3, "b", 0), (4, "c", 0)))
+    table.upsert(rows((1, "a", 1), (3, "b", 1)))
+    ports = frame(cluster_like, "ship string, port string", [("a", "north"), ("b", "south")])
+    joined = table.joined(ports, ["ship"])
+    assert values(joined, "id", "n", "port") == [(1, 1, "north"), (2, 0, "north"), (3, 1, "south")]
+    joined.collect()
+    assert executed_plan(joined).partition("Initial Plan")[0].count("Exchange") == 2
+
+    table.upsert(rows((1, "a", 2)), removed=rows((1, "a", 0), (2, "a", 0), (3, "b", 0)))
+    table.upsert(rows((3, "b", 3)))
+    assert values(table.joined(ports, ["ship"]), "id", "n") == [(1, 2), (3, 3)]
+    assert values(table.joined(ports, ["ship"], ports.where("ship = 'b'").select("ship")), "id", "n") == [(3, 3)]

@@ -1,6 +1,7 @@
 """Each stream is stopped and resumed, and must end where the batch result does."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from quaybook.sources import inbox
 from quaybook.sources.detection import folder_readiness
@@ -9,6 +10,7 @@ from quaybook.streaming import claims, intake, invoices
 from tests.support import build
 from tests.support.compare import assert_same_rows, by_key, only
 from tests.support.naive_files import NaiveInbox
+from tests.support.plans import recorded_plans
 
 
 def deliver(rows, folder):
@@ -48,6 +50,24 @@ def test_later_notes_displace_earlier_ones_and_none_counts_twice(spark, tmp_path
     assert catch_up()[1] == ("EXACT_CITED", 40)
 
 
+@pytest.mark.parametrize("few_vessels", [0, 10])
+def test_a_batch_of_any_size_writes_no_copy_of_the_stored_tallies(spark, tmp_path, monkeypatch, few_vessels):
+    monkeypatch.setattr(claims, "_FEW_VESSELS", few_vessels, raising=False)
+    lines, state = build.tracker(spark, [{}, {"vessel": "BETA"}, {"vessel": "GAMMA"}]), tmp_path / "state"
+    deliver(build.ledger(spark, [{"amount": 10}, {"vessel": "BETA"}]).toArrow(), tmp_path / "notes")
+    claims.follow_ledger(spark, tmp_path / "notes", lines, state).awaitTermination()
+
+    deliver(build.ledger(spark, [{"row_id": 3, "amount": 20}]).toArrow(), tmp_path / "notes")
+    with recorded_plans(spark) as plans:
+        claims.follow_ledger(spark, tmp_path / "notes", lines, state).awaitTermination()
+    assert sum("near_docs" in plan for plan in plans[None]) == 1
+    assert by_key(claims.claim_status_table(spark, state).read(), "claim_id", "match_method", "billed") == {
+        1: ("EXACT", 30),
+        2: ("EXACT", 1000),
+        3: ("VESSEL_ABSENT", 0),
+    }
+
+
 def test_payments_add_up_across_batches_and_restarts(spark, tmp_path):
     issued = build.table(spark, "invoices", [{"invoice_no": number} for number in ("1", "1.0", "2")], amount=100)
     lines = [{"paid": 30, "paid_date": "2026-02-01"}, {"balance": 5}, {"paid": 20, "paid_date": "2026-01-01"}]
