@@ -12,26 +12,34 @@ from quaybook.layouts import LAYOUTS, OTHER, Layout, header_key
 from quaybook.relational.frames import derive
 
 _CATALOG_TYPE = (
-    "array<struct<name: string, min_named: int,"
+    "array<struct<name: string, min_named: int, first_field: int, last_field: int,"
     " fields: array<struct<name: string, required: boolean, headers: array<string>>>>>"
 )
 
-# Locates every layout's fields among ``header_keys``, then takes the layout with most fields found.
-_BEST_FIT = """array_max(filter(
-    transform(
-        transform({layouts}, layout -> struct(
-            layout.name AS name,
-            layout.min_named AS min_named,
-            transform(layout.fields, field -> struct(
-                field.name AS name,
-                field.required AS required,
-                int(get(array_remove(transform(field.headers, h -> array_position(header_keys, h)), 0), 0)) AS col_no
-            )) AS columns
-        )),
-        (fit, rank) -> struct(size(array_compact(fit.columns.col_no)) AS named, -rank AS priority, fit AS fit)
-    ),
-    candidate -> candidate.named >= candidate.fit.min_named
-)).fit"""
+# The fields that some header names, by their numbers, which run on through all layouts.
+_NAMED_FIELDS = """array_distinct(flatten(
+    transform(coalesce(header_keys, array()), key -> coalesce(try_element_at({fields_by_header}, key), array()))
+))"""
+
+# The place of the layout with most ``named_fields``, the earlier one of equals.
+_BEST_PLACE = """-array_max(filter(
+    transform({layouts}, (layout, rank) -> struct(
+        size(filter(named_fields, number -> number BETWEEN layout.first_field AND layout.last_field)) AS named,
+        -rank AS priority,
+        layout.min_named AS min_named
+    )),
+    candidate -> candidate.named >= candidate.min_named
+)).priority"""
+
+# Locates the fields of that layout alone among ``header_keys``.
+_BEST_FIT = """IF(best_place IS NULL, NULL, struct(
+    get({layouts}, best_place).name AS name,
+    transform(get({layouts}, best_place).fields, field -> struct(
+        field.name AS name,
+        field.required AS required,
+        int(get(array_remove(transform(field.headers, h -> array_position(header_keys, h)), 0), 0)) AS col_no
+    )) AS columns
+))"""
 
 
 def map_headers(rows: DataFrame, layouts: Iterable[Layout] = LAYOUTS.values()) -> DataFrame:
@@ -42,8 +50,11 @@ def map_headers(rows: DataFrame, layouts: Iterable[Layout] = LAYOUTS.values()) -
     named ones and the required ones that are not, and ``absent_columns`` the optional ones that are not.
     Nothing is shuffled, so this also works on a stream.
     """
-    best_fit = _BEST_FIT.format(layouts=_catalog(layouts))
-    return as_catalog(computed_once(header_rows(rows, fold("cell")), "best", best_fit))
+    constants = _constants(layouts)
+    sheets = header_rows(rows, fold("cell"))
+    for name, step in {"named_fields": _NAMED_FIELDS, "best_place": _BEST_PLACE, "best": _BEST_FIT}.items():
+        sheets = computed_once(sheets, name, step.format(**constants))
+    return as_catalog(sheets.drop("named_fields", "best_place"))
 
 
 def as_catalog(sheets: DataFrame) -> DataFrame:
@@ -70,17 +81,21 @@ def computed_once(table: DataFrame, name: str, expression: str) -> DataFrame:
     return table.selectExpr("*", f"explode(array({expression})) AS {name}")
 
 
-def _catalog(layouts: Iterable[Layout]) -> str:
-    """The layouts as one constant. JSON is much quicker to parse than the same value in SQL."""
-    entries = [
-        {
-            "name": layout.name,
-            "min_named": layout.min_named,
-            "fields": [
-                {"name": column.name, "required": column.required, "headers": list(map(header_key, column.headers))}
-                for column in layout.fields
-            ],
-        }
-        for layout in layouts
-    ]
-    return f"from_json({literal(json.dumps(entries))}, {literal(_CATALOG_TYPE)})"
+def _constants(layouts: Iterable[Layout]) -> dict[str, str]:
+    """The ``layouts``, and their ``fields_by_header``. JSON is much quicker to parse than the same values in SQL."""
+    entries, fields_by_header, first = [], {}, 0
+    for layout in layouts:
+        fields = [
+            {"name": column.name, "required": column.required, "headers": list(map(header_key, column.headers))}
+            for column in layout.fields
+        ]
+        for number, field in enumerate(fields, first):
+            for header in field["headers"]:
+                fields_by_header.setdefault(header, []).append(number)
+        numbers = {"first_field": first, "last_field": first + len(fields) - 1}
+        entries.append({"name": layout.name, "min_named": layout.min_named, **numbers, "fields": fields})
+        first += len(fields)
+    return {
+        "layouts": f"from_json({literal(json.dumps(entries))}, {literal(_CATALOG_TYPE)})",
+        "fields_by_header": f"from_json({literal(json.dumps(fields_by_header))}, 'map<string, array<int>>')",
+    }

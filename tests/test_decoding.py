@@ -4,6 +4,7 @@ import csv
 import io
 import subprocess
 import sys
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 
 from quaybook.operators import comparison
-from quaybook.sources import inbox
+from quaybook.sources import decoding, inbox
 from quaybook.sources.decoding import SEPARATORS, decode_file
 from tests.support.build import workbook
 
@@ -98,3 +99,10 @@ decode, pair = pickle.load(sys.stdin.buffer)
 print(next(decode("a.csv", b"x"))[4], list(pair([], 3)))"""
     result = subprocess.run([sys.executable, "-c", script], input=functions, cwd=tmp_path, capture_output=True)
     assert result.stdout.strip() == b"['x'] []", result.stderr
+
+
+def test_a_column_is_worked_out_once_for_all_its_cells():
+    sheet = [["a", None, "c"]] * 50
+    with patch.object(decoding, "reduce", wraps=decoding.reduce) as from_letters:
+        assert cells_of("book.xlsx", workbook({"Sheet": sheet})) == dict(enumerate(sheet, 1))
+    assert from_letters.call_count == 2

@@ -12,7 +12,7 @@ from quaybook.sources import headers, inbox, listing
 from quaybook.sources.tables import conform, read_any, read_tracker
 from tests.support import build
 from tests.support.build import frame, workbook
-from tests.support.compare import by_key, only, rows, values
+from tests.support.compare import by_key, executed_plan, only, rows, values
 
 TRACKER_HEADERS = ["Vessel", "B/L Date", "Claims Type", "Final Amount"]
 PAYMENTS = "N° facture;Montant réglé;Date règlement;\n7;1 200,5;4/3/2026;x\n8;soon;;\n".encode()
@@ -239,3 +239,15 @@ def test_the_json_profile_has_a_line_per_sheet_with_roles_hints_and_values(spark
     assert values(sheet["columns"][0]["examples"], "cell_text", "frequency") == [("ALPHA", 2), ("ALPHA ", 1)]
     assert (sheet["columns"][2]["total"], sheet["columns"][2]["null_pct"]) == (-0.5, 50)
     assert only(out["unreadable_files"])["file_name"] == "b.csv"
+
+
+def test_columns_are_located_only_in_the_layout_that_fits_best(spark):
+    # Both names of the invoice number count as one column, and the first of them is taken.
+    files = {"desk/paid.csv": "Invoice;Solde;N° facture;Amount Paid\n".encode(), "desk/other.csv": b"a;b\n"}
+    catalog = headers.map_headers(inbox.decode(build.inbox(spark, files)))
+
+    assert by_key(catalog, "file_name", "layout", "mapped_columns") == {
+        "paid.csv": ("payments", "invoice_no=3 ; paid=4 ; balance=2"),
+        "other.csv": ("other", ""),
+    }
+    assert not any("array_position" in step and "array_max" in step for step in executed_plan(catalog).splitlines())
